@@ -1,0 +1,82 @@
+"""A sink that takes each micro-batch exactly once, as an append or as an upsert."""
+
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from estatebook.operators.ranking import last_per_key
+from estatebook.sources import filesystem
+from estatebook.sources.output import Output, committing_writer, is_committed
+
+BATCHES_PER_COMPACTION = 32
+
+_SEGMENT = re.compile(r"(?P<batch_id>\d+)-(?P<kind>changes|whole)-\w+")
+
+
+class BatchTable:
+    """Parquet folders, one per micro-batch, that are read as one table.
+
+    Without a ``key`` batches are appended. With one, a row replaces those of the same key that
+    are lower in the column ``newest``, by default those of earlier batches. A batch writes only
+    its own rows, whatever the size of the table; now and then one writes the merged table, which
+    lets readers skip all folders before it. A folder counts once Spark has marked it complete.
+    """
+
+    def __init__(
+        self,
+        out: Output,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        newest: str = "batch_id",
+        batches_per_compaction: int = BATCHES_PER_COMPACTION,
+    ):
+        self._spark = out.spark
+        self._location = f"{out.location}/{name}"
+        self._schema = StructType([*schema, StructField("batch_id", LongType())])
+        self._key = key
+        self._newest = newest
+        self._batches_per_compaction = batches_per_compaction
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch that has at most one row per key, unless it was written before a stop."""
+        written = self._segments()
+        if batch_id in written:
+            # A replayed batch must still be computed, or the stream's own state would not advance.
+            rows.write.format("noop").mode("append").save()
+            return
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self._schema.names)
+        kind = "changes"
+        if self._key and len(written) >= self._batches_per_compaction:
+            rows, kind = self._merged(rows.union(self._scan(written))), "whole"
+        folder = f"{self._location}/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        committing_writer(rows).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch that was written completely."""
+        written = self._segments()
+        rows = self._scan(written)
+        return (self._merged(rows) if self._key and len(written) > 1 else rows).drop("batch_id")
+
+    def _segments(self) -> dict[int, str]:
+        """The folder of each batch since the table was last written whole."""
+        written = {}
+        for name in reversed(filesystem.child_names(self._spark, self._location)):
+            segment, folder = _SEGMENT.fullmatch(name), f"{self._location}/{name}"
+            if segment and is_committed(self._spark, folder):
+                written[int(segment["batch_id"])] = folder
+                if segment["kind"] == "whole":
+                    break
+        return written
+
+    def _scan(self, segments: dict[int, str]) -> DataFrame:
+        if not segments:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*segments.values())
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._key, [self._newest])
