@@ -9,6 +9,7 @@ from estatebook.functions import json
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key, last_per_key
 from estatebook.sources.estate import Estate
+from estatebook.sources.scratch import materialize
 
 _POOL_DETAILS = ("pool_id", "node_size", "max_nodes")
 
@@ -34,17 +35,20 @@ def compute_settings(spark: SparkSession, source: str) -> DataFrame:
         "session_timeout_minutes": json.integer_at("document", "$.job.sessionTimeoutInMinutes"),
     }
     settings = answers(responses, "compute_settings").withColumns(values)
-    settings = last_per_key(settings, ["workspace_id"], CALL_ORDER).select("workspace_id", *values)
+    settings = last_per_key(settings, ["workspace_id"], CALL_ORDER)
+    settings = materialize(settings.select("workspace_id", *values))
 
     default_pos = F.when(F.col("pool_name") == F.col("default_pool_name"), F.col("list_pos"))
-    return (
-        lookup(custom_pools(responses), settings, "workspace_id", "right")
-        .groupBy(*settings.columns)
+    pools = (
+        lookup(custom_pools(responses), settings, "workspace_id", "inner")
+        .groupBy("workspace_id")
         .agg(
-            F.count("list_pos").cast("int").alias("pool_count"),
+            F.count("*").cast("int").alias("pool_count"),
             F.min_by(F.struct(*_POOL_DETAILS), default_pos).alias("default_pool"),
         )
-        .select(*settings.columns, "pool_count", "default_pool.*")
+    )
+    return settings.join(pools, "workspace_id", "left").selectExpr(
+        *settings.columns, "zeroifnull(pool_count) AS pool_count", "default_pool.*"
     )
 
 

@@ -56,11 +56,12 @@ def update_outcomes(responses: DataFrame) -> DataFrame:
     the two. Whatever follows those attempts gives the outcome.
     """
     max_calls = 2 * MAX_ATTEMPTS
-    checks = calls(responses.where(F.col("call_no").between(0, max_calls - 1)), "git_status")
+    checks = calls(responses, "git_status")
+    bit = F.expr(f"IF(call_no BETWEEN 0 AND {max_calls - 1}, shiftleft(1, call_no), 0)")
     unavailable = F.isnull("document") | F.col("body").rlike(r"\A\s*\{\s*\}")
 
     def calls_where(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, F.expr("shiftleft(1, call_no)")).otherwise(0))
+        return F.bit_or(F.when(condition, bit).otherwise(0))
 
     def letter(call_no: Column) -> Column:
         spelled = [F.when(F.getbit(name, call_no) == 1, name) for name in "SUB"]

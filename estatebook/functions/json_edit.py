@@ -27,7 +27,8 @@ def edit(path: Column, value_json: Column) -> Column:
 
 def with_edits(text: Column, edits: Column) -> Column:
     """Well-formed JSON text after an array of `edit`; a path that leads nowhere adds nothing."""
-    return F.arrow_udf(_edit_batch, "string")(text, edits)
+    # The mark keeps the optimizer from copying the call into the expressions that use its result.
+    return F.arrow_udf(_edit_batch, "string").asNondeterministic()(text, edits)
 
 
 def _edit_batch(texts: pa.Array, edits: pa.Array) -> pa.Array:

@@ -3,12 +3,19 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize_and_test
+from estatebook.sources.scratch import materialize, materialize_and_test
 
-_JUMPS_PER_PASS = 3
+_JUMPS_PER_PASS = 5
+
+# A chain's columns after it has taken in ``ahead``, the stretch that starts at its next node.
+_EXTENDED = {
+    "next": "IF(next IS NULL, NULL, ahead.next)",
+    "last": "IF(next IS NULL OR ahead IS NULL, last, ahead.last)",
+    "length": "IF(next IS NULL OR ahead IS NULL, length, ahead.length + length)",
+    "trail": "IF(next IS NULL OR ahead IS NULL, trail, concat(ahead.trail, trail))",
+}
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -19,43 +26,31 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     node, ``trail`` concatenates the trails from the last node back to this one, and ``length``
     counts the chain's nodes. All three are null for a chain that runs into a loop.
 
-    This is pointer jumping: every pass makes the known stretch of each unfinished chain four
-    times as long, so a chain of a million nodes takes ten passes.
+    This is pointer jumping: every pass makes the known stretch of each unfinished chain six
+    times as long, so a chain of a million nodes takes eight passes.
     """
-    gathered = [name for name in ("last", "length", "trail") if name in (*nodes.columns, "length")]
-    unfinished, finished = nodes.withColumn("length", F.lit(1).cast("long")), []
+    unfinished, finished = materialize(nodes.selectExpr("*", "1L AS length")), []
+    changing = [name for name in _EXTENDED if name in unfinished.columns]
+    extended = [
+        *(name for name in unfinished.columns if name not in changing),
+        *(f"{_EXTENDED[name]} AS {name}" for name in changing),
+        "next IS NOT NULL AS was_open",
+    ]
     while True:
         known = reduce(DataFrame.unionByName, finished, unfinished)
-        stretches = known.select(
-            F.col("node").alias("_at"), F.struct("next", *gathered).alias("_ahead")
-        )
+        stretches = known.selectExpr("node AS start", f"struct({', '.join(changing)}) AS ahead")
         for _ in range(_JUMPS_PER_PASS):
-            unfinished = _jump(unfinished, stretches)
-        is_open = F.col("next").isNotNull()
+            # Ended chains look up their own node, which spreads them where a null key would not.
+            placed = unfinished.selectExpr("*", "coalesce(next, node) AS start")
+            unfinished = lookup(placed, stretches, "start").selectExpr(*extended)
         advanced, (any_open, any_just_ended) = materialize_and_test(
-            unfinished, is_open, F.col("_was_open") & ~is_open
+            unfinished, "next IS NOT NULL", "was_open AND next IS NULL"
         )
-        advanced = advanced.drop("_was_open")
-        finished.append(advanced.where(~is_open))
-        unfinished = advanced.where(is_open)
+        advanced = advanced.drop("was_open")
+        finished.append(advanced.where("next IS NULL"))
+        unfinished = advanced.where("next IS NOT NULL")
         # Chain lengths have no gaps: if the last jump ended no chain, no later jump will.
         if not (any_open and any_just_ended):
-            looping = unfinished.withColumns({name: F.lit(None) for name in gathered})
-            return reduce(DataFrame.unionByName, [*finished, looping]).drop("node", "next")
-
-
-def _jump(chains: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Extend every open chain by the stretch that starts at its next node."""
-    is_open = F.col("next").isNotNull()
-    ahead = F.when(is_open, F.col("_ahead"))
-    extended = {
-        "_was_open": is_open,
-        "next": ahead["next"],
-        "last": F.when(ahead.isNull(), F.col("last")).otherwise(ahead["last"]),
-        "length": F.col("length") + F.coalesce(ahead["length"], F.lit(0)),
-    }
-    if "trail" in chains.columns:
-        extended["trail"] = F.coalesce(F.concat(ahead["trail"], "trail"), "trail")
-    # Ended chains look up their own node, which spreads them evenly where a null key would not.
-    placed = chains.withColumn("_at", F.coalesce("next", "node"))
-    return lookup(placed, stretches, "_at").withColumns(extended).drop("_at", "_ahead")
+            ended = reduce(DataFrame.union, finished)
+            looping = unfinished.drop(*changing)
+            return ended.unionByName(looping, allowMissingColumns=True).drop("node", "next")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize_and_test
+from estatebook.sources.scratch import materialize, materialize_and_test
 
 _LAYERS_PER_PASS = 6
 
@@ -15,30 +15,26 @@ _LAYERS_PER_PASS = 6
 def layers(edges: DataFrame) -> DataFrame:
     """``(node, layer)``: the number of edges on the longest path that ends at each node.
 
-    The layer is null for nodes on a loop or behind one. The nodes at the end of a path of k + 1
-    edges are the targets of those at the end of a path of k edges. That set only shrinks, and
-    what is left when it stops shrinking is fed by a loop. ``edges`` is read many times.
+    The layer is null for nodes on a loop or behind one. Every step lifts each node to one above
+    its highest source. A node that a step does not lift is settled and leaves the later passes;
+    once a step settles none, all that is left is fed by a loop.
     """
-    deep = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    settled = []
-    for first in count(0, _LAYERS_PER_PASS):
-        last = first + _LAYERS_PER_PASS
-        candidates = [deep.withColumn("layer", F.lit(first))]
-        for layer in range(first + 1, last + 1):
-            fed = lookup(edges, deep.withColumnRenamed("node", "source"), "source", "left_semi")
-            deep = fed.select(F.col("target").alias("node")).distinct()
-            candidates.append(deep.withColumn("layer", F.lit(layer)))
-        deepest = (
-            reduce(DataFrame.union, candidates).groupBy("node").agg(F.max("layer").alias("layer"))
+    steps = edges.selectExpr(
+        "stack(3, source, target, 1, source, source, 0, target, target, 0) AS (node, target, rise)"
+    )
+    steps = materialize(steps.distinct())
+    rising, settled = steps.where("rise = 0").selectExpr("node", "0 AS layer"), []
+    target, highest = F.expr("target AS node"), F.expr("max(layer + rise) AS layer")
+    for top in count(_LAYERS_PER_PASS, _LAYERS_PER_PASS):
+        for _ in range(_LAYERS_PER_PASS):
+            rising = lookup(steps, rising, "node", "inner").groupBy(target).agg(highest)
+        lifted, (any_rising, any_just_settled) = materialize_and_test(
+            rising, f"layer = {top}", f"layer = {top - 1}"
         )
-        is_open = F.col("layer") == last
-        deepest, (any_open, shrinking) = materialize_and_test(
-            deepest, is_open, F.col("layer") == last - 1
-        )
-        settled.append(deepest.where(~is_open))
-        deep = deepest.where(is_open).select("node")
-        if not (any_open and shrinking):
-            return reduce(DataFrame.union, [*settled, deep.withColumn("layer", F.lit(None))])
+        settled.append(lifted.where(f"layer < {top}"))
+        rising = lifted.where(f"layer = {top}")
+        if not (any_rising and any_just_settled):
+            return reduce(DataFrame.union, [*settled, rising.selectExpr("node", "NULL")])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -48,29 +44,25 @@ def components(edges: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014): the number of edges never
     grows, and long paths collapse in a polylogarithmic number of passes.
     """
-    high, low = F.greatest("source", "target"), F.least("source", "target")
-    edges = edges.select(high.alias("high"), low.alias("low")).where("high != low")
+    edges = edges.where("source != target").selectExpr(
+        "greatest(source, target) AS high", "least(source, target) AS low"
+    )
     moving = True
     while moving:
         # Large star: attach each node's larger neighbours to its smallest one.
-        edges = lookup(edges, _smallest_neighbours(edges, "low"), "low").select(
-            "high",
-            F.coalesce("smallest", "low").alias("low"),
-            F.col("smallest").isNotNull().alias("moved"),
+        edges = lookup(edges, _smallest_neighbours(edges, "low"), "low").selectExpr(
+            "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
         )
         # Small star: attach each node's other smaller neighbours to its smallest one.
-        moves = F.col("low") != F.col("smallest")
-        edges = (
-            lookup(edges, _smallest_neighbours(edges, "high"), "high")
-            .groupBy(
-                F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-                F.col("smallest").alias("low"),
-            )
-            .agg(F.bool_or(F.col("moved") | moves).alias("moved"))
+        edges = lookup(edges, _smallest_neighbours(edges, "high"), "high").selectExpr(
+            "IF(low = smallest, high, low) AS high",
+            "smallest AS low",
+            "moved OR low != smallest AS moved",
         )
-        edges, (moving,) = materialize_and_test(edges, F.col("moved"))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        edges = edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
+        edges, (moving,) = materialize_and_test(edges, "moved")
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("smallest"))
+    return edges.groupBy("high").agg(F.min("low")).toDF(name, "smallest")

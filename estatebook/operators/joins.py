@@ -19,11 +19,12 @@ def lookup(
 
     The columns of ``rows`` keep their order, and the table's other columns follow.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
-    added = [name for name in joined.columns if name not in ("_key_hash", *rows.columns)]
-    return joined.select(*rows.columns, *added)
+    keys = [on] if isinstance(on, str) else on
+    renamed = {key: f"_{key}" for key in keys}
+    hashes = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
+    condition = " AND ".join([hashes, *(f"{key} = {other}" for key, other in renamed.items())])
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
 
 
 def without_words(rows: DataFrame, words: DataFrame, group: str, text: str) -> DataFrame:

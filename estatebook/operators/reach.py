@@ -7,7 +7,6 @@ behind those hubs is listed and summed up once per profile. Each node then corre
 totals for the few nodes that it visited itself.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,80 +15,101 @@ from pyspark.sql import functions as F
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize, materialize_and_test
 
-HUB_DEGREE = 200
+# A node is a hub if walks would pass it this many times, going by its edges alone.
+HUB_TRAFFIC = 100_000
+
+# A node's edges say little about what lies behind them, so at least this much is assumed.
+_ASSUMED_REACH = 1000
 
 _HOPS_PER_PASS = 5
 
 
-def reach_summary(edges: DataFrame, labels: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def reach_summary(edges: DataFrame, labels: DataFrame, hub_traffic: int = HUB_TRAFFIC) -> DataFrame:
     """Sum up, for every ``source`` of the ``(source, target)`` edges, the other nodes it leads to.
 
     ``labels`` has at most one row ``(node, marked, group)`` per node. The result has the columns
     ``origin``, ``nodes``, ``marked_nodes``, ``groups`` (distinct and not null) and ``max_hops``
-    (the largest of the shortest distances). ``hub_degree`` affects only the cost. Both inputs are
-    read many times.
+    (the largest of the shortest distances). ``hub_traffic`` affects only the cost. Both inputs are
+    read several times.
     """
-    hubs = materialize(_hubs(edges, hub_degree))
-    visits = _walk(edges, hubs)
+    sources, (any_hub,) = materialize_and_test(_sources(edges, hub_traffic), "is_hub")
+    visits = _walk(edges, sources)
+    if any_hub:
+        own, shared = _split_at_hubs(visits, sources.where("is_hub"), labels)
+        return _counts(own, shared).join(_farthest(own, shared), "origin")
+
+    reached = F.col("hops") > 0
+    return (
+        lookup(visits, labels, "node")
+        .groupBy("origin")
+        .agg(
+            F.count_if(reached).alias("nodes"),
+            F.count_if(reached & F.col("marked")).alias("marked_nodes"),
+            F.count_distinct(F.when(reached, F.col("group"))).alias("groups"),
+            F.max("hops").alias("max_hops"),
+        )
+    )
+
+
+def _sources(edges: DataFrame, hub_traffic: int) -> DataFrame:
+    """``(source, is_hub)`` for every node that an edge starts at."""
+    degrees = (
+        edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (source, inward, outward)")
+        .groupBy("source")
+        .agg(F.sum("inward").alias("inward"), F.sum("outward").alias("outward"))
+    )
+    return degrees.where("outward > 0").selectExpr(
+        "source", f"double(inward) * greatest(outward, {_ASSUMED_REACH}) >= {hub_traffic} AS is_hub"
+    )
+
+
+def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Breadth-first search from all sources at once; only a hub's own walk goes on past hubs."""
+    steps = materialize(lookup(edges.distinct(), sources, "source"))
+    frontier = visited = sources.selectExpr(
+        "source AS origin", "source AS node", "is_hub AS from_hub", "0 AS hops"
+    )
+    shortest = F.expr("min(hops) AS hops")
+    for first in count(0, _HOPS_PER_PASS):
+        last = first + _HOPS_PER_PASS
+        for hops in range(first, last):
+            onward = F.expr(f"node = source AND hops = {hops} AND (from_hub OR NOT is_hub)")
+            frontier = (
+                frontier.join(steps, onward, "left")
+                .selectExpr("origin", "from_hub", "stack(2, node, hops, target, hops + 1) AS (node, hops)")
+                .where("node IS NOT NULL")
+                .groupBy("origin", "node", "from_hub")
+                .agg(shortest)
+            )
+        fresh = frontier.join(visited, ["origin", "node"], "left_anti")
+        fresh, (unfinished,) = materialize_and_test(fresh, f"hops = {last}")
+        visited, frontier = visited.union(fresh), fresh.where(f"hops = {last}")
+        if not unfinished:
+            return visited
 
-    gates = visits.where("at_hub AND NOT from_hub").select("origin", "node", "hops")
+
+def _split_at_hubs(
+    visits: DataFrame, hubs: DataFrame, labels: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled nodes that each origin visited itself, and those that each profile shares."""
+    hubs = hubs.selectExpr("source AS node")
+    gates = lookup(visits.where("NOT from_hub"), hubs, "node", "left_semi")
     signature = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("node", "hops")))), 256)
     profiles = gates.groupBy("origin").agg(signature.alias("profile"))
-    entrances = gates.join(profiles, "origin").select(
-        "profile", F.col("node").alias("origin"), F.col("hops").alias("lead")
-    )
+    entrances = gates.join(profiles, "origin").selectExpr("profile", "node AS origin", "hops AS lead")
     shared = (
         lookup(visits.where("from_hub"), entrances.distinct(), "origin", "inner")
         .groupBy("profile", "node")
-        .agg(F.min(F.col("lead") + F.col("hops")).alias("shared_hops"))
+        .agg(F.expr("min(lead + hops) AS shared_hops"))
     )
     shared = materialize(lookup(shared, labels, "node"))
 
     # An origin that meets no hub gets a profile of its own, which shares nothing.
-    own = lookup(visits.select("origin", "node", "hops"), profiles, "origin").withColumn(
-        "profile", F.coalesce("profile", F.concat(F.lit("only "), "origin"))
+    own = lookup(visits, profiles, "origin").selectExpr(
+        "origin", "node", "hops", "coalesce(profile, 'only ' || origin) AS profile"
     )
-    own = own.join(shared.select("profile", "node", "shared_hops"), ["profile", "node"], "left")
-    own = materialize(lookup(own, labels, "node"))
-    return _counts(own, shared).join(_farthest(own, shared), "origin")
-
-
-def _hubs(edges: DataFrame, hub_degree: int) -> DataFrame:
-    """The nodes with many edges that paths can pass through."""
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    is_hub = (F.count("*") >= hub_degree) & (F.min("end") < F.max("end"))
-    return ends.groupBy("node").agg(is_hub.alias("at_hub")).where("at_hub")
-
-
-def _walk(edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Breadth-first search from all sources at once; only a hub's own walk passes other hubs."""
-
-    def marked(nodes: DataFrame) -> DataFrame:
-        return lookup(nodes, hubs, "node").fillna({"at_hub": False})
-
-    steps = materialize(marked(edges.select("source", F.col("target").alias("node")).distinct()))
-    frontier = marked(steps.select(F.col("source").alias("node")).distinct()).withColumns(
-        {"origin": F.col("node"), "from_hub": F.col("at_hub"), "hops": F.lit(0)}
-    )
-    frontier = visited = materialize(frontier)
-    for last in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
-        arrivals = []
-        for _ in range(_HOPS_PER_PASS):
-            walkers = frontier.where("from_hub OR NOT at_hub").selectExpr(
-                "origin", "from_hub", "node AS source", "hops + 1 AS hops"
-            )
-            frontier = lookup(walkers, steps, "source", "inner").drop("source").distinct()
-            arrivals.append(frontier)
-        fresh = (
-            reduce(DataFrame.unionByName, arrivals)
-            .groupBy("origin", "node", "from_hub", "at_hub")
-            .agg(F.min("hops").alias("hops"))
-            .join(visited, ["origin", "node"], "left_anti")
-        )
-        fresh, (unfinished,) = materialize_and_test(fresh, F.col("hops") == last)
-        visited, frontier = visited.unionByName(fresh), fresh.where(F.col("hops") == last)
-        if not unfinished:
-            return visited
+    own = lookup(own, shared.select("profile", "node", "shared_hops"), ["profile", "node"])
+    return materialize(lookup(own, labels, "node")), shared
 
 
 def _counts(own: DataFrame, shared: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from estatebook.definitions.checkouts import packed_file
 from estatebook.definitions.main_files import choose, main_file_path
 from estatebook.functions import json, paths
 from estatebook.functions.encoding import utf8_text
-from estatebook.functions.evaluation import let, once
+from estatebook.functions.evaluation import let
 from estatebook.functions.identifiers import derived_uuid, is_uuid
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key, last_per_key
@@ -161,7 +161,7 @@ def promoted_items(moves: DataFrame, changes: DataFrame) -> DataFrame:
         .join(changes, _MOVE, "left")
         .fillna(0, counts)
         .withColumn("text", F.when(F.size("changes") > 0, main_file.file_bytes.cast("string")))
-        .withColumn("new_text", once(choose(item_type, swapped)))
+        .withColumn("new_text", choose(item_type, swapped))
         .withColumn("hold_reason", F.coalesce("hold_reason", F.when(unbound, "report_not_rebound")))
         .withColumn("action", action)
         .select(

@@ -53,7 +53,7 @@ class Forecast:
         cells = history.groupBy("workspace_id", "model_id", *_effect_numbers()).agg(
             F.count("*").alias("refreshes"), F.sum("label").alias("value")
         )
-        cells, (any_history,) = materialize_and_test(cells, F.lit(True))
+        cells, (any_history,) = materialize_and_test(cells, "true")
         terms = F.expr("stack(3, 'tenant', '', 'workspace_id', workspace_id, 'model_id', model_id)")
         levels = materialize(
             cells.select(terms.alias("term", "key"), "refreshes", "value")

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.sources import filesystem
@@ -35,13 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_and_test(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[bool]]:
-    """`materialize`, also telling for each condition whether any row meets it, in the same pass."""
+def materialize_and_test(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[bool]]:
+    """`materialize`, and tell from the same pass whether any row meets each SQL condition."""
     observation = Observation()
-    counts = [F.count_if(test).alias(str(number)) for number, test in enumerate(conditions)]
+    counts = [F.expr(f"count_if({test}) AS test_{n}") for n, test in enumerate(conditions)]
     stored = materialize(rows.observe(observation, *counts))
     found = observation.get
-    return stored, [found[str(number)] > 0 for number in range(len(conditions))]
+    return stored, [found[f"test_{n}"] > 0 for n in range(len(conditions))]
 
 
 def _scratch_folder(spark: SparkSession) -> str:

@@ -40,7 +40,7 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
         entries = directories.repartition(tasks, "path").mapInArrow(
             partial(_list_directories, root), "path string, is_directory boolean"
         )
-        entries, (deeper,) = materialize_and_test(entries, F.col("is_directory"))
+        entries, (deeper,) = materialize_and_test(entries, "is_directory")
         directories = entries.where("is_directory").select("path")
         levels.append(entries.where("NOT is_directory").select("path"))
 
@@ -63,7 +63,7 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     the path would leave the root or cannot be a file name, ``is_directory`` if other files lie
     below it. Writing a file again gives the same bytes, so tasks can be retried.
     """
-    path = F.concat_ws("/", "workspace_id", "file_path")
+    path = F.concat("workspace_id", F.lit("/"), "file_path")
     too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
     unsafe = ~paths.is_safe(path) | path.rlike(r"\x00|(\A|/)\.(/|\z)") | too_long
     directories = (

@@ -37,11 +37,21 @@ class BatchTable:
     ):
         self._spark = out.spark
         self._location = f"{out.location}/{name}"
+        self._layout = {"key": list(key), "newest": newest}
         self._schema = StructType([*schema, StructField("batch_id", LongType())])
         self._key = key
         self._newest = newest
         self._batches_per_compaction = batches_per_compaction
 
+    @classmethod
+    def open(cls, out: Output, name: str) -> "BatchTable":
+        """A table that a stream has written to; its files say what its columns and key are."""
+        written = cls(out, name, StructType())._segments()
+        if not written:
+            raise FileNotFoundError(f"No batch was written to {out.location}/{name}")
+        *columns, batch_id = out.spark.read.parquet(max(written.values())).schema
+        return cls(out, name, StructType(columns), **batch_id.metadata)
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch that has at most one row per key, unless it was written before a stop."""
         written = self._segments()
@@ -54,7 +64,7 @@ class BatchTable:
         if self._key and len(written) >= self._batches_per_compaction:
             rows, kind = self._merged(rows.union(self._scan(written))), "whole"
         folder = f"{self._location}/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        committing_writer(rows).parquet(folder)
+        committing_writer(rows.withMetadata("batch_id", self._layout)).parquet(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was written completely."""

@@ -56,7 +56,7 @@ def values(text: Column) -> Column:
 
 def hide(text: Column, item_name: Column, settings: Column) -> Column:
     """The rewrite that puts ``#{name}#`` in place of the settings' values."""
-    return _exchange(text, settings, _placeholder, _value)
+    return _exchange(text, settings, _value, _placeholder)
 
 
 def fill(text: Column, item_name: Column, settings: Column) -> Column:

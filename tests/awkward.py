@@ -1,0 +1,419 @@
+"""A small tenant in which nearly everything is a special case.
+
+All of it is made up for the tests: the tokens are not real, and the text is broken on purpose.
+The choices are random but seeded, so every run sees the same rows.
+"""
+
+import json
+import random
+from collections import defaultdict
+
+from estatebook import item_types
+from estatebook.definitions.main_files import MAIN_FILES
+from tests.support import (
+    as_bytes,
+    at,
+    call,
+    fetch,
+    folder,
+    item,
+    parameter,
+    part,
+    platform,
+    repo_file,
+    uid,
+    workspace,
+)
+
+NAMES = [
+    *("Sales", "sales", "Sales ", "Sales.Report", "Sales.Report/Sales", "Net Sales", "H.", "HR"),
+    *("Übersicht", "ÜBERSICHT 📈", "売上", "a/b", "../up", "/abs", "", "My Staging", '<"q" & \\>'),
+]
+VALUES = ["srv", "SRV", "a.b*", "$1\\E", "", "50", "5", "é📈", "#{Port}#", "#{Sales_n}#", "x'y", "%s"]
+NOT_STRINGS = [None, 5, True, {"a": "b"}, ["x"]]
+BROKEN_JSON = ["", "<html>", '{"value": [', '{"a": 1} tail', "{}{}", "[1]", "null", "{'a': 1}", " {} "]
+WORKSPACES = [uid(f"workspace {n}") for n in range(7)]
+ITEMS = [uid(f"item {n}") for n in range(260)]
+FOLDERS = [uid(f"folder {n}") for n in range(70)]
+OBJECTS = [uid(f"object {n}") for n in range(60)]
+TYPES = [*item_types.DEPLOYABLE, "Lakehouse", "SQLEndpoint", "Dashboard"]
+KINDS = "capacity gateway connection domain tag release_chain user group application".split()
+
+# The columns that may be null although they seldom are.
+_NULLABLE = {
+    "workspaces": "description capacity_id domain_id",
+    "tenant_objects": "display_name user_principal_name stages",
+    "folders": "parent_folder_id",
+    "catalog_items": "display_name description folder_id item_properties shortcuts",
+    "item_definitions": "definition_files",
+    "parameter_values": "parameter_value parameter_type",
+    "name_references": "scope_text reference_text",
+    "api_responses": "item_id headers body",
+    "model_metadata": "table_id object_name refreshed_time modified_time",
+    "refreshes": "refresh_type start_time end_time refresh_status error_code",
+}
+_NEVER_REPEATED = ("repo_files", "parameter_values", "name_references")
+
+
+def roughened(table, rows):
+    """The rows in random order, with a few values lost and a tenth of them landed twice."""
+    dice, nullable = random.Random(table), _NULLABLE.get(table, "").split()
+    rows = [row | {name: None for name in nullable if dice.random() < 0.01} for row in rows]
+    if table not in _NEVER_REPEATED:
+        rows += dice.sample(rows, len(rows) // 10)
+    dice.shuffle(rows)
+    return rows
+
+
+def awkward_rows():
+    """The rows of every table."""
+    tenant = _Tenant(1)
+    tenant.add_listings()
+    tenant.add_items()
+    tenant.add_checkouts()
+    tenant.add_references()
+    tenant.add_calls()
+    tenant.add_refreshes()
+    return tenant.rows
+
+
+class _Tenant(random.Random):
+    def __init__(self, seed):
+        super().__init__(seed)
+        self.rows = defaultdict(list)
+
+    def pick(self, *options):
+        return self.choice(options)
+
+    def some(self, make, most=3):
+        return [make() for _ in range(self.randint(0, most))]
+
+    def mostly(self, value):
+        return value if self.random() < 0.88 else self.choice(NOT_STRINGS)
+
+    def record(self, **fields):
+        return {key: self.mostly(value) for key, value in fields.items() if self.random() < 0.95}
+
+    def item_id(self):
+        known = self.choice(ITEMS[:80])
+        return self.pick(known, known, known, known.upper(), uid("deleted"))
+
+    def add_listings(self):
+        for identifier in WORKSPACES[:-1]:
+            name = self.pick("Shop", "shop") + self.pick("-DEV", "-PRD")
+            homes = {"capacity_id": self.choice(OBJECTS[:10:9]), "domain_id": self.choice(OBJECTS[3::9])}
+            self.rows["workspaces"].append(workspace(identifier, name, **homes))
+        for number, identifier in enumerate(OBJECTS):
+            self.rows["tenant_objects"].append(
+                {
+                    "object_id": identifier,
+                    "kind": KINDS[number % len(KINDS)],
+                    "list_pos": number % 2,
+                    "display_name": self.choice(NAMES[:3]),
+                    "user_principal_name": self.choice(NAMES[:3]),
+                    "parent_id": self.pick(None, OBJECTS[3], uid("deleted")),
+                    "stages": self.some(self.stage, 5),
+                }
+            )
+        for scope in WORKSPACES:
+            for holder in self.sample([*OBJECTS[:8], uid("left")], 4):
+                kind = self.pick("User", "Group", "ServicePrincipal", "user", None)
+                self.rows["role_assignments"].append(
+                    {
+                        "scope_id": scope,
+                        "scope_kind": self.pick("workspace", "workspace", "domain"),
+                        "principal_id": holder,
+                        "role_name": self.pick("Admin", "Admin", "Viewer", "admin"),
+                        "principal": {"kind": kind, "group_details": self.pick(None, {"email": "e"})},
+                    }
+                )
+        for number, identifier in enumerate(FOLDERS):
+            parent = self.pick(None, "", "gone", self.choice(FOLDERS), *FOLDERS[number % 7 :: 7][:6])
+            home = WORKSPACES[number % 7]
+            self.rows["folders"].append(folder(identifier, self.choice(NAMES), parent, workspace_id=home))
+
+    def stage(self):
+        stage = {"stage_id": uid(self.random()), "display_name": self.choice(NAMES[:3])}
+        return self.pick(None, *[stage | {"workspace_id": self.pick(None, *WORKSPACES)}] * 7)
+
+    def shortcut(self):
+        target = self.pick(*[n for n in range(70) if TYPES[n % 13] == "Lakehouse"], 3)
+        shortcut = {
+            "shortcut_path": self.pick("t/a", "t/a", "t/b", None),
+            "target_type": self.pick(*["OneLake"] * 9, "oneLake", "Élan", "", None),
+            "target_workspace_id": self.pick(*[WORKSPACES[target % 7]] * 8, WORKSPACES[0], None),
+            "target_item_id": ITEMS[target],
+            "target_path": self.pick("t/a", "t/a", "t/b", None),
+            "connection_id": self.pick(None, OBJECTS[2], uid("deleted")),
+        }
+        return self.pick(None, *[shortcut] * 15)
+
+    def add_items(self):
+        for number, identifier in enumerate(ITEMS):
+            item_type, home = TYPES[number % 13], WORKSPACES[number % 7]
+            endpoint = {"connection_string": "host", "endpoint_id": self.pick("", self.item_id())}
+            row = item(identifier, item_type, self.pick(None, *NAMES, *NAMES[:2] * 6)) | {
+                "workspace_id": home,
+                "list_pos": number % 3,
+                "description": self.pick(None, "", 'a "b"\n\t\\ \N{LINE SEPARATOR}📈'),
+                "folder_id": self.pick(None, None, "", self.choice(FOLDERS[number % 7 :: 7])),
+                "item_properties": {"connection_string": "other", "sql_endpoint": endpoint},
+                "shortcuts": self.some(self.shortcut),
+            }
+            self.rows["catalog_items"].append(row)
+            for minute in range(self.pick(0, 1, 1, 1, 2, 3)):
+                files = [part(".platform", platform(row["display_name"]))] + self.some(self.odd_part)
+                for kind in {item_type: 0, self.pick(*TYPES * 3): 0}:
+                    if kind in MAIN_FILES:
+                        files.append(part(MAIN_FILES[kind], self.main_file(kind, "Sales", False)))
+                files = self.pick(None, [], *[files] * 14)
+                self.rows["item_definitions"].append(fetch(identifier, files, minute, workspace_id=home))
+
+    def odd_part(self):
+        path = self.pick(*"aaab", "c..d", "Sales.Report/.platform", "../x", "/x", "x//y", "x/", "", None)
+        payload = self.pick(*["QQ==", "QUI=", "QUJD", ""] * 4, "QQ", "Q", "Q Q=", "QQ=\n", "Q===", None)
+        return self.pick(None, *[{"file_path": path, "payload": payload}] * 12)
+
+    def add_checkouts(self):
+        files = {}
+        for _ in range(330):
+            home, item_type = self.choice(WORKSPACES), self.pick(*MAIN_FILES, *MAIN_FILES, *TYPES)
+            name = self.pick(*NAMES[:2] * 4, "Übersicht", "HR", f"Sales.{item_type} copy")
+            above = self.pick(*["src"] * 4, "src/Sales", "src/a/src/b", "src/src", "src/HR.Report", "old")
+            path = f"{above}/{name}.{item_type}"
+            stated = self.pick(*[platform(name)] * 9, platform(5), platform("HR"), b"\xff", *BROKEN_JSON[2:4])
+            content = {".platform": stated} if self.random() < 0.95 else {}
+            if item_type in MAIN_FILES:
+                content[MAIN_FILES[item_type]] = self.main_file(item_type, name, self.random() < 0.6)
+            if item_type == "Environment" and self.random() < 0.5:
+                content["Libraries/PublicLibraries/environment.yaml"] = "dependencies: []"
+            extra = self.pick(".pbi/cache.abf", "x/.pbi/cache.abf", "a", "notes.py", "📈 \"q\".json")
+            content[extra] = self.pick(b"", b"A", b"\xe2\x82 a-dev.db.example\r\n", b"#{a}# #{}# #{a}#")
+            files |= {(home, f"{path}/{inner}"): value for inner, value in content.items()}
+        for home in WORKSPACES:
+            files[home, "workspaces_roles.json"] = self.pick(*[self.some(self.role, 9)] * 5, "[{}, 1]", "{}")
+            for name in NAMES[:3]:
+                model = {"name": self.mostly(self.choice(NAMES[:5])), "z": [1.5], "a": "é"}
+                files[home, f"src/{name}.Dataflow/model.json"] = self.pick(model, model, BROKEN_JSON[2])
+        self.rows["repo_files"] = [repo_file(path, text, home) for (home, path), text in files.items()]
+        self.add_settings(sorted({(w, p.removesuffix("/.platform")) for w, p in files if p[-9:] == ".platform"}))
+
+    def role(self):
+        return self.record(
+            user_uuid=self.choice(OBJECTS[:5]),
+            user_type=self.pick("User", "Group", "Group", "Robot"),
+            role=self.pick("Admin", "Viewer", "Viewer", "viewer"),
+        )
+
+    def add_settings(self, item_folders):
+        names = {
+            "SemanticModel": ["Port", "port", "Größe", "ServerEndpoint", "DatabaseId", "a.b"],
+            "Notebook": ["n", "max_n", "größe", "N"],
+            "DataPipeline": ["A_S_source_database", "A_S_sink_artifact_id", "A_T_sink_name"],
+            "Dataflow": ["Q_workspaceId", "Q_lakehouseId", "R_1_warehouseId", "workspaceId"],
+        }
+        for home, path in item_folders:
+            for place in range(self.randint(0, 7)):
+                name = self.choice(names.get(path.rpartition(".")[2], ["kit", "tools"]))
+                value = self.pick(*VALUES, "#{A_S_sink_artifact_id}#")
+                value_type = self.pick("string", "string", "numeric", "boolean", "library", "library")
+                self.rows["parameter_values"].append(parameter(path, place, name, value, value_type, home))
+
+    def main_file(self, item_type, name, is_template):
+        def value(placeholder, plain):
+            return f"#{{{placeholder}}}#" if is_template and self.random() < 0.8 else plain
+
+        writers = {
+            "SemanticModel": self.model,
+            "Notebook": self.notebook,
+            "DataPipeline": self.data_movement,
+            "Dataflow": self.dataflow,
+            "Report": self.report,
+        }
+        content = as_bytes(writers[item_type](name.split(f".{item_type}")[0], value))
+        spoiled = [content.replace(b"\n", b"\r\n"), content + b"\xff", content + b"\n>>>>>>> theirs"]
+        return self.pick(*[content] * 12, *spoiled)
+
+    def model(self, name, value):
+        def line():
+            key = self.pick("Port", "port", "Größe", "ExportPort", "DatabaseId")
+            stated = value(key, self.choice(VALUES))
+            server, database = value("ServerEndpoint", "srv"), value("DatabaseId", self.item_id())
+            return self.pick(
+                f'expression {key} = "{stated}" meta []',
+                f'expression\t{key}="{stated}"',
+                f"expression {key} = {value(key, '#date(2025, 1, 1)')}",
+                f'x = Sql.Database( "{server}" ,"{database}")',
+                f"{key} = '{stated}'",
+            )
+
+        return "\n".join(self.some(line, 6))
+
+    def notebook(self, name, value):
+        def line():
+            key, text = self.pick("n", "max_n", "größe"), self.choice(VALUES)
+            plain = self.pick(f'"{text}"', f"f'{text}'", f'f"{text}"', "'k = 7'", "5", "50.5", "-5", "True")
+            stated = value(f"{name}_{key}", plain)
+            return key + self.pick(" = ", " = ", "=") + (stated if stated == plain else f'"{stated}"')
+
+        cell = self.pick("\n", "\n", "").join(self.some(line, 6))
+        heading = self.pick(*["# PARAMETERS CELL ***  \n\n"] * 8, "")
+        return f"n = 5\n{heading}{cell}\n" + self.pick("", "# CELL ***\nn = 50\n", "# METADATA\nq = 1")
+
+    def data_movement(self, name, value):
+        def step():
+            source = {
+                "typeProperties": self.record(database=value("A_S_source_database", 'd"b')),
+                "externalReferences": self.record(connection=self.pick(OBJECTS[2], "gone")),
+            }
+            ids = self.record(workspaceId="w", artifactId=value("A_S_sink_artifact_id", self.item_id()))
+            sink = {"linkedService": self.record(name="store", properties={"typeProperties": ids})}
+            ends = self.record(source={"datasetSettings": source}, sink={"datasetSettings": sink})
+            return self.mostly(self.record(name=self.pick("S", "T", 'é"'), typeProperties=ends, z=1.5))
+
+        def activity():
+            return self.mostly(self.record(name="A", typeProperties={"activities": self.some(step)}))
+
+        definition = {"z": 1, "properties": self.record(activities=self.some(activity))}
+        return json.dumps(self.mostly(definition), indent=self.pick(None, 2))
+
+    def dataflow(self, name, value):
+        def section():
+            query = self.pick("Q", "R_1", "Größe")
+            keys = self.some(lambda: self.pick("workspace", "lakehouse", "warehouse", "semanticModel"))
+            ids = [
+                f"{key}Id{self.pick(' = ', ' = ', '=')}"
+                + json.dumps(value(f"{name}_{query}_{key}Id", self.pick("ab-1", self.item_id())), ensure_ascii=False)
+                for key in keys
+            ]
+            return f"shared {query}_DataDestination = let\n  [{', '.join(ids)}]\nin\n  Target;"
+
+        return "\n".join(self.some(section, 4))
+
+    def report(self, name, value):
+        model = self.pick("Sales", "Sales", "sales", '"Sales"', "HR", "Unknown")
+        connection = (
+            f"Data Source=bi://host/Shop-DEV;{self.pick(*['initial catalog'] * 4, 'Initial Catalog')}={model}"
+            + self.pick("", f";SemanticModelId={self.item_id()}")
+        )
+        by_connection = self.record(connectionString=connection, pbiModelDatabaseName=self.item_id())
+        by_path = self.mostly(self.record(path=f"../{model}.SemanticModel"))
+        reference = self.pick(*[{"byConnection": by_connection}] * 4, {"byPath": by_path}, {})
+        return json.dumps(self.mostly({"z": 1.5, "datasetReference": reference, "a": "é"}), indent=1)
+
+    def add_references(self):
+        for number in range(600):
+            kind = self.pick(*KINDS, "workspace", "folder", "stage", "stage", "branch", *TYPES[:5], *["item"] * 5)
+            place = self.randrange(60)
+            known = OBJECTS[place] if kind in KINDS else ITEMS[place]
+            name = self.choice(NAMES[:3] * 4 + NAMES) + (f".{self.choice(TYPES)}" if kind == "item" else "")
+            ids = [known, known, known.upper(), f"{{{known}}}", f"urn:uuid:{known}", known[:-1], known + "\n"]
+            scope, text = self.pick("Shop-DEV", "shop-PRD", *[WORKSPACES[place % 7]] * 3), self.pick(*[name] * 7, *ids)
+            if kind == "stage":
+                scope = self.pick(*NAMES[:4], *OBJECTS[5::9])
+            if kind == "branch":
+                scope, text = self.pick("Shop", "shop", "Mill"), self.pick("main", "dev", "staging", "Main")
+            self.rows["name_references"].append(
+                {
+                    "reference_id": -1 - number,
+                    "asked_at": at(number),
+                    "kind": kind,
+                    "scope_text": scope,
+                    "reference_text": text,
+                }
+            )
+
+    def add_calls(self):
+        requests = {
+            "items": (70, 3),
+            "pools": (15, 2),
+            "legacy_dataflows": (15, 2),
+            "operations": (70, 13),
+            "git_status": (70, 23),
+            "compute_settings": (15, 1),
+            "environment_compute": (15, 1),
+            "legacy_definition": (8, 1),
+            "legacy_transactions": (10, 1),
+            "legacy_datasources": (10, 1),
+        }
+        for dataset, (count, longest) in requests.items():
+            for number in range(count):
+                home, minute = self.choice(WORKSPACES), self.randrange(0, 240, 30)
+                for call_no in range(self.pick(*[0] * 20, -1, 1), self.pick(longest, self.randint(1, longest))):
+                    body = json.dumps(self.body(dataset), indent=self.pick(None, 1))
+                    row = call(dataset, uid((dataset, number)), call_no, body, minute + call_no) | {
+                        "workspace_id": self.pick(*[home] * 9, WORKSPACES[0]),
+                        "item_id": self.choice(ITEMS[:6]),
+                        "landed_at": at(minute + call_no + self.pick(0, 10, 10.01)),
+                        "headers": self.some(self.header),
+                    }
+                    mishaps = [[], [row | {"ok": False, "status_code": 429}], [row | {"body": self.choice(BROKEN_JSON)}]]
+                    self.rows["api_responses"] += self.pick(*[[row]] * 40, *mishaps)
+
+    def header(self):
+        name = self.pick("Authorization", "AUTHORIZATION", "authorization ", "X-Authorization", None)
+        value = self.pick("Bearer made-up", "bearer made-up", "Bearer", None)
+        return self.pick(None, *[{"header_name": name, "header_value": value}] * 9)
+
+    def body(self, dataset):
+        name = self.choice(NAMES[:3])
+        if dataset == "operations":
+            return self.record(status=self.pick(*["Running"] * 16, "Succeeded", "Undefined", "failed"))
+        if dataset == "git_status":
+            changes = self.some(lambda: self.mostly(self.record(remoteChange="Added")))
+            commits = self.record(workspaceHead=self.pick(*"bcdefghij", "a", ""), remoteCommitHash="a")
+            return commits | {"changes": changes}
+        if dataset == "compute_settings":
+            timeout = {"sessionTimeoutInMinutes": self.pick(20, -1, "20", 2.5, 2**40)}
+            return self.record(pool={"defaultPool": {"name": name}}, job=timeout, job_x={}, value=1)
+        if dataset in ("environment_compute", "legacy_definition"):
+            return self.record(instancePool={"name": name}, z=[{"b": "é📈", "a": 1e100}], a="/\n")
+        page = {"value": self.mostly(self.some(lambda: self.mostly(self.entry()), 6))}
+        return page | self.pick({}, *({"continuationToken": t} for t in ("", None, "t", "t", "t", 7)))
+
+    def entry(self):
+        identifier, name = self.choice(ITEMS[:6]), self.pick(*NAMES[:3], "../up")
+        return self.record(
+            id=identifier,
+            objectId=identifier,
+            type="Report",
+            name=name,
+            displayName=name,
+            description=self.pick("", "d"),
+            folderId=self.pick("f", "g"),
+            autoScale_maxNodeCount="clash",
+            autoScale={"maxNodeCount": self.pick(4, "4")},
+            startTime=self.pick("2025-01", "2025-02"),
+            status=self.pick("Failed", "Success"),
+            connectionDetails={"server": self.mostly(name)},
+        )
+
+    def add_refreshes(self):
+        for number in range(200):
+            model, start = self.pick(*ITEMS[:4], *[ITEMS[0]] * 2), self.randrange(0, 40_000, 2_010)
+            times = [self.pick(None, at(start), at(start), at(150)) for _ in range(2)]
+            self.rows["model_metadata"].append(
+                {
+                    "model_id": ITEMS[number % 4],
+                    "rowset": "TABLES" if number < 80 else "PARTITIONS",
+                    "object_id": number // 4,
+                    "table_id": self.randrange(24),
+                    "object_name": self.pick(None, *NAMES[:3], "📈", "\N{FULLWIDTH TILDE}"),
+                    "refreshed_time": times[0],
+                    "modified_time": times[1],
+                }
+            )
+            for sighting in range(self.randint(1, 3)):
+                self.rows["refreshes"].append(
+                    {
+                        "refresh_id": uid(("refresh", number)),
+                        "model_id": model,
+                        "workspace_id": self.choice(WORKSPACES),
+                        "refresh_type": self.pick("Scheduled", "Other", None),
+                        "start_time": at(start),
+                        "end_time": at(start + self.pick(-1, 0, 1.2345, 150, 200)),
+                        "refresh_status": self.pick(*["Completed", "Failed"] * 3, "Unknown", "failed"),
+                        "error_code": self.pick(None, "Timeout", "timeout"),
+                        "seen_at": at(start + sighting),
+                    }
+                )
