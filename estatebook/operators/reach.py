@@ -64,19 +64,27 @@ def _sources(edges: DataFrame, hub_traffic: int) -> DataFrame:
 
 
 def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all sources at once; only a hub's own walk goes on past hubs."""
-    steps = materialize(lookup(edges.distinct(), sources, "source"))
+    """Breadth-first search from all sources at once; only a hub's own walk goes on past hubs.
+
+    Who may take an edge is part of the join key. As a mere condition, it would be tested on the
+    very pairs that are to be avoided.
+    """
+    steps = lookup(edges.distinct(), sources, "source").selectExpr(
+        "source AS node", "target", "explode(IF(is_hub, array(true), array(true, false))) AS walker"
+    )
+    steps = materialize(steps)
     frontier = visited = sources.selectExpr(
         "source AS origin", "source AS node", "is_hub AS from_hub", "0 AS hops"
     )
+    stay_and_go = F.expr("stack(2, node, hops, target, hops + 1) AS (node, hops)")
     shortest = F.expr("min(hops) AS hops")
     for first in count(0, _HOPS_PER_PASS):
         last = first + _HOPS_PER_PASS
         for hops in range(first, last):
-            onward = F.expr(f"node = source AND hops = {hops} AND (from_hub OR NOT is_hub)")
+            walkers = frontier.selectExpr("*", f"IF(hops = {hops}, from_hub, NULL) AS walker")
             frontier = (
-                frontier.join(steps, onward, "left")
-                .selectExpr("origin", "from_hub", "stack(2, node, hops, target, hops + 1) AS (node, hops)")
+                lookup(walkers, steps, ["node", "walker"])
+                .select("origin", "from_hub", stay_and_go)
                 .where("node IS NOT NULL")
                 .groupBy("origin", "node", "from_hub")
                 .agg(shortest)

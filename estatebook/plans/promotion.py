@@ -123,7 +123,7 @@ def value_changes(
     new_value = F.when(is_report, F.when(connectable, reports.connection_to_model(service_root)))
     new_value = new_value.otherwise(F.coalesce("parameter_value", "model_id"))
     changed, by_setting = new_value != value, F.isnotnull("parameter_value") & ~is_report
-    change = F.struct("name", "value", "type", new_value.alias("new_value"))
+    change = F.struct("name", "value", "path", new_value.alias("new_value"))
     return values.groupBy(*_MOVE).agg(
         F.sort_array(F.collect_set(F.when(changed, change))).alias("changes"),
         F.count_if(changed & by_setting).alias("settings_applied"),

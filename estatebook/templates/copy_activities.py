@@ -62,8 +62,10 @@ def located_values(document: Column) -> Column:
         prefix = F.concat(step.activity_name, F.lit("_"), step.subactivity_name)
         return F.array(
             *(
-                setting(F.concat(prefix, F.lit(f"_{field}")), step[field]).withField(
-                    "path", F.concat(place, F.lit(FIELD_PATHS[field]))
+                setting(
+                    F.concat(prefix, F.lit(f"_{field}")),
+                    step[field],
+                    path=F.concat(place, F.lit(FIELD_PATHS[field])),
                 )
                 for field in TEMPLATED_FIELDS
             )
@@ -75,7 +77,7 @@ def located_values(document: Column) -> Column:
 
 def values(text: Column) -> Column:
     """The definition's settings, in the order of its activities."""
-    return F.transform(located_values(json.parse(text)), lambda entry: entry.dropFields("path"))
+    return located_values(json.parse(text))
 
 
 def fill(text: Column, item_name: Column, settings: Column) -> Column:
@@ -90,13 +92,8 @@ def fill(text: Column, item_name: Column, settings: Column) -> Column:
 
 
 def swap(text: Column, changes: Column) -> Column:
-    """The text with each value replaced by its new one, in the places that bear its name."""
-
-    def edits(entry: Column) -> Column:
-        own = F.filter(changes, lambda c: (c["name"] == entry["name"]) & (c.value == entry.value))
-        return F.transform(own, lambda change: _edit(entry, change.new_value))
-
-    return with_edits(text, F.flatten(F.transform(located_values(json.parse(text)), edits)))
+    """The text with each value replaced by its new one, in the place where it was found."""
+    return with_edits(text, F.transform(changes, lambda change: _edit(change, change.new_value)))
 
 
 def _edit(entry: Column, value: Column) -> Column:

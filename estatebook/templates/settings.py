@@ -55,7 +55,7 @@ def round_trips(files: DataFrame) -> DataFrame:
         "template": {t: module.hide(text, name, own).text for t, module in modules.items()},
         "restored": {t: module.fill(template, name, own).text for t, module in modules.items()},
     }
-    texts = checkout_texts(files, *modules)
+    texts = checkout_texts(files, *modules).where("problem IS NULL")
     for column, cases in steps.items():
         texts = texts.withColumn(column, choose(item_type, cases))
 
@@ -92,9 +92,10 @@ def capture_release_settings(
     extractors = {family.item_type: family.values for family in FAMILIES}
     found = deployed_extracts(estate.catalog_items, estate.item_definitions, extractors)
     parameter = ("parameter_name", "parameter_value", "parameter_type")
+    distinct = F.array_distinct(F.transform("found", lambda entry: entry.dropFields("path")))
     settings = found.select(
         "item_id",
-        rows_or_problem(F.array_distinct("found")).alias(*parameter),
+        rows_or_problem(distinct).alias(*parameter),
         "workspace_id",
         "item_type",
         "file_path",

@@ -20,9 +20,13 @@ def placeholder(*name_parts: Column) -> Column:
     return F.concat(F.lit("#{"), F.concat_ws("_", *name_parts), F.lit("}#"))
 
 
-def setting(name: Column, value: Column, value_type: str = "string") -> Column:
-    """One setting."""
-    return F.struct(name.alias("name"), value.alias("value"), F.lit(value_type).alias("type"))
+def setting(
+    name: Column, value: Column, value_type: str = "string", path: Column | None = None
+) -> Column:
+    """One setting. If it was found in a JSON document, ``path`` says where."""
+    return F.struct(name, value, F.lit(value_type), F.lit(path)).cast(
+        "struct<name string, value string, type string, path string>"
+    )
 
 
 def last_values(settings: Column) -> Column:
