@@ -1,6 +1,6 @@
 """The call log: paged listings, flat cells, operations, git status and redaction."""
 
-from estatebook.api.compute import compute_settings, environment_compute
+from estatebook.api.compute import compute_settings, environment_compute, workspace_pools
 from estatebook.api.flattening import dataset_columns, flatten_responses
 from estatebook.api.git import git_pending_changes, git_sync_state, git_update_outcomes
 from estatebook.api.legacy_dataflows import legacy_dataflow_config, legacy_dataflow_usage
@@ -29,4 +29,5 @@ __all__ = [
     "listing_completeness",
     "operation_outcomes",
     "redact_request_headers",
+    "workspace_pools",
 ]

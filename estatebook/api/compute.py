@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatebook.api.pages import latest_entries
+from estatebook.api.pages import latest_entries, latest_listing
 from estatebook.api.responses import CALL_ORDER, answers
 from estatebook.functions import json
 from estatebook.operators.joins import lookup
@@ -11,6 +11,13 @@ from estatebook.operators.ranking import first_per_key, last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.scratch import materialize
 
+# A custom pool as the service lists it.
+POOL_SCHEMA = """
+    id string, name string, type string, nodeSize string,
+    autoScale struct<enabled boolean, minNodeCount int, maxNodeCount int>,
+    dynamicExecutorAllocation struct<enabled boolean, minExecutors int, maxExecutors int>
+"""
+
 _POOL_DETAILS = ("pool_id", "node_size", "max_nodes")
 
 
@@ -26,6 +33,11 @@ def custom_pools(responses: DataFrame) -> DataFrame:
     return latest_entries(responses, "pools", _pool_fields)
 
 
+def workspace_pools(spark: SparkSession, source: str) -> DataFrame:
+    """List every workspace's custom pools as a flat table, under the service's own field names."""
+    return latest_listing(Estate(spark, source).api_responses, "pools", POOL_SCHEMA)
+
+
 def compute_settings(spark: SparkSession, source: str) -> DataFrame:
     """Show each workspace's current compute settings and find its default among its pools."""
     responses = Estate(spark, source).api_responses

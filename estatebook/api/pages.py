@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatebook.api.responses import calls
 from estatebook.functions import json
 from estatebook.operators.joins import lookup
+from estatebook.operators.nesting import flatten
 from estatebook.operators.ranking import first_per_key, last_per_key
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import materialize, materialize_and_test
 
 REQUEST = ("dataset", "request_id")
 
@@ -67,31 +69,17 @@ def chain_pages(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> Dat
     within blocks of consecutive call numbers, so a request that never ends is still spread over
     many tasks; its blocks are then chained in turn through their last pages.
     """
-    has_long_requests = not pages.where(F.col("call_no") >= pages_per_block).isEmpty()
-    block = Window.partitionBy(*REQUEST, "block").orderBy("call_no")
-    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
-    place = F.col("call_no") % pages_per_block
-    reached = (F.col("call_no") >= 0) & (F.count_if("continues").over(earlier) == place)
-    pages = (
-        first_per_key(pages, [*REQUEST, "call_no"], ["call_no"])
-        .withColumn("block", F.floor(F.col("call_no") / pages_per_block))
-        .withColumns(
-            {
-                "is_read": reached & F.isnull("problem"),
-                "first_pos": F.zeroifnull(F.sum("entry_count").over(earlier)),
-                "workspace_id": F.first("workspace_id").over(block),
-                "listed_at": F.first("listed_at").over(block),
-            }
-        )
-    )
-    if has_long_requests:
-        pages = _chain_blocks(materialize(pages), pages_per_block)
-    return pages.drop("block")
+    chained = _chain_within_blocks(pages, pages_per_block)
+    if pages.where(f"call_no >= {pages_per_block}").isEmpty():
+        return chained
+    return _chain_blocks(materialize(chained), pages_per_block)
 
 
 def read_pages(responses: DataFrame, dataset: str, fields: EntryFields) -> DataFrame:
     """The dataset's pages that are read, stored so that they can be used more than once."""
-    return materialize(chain_pages(parse_pages(responses, [dataset], fields)).where("is_read"))
+    pages = _chain_within_blocks(parse_pages(responses, [dataset], fields), PAGES_PER_BLOCK)
+    pages, (any_long_request,) = materialize_and_test(pages.where("is_read"), "block > 0")
+    return _chain_blocks(pages, PAGES_PER_BLOCK).where("is_read") if any_long_request else pages
 
 
 def entries(pages: DataFrame, *page_columns: str) -> DataFrame:
@@ -107,12 +95,46 @@ def latest_entries(responses: DataFrame, dataset: str, fields: EntryFields) -> D
     return entries(lookup(pages, latest.select("request_id"), "request_id", "left_semi"))
 
 
+def latest_listing(responses: DataFrame, dataset: str, schema: str) -> DataFrame:
+    """The `latest_entries` of any paged dataset as a flat table, given the entries' schema.
+
+    Nested fields are named by their path. A value that cannot be cast to its type is null.
+    """
+
+    def fields(entry: Column) -> list[Column]:
+        return [
+            F.try_variant_get(entry, f"$['{field.name}']", field.dataType.simpleString()).alias(field.name)
+            for field in StructType.fromDDL(schema)
+        ]
+
+    return flatten(latest_entries(responses, dataset, fields))
+
+
 def complete_requests(pages: DataFrame) -> DataFrame:
     """``(request_id, workspace_id, listed_at)`` of the requests that were read to their end."""
     last_pages = pages.where("is_read AND NOT continues")
     return last_pages.select("request_id", "workspace_id", "listed_at")
 
 
+def _chain_within_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
+    """Chain the pages of each ``block`` as if the request began with it."""
+    block = Window.partitionBy(*REQUEST, "block").orderBy("call_no")
+    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.count_if("continues").over(earlier) == F.expr(f"call_no % {pages_per_block}")
+    return (
+        first_per_key(pages, [*REQUEST, "call_no"], ["call_no"])
+        .selectExpr("*", f"floor(call_no / {pages_per_block}) AS block")
+        .withColumns(
+            {
+                "is_read": reached & F.expr("call_no >= 0 AND problem IS NULL"),
+                "first_pos": F.zeroifnull(F.sum("entry_count").over(earlier)),
+                "workspace_id": F.first("workspace_id").over(block),
+                "listed_at": F.first("listed_at").over(block),
+            }
+        )
+    )
+
+
 def _chain_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     """Pass on to each block what the unbroken run of full blocks before it adds up to."""
     request = Window.partitionBy(*REQUEST).orderBy("block")

@@ -13,7 +13,7 @@ BEARER_MASK = "Bearer ***REDACTED***"
 
 
 def _holds_credential(header: Column) -> Column:
-    return F.lower(header.header_name) == "authorization"
+    return header.header_name.rlike(r"(?i)\Aauthorization\z")
 
 
 def redacted(headers: Column | str) -> Column:

@@ -23,8 +23,9 @@ def _traced(folders: DataFrame, step: str) -> DataFrame:
             F.struct(*FOLDER).alias("node"),
             F.when(has_parent, F.struct("workspace_id", parent.alias("folder_id"))).alias("next"),
             F.struct("folder_id", has_parent.alias("has_parent")).alias("last"),
-            F.array(step).alias("trail"),
-        )
+            F.col(step).alias("trail"),
+        ),
+        home="workspace_id",
     )
 
 

@@ -31,7 +31,7 @@ def first_of_each_name(items: DataFrame) -> DataFrame:
 
 def without_staging(items: DataFrame) -> DataFrame:
     """The items whose name does not contain the staging word in any case; unnamed ones stay."""
-    return items.where(~F.lower("display_name").contains(STAGING_WORD).eqNullSafe(True))
+    return items.where(~F.col("display_name").rlike(f"(?i){STAGING_WORD}").eqNullSafe(True))
 
 
 def authored_models(items: DataFrame) -> DataFrame:

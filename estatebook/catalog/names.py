@@ -128,6 +128,7 @@ def resolve_in_directory(references: DataFrame, objects: DataFrame) -> DataFrame
     return found.selectExpr(
         "reference_id",
         "kind",
+        "reference_text",
         "direction",
         "id IS NOT NULL AS found",
         "id AS principal_id",
@@ -190,10 +191,9 @@ def resolve_tenant_names(spark: SparkSession, source: str, output: str | None =
     """
     estate = Estate(spark, source)
     dictionary = tenant_dictionary(estate.workspaces, estate.tenant_objects)
-    resolved = resolve_in_tenant(estate.name_references, dictionary).select(
-        "reference_id", "kind", "resolution", "resolved_id"
-    )
-    return Output(spark, output).publish("tenant_references", resolved, F.isnull("resolved_id"))
+    resolved = resolve_in_tenant(estate.name_references, dictionary)
+    stored = Output(spark, output).publish("tenant_references", resolved, F.isnull("resolved_id"))
+    return stored.select("reference_id", "kind", "resolution", "resolved_id")
 
 
 def resolve_item_names(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -204,8 +204,9 @@ def resolve_item_names(spark: SparkSession, source: str, output: str | None = No
     estate = Estate(spark, source)
     resolved = resolve_in_workspaces(
         estate.name_references, estate.workspaces, estate.catalog_items, estate.folders
-    ).select("reference_id", "kind", "workspace_id", "resolution", "resolved_id")
-    return Output(spark, output).publish("item_references", resolved, F.isnull("resolved_id"))
+    )
+    stored = Output(spark, output).publish("item_references", resolved, F.isnull("resolved_id"))
+    return stored.select("reference_id", "kind", "workspace_id", "resolution", "resolved_id")
 
 
 def resolve_principals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -215,7 +216,8 @@ def resolve_principals(spark: SparkSession, source: str, output: str | None = No
     """
     estate = Estate(spark, source)
     resolved = resolve_in_directory(estate.name_references, estate.tenant_objects)
-    return Output(spark, output).publish("principal_references", resolved, ~F.col("found"))
+    stored = Output(spark, output).publish("principal_references", resolved, ~F.col("found"))
+    return stored.drop("reference_text")
 
 
 def resolve_release_stages(spark: SparkSession, source: str) -> DataFrame:

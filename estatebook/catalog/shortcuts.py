@@ -71,11 +71,12 @@ def trace_shortcuts(items: DataFrame) -> DataFrame:
     nodes = lookup(shortcuts, places.toDF(*target, "onward"), target).select(
         "lakehouse_id",
         "shortcut_no",
+        "workspace_id",
         node.alias("node"),
         F.when(is_internal(), F.col("onward")).alias("next"),
         F.struct(origin.alias("origin"), *target[1:], "connection_id").alias("last"),
     )
-    return follow_chains(nodes).selectExpr(
+    return follow_chains(nodes, home="workspace_id").selectExpr(
         "lakehouse_id",
         "shortcut_no",
         "coalesce(last.origin, 'loop') AS origin",

@@ -1,4 +1,4 @@
-"""The one file of an item that says what it connects to, from a checkout or as deployed."""
+"""The one file of an item that says what it depends on, from a checkout or as deployed."""
 
 from collections.abc import Callable, Mapping
 
@@ -17,6 +17,7 @@ MAIN_FILES = {
     "DataPipeline": "pipeline-content.json",
     "Dataflow": "mashup.pq",
     "Report": "definition.pbir",
+    "Environment": "Libraries/PublicLibraries/environment.yaml",
 }
 
 FILE = ["workspace_id", "file_path"]

@@ -1,5 +1,7 @@
 """Exporting fetched definitions into a tree that mirrors each workspace's folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,15 +68,20 @@ def _count_files(*verdicts: str) -> Column:
 
 
 def export_all_items(
-    spark: SparkSession, source: str, output: str | None = None, tree: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    tree: str | None = None,
+    types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Back up every workspace: each item's current files, in a tree that mirrors its folders.
 
     Publishes ``exported_items``, with refused files and items that cannot be exported flagged.
-    ``tree`` names a folder in which to write real files as well.
+    ``tree`` names a folder in which to write real files as well; ``types`` limits the export.
     """
-    estate = Estate(spark, source)
-    items = distinct_items(estate.catalog_items.where(F.col("item_type") != item_types.ENDPOINT))
+    estate, item_type = Estate(spark, source), F.col("item_type")
+    wanted = item_type != item_types.ENDPOINT if types is None else item_type.isin(list(types))
+    items = distinct_items(estate.catalog_items.where(wanted))
     placed = place_items(items, folder_tree(estate.folders))
     fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_bytes)
     files = _publish(Output(spark, output), "exported_items", fetched, tree)

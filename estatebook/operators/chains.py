@@ -1,56 +1,112 @@
-"""Following single links, such as a folder's parent, to their end."""
+"""Following single links, such as a folder's parent, to their end.
 
+Most links stay within one workspace. So nodes are first brought together by their ``home`` and
+followed as far as possible inside blocks of bounded size. Only chains that leave their block go on
+to pointer jumping, where every pass makes the known stretch of a chain three times as long.
+"""
+
+import sys
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize, materialize_and_test
+from estatebook.sources.scratch import materialize_and_test
+
+# Tasks carry this module with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_JUMPS_PER_PASS = 5
+_BATCHES_PER_BLOCK = 50
+_TRAIL_ENTRIES_PER_BATCH = 1 << 20
+_JUMPS_PER_PASS = 2
 
 # A chain's columns after it has taken in ``ahead``, the stretch that starts at its next node.
 _EXTENDED = {
-    "next": "IF(next IS NULL, NULL, ahead.next)",
-    "last": "IF(next IS NULL OR ahead IS NULL, last, ahead.last)",
-    "length": "IF(next IS NULL OR ahead IS NULL, length, ahead.length + length)",
-    "trail": "IF(next IS NULL OR ahead IS NULL, trail, concat(ahead.trail, trail))",
+    "next": "ahead.next",
+    "last": "IF(ahead IS NULL, last, ahead.last)",
+    "length": "IF(ahead IS NULL, length, ahead.length + length)",
+    "trail": "IF(ahead IS NULL, trail, concat(ahead.trail, trail))",
 }
 
 
-def follow_chains(nodes: DataFrame) -> DataFrame:
+def follow_chains(nodes: DataFrame, home: str) -> DataFrame:
     """Follow ``next`` from every ``node`` until it is null or names no node.
 
-    Besides those two, the input has a column ``last`` of any type, and optionally an array
-    ``trail``; other columns are passed through. In the result ``last`` is that of the chain's last
-    node, ``trail`` concatenates the trails from the last node back to this one, and ``length``
-    counts the chain's nodes. All three are null for a chain that runs into a loop.
-
-    This is pointer jumping: every pass makes the known stretch of each unfinished chain six
-    times as long, so a chain of a million nodes takes eight passes.
+    Besides those two, the input has a column ``last`` and optionally ``trail``, of any type; other
+    columns are passed through. In the result ``last`` is that of the chain's last node, ``trail``
+    is an array of the values from the last node back to this one, and ``length`` counts the
+    chain's nodes. All three are null for a chain that runs into a loop. The column ``home`` hints
+    at which nodes belong together and affects only the cost.
     """
-    unfinished, finished = materialize(nodes.selectExpr("*", "1L AS length")), []
-    changing = [name for name in _EXTENDED if name in unfinished.columns]
-    extended = [
-        *(name for name in unfinished.columns if name not in changing),
-        *(f"{_EXTENDED[name]} AS {name}" for name in changing),
-        "next IS NOT NULL AS was_open",
-    ]
-    while True:
-        known = reduce(DataFrame.unionByName, finished, unfinished)
-        stretches = known.selectExpr("node AS start", f"struct({', '.join(changing)}) AS ahead")
+    keys = {key: F.expr(f"nvl2({key}, to_json(array({key})), NULL)") for key in ("node", "next")}
+    nodes = nodes.withColumns(keys).hint("rebalance", home)
+    shape = {"length": F.expr("1L")} | ({"trail": F.array("trail")} if "trail" in nodes.columns else {})
+    followed = nodes.mapInArrow(_follow_in_blocks, nodes.withColumns(shape).schema.toNullable())
+    followed, (going_on,) = materialize_and_test(followed, "next IS NOT NULL")
+
+    changing = [name for name in _EXTENDED if name in followed.columns]
+    extended = [f"{_EXTENDED.get(name, name)} AS {name}" for name in followed.columns]
+    finished, unfinished = [followed.where("next IS NULL")], followed.where("next IS NOT NULL")
+    while going_on:
+        known = reduce(DataFrame.union, finished, unfinished)
+        stretches = known.selectExpr("node AS next", f"struct({', '.join(changing)}) AS ahead")
         for _ in range(_JUMPS_PER_PASS):
-            # Ended chains look up their own node, which spreads them where a null key would not.
-            placed = unfinished.selectExpr("*", "coalesce(next, node) AS start")
-            unfinished = lookup(placed, stretches, "start").selectExpr(*extended)
-        advanced, (any_open, any_just_ended) = materialize_and_test(
+            unfinished = lookup(unfinished, stretches, "next")
+            unfinished = unfinished.selectExpr(*extended, "next IS NOT NULL AS was_open")
+        followed, (any_open, any_just_ended) = materialize_and_test(
             unfinished, "next IS NOT NULL", "was_open AND next IS NULL"
         )
-        advanced = advanced.drop("was_open")
-        finished.append(advanced.where("next IS NULL"))
-        unfinished = advanced.where("next IS NOT NULL")
-        # Chain lengths have no gaps: if the last jump ended no chain, no later jump will.
-        if not (any_open and any_just_ended):
-            ended = reduce(DataFrame.union, finished)
-            looping = unfinished.drop(*changing)
-            return ended.unionByName(looping, allowMissingColumns=True).drop("node", "next")
+        followed = followed.drop("was_open")
+        finished.append(followed.where("next IS NULL"))
+        unfinished = followed.where(f"next IS NOT NULL AND {any_open}")
+        # Distances to the end have no gaps: if the last jump ended no chain, no later one will.
+        going_on = any_open and any_just_ended
+
+    ended, looping = reduce(DataFrame.union, finished), unfinished.drop(*changing)
+    return ended.unionByName(looping, allowMissingColumns=True).drop("node", "next")
+
+
+def _follow_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+        yield from _follow_in_block(pa.concat_batches(block))
+
+
+def _follow_in_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Advance every chain to the last of its nodes that lies in the block without a break."""
+    rows = np.arange(block.num_rows)
+    onward = pc.index_in(block["next"], block["node"], skip_nulls=True).fill_null(-1).to_numpy()
+    stays = onward >= 0
+    end, links = np.where(stays, onward, rows), stays.astype(np.int64)
+    for _ in range(block.num_rows.bit_length()):
+        end, links = end[end], links + links[end]
+    loops = stays[end]
+    lengths = np.where(loops, 0, links + 1)
+
+    batch_numbers = np.cumsum(lengths if "trail" in block.schema.names else stays)
+    batch_numbers //= _TRAIL_ENTRIES_PER_BATCH
+    for some in np.split(rows, np.flatnonzero(np.diff(batch_numbers)) + 1):
+        ends = pa.array(end[some], mask=loops[some])
+        columns = {name: block[name].take(some) for name in block.schema.names}
+        columns |= {name: block[name].take(ends) for name in ("next", "last")}
+        columns["length"] = pa.array(lengths[some], mask=loops[some])
+        if "trail" in columns:
+            columns["trail"] = _trails(block["trail"], onward, some, lengths[some])
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _trails(values: pa.Array, onward: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The values along the chains that start ``at`` these rows, each from its end backwards."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    passed, slots, left = np.empty(offsets[-1], np.int64), offsets[:-1], lengths
+    while (going := left > 0).any():
+        slots, at, left = slots[going], at[going], left[going] - 1
+        passed[slots + left] = at
+        at = onward[at]
+    return pa.ListArray.from_arrays(offsets, values.take(passed), mask=pa.array(lengths == 0))

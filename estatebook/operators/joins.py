@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HEAD_LENGTH = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -30,22 +32,24 @@ def lookup(
 def without_words(rows: DataFrame, words: DataFrame, group: str, text: str) -> DataFrame:
     """Keep the rows whose ``text`` contains no ``word`` listed for their group.
 
-    Testing every text against every word of its group would be quadratic in the largest group.
-    Instead each distinct text is cut into its substrings of the lengths that the group's words
-    have, and those are matched by equality. Null texts and empty words match nothing.
+    Testing every text against every word of its group would be quadratic in the largest group, so
+    all matching is by equality. A short window slides over each distinct text. Where it equals the
+    head of some words, the text is cut to their lengths and compared in full. Null texts and empty
+    words match nothing.
     """
-    words = words.where(F.col("word") != "").select(group, "word").distinct()
-    lengths = words.groupBy(group).agg(F.collect_set(F.length("word")).alias("lengths"))
-    texts = lookup(rows.select(group, text).distinct(), lengths, group, "inner")
-
-    fitting = F.filter("lengths", lambda length: length <= F.length(text))
-    starts = F.sequence(F.lit(1), F.length(text) - F.col("length") + 1)
-    pieces = (
-        texts.select(group, text, F.explode(fitting).alias("length"))
-        .withColumn("start", F.explode(starts))
-        .select(group, text, F.substr(text, "start", "length").alias("word"))
+    words = words.where("word != ''").select(group, "word")
+    heads = words.selectExpr(group, f"left(word, {_HEAD_LENGTH}) AS head", "length(word) AS length")
+    widths = heads.selectExpr(group, "length(head) AS width").distinct()
+    windows = (
+        lookup(rows.select(group, text).distinct(), widths, group, "inner")
+        .where(f"length({text}) >= width")
+        .selectExpr("*", f"explode(sequence(1, length({text}) - width + 1)) AS start")
+        .selectExpr(group, text, "start", f"substr({text}, start, width) AS head")
+    )
+    pieces = lookup(windows, heads.distinct(), [group, "head"], "inner").selectExpr(
+        group, text, f"substr({text}, start, length) AS word"
     )
-    excluded = lookup(pieces, words, [group, "word"], "left_semi").select(group, text).distinct()
+    excluded = lookup(pieces, words.distinct(), [group, "word"], "left_semi")
     return lookup(rows, excluded, [group, text], "left_anti")
 
 

@@ -1,7 +1,7 @@
 """From checkouts to workspaces: deployment plans, releases and promotions."""
 
 from estatebook.plans.deploy import definition_drift, deploy_all_items, deploy_plan
-from estatebook.plans.environments import environment_library_update
+from estatebook.plans.environments import environment_libraries, environment_library_update
 from estatebook.plans.folders import deploy_folders
 from estatebook.plans.legacy_dataflows import deploy_legacy_dataflows
 from estatebook.plans.promotion import stage_promotion
@@ -15,6 +15,7 @@ __all__ = [
     "deploy_folders",
     "deploy_legacy_dataflows",
     "deploy_plan",
+    "environment_libraries",
     "environment_library_update",
     "release_build",
     "stage_comparison",

@@ -1,6 +1,7 @@
 """Deploying checkouts: which local item folder becomes which item of its workspace."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +82,11 @@ def plan_deployment(
 
 
 def drifted_files(files: DataFrame, items: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The files in which each item folder differs from the current definition of its item."""
-    local_file = F.struct(
-        F.col("relative_path").alias("file_path"), F.col("size_bytes"), F.col("sha256")
-    )
+    """The files in which each item folder differs from the current definition of its item.
+
+    Both sides are reduced to digests as they are read, and meet as one row per item.
+    """
+    local_file = F.expr("struct(relative_path AS file_path, size_bytes, sha256)")
     local = local_items(
         files.select("*", *fingerprint(F.col("file_bytes"))),
         START_PATH,
@@ -128,6 +130,7 @@ def deploy_all_items(
     output: str | None = None,
     checkout: str | None = None,
     start_path: str = START_PATH,
+    types: Sequence[str] = item_types.DEPLOYABLE,
 ) -> DataFrame:
     """Deploy all checkouts: upsert every local item into the store, leaving the others alone.
 
@@ -137,7 +140,8 @@ def deploy_all_items(
     """
     estate, out = Estate(spark, source), Output(spark, output)
     store, files = DeployedItems(estate, out), checkout_files(estate, checkout)
-    local = with_deployed_ids(local_items(files, start_path), store.items)
+    local = local_items(files, start_path).where(F.col("item_type").isin(list(types)))
+    local = with_deployed_ids(local, store.items)
     problem = F.when(F.isnull("display_name"), "no_name_in_platform_file")
     named = out.publish_valid("deployed_folders", local.withColumn("problem", problem))
 

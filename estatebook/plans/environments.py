@@ -1,6 +1,6 @@
 """The external libraries of environments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.definitions.checkouts import (
@@ -12,16 +12,19 @@ from estatebook.definitions.checkouts import (
     packed_file,
     packed_files,
 )
+from estatebook.definitions.main_files import MAIN_FILES, deployed_extracts
+from estatebook.functions.text import captures
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.templates.family import folder_settings
 
 ITEM_TYPE = "Environment"
+LIBRARY_FILE = MAIN_FILES[ITEM_TYPE]
 
-# Where an environment lists its libraries, and the lines of that file.
-LIBRARY_FILE = "Libraries/PublicLibraries/environment.yaml"
+# The lines of the library file, as they are written and as they are read.
 LIBRARY_HEADER = "dependencies:\n  - pip:"
 LIBRARY_LINE = "      - %s==%s"
+LIBRARY_PIN = r"(?m)^[ \t]*- ([^\s=]+)==(\S+)"
 
 
 def with_new_libraries(files: DataFrame, parameter_values: DataFrame) -> DataFrame:
@@ -50,6 +53,20 @@ def with_new_libraries(files: DataFrame, parameter_values: DataFrame) -> DataFra
     )
 
 
+def _pinned_libraries(text: Column) -> Column:
+    return captures(text, LIBRARY_PIN, "library", "version")
+
+
+def environment_libraries(spark: SparkSession, source: str) -> DataFrame:
+    """List the pinned external libraries of every deployed environment, in the order of its file."""
+    estate = Estate(spark, source)
+    found = deployed_extracts(
+        estate.catalog_items, estate.item_definitions, {ITEM_TYPE: _pinned_libraries}
+    )
+    pins = found.selectExpr("*", "posexplode(found) AS (library_no, pin)")
+    return pins.selectExpr("item_id AS environment_id", "library_no", "workspace_id", "pin.*")
+
+
 def environment_library_update(
     spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
 ) -> DataFrame:

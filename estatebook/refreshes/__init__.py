@@ -7,7 +7,11 @@ from estatebook.refreshes.history import (
     refresh_duration_quantiles,
     refresh_health,
 )
-from estatebook.refreshes.partitions import model_partitions_enriched, stale_model_tables
+from estatebook.refreshes.partitions import (
+    model_partitions_enriched,
+    stale_model_tables,
+    stale_refresh_requests,
+)
 
 __all__ = [
     "daily_active_estate",
@@ -18,4 +22,5 @@ __all__ = [
     "refresh_failure_risk",
     "refresh_health",
     "stale_model_tables",
+    "stale_refresh_requests",
 ]

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from estatebook.lineage.links import stated_links
 from estatebook.operators.joins import lookup
+from estatebook.operators.nesting import nest
 from estatebook.operators.ranking import numbered
 from estatebook.sources.estate import Estate
+from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
 
 MAX_AGE_HOURS = 7 * 24
 
+# How a requested refresh is to run.
+REFRESH_OPTIONS = {"type": "Full", "commitMode": "Transactional", "retryCount": 3}
+
 _TABLE = ["model_id", "table_id"]
 
 
@@ -72,6 +78,25 @@ def model_partitions_enriched(spark: SparkSession, source: str) -> DataFrame:
     return in_reading_order(Estate(spark, source).model_metadata)
 
 
+def stale_refresh_requests(
+    spark: SparkSession, source: str, output: str | None = None, max_age_hours: int = MAX_AGE_HOURS
+) -> DataFrame:
+    """Prepare for every model with stale tables the request that refreshes just those tables.
+
+    Publishes ``refresh_requests``. A model with a vast number of them gets several, by ``part``.
+    """
+    stale = stale_tables(Estate(spark, source).model_metadata, max_age_hours)
+    names = materialize(stale.selectExpr("model_id", "table_name AS table").dropna().distinct())
+    options = [F.lit(value).alias(name) for name, value in REFRESH_OPTIONS.items()]
+    requests = nest(names, ["model_id"], F.struct("table"), "objects").select(
+        "model_id",
+        "part",
+        F.size("objects").alias("table_count"),
+        F.to_json(F.struct(*options, "objects")).alias("request_body"),
+    )
+    return Output(spark, output).publish("refresh_requests", requests)
+
+
 def stale_model_tables(
     spark: SparkSession, source: str, max_age_hours: int = MAX_AGE_HOURS
 ) -> DataFrame:

@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Definitions and bodies compress tenfold and are costly to parse, so scans use small splits.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
     # Lets a task write regular and flagged rows side by side instead of sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column costs more than planning a small job.

@@ -44,14 +44,14 @@ class Output:
         location = location or f"{shared_folder(spark)}/estatebook-output-{uuid.uuid4().hex}"
         self.location = str(location).rstrip("/")
 
-    def publish(self, table: str, rows: DataFrame, report: Column | None = None) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, flag: Column | None = None) -> DataFrame:
         """Write the table as Parquet and return it as stored, so that nothing is computed twice.
 
-        Rows for which ``report`` holds need someone's attention. The same pass sets them apart
+        Rows for which ``flag`` holds need someone's attention. The same pass sets them apart
         in the partition ``flagged=true`` and counts them for a warning in the log.
         """
-        if report is not None:
-            return self._publish_flagged(table, rows, report).drop("flagged")
+        if flag is not None:
+            return self._publish_flagged(table, rows, flag).drop("flagged")
         version = self.next_version(table)
         committing_writer(rows).parquet(version)
         return self.spark.read.schema(rows.schema).parquet(version)

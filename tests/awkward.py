@@ -183,10 +183,8 @@ class _Tenant(random.Random):
             path = f"{above}/{name}.{item_type}"
             stated = self.pick(*[platform(name)] * 9, platform(5), platform("HR"), b"\xff", *BROKEN_JSON[2:4])
             content = {".platform": stated} if self.random() < 0.95 else {}
-            if item_type in MAIN_FILES:
+            if item_type in MAIN_FILES and self.random() < 0.9:
                 content[MAIN_FILES[item_type]] = self.main_file(item_type, name, self.random() < 0.6)
-            if item_type == "Environment" and self.random() < 0.5:
-                content["Libraries/PublicLibraries/environment.yaml"] = "dependencies: []"
             extra = self.pick(".pbi/cache.abf", "x/.pbi/cache.abf", "a", "notes.py", "📈 \"q\".json")
             content[extra] = self.pick(b"", b"A", b"\xe2\x82 a-dev.db.example\r\n", b"#{a}# #{}# #{a}#")
             files |= {(home, f"{path}/{inner}"): value for inner, value in content.items()}
@@ -229,6 +227,7 @@ class _Tenant(random.Random):
             "DataPipeline": self.data_movement,
             "Dataflow": self.dataflow,
             "Report": self.report,
+            "Environment": self.environment,
         }
         content = as_bytes(writers[item_type](name.split(f".{item_type}")[0], value))
         spoiled = [content.replace(b"\n", b"\r\n"), content + b"\xff", content + b"\n>>>>>>> theirs"]
@@ -301,6 +300,10 @@ class _Tenant(random.Random):
         reference = self.pick(*[{"byConnection": by_connection}] * 4, {"byPath": by_path}, {})
         return json.dumps(self.mostly({"z": 1.5, "datasetReference": reference, "a": "é"}), indent=1)
 
+    def environment(self, name, value):
+        lines = self.some(lambda: self.pick("  - kit==1.0", "- é==2 # note", "# - old==1", "  - any"))
+        return "\n".join(["dependencies:", *lines])
+
     def add_references(self):
         for number in range(600):
             kind = self.pick(*KINDS, "workspace", "folder", "stage", "stage", "branch", *TYPES[:5], *["item"] * 5)

@@ -135,16 +135,24 @@ def test_nesting_continues_only_oversized_keys_in_further_documents(skewed):
     assert sorted(id for row in documents for id in row.ids) == list(range(30_000))
 
 
-@pytest.mark.parametrize("longest", [1, 6, 36, 250])
-def test_chains_are_followed_to_any_length(longest, spark):
+@pytest.mark.parametrize(
+    ("longest", "home", "rows_per_batch"),
+    [(1, "0", 10_000), (300, "0", 10_000), (300, "0", 1), (9, "node", 10_000), (40, "node", 10_000)],
+)
+def test_chains_are_followed_however_they_are_cut_into_blocks(
+    longest, home, rows_per_batch, spark, as_if_large, configure
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
     links = {node: node - 1 if node else None for node in range(longest)}
-    links |= {-1: -1, -2: -3, -3: -2, -4: -3, -5: 9999, -6: -5}
+    links |= {-1: -1, -2: -3, -3: -4, -4: -2, -5: -3, -6: 9999, -7: -6}
     expected = [(node, 0, list(range(node + 1)), node + 1) for node in range(longest)]
-    expected += [(node, None, None, None) for node in (-1, -2, -3, -4)]
-    expected += [(-5, -5, [-5], 1), (-6, -5, [-5, -6], 2)]
-    nodes = spark.createDataFrame(links.items(), "node int, next int")
-    result = follow_chains(nodes.selectExpr("*", "node AS id", "node AS last", "array(node) AS trail"))
-    assert_same_rows(result.select("id", "last", "trail", "length").collect(), expected)
+    expected += [(node, None, None, None) for node in range(-5, 0)]
+    expected += [(-6, -6, [-6], 1), (-7, -6, [-6, -7], 2)]
+    nodes = spark.createDataFrame(links.items(), "node int, next int").selectExpr(
+        "*", "node AS id", "node AS last", "node AS trail", f"{home} AS home"
+    )
+    result = follow_chains(nodes, "home").select("id", "last", "trail", "length")
+    assert_same_rows(result.collect(), expected)
 
 
 @pytest.fixture(scope="module")
