@@ -34,7 +34,10 @@ _VALUE_TYPES = {str: "string", bytes: "number", bool: "boolean", list: "array",
 def explode_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the column ``body`` by `CELL_COLUMNS`, with one row per cell."""
     decoder = json.JSONDecoder(
-        object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
+        object_pairs_hook=tuple,
+        parse_int=str.encode,
+        parse_float=str.encode,
+        parse_constant=_refuse,
     )
     for batch in batches:
         responses, owners, cells = batch.drop_columns("body"), [], []
@@ -102,6 +105,7 @@ def _attach(responses: pa.RecordBatch, cells: list[tuple]) -> pa.RecordBatch:
             column = pa.array(values, field.type)
         except UnicodeEncodeError:
             # An escape can stand for half a surrogate pair, which UTF-8 cannot hold.
-            column = pa.array([text and text.encode(errors="replace") for text in values], field.type)
+            encoded = [text and text.encode(errors="replace") for text in values]
+            column = pa.array(encoded, field.type)
         responses = responses.append_column(field, column)
     return responses

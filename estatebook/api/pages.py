@@ -100,12 +100,10 @@ def latest_listing(responses: DataFrame, dataset: str, schema: str) -> DataFrame
 
     Nested fields are named by their path. A value that cannot be cast to its type is null.
     """
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
     def fields(entry: Column) -> list[Column]:
-        return [
-            F.try_variant_get(entry, f"$['{field.name}']", field.dataType.simpleString()).alias(field.name)
-            for field in StructType.fromDDL(schema)
-        ]
+        return [F.try_variant_get(entry, f"$['{name}']", types[name]).alias(name) for name in types]
 
     return flatten(latest_entries(responses, dataset, fields))
 

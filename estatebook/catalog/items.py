@@ -58,8 +58,8 @@ def place_items(items: DataFrame, tree: DataFrame) -> DataFrame:
     is unknown or hangs in a loop lies at the top.
     """
     known = tree.where("folder_id != ''").select(*FOLDER, "folder_path", "directory")
-    folder_name = F.concat("display_name", F.lit("."), "item_type")
-    return lookup(items, known, FOLDER).withColumn("item_path", paths.join("directory", folder_name))
+    item_path = paths.join("directory", F.concat("display_name", F.lit("."), "item_type"))
+    return lookup(items, known, FOLDER).withColumn("item_path", item_path)
 
 
 def workspace_names(workspaces: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def resolve_in_tenant(references: DataFrame, dictionary: DataFrame) -> DataFrame
 def resolve_in_workspaces(
     references: DataFrame, workspaces: DataFrame, items: DataFrame, folders: DataFrame
 ) -> DataFrame:
-    """The references to items and folders, with their ``workspace_id`` and then themselves resolved."""
+    """The references to items and folders, resolved in the workspace that their scope names."""
 
     def listing(rows: DataFrame, kind: Column, name: Column, id_column: str) -> DataFrame:
         return rows.select("workspace_id", kind, name, id_column, "list_pos").toDF(

@@ -4,7 +4,8 @@ WITH roles AS (
     WHERE scope_kind = 'workspace' AND scope_id IN (SELECT workspace_id FROM workspaces)
 ), measured AS (
     SELECT *, count(*) FILTER (role_name = 'Admin') OVER (PARTITION BY scope_id) AS admins,
-           (SELECT count(DISTINCT item_id) FROM catalog_items WHERE workspace_id = scope_id) AS items
+           (SELECT count(DISTINCT item_id) FROM catalog_items WHERE workspace_id = scope_id)
+               AS items
     FROM roles
 )
 SELECT principal_id,

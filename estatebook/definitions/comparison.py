@@ -79,5 +79,5 @@ def fetch_history(definitions: DataFrame) -> DataFrame:
 
 
 def definition_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Build the history of deployed definitions: files added, removed or changed between fetches."""
+    """Build the history of definitions: the files added, removed or changed between fetches."""
     return fetch_history(Estate(spark, source).item_definitions)

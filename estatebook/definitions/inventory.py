@@ -24,7 +24,8 @@ def scope_totals(
     )
     domains = objects.where("kind = 'domain'").selectExpr("object_id AS domain_id", "parent_id")
     homes = workspaces.select("workspace_id", "capacity_id", "domain_id").distinct()
-    placed = per_workspace.join(lookup(homes, domains.distinct(), "domain_id"), "workspace_id", "left")
+    homes = lookup(homes, domains.distinct(), "domain_id")
+    placed = per_workspace.join(homes, "workspace_id", "left")
 
     scopes = F.expr(
         """stack(3,

@@ -73,7 +73,9 @@ def checkout_documents(
     return (
         checkout_texts(files, item_type)
         .withColumn("document", once(parse(F.col("text"))))
-        .withColumn("problem", F.coalesce("problem", F.when(F.isnull("document"), "malformed_json")))
+        .withColumn(
+            "problem", F.coalesce("problem", F.when(F.isnull("document"), "malformed_json"))
+        )
     )
 
 

@@ -4,7 +4,8 @@ WITH pairs AS (
     QUALIFY previous_fetched_at IS NOT NULL
 ), earlier AS (
     SELECT p.*, file_path, file_bytes
-    FROM pairs p JOIN fetched_files f ON f.item_id = p.item_id AND f.fetched_at = previous_fetched_at
+    FROM pairs p
+    JOIN fetched_files f ON f.item_id = p.item_id AND f.fetched_at = previous_fetched_at
     WHERE verdict = 'written'
 ), later AS (
     SELECT p.*, file_path, file_bytes

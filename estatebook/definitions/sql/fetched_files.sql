@@ -9,7 +9,8 @@ WITH listed AS (
            CASE WHEN coalesce(list_has_any(string_split(file.file_path, '/'), ['', '..']), true)
                 THEN 'unsafe_path'
                 WHEN NOT coalesce(regexp_full_match(
-                    file.payload, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'), false)
+                    file.payload, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'),
+                    false)
                 THEN 'bad_payload' END AS refusal
     FROM listed
 ), judged AS (

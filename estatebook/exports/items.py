@@ -155,8 +155,8 @@ def export_requested_items(
         "IF(found, item_path, NULL) AS item_path",
     )
     answers = lookup(answers, totals, "item_id").fillna(0, ["file_count", "total_bytes"])
-    return answers.select(
-        "reference_id", outcome.alias("outcome"), "item_id", "item_path", "file_count", "total_bytes"
+    return answers.withColumn("outcome", outcome).select(
+        "reference_id", "outcome", "item_id", "item_path", "file_count", "total_bytes"
     )
 
 

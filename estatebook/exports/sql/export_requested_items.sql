@@ -9,7 +9,8 @@ SELECT reference_id,
        if(outcome = 'exported', bytes, 0)::BIGINT AS total_bytes
 FROM resolve_item_names r
 LEFT JOIN placed_items i
-       ON i.workspace_id = r.workspace_id AND i.item_id = resolved_id AND kind IN ('item', item_type)
+       ON i.workspace_id = r.workspace_id AND i.item_id = resolved_id
+      AND kind IN ('item', item_type)
 LEFT JOIN (SELECT item_id, count(*) AS files, sum(size_bytes) AS bytes
            FROM written_files GROUP BY item_id) f ON f.item_id = i.item_id
 WHERE kind <> 'folder'

@@ -64,8 +64,8 @@ def linked_workspaces(links: DataFrame, items: DataFrame, workspaces: DataFrame)
         .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .distinct()
     )
-    either_end = F.explode(F.array("source", "target")).alias("workspace_id")
-    neighbours = joins.select(either_end).groupBy("workspace_id").agg(F.count("*").alias("neighbours"))
+    either_end = joins.select(F.explode(F.array("source", "target")).alias("workspace_id"))
+    neighbours = either_end.groupBy("workspace_id").agg(F.count("*").alias("neighbours"))
 
     members = known.join(components(joins).toDF("workspace_id", "lowest"), "workspace_id", "left")
     members = members.select("workspace_id", F.coalesce("lowest", "workspace_id").alias("group_id"))

@@ -79,7 +79,9 @@ def listed_links(items: DataFrame) -> DataFrame:
     return _directed(
         items.where("item_type = 'Lakehouse'")
         .select("item_id", F.explode(ends).alias("link_kind", "others"))
-        .selectExpr("item_id", "link_kind", "explode(others) AS other_id", "string(NULL) AS problem")
+        .selectExpr(
+            "item_id", "link_kind", "explode(others) AS other_id", "string(NULL) AS problem"
+        )
         .distinct()
     )
 
@@ -101,16 +103,16 @@ def with_workspaces(links: DataFrame, items: DataFrame) -> DataFrame:
 def audit_links(links: DataFrame, items: DataFrame, objects: DataFrame) -> DataFrame:
     """The links that have a deleted end, or that join two stages of one release chain."""
     ends = ["upstream_workspace_id", "downstream_workspace_id"]
-    suspects = materialize(with_workspaces(links, items).where(f"({' = '.join(ends)}) IS NOT TRUE"))
-    members = release_stages(objects).selectExpr("stage_workspace_id AS member", "chain_id AS group")
-    staged = sharing_a_group(suspects.select(*ends).distinct(), members).withColumn(
-        "staged", F.lit(True)
-    )
-    finding = F.when(F.concat(*ends).isNull(), "missing_item").when(F.col("staged"), "crosses_stages")
+    is_missing = F.isnull(ends[0]) | F.isnull(ends[1])
+    leaves_workspace = F.col(ends[0]) != F.col(ends[1])
+    suspects = materialize(with_workspaces(links, items).where(is_missing | leaves_workspace))
+
+    members = release_stages(objects).select("stage_workspace_id", "chain_id")
+    staged = sharing_a_group(suspects.select(*ends).distinct(), members.toDF("member", "group"))
     return (
-        lookup(suspects, staged, ends)
-        .select(*LINK, *ends, finding.alias("finding"))
-        .where("finding IS NOT NULL")
+        lookup(suspects, staged.withColumn("finding", F.lit("crosses_stages")), ends)
+        .where(is_missing | F.isnotnull("finding"))
+        .fillna({"finding": "missing_item"})
     )
 
 

@@ -12,6 +12,7 @@ WITH links(upstream_id, downstream_id, link_kind) AS (
     SELECT item_id, item_properties.sql_endpoint.endpoint_id, 'endpoint'
     FROM catalog_items WHERE item_type = 'Lakehouse'
     UNION
-    SELECT target_item_id, lakehouse_id, 'shortcut' FROM typed_shortcuts WHERE target_type = 'OneLake'
+    SELECT target_item_id, lakehouse_id, 'shortcut'
+    FROM typed_shortcuts WHERE target_type = 'OneLake'
 )
 SELECT * FROM links WHERE upstream_id <> '' AND downstream_id <> '' AND upstream_id <> downstream_id

@@ -47,8 +47,9 @@ def follow_chains(nodes: DataFrame, home: str) -> DataFrame:
     """
     keys = {key: F.expr(f"nvl2({key}, to_json(array({key})), NULL)") for key in ("node", "next")}
     nodes = nodes.withColumns(keys).hint("rebalance", home)
-    shape = {"length": F.expr("1L")} | ({"trail": F.array("trail")} if "trail" in nodes.columns else {})
-    followed = nodes.mapInArrow(_follow_in_blocks, nodes.withColumns(shape).schema.toNullable())
+    shape = ["array(trail) AS trail" if name == "trail" else name for name in nodes.columns]
+    schema = nodes.selectExpr(*shape, "1L AS length").schema.toNullable()
+    followed = nodes.mapInArrow(_follow_in_blocks, schema)
     followed, (going_on,) = materialize_and_test(followed, "next IS NOT NULL")
 
     changing = [name for name in _EXTENDED if name in followed.columns]
@@ -65,7 +66,7 @@ def follow_chains(nodes: DataFrame, home: str) -> DataFrame:
         )
         followed = followed.drop("was_open")
         finished.append(followed.where("next IS NULL"))
-        unfinished = followed.where(f"next IS NOT NULL AND {any_open}")
+        unfinished = followed.where("next IS NOT NULL") if any_open else followed.limit(0)
         # Distances to the end have no gaps: if the last jump ended no chain, no later one will.
         going_on = any_open and any_just_ended
 

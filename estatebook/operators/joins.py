@@ -70,4 +70,5 @@ def sharing_a_group(pairs: DataFrame, members: DataFrame) -> DataFrame:
     oriented = sized.select(left, right, ends[0].alias("member"), ends[1].alias("other"))
     candidates = lookup(oriented, members, "member", "inner")
     others = members.withColumnRenamed("member", "other")
-    return lookup(candidates, others, ["other", "group"], "left_semi").select(left, right).distinct()
+    confirmed = lookup(candidates, others, ["other", "group"], "left_semi")
+    return confirmed.select(left, right).distinct()

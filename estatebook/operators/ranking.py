@@ -67,7 +67,7 @@ def numbered(
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]
 ) -> DataFrame:
-    """Every row but a group's first, with ``columns`` of the row before in a struct ``previous``."""
+    """Every row but a group's first, with the ``columns`` of the row before as ``previous``."""
     ranked = numbered(rows, group, order, "_number")
     earlier = ranked.select(
         *group, (F.col("_number") + 1).alias("_number"), F.struct(*columns).alias("previous")

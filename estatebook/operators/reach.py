@@ -104,7 +104,9 @@ def _split_at_hubs(
     gates = lookup(visits.where("NOT from_hub"), hubs, "node", "left_semi")
     signature = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("node", "hops")))), 256)
     profiles = gates.groupBy("origin").agg(signature.alias("profile"))
-    entrances = gates.join(profiles, "origin").selectExpr("profile", "node AS origin", "hops AS lead")
+    entrances = gates.join(profiles, "origin").selectExpr(
+        "profile", "node AS origin", "hops AS lead"
+    )
     shared = (
         lookup(visits.where("from_hub"), entrances.distinct(), "origin", "inner")
         .groupBy("profile", "node")

@@ -35,7 +35,9 @@ def with_new_libraries(files: DataFrame, parameter_values: DataFrame) -> DataFra
         .groupBy(*ITEM_FOLDER)
         .agg(packed_files(is_packed()).alias("before"))
     )
-    lines = F.transform("settings", lambda pin: F.format_string(LIBRARY_LINE, pin["name"], pin.value))
+    lines = F.transform(
+        "settings", lambda pin: F.format_string(LIBRARY_LINE, pin["name"], pin.value)
+    )
     others = F.filter("before", lambda file: file.file_path != LIBRARY_FILE)
     generated = packed_file(F.lit(LIBRARY_FILE), F.col("library_file").cast("binary"))
     return (
@@ -58,7 +60,7 @@ def _pinned_libraries(text: Column) -> Column:
 
 
 def environment_libraries(spark: SparkSession, source: str) -> DataFrame:
-    """List the pinned external libraries of every deployed environment, in the order of its file."""
+    """List the pinned external libraries of every deployed environment, in order."""
     estate = Estate(spark, source)
     found = deployed_extracts(
         estate.catalog_items, estate.item_definitions, {ITEM_TYPE: _pinned_libraries}

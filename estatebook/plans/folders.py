@@ -29,9 +29,8 @@ def plan_folders(items: DataFrame, tree: DataFrame) -> DataFrame:
 
     Folders are matched by their full path: the same name under another parent does not count.
     """
-    needed = items.select(
-        "workspace_id", F.posexplode(paths.ancestors(F.col("item_path"))).alias("depth", "folder_path")
-    )
+    directories = F.posexplode(paths.ancestors(F.col("item_path")))
+    needed = items.select("workspace_id", directories.alias("depth", "folder_path"))
     existing = first_per_key(tree, FOLDER_PATH, ["list_pos", "folder_id"])
     parent = paths.parent("folder_path")
     return (

@@ -30,65 +30,54 @@ from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 from estatebook.templates import reports
-from estatebook.templates.settings import FAMILIES
+from estatebook.templates.settings import FAMILIES, TEMPLATED_TYPES
 from estatebook.templates.substitution import setting
 
 _TARGET = "target_workspace_id"
 _MOVE = ["chain_id", "stage_no", "source_item_id"]
+_COUNTS = ["settings_applied", "links_moved", "links_left_behind"]
 
 
 def stage_moves(
     objects: DataFrame, items: DataFrame, tree: DataFrame, definitions: DataFrame
 ) -> DataFrame:
-    """Every named item of a source stage, with its counterpart, its files and their values."""
-    pairs = stage_pairs(objects).where(F.col("source_workspace_id") != F.col(_TARGET))
-    stage = F.struct("chain_id", "stage_no")
-    first_pairs = pairs.groupBy(_TARGET).agg(F.min(stage).alias("first_pair"))
-    address = F.coalesce(
-        "item_properties.connection_string", "item_properties.sql_endpoint.connection_string"
-    )
-    matched = counterparts(
-        lookup(pairs, first_pairs, _TARGET),
-        place_items(first_of_each_name(items), tree),
-        F.struct("item_id", "directory", "item_path", address.alias("address")),
-    ).where("source IS NOT NULL")
+    """Export the source stages: each named item with its ``files``, ``values`` and counterpart.
 
-    fetches = unpack.current_fetches(definitions, unpack.keep_bytes)
-    fetches = fetches.selectExpr("item_id AS source_item_id", "files")
-    main_file = F.get(F.filter("kept", lambda file: file.file_path == main_file_path()), 0)
-    text = utf8_text(F.col("main_file.file_bytes"))
+    ``hold_reason`` says why an item cannot move. ``target_item_id`` is the id of its counterpart,
+    or the one it is going to be created with.
+    """
+    fetches = unpack.current_fetches(definitions, unpack.keep_bytes).select(
+        F.col("item_id").alias("source_item_id"),
+        F.array_contains("files.verdict", "bad_payload").alias("lost_a_file"),
+        unpack.written("files").alias("files"),
+    )
+    text = F.col("text")
     values = {family.item_type: family.values(text) for family in FAMILIES}
     values[reports.ITEM_TYPE] = let(json.parse_object(text), _bound_model)
+    new_id = F.when(F.isnull("hold_reason"), new_item_id(_TARGET))
     return (
-        lookup(matched.withColumn("source_item_id", F.col("source.item_id")), fetches, "source_item_id")
-        .withColumn("kept", unpack.written("files"))
-        .withColumn("main_file", main_file)
+        lookup(_source_items(objects, items, tree), fetches, "source_item_id")
+        .withColumn("text", utf8_text(_main_file().file_bytes))
         .withColumn("values", choose(F.col("item_type"), values))
-        .withColumn("hold_reason", _hold_reason(stage))
-        .withColumn("target_item_id", _target_item_id())
-        .drop("files", "main_file", "first_pair")
+        .withColumn("hold_reason", _hold_reason())
+        .withColumn("target_item_id", F.coalesce("target.item_id", new_id))
+        .drop("text", "lost_a_file")
     )
 
 
 def translations(moves: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """For each target, what the ids, addresses and model folders of its source stage become.
+    """Per target, what each id, address and model folder of its source stage (``key``) becomes.
 
     ``translated`` is null where the source's item has no counterpart and does not get one.
     """
-    model_folder = F.when(
-        F.col("item_type") == "SemanticModel", F.concat("display_name", F.lit(".SemanticModel"))
-    )
-    pairs = F.stack(
-        F.lit(4),
-        *(F.lower("source_workspace_id"), _TARGET),
-        *(F.lower("source_item_id"), "target_item_id"),
-        *("source.address", "target.address"),
-        *(model_folder, "target_item_id"),
-    )
-    known = moves.where("hold_reason IS DISTINCT FROM 'target_fed_by_other_stage'").select(
-        _TARGET, pairs.alias("key", "translated"), F.col("display_name").alias("model_name")
-    )
-    order = [F.asc_nulls_last("translated"), "model_name"]
+    pairs = f"""stack(4,
+        lower(source_workspace_id), {_TARGET},
+        lower(source_item_id), target_item_id,
+        source.address, target.address,
+        IF(item_type = 'SemanticModel', display_name || '.SemanticModel', NULL), target_item_id
+    ) AS (key, translated)"""
+    known = moves.where("feeds_target").selectExpr(_TARGET, pairs, "display_name AS owner_name")
+    order = [F.asc_nulls_last("translated"), "owner_name"]
     known = first_per_key(known.where("key IS NOT NULL"), [_TARGET, "key"], order)
     return lookup(known, workspace_names(workspaces).toDF(_TARGET, "workspace_name"), _TARGET)
 
@@ -99,12 +88,10 @@ def value_changes(
     """Per moving item, the ``changes`` to its values, and how many values of each fate it has."""
     # A checkout may keep an item in any folder, so settings are found by the item folder's name.
     setting_key = [_TARGET, "folder_name", "name"]
-    settings = parameter_values.where("parameter_value IS NOT NULL").withColumns(
-        {
-            _TARGET: F.col("workspace_id"),
-            "folder_name": paths.last_segment("item_path"),
-            "name": F.col("parameter_name"),
-        }
+    settings = (
+        parameter_values.where("parameter_value IS NOT NULL")
+        .withColumnsRenamed({"workspace_id": _TARGET, "parameter_name": "name"})
+        .withColumn("folder_name", paths.last_segment("item_path"))
     )
     settings = last_per_key(settings, setting_key, ["item_path", "list_pos"])
 
@@ -116,38 +103,24 @@ def value_changes(
         .withColumn("key", F.when(is_uuid(value), F.lower(value)).otherwise(value))
     )
     values = lookup(values, settings.select(*setting_key, "parameter_value"), setting_key)
-    values = lookup(values, known, [_TARGET, "key"]).withColumnRenamed("translated", "model_id")
+    values = lookup(values, known, [_TARGET, "key"])
 
     is_report = F.col("item_type") == reports.ITEM_TYPE
-    connectable = F.isnotnull("model_id") & F.isnotnull("workspace_name")
-    new_value = F.when(is_report, F.when(connectable, reports.connection_to_model(service_root)))
-    new_value = new_value.otherwise(F.coalesce("parameter_value", "model_id"))
+    connection = reports.connection_to(service_root, "workspace_name", "owner_name", "translated")
+    new_value = F.when(is_report, connection).otherwise(F.coalesce("parameter_value", "translated"))
     changed, by_setting = new_value != value, F.isnotnull("parameter_value") & ~is_report
     change = F.struct("name", "value", "path", new_value.alias("new_value"))
     return values.groupBy(*_MOVE).agg(
         F.sort_array(F.collect_set(F.when(changed, change))).alias("changes"),
         F.count_if(changed & by_setting).alias("settings_applied"),
         F.count_if(changed & ~by_setting).alias("links_moved"),
-        F.count_if(F.isnotnull("model_name") & new_value.isNull()).alias("links_left_behind"),
+        F.count_if(F.isnotnull("owner_name") & new_value.isNull()).alias("links_left_behind"),
     )
 
 
 def promoted_items(moves: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``action`` for each deployable item, and its ``definition_files`` for the target."""
     item_type = F.col("item_type")
-    main_file = F.get(F.filter("kept", lambda file: file.file_path == main_file_path()), 0)
-
-    def text_if(wanted_type: str) -> Column:
-        return F.when(item_type == wanted_type, F.col("text"))
-
-    swapped = {f.item_type: f.swap(text_if(f.item_type), F.col("changes")) for f in FAMILIES}
-    binding = F.get("changes", 0).new_value
-    swapped[reports.ITEM_TYPE] = reports.connected_binding(binding)
-
-    def repacked(file: Column) -> Column:
-        new_bytes = F.when(file.file_path == main_file_path(), F.col("new_text").cast("binary"))
-        return packed_file(file.file_path, F.coalesce(new_bytes, file.file_bytes))
-
     unbound = (item_type == reports.ITEM_TYPE) & (F.col("links_left_behind") > 0)
     action = (
         F.when(F.isnotnull("hold_reason"), "hold")
@@ -155,32 +128,49 @@ def promoted_items(moves: DataFrame, changes: DataFrame) -> DataFrame:
         .when(item_type.isin(*item_types.STORES), "keep")
         .otherwise("update")
     )
-    counts = ["settings_applied", "links_moved", "links_left_behind"]
+    deployable = moves.where(item_type.isin(*item_types.DEPLOYABLE))
     return (
-        moves.where(item_type.isin(*item_types.DEPLOYABLE))
-        .join(changes, _MOVE, "left")
-        .fillna(0, counts)
-        .withColumn("text", F.when(F.size("changes") > 0, main_file.file_bytes.cast("string")))
-        .withColumn("new_text", choose(item_type, swapped))
+        _repacked(deployable.join(changes, _MOVE, "left").fillna(0, _COUNTS))
         .withColumn("hold_reason", F.coalesce("hold_reason", F.when(unbound, "report_not_rebound")))
         .withColumn("action", action)
-        .select(
+        .selectExpr(
             *_MOVE,
             "source_workspace_id",
             _TARGET,
             "item_type",
             "display_name",
-            F.col("source.item_path").alias("source_path"),
+            "source.item_path AS source_path",
             "action",
             "hold_reason",
-            F.expr("IF(action = 'hold', target.item_id, target_item_id) AS target_item_id"),
-            F.expr("IF(action = 'create', source.directory, NULL) AS target_folder"),
-            *counts,
-            F.when(F.isnull("hold_reason"), F.transform("kept", repacked)).alias("definition_files"),
+            "IF(action = 'hold', target.item_id, target_item_id) AS target_item_id",
+            "IF(action = 'create', source.directory, NULL) AS target_folder",
+            *_COUNTS,
+            "IF(action = 'hold', NULL, definition_files) AS definition_files",
         )
     )
 
 
+def _source_items(objects: DataFrame, items: DataFrame, tree: DataFrame) -> DataFrame:
+    """The `counterparts` with a source. Of several stages before one workspace, one feeds it."""
+    pairs = stage_pairs(objects).where(F.col("source_workspace_id") != F.col(_TARGET))
+    stage = F.struct("chain_id", "stage_no")
+    feeders = pairs.groupBy(_TARGET).agg(F.min(stage).alias("feeder"))
+    pairs = lookup(pairs, feeders, _TARGET).withColumn("feeds_target", stage == F.col("feeder"))
+    address = F.coalesce(
+        "item_properties.connection_string", "item_properties.sql_endpoint.connection_string"
+    )
+    matched = counterparts(
+        pairs.drop("feeder"),
+        place_items(first_of_each_name(items), tree),
+        F.struct("item_id", "directory", "item_path", address.alias("address")),
+    )
+    return matched.where("source IS NOT NULL").withColumn("source_item_id", F.col("source.item_id"))
+
+
+def _main_file() -> Column:
+    return F.get(F.filter("files", lambda file: file.file_path == main_file_path()), 0)
+
+
 def _bound_model(binding: Column) -> Column:
     """A report's one value: its model's id, or else the name of its model's folder."""
     folder = F.concat(reports.bound_model_name(binding), F.lit(".SemanticModel"))
@@ -188,21 +178,48 @@ def _bound_model(binding: Column) -> Column:
     return F.when(binding.isNotNull(), F.array(setting(F.lit("model"), model)))
 
 
-def _hold_reason(stage: Column) -> Column:
-    lost_files = (F.size("kept") == 0) | F.array_contains("files.verdict", "bad_payload")
+def _hold_reason() -> Column:
+    item_type = F.col("item_type")
+    has_values = item_type.isin(*TEMPLATED_TYPES, reports.ITEM_TYPE) & _main_file().isNotNull()
     return (
-        F.when(F.col("first_pair") != stage, "target_fed_by_other_stage")
-        .when(~F.col("item_type").isin(*item_types.DEPLOYABLE), "not_deployable")
+        F.when(~F.col("feeds_target"), "target_fed_by_other_stage")
+        .when(~item_type.isin(*item_types.DEPLOYABLE), "not_deployable")
         .when(~paths.is_safe(F.col("source.item_path")), "unsafe_name")
-        .when(F.col("item_type").isin(*item_types.STORES), F.lit(None))
+        .when(item_type.isin(*item_types.STORES), F.lit(None))
         .when(F.isnull("files"), "no_definition")
-        .when(lost_files, "incomplete_definition")
-        .when(F.isnotnull("main_file") & F.isnull("values"), "unparsable")
+        .when(F.col("lost_a_file") | (F.size("files") == 0), "incomplete_definition")
+        .when(has_values & F.isnull("values"), "unparsable")
+    )
+
+
+def _repacked(moves: DataFrame) -> DataFrame:
+    """Add ``definition_files``: the item's files, with its ``changes`` made in the main file."""
+    item_type, changes = F.col("item_type"), F.col("changes")
+    swapped = {reports.ITEM_TYPE: reports.connected_binding(F.get(changes, 0).new_value)}
+    for family in FAMILIES:
+        own_text = F.when(item_type == family.item_type, F.col("text"))
+        swapped[family.item_type] = family.swap(own_text, changes)
+
+    def packed(file: Column) -> Column:
+        new_bytes = F.when(file.file_path == main_file_path(), F.col("new_text").cast("binary"))
+        return packed_file(file.file_path, F.coalesce(new_bytes, file.file_bytes))
+
+    text = F.when(F.size(changes) > 0, _main_file().file_bytes.cast("string"))
+    return (
+        moves.withColumn("text", text)
+        .withColumn("new_text", choose(item_type, swapped))
+        .withColumn("definition_files", F.transform("files", packed))
     )
 
 
-def _target_item_id() -> Column:
-    return F.coalesce("target.item_id", F.when(F.isnull("hold_reason"), new_item_id(_TARGET)))
+def _with_folders(out: Output, applied: DataFrame, tree: DataFrame) -> DataFrame:
+    """Publish the folders that new items lack, and add the ``folder_id`` of each target folder."""
+    needed = applied.withColumn("item_path", F.concat("target_folder", F.lit("/")))
+    folder_id = F.coalesce("folder_id", derived_uuid(*FOLDER_PATH))
+    folders = materialize(plan_folders(needed, tree).withColumn("folder_id", folder_id))
+    publish_new_folders(out, folders)
+    folder_ids = folders.selectExpr("workspace_id", "folder_path AS target_folder", "folder_id")
+    return lookup(applied, folder_ids, ["workspace_id", "target_folder"])
 
 
 def stage_promotion(
@@ -223,24 +240,17 @@ def stage_promotion(
         stage_moves(estate.tenant_objects, estate.catalog_items, tree, estate.item_definitions)
     )
     known = translations(moves, estate.workspaces)
-    promoted = promoted_items(
-        moves, value_changes(moves, known, estate.parameter_values, service_root)
-    )
-    promoted = out.publish("promotions", promoted, F.expr("action = 'hold' OR links_left_behind > 0"))
+    changes = value_changes(moves, known, estate.parameter_values, service_root)
+    needs_attention = F.expr("action = 'hold' OR links_left_behind > 0")
+    promoted = out.publish("promotions", promoted_items(moves, changes), needs_attention)
 
     applied = promoted.where("action IN ('create', 'update')").withColumnsRenamed(
         {_TARGET: "workspace_id", "target_item_id": "item_id"}
     )
-    in_folders = applied.withColumn("item_path", F.concat("target_folder", F.lit("/")))
-    folders = plan_folders(in_folders, tree).withColumn(
-        "folder_id", F.coalesce("folder_id", derived_uuid(*FOLDER_PATH))
+    DeployedItems(estate, out).upsert(
+        _with_folders(out, applied.drop("definition_files"), tree),
+        applied.select("item_id", "definition_files"),
+        on=["item_id"],
     )
-    folders = materialize(folders)
-    publish_new_folders(out, folders)
-
-    folder_ids = folders.selectExpr("workspace_id", "folder_path AS target_folder", "folder_id")
-    changes = lookup(applied.drop("definition_files"), folder_ids, ["workspace_id", "target_folder"])
-    definitions = applied.select("item_id", "definition_files")
-    DeployedItems(estate, out).upsert(changes, definitions, ["item_id"])
     file_count = F.zeroifnull(F.array_size("definition_files"))
     return promoted.withColumn("file_count", file_count).drop("definition_files")

@@ -46,7 +46,8 @@ def release_files(
         F.col("outcome").alias("report_outcome"),
     )
     others = files.where(main_file_type(*TEMPLATED_TYPES, reports.ITEM_TYPE).isNull())
-    return others.unionByName(templates, True).unionByName(bindings, True)
+    rewritten = templates.unionByName(bindings, allowMissingColumns=True)
+    return others.unionByName(rewritten, allowMissingColumns=True)
 
 
 def assemble_release(plan: DataFrame, files: DataFrame, start_path: str = START_PATH) -> DataFrame:
@@ -71,7 +72,9 @@ def assemble_release(plan: DataFrame, files: DataFrame, start_path: str = START_
         plan.select(*ITEM_FOLDER, "step_no", "action", "item_id")
         .join(folders, ITEM_FOLDER)
         .withColumns({"ready": hold_reason.isNull(), "hold_reason": hold_reason})
-        .withColumn("definition", F.when(F.col("ready"), definition_json(F.col("definition_files"))))
+        .withColumn(
+            "definition", F.when(F.col("ready"), definition_json(F.col("definition_files")))
+        )
         .drop("definition_files")
     )
 

@@ -22,7 +22,7 @@ _ASSIGNMENT = ["scope_id", "principal_id"]
 
 
 def wanted_roles(files: DataFrame) -> DataFrame:
-    """The entries of each checkout's roles file, or one row with a ``problem`` if it is malformed."""
+    """The entries of each checkout's roles file, or else one row with its ``problem``."""
 
     def wanted(entry: Column, number: Column) -> Column:
         user_type, role = json.string_at(entry, "$.user_type"), json.string_at(entry, "$.role")
@@ -60,7 +60,9 @@ def plan_roles(wanted: DataFrame, assignments: DataFrame) -> DataFrame:
         .otherwise("keep")
     )
     held = assignments.select(*_ASSIGNMENT, "role_name").distinct().toDF(*holder, "held_role")
-    return wanted.join(held, holder, "left").select(*wanted.columns, "held_role", action.alias("action"))
+    return wanted.join(held, holder, "left").select(
+        *wanted.columns, "held_role", action.alias("action")
+    )
 
 
 def apply_roles(assignments: DataFrame, plan: DataFrame) -> DataFrame:

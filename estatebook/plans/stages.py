@@ -24,9 +24,10 @@ def stage_pairs(objects: DataFrame) -> DataFrame:
 
 
 def counterparts(pairs: DataFrame, items: DataFrame, item: Column) -> DataFrame:
-    """One row per stage pair, type and name, with ``item`` of either side as ``source`` and ``target``.
+    """One row per stage pair, type and name, with the column ``item`` of both sides.
 
-    ``items`` has one row per workspace, type and name. A side that lacks the item is null.
+    They are called ``source`` and ``target``, and are null on a side that lacks the item.
+    ``items`` has one row per workspace, type and name.
     """
     workspaces = F.array("source_workspace_id", "target_workspace_id")
     sides = pairs.select("*", F.posexplode(workspaces).alias("side", "workspace_id"))

@@ -41,7 +41,8 @@ class DeployedItems:
             "string(NULL) AS target_folder",
         )
         latest = last_per_key(estate.item_definitions, ["item_id"], ["fetched_at"])
-        self._rows = self.items.join(latest.select("item_id", "definition_files"), "item_id", "left")
+        latest = latest.select("item_id", "definition_files")
+        self._rows = self.items.join(latest, "item_id", "left")
 
     def upsert(self, changes: DataFrame, definitions: DataFrame, on: list[str]) -> DataFrame:
         """Publish the store with one change per ``item_id`` applied, and return it.

@@ -21,8 +21,8 @@ _TABLE = ["model_id", "table_id"]
 
 def model_tables(metadata: DataFrame) -> DataFrame:
     """Each table of each model once."""
-    tables = metadata.where("rowset = 'TABLES'")
-    return tables.select("model_id", "object_id", "object_name").distinct().toDF(*_TABLE, "table_name")
+    tables = metadata.where("rowset = 'TABLES'").select("model_id", "object_id", "object_name")
+    return tables.distinct().toDF(*_TABLE, "table_name")
 
 
 def model_partitions(metadata: DataFrame) -> DataFrame:
@@ -40,7 +40,12 @@ def model_partitions(metadata: DataFrame) -> DataFrame:
 def in_reading_order(metadata: DataFrame) -> DataFrame:
     """The partitions with their table's name, numbered per model by names, newest first."""
     named = lookup(model_partitions(metadata), model_tables(metadata), _TABLE).select(
-        "model_id", "partition_id", "table_name", "partition_name", "refreshed_time", "modified_time"
+        "model_id",
+        "partition_id",
+        "table_name",
+        "partition_name",
+        "refreshed_time",
+        "modified_time",
     )
     order = [
         F.asc_nulls_last("table_name"),

@@ -14,7 +14,7 @@ LATE_AFTER = "INTERVAL 10 MINUTES"
 
 
 def hourly_error_rates(responses: DataFrame) -> DataFrame:
-    """Calls per dataset and hour, each counted once, and how many failed, were throttled or late."""
+    """Distinct calls per dataset and hour, and how many failed, were throttled or came late."""
     calls = responses.select(
         "request_id",
         "call_no",

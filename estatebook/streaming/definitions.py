@@ -50,4 +50,6 @@ def stream_definition_store(
 
     run(fetches.writeStream.foreachBatch(store_batch), out, "definition_store", interval)
     files = store.read().select("item_id", "workspace_id", "fetched_at", F.inline("files"))
-    return files.select("item_id", "file_path", "workspace_id", "fetched_at", "size_bytes", "sha256")
+    return files.select(
+        "item_id", "file_path", "workspace_id", "fetched_at", "size_bytes", "sha256"
+    )

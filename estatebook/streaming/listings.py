@@ -25,7 +25,9 @@ _ENTRY_SCHEMA = """
 """
 
 
-def release_pages(arrived: DataFrame, batch_id: int, pages: BatchTable, entries: BatchTable) -> None:
+def release_pages(
+    arrived: DataFrame, batch_id: int, pages: BatchTable, entries: BatchTable
+) -> None:
     """Append the entries of all pages that this batch makes readable, and note the pages.
 
     A page that was released stays in ``pages`` without its entries, so it is never released again.
@@ -35,7 +37,8 @@ def release_pages(arrived: DataFrame, batch_id: int, pages: BatchTable, entries:
     with cached(arrived):
         known = lookup(pages.read(), arrived.select("request_id").distinct(), "request_id", "inner")
         new = lookup(arrived, known, _PAGE, "left_anti").withColumn("is_new", F.lit(True))
-        with cached(paging.chain_pages(new.unionByName(known, allowMissingColumns=True))) as chained:
+        chained = paging.chain_pages(new.unionByName(known, allowMissingColumns=True))
+        with cached(chained):
             entries.add(paging.entries(chained), batch_id)
             changed = chained.where("is_new OR (is_read AND entries IS NOT NULL)")
             waiting = F.when(~F.col("is_read"), F.col("entries"))

@@ -22,13 +22,15 @@ _STATE_SETTINGS = {
 
 
 def run(writer: DataStreamWriter, out: Output, name: str, interval: str | None) -> None:
-    """Work off all files that have arrived, or keep looking for more at an interval like "1 minute".
+    """Work off the files that have arrived, or keep looking at an interval like "1 minute".
 
     Progress and state are kept in the output folder, so a run with the same output resumes where
     the last one stopped.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{out.location}/{name}.progress")
+    writer = writer.trigger(**trigger).option(
+        "checkpointLocation", f"{out.location}/{name}.progress"
+    )
     conf = out.spark.conf
     unset = [setting for setting in _STATE_SETTINGS if conf.get(setting, None) is None]
     try:

@@ -44,7 +44,9 @@ def nested_activities(document: Column, *fields: str) -> Column:
         return F.coalesce(nested, F.array())
 
     def of_document(parsed: Column) -> Column:
-        found = F.flatten(F.transform(json.elements_at(parsed, "$.properties.activities"), children))
+        found = F.flatten(
+            F.transform(json.elements_at(parsed, "$.properties.activities"), children)
+        )
         return F.when(parsed.isNotNull(), F.coalesce(found, F.array()))
 
     return let(document, of_document)
@@ -81,7 +83,7 @@ def values(text: Column) -> Column:
 
 
 def fill(text: Column, item_name: Column, settings: Column) -> Column:
-    """The rewrite that fills placeholders as plain text; of a repeated name the last value counts."""
+    """The rewrite that fills placeholders as plain text; a repeated name has its last value."""
     suffix = rf"_(?:{'|'.join(TEMPLATED_FIELDS)})\z"
     return replace_literals(
         text,

@@ -89,7 +89,9 @@ def swap(text: Column, changes: Column) -> Column:
 
     def patterns(change: Column) -> Column:
         query = literal_pattern(F.regexp_replace(change["name"], r"_[^_]*\z", ""))
-        return F.array(F.format_string(template, query, _key(change), literal_pattern(change.value)))
+        return F.array(
+            F.format_string(template, query, _key(change), literal_pattern(change.value))
+        )
 
     return replace_between(text, changes, patterns, lambda change: change.new_value).text
 

@@ -80,7 +80,9 @@ def _placeholder(entry: Column) -> Column:
 def _exchange(
     text: Column, settings: Column, old: Callable[[Column], Column], new: Callable[[Column], Column]
 ) -> Column:
-    templates = [f"(?iU)(?<before>{before})%2$s(?<after>{after})" for before, after in VALUE_CONTEXTS]
+    templates = [
+        f"(?iU)(?<before>{before})%2$s(?<after>{after})" for before, after in VALUE_CONTEXTS
+    ]
 
     def patterns(entry: Column) -> Column:
         name, value = literal_pattern(entry["name"]), literal_pattern(old(entry))

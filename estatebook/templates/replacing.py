@@ -52,7 +52,9 @@ def apply_rules(files: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         applies = F.col("file_path").rlike(_spark_pattern(path_pattern))
         replaced = F.regexp_replace("text", pattern, _spark_replacement(replacement))
         found = F.col(count) > 0
-        files = files.withColumn(count, F.when(applies, F.regexp_count("text", pattern)).otherwise(0))
+        files = files.withColumn(
+            count, F.when(applies, F.regexp_count("text", pattern)).otherwise(0)
+        )
         files = files.withColumns(
             {
                 "text": F.when(found, replaced).otherwise(F.col("text")),

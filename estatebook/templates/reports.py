@@ -25,7 +25,6 @@ BINDING_VERSION = "4.0"
 _MODEL_NAME = r"initial catalog=([^;]+)"
 _MODEL_ID = r"semanticmodelid=([^;]+)"
 _MODEL_SUFFIX = ".SemanticModel"
-_MODEL = ["workspace_id", "model_name"]
 
 
 def connection_string(document: Column | str) -> Column:
@@ -52,11 +51,11 @@ def bound_model_name(document: Column | str) -> Column:
     return F.coalesce(by_path, first_capture(connection_string(document), _MODEL_NAME))
 
 
-def connection_to_model(service_root: str) -> Column:
-    """The connection string for a row's ``workspace_name``, ``model_name`` and ``model_id``."""
-    return F.format_string(
-        CONNECTION_FORMAT, F.lit(service_root), "workspace_name", "model_name", "model_id"
-    )
+def connection_to(service_root: str, workspace_name: str, model_name: str, model_id: str) -> Column:
+    """The connection string made from the three named columns; null if one of them is."""
+    parts = workspace_name, model_name, model_id
+    connection = F.format_string(CONNECTION_FORMAT, F.lit(service_root), *parts)
+    return F.when(F.concat(*parts).isNotNull(), connection)
 
 
 def connected_binding(connection: Column) -> Column:
@@ -71,7 +70,7 @@ def connected_binding(connection: Column) -> Column:
 
 
 def bind_to_paths(files: DataFrame) -> DataFrame:
-    """Each report's ``outcome`` and ``new_text`` when pointed at the model folder in its checkout."""
+    """Each report's ``outcome`` and ``new_text`` when pointed at its checkout's model folder."""
     directories = files.where(F.col("file_path").contains(f"{_MODEL_SUFFIX}/")).select(
         "workspace_id", F.explode(paths.ancestors(F.col("file_path"))).alias("directory")
     )
@@ -110,7 +109,7 @@ def bind_to_paths(files: DataFrame) -> DataFrame:
 def bind_to_connections(
     files: DataFrame, items: DataFrame, workspaces: DataFrame, service_root: str = SERVICE_ROOT
 ) -> DataFrame:
-    """Each report's ``outcome`` and ``new_text`` when connected to its workspace's deployed model."""
+    """Each report's ``outcome`` and ``new_text`` when connected to the deployed model."""
     models = first_of_each_name(items.where("item_type = 'SemanticModel'")).selectExpr(
         "workspace_id", "display_name AS model_name", "item_id AS model_id"
     )
@@ -122,9 +121,10 @@ def bind_to_connections(
         .when(F.isnull("workspace_name"), "unknown_workspace")
         .otherwise("rebound")
     )
-    connection = F.when(F.isnotnull("workspace_name"), connection_to_model(service_root))
+    connection = connection_to(service_root, "workspace_name", "model_name", "model_id")
+    reports = _reports(files).withColumn("model_name", bound_model_name("document"))
     return (
-        lookup(_reports(files).withColumn("model_name", bound_model_name("document")), models, _MODEL)
+        lookup(reports, models, ["workspace_id", "model_name"])
         .withColumns({"outcome": outcome, "connection_string": connection})
         .withColumn("new_text", connected_binding(F.col("connection_string")))
     )

@@ -29,7 +29,9 @@ def _family_name() -> Column:
 
 def open_placeholders(files: DataFrame, parameter_values: DataFrame) -> DataFrame:
     """The placeholders that are left in any text file once the templates are filled."""
-    rendered = render(files, parameter_values, *FAMILIES).select(*FILE, _family_name(), "rewrite.text")
+    rendered = render(files, parameter_values, *FAMILIES).select(
+        *FILE, _family_name(), "rewrite.text"
+    )
     others = files.where(main_file_type(*TEMPLATED_TYPES).isNull()).select(
         *FILE, F.lit("other"), utf8_text(F.col("file_bytes"))
     )
@@ -60,7 +62,9 @@ def round_trips(files: DataFrame) -> DataFrame:
         texts = texts.withColumn(column, choose(item_type, cases))
 
     outcome = (
-        F.when(template == text, "untouched").when(restored == text, "restored").otherwise("altered")
+        F.when(template == text, "untouched")
+        .when(restored == text, "restored")
+        .otherwise("altered")
     )
     return texts.select(
         *FILE,

@@ -5,7 +5,8 @@ WITH sections AS (
            unnest(regexp_extract_all(text, pattern, 2)) AS body,
            (generate_subscripts(regexp_extract_all(text, pattern), 1) - 1)::INT AS section_no
     FROM main_texts,
-         (SELECT '(?s)shared\s+([\pL\pN_]+)_DataDestination\s*=\s*let(.*?)in\s*[\pL\pN_]+;' AS pattern)
+         (SELECT '(?s)shared\s+([\pL\pN_]+)_DataDestination\s*=\s*let(.*?)in\s*[\pL\pN_]+;'
+              AS pattern)
     WHERE item_type = 'Dataflow'
 )
 SELECT workspace_id, file_path, item_id, section_no, query_name,

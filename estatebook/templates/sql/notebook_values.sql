@@ -1,7 +1,8 @@
 -- The parameters of all notebooks, in checkouts and deployed.
 WITH cells AS (
     SELECT workspace_id, file_path, item_id,
-           regexp_extract(text, '(?s)# PARAMETERS CELL \*+\s*\n(.*?)(# METADATA|# CELL|# MARKDOWN|$)',
+           regexp_extract(text,
+                          '(?s)# PARAMETERS CELL \*+\s*\n(.*?)(# METADATA|# CELL|# MARKDOWN|$)',
                           1) AS cell
     FROM main_texts
     WHERE item_type = 'Notebook'

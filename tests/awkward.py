@@ -29,9 +29,13 @@ NAMES = [
     *("Sales", "sales", "Sales ", "Sales.Report", "Sales.Report/Sales", "Net Sales", "H.", "HR"),
     *("Übersicht", "ÜBERSICHT 📈", "売上", "a/b", "../up", "/abs", "", "My Staging", '<"q" & \\>'),
 ]
-VALUES = ["srv", "SRV", "a.b*", "$1\\E", "", "50", "5", "é📈", "#{Port}#", "#{Sales_n}#", "x'y", "%s"]
+VALUES = (
+    ["srv", "SRV", "a.b*", "$1\\E", "", "50", "5", "é📈", "#{Port}#", "#{Sales_n}#", "x'y", "%s"]
+)
 NOT_STRINGS = [None, 5, True, {"a": "b"}, ["x"]]
-BROKEN_JSON = ["", "<html>", '{"value": [', '{"a": 1} tail', "{}{}", "[1]", "null", "{'a': 1}", " {} "]
+BROKEN_JSON = (
+    ["", "<html>", '{"value": [', '{"a": 1} tail', "{}{}", "[1]", "null", "{'a': 1}", " {} "]
+)
 WORKSPACES = [uid(f"workspace {n}") for n in range(7)]
 ITEMS = [uid(f"item {n}") for n in range(260)]
 FOLDERS = [uid(f"folder {n}") for n in range(70)]
@@ -101,7 +105,10 @@ class _Tenant(random.Random):
     def add_listings(self):
         for identifier in WORKSPACES[:-1]:
             name = self.pick("Shop", "shop") + self.pick("-DEV", "-PRD")
-            homes = {"capacity_id": self.choice(OBJECTS[:10:9]), "domain_id": self.choice(OBJECTS[3::9])}
+            homes = {
+                "capacity_id": self.choice(OBJECTS[:10:9]),
+                "domain_id": self.choice(OBJECTS[3::9]),
+            }
             self.rows["workspaces"].append(workspace(identifier, name, **homes))
         for number, identifier in enumerate(OBJECTS):
             self.rows["tenant_objects"].append(
@@ -124,13 +131,20 @@ class _Tenant(random.Random):
                         "scope_kind": self.pick("workspace", "workspace", "domain"),
                         "principal_id": holder,
                         "role_name": self.pick("Admin", "Admin", "Viewer", "admin"),
-                        "principal": {"kind": kind, "group_details": self.pick(None, {"email": "e"})},
+                        "principal": {
+                            "kind": kind,
+                            "group_details": self.pick(None, {"email": "e"}),
+                        },
                     }
                 )
         for number, identifier in enumerate(FOLDERS):
-            parent = self.pick(None, "", "gone", self.choice(FOLDERS), *FOLDERS[number % 7 :: 7][:6])
+            parent = self.pick(
+                None, "", "gone", self.choice(FOLDERS), *FOLDERS[number % 7 :: 7][:6]
+            )
             home = WORKSPACES[number % 7]
-            self.rows["folders"].append(folder(identifier, self.choice(NAMES), parent, workspace_id=home))
+            self.rows["folders"].append(
+                folder(identifier, self.choice(NAMES), parent, workspace_id=home)
+            )
 
     def stage(self):
         stage = {"stage_id": uid(self.random()), "display_name": self.choice(NAMES[:3])}
@@ -162,16 +176,24 @@ class _Tenant(random.Random):
             }
             self.rows["catalog_items"].append(row)
             for minute in range(self.pick(0, 1, 1, 1, 2, 3)):
-                files = [part(".platform", platform(row["display_name"]))] + self.some(self.odd_part)
+                files = [
+                    part(".platform", platform(row["display_name"]))
+                ] + self.some(self.odd_part)
                 for kind in {item_type: 0, self.pick(*TYPES * 3): 0}:
                     if kind in MAIN_FILES:
                         files.append(part(MAIN_FILES[kind], self.main_file(kind, "Sales", False)))
                 files = self.pick(None, [], *[files] * 14)
-                self.rows["item_definitions"].append(fetch(identifier, files, minute, workspace_id=home))
+                self.rows["item_definitions"].append(
+                    fetch(identifier, files, minute, workspace_id=home)
+                )
 
     def odd_part(self):
-        path = self.pick(*"aaab", "c..d", "Sales.Report/.platform", "../x", "/x", "x//y", "x/", "", None)
-        payload = self.pick(*["QQ==", "QUI=", "QUJD", ""] * 4, "QQ", "Q", "Q Q=", "QQ=\n", "Q===", None)
+        path = self.pick(
+            *"aaab", "c..d", "Sales.Report/.platform", "../x", "/x", "x//y", "x/", "", None
+        )
+        payload = self.pick(
+            *["QQ==", "QUI=", "QUJD", ""] * 4, "QQ", "Q", "Q Q=", "QQ=\n", "Q===", None
+        )
         return self.pick(None, *[{"file_path": path, "payload": payload}] * 12)
 
     def add_checkouts(self):
@@ -179,22 +201,38 @@ class _Tenant(random.Random):
         for _ in range(330):
             home, item_type = self.choice(WORKSPACES), self.pick(*MAIN_FILES, *MAIN_FILES, *TYPES)
             name = self.pick(*NAMES[:2] * 4, "Übersicht", "HR", f"Sales.{item_type} copy")
-            above = self.pick(*["src"] * 4, "src/Sales", "src/a/src/b", "src/src", "src/HR.Report", "old")
+            above = self.pick(
+                *["src"] * 4, "src/Sales", "src/a/src/b", "src/src", "src/HR.Report", "old"
+            )
             path = f"{above}/{name}.{item_type}"
-            stated = self.pick(*[platform(name)] * 9, platform(5), platform("HR"), b"\xff", *BROKEN_JSON[2:4])
+            stated = self.pick(
+                *[platform(name)] * 9, platform(5), platform("HR"), b"\xff", *BROKEN_JSON[2:4]
+            )
             content = {".platform": stated} if self.random() < 0.95 else {}
             if item_type in MAIN_FILES and self.random() < 0.9:
-                content[MAIN_FILES[item_type]] = self.main_file(item_type, name, self.random() < 0.6)
+                content[MAIN_FILES[item_type]] = self.main_file(
+                    item_type, name, self.random() < 0.6
+                )
             extra = self.pick(".pbi/cache.abf", "x/.pbi/cache.abf", "a", "notes.py", "📈 \"q\".json")
-            content[extra] = self.pick(b"", b"A", b"\xe2\x82 a-dev.db.example\r\n", b"#{a}# #{}# #{a}#")
+            content[extra] = self.pick(
+                b"", b"A", b"\xe2\x82 a-dev.db.example\r\n", b"#{a}# #{}# #{a}#"
+            )
             files |= {(home, f"{path}/{inner}"): value for inner, value in content.items()}
         for home in WORKSPACES:
-            files[home, "workspaces_roles.json"] = self.pick(*[self.some(self.role, 9)] * 5, "[{}, 1]", "{}")
+            files[home, "workspaces_roles.json"] = self.pick(
+                *[self.some(self.role, 9)] * 5, "[{}, 1]", "{}"
+            )
             for name in NAMES[:3]:
                 model = {"name": self.mostly(self.choice(NAMES[:5])), "z": [1.5], "a": "é"}
-                files[home, f"src/{name}.Dataflow/model.json"] = self.pick(model, model, BROKEN_JSON[2])
-        self.rows["repo_files"] = [repo_file(path, text, home) for (home, path), text in files.items()]
-        self.add_settings(sorted({(w, p.removesuffix("/.platform")) for w, p in files if p[-9:] == ".platform"}))
+                files[
+                    home, f"src/{name}.Dataflow/model.json"
+                ] = self.pick(model, model, BROKEN_JSON[2])
+        self.rows["repo_files"] = [
+            repo_file(path, text, home) for (home, path), text in files.items()
+        ]
+        self.add_settings(
+            sorted({(w, p.removesuffix("/.platform")) for w, p in files if p[-9:] == ".platform"})
+        )
 
     def role(self):
         return self.record(
@@ -214,8 +252,12 @@ class _Tenant(random.Random):
             for place in range(self.randint(0, 7)):
                 name = self.choice(names.get(path.rpartition(".")[2], ["kit", "tools"]))
                 value = self.pick(*VALUES, "#{A_S_sink_artifact_id}#")
-                value_type = self.pick("string", "string", "numeric", "boolean", "library", "library")
-                self.rows["parameter_values"].append(parameter(path, place, name, value, value_type, home))
+                value_type = self.pick(
+                    "string", "string", "numeric", "boolean", "library", "library"
+                )
+                self.rows["parameter_values"].append(
+                    parameter(path, place, name, value, value_type, home)
+                )
 
     def main_file(self, item_type, name, is_template):
         def value(placeholder, plain):
@@ -230,7 +272,9 @@ class _Tenant(random.Random):
             "Environment": self.environment,
         }
         content = as_bytes(writers[item_type](name.split(f".{item_type}")[0], value))
-        spoiled = [content.replace(b"\n", b"\r\n"), content + b"\xff", content + b"\n>>>>>>> theirs"]
+        spoiled = (
+            [content.replace(b"\n", b"\r\n"), content + b"\xff", content + b"\n>>>>>>> theirs"]
+        )
         return self.pick(*[content] * 12, *spoiled)
 
     def model(self, name, value):
@@ -251,13 +295,19 @@ class _Tenant(random.Random):
     def notebook(self, name, value):
         def line():
             key, text = self.pick("n", "max_n", "größe"), self.choice(VALUES)
-            plain = self.pick(f'"{text}"', f"f'{text}'", f'f"{text}"', "'k = 7'", "5", "50.5", "-5", "True")
+            plain = self.pick(
+                f'"{text}"', f"f'{text}'", f'f"{text}"', "'k = 7'", "5", "50.5", "-5", "True"
+            )
             stated = value(f"{name}_{key}", plain)
-            return key + self.pick(" = ", " = ", "=") + (stated if stated == plain else f'"{stated}"')
+            return key + self.pick(" = ", " = ", "=") + (
+                stated if stated == plain else f'"{stated}"'
+            )
 
         cell = self.pick("\n", "\n", "").join(self.some(line, 6))
         heading = self.pick(*["# PARAMETERS CELL ***  \n\n"] * 8, "")
-        return f"n = 5\n{heading}{cell}\n" + self.pick("", "# CELL ***\nn = 50\n", "# METADATA\nq = 1")
+        return f"n = 5\n{heading}{cell}\n" + self.pick(
+            "", "# CELL ***\nn = 50\n", "# METADATA\nq = 1"
+        )
 
     def data_movement(self, name, value):
         def step():
@@ -265,13 +315,19 @@ class _Tenant(random.Random):
                 "typeProperties": self.record(database=value("A_S_source_database", 'd"b')),
                 "externalReferences": self.record(connection=self.pick(OBJECTS[2], "gone")),
             }
-            ids = self.record(workspaceId="w", artifactId=value("A_S_sink_artifact_id", self.item_id()))
+            ids = self.record(
+                workspaceId="w", artifactId=value("A_S_sink_artifact_id", self.item_id())
+            )
             sink = {"linkedService": self.record(name="store", properties={"typeProperties": ids})}
             ends = self.record(source={"datasetSettings": source}, sink={"datasetSettings": sink})
-            return self.mostly(self.record(name=self.pick("S", "T", 'é"'), typeProperties=ends, z=1.5))
+            return self.mostly(
+                self.record(name=self.pick("S", "T", 'é"'), typeProperties=ends, z=1.5)
+            )
 
         def activity():
-            return self.mostly(self.record(name="A", typeProperties={"activities": self.some(step)}))
+            return self.mostly(
+                self.record(name="A", typeProperties={"activities": self.some(step)})
+            )
 
         definition = {"z": 1, "properties": self.record(activities=self.some(activity))}
         return json.dumps(self.mostly(definition), indent=self.pick(None, 2))
@@ -279,10 +335,15 @@ class _Tenant(random.Random):
     def dataflow(self, name, value):
         def section():
             query = self.pick("Q", "R_1", "Größe")
-            keys = self.some(lambda: self.pick("workspace", "lakehouse", "warehouse", "semanticModel"))
+            keys = self.some(
+                lambda: self.pick("workspace", "lakehouse", "warehouse", "semanticModel")
+            )
             ids = [
                 f"{key}Id{self.pick(' = ', ' = ', '=')}"
-                + json.dumps(value(f"{name}_{query}_{key}Id", self.pick("ab-1", self.item_id())), ensure_ascii=False)
+                + json.dumps(
+                    value(f"{name}_{query}_{key}Id", self.pick("ab-1", self.item_id())),
+                    ensure_ascii=False,
+                )
                 for key in keys
             ]
             return f"shared {query}_DataDestination = let\n  [{', '.join(ids)}]\nin\n  Target;"
@@ -291,31 +352,52 @@ class _Tenant(random.Random):
 
     def report(self, name, value):
         model = self.pick("Sales", "Sales", "sales", '"Sales"', "HR", "Unknown")
-        connection = (
-            f"Data Source=bi://host/Shop-DEV;{self.pick(*['initial catalog'] * 4, 'Initial Catalog')}={model}"
-            + self.pick("", f";SemanticModelId={self.item_id()}")
+        keyword = self.pick(*["initial catalog"] * 4, "Initial Catalog")
+        connection = f"Data Source=bi://host/Shop-DEV;{keyword}={model}"
+        connection += self.pick("", f";SemanticModelId={self.item_id()}")
+        by_connection = self.record(
+            connectionString=connection, pbiModelDatabaseName=self.item_id()
         )
-        by_connection = self.record(connectionString=connection, pbiModelDatabaseName=self.item_id())
         by_path = self.mostly(self.record(path=f"../{model}.SemanticModel"))
         reference = self.pick(*[{"byConnection": by_connection}] * 4, {"byPath": by_path}, {})
-        return json.dumps(self.mostly({"z": 1.5, "datasetReference": reference, "a": "é"}), indent=1)
+        return json.dumps(
+            self.mostly({"z": 1.5, "datasetReference": reference, "a": "é"}), indent=1
+        )
 
     def environment(self, name, value):
-        lines = self.some(lambda: self.pick("  - kit==1.0", "- é==2 # note", "# - old==1", "  - any"))
+        lines = self.some(
+            lambda: self.pick("  - kit==1.0", "- é==2 # note", "# - old==1", "  - any")
+        )
         return "\n".join(["dependencies:", *lines])
 
     def add_references(self):
         for number in range(600):
-            kind = self.pick(*KINDS, "workspace", "folder", "stage", "stage", "branch", *TYPES[:5], *["item"] * 5)
+            kind = self.pick(
+                *KINDS, "workspace", "folder", "stage", "stage", "branch", *TYPES[:5], *["item"] * 5
+            )
             place = self.randrange(60)
             known = OBJECTS[place] if kind in KINDS else ITEMS[place]
-            name = self.choice(NAMES[:3] * 4 + NAMES) + (f".{self.choice(TYPES)}" if kind == "item" else "")
-            ids = [known, known, known.upper(), f"{{{known}}}", f"urn:uuid:{known}", known[:-1], known + "\n"]
-            scope, text = self.pick("Shop-DEV", "shop-PRD", *[WORKSPACES[place % 7]] * 3), self.pick(*[name] * 7, *ids)
+            name = self.choice(NAMES[:3] * 4 + NAMES) + (
+                f".{self.choice(TYPES)}" if kind == "item" else ""
+            )
+            ids = [
+                known,
+                known,
+                known.upper(),
+                f"{{{known}}}",
+                f"urn:uuid:{known}",
+                known[:-1],
+                known + "\n",
+            ]
+            scope, text = self.pick(
+                "Shop-DEV", "shop-PRD", *[WORKSPACES[place % 7]] * 3
+            ), self.pick(*[name] * 7, *ids)
             if kind == "stage":
                 scope = self.pick(*NAMES[:4], *OBJECTS[5::9])
             if kind == "branch":
-                scope, text = self.pick("Shop", "shop", "Mill"), self.pick("main", "dev", "staging", "Main")
+                scope, text = self.pick("Shop", "shop", "Mill"), self.pick(
+                    "main", "dev", "staging", "Main"
+                )
             self.rows["name_references"].append(
                 {
                     "reference_id": -1 - number,
@@ -342,7 +424,9 @@ class _Tenant(random.Random):
         for dataset, (count, longest) in requests.items():
             for number in range(count):
                 home, minute = self.choice(WORKSPACES), self.randrange(0, 240, 30)
-                for call_no in range(self.pick(*[0] * 20, -1, 1), self.pick(longest, self.randint(1, longest))):
+                for call_no in range(
+                    self.pick(*[0] * 20, -1, 1), self.pick(longest, self.randint(1, longest))
+                ):
                     body = json.dumps(self.body(dataset), indent=self.pick(None, 1))
                     row = call(dataset, uid((dataset, number)), call_no, body, minute + call_no) | {
                         "workspace_id": self.pick(*[home] * 9, WORKSPACES[0]),
@@ -350,21 +434,31 @@ class _Tenant(random.Random):
                         "landed_at": at(minute + call_no + self.pick(0, 10, 10.01)),
                         "headers": self.some(self.header),
                     }
-                    mishaps = [[], [row | {"ok": False, "status_code": 429}], [row | {"body": self.choice(BROKEN_JSON)}]]
+                    mishaps = [
+                        [],
+                        [row | {"ok": False, "status_code": 429}],
+                        [row | {"body": self.choice(BROKEN_JSON)}],
+                    ]
                     self.rows["api_responses"] += self.pick(*[[row]] * 40, *mishaps)
 
     def header(self):
-        name = self.pick("Authorization", "AUTHORIZATION", "authorization ", "X-Authorization", None)
+        name = self.pick(
+            "Authorization", "AUTHORIZATION", "authorization ", "X-Authorization", None
+        )
         value = self.pick("Bearer made-up", "bearer made-up", "Bearer", None)
         return self.pick(None, *[{"header_name": name, "header_value": value}] * 9)
 
     def body(self, dataset):
         name = self.choice(NAMES[:3])
         if dataset == "operations":
-            return self.record(status=self.pick(*["Running"] * 16, "Succeeded", "Undefined", "failed"))
+            return self.record(
+                status=self.pick(*["Running"] * 16, "Succeeded", "Undefined", "failed")
+            )
         if dataset == "git_status":
             changes = self.some(lambda: self.mostly(self.record(remoteChange="Added")))
-            commits = self.record(workspaceHead=self.pick(*"bcdefghij", "a", ""), remoteCommitHash="a")
+            commits = self.record(
+                workspaceHead=self.pick(*"bcdefghij", "a", ""), remoteCommitHash="a"
+            )
             return commits | {"changes": changes}
         if dataset == "compute_settings":
             timeout = {"sessionTimeoutInMinutes": self.pick(20, -1, "20", 2.5, 2**40)}
@@ -372,7 +466,9 @@ class _Tenant(random.Random):
         if dataset in ("environment_compute", "legacy_definition"):
             return self.record(instancePool={"name": name}, z=[{"b": "é📈", "a": 1e100}], a="/\n")
         page = {"value": self.mostly(self.some(lambda: self.mostly(self.entry()), 6))}
-        return page | self.pick({}, *({"continuationToken": t} for t in ("", None, "t", "t", "t", 7)))
+        return page | self.pick(
+            {}, *({"continuationToken": t} for t in ("", None, "t", "t", "t", 7))
+        )
 
     def entry(self):
         identifier, name = self.choice(ITEMS[:6]), self.pick(*NAMES[:3], "../up")
@@ -415,7 +511,9 @@ class _Tenant(random.Random):
                         "refresh_type": self.pick("Scheduled", "Other", None),
                         "start_time": at(start),
                         "end_time": at(start + self.pick(-1, 0, 1.2345, 150, 200)),
-                        "refresh_status": self.pick(*["Completed", "Failed"] * 3, "Unknown", "failed"),
+                        "refresh_status": self.pick(
+                            *["Completed", "Failed"] * 3, "Unknown", "failed"
+                        ),
                         "error_code": self.pick(None, "Timeout", "timeout"),
                         "seen_at": at(start + sighting),
                     }

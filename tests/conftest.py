@@ -43,7 +43,9 @@ def source(request, spark, tmp_path_factory):
     sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
     landing, extra = Landing(tmp_path_factory.mktemp("tables")), awkward_rows()
     for table in SCHEMAS:
-        rows = roughened(table, pq.read_table(sample / f"{table}.parquet").to_pylist() + extra[table])
+        rows = roughened(
+            table, pq.read_table(sample / f"{table}.parquet").to_pylist() + extra[table]
+        )
         landing.add(table, rows[::2])
         landing.add(table, rows[1::2])
     return landing.root

@@ -179,7 +179,9 @@ def test_warehouse_files(spark, source, duck):
         WHERE item_type = 'Warehouse' AND is_safe AND display_name NOT ILIKE '%staging%'
         QUALIFY row_number() OVER (
             PARTITION BY workspace_id, item_path ORDER BY list_pos DESC, item_id DESC) = 1"""
-    winners, result = duck.sql(winners).fetchall(), exports.export_warehouses(spark, source).collect()
+    winners, result = (
+        duck.sql(winners).fetchall(), exports.export_warehouses(spark, source).collect()
+    )
     files = {row[:2]: row for row in result}
     assert len(result) == 4 * len(winners)
     for workspace, path, item_id, name, description in winners:
@@ -195,7 +197,9 @@ def test_warehouse_files(spark, source, duck):
 
 def calls_in_order(tables):
     calls = {(row["request_id"], row["call_no"]): row for row in tables["api_responses"]}
-    answered = [row for row in calls.values() if row["ok"] and isinstance(parsed(row["body"]), dict)]
+    answered = [
+        row for row in calls.values() if row["ok"] and isinstance(parsed(row["body"]), dict)
+    ]
     return sorted(answered, key=lambda r: (r["requested_at"], r["request_id"], r["call_no"]))
 
 

@@ -66,7 +66,9 @@ def test_merging_again_changes_nothing_and_later_listings_apply(spark, landing,
 
 def test_cells_keep_their_spelling_and_clashes_are_reported(spark, landing, output):
     half_a_pair = json.dumps(chr(0xD800))
-    record = f'{{"a_b": 1, "n": 1.50, "a": {{"b": [1E3, {{"z": 1, "y": null}}]}}, "s": {half_a_pair}}}'
+    record = (
+        f'{{"a_b": 1, "n": 1.50, "a": {{"b": [1E3, {{"z": 1, "y": null}}]}}, "s": {half_a_pair}}}'
+    )
     bodies = [f'{{"value": [7, {record}, {{"e": {{}}}}]}}', '{"a": NaN}', "[" * 100_000]
     landing.add("api_responses", [call("any", "r", n, body) for n, body in enumerate(bodies)])
 
@@ -111,7 +113,9 @@ def test_updates_from_git_end_as_their_checks_say(spark, landing):
 
 
 def test_no_credential_is_written_and_redacting_twice_changes_nothing(spark, landing, output):
-    sent = [("AUTHORIZATION", "Bearer made-up"), ("authorization", "Basic made-up"), ("Accept", "*")]
+    sent = (
+        [("AUTHORIZATION", "Bearer made-up"), ("authorization", "Basic made-up"), ("Accept", "*")]
+    )
     landing.add("api_responses", [call("items", "r", 0, None, headers=sent)])
     api.redact_request_headers(spark, landing.root, output)
 

@@ -68,7 +68,9 @@ def test_relative_paths_equal_the_standard_library(evaluate):
     "pattern", ["*/.pbi/cache.abf", "*.t?t", "[a-c]*", "[!a]*", "a+(b)", "[]]", "[", "[^a]", "é *"]
 )
 def test_globs_equal_the_standard_library(pattern, check):
-    names = [".pbi/cache.abf", "x/y/.pbi/cache.abf", "a/b.txt", "d.tt", "a+(b)", "]", "[", "^", "é \n"]
+    names = (
+        [".pbi/cache.abf", "x/y/.pbi/cache.abf", "a/b.txt", "d.tt", "a+(b)", "]", "[", "^", "é \n"]
+    )
     expected = {name: fnmatch.fnmatchcase(name, pattern) for name in names}
     check(lambda path: paths.matches_glob(path, pattern), expected)
 
@@ -87,13 +89,17 @@ def test_base64_has_no_line_breaks(check):
 def test_bytes_are_decoded_like_python_does(check):
     broken = [b"\xff", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x98b"]
     check(encoding.utf8_text, dict.fromkeys(broken) | {"é📈".encode(): "é📈"}, "value binary")
-    check(encoding.lenient_utf8_text, {b: b.decode(errors="replace") for b in broken}, "value binary")
+    check(
+        encoding.lenient_utf8_text, {b: b.decode(errors="replace") for b in broken}, "value binary"
+    )
 
 
 def test_literal_patterns_and_replacements_mean_only_themselves(check):
     def exchanged(value):
         around = F.concat(F.lit("<ab"), value)
-        return F.regexp_replace(around, text.literal_pattern(value), text.literal_replacement(value))
+        return F.regexp_replace(
+            around, text.literal_pattern(value), text.literal_replacement(value)
+        )
 
     check(exchanged, {value: f"<ab{value}" for value in ["a.", "$1", "\\", r"\E.\Q", "(", r"\\E"]})
 
@@ -132,7 +138,9 @@ def test_hand_edited_json_is_standardized(check):
         "\N{BYTE ORDER MARK}// it's\n{a/* : */: 1.50, $é_1 : [true, null,], }": (
             '{"a":1.50,"$é_1":[true,null]}'
         ),
-        r"""{'a': 'it\'s "b" \\', "c": "d\'e", '': ''}""": r"""{"a":"it's \"b\" \\","c":"d'e","":""}""",
+        r"""{'a': 'it\'s "b" \\', "c": "d\'e", '': ''}""": (
+            r"""{"a":"it's \"b\" \\","c":"d'e","":""}"""
+        ),
         '{"url": "http://x/*y*/", "b": "c: ,]", \'d\': \'// e\'}': (
             '{"url":"http://x/*y*/","b":"c: ,]","d":"// e"}'
         ),

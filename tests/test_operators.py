@@ -91,7 +91,9 @@ def test_words_exclude_only_texts_of_their_own_group(spark):
     dice = random.Random(0)
 
     def words(count, shortest, longest):
-        made = ("".join(dice.choices("ab.é📈", k=dice.randint(shortest, longest))) for _ in range(count))
+        made = (
+            "".join(dice.choices("ab.é📈", k=dice.randint(shortest, longest))) for _ in range(count)
+        )
         return [(dice.randrange(4), word) for word in made] + [(0, None), (0, "")]
 
     texts, excluded = words(300, 0, 9) + [(9, "ab")], words(14, 2, 4)
@@ -137,7 +139,13 @@ def test_nesting_continues_only_oversized_keys_in_further_documents(skewed):
 
 @pytest.mark.parametrize(
     ("longest", "home", "rows_per_batch"),
-    [(1, "0", 10_000), (300, "0", 10_000), (300, "0", 1), (9, "node", 10_000), (40, "node", 10_000)],
+    [
+        (1, "0", 10_000),
+        (300, "0", 10_000),
+        (300, "0", 1),
+        (9, "node", 10_000),
+        (40, "node", 10_000),
+    ],
 )
 def test_chains_are_followed_however_they_are_cut_into_blocks(
     longest, home, rows_per_batch, spark, as_if_large, configure

@@ -38,13 +38,19 @@ def test_a_second_deployment_creates_nothing_twice(spark, landing, output):
     assert rows_of(plans.deploy_all_items(spark, landing.root, output, start_path="apps")) == first
 
     store = Output(spark, output).read("deployed_items").collect()
-    assert {r.display_name: (r.outcome, r.target_folder, *unpacked(r.definition_files)) for r in store} == {
+    summary = {
+        row.display_name: (row.outcome, row.target_folder, *unpacked(row.definition_files))
+        for row in store
+    }
+    assert summary == {
         "A": ("updated", None, ".platform", "new"),
         "B": ("created", "x/y", ".platform"),
         "Remote only": ("untouched", None, "kept"),
     }
     skipped = flagged(spark, output, "deployed_folders")
-    assert rows_of(skipped, "item_path", "problem") == [("apps/C.Report", "no_name_in_platform_file")]
+    assert rows_of(skipped, "item_path", "problem") == [
+        ("apps/C.Report", "no_name_in_platform_file")
+    ]
 
 
 def test_missing_folders_are_matched_by_path_and_written_parents_first(spark, landing, output):
@@ -58,7 +64,9 @@ def test_missing_folders_are_matched_by_path_and_written_parents_first(spark, la
 
 def test_a_release_holds_rendered_definitions_and_reasons(spark, landing, output):
     def notebook(name):
-        return item_folder(f"src/{name}.Notebook", name, {"notebook-content.py": f'n = "#{{{name}_n}}#"'})
+        return item_folder(
+            f"src/{name}.Notebook", name, {"notebook-content.py": f'n = "#{{{name}_n}}#"'}
+        )
 
     def report(name, model):
         binding = {"datasetReference": {"byPath": {"path": f"../{model}.SemanticModel"}}}
@@ -66,7 +74,9 @@ def test_a_release_holds_rendered_definitions_and_reasons(spark, landing, output
 
     landing.add("workspaces", [workspace("w", "Shop")])
     landing.add("catalog_items", [item("m", "SemanticModel", "M")])
-    landing.add("repo_files", notebook("A") + notebook("B") + report("C", "M") + report("D", "Gone"))
+    landing.add(
+        "repo_files", notebook("A") + notebook("B") + report("C", "M") + report("D", "Gone")
+    )
     landing.add("parameter_values", [parameter("src/A.Notebook", 0, "n", "5", "numeric")])
     plans.release_build(spark, landing.root, output)
 
@@ -93,13 +103,20 @@ def test_an_environment_keeps_its_other_files(spark, landing, output):
 
 def test_synced_roles_are_stored_and_need_no_second_sync(spark, landing, output):
     held = {"scope_id": "w", "scope_kind": "workspace", "role_name": "Viewer", "principal": {}}
-    wanted = [{"user_uuid": "new", "user_type": "Group"}, {"user_uuid": "old", "role": "Member"}, {}]
+    wanted = (
+        [{"user_uuid": "new", "user_type": "Group"}, {"user_uuid": "old", "role": "Member"}, {}]
+    )
     landing.add("role_assignments", [held | {"principal_id": name} for name in ("old", "other")])
     landing.add("repo_files", [repo_file("workspaces_roles.json", wanted)])
     landing.add("repo_files", [repo_file("workspaces_roles.json", "[{", "broken")])
 
     def actions():
-        return [row[1] for row in rows_of(plans.workspace_role_sync(spark, landing.root, output), "entry_no", "action")]
+        return [
+            row[1]
+            for row in rows_of(
+                plans.workspace_role_sync(spark, landing.root, output), "entry_no", "action"
+            )
+        ]
 
     assert actions() == ["add", "update", "invalid"]
     assert actions() == ["keep", "keep", "invalid"]
@@ -150,7 +167,9 @@ def two_stages(landing):
     landing.add("folders", [folder("gold", "Gold", workspace_id=DEV)])
     landing.add("folders", [folder("deep", "Deep", "gold", workspace_id=DEV)])
     landing.add("folders", [folder("prd gold", "Gold", workspace_id=PRD)])
-    landing.add("parameter_values", [parameter("src/any/N.Notebook", 0, "tries", "9", "numeric", PRD)])
+    landing.add(
+        "parameter_values", [parameter("src/any/N.Notebook", 0, "tries", "9", "numeric", PRD)]
+    )
     for home, host in ((DEV, "dev.example"), (PRD, "prd.example")):
         store = item(uid(host), "Warehouse", "W", item_properties={"connection_string": host})
         landing.add("catalog_items", [store | {"workspace_id": home}])
@@ -159,7 +178,9 @@ def two_stages(landing):
     store = uid("dev.example")
     contents = {
         "N.Notebook": {"notebook-content.py": notebook_text(3)},
-        "M.SemanticModel": {"definition/expressions.tmdl": model_text("dev.example", store.upper())},
+        "M.SemanticModel": {
+            "definition/expressions.tmdl": model_text("dev.example", store.upper())
+        },
         "F.Dataflow": {"mashup.pq": dataflow_text(SHARED, store)},
         "P.DataPipeline": {"pipeline-content.json": copy_text(DEV, store)},
         "R.Report": {"definition.pbir": report_text(uid("M")), "report.json": "{}"},
@@ -169,7 +190,9 @@ def two_stages(landing):
     }
     for folder_name, files in contents.items():
         name, item_type = folder_name.split(".")
-        landing.add("catalog_items", [item(uid(name), item_type, name, workspace_id=DEV, folder_id="deep")])
+        landing.add(
+            "catalog_items", [item(uid(name), item_type, name, workspace_id=DEV, folder_id="deep")]
+        )
         landing.add("item_definitions", [fetch(uid(name), files)])
     return landing.root
 
@@ -178,7 +201,8 @@ def test_promotion_moves_items_with_the_values_and_ids_of_the_target(spark, two_
     first = rows_of(plans.stage_promotion(spark, two_stages, output))
     result, out = plans.stage_promotion(spark, two_stages, output), Output(spark, output)
     assert rows_of(result) == first
-    assert rows_of(result, "display_name", "action", "hold_reason", "settings_applied", "links_moved") == [
+    columns = "display_name", "action", "hold_reason", "settings_applied", "links_moved"
+    assert rows_of(result, *columns) == [
         ("F", "create", None, 0, 1),
         ("M", "create", None, 0, 2),
         ("N", "update", None, 1, 0),
@@ -193,7 +217,9 @@ def test_promotion_moves_items_with_the_values_and_ids_of_the_target(spark, two_
     stored = out.read("deployed_items").where(f"workspace_id = '{PRD}'").collect()
     assert sorted(row.display_name for row in stored) == ["F", "M", "N", "Outside", "P", "R", "W"]
     items = {row.display_name: row for row in stored}
-    texts = {name: list(unpacked(row.definition_files or []).values()) for name, row in items.items()}
+    texts = {
+        name: list(unpacked(row.definition_files or []).values()) for name, row in items.items()
+    }
     store = uid("prd.example")
     assert texts["N"] == [notebook_text(9)]
     assert texts["M"] == [model_text("prd.example", store)]

@@ -38,7 +38,9 @@ def test_folders_in_loops_get_no_path_and_no_directory(spark, landing, output):
 
 
 def test_refused_files_and_missing_definitions_do_not_stop_an_export(spark, landing, output):
-    files = [part("../x", ""), {"file_path": "cut", "payload": "Q"}, part("a", "1"), part("a", "22")]
+    files = (
+        [part("../x", ""), {"file_path": "cut", "payload": "Q"}, part("a", "1"), part("a", "22")]
+    )
     landing.add("catalog_items", [item("a", "Report", "A"), item("b", "Report", "B")])
     landing.add("item_definitions", [fetch("a", files)])
 
@@ -109,7 +111,9 @@ def test_unreadable_templates_and_unused_settings_are_listed(spark, landing, out
 def test_unparsable_definitions_are_listed(spark, landing, output):
     landing.add("catalog_items", [item("p", "DataPipeline", "P"), item("q", "DataPipeline", "Q")])
     texts = {"p": "<<<<<<< ours", "q": "{}"}
-    landing.add("item_definitions", [fetch(i, {"pipeline-content.json": t}) for i, t in texts.items()])
+    landing.add(
+        "item_definitions", [fetch(i, {"pipeline-content.json": t}) for i, t in texts.items()]
+    )
 
     assert lineage.item_dependencies(spark, landing.root, output).isEmpty()
     assert templates.capture_release_settings(spark, landing.root, output).isEmpty()

@@ -53,7 +53,9 @@ def test_a_stopped_run_leaves_the_earlier_version_in_force(spark, output):
 
 
 def test_flagged_rows_are_set_apart_and_counted(spark, output, caplog):
-    out, rows = Output(spark, output), spark.range(3).selectExpr("id", "IF(id = 1, 'odd', NULL) problem")
+    out, rows = Output(spark, output), spark.range(3).selectExpr(
+        "id", "IF(id = 1, 'odd', NULL) problem"
+    )
     assert rows_of(out.publish_valid("numbers", rows)) == [(0,), (2,)]
     quarantine = spark.read.parquet(f"{out.current_version('numbers')}/flagged=true")
     assert rows_of(quarantine) == [(1, "odd")]
@@ -89,7 +91,9 @@ def test_a_tree_reads_back_as_it_was_written(spark, tmp_path):
 
 
 def test_nothing_is_written_outside_the_tree(spark, tmp_path):
-    unsafe = [("..", "a"), ("w", "../../b"), ("w", "/c"), ("w", "d" * 300), ("w", "./e"), ("w", None)]
+    unsafe = (
+        [("..", "a"), ("w", "../../b"), ("w", "/c"), ("w", "d" * 300), ("w", "./e"), ("w", None)]
+    )
     files = [(*file, b"x") for file in [*unsafe, ("w", "f"), ("w", "f/g")]]
     refused = write_tree(spark.createDataFrame(files, FILES), tmp_path / "inner" / "root")
     expected = [(*file, "unsafe_path") for file in unsafe] + [("w", "f", "is_directory")]

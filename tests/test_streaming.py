@@ -53,7 +53,9 @@ def test_upserts_survive_compaction_replays_and_unfinished_writes(spark, output)
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, value int")
 
-    table = BatchTable(Output(spark, output), "t", batch().schema, ["key"], batches_per_compaction=2)
+    table = BatchTable(
+        Output(spark, output), "t", batch().schema, ["key"], batches_per_compaction=2
+    )
     assert table.read().isEmpty()
     for batch_id in range(4):
         table.add(batch(("shared", batch_id), (f"own {batch_id}", 0)), batch_id)
