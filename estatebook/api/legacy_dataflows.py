@@ -47,13 +47,13 @@ def _run_summaries(responses: DataFrame) -> DataFrame:
         return F.struct(start, (-place).alias("precedence"), status)
 
     listed = _listed_values(responses, "legacy_transactions")
-    last = F.array_max(F.filter("runs", lambda run: run.start.isNotNull()))
+    last = F.array_max(F.filter("runs", lambda run: run["start"].isNotNull()))
     return latest_per_dataflow(
         listed.withColumn("runs", F.transform("values", run)),
         F.size("runs").alias("run_count"),
-        F.size(F.filter("runs", lambda run: run.status == "Failed")).alias("failed_runs"),
-        last.start.alias("last_start"),
-        last.status.alias("last_status"),
+        F.size(F.filter("runs", lambda run: run["status"] == "Failed")).alias("failed_runs"),
+        last["start"].alias("last_start"),
+        last["status"].alias("last_status"),
     )
 
 

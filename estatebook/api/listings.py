@@ -84,7 +84,7 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     changes = (
         F.when(F.isnull("old"), F.array(change("created", "display_name")))
         .when(F.isnull("new"), F.array(change("deleted", "display_name")))
-        .otherwise(F.filter(edits, lambda edit: ~edit.old_value.eqNullSafe(edit.new_value)))
+        .otherwise(F.filter(edits, lambda edit: ~edit["old_value"].eqNullSafe(edit["new_value"])))
     )
     return compared.select("later.*", "item_id", F.inline(changes)).select(
         "request_id", "item_id", "change", "workspace_id", "listed_at", "old_value", "new_value"

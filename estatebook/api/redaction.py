@@ -13,14 +13,14 @@ BEARER_MASK = "Bearer ***REDACTED***"
 
 
 def _holds_credential(header: Column) -> Column:
-    return header.header_name.rlike(r"(?i)\Aauthorization\z")
+    return header["header_name"].rlike(r"(?i)\Aauthorization\z")
 
 
 def redacted(headers: Column | str) -> Column:
     """The headers in their order, with authorization values masked; an empty list for null."""
 
     def masked(header: Column) -> Column:
-        mask = F.when(header.header_value.startswith("Bearer "), BEARER_MASK).otherwise(MASK)
+        mask = F.when(header["header_value"].startswith("Bearer "), BEARER_MASK).otherwise(MASK)
         hidden = header.withField("header_value", mask)
         return F.when(_holds_credential(header), hidden).otherwise(header)
 

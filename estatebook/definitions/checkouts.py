@@ -81,7 +81,7 @@ def packed_files(packed: Column) -> Column:
     """
     files = F.collect_list(F.when(packed, F.struct("relative_path", "file_bytes")))
     return F.transform(
-        F.sort_array(files), lambda file: packed_file(file.relative_path, file.file_bytes)
+        F.sort_array(files), lambda file: packed_file(file["relative_path"], file["file_bytes"])
     )
 
 

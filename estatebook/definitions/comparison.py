@@ -20,24 +20,24 @@ def differing_files(old: Column, new: Column) -> Column:
     def tagged(files: Column, is_new: bool) -> Column:
         def tag(file: Column) -> Column:
             return F.struct(
-                file.file_path.alias("file_path"),
+                file["file_path"].alias("file_path"),
                 F.lit(is_new).alias("is_new"),
-                file.size_bytes.alias("size_bytes"),
-                file.sha256.alias("sha256"),
+                file["size_bytes"].alias("size_bytes"),
+                file["sha256"].alias("sha256"),
             )
 
         return F.coalesce(F.transform(files, tag), F.array())
 
     def differences(files: Column) -> Column:
         def difference(file: Column, place: Column) -> Column:
-            beside = F.get(files, place + F.when(file.is_new, -1).otherwise(1))
-            other = F.when(beside.file_path == file.file_path, beside)
-            sizes = F.when(file.is_new, F.array(other.size_bytes, file.size_bytes))
-            sizes = sizes.otherwise(F.array(file.size_bytes, other.size_bytes))
+            beside = F.get(files, place + F.when(file["is_new"], -1).otherwise(1))
+            other = F.when(beside["file_path"] == file["file_path"], beside)
+            sizes = F.when(file["is_new"], F.array(other["size_bytes"], file["size_bytes"]))
+            sizes = sizes.otherwise(F.array(file["size_bytes"], other["size_bytes"]))
             return F.when(
-                other.isNull() | (file.is_new & (other.sha256 != file.sha256)),
+                other.isNull() | (file["is_new"] & (other["sha256"] != file["sha256"])),
                 F.struct(
-                    file.file_path.alias("file_path"),
+                    file["file_path"].alias("file_path"),
                     sizes[0].alias("old_bytes"),
                     sizes[1].alias("new_bytes"),
                 ),

@@ -1,6 +1,8 @@
 """The one file of an item that says what it depends on, from a checkout or as deployed."""
 
+import operator
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +37,16 @@ def choose(selector: Column, cases: Mapping[str, Column | str]) -> Column:
     return chosen
 
 
-def main_file_type(*types: str) -> Column:
-    """Which of these item types a checkout file is the main file of; null for none."""
+def is_main_file(*types: str) -> Column:
+    """Whether a checkout file is the main file of an item of one of these types."""
     path = F.col("file_path")
-    return F.coalesce(*(F.when(path.endswith(f".{t}/{MAIN_FILES[t]}"), t) for t in types))
+    return reduce(operator.or_, (path.endswith(f".{t}/{MAIN_FILES[t]}") for t in types))
 
 
 def main_file_path() -> Column:
     """The path of the main file for a row's ``item_type``."""
-    return choose(F.col("item_type"), MAIN_FILES)
+    cases = " ".join(f"WHEN '{item_type}' THEN '{path}'" for item_type, path in MAIN_FILES.items())
+    return F.expr(f"CASE item_type {cases} END")
 
 
 def checkout_texts(files: DataFrame, *types: str) -> DataFrame:
@@ -54,8 +57,8 @@ def checkout_texts(files: DataFrame, *types: str) -> DataFrame:
     item_path = F.left("file_path", F.length("file_path") - F.length(main_file_path()) - 1)
     suffix = F.concat(F.lit("."), "item_type")
     return (
-        files.withColumn("item_type", main_file_type(*types))
-        .where("item_type IS NOT NULL")
+        files.where(is_main_file(*types))
+        .withColumn("item_type", F.coalesce(*(F.when(is_main_file(t), t) for t in types)))
         .withColumns({"item_path": item_path, "text": utf8_text(F.col("file_bytes"))})
         .withColumns(
             {

@@ -45,7 +45,7 @@ def keep_nothing(path: Column, content: Column) -> list[Column]:
 
 def only_files(definitions: DataFrame, file_paths: Iterable[str]) -> DataFrame:
     """The fetches with just the files at these paths, so that no others are decoded."""
-    wanted = F.filter("definition_files", lambda file: file.file_path.isin(*file_paths))
+    wanted = F.filter("definition_files", lambda file: file["file_path"].isin(*file_paths))
     return definitions.withColumn("definition_files", wanted)
 
 
@@ -57,44 +57,20 @@ def judged_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
     otherwise ``written``.
     """
 
-    def checked(file: Column, number: Column) -> Column:
-        refusal = F.when(~paths.is_safe(file.file_path), "unsafe_path").when(
-            ~is_base64(file.payload), "bad_payload"
-        )
-        return F.struct(
-            file.file_path.alias("file_path"),
-            number.alias("file_no"),
-            refusal.alias("refusal"),
-            file.payload.alias("payload"),
-        )
-
-    def superseded(by_path: Column) -> Column:
-        repeats = F.filter(by_path, lambda f, i: f.file_path == F.get(by_path, i + 1).file_path)
-        return repeats.file_no
-
     def judged(file: Column, overwritten: Column) -> Column:
-        verdict = F.coalesce(
-            file.refusal,
-            F.when(F.array_contains(overwritten, file.file_no), "overwritten").otherwise("written"),
-        )
-        return let(
-            F.when(verdict == "written", F.unbase64(file.payload)),
-            lambda content: F.struct(
-                file.file_no.alias("file_no"),
-                file.file_path.alias("file_path"),
-                verdict.alias("verdict"),
-                *keep(file.file_path, content),
-            ),
-        )
-
-    def with_verdicts(files: Column) -> Column:
-        by_path = F.sort_array(F.filter(files, lambda file: file.refusal.isNull()))
+        is_overwritten = F.array_contains(overwritten, file["file_no"])
+        verdict = F.when(is_overwritten, "overwritten").otherwise(file["verdict"])
+        path = file["file_path"]
+        known = file["file_no"].alias("file_no"), path.alias("file_path"), verdict.alias("verdict")
+        decoded = F.when(verdict == "written", F.unbase64(file["payload"]))
+        return let(decoded, lambda content: F.struct(*known, *keep(path, content)))
+
+    def all_judged(files: Column) -> Column:
         return let(
-            let(by_path, superseded),
-            lambda overwritten: F.transform(files, lambda file: judged(file, overwritten)),
+            _overwritten(files), lambda numbers: F.transform(files, lambda f: judged(f, numbers))
         )
 
-    files = let(F.transform("definition_files", checked), with_verdicts)
+    files = let(F.transform("definition_files", _checked), all_judged)
     return definitions.select("item_id", "workspace_id", "fetched_at", files.alias("files"))
 
 
@@ -110,7 +86,7 @@ def with_current_files(items: DataFrame, definitions: DataFrame, keep: Keep) ->
 
 def written(files: Column | str) -> Column:
     """Those of the judged files that count."""
-    return F.filter(files, lambda file: file.verdict == "written")
+    return F.filter(files, lambda file: file["verdict"] == "written")
 
 
 def total(sizes: Column) -> Column:
@@ -119,6 +95,28 @@ def total(sizes: Column) -> Column:
     return F.coalesce(F.aggregate(sizes, zero, lambda a, b: a + F.coalesce(b, zero)), zero)
 
 
+def _checked(file: Column, number: Column) -> Column:
+    """A listed file with the verdict that it earns on its own."""
+    path, payload = file["file_path"], file["payload"]
+    verdict = (
+        F.when(~paths.is_safe(path), "unsafe_path")
+        .when(~is_base64(payload), "bad_payload")
+        .otherwise("written")
+    )
+    return F.struct(path, number, verdict, payload).cast(
+        "struct<file_path string, file_no int, verdict string, payload string>"
+    )
+
+
+def _overwritten(files: Column) -> Column:
+    """The numbers of the acceptable files that are followed by another of the same path."""
+
+    def repeated(by_path: Column) -> Column:
+        return F.filter(by_path, lambda f, i: f["file_path"] == F.get(by_path, i + 1)["file_path"])
+
+    return let(F.sort_array(written(files)), repeated)["file_no"]
+
+
 def unpack_definition_files(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

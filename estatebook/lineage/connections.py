@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from estatebook.catalog.shortcuts import lakehouse_shortcuts
 from estatebook.definitions.main_files import deployed_extracts
-from estatebook.functions import json
 from estatebook.sources.estate import Estate
 from estatebook.templates import copy_activities
 
@@ -13,8 +12,7 @@ _COUNTS = ["shortcut_uses", "activity_uses", "item_count", "workspace_count"]
 
 
 def _source_connections(text: Column) -> Column:
-    steps = copy_activities.nested_activities(json.parse(text), "source_connection")
-    return steps.source_connection
+    return copy_activities.field_values(text, "source_connection")
 
 
 def connection_uses(items: DataFrame, definitions: DataFrame) -> DataFrame:

@@ -26,18 +26,16 @@ def _report_model(text: Column) -> Column:
 
 def _model_source(text: Column) -> Column:
     found = F.filter(models.values(text), lambda entry: entry["name"] == models.DATABASE_PARAMETER)
-    return found.value
+    return found["value"]
 
 
 def _copy_sinks(text: Column) -> Column:
-    return copy_activities.nested_activities(json.parse(text), "sink_artifact_id").sink_artifact_id
+    return copy_activities.field_values(text, "sink_artifact_id")
 
 
 def _dataflow_sinks(text: Column) -> Column:
-    def sinks(section: Column) -> Column:
-        return F.array(section.lakehouse_id, section.warehouse_id, section.semantic_model_id)
-
-    return F.flatten(F.transform(dataflows.destinations(text), sinks))
+    sinks = ("lakehouse_id", "warehouse_id", "semantic_model_id")
+    return let(dataflows.destinations(text), lambda found: F.concat(*(found[s] for s in sinks)))
 
 
 # Per item type: the kind of the links in its main file, and how to find their other ends.
@@ -69,12 +67,12 @@ def stated_links(items: DataFrame, definitions: DataFrame, *types: str) -> DataF
 
 def listed_links(items: DataFrame) -> DataFrame:
     """The links that the catalog itself shows: lakehouses' endpoints and internal shortcuts."""
-    targets = F.filter("shortcuts", lambda shortcut: shortcut.target_type == INTERNAL_TARGET)
+    targets = F.filter("shortcuts", lambda shortcut: shortcut["target_type"] == INTERNAL_TARGET)
     ends = F.create_map(
         F.lit("endpoint"),
         F.array("item_properties.sql_endpoint.endpoint_id"),
         F.lit("shortcut"),
-        targets.target_item_id,
+        targets["target_item_id"],
     )
     return _directed(
         items.where("item_type = 'Lakehouse'")

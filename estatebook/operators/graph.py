@@ -35,6 +35,7 @@ def layers(edges: DataFrame) -> DataFrame:
         rising = lifted.where(f"layer = {top}")
         if not (any_rising and any_just_settled):
             return reduce(DataFrame.union, [*settled, rising.selectExpr("node", "NULL")])
+        steps = materialize(lookup(steps, rising, "node", "left_semi"))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estatebook.operators.joins import lookup
+from estatebook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def nest(
     numbers them from 0 and ``parts`` says how many there may be; usually that is 1.
     """
     parts = F.ceil(F.count("*") / entries_per_document).cast("int").alias("parts")
-    entries = rows.select(*key, entry.alias("_entry"))
+    entries = materialize(rows.select(*key, entry.alias("_entry")))
     part = F.pmod(F.hash("_entry"), F.col("parts")).alias("part")
     return (
         lookup(entries, entries.groupBy(*key).agg(parts), key, "inner")

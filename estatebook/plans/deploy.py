@@ -22,7 +22,7 @@ from estatebook.functions import json, paths
 from estatebook.functions.encoding import fingerprint, utf8_text
 from estatebook.functions.evaluation import let, once
 from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import last_per_key, numbered
+from estatebook.operators.ranking import numbered
 from estatebook.plans.store import DeployedItems, new_item_id
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
@@ -135,8 +135,8 @@ def deploy_all_items(
     """Deploy all checkouts: upsert every local item into the store, leaving the others alone.
 
     Maintains ``deployed_items`` below ``output``, and publishes ``deployed_folders`` with the
-    skipped ones quarantined. Every update replaces the whole definition, so of several folders
-    for one item only the last is applied.
+    skipped ones quarantined. Of several folders for one item, the first says where it is created
+    and the last gives its definition. ``types`` limits the deployment.
     """
     estate, out = Estate(spark, source), Output(spark, output)
     store, files = DeployedItems(estate, out), checkout_files(estate, checkout)
@@ -145,17 +145,16 @@ def deploy_all_items(
     problem = F.when(F.isnull("display_name"), "no_name_in_platform_file")
     named = out.publish_valid("deployed_folders", local.withColumn("problem", problem))
 
-    changes = last_per_key(named, ITEM_NAME, ["item_path"]).withColumns(
-        {
-            "item_id": F.coalesce("item_id", new_item_id()),
-            "source_path": F.col("item_path"),
-            "folder_id": F.lit(None).cast("string"),
-            "target_folder": target_folder(start_path),
-        }
+    changes = named.groupBy(*ITEM_NAME).agg(
+        F.coalesce(F.max("item_id"), new_item_id()).alias("item_id"),
+        F.max("item_path").alias("source_path"),
+        F.min_by(target_folder(start_path), "item_path").alias("target_folder"),
+        F.lit(None).cast("string").alias("folder_id"),
     )
     packed = item_files(files, start_path).groupBy(*ITEM_FOLDER)
     packed = packed.agg(packed_files(is_packed()).alias("definition_files"))
-    return store.upsert(changes, packed, ITEM_FOLDER).select(
+    packed = packed.withColumnRenamed("item_path", "source_path")
+    return store.upsert(changes, packed, on=["workspace_id", "source_path"]).select(
         *ITEM_NAME,
         "existing_id",
         "item_id",

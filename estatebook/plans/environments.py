@@ -36,9 +36,9 @@ def with_new_libraries(files: DataFrame, parameter_values: DataFrame) -> DataFra
         .agg(packed_files(is_packed()).alias("before"))
     )
     lines = F.transform(
-        "settings", lambda pin: F.format_string(LIBRARY_LINE, pin["name"], pin.value)
+        "settings", lambda pin: F.format_string(LIBRARY_LINE, pin["name"], pin["value"])
     )
-    others = F.filter("before", lambda file: file.file_path != LIBRARY_FILE)
+    others = F.filter("before", lambda file: file["file_path"] != LIBRARY_FILE)
     generated = packed_file(F.lit(LIBRARY_FILE), F.col("library_file").cast("binary"))
     return (
         environments.join(libraries, ITEM_FOLDER)

@@ -57,7 +57,7 @@ def stage_moves(
     new_id = F.when(F.isnull("hold_reason"), new_item_id(_TARGET))
     return (
         lookup(_source_items(objects, items, tree), fetches, "source_item_id")
-        .withColumn("text", utf8_text(_main_file().file_bytes))
+        .withColumn("text", utf8_text(_main_file()["file_bytes"]))
         .withColumn("values", choose(F.col("item_type"), values))
         .withColumn("hold_reason", _hold_reason())
         .withColumn("target_item_id", F.coalesce("target.item_id", new_id))
@@ -168,7 +168,7 @@ def _source_items(objects: DataFrame, items: DataFrame, tree: DataFrame) -> Data
 
 
 def _main_file() -> Column:
-    return F.get(F.filter("files", lambda file: file.file_path == main_file_path()), 0)
+    return F.get(F.filter("files", lambda file: file["file_path"] == main_file_path()), 0)
 
 
 def _bound_model(binding: Column) -> Column:
@@ -195,16 +195,16 @@ def _hold_reason() -> Column:
 def _repacked(moves: DataFrame) -> DataFrame:
     """Add ``definition_files``: the item's files, with its ``changes`` made in the main file."""
     item_type, changes = F.col("item_type"), F.col("changes")
-    swapped = {reports.ITEM_TYPE: reports.connected_binding(F.get(changes, 0).new_value)}
+    swapped = {reports.ITEM_TYPE: reports.connected_binding(F.get(changes, 0)["new_value"])}
     for family in FAMILIES:
         own_text = F.when(item_type == family.item_type, F.col("text"))
         swapped[family.item_type] = family.swap(own_text, changes)
 
     def packed(file: Column) -> Column:
-        new_bytes = F.when(file.file_path == main_file_path(), F.col("new_text").cast("binary"))
-        return packed_file(file.file_path, F.coalesce(new_bytes, file.file_bytes))
+        new_bytes = F.when(file["file_path"] == main_file_path(), F.col("new_text").cast("binary"))
+        return packed_file(file["file_path"], F.coalesce(new_bytes, file["file_bytes"]))
 
-    text = F.when(F.size(changes) > 0, _main_file().file_bytes.cast("string"))
+    text = F.when(F.size(changes) > 0, _main_file()["file_bytes"].cast("string"))
     return (
         moves.withColumn("text", text)
         .withColumn("new_text", choose(item_type, swapped))

@@ -12,7 +12,7 @@ from estatebook.definitions.checkouts import (
     item_files,
     packed_files,
 )
-from estatebook.definitions.main_files import FILE, MAIN_FILES, main_file_type
+from estatebook.definitions.main_files import FILE, MAIN_FILES, is_main_file
 from estatebook.plans.deploy import plan_deployment
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
@@ -45,7 +45,7 @@ def release_files(
         F.coalesce(F.col("new_text").cast("binary"), "file_bytes").alias("file_bytes"),
         F.col("outcome").alias("report_outcome"),
     )
-    others = files.where(main_file_type(*TEMPLATED_TYPES, reports.ITEM_TYPE).isNull())
+    others = files.where(~is_main_file(*TEMPLATED_TYPES, reports.ITEM_TYPE))
     rewritten = templates.unionByName(bindings, allowMissingColumns=True)
     return others.unionByName(rewritten, allowMissingColumns=True)
 

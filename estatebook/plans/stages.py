@@ -44,7 +44,7 @@ def counterparts(pairs: DataFrame, items: DataFrame, item: Column) -> DataFrame:
 def compare_stages(objects: DataFrame, items: DataFrame, definitions: DataFrame) -> DataFrame:
     """How each item differs between neighbouring stages, not counting its ``.platform`` file."""
     standing = first_of_each_name(items.where(F.col("item_type") != item_types.ENDPOINT))
-    content = F.filter(unpack.written("files"), lambda file: file.file_path != ".platform")
+    content = F.filter(unpack.written("files"), lambda file: file["file_path"] != ".platform")
     matched = counterparts(
         stage_pairs(objects),
         unpack.with_current_files(standing, definitions, unpack.keep_fingerprint),

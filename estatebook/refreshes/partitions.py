@@ -9,7 +9,6 @@ from estatebook.operators.nesting import nest
 from estatebook.operators.ranking import numbered
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.sources.scratch import materialize
 
 MAX_AGE_HOURS = 7 * 24
 
@@ -91,7 +90,7 @@ def stale_refresh_requests(
     Publishes ``refresh_requests``. A model with a vast number of them gets several, by ``part``.
     """
     stale = stale_tables(Estate(spark, source).model_metadata, max_age_hours)
-    names = materialize(stale.selectExpr("model_id", "table_name AS table").dropna().distinct())
+    names = stale.selectExpr("model_id", "table_name AS table").dropna().distinct()
     options = [F.lit(value).alias(name) for name, value in REFRESH_OPTIONS.items()]
     requests = nest(names, ["model_id"], F.struct("table"), "objects").select(
         "model_id",

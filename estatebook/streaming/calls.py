@@ -19,7 +19,7 @@ def hourly_error_rates(responses: DataFrame) -> DataFrame:
         "request_id",
         "call_no",
         "dataset",
-        F.window("requested_at", "1 hour").start.alias("hour_start"),
+        F.window("requested_at", "1 hour")["start"].alias("hour_start"),
         (~F.col("ok")).alias("failed"),
         (F.col("status_code") == THROTTLED_STATUS).alias("throttled"),
         F.expr(f"landed_at - requested_at > {LATE_AFTER}").alias("late"),

@@ -52,16 +52,21 @@ def nested_activities(document: Column, *fields: str) -> Column:
     return let(document, of_document)
 
 
+def field_values(text: Column, field: str) -> Column:
+    """One field of all nested activities; null if the text is not well-formed."""
+    return nested_activities(json.parse(text), field)[field]
+
+
 def located_values(document: Column) -> Column:
     """The settings, named ``<activity>_<step>_<field>``, each with the ``path`` where it stands."""
 
     def settings(step: Column) -> Column:
         place = F.format_string(
             "properties.activities.%d.typeProperties.activities.%d.typeProperties.",
-            step.activity_index,
-            step.subactivity_index,
+            step["activity_index"],
+            step["subactivity_index"],
         )
-        prefix = F.concat(step.activity_name, F.lit("_"), step.subactivity_name)
+        prefix = F.concat(step["activity_name"], F.lit("_"), step["subactivity_name"])
         return F.array(
             *(
                 setting(
@@ -74,7 +79,7 @@ def located_values(document: Column) -> Column:
         )
 
     found = F.flatten(F.transform(nested_activities(document, *TEMPLATED_FIELDS), settings))
-    return F.filter(found, lambda entry: entry["name"].isNotNull() & entry.value.isNotNull())
+    return F.filter(found, lambda entry: entry["name"].isNotNull() & entry["value"].isNotNull())
 
 
 def values(text: Column) -> Column:
@@ -89,17 +94,17 @@ def fill(text: Column, item_name: Column, settings: Column) -> Column:
         text,
         last_values(F.filter(settings, lambda entry: entry["name"].rlike(suffix))),
         lambda entry: F.array(placeholder(entry["name"])),
-        lambda entry: entry.value,
+        lambda entry: entry["value"],
     )
 
 
 def swap(text: Column, changes: Column) -> Column:
     """The text with each value replaced by its new one, in the place where it was found."""
-    return with_edits(text, F.transform(changes, lambda change: _edit(change, change.new_value)))
+    return with_edits(text, F.transform(changes, lambda change: _edit(change, change["new_value"])))
 
 
 def _edit(entry: Column, value: Column) -> Column:
-    return edit(F.split(entry.path, r"\."), F.to_json(value.cast("variant")))
+    return edit(F.split(entry["path"], r"\."), F.to_json(value.cast("variant")))
 
 
 FAMILY = Family("copy_activity", ITEM_TYPE, values, fill, swap)
@@ -133,7 +138,7 @@ def copy_activity_to_placeholders(
         located_values(F.col("document")),
         lambda entry: entry.withField("value", placeholder(entry["name"])),
     )
-    edits = F.transform("hidden", lambda entry: _edit(entry, entry.value))
+    edits = F.transform("hidden", lambda entry: _edit(entry, entry["value"]))
     rows = documents.withColumn("hidden", hidden).select(
         *FILE,
         F.array_size("hidden").alias("replaced"),

@@ -34,10 +34,10 @@ def destinations(text: Column) -> Column:
 
     def described(section: Column, number: Column) -> Column:
         ids = [
-            first_capture(section.body, rf'(?U){key}\s*=\s*"([a-f0-9-]+)"').alias(column)
+            first_capture(section["body"], rf'(?U){key}\s*=\s*"([a-f0-9-]+)"').alias(column)
             for key, column in ID_COLUMNS.items()
         ]
-        return F.struct(number.alias("section_no"), section.query.alias("query_name"), *ids)
+        return F.struct(number.alias("section_no"), section["query"].alias("query_name"), *ids)
 
     return F.filter(
         F.transform(captures(text, SECTION, "query", "body"), described),
@@ -51,13 +51,13 @@ def values(text: Column) -> Column:
     def settings(section: Column) -> Column:
         return F.array(
             *(
-                setting(F.concat(section.query_name, F.lit(f"_{key}")), section[column])
+                setting(F.concat(section["query_name"], F.lit(f"_{key}")), section[column])
                 for key, column in ID_COLUMNS.items()
             )
         )
 
     found = F.flatten(F.transform(destinations(text), settings))
-    return F.filter(found, lambda entry: entry.value.isNotNull())
+    return F.filter(found, lambda entry: entry["value"].isNotNull())
 
 
 def hide(text: Column, item_name: Column, settings: Column) -> Column:
@@ -68,7 +68,7 @@ def hide(text: Column, item_name: Column, settings: Column) -> Column:
     return replace_literals(
         text,
         settings,
-        lambda entry: F.array(_stated(entry, entry.value)),
+        lambda entry: F.array(_stated(entry, entry["value"])),
         lambda entry: _stated(entry, placeholder(item_name, entry["name"])),
     )
 
@@ -79,7 +79,7 @@ def fill(text: Column, item_name: Column, settings: Column) -> Column:
         text,
         F.filter(settings, lambda entry: entry["name"].rlike(rf"_(?:{'|'.join(ID_COLUMNS)})\z")),
         lambda entry: F.array(_stated(entry, placeholder(item_name, entry["name"]))),
-        lambda entry: _stated(entry, entry.value),
+        lambda entry: _stated(entry, entry["value"]),
     )
 
 
@@ -90,10 +90,10 @@ def swap(text: Column, changes: Column) -> Column:
     def patterns(change: Column) -> Column:
         query = literal_pattern(F.regexp_replace(change["name"], r"_[^_]*\z", ""))
         return F.array(
-            F.format_string(template, query, _key(change), literal_pattern(change.value))
+            F.format_string(template, query, _key(change), literal_pattern(change["value"]))
         )
 
-    return replace_between(text, changes, patterns, lambda change: change.new_value).text
+    return replace_between(text, changes, patterns, lambda change: change["new_value"])["text"]
 
 
 def _key(entry: Column) -> Column:

@@ -44,14 +44,13 @@ def values(text: Column) -> Column:
     sources = F.transform(
         captures(text, SQL_SOURCE, "server", "database"),
         lambda source: F.array(
-            setting(F.lit(SERVER_PARAMETER), source.server),
-            setting(F.lit(DATABASE_PARAMETER), source.database),
+            setting(F.lit(SERVER_PARAMETER), source["server"]),
+            setting(F.lit(DATABASE_PARAMETER), source["database"]),
         ),
     )
-    found = F.concat(
-        F.transform(declared, lambda match: setting(match["name"], match.value)), F.flatten(sources)
-    )
-    return last_values(F.filter(found, lambda entry: ~entry.value.like("#{%}#")))
+    declared = F.transform(declared, lambda match: setting(match["name"], match["value"]))
+    found = F.concat(declared, F.flatten(sources))
+    return last_values(F.filter(found, lambda entry: ~entry["value"].like("#{%}#")))
 
 
 def hide(text: Column, item_name: Column, settings: Column) -> Column:
@@ -66,11 +65,11 @@ def fill(text: Column, item_name: Column, settings: Column) -> Column:
 
 def swap(text: Column, changes: Column) -> Column:
     """The text with each value replaced by its new one."""
-    return _exchange(text, changes, _value, lambda change: change.new_value).text
+    return _exchange(text, changes, _value, lambda change: change["new_value"])["text"]
 
 
 def _value(entry: Column) -> Column:
-    return entry.value
+    return entry["value"]
 
 
 def _placeholder(entry: Column) -> Column:
@@ -103,7 +102,7 @@ def model_parameters(spark: SparkSession, source: str, output: str | None = None
         values(F.col("text")),
         lambda entry, number: F.struct(
             entry["name"].alias("parameter_name"),
-            entry.value.alias("parameter_value"),
+            entry["value"].alias("parameter_value"),
             number.alias("parameter_no"),
         ),
     )

@@ -45,24 +45,24 @@ _NAME = rf"(?:\G|(?<!{WORD}))({WORD}++)"
 def values(text: Column) -> Column:
     """The notebook's settings, by kind of literal and then by position. Repeated names stay."""
 
-    def assignments(cell: Column, literal: str, value_type: str) -> Column:
+    def assignments(cell: Column, literal: str, kind: str) -> Column:
         matches = captures(cell, rf"(?U){_NAME}\s*=\s*{literal}", "name", "value")
-        return F.transform(matches, lambda match: setting(match["name"], match.value, value_type))
+        return F.transform(matches, lambda match: setting(match["name"], match["value"], kind))
 
     found = let(
         F.regexp_extract(text, rf"(?sU){CELL_START}(.*?)(?:{CELL_END})", 1),
         lambda cell: F.concat(*(assignments(cell, *literal) for literal in LITERALS)),
     )
-    return F.filter(found, lambda entry: ~entry.value.rlike(INTERPOLATION))
+    return F.filter(found, lambda entry: ~entry["value"].rlike(INTERPOLATION))
 
 
 def hide(text: Column, item_name: Column, settings: Column) -> Column:
     """The rewrite that turns ``name = value`` into ``name = "#{notebook_name}#"`` everywhere."""
 
     def forms(entry: Column) -> Column:
-        quoted = F.array(*(_assignment(entry, entry.value, *quotes) for quotes in QUOTES))
-        return F.when(entry.type == "string", quoted).otherwise(
-            F.array(_assignment(entry, entry.value))
+        quoted = F.array(*(_assignment(entry, entry["value"], *quotes) for quotes in QUOTES))
+        return F.when(entry["type"] == "string", quoted).otherwise(
+            F.array(_assignment(entry, entry["value"]))
         )
 
     return replace_literals(text, settings, forms, lambda entry: _templated(entry, item_name))
@@ -72,10 +72,11 @@ def fill(text: Column, item_name: Column, settings: Column) -> Column:
     """The rewrite that undoes `hide`: strings get double quotes, numbers and booleans none."""
 
     def assigned(entry: Column) -> Column:
-        quoted = _assignment(entry, entry.value, *QUOTES[0])
-        return F.when(entry.type == "string", quoted).otherwise(_assignment(entry, entry.value))
+        value = entry["value"]
+        quoted = _assignment(entry, value, *QUOTES[0])
+        return F.when(entry["type"] == "string", quoted).otherwise(_assignment(entry, value))
 
-    typed = F.filter(settings, lambda entry: entry.type.isin("string", "numeric", "boolean"))
+    typed = F.filter(settings, lambda entry: entry["type"].isin("string", "numeric", "boolean"))
     return replace_literals(
         text, typed, lambda entry: F.array(_templated(entry, item_name)), assigned
     )
@@ -87,10 +88,10 @@ def swap(text: Column, changes: Column) -> Column:
     template = rf"(?sU)(?<before>{before})%s(?<after>\k<quote>(?!{WORD}|\.))"
 
     def patterns(change: Column) -> Column:
-        name, value = literal_pattern(change["name"]), literal_pattern(change.value)
+        name, value = literal_pattern(change["name"]), literal_pattern(change["value"])
         return F.array(F.format_string(template, name, value))
 
-    return replace_between(text, changes, patterns, lambda change: change.new_value).text
+    return replace_between(text, changes, patterns, lambda change: change["new_value"])["text"]
 
 
 def _assignment(entry: Column, value: Column, opening: str = "", closing: str = "") -> Column:
@@ -114,8 +115,8 @@ def notebook_parameters(spark: SparkSession, source: str, output: str | None = N
         lambda entry, number: F.struct(
             number.alias("parameter_no"),
             entry["name"].alias("variable_name"),
-            entry.value.alias("variable_value"),
-            entry.type.alias("parameter_type"),
+            entry["value"].alias("variable_value"),
+            entry["type"].alias("parameter_type"),
         ),
     )
     texts = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE)

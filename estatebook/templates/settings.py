@@ -8,7 +8,7 @@ from estatebook.definitions.main_files import (
     checkout_texts,
     choose,
     deployed_extracts,
-    main_file_type,
+    is_main_file,
     rows_or_problem,
 )
 from estatebook.functions.encoding import utf8_text
@@ -32,7 +32,7 @@ def open_placeholders(files: DataFrame, parameter_values: DataFrame) -> DataFram
     rendered = render(files, parameter_values, *FAMILIES).select(
         *FILE, _family_name(), "rewrite.text"
     )
-    others = files.where(main_file_type(*TEMPLATED_TYPES).isNull()).select(
+    others = files.where(~is_main_file(*TEMPLATED_TYPES)).select(
         *FILE, F.lit("other"), utf8_text(F.col("file_bytes"))
     )
     names = F.explode(F.regexp_extract_all("text", F.lit(PLACEHOLDER)))
@@ -54,8 +54,8 @@ def round_trips(files: DataFrame) -> DataFrame:
     text, template, restored = F.col("text"), F.col("template"), F.col("restored")
     steps = {
         "own": {t: module.values(text) for t, module in modules.items()},
-        "template": {t: module.hide(text, name, own).text for t, module in modules.items()},
-        "restored": {t: module.fill(template, name, own).text for t, module in modules.items()},
+        "template": {t: module.hide(text, name, own)["text"] for t, module in modules.items()},
+        "restored": {t: module.fill(template, name, own)["text"] for t, module in modules.items()},
     }
     texts = checkout_texts(files, *modules).where("problem IS NULL")
     for column, cases in steps.items():

@@ -32,16 +32,15 @@ def setting(
 def last_values(settings: Column) -> Column:
     """Each name once, in the place of its first setting and with the value of its last."""
 
-    def pick(backwards: Column) -> Column:
-        return let(
-            backwards["name"],
-            lambda names: F.transform(
-                F.array_distinct(F.reverse(names)),
-                lambda name: F.get(backwards, F.array_position(names, name).cast("int") - 1),
-            ),
+    def deduplicated(entries: Column) -> Column:
+        names = F.array_distinct(entries["name"])
+        last = F.transform(
+            names,
+            lambda name: F.element_at(F.filter(entries, lambda entry: entry["name"] == name), -1),
         )
+        return F.when(F.array_size(names) == F.array_size(entries), entries).otherwise(last)
 
-    return let(F.reverse(settings), pick)
+    return let(settings, deduplicated)
 
 
 def replace_literals(
@@ -90,9 +89,9 @@ def _fold(text: Column, settings: Column, step: Callable[[Column, Column], Colum
     """Run ``step`` for each setting; it returns the new text, or null if it does not apply."""
 
     def advance(rewrite: Column, entry: Column) -> Column:
-        applied = F.array_append(rewrite.applied, entry["name"])
+        applied = F.array_append(rewrite["applied"], entry["name"])
         return let(
-            step(rewrite.text, entry),
+            step(rewrite["text"], entry),
             lambda result: F.when(result.isNull(), rewrite).otherwise(
                 F.struct(result.alias("text"), applied.alias("applied"))
             ),

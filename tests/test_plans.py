@@ -32,6 +32,7 @@ def test_a_second_deployment_creates_nothing_twice(spark, landing, output):
     landing.add("item_definitions", [fetch("7", {"old": "x"}), fetch("8", {"kept": "y"})])
     landing.add("repo_files", item_folder("apps/A.Report", "A", {"new": "z"}))
     landing.add("repo_files", item_folder("apps/x/y/B.Notebook", "B"))
+    landing.add("repo_files", item_folder("apps/z/Copy.Notebook", "B", {"later": ""}))
     landing.add("repo_files", item_folder("apps/C.Report", None) + item_folder("src/D.Report", "D"))
 
     first = rows_of(plans.deploy_all_items(spark, landing.root, output, start_path="apps"))
@@ -44,7 +45,7 @@ def test_a_second_deployment_creates_nothing_twice(spark, landing, output):
     }
     assert summary == {
         "A": ("updated", None, ".platform", "new"),
-        "B": ("created", "x/y", ".platform"),
+        "B": ("created", "x/y", ".platform", "later"),
         "Remote only": ("untouched", None, "kept"),
     }
     skipped = flagged(spark, output, "deployed_folders")
