@@ -60,21 +60,36 @@ def kind_of_change(only_new: str, only_old: str) -> Column:
 def fetch_history(definitions: DataFrame) -> DataFrame:
     """The files that differ between each fetch of an item and the one before.
 
-    A fetch without any file is a failed read, not a deletion, and is passed over.
+    A fetch without any file is a failed read, not a deletion, and is passed over. Fetches are put
+    in order by their times alone; only those in a pair are then given their digests.
     """
-    fetches = judged_fetches(definitions.where("size(definition_files) > 0"), keep_fingerprint)
-    fetches = fetches.select("item_id", "fetched_at", written("files").alias("files"))
-    fetches = first_per_key(fetches, ["item_id", "fetched_at"], ["fetched_at"])
-    pairs = with_previous(fetches, ["item_id"], ["fetched_at"], ["fetched_at", "files"])
-    changes = F.inline(differing_files(F.col("previous.files"), F.col("files")))
-    return pairs.select("*", changes).select(
+    fetch = ["item_id", "fetched_at"]
+    definitions = definitions.where("array_size(definition_files.file_path) > 0")
+    pairs = with_previous(definitions.select(*fetch).distinct(), ["item_id"], fetch, ["fetched_at"])
+    sides = pairs.selectExpr(
         "item_id",
-        "fetched_at",
-        "file_path",
-        F.col("previous.fetched_at").alias("previous_fetched_at"),
-        kind_of_change("added", "removed").alias("change"),
-        "old_bytes",
-        "new_bytes",
+        "struct(fetched_at AS later, previous.fetched_at AS earlier) AS pair",
+        "stack(2, 'old', previous.fetched_at, 'new', fetched_at) AS (side, fetched_at)",
+    )
+    versions = [
+        F.any_value(F.when(F.col("side") == side, written("files")), True).alias(side)
+        for side in ("old", "new")
+    ]
+    return (
+        first_per_key(judged_fetches(definitions, keep_fingerprint), fetch, fetch)
+        .join(sides, fetch)
+        .groupBy("item_id", "pair")
+        .agg(*versions)
+        .select("item_id", "pair", F.inline(differing_files(F.col("old"), F.col("new"))))
+        .select(
+            "item_id",
+            F.col("pair.later").alias("fetched_at"),
+            "file_path",
+            F.col("pair.earlier").alias("previous_fetched_at"),
+            kind_of_change("added", "removed").alias("change"),
+            "old_bytes",
+            "new_bytes",
+        )
     )
 
 

@@ -35,7 +35,7 @@ def release_pages(
     the pages as they were and only has the second write left to do.
     """
     with cached(arrived):
-        known = lookup(pages.read(), arrived.select("request_id").distinct(), "request_id", "inner")
+        known = pages.read(matching=arrived.select("request_id").distinct())
         new = lookup(arrived, known, _PAGE, "left_anti").withColumn("is_new", F.lit(True))
         chained = paging.chain_pages(new.unionByName(known, allowMissingColumns=True))
         with cached(chained):

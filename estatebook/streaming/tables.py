@@ -1,6 +1,5 @@
 """A sink that takes each micro-batch exactly once, as an append or as an upsert."""
 
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -8,22 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources import filesystem
 from estatebook.sources.output import Output, committing_writer, is_committed
 
-BATCHES_PER_COMPACTION = 32
-
-_SEGMENT = re.compile(r"(?P<batch_id>\d+)-(?P<kind>changes|whole)-\w+")
+BATCHES_PER_PERIOD = 100
 
 
 class BatchTable:
-    """Parquet folders, one per micro-batch, that are read as one table.
+    """Parquet folders ``<table>/<period>/<batch>-<attempt>`` that are read as one table.
 
     Without a ``key`` batches are appended. With one, a row replaces those of the same key that
     are lower in the column ``newest``, by default those of earlier batches. A batch writes only
-    its own rows, whatever the size of the table; now and then one writes the merged table, which
-    lets readers skip all folders before it. A folder counts once Spark has marked it complete.
+    its own rows, whatever the size of the table. The exception is the first batch of a period in
+    a table with a key: it writes the merged table, so that readers need no earlier period. A
+    folder counts once Spark has marked it complete.
     """
 
     def __init__(
@@ -33,60 +32,65 @@ class BatchTable:
         schema: StructType,
         key: Sequence[str] = (),
         newest: str = "batch_id",
-        batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ):
         self._spark = out.spark
         self._location = f"{out.location}/{name}"
-        self._layout = {"key": list(key), "newest": newest}
         self._schema = StructType([*schema, StructField("batch_id", LongType())])
-        self._key = key
+        self._key = list(key)
         self._newest = newest
-        self._batches_per_compaction = batches_per_compaction
 
     @classmethod
     def open(cls, out: Output, name: str) -> "BatchTable":
         """A table that a stream has written to; its files say what its columns and key are."""
-        written = cls(out, name, StructType())._segments()
-        if not written:
+        folders = cls(out, name, StructType())._current_folders()
+        if not folders:
             raise FileNotFoundError(f"No batch was written to {out.location}/{name}")
-        *columns, batch_id = out.spark.read.parquet(max(written.values())).schema
+        *columns, batch_id = out.spark.read.parquet(folders[0]).schema
         return cls(out, name, StructType(columns), **batch_id.metadata)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch that has at most one row per key, unless it was written before a stop."""
-        written = self._segments()
-        if batch_id in written:
+        period, place = divmod(batch_id, BATCHES_PER_PERIOD)
+        if batch_id in self._batches(f"{period:08d}"):
             # A replayed batch must still be computed, or the stream's own state would not advance.
             rows.write.format("noop").mode("append").save()
             return
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self._schema.names)
-        kind = "changes"
-        if self._key and len(written) >= self._batches_per_compaction:
-            rows, kind = self._merged(rows.union(self._scan(written))), "whole"
-        folder = f"{self._location}/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        committing_writer(rows.withMetadata("batch_id", self._layout)).parquet(folder)
+        if self._key and period > 0 and place == 0:
+            rows = self._merged(rows.union(self._scan(self._current_folders())))
+        rows = rows.withMetadata("batch_id", {"key": self._key, "newest": self._newest})
+        attempt = uuid.uuid4().hex[:8]
+        committing_writer(rows).parquet(f"{self._location}/{period:08d}/{batch_id}-{attempt}")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of the last complete batch, or its rows ``matching`` some key columns."""
+        folders = self._current_folders()
+        rows = self._scan(folders)
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        return (self._merged(rows) if self._key and len(folders) > 1 else rows).drop("batch_id")
 
-    def read(self) -> DataFrame:
-        """The table as of the last batch that was written completely."""
-        written = self._segments()
-        rows = self._scan(written)
-        return (self._merged(rows) if self._key and len(written) > 1 else rows).drop("batch_id")
+    def _batches(self, period: str) -> dict[int, str]:
+        """The complete folder of each batch in the period."""
+        parent = f"{self._location}/{period}"
+        return {
+            int(name.partition("-")[0]): f"{parent}/{name}"
+            for name in filesystem.child_names(self._spark, parent)
+            if is_committed(self._spark, f"{parent}/{name}")
+        }
 
-    def _segments(self) -> dict[int, str]:
-        """The folder of each batch since the table was last written whole."""
-        written = {}
-        for name in reversed(filesystem.child_names(self._spark, self._location)):
-            segment, folder = _SEGMENT.fullmatch(name), f"{self._location}/{name}"
-            if segment and is_committed(self._spark, folder):
-                written[int(segment["batch_id"])] = folder
-                if segment["kind"] == "whole":
-                    break
-        return written
+    def _current_folders(self) -> list[str]:
+        folders = []
+        for period in reversed(filesystem.child_names(self._spark, self._location)):
+            folders += self._batches(period).values()
+            if self._key and folders:
+                break
+        return folders
 
-    def _scan(self, segments: dict[int, str]) -> DataFrame:
-        if not segments:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*segments.values())
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self._key, [self._newest])

@@ -9,12 +9,17 @@ import pytest
 
 from estatebook import build_session
 from estatebook.sources.schemas import SCHEMAS
-from tests.awkward import awkward_rows, roughened
+from tests import awkward
 from tests.support import Landing
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="compare the jobs on the tables in this folder, as they are")
+    parser.addoption("--seed", type=int, default=1, help="make up a different awkward tenant")
+
+
+def read_rows(folder):
+    return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SCHEMAS}
 
 
 @pytest.fixture(scope="session")
@@ -40,12 +45,9 @@ def source(request, spark, tmp_path_factory):
     """The small sample tables, plus awkward rows, stray nulls and repeats, in two files each."""
     if request.config.getoption("--tables"):
         return request.config.getoption("--tables")
-    sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
-    landing, extra = Landing(tmp_path_factory.mktemp("tables")), awkward_rows()
-    for table in SCHEMAS:
-        rows = roughened(
-            table, pq.read_table(sample / f"{table}.parquet").to_pylist() + extra[table]
-        )
+    sample = read_rows(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    landing = Landing(tmp_path_factory.mktemp("tables"))
+    for table, rows in awkward.mixed_into(sample, request.config.getoption("--seed")).items():
         landing.add(table, rows[::2])
         landing.add(table, rows[1::2])
     return landing.root
@@ -54,7 +56,7 @@ def source(request, spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(source):
     """The rows of `source` as plain dictionaries."""
-    return {table: pq.read_table(f"{source}/{table}.parquet").to_pylist() for table in SCHEMAS}
+    return read_rows(source)
 
 
 @pytest.fixture(scope="session")

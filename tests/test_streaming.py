@@ -49,21 +49,22 @@ def test_a_stream_stopped_within_a_batch_resumes_exactly(
     assert_same_rows(result.collect(), duck.sql(sql_for(name)).fetchall())
 
 
-def test_upserts_survive_compaction_replays_and_unfinished_writes(spark, output):
+def test_upserts_survive_merging_replays_and_unfinished_writes(spark, output, monkeypatch):
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, value int")
 
-    table = BatchTable(
-        Output(spark, output), "t", batch().schema, ["key"], batches_per_compaction=2
-    )
+    monkeypatch.setattr(streaming.tables, "BATCHES_PER_PERIOD", 2)
+    out = Output(spark, output)
+    table = BatchTable(out, "t", batch().schema, ["key"])
     assert table.read().isEmpty()
     for batch_id in range(4):
         table.add(batch(("shared", batch_id), (f"own {batch_id}", 0)), batch_id)
         table.add(batch(("replayed", 0)), batch_id)
-    Path(output, "t", f"{4:012d}-whole-unfinished").mkdir()
+    Path(output, "t", "00000002", "4-unfinished").mkdir(parents=True)
 
-    assert rows_of(table.read()) == [*((f"own {n}", 0) for n in range(4)), ("shared", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    stored = BatchTable.open(out, "t").read()
+    assert rows_of(stored) == [*((f"own {n}", 0) for n in range(4)), ("shared", 3)]
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 2
 
 
 def test_refused_files_are_quarantined_once(spark, landing, output):
