@@ -36,7 +36,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("source", help="the folder of landed tables")
         command.add_argument("--output", help="the folder for the job's tables and its result")

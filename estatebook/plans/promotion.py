@@ -3,9 +3,13 @@
 All stages move one step at once, each from the state that was landed before the run. Content thus
 needs one run, and one more landing, per stage on its way to production.
 
-A value in an item's main file is replaced by the target workspace's setting of that name, if there
-is one. Otherwise, if it is the id or address of something in the source stage, it is replaced by
-that of the counterpart in the target stage. Anything else, such as a shared store, stays.
+Each environment-specific value in an item's main file becomes the first of these that exists:
+
+1. the target workspace's setting of that name;
+2. for the id or address of something in the source stage, that of its counterpart in the target;
+3. the value that the deployed item in the target has under that name, so that production does not
+   inherit a development server just because nobody wrote a setting for it;
+4. the value as it is, such as the id of a shared store.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +17,8 @@ from pyspark.sql import functions as F
 
 from estatebook import item_types
 from estatebook.catalog.folders import folder_tree
-from estatebook.catalog.items import first_of_each_name, place_items, workspace_names
+from estatebook.catalog.items import ITEM_NAME, first_of_each_name, place_items, workspace_names
+from estatebook.catalog.names import release_stages
 from estatebook.definitions import unpack
 from estatebook.definitions.checkouts import packed_file
 from estatebook.definitions.main_files import choose, main_file_path
@@ -35,33 +40,58 @@ from estatebook.templates.substitution import setting
 
 _TARGET = "target_workspace_id"
 _MOVE = ["chain_id", "stage_no", "source_item_id"]
-_COUNTS = ["settings_applied", "links_moved", "links_left_behind"]
+_COUNTS = ["settings_applied", "links_moved", "values_kept", "links_left_behind"]
+
 
+def promotion_pairs(objects: DataFrame) -> DataFrame:
+    """The `stage_pairs` of two workspaces. Of several into one, only the first ``feeds_target``."""
+    pairs = stage_pairs(objects).where(F.col("source_workspace_id") != F.col(_TARGET))
+    stage = F.struct("chain_id", "stage_no")
+    feeders = pairs.groupBy(_TARGET).agg(F.min(stage).alias("feeder"))
+    marked = lookup(pairs, feeders, _TARGET).withColumn("feeds_target", stage == F.col("feeder"))
+    return marked.drop("feeder")
 
-def stage_moves(
+
+def export_stages(
     objects: DataFrame, items: DataFrame, tree: DataFrame, definitions: DataFrame
 ) -> DataFrame:
-    """Export the source stages: each named item with its ``files``, ``values`` and counterpart.
-
-    ``hold_reason`` says why an item cannot move. ``target_item_id`` is the id of its counterpart,
-    or the one it is going to be created with.
-    """
-    fetches = unpack.current_fetches(definitions, unpack.keep_bytes).select(
-        F.col("item_id").alias("source_item_id"),
-        F.array_contains("files.verdict", "bad_payload").alias("lost_a_file"),
-        unpack.written("files").alias("files"),
+    """Each named item of a stage with its ``files``, their ``values``, and any ``obstacle``."""
+    staged = release_stages(objects).selectExpr("stage_workspace_id AS workspace_id").distinct()
+    standing = first_of_each_name(lookup(items, staged, "workspace_id", "left_semi"))
+    address = F.coalesce(
+        "item_properties.connection_string", "item_properties.sql_endpoint.connection_string"
+    )
+    placed = place_items(standing, tree).select(
+        *ITEM_NAME, "item_id", "directory", "item_path", address.alias("address")
     )
     text = F.col("text")
     values = {family.item_type: family.values(text) for family in FAMILIES}
     values[reports.ITEM_TYPE] = let(json.parse_object(text), _bound_model)
-    new_id = F.when(F.isnull("hold_reason"), new_item_id(_TARGET))
     return (
-        lookup(_source_items(objects, items, tree), fetches, "source_item_id")
+        unpack.with_current_files(placed, definitions, unpack.keep_bytes)
+        .withColumn("lost_a_file", F.array_contains("files.verdict", "bad_payload"))
+        .withColumn("files", unpack.written("files"))
         .withColumn("text", utf8_text(_main_file()["file_bytes"]))
         .withColumn("values", choose(F.col("item_type"), values))
-        .withColumn("hold_reason", _hold_reason())
+        .withColumn("obstacle", _obstacle())
+        .drop("text", "lost_a_file", "fetched_at")
+    )
+
+
+def stage_moves(pairs: DataFrame, exported: DataFrame) -> DataFrame:
+    """Each exported item of a source stage with its counterpart, but without its files.
+
+    ``hold_reason`` says why it cannot move. ``target_item_id`` is the id of the counterpart, or
+    the one with which that is going to be created.
+    """
+    item = F.struct("item_id", "directory", "item_path", "address", "values", "obstacle")
+    hold_reason = F.expr("IF(feeds_target, source.obstacle, 'target_fed_by_other_stage')")
+    new_id = F.when(F.isnull("hold_reason"), new_item_id(_TARGET))
+    return (
+        counterparts(pairs, exported, item)
+        .where("source IS NOT NULL")
+        .withColumns({"source_item_id": F.col("source.item_id"), "hold_reason": hold_reason})
         .withColumn("target_item_id", F.coalesce("target.item_id", new_id))
-        .drop("text", "lost_a_file")
     )
 
 
@@ -86,39 +116,29 @@ def value_changes(
     moves: DataFrame, known: DataFrame, parameter_values: DataFrame, service_root: str
 ) -> DataFrame:
     """Per moving item, the ``changes`` to its values, and how many values of each fate it has."""
-    # A checkout may keep an item in any folder, so settings are found by the item folder's name.
-    setting_key = [_TARGET, "folder_name", "name"]
-    settings = (
-        parameter_values.where("parameter_value IS NOT NULL")
-        .withColumnsRenamed({"workspace_id": _TARGET, "parameter_name": "name"})
-        .withColumn("folder_name", paths.last_segment("item_path"))
-    )
-    settings = last_per_key(settings, setting_key, ["item_path", "list_pos"])
-
-    value = F.col("value")
-    folder_name = F.concat(F.translate("display_name", "/", "_"), F.lit("."), "item_type")
-    values = (
-        moves.where("hold_reason IS NULL")
-        .select(*_MOVE, _TARGET, "item_type", folder_name.alias("folder_name"), F.inline("values"))
-        .withColumn("key", F.when(is_uuid(value), F.lower(value)).otherwise(value))
-    )
-    values = lookup(values, settings.select(*setting_key, "parameter_value"), setting_key)
-    values = lookup(values, known, [_TARGET, "key"])
+    value, is_report = F.col("value"), F.col("item_type") == reports.ITEM_TYPE
+    values = _with_settings(_moving_values(moves), parameter_values)
+    values = values.withColumn("key", F.when(is_uuid(value), F.lower(value)).otherwise(value))
 
-    is_report = F.col("item_type") == reports.ITEM_TYPE
     connection = reports.connection_to(service_root, "workspace_name", "owner_name", "translated")
-    new_value = F.when(is_report, connection).otherwise(F.coalesce("parameter_value", "translated"))
-    changed, by_setting = new_value != value, F.isnotnull("parameter_value") & ~is_report
-    change = F.struct("name", "value", "path", new_value.alias("new_value"))
-    return values.groupBy(*_MOVE).agg(
+    candidates = {
+        "settings_applied": F.when(~is_report, F.col("setting")),
+        "links_moved": F.when(is_report, connection).otherwise(F.col("translated")),
+        "values_kept": F.when(~is_report, F.col("deployed")),
+    }
+    fate = F.coalesce(*(F.when(found.isNotNull(), name) for name, found in candidates.items()))
+    decided = lookup(values, known, [_TARGET, "key"]).withColumns(
+        {"fate": fate, "new_value": F.coalesce(*candidates.values())}
+    )
+    changed, change = F.col("new_value") != value, F.struct("name", "value", "path", "new_value")
+    return decided.groupBy(*_MOVE).agg(
         F.sort_array(F.collect_set(F.when(changed, change))).alias("changes"),
-        F.count_if(changed & by_setting).alias("settings_applied"),
-        F.count_if(changed & ~by_setting).alias("links_moved"),
-        F.count_if(F.isnotnull("owner_name") & new_value.isNull()).alias("links_left_behind"),
+        *(F.count_if(changed & (F.col("fate") == name)).alias(name) for name in candidates),
+        F.count_if(F.isnotnull("owner_name") & F.isnull("fate")).alias("links_left_behind"),
     )
 
 
-def promoted_items(moves: DataFrame, changes: DataFrame) -> DataFrame:
+def promoted_items(moves: DataFrame, changes: DataFrame, exported: DataFrame) -> DataFrame:
     """The ``action`` for each deployable item, and its ``definition_files`` for the target."""
     item_type = F.col("item_type")
     unbound = (item_type == reports.ITEM_TYPE) & (F.col("links_left_behind") > 0)
@@ -129,8 +149,10 @@ def promoted_items(moves: DataFrame, changes: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     deployable = moves.where(item_type.isin(*item_types.DEPLOYABLE))
+    deployable = deployable.join(changes, _MOVE, "left").fillna(0, _COUNTS)
+    files = exported.selectExpr("item_id AS source_item_id", "files")
     return (
-        _repacked(deployable.join(changes, _MOVE, "left").fillna(0, _COUNTS))
+        _repacked(lookup(deployable, files, "source_item_id"))
         .withColumn("hold_reason", F.coalesce("hold_reason", F.when(unbound, "report_not_rebound")))
         .withColumn("action", action)
         .selectExpr(
@@ -150,21 +172,37 @@ def promoted_items(moves: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _source_items(objects: DataFrame, items: DataFrame, tree: DataFrame) -> DataFrame:
-    """The `counterparts` with a source. Of several stages before one workspace, one feeds it."""
-    pairs = stage_pairs(objects).where(F.col("source_workspace_id") != F.col(_TARGET))
-    stage = F.struct("chain_id", "stage_no")
-    feeders = pairs.groupBy(_TARGET).agg(F.min(stage).alias("feeder"))
-    pairs = lookup(pairs, feeders, _TARGET).withColumn("feeds_target", stage == F.col("feeder"))
-    address = F.coalesce(
-        "item_properties.connection_string", "item_properties.sql_endpoint.connection_string"
-    )
-    matched = counterparts(
-        pairs.drop("feeder"),
-        place_items(first_of_each_name(items), tree),
-        F.struct("item_id", "directory", "item_path", address.alias("address")),
+def _moving_values(moves: DataFrame) -> DataFrame:
+    """One row per value of a moving item; ``deployed`` is the target's, if it has exactly one."""
+
+    def with_deployed(entry: Column) -> Column:
+        alike = F.filter(
+            "target.values",
+            lambda other: (other["name"] == entry["name"]) & (other["type"] == entry["type"]),
+        )
+        found = F.array_distinct(alike["value"])
+        return entry.withField("deployed", F.when(F.array_size(found) == 1, found[0]))
+
+    values = F.inline(F.transform("source.values", with_deployed))
+    moving = moves.where("hold_reason IS NULL")
+    return moving.select(*_MOVE, _TARGET, "item_type", "display_name", values)
+
+
+def _with_settings(values: DataFrame, parameter_values: DataFrame) -> DataFrame:
+    """Add the target's ``setting``. It is found by the item folder's name, wherever that lies."""
+    key = [_TARGET, "folder_name", "name", "type"]
+    settings = parameter_values.where("parameter_value IS NOT NULL").select(
+        F.col("workspace_id").alias(_TARGET),
+        paths.last_segment("item_path").alias("folder_name"),
+        F.col("parameter_name").alias("name"),
+        F.expr("IF(item_path LIKE '%.Notebook', parameter_type, 'string') AS type"),
+        F.col("parameter_value").alias("setting"),
+        "item_path",
+        "list_pos",
     )
-    return matched.where("source IS NOT NULL").withColumn("source_item_id", F.col("source.item_id"))
+    settings = last_per_key(settings, key, ["item_path", "list_pos"]).select(*key, "setting")
+    folder_name = F.concat(F.translate("display_name", "/", "_"), F.lit("."), "item_type")
+    return lookup(values.withColumn("folder_name", folder_name), settings, key)
 
 
 def _main_file() -> Column:
@@ -178,13 +216,13 @@ def _bound_model(binding: Column) -> Column:
     return F.when(binding.isNotNull(), F.array(setting(F.lit("model"), model)))
 
 
-def _hold_reason() -> Column:
+def _obstacle() -> Column:
+    """What keeps an exported item from being deployed anywhere, or null."""
     item_type = F.col("item_type")
     has_values = item_type.isin(*TEMPLATED_TYPES, reports.ITEM_TYPE) & _main_file().isNotNull()
     return (
-        F.when(~F.col("feeds_target"), "target_fed_by_other_stage")
-        .when(~item_type.isin(*item_types.DEPLOYABLE), "not_deployable")
-        .when(~paths.is_safe(F.col("source.item_path")), "unsafe_name")
+        F.when(~item_type.isin(*item_types.DEPLOYABLE), "not_deployable")
+        .when(~paths.is_safe(F.col("item_path")), "unsafe_name")
         .when(item_type.isin(*item_types.STORES), F.lit(None))
         .when(F.isnull("files"), "no_definition")
         .when(F.col("lost_a_file") | (F.size("files") == 0), "incomplete_definition")
@@ -235,14 +273,15 @@ def stage_promotion(
     Stores are created where they are missing; their data is not moved.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    tree = folder_tree(estate.folders)
-    moves = materialize(
-        stage_moves(estate.tenant_objects, estate.catalog_items, tree, estate.item_definitions)
+    tree, objects = folder_tree(estate.folders), estate.tenant_objects
+    exported = materialize(
+        export_stages(objects, estate.catalog_items, tree, estate.item_definitions)
     )
+    moves = materialize(stage_moves(promotion_pairs(objects), exported))
     known = translations(moves, estate.workspaces)
     changes = value_changes(moves, known, estate.parameter_values, service_root)
     needs_attention = F.expr("action = 'hold' OR links_left_behind > 0")
-    promoted = out.publish("promotions", promoted_items(moves, changes), needs_attention)
+    promoted = out.publish("promotions", promoted_items(moves, changes, exported), needs_attention)
 
     applied = promoted.where("action IN ('create', 'update')").withColumnsRenamed(
         {_TARGET: "workspace_id", "target_item_id": "item_id"}

@@ -101,8 +101,8 @@ class Output:
         counts = observation.get
         if not counts["rows"]:
             # A partitioned table without rows has no file that could tell a reader its columns.
-            return self.publish(table, rows.limit(0))
-        if counts["flagged"]:
+            rows.drop("flagged").limit(0).write.parquet(f"{version}/flagged=false")
+        elif counts["flagged"]:
             logger.warning("%d rows need attention: %s/flagged=true", counts["flagged"], version)
         return self.spark.read.schema(rows.schema).parquet(version)
 

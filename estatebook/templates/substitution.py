@@ -32,15 +32,19 @@ def setting(
 def last_values(settings: Column) -> Column:
     """Each name once, in the place of its first setting and with the value of its last."""
 
-    def deduplicated(entries: Column) -> Column:
-        names = F.array_distinct(entries["name"])
-        last = F.transform(
-            names,
-            lambda name: F.element_at(F.filter(entries, lambda entry: entry["name"] == name), -1),
-        )
-        return F.when(F.array_size(names) == F.array_size(entries), entries).otherwise(last)
+    def merged(by_name: Column) -> Column:
+        def ends_of_runs(step: int) -> Column:
+            return F.filter(
+                by_name, lambda e, i: ~e["name"].eqNullSafe(F.get(by_name, i + step)["name"])
+            )
+
+        places, entries = ends_of_runs(-1)["place"], ends_of_runs(1)["entry"]
+        return F.sort_array(F.arrays_zip(places.alias("place"), entries.alias("entry")))["entry"]
+
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(entry["name"].alias("name"), place.alias("place"), entry.alias("entry"))
 
-    return let(settings, deduplicated)
+    return let(F.sort_array(F.transform(settings, placed)), merged)
 
 
 def replace_literals(

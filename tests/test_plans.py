@@ -134,8 +134,9 @@ def test_synced_roles_are_stored_and_need_no_second_sync(spark, landing, output)
 DEV, PRD, SHARED = uid("dev"), uid("prd"), uid("shared store")
 
 
-def notebook_text(tries):
-    return f"# PARAMETERS CELL ***\nmax_tries = 30\ntries = {tries}\n# CELL\ntries = 3"
+def notebook_text(tries, server):
+    cell = f"max_tries = 30\ntries = {tries}\nserver = '{server}'"
+    return f"# PARAMETERS CELL ***\n{cell}\n# CELL\ntries = 3"
 
 
 def model_text(host, database):
@@ -175,10 +176,12 @@ def two_stages(landing):
         store = item(uid(host), "Warehouse", "W", item_properties={"connection_string": host})
         landing.add("catalog_items", [store | {"workspace_id": home}])
     landing.add("catalog_items", [item("prd notebook", "Notebook", "N", workspace_id=PRD)])
+    deployed = {"notebook-content.py": notebook_text(1, "prd") + " # to be replaced"}
+    landing.add("item_definitions", [fetch("prd notebook", deployed)])
 
     store = uid("dev.example")
     contents = {
-        "N.Notebook": {"notebook-content.py": notebook_text(3)},
+        "N.Notebook": {"notebook-content.py": notebook_text(3, "dev")},
         "M.SemanticModel": {
             "definition/expressions.tmdl": model_text("dev.example", store.upper())
         },
@@ -202,17 +205,17 @@ def test_promotion_moves_items_with_the_values_and_ids_of_the_target(spark, two_
     first = rows_of(plans.stage_promotion(spark, two_stages, output))
     result, out = plans.stage_promotion(spark, two_stages, output), Output(spark, output)
     assert rows_of(result) == first
-    columns = "display_name", "action", "hold_reason", "settings_applied", "links_moved"
-    assert rows_of(result, *columns) == [
-        ("F", "create", None, 0, 1),
-        ("M", "create", None, 0, 2),
-        ("N", "update", None, 1, 0),
-        ("Outside", "create", None, 0, 0),
-        ("P", "create", None, 0, 2),
-        ("R", "create", None, 0, 1),
-        ("Stuck", "hold", "report_not_rebound", 0, 0),
-        ("Unfetched", "hold", "no_definition", 0, 0),
-        ("W", "keep", None, 0, 0),
+    counts = "settings_applied", "links_moved", "values_kept"
+    assert rows_of(result, "display_name", "action", "hold_reason", *counts) == [
+        ("F", "create", None, 0, 1, 0),
+        ("M", "create", None, 0, 2, 0),
+        ("N", "update", None, 1, 0, 1),
+        ("Outside", "create", None, 0, 0, 0),
+        ("P", "create", None, 0, 2, 0),
+        ("R", "create", None, 0, 1, 0),
+        ("Stuck", "hold", "report_not_rebound", 0, 0, 0),
+        ("Unfetched", "hold", "no_definition", 0, 0, 0),
+        ("W", "keep", None, 0, 0, 0),
     ]
 
     stored = out.read("deployed_items").where(f"workspace_id = '{PRD}'").collect()
@@ -222,7 +225,7 @@ def test_promotion_moves_items_with_the_values_and_ids_of_the_target(spark, two_
         name: list(unpacked(row.definition_files or []).values()) for name, row in items.items()
     }
     store = uid("prd.example")
-    assert texts["N"] == [notebook_text(9)]
+    assert texts["N"] == [notebook_text(9, "prd")]
     assert texts["M"] == [model_text("prd.example", store)]
     assert texts["F"] == [dataflow_text(SHARED, store)]
     assert texts["P"] == [copy_text(PRD, store)]

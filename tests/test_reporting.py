@@ -108,6 +108,16 @@ def test_unreadable_templates_and_unused_settings_are_listed(spark, landing, out
     assert rows_of(unmatched, "parameter_name") == [("Lost",), ("Unused",)]
 
 
+def test_a_flood_of_settings_for_one_file_is_applied_in_order(spark, landing):
+    path = "src/P.DataPipeline"
+    text = "#{7_source_database}# #{19999_source_database}#"
+    landing.add("repo_files", [repo_file(f"{path}/pipeline-content.json", text)])
+    settings = (parameter(path, n, f"{n % 20_000}_source_database", str(n)) for n in range(100_000))
+    landing.add("parameter_values", settings)
+    rendered = templates.copy_activity_from_placeholders(spark, landing.root)
+    assert rows_of(rendered, "replaced", "new_text") == [(2, "80007 99999")]
+
+
 def test_unparsable_definitions_are_listed(spark, landing, output):
     landing.add("catalog_items", [item("p", "DataPipeline", "P"), item("q", "DataPipeline", "Q")])
     texts = {"p": "<<<<<<< ours", "q": "{}"}
