@@ -19,6 +19,7 @@ from estatebook.sources.scratch import materialize, materialize_and_test
 
 REQUEST = ("dataset", "request_id")
 
+# The columns of an entry, from a page whose ``entries`` are exploded as ``(place, entry)``.
 ENTRY_COLUMNS = (
     "request_id",
     "first_pos + place AS list_pos",

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.definitions.unpack import current_fetches, only_files
+from estatebook.catalog.items import distinct_items
+from estatebook.definitions.unpack import only_files, with_current_files
 from estatebook.functions import json, paths
 from estatebook.functions.encoding import utf8_text
 from estatebook.functions.evaluation import let, once
@@ -101,13 +102,14 @@ def deployed_extracts(
 
         return [let(utf8_text(content), extract).alias("found")]
 
-    fetches = current_fetches(only_files(definitions, [MAIN_FILES[t] for t in extractors]), keep)
-    typed = items.where(F.col("item_type").isin(*extractors))
+    def is_own(file: Column) -> Column:
+        return (file["verdict"] == "written") & (file["file_path"] == main_file_path())
+
+    typed = distinct_items(items.where(F.col("item_type").isin(*extractors)))
+    definitions = only_files(definitions, [MAIN_FILES[item_type] for item_type in extractors])
     return (
-        typed.select("item_id", "workspace_id", "item_type")
-        .dropDuplicates(["item_id"])
-        .join(fetches.select("item_id", F.inline("files")), "item_id")
-        .where((F.col("verdict") == "written") & (F.col("file_path") == main_file_path()))
+        with_current_files(typed, definitions, keep)
+        .select("item_id", "workspace_id", "item_type", F.inline(F.filter("files", is_own)))
         .withColumn("problem", F.when(F.isnull("found"), "unparsable"))
         .drop("file_no", "verdict")
     )

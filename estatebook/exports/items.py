@@ -23,14 +23,14 @@ from estatebook.sources.scratch import materialize
 
 
 def fetch_for_export(placed: DataFrame, definitions: DataFrame, keep: unpack.Keep) -> DataFrame:
-    """Add to placed items their current ``files``, and a ``problem`` if they cannot be exported."""
+    """Each placed item once, with its current ``files`` and any ``problem`` in exporting it."""
     problem = (
         F.when(F.isnull("item_path"), "unnamed")
         .when(~paths.is_safe(F.col("item_path")), "unsafe_name")
         .when(F.isnull("fetched_at"), "no_definition")
         .when(F.zeroifnull(F.array_size("files")) == 0, "empty_definition")
     )
-    items = placed.select("item_id", "workspace_id", "item_type", "list_pos", "item_path")
+    items = distinct_items(placed.select(*ITEM_FOLDER, "item_type", *LIST_ORDER))
     return unpack.with_current_files(items, definitions, keep).withColumn("problem", problem)
 
 
@@ -81,8 +81,7 @@ def export_all_items(
     """
     estate, item_type = Estate(spark, source), F.col("item_type")
     wanted = item_type != item_types.ENDPOINT if types is None else item_type.isin(list(types))
-    items = distinct_items(estate.catalog_items.where(wanted))
-    placed = place_items(items, folder_tree(estate.folders))
+    placed = place_items(estate.catalog_items.where(wanted), folder_tree(estate.folders))
     fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_bytes)
     files = _publish(Output(spark, output), "exported_items", fetched, tree)
     return files.select(*FILE, "item_id", "size_bytes", "sha256")
@@ -163,7 +162,7 @@ def export_requested_items(
 def export_audit(spark: SparkSession, source: str) -> DataFrame:
     """Account for every catalog item after a full export: written, refused, lost or missing."""
     estate = Estate(spark, source)
-    placed = place_items(distinct_items(estate.catalog_items), folder_tree(estate.folders))
+    placed = place_items(estate.catalog_items, folder_tree(estate.folders))
     skipped = F.when(F.col("item_type") == item_types.ENDPOINT, "skipped_type")
     fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_nothing)
     fetched = materialize(fetched.withColumn("problem", F.coalesce(skipped, "problem")))

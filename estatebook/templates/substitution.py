@@ -1,7 +1,8 @@
 """Rewriting a text step by step, as expressions over arrays of named values.
 
-A *setting* is a struct ``(name, value, type)``. A *rewrite* is a struct of the resulting ``text``
-and the names of the steps that were ``applied``. Later steps see the results of earlier ones.
+A *setting* is a struct with a ``name``, a ``value`` and a ``type``. A *rewrite* is a struct of the
+resulting ``text`` and the names of the settings that were ``applied``. Later steps see the results
+of earlier ones.
 """
 
 from collections.abc import Callable
