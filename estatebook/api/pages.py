@@ -15,7 +15,7 @@ from estatebook.functions import json
 from estatebook.operators.joins import lookup
 from estatebook.operators.nesting import flatten
 from estatebook.operators.ranking import first_per_key, last_per_key
-from estatebook.sources.scratch import materialize, materialize_and_test
+from estatebook.sources.scratch import materialize_and_test
 
 REQUEST = ("dataset", "request_id")
 
@@ -73,7 +73,7 @@ def chain_pages(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> Dat
     chained = _chain_within_blocks(pages, pages_per_block)
     if pages.where(f"call_no >= {pages_per_block}").isEmpty():
         return chained
-    return _chain_blocks(materialize(chained), pages_per_block)
+    return _chain_blocks(chained, pages_per_block)
 
 
 def read_pages(responses: DataFrame, dataset: str, fields: EntryFields) -> DataFrame:

@@ -1,6 +1,5 @@
 """Layers and components of a graph given as ``(source, target)`` edges."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,25 @@ from pyspark.sql import functions as F
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize, materialize_and_test
 
-_LAYERS_PER_PASS = 6
+_LAYERS_PER_PASS = 8
+
+
+def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes as ``(node, name, inward, outward)``, and the edges between their numbers.
+
+    An algorithm that shuffles every node many times is several times cheaper on eight bytes than
+    on a UUID. The nodes are stored, which fixes their numbers. ``edges`` is read twice.
+    """
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (name, inward, outward)")
+        .groupBy("name")
+        .agg(F.sum("inward").alias("inward"), F.sum("outward").alias("outward"))
+        .selectExpr("monotonically_increasing_id() AS node", "*")
+    )
+    for end in ("source", "target"):
+        numbers = nodes.selectExpr("name", f"node AS {end}")
+        edges = lookup(edges.withColumnRenamed(end, "name"), numbers, "name").drop("name")
+    return nodes, edges
 
 
 def layers(edges: DataFrame) -> DataFrame:
@@ -19,23 +36,23 @@ def layers(edges: DataFrame) -> DataFrame:
     its highest source. A node that a step does not lift is settled and leaves the later passes;
     once a step settles none, all that is left is fed by a loop.
     """
-    steps = edges.selectExpr(
-        "stack(3, source, target, 1, source, source, 0, target, target, 0) AS (node, target, rise)"
-    )
-    steps = materialize(steps.distinct())
-    rising, settled = steps.where("rise = 0").selectExpr("node", "0 AS layer"), []
+    nodes, edges = number_nodes(edges)
+    rising = nodes.where("inward > 0").selectExpr("node", "1 AS layer")
+    settled = nodes.where("inward = 0").selectExpr("node", "0 AS layer")
+    steps = edges.selectExpr("source AS node", "target", "1 AS rise")
+    steps = steps.union(nodes.selectExpr("node", "node", "0"))
     target, highest = F.expr("target AS node"), F.expr("max(layer + rise) AS layer")
-    for top in count(_LAYERS_PER_PASS, _LAYERS_PER_PASS):
+    for top in count(1 + _LAYERS_PER_PASS, _LAYERS_PER_PASS):
+        steps = materialize(lookup(steps, rising, "node", "left_semi"))
         for _ in range(_LAYERS_PER_PASS):
             rising = lookup(steps, rising, "node", "inner").groupBy(target).agg(highest)
         lifted, (any_rising, any_just_settled) = materialize_and_test(
             rising, f"layer = {top}", f"layer = {top - 1}"
         )
-        settled.append(lifted.where(f"layer < {top}"))
+        settled = settled.union(lifted.where(f"layer < {top}"))
         rising = lifted.where(f"layer = {top}")
         if not (any_rising and any_just_settled):
-            return reduce(DataFrame.union, [*settled, rising.selectExpr("node", "NULL")])
-        steps = materialize(lookup(steps, rising, "node", "left_semi"))
+            return lookup(nodes, settled, "node").selectExpr("name AS node", "layer")
 
 
 def components(edges: DataFrame) -> DataFrame:

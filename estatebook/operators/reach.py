@@ -7,11 +7,13 @@ behind those hubs is listed and summed up once per profile. Each node then corre
 totals for the few nodes that it visited itself.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatebook.operators.graph import number_nodes
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize, materialize_and_test
 
@@ -29,38 +31,25 @@ def reach_summary(edges: DataFrame, labels: DataFrame, hub_traffic: int = HUB_TR
 
     ``labels`` has at most one row ``(node, marked, group)`` per node. The result has the columns
     ``origin``, ``nodes``, ``marked_nodes``, ``groups`` (distinct and not null) and ``max_hops``
-    (the largest of the shortest distances). ``hub_traffic`` affects only the cost. Both inputs are
-    read several times.
+    (the largest of the shortest distances). ``hub_traffic`` affects only the cost.
     """
-    sources, (any_hub,) = materialize_and_test(_sources(edges, hub_traffic), "is_hub")
+    nodes, edges = number_nodes(edges)
+    is_hub = f"double(inward) * greatest(outward, {_ASSUMED_REACH}) >= {hub_traffic} AS is_hub"
+    sources = nodes.where("outward > 0").selectExpr("node AS source", is_hub)
+    edges, (any_hub,) = materialize_and_test(lookup(edges.distinct(), sources, "source"), "is_hub")
+    labels = nodes.join(labels.withColumnRenamed("node", "name"), "name").select(*labels.columns)
+
     visits = _walk(edges, sources)
+    whole_walks, summaries = visits.where("hops > 0"), []
     if any_hub:
+        labels = materialize(labels)
         own, shared = _split_at_hubs(visits, sources.where("is_hub"), labels)
-        return _counts(own, shared).join(_farthest(own, shared), "origin")
-
-    reached = F.col("hops") > 0
-    return (
-        lookup(visits, labels, "node")
-        .groupBy("origin")
-        .agg(
-            F.count_if(reached).alias("nodes"),
-            F.count_if(reached & F.col("marked")).alias("marked_nodes"),
-            F.count_distinct(F.when(reached, F.col("group"))).alias("groups"),
-            F.max("hops").alias("max_hops"),
-        )
-    )
-
-
-def _sources(edges: DataFrame, hub_traffic: int) -> DataFrame:
-    """``(source, is_hub)`` for every node that an edge starts at."""
-    degrees = (
-        edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (source, inward, outward)")
-        .groupBy("source")
-        .agg(F.sum("inward").alias("inward"), F.sum("outward").alias("outward"))
-    )
-    return degrees.where("outward > 0").selectExpr(
-        "source", f"double(inward) * greatest(outward, {_ASSUMED_REACH}) >= {hub_traffic} AS is_hub"
-    )
+        whole_walks = lookup(whole_walks, own.where("hops = 0"), "origin", "left_anti")
+        summaries.append(_counts(own, shared).join(_farthest(own, shared), "origin"))
+    summaries.append(_plain_summary(lookup(whole_walks, labels, "node")))
+    summary = reduce(DataFrame.unionByName, summaries)
+    named = lookup(summary, nodes.selectExpr("node AS origin", "name"), "origin")
+    return named.selectExpr("name AS origin", "nodes", "marked_nodes", "groups", "max_hops")
 
 
 def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -69,16 +58,16 @@ def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Who may take an edge is part of the join key. As a mere condition, it would be tested on the
     very pairs that are to be avoided.
     """
-    steps = lookup(edges.distinct(), sources, "source").selectExpr(
+    steps = edges.selectExpr(
         "source AS node", "target", "explode(IF(is_hub, array(true), array(true, false))) AS walker"
     )
-    steps = materialize(steps)
-    frontier = visited = sources.selectExpr(
-        "source AS origin", "source AS node", "is_hub AS from_hub", "0 AS hops"
-    )
+    visit = ("origin", "node", "from_hub", "hops")
+    frontier = edges.selectExpr("source", "target", "is_hub", "1").toDF(*visit)
+    frontier = frontier.where("origin != node")
+    visited = frontier.union(sources.selectExpr("source", "source", "is_hub", "0"))
     stay_and_go = F.expr("stack(2, node, hops, target, hops + 1) AS (node, hops)")
     shortest = F.expr("min(hops) AS hops")
-    for first in count(0, _HOPS_PER_PASS):
+    for first in count(1, _HOPS_PER_PASS):
         last = first + _HOPS_PER_PASS
         for hops in range(first, last):
             walkers = frontier.selectExpr("*", f"IF(hops = {hops}, from_hub, NULL) AS walker")
@@ -89,17 +78,27 @@ def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 .groupBy("origin", "node", "from_hub")
                 .agg(shortest)
             )
-        fresh = frontier.join(visited, ["origin", "node"], "left_anti")
+        fresh = lookup(frontier, visited, ["origin", "node"], "left_anti")
         fresh, (unfinished,) = materialize_and_test(fresh, f"hops = {last}")
         visited, frontier = visited.union(fresh), fresh.where(f"hops = {last}")
         if not unfinished:
             return visited
 
 
+def _plain_summary(reached: DataFrame) -> DataFrame:
+    """The summary of walks that went to their end."""
+    return reached.groupBy("origin").agg(
+        F.count("*").alias("nodes"),
+        F.count_if("marked").alias("marked_nodes"),
+        F.count_distinct("group").alias("groups"),
+        F.max("hops").alias("max_hops"),
+    )
+
+
 def _split_at_hubs(
     visits: DataFrame, hubs: DataFrame, labels: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The labelled nodes that each origin visited itself, and those that each profile shares."""
+    """For the walks that stopped at a hub: the nodes they visited, and those of their profiles."""
     hubs = hubs.selectExpr("source AS node")
     gates = lookup(visits.where("NOT from_hub"), hubs, "node", "left_semi")
     signature = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("node", "hops")))), 256)
@@ -114,10 +113,7 @@ def _split_at_hubs(
     )
     shared = materialize(lookup(shared, labels, "node"))
 
-    # An origin that meets no hub gets a profile of its own, which shares nothing.
-    own = lookup(visits, profiles, "origin").selectExpr(
-        "origin", "node", "hops", "coalesce(profile, 'only ' || origin) AS profile"
-    )
+    own = lookup(visits.drop("from_hub"), profiles, "origin", "inner")
     own = lookup(own, shared.select("profile", "node", "shared_hops"), ["profile", "node"])
     return materialize(lookup(own, labels, "node")), shared
 

@@ -31,6 +31,9 @@ TRIGGERS = ("Scheduled", "OnDemand", "ViaApi")
 _HOURS = 24
 _EFFECTS = _HOURS + 1 + len(TRIGGERS)
 
+# Refreshes whose levels are this close are alike for the regression.
+_LEVEL_BAND = 0.25
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -50,17 +53,16 @@ class Forecast:
 
     def train(self, history: DataFrame) -> DataFrame:
         """The predictor learned from refreshes that have a ``label``."""
-        cells = history.groupBy("workspace_id", "model_id", *_effect_numbers()).agg(
-            F.count("*").alias("refreshes"), F.sum("label").alias("value")
-        )
-        cells, (any_history,) = materialize_and_test(cells, "true")
         terms = F.expr("stack(3, 'tenant', '', 'workspace_id', workspace_id, 'model_id', model_id)")
-        levels = materialize(
-            cells.select(terms.alias("term", "key"), "refreshes", "value")
+        levels = (
+            history.groupBy("workspace_id", "model_id")
+            .agg(F.count("*").alias("refreshes"), F.sum("label").alias("value"))
+            .select(terms.alias("term", "key"), "refreshes", "value")
             .groupBy("term", "key")
             .agg(F.sum("refreshes").alias("refreshes"), F.sum("value").alias("value"))
         )
-        effects = self._fit_effects(cells, levels) if any_history else [0.0] * _EFFECTS
+        levels, (any_history,) = materialize_and_test(levels, "refreshes > 0")
+        effects = self._fit_effects(history, levels) if any_history else [0.0] * _EFFECTS
         numbered = history.sparkSession.range(1).select(F.posexplode(F.lit(effects)))
         return levels.union(numbered.selectExpr("'effect'", "string(pos)", "NULL", "col"))
 
@@ -77,16 +79,21 @@ class Forecast:
             .select(*refreshes.columns, prediction.alias("prediction"))
         )
 
-    def _fit_effects(self, cells: DataFrame, levels: DataFrame) -> list[float]:
+    def _fit_effects(self, history: DataFrame, levels: DataFrame) -> list[float]:
+        """Fit on groups of alike refreshes, whose number does not grow with the history."""
         one_hot = F.transform(
             F.sequence(F.lit(0), F.lit(_EFFECTS - 1)),
             lambda number: number.isin(F.col("hour"), F.col("trigger")).cast("double"),
         )
-        examples = self._with_level(cells, levels).select(
-            array_to_vector(one_hot).alias("features"),
-            F.expr("value / refreshes AS label"),
-            "refreshes",
-            "level",
+        examples = (
+            self._with_level(history, levels)
+            .groupBy(*_effect_numbers(), F.floor(F.col("level") / _LEVEL_BAND).alias("band"))
+            .agg(
+                F.count("*").alias("refreshes"),
+                F.avg("label").alias("label"),
+                F.avg("level").alias("level"),
+            )
+            .withColumn("features", array_to_vector(one_hot))
         )
         regression = GeneralizedLinearRegression(
             family=self.family,
