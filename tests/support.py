@@ -28,7 +28,10 @@ class Landing:
         folder = Path(self.root, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         name = f"{len(list(folder.iterdir())):04}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), folder / name)
+        # A running stream must not see the file before it is whole.
+        hidden = folder / f".{name}"
+        pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), hidden)
+        hidden.rename(folder / name)
 
 
 @cache

@@ -1,10 +1,17 @@
 """Properties of physical plans that decide whether a job holds up on large tables."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from estatebook import api, catalog, definitions, plans, refreshes, templates
+from estatebook.api import json_cells
+from estatebook.functions import json_edit
+from estatebook.operators import chains
+from estatebook.sources import tree
 from tests.support import executed_plan
 
 
@@ -50,3 +57,16 @@ def test_a_scalar_is_not_joined_to_every_row(spark, source):
     plan = executed_plan(refreshes.stale_model_tables(spark, source))
     assert "Subquery" in plan
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    task_code = [
+        json_cells.explode_cells,
+        json_edit._edit_batch,
+        chains._follow_in_blocks,
+        tree._list_directories,
+        tree._read_files,
+        tree._write_files,
+    ]
+    load = "import pickle, sys; sys.modules['estatebook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task_code), check=True)

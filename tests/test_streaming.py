@@ -1,6 +1,9 @@
 """Streams give the batch answer whatever the batches are, and survive being stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +11,7 @@ import pytest
 from estatebook import Output, streaming
 from estatebook.specification import sql_for
 from estatebook.streaming.tables import BatchTable
-from tests.support import assert_same_rows, fetch, part, rows_of
+from tests.support import assert_same_rows, call, fetch, part, rows_of
 
 # The table that each stream reads.
 STREAMS = {
@@ -74,3 +77,24 @@ def test_refused_files_are_quarantined_once(spark, landing, output):
     assert rows_of(stored, "file_path") == [("in",)]
     refused = BatchTable.open(Output(spark, output), "refused_files").read()
     assert rows_of(refused, "file_path", "verdict") == [("../out", "unsafe_path")]
+
+
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, landing, output):
+    def wait_until(condition):
+        deadline = time.monotonic() + 300
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        job = partial(streaming.stream_request_redaction, interval="1 second")
+        result = pool.submit(job, spark, landing.root, output)
+        wait_until(lambda: spark.streams.active or result.done())
+        (query,) = spark.streams.active
+        try:
+            for request_id in "ab":
+                landing.add("api_responses", [call("any", request_id, 0, "", headers=[("k", "v")])])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(result.result(), "request_id") == [("a",), ("b",)]
