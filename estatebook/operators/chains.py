@@ -7,7 +7,6 @@ to pointer jumping, where every pass makes the known stretch of a chain three ti
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize_and_test
+from estatebook.sources.scratch import materialize, materialize_and_test
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,29 +48,34 @@ def follow_chains(nodes: DataFrame, home: str) -> DataFrame:
     nodes = nodes.withColumns(keys).hint("rebalance", home)
     shape = ["array(trail) AS trail" if name == "trail" else name for name in nodes.columns]
     schema = nodes.selectExpr(*shape, "1L AS length").schema.toNullable()
-    followed = nodes.mapInArrow(_follow_in_blocks, schema)
-    followed, (going_on,) = materialize_and_test(followed, "next IS NOT NULL")
+    followed = materialize(nodes.mapInArrow(_follow_in_blocks, schema))
 
+    loose_ends = followed.where("next IS NOT NULL").selectExpr("next AS node").distinct()
+    if not lookup(followed, loose_ends, "node", "left_semi").isEmpty():
+        followed = _jump_between_blocks(followed)
+    return followed.drop("node", "next")
+
+
+def _jump_between_blocks(followed: DataFrame) -> DataFrame:
     changing = [name for name in _EXTENDED if name in followed.columns]
     extended = [f"{_EXTENDED.get(name, name)} AS {name}" for name in followed.columns]
-    finished, unfinished = [followed.where("next IS NULL")], followed.where("next IS NOT NULL")
-    while going_on:
-        known = reduce(DataFrame.union, finished, unfinished)
-        stretches = known.selectExpr("node AS next", f"struct({', '.join(changing)}) AS ahead")
+    finished, unfinished = followed.where("next IS NULL"), followed.where("next IS NOT NULL")
+    while True:
+        stretches = finished.union(unfinished).selectExpr(
+            "node AS next", f"struct({', '.join(changing)}) AS ahead"
+        )
         for _ in range(_JUMPS_PER_PASS):
             unfinished = lookup(unfinished, stretches, "next")
             unfinished = unfinished.selectExpr(*extended, "next IS NOT NULL AS was_open")
-        followed, (any_open, any_just_ended) = materialize_and_test(
+        jumped, (any_open, any_just_ended) = materialize_and_test(
             unfinished, "next IS NOT NULL", "was_open AND next IS NULL"
         )
-        followed = followed.drop("was_open")
-        finished.append(followed.where("next IS NULL"))
-        unfinished = followed.where("next IS NOT NULL") if any_open else followed.limit(0)
-        # Distances to the end have no gaps: if the last jump ended no chain, no later one will.
-        going_on = any_open and any_just_ended
-
-    ended, looping = reduce(DataFrame.union, finished), unfinished.drop(*changing)
-    return ended.unionByName(looping, allowMissingColumns=True).drop("node", "next")
+        jumped = jumped.drop("was_open")
+        finished = finished.union(jumped.where("next IS NULL"))
+        unfinished = jumped.where("next IS NOT NULL")
+        # Distances to the end have no gaps: if the last jump ended no chain, the rest are loops.
+        if not (any_open and any_just_ended):
+            return finished.unionByName(unfinished.drop(*changing), allowMissingColumns=True)
 
 
 def _follow_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
