@@ -56,9 +56,68 @@ def lay_out(fetched: DataFrame) -> DataFrame:
     return last_per_key(files, [*FILE, "apart"], LIST_ORDER).drop("apart", "list_pos")
 
 
-def _publish(out: Output, table: str, fetched: DataFrame, tree: str | None) -> DataFrame:
-    files = lay_out(fetched).select("*", *fingerprint(F.col("file_bytes")))
-    return publish_files(out, table, files, tree).where("problem IS NULL")
+def folder_totals(placed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per item folder with a safe path, how many items share it and what was written into it."""
+    folders = placed.where(paths.is_safe(F.col("item_path"))).select(*ITEM_FOLDER)
+    return (
+        folders.unionByName(files.select(*ITEM_FOLDER, "size_bytes"), allowMissingColumns=True)
+        .groupBy(*ITEM_FOLDER)
+        .agg(
+            F.count_if(F.isnull("size_bytes")).alias("item_count"),
+            F.count("size_bytes").alias("file_count"),
+            F.zeroifnull(F.sum("size_bytes")).alias("total_bytes"),
+        )
+    )
+
+
+def locate_requests(resolved: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each resolved reference with the placed ``item`` that it means, null without one."""
+    item = F.struct(*ITEM_FOLDER, "item_type", *LIST_ORDER).alias("item")
+    known = placed.select("workspace_id", F.col("item_id").alias("resolved_id"), item)
+    return lookup(resolved, known, ["workspace_id", "resolved_id"]).selectExpr(
+        "reference_id",
+        "workspace_id IS NULL OR resolved_id IS NULL AS unresolved",
+        "IF(kind IN ('item', item.item_type), item, NULL) AS item",
+    )
+
+
+def request_outcomes(requests: DataFrame, fetched: DataFrame) -> DataFrame:
+    """What became of each of the `locate_requests`, given its item as fetched for the export."""
+    totals = fetched.where("problem IS NULL").select(
+        "item_id",
+        _count_files("written").alias("file_count"),
+        unpack.total(F.transform("files.file_bytes", F.octet_length)).alias("total_bytes"),
+    )
+    outcome = (
+        F.when(F.col("unresolved"), "unresolved")
+        .when(F.isnull("item_id"), "not_found")
+        .when(~paths.is_safe(F.col("item_path")), "refused")
+        .when(F.col("file_count") == 0, "no_files")
+        .otherwise("exported")
+    )
+    return (
+        lookup(requests.select("reference_id", "unresolved", "item.*"), totals, "item_id")
+        .fillna(0, ["file_count", "total_bytes"])
+        .withColumn("outcome", outcome)
+        .select("reference_id", "outcome", "item_id", "item_path", "file_count", "total_bytes")
+    )
+
+
+def audit(fetched: DataFrame) -> DataFrame:
+    """Per fetched item, how many of its files an export writes, loses to others and refuses."""
+    won = lay_out(fetched).where("problem IS NULL").groupBy("item_id").count()
+    written = F.zeroifnull("count")
+    lost, refused = _count_files("written") - written, _count_files(*unpack.REFUSED)
+    outcome = F.coalesce("problem", F.when(lost + refused > 0, "incomplete").otherwise("exported"))
+    return fetched.join(won, "item_id", "left").select(
+        "item_id",
+        "workspace_id",
+        "item_type",
+        outcome.alias("outcome"),
+        written.alias("files_written"),
+        lost.alias("files_lost"),
+        refused.alias("files_refused"),
+    )
 
 
 def _count_files(*verdicts: str) -> Column:
@@ -67,6 +126,17 @@ def _count_files(*verdicts: str) -> Column:
     return F.when(F.isnull("problem"), F.size(matching)).otherwise(0).cast("long")
 
 
+def _fetch_some(placed: DataFrame, definitions: DataFrame) -> DataFrame:
+    """`fetch_for_export` without decoding the definitions of any other item."""
+    wanted = lookup(definitions, placed, "item_id", "left_semi")
+    return fetch_for_export(placed, wanted, unpack.keep_bytes)
+
+
+def _publish(out: Output, table: str, fetched: DataFrame, tree: str | None) -> DataFrame:
+    files = lay_out(fetched).select("*", *fingerprint(F.col("file_bytes")))
+    return publish_files(out, table, files, tree).where("problem IS NULL")
+
+
 def export_all_items(
     spark: SparkSession,
     source: str,
@@ -97,20 +167,9 @@ def export_semantic_models(
     estate = Estate(spark, source)
     models = authored_models(estate.catalog_items)
     placed = materialize(place_items(models, folder_tree(estate.folders)))
-    definitions = lookup(estate.item_definitions, placed, "item_id", "left_semi")
-    fetched = fetch_for_export(placed, definitions, unpack.keep_bytes)
+    fetched = _fetch_some(placed, estate.item_definitions)
     files = _publish(Output(spark, output), "exported_models", fetched, tree)
-
-    folders = placed.where(paths.is_safe(F.col("item_path"))).select(*ITEM_FOLDER)
-    return (
-        folders.unionByName(files.select(*ITEM_FOLDER, "size_bytes"), allowMissingColumns=True)
-        .groupBy(*ITEM_FOLDER)
-        .agg(
-            F.count_if(F.isnull("size_bytes")).alias("model_count"),
-            F.count("size_bytes").alias("file_count"),
-            F.zeroifnull(F.sum("size_bytes")).alias("total_bytes"),
-        )
-    )
+    return folder_totals(placed, files).withColumnRenamed("item_count", "model_count")
 
 
 def export_requested_items(
@@ -120,43 +179,17 @@ def export_requested_items(
 
     Publishes ``requested_items`` with each item's files once, however often it was asked for.
     """
-    estate, key = Estate(spark, source), ["workspace_id", "item_id"]
+    estate = Estate(spark, source)
+    items, folders = estate.catalog_items, estate.folders
     references = estate.name_references.where("kind != 'folder'")
-    requests = resolve_in_workspaces(
-        references, estate.workspaces, estate.catalog_items, estate.folders.limit(0)
-    ).selectExpr("reference_id", "kind", "workspace_id", "resolved_id AS item_id")
-    placed = place_items(distinct_items(estate.catalog_items), folder_tree(estate.folders))
-    found = F.isnotnull("item_type") & F.expr("kind IN ('item', item_type)")
-    located = placed.select(*key, "item_type", "list_pos", "item_path")
-    requests = materialize(lookup(requests, located, key).withColumn("found", found))
-
-    wanted = requests.where("found").select(*located.columns).distinct()
-    definitions = lookup(estate.item_definitions, wanted, "item_id", "left_semi")
-    fetched = materialize(fetch_for_export(wanted, definitions, unpack.keep_bytes))
-    _publish(Output(spark, output), "requested_items", fetched, tree)
+    resolved = resolve_in_workspaces(references, estate.workspaces, items, folders)
+    placed = place_items(distinct_items(items), folder_tree(folders))
+    requests = materialize(locate_requests(resolved, placed))
 
-    totals = fetched.where("problem IS NULL").select(
-        "item_id",
-        _count_files("written").alias("file_count"),
-        unpack.total(F.transform("files.file_bytes", F.octet_length)).alias("total_bytes"),
-    )
-    outcome = (
-        F.when(F.col("unresolved"), "unresolved")
-        .when(F.isnull("item_id"), "not_found")
-        .when(~paths.is_safe(F.col("item_path")), "refused")
-        .when(F.col("file_count") == 0, "no_files")
-        .otherwise("exported")
-    )
-    answers = requests.selectExpr(
-        "reference_id",
-        "workspace_id IS NULL OR item_id IS NULL AS unresolved",
-        "IF(found, item_id, NULL) AS item_id",
-        "IF(found, item_path, NULL) AS item_path",
-    )
-    answers = lookup(answers, totals, "item_id").fillna(0, ["file_count", "total_bytes"])
-    return answers.withColumn("outcome", outcome).select(
-        "reference_id", "outcome", "item_id", "item_path", "file_count", "total_bytes"
-    )
+    wanted = requests.where("item IS NOT NULL").select("item.*").distinct()
+    fetched = materialize(_fetch_some(wanted, estate.item_definitions))
+    _publish(Output(spark, output), "requested_items", fetched, tree)
+    return request_outcomes(requests, fetched)
 
 
 def export_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -165,18 +198,4 @@ def export_audit(spark: SparkSession, source: str) -> DataFrame:
     placed = place_items(estate.catalog_items, folder_tree(estate.folders))
     skipped = F.when(F.col("item_type") == item_types.ENDPOINT, "skipped_type")
     fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_nothing)
-    fetched = materialize(fetched.withColumn("problem", F.coalesce(skipped, "problem")))
-
-    won = lay_out(fetched).where("problem IS NULL").groupBy("item_id").count()
-    written = F.zeroifnull("count")
-    lost, refused = _count_files("written") - written, _count_files(*unpack.REFUSED)
-    outcome = F.coalesce("problem", F.when(lost + refused > 0, "incomplete").otherwise("exported"))
-    return fetched.join(won, "item_id", "left").select(
-        "item_id",
-        "workspace_id",
-        "item_type",
-        outcome.alias("outcome"),
-        written.alias("files_written"),
-        lost.alias("files_lost"),
-        refused.alias("files_refused"),
-    )
+    return audit(materialize(fetched.withColumn("problem", F.coalesce(skipped, "problem"))))

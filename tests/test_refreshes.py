@@ -39,12 +39,10 @@ def test_top_limits_each_model_or_means_all(top, spark, history_folder, history)
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, history_folder, history):
     workspaces = pd.read_parquet(f"{history_folder}/workspaces.parquet")
-    capacities, durations = dict(
-        zip(workspaces.workspace_id, workspaces.capacity_id)
-    ), defaultdict(list)
-    for row in history[
-        (history.refresh_status == "Completed") & (history.seconds >= 0)
-    ].itertuples():
+    capacities = dict(zip(workspaces.workspace_id, workspaces.capacity_id))
+    timed = history[(history.refresh_status == "Completed") & (history.seconds >= 0)]
+    durations = defaultdict(list)
+    for row in timed.itertuples():
         durations[capacities.get(row.workspace_id) or ""].append(round(row.seconds, 6))
 
     result = refreshes.refresh_duration_quantiles(spark, history_folder).collect()
@@ -76,9 +74,8 @@ def test_failure_risk_beats_each_models_past_share(spark, history_folder, histor
     ended = history[history.refresh_status.isin(["Completed", "Failed"])]
     past = ended[ended.start_time < CUTOFF].assign(failed=lambda d: d.refresh_status == "Failed")
     scored = refreshes.refresh_failure_risk(spark, history_folder, output).toPandas()
-    baseline = scored.model_id.map(
-        past.groupby("model_id").failed.mean()
-    ).fillna(past.failed.mean())
+    shares = past.groupby("model_id").failed.mean()
+    baseline = scored.model_id.map(shares).fillna(past.failed.mean())
 
     assert sorted(scored.refresh_id) == sorted(ended[ended.start_time >= CUTOFF].refresh_id)
     assert scored.risk.between(0, 1).all()

@@ -6,6 +6,7 @@ from estatebook import Estate, Output, catalog, definitions, exports, lineage, t
 from estatebook.templates.family import overlay
 from estatebook.templates.replacing import Rule
 from tests.support import (
+    at,
     fetch,
     flagged,
     folder,
@@ -62,6 +63,21 @@ def test_refused_files_and_missing_definitions_do_not_stop_an_export(spark, land
     ]
 
 
+def test_an_item_that_is_asked_for_twice_is_written_once(spark, landing, output):
+    asked = {"asked_at": at(0), "kind": "item", "scope_text": "Shop"}
+    texts = ["A.Report", "A.Report", "Gone.Report"]
+    references = [asked | {"reference_id": n, "reference_text": t} for n, t in enumerate(texts)]
+    landing.add("name_references", references)
+    landing.add("workspaces", [workspace("w", "Shop")])
+    landing.add("catalog_items", [item("a", "Report", "A"), item("b", "Report", "Not asked for")])
+    landing.add("item_definitions", [fetch("a", {"f": "x"}), fetch("b", {"f": "y"})])
+
+    answers = exports.export_requested_items(spark, landing.root, output)
+    assert rows_of(answers, "outcome") == [("exported",), ("exported",), ("unresolved",)]
+    stored = Output(spark, output).read("requested_items")
+    assert rows_of(stored, "file_path", "file_bytes") == [("A.Report/f", b"x")]
+
+
 def test_lakehouse_files_are_valid_json(spark, landing, output):
     shortcut = {"target_type": "OneLake", "target_workspace_id": "w", "target_item_id": "b"}
     linked = item("a", "Lakehouse", "A", shortcuts=[shortcut, None])

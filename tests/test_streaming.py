@@ -11,7 +11,7 @@ import pytest
 from estatebook import Output, streaming
 from estatebook.specification import sql_for
 from estatebook.streaming.tables import BatchTable
-from tests.support import assert_same_rows, call, fetch, part, rows_of
+from tests.support import assert_same_rows, at, call, fetch, part, rows_of
 
 # The table that each stream reads.
 STREAMS = {
@@ -79,6 +79,16 @@ def test_refused_files_are_quarantined_once(spark, landing, output):
     assert rows_of(refused, "file_path", "verdict") == [("../out", "unsafe_path")]
 
 
+def test_error_rates_can_close_old_hours(spark, landing, output):
+    for number, minute in enumerate([0, 600, 1, 590]):
+        landing.add("api_responses", [call("any", "r", number, "", minute)])
+        if number % 2:
+            rates = streaming.stream_api_error_rates(
+                spark, landing.root, output, forget_after="3 hours"
+            )
+    assert set(rows_of(rates, "hour_start", "calls")) == {(at(0), 1), (at(540), 1), (at(600), 1)}
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, landing, output):
     def wait_until(condition):
         deadline = time.monotonic() + 300
