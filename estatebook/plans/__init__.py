@@ -1,6 +1,7 @@
 """From checkouts to workspaces: deployment plans, releases and promotions."""
 
-from estatebook.plans.deploy import definition_drift, deploy_all_items, deploy_plan
+from estatebook.plans.deploy import deploy_all_items, deploy_plan
+from estatebook.plans.drift import definition_drift
 from estatebook.plans.environments import environment_libraries, environment_library_update
 from estatebook.plans.folders import deploy_folders
 from estatebook.plans.legacy_dataflows import deploy_legacy_dataflows

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from estatebook import item_types
 from estatebook.catalog.items import ITEM_NAME, first_of_each_name
-from estatebook.definitions import unpack
 from estatebook.definitions.checkouts import (
     ITEM_FOLDER,
     START_PATH,
@@ -17,9 +16,8 @@ from estatebook.definitions.checkouts import (
     item_files,
     packed_files,
 )
-from estatebook.definitions.comparison import differing_files, kind_of_change
 from estatebook.functions import json, paths
-from estatebook.functions.encoding import fingerprint, utf8_text
+from estatebook.functions.encoding import utf8_text
 from estatebook.functions.evaluation import let, once
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import numbered
@@ -28,17 +26,22 @@ from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 
 
-def local_items(files: DataFrame, start_path: str, *aggregates: Column) -> DataFrame:
-    """One row per item folder, with the ``display_name`` that its ``.platform`` file gives."""
+def stated_name() -> Column:
+    """The item's name if a row of `item_files` is a ``.platform`` file that states one."""
     name = let(
         json.parse(utf8_text(F.col("file_bytes"))),
         lambda platform: json.string_at(platform, "$.metadata.displayName"),
     )
+    return F.when(F.col("relative_path") == ".platform", name)
+
+
+def local_items(files: DataFrame, start_path: str = START_PATH) -> DataFrame:
+    """One row per item folder, with the ``display_name`` that its ``.platform`` file gives."""
     return (
         item_files(files, start_path)
-        .withColumn("stated_name", once(F.when(F.col("relative_path") == ".platform", name)))
+        .withColumn("stated_name", once(stated_name()))
         .groupBy(*ITEM_FOLDER, "item_type")
-        .agg(F.max("stated_name").alias("display_name"), *aggregates)
+        .agg(F.max("stated_name").alias("display_name"))
     )
 
 
@@ -81,33 +84,6 @@ def plan_deployment(
     )
 
 
-def drifted_files(files: DataFrame, items: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The files in which each item folder differs from the current definition of its item.
-
-    Both sides are reduced to digests as they are read, and meet as one row per item.
-    """
-    local_file = F.expr("struct(relative_path AS file_path, size_bytes, sha256)")
-    local = local_items(
-        files.select("*", *fingerprint(F.col("file_bytes"))),
-        START_PATH,
-        F.collect_list(F.when(is_packed(), local_file)).alias("local_files"),
-    )
-    remote = unpack.current_fetches(definitions, unpack.keep_fingerprint).select("item_id", "files")
-    differences = F.inline(differing_files(unpack.written("files"), F.col("local_files")))
-    return (
-        lookup(with_deployed_ids(local, items), remote, "item_id", "inner")
-        .select(*ITEM_FOLDER, "item_id", differences)
-        .select(
-            *ITEM_FOLDER,
-            F.col("file_path").alias("relative_path"),
-            "item_id",
-            kind_of_change("only_local", "only_remote").alias("drift"),
-            F.col("new_bytes").alias("local_bytes"),
-            F.col("old_bytes").alias("remote_bytes"),
-        )
-    )
-
-
 def deploy_plan(
     spark: SparkSession,
     source: str,
@@ -162,10 +138,3 @@ def deploy_all_items(
         "source_path",
         F.zeroifnull(F.array_size("definition_files")).alias("file_count"),
     )
-
-
-def definition_drift(spark: SparkSession, source: str, checkout: str | None = None) -> DataFrame:
-    """Show, file by file, where checkouts differ from what is deployed."""
-    estate = Estate(spark, source)
-    files = checkout_files(estate, checkout)
-    return drifted_files(files, estate.catalog_items, estate.item_definitions)
