@@ -1,6 +1,7 @@
 """From checkouts to workspaces: deployment plans, releases and promotions."""
 
 from estatebook.plans.deploy import deploy_all_items, deploy_plan
+from estatebook.plans.domains import domain_assignment_plan, subdomain_role_sync
 from estatebook.plans.drift import definition_drift
 from estatebook.plans.environments import environment_libraries, environment_library_update
 from estatebook.plans.folders import deploy_folders
@@ -16,10 +17,12 @@ __all__ = [
     "deploy_folders",
     "deploy_legacy_dataflows",
     "deploy_plan",
+    "domain_assignment_plan",
     "environment_libraries",
     "environment_library_update",
     "release_build",
     "stage_comparison",
     "stage_promotion",
+    "subdomain_role_sync",
     "workspace_role_sync",
 ]

@@ -12,7 +12,7 @@ def workspaces(dice):
             workspace_id,
             dice.pick("Shop", "shop") + dice.pick("-DEV", "-PRD"),
             capacity_id=dice.usually(OBJECTS["capacity"][0], DELETED, OBJECTS["tag"][0]),
-            domain_id=dice.choice(OBJECTS["domain"]),
+            domain_id=dice.pick(None, DELETED, *OBJECTS["domain"][:3]),
         )
 
 
@@ -35,13 +35,14 @@ def tenant_objects(dice):
 
 
 def role_assignments(dice):
-    for scope_id in WORKSPACES:
+    scopes = dict.fromkeys(WORKSPACES, "workspace") | dict.fromkeys(OBJECTS["domain"], "domain")
+    for scope_id, scope_kind in scopes.items():
         for principal_id in dice.sample([*OBJECTS["user"], DELETED], 4):
             yield {
                 "scope_id": scope_id,
-                "scope_kind": dice.usually("workspace", "domain"),
+                "scope_kind": dice.usually(scope_kind, "connection"),
                 "principal_id": principal_id,
-                "role_name": dice.pick("Admin", "Admin", "Viewer", "admin"),
+                "role_name": dice.pick("Admin", "Admin", "Contributor", "Viewer", "admin"),
                 "principal": {
                     "kind": dice.pick("User", "Group", "ServicePrincipal", "user", None),
                     "group_details": dice.pick(None, {"email": "team@made-up.example"}),
