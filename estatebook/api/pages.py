@@ -15,7 +15,7 @@ from estatebook.functions import json
 from estatebook.operators.joins import lookup
 from estatebook.operators.nesting import flatten
 from estatebook.operators.ranking import first_per_key, last_per_key
-from estatebook.sources.scratch import materialize_and_test
+from estatebook.sources.scratch import any_row, materialize
 
 REQUEST = ("dataset", "request_id")
 
@@ -71,16 +71,18 @@ def chain_pages(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> Dat
     many tasks; its blocks are then chained in turn through their last pages.
     """
     chained = _chain_within_blocks(pages, pages_per_block)
-    if pages.where(f"call_no >= {pages_per_block}").isEmpty():
-        return chained
-    return _chain_blocks(chained, pages_per_block)
+    if any_row(pages, f"call_no >= {pages_per_block}"):
+        return _chain_blocks(chained, pages_per_block)
+    return chained
 
 
 def read_pages(responses: DataFrame, dataset: str, fields: EntryFields) -> DataFrame:
     """The dataset's pages that are read, stored so that they can be used more than once."""
     pages = _chain_within_blocks(parse_pages(responses, [dataset], fields), PAGES_PER_BLOCK)
-    pages, (any_long_request,) = materialize_and_test(pages.where("is_read"), "block > 0")
-    return _chain_blocks(pages, PAGES_PER_BLOCK).where("is_read") if any_long_request else pages
+    pages = materialize(pages.where("is_read"))
+    if any_row(pages, "block > 0"):
+        return _chain_blocks(pages, PAGES_PER_BLOCK).where("is_read")
+    return pages
 
 
 def entries(pages: DataFrame, *page_columns: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize, materialize_and_test
+from estatebook.sources.scratch import any_row, materialize
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,14 +67,11 @@ def _jump_between_blocks(followed: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             unfinished = lookup(unfinished, stretches, "next")
             unfinished = unfinished.selectExpr(*extended, "next IS NOT NULL AS was_open")
-        jumped, (any_open, any_just_ended) = materialize_and_test(
-            unfinished, "next IS NOT NULL", "was_open AND next IS NULL"
-        )
-        jumped = jumped.drop("was_open")
-        finished = finished.union(jumped.where("next IS NULL"))
-        unfinished = jumped.where("next IS NOT NULL")
+        jumped = materialize(unfinished)
+        finished = finished.union(jumped.where("next IS NULL").drop("was_open"))
+        unfinished = jumped.where("next IS NOT NULL").drop("was_open")
         # Distances to the end have no gaps: if the last jump ended no chain, the rest are loops.
-        if not (any_open and any_just_ended):
+        if not any_row(jumped, "was_open AND next IS NULL") or unfinished.isEmpty():
             return finished.unionByName(unfinished.drop(*changing), allowMissingColumns=True)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize, materialize_and_test
+from estatebook.sources.scratch import any_row, materialize
 
 _LAYERS_PER_PASS = 8
 
@@ -46,12 +46,10 @@ def layers(edges: DataFrame) -> DataFrame:
         steps = materialize(lookup(steps, rising, "node", "left_semi"))
         for _ in range(_LAYERS_PER_PASS):
             rising = lookup(steps, rising, "node", "inner").groupBy(target).agg(highest)
-        lifted, (any_rising, any_just_settled) = materialize_and_test(
-            rising, f"layer = {top}", f"layer = {top - 1}"
-        )
+        lifted = materialize(rising)
         settled = settled.union(lifted.where(f"layer < {top}"))
         rising = lifted.where(f"layer = {top}")
-        if not (any_rising and any_just_settled):
+        if not any_row(lifted, f"layer = {top - 1}") or rising.isEmpty():
             return lookup(nodes, settled, "node").selectExpr("name AS node", "layer")
 
 
@@ -77,8 +75,8 @@ def components(edges: DataFrame) -> DataFrame:
             "smallest AS low",
             "moved OR low != smallest AS moved",
         )
-        edges = edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-        edges, (moving,) = materialize_and_test(edges, "moved")
+        edges = materialize(edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")))
+        moving = any_row(edges, "moved")
     return edges.selectExpr("high AS node", "low AS component")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatebook.operators.graph import number_nodes
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize, materialize_and_test
+from estatebook.sources.scratch import any_row, materialize
 
 # A node is a hub if walks would pass it this many times, going by its edges alone.
 HUB_TRAFFIC = 100_000
@@ -36,12 +36,12 @@ def reach_summary(edges: DataFrame, labels: DataFrame, hub_traffic: int = HUB_TR
     nodes, edges = number_nodes(edges)
     is_hub = f"double(inward) * greatest(outward, {_ASSUMED_REACH}) >= {hub_traffic} AS is_hub"
     sources = nodes.where("outward > 0").selectExpr("node AS source", is_hub)
-    edges, (any_hub,) = materialize_and_test(lookup(edges.distinct(), sources, "source"), "is_hub")
+    edges = materialize(lookup(edges.distinct(), sources, "source"))
     labels = nodes.join(labels.withColumnRenamed("node", "name"), "name").select(*labels.columns)
 
     visits = _walk(edges, sources)
     whole_walks, summaries = visits.where("hops > 0"), []
-    if any_hub:
+    if any_row(sources, "is_hub"):
         labels = materialize(labels)
         own, shared = _split_at_hubs(visits, sources.where("is_hub"), labels)
         whole_walks = lookup(whole_walks, own.where("hops = 0"), "origin", "left_anti")
@@ -78,10 +78,9 @@ def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 .groupBy("origin", "node", "from_hub")
                 .agg(shortest)
             )
-        fresh = lookup(frontier, visited, ["origin", "node"], "left_anti")
-        fresh, (unfinished,) = materialize_and_test(fresh, f"hops = {last}")
+        fresh = materialize(lookup(frontier, visited, ["origin", "node"], "left_anti"))
         visited, frontier = visited.union(fresh), fresh.where(f"hops = {last}")
-        if not unfinished:
+        if frontier.isEmpty():
             return visited
 
 

@@ -20,7 +20,7 @@ from estatebook.operators.joins import lookup
 from estatebook.refreshes.history import completed_seconds, current_refreshes, finished
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.sources.scratch import materialize, materialize_and_test
+from estatebook.sources.scratch import materialize
 
 # Refreshes that start before this are learned from; the others are scored.
 CUTOFF = "2025-03-22 00:00:00"
@@ -61,8 +61,8 @@ class Forecast:
             .groupBy("term", "key")
             .agg(F.sum("refreshes").alias("refreshes"), F.sum("value").alias("value"))
         )
-        levels, (any_history,) = materialize_and_test(levels, "refreshes > 0")
-        effects = self._fit_effects(history, levels) if any_history else [0.0] * _EFFECTS
+        levels = materialize(levels)
+        effects = [0.0] * _EFFECTS if levels.isEmpty() else self._fit_effects(history, levels)
         numbered = history.sparkSession.range(1).select(F.posexplode(F.lit(effects)))
         return levels.union(numbered.selectExpr("'effect'", "string(pos)", "NULL", "col"))
 

@@ -15,7 +15,7 @@ import re
 import uuid
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.sources import filesystem
@@ -48,7 +48,7 @@ class Output:
         """Write the table as Parquet and return it as stored, so that nothing is computed twice.
 
         Rows for which ``flag`` holds need someone's attention. The same pass sets them apart
-        in the partition ``flagged=true`` and counts them for a warning in the log.
+        in the partition ``flagged=true``, and a warning in the log points there.
         """
         if flag is not None:
             return self._publish_flagged(table, rows, flag).drop("flagged")
@@ -92,18 +92,13 @@ class Output:
         return folder
 
     def _publish_flagged(self, table: str, rows: DataFrame, flag: Column) -> DataFrame:
-        version, observation = self.next_version(table), Observation()
-        rows = rows.withColumn("flagged", flag.eqNullSafe(True))
-        counted = rows.observe(
-            observation, F.count("*").alias("rows"), F.count_if("flagged").alias("flagged")
-        )
-        committing_writer(counted).parquet(version, partitionBy="flagged")
-        counts = observation.get
-        if not counts["rows"]:
+        version, rows = self.next_version(table), rows.withColumn("flagged", flag.eqNullSafe(True))
+        committing_writer(rows).parquet(version, partitionBy="flagged")
+        if filesystem.exists(self.spark, f"{version}/flagged=true"):
+            logger.warning("Some rows need attention: %s/flagged=true", version)
+        elif not filesystem.exists(self.spark, f"{version}/flagged=false"):
             # A partitioned table without rows has no file that could tell a reader its columns.
             rows.drop("flagged").limit(0).write.parquet(f"{version}/flagged=false")
-        elif counts["flagged"]:
-            logger.warning("%d rows need attention: %s/flagged=true", counts["flagged"], version)
         return self.spark.read.schema(rows.schema).parquet(version)
 
     def _versions(self, table: str) -> list[int]:

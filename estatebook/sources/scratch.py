@@ -4,8 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from estatebook.sources import filesystem
 
@@ -35,13 +34,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_and_test(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[bool]]:
-    """`materialize`, and tell from the same pass whether any row meets each SQL condition."""
-    observation = Observation()
-    counts = [F.expr(f"count_if({test}) AS test_{n}") for n, test in enumerate(conditions)]
-    stored = materialize(rows.observe(observation, *counts))
-    found = observation.get
-    return stored, [found[f"test_{n}"] > 0 for n in range(len(conditions))]
+def any_row(stored: DataFrame, condition: str) -> bool:
+    """Whether a row meets the SQL condition. On a stored table, file statistics often suffice."""
+    return not stored.where(condition).isEmpty()
 
 
 def _scratch_folder(spark: SparkSession) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.functions import paths
-from estatebook.sources.scratch import materialize_and_test
+from estatebook.sources.scratch import any_row, materialize
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +40,8 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
         entries = directories.repartition(tasks, "path").mapInArrow(
             partial(_list_directories, root), "path string, is_directory boolean"
         )
-        entries, (deeper,) = materialize_and_test(entries, "is_directory")
+        entries = materialize(entries)
+        deeper = any_row(entries, "is_directory")
         directories = entries.where("is_directory").select("path")
         levels.append(entries.where("NOT is_directory").select("path"))
 

@@ -46,7 +46,9 @@ def mixed_into(tables, seed):
 
 def _roughened(dice, table, rows):
     nullable = _NULLABLE.get(table, "").split()
-    rows = [row | {name: None for name in nullable if dice.chance(0.01)} for row in rows]
+    # Copies of a row must stay equal, so values are lost before any row is repeated.
+    distinct = {repr(row): row for row in rows}.values()
+    rows = [row | {name: None for name in nullable if dice.chance(0.01)} for row in distinct]
     if table not in _NEVER_REPEATED:
         rows += dice.sample(rows, len(rows) // 10)
     dice.shuffle(rows)

@@ -52,14 +52,14 @@ def test_a_stopped_run_leaves_the_earlier_version_in_force(spark, output):
     assert rows_of(out.read("numbers")) == [(5,), (6,)]
 
 
-def test_flagged_rows_are_set_apart_and_counted(spark, output, caplog):
+def test_flagged_rows_are_set_apart_and_announced(spark, output, caplog):
     out, rows = Output(spark, output), spark.range(3).selectExpr(
         "id", "IF(id = 1, 'odd', NULL) problem"
     )
     assert rows_of(out.publish_valid("numbers", rows)) == [(0,), (2,)]
     quarantine = spark.read.parquet(f"{out.current_version('numbers')}/flagged=true")
     assert rows_of(quarantine) == [(1, "odd")]
-    assert "1 rows need attention" in caplog.text
+    assert f"need attention: {out.current_version('numbers')}/flagged=true" in caplog.text
 
     assert out.publish_valid("numbers", rows.where("id > 9")).isEmpty()
     assert out.read("numbers").columns == ["id", "problem", "flagged"]
