@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,16 +24,16 @@ from estatebook.sources.output import Output
 
 _PACKAGES = (api, catalog, definitions, templates, exports, plans, lineage, refreshes, streaming)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in _PACKAGES for name in package.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
+JOBS: Jobs = {name: getattr(package, name) for package in _PACKAGES for name in package.__all__}
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="estatebook", description="Run one job of the library.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -57,10 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job. Its result is published as the table ``result``, or shown without ``--output``."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options["output"]
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output = jobs[options.pop("job")], options["output"]
     if "output" not in inspect.signature(job).parameters:
         del options["output"]
 

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and folder that Spark's own readers and writers would assume."""
+    filesystem, path = _resolve(spark, str(location))
+    return filesystem.makeQualified(path).toString()
+
+
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, path = _resolve(spark, location)

@@ -1,8 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import os
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +11,19 @@ _scratch_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session can do without that setting. It then uses the folder that the environment
+    variable ``ESTATEBOOK_LOCAL_DIR`` names, or else its SQL warehouse.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return _local_folder()
+    local = os.environ.get("ESTATEBOOK_LOCAL_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    return local.rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,8 +50,3 @@ def _scratch_folder(spark: SparkSession) -> str:
         filesystem.make_temporary_folder(spark, folder)
         _scratch_folders[shared] = folder
     return _scratch_folders[shared]
-
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="estatebook-")
