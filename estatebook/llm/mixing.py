@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
 
 def leaf_quotas(supply: DataFrame, mixture: Mixture) -> DataFrame:
     """Add its ``quota`` of tokens to every leaf ``(path, supply)`` that has tokens and weight."""
-    supply, depths = materialize(supply), range(1, len(mixture.weights) + 1)
+    supply, depths = materialize(supply), range(1, len(mixture.levels) + 1)
     budget = mixture.share * F.sum("supply") if mixture.tokens is None else F.lit(mixture.tokens)
     nodes = supply.agg(F.array().cast("array<string>"), budget.cast("double"))
 
