@@ -1,7 +1,7 @@
 """The command line: ``python -m estatebook.llm <job> <source> [--output ...]``."""
 
 from estatebook.cli import main
-from estatebook.llm import jobs
+from estatebook.llm.jobs import JOBS
 
 if __name__ == "__main__":
-    main(jobs={name: getattr(jobs, name) for name in jobs.__all__})
+    main(jobs=JOBS)

@@ -16,7 +16,9 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     generator, where it would compute the struct again.
     """
     fields = F.inline(F.array(result))
-    return rows.drop(*rows.select(fields).columns).select("*", fields)
+    names = rows.select(fields).columns
+    replaced = [rows[name] for name in rows.columns if name.lower() in names]
+    return rows.select("*", fields).drop(*replaced)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -126,7 +126,8 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -
     first, beyond = _runs(hit)
     spans = zip(first, beyond - first, code_points[starts[first]], code_points[ends[beyond - 1]])
     item_ids = set(findings["item_ids"]).union(*{holders for _, (_, holders) in matches})
-    return findings | {"item_ids": sorted(item_ids), "spans": list(spans)}
+    spans = [dict(zip(_SPAN.names, span)) for span in spans]
+    return findings | {"item_ids": sorted(item_ids), "spans": spans}
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

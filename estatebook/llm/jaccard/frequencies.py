@@ -48,7 +48,7 @@ def ordered_sets(
     ``bundles`` is in rare-first order, and ``start`` is a bundle's position in the whole ordered
     set. ``typicality`` is higher the more frequent a document's shingles are on average.
     """
-    total, lowest, highest = described.select(F.sum("size"), F.min("doc_id"), F.max("doc_id")).first()
+    total, lowest, highest = described.selectExpr("sum(size)", "min(doc_id)", "max(doc_id)").first()
     count = _Count(
         width,
         threshold,

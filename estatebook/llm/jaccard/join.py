@@ -54,7 +54,7 @@ class JaccardJoin:
         return self._verify(candidates.all_candidates(postings, self._threshold)).where(_LINKED)
 
     def groups(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, and the smallest id that links reach, ``component_id``."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in reach."""
         groups = lookup(self._described, self.duplicates(), "doc_id")
         return groups.selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"

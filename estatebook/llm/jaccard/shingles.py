@@ -53,7 +53,8 @@ def _describe(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for part in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
         keys, owners = shingle_sets(part["text"], width)
         sizes = np.bincount(owners, minlength=len(part))
-        digests = [xxhash.xxh3_128_digest(keys[start:end]) for start, end in pairwise(offsets(sizes))]
+        sets = (keys[start:end] for start, end in pairwise(offsets(sizes)))
+        digests = [xxhash.xxh3_128_digest(one) for one in sets]
         salts = mix(part["doc_id"].fill_null(0).to_numpy())
         drawn = np.flatnonzero((keys + salts[owners]) & np.uint64(_SAMPLING - 1) == 0)
         sample = pa.ListArray.from_arrays(

@@ -17,26 +17,13 @@ from estatebook.llm.jaccard import JaccardJoin
 from estatebook.llm.language import fit_language_filters, identify_languages
 from estatebook.llm.licenses import FAMILIES, NOTICES, scan_licenses
 from estatebook.llm.mixing import mix_sources, word_count
-from estatebook.llm.sharding import interleave_shards
+from estatebook.llm.sharding import interleave_shards, write_shards
 from estatebook.llm.token_files import read_token_files, write_token_files
 from estatebook.llm.toxicity import score_toxicity
 from estatebook.llm.warc import read_records, resolve_revisits, write_archives
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 
-__all__ = [
-    "benchmark_contamination",
-    "document_fingerprints",
-    "language_id",
-    "license_scan",
-    "near_copy_groups",
-    "shard_assignment",
-    "source_mixture",
-    "token_export",
-    "toxicity_scores",
-    "web_archive",
-]
-
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
     """Find the licences that each document names, and where.
@@ -76,8 +63,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
-    """Give every document its fingerprint, and the tree that later versions can be compared with."""
-    trees = read_table(spark, source, "documents").select("doc_id", merkle_tree("text").alias("tree"))
+    """Give every document its fingerprint, and the tree to compare later versions with."""
+    trees = read_table(spark, source, "documents").withColumn("tree", merkle_tree("text"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
@@ -180,5 +167,39 @@ def shard_assignment(
     )
 
 
+def shard_export(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    shards: int = recipe.SHARDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Write the documents as `shard_assignment` places them, and count each shard's sources.
+
+    Writes ``shards``.
+    """
+    placed = interleave_shards(read_table(spark, source, "documents"), shards, seed=seed)
+    stored = write_shards(placed, Output(spark, output).next_version("shards"))
+    return stored.groupBy("shard", "source").agg(F.count("*").alias("n_documents"))
+
+
 def _listed(values: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_scan,
+        toxicity_scores,
+        document_fingerprints,
+        near_copy_groups,
+        source_mixture,
+        benchmark_contamination,
+        language_id,
+        web_archive,
+        token_export,
+        shard_assignment,
+        shard_export,
+    )
+}

@@ -1,10 +1,13 @@
-"""A toxic and an ordinary Kneser-Ney bigram model that share the counts they cannot tell apart.
+"""A toxic and an ordinary Kneser-Ney model that share the counts they cannot tell apart.
+
+Each model backs off from a pair of words to its last word, and from a word to its stem, so that a
+rare or unseen form of an insult is judged by its other forms.
 
 Two models trained apart differ by chance in thousands of rare expressions, and in how much of each
 language they happened to see. That noise drowns the few words that matter. So both are built from
 pooled counts, and each count is divided between them. An expression keeps its own division only as
 far as independent documents bear it out. Otherwise it is divided like the expression it backs off
-to: a word pair like its last word, and a word like the whole sample.
+to, and a stem like the whole sample.
 """
 
 import math
@@ -14,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,76 +25,87 @@ from estatebook.llm.words import ALPHANUMERICS, Words, mix, pieces
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize
 
+# Stems, and the words of a stem, are known by 32-bit hashes: there are this many, seen or not.
+VOCABULARY = 2**32
+
+_STEM_BYTES = 5
 _DISCOUNT = 0.75
-_VOCABULARY = 2**32
 _START_OF_TEXT = 0
 # An expression counts as marking a class if it multiplies the odds of that class by at least this.
-_TELLING_ODDS = 2.0
+_TELLING_ODDS = 3.0
 
 _CLASSES = ["toxic", "ordinary"]
 _OCCURRENCES = """
-    before int, after int, history int, word int, toxic boolean, new_word boolean, new_pair boolean
+    new_word boolean, new_pair boolean,
+    before int, after int, history int, word int, stem int, toxic boolean
 """
 
 
+class Table(NamedTuple):
+    """A value per key and class. The last row stands for every key that is not listed."""
+
+    keys: pd.Index
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys, listed: pd.DataFrame, otherwise) -> "Table":
+        """The table of these keys and their rows, which have a column per class."""
+        return cls(pd.Index(keys), np.vstack([listed[_CLASSES], np.broadcast_to(otherwise, 2)]))
+
+    def at(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key."""
+        return self.values.take(self.keys.get_indexer(keys), axis=0)
+
+
 class ClassModels(NamedTuple):
-    """Both models as three tables with a column per class. The last row of each stands for every
-    key that is not listed, and P(word | history) = pair + backoff(history) * continuation(word).
-    """
+    """Both models: P(word | history) = pairs + backoffs(history) * (words + stems)."""
 
-    pair_keys: pd.Index
-    pair: np.ndarray
-    history_keys: pd.Index
-    backoff: np.ndarray
-    word_keys: pd.Index
-    continuation: np.ndarray
+    pairs: Table
+    backoffs: Table
+    words: Table
+    stems: Table
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean log-probability of its words in each class; 0 without words."""
+        """Per text: the mean log-probability of its words in each class, and their number."""
         return np.concatenate([self._score(texts[piece]) for piece in pieces(texts)])
 
     def _score(self, texts: pa.Array) -> np.ndarray:
-        words = Words(texts, ALPHANUMERICS)
-        history, word = _bigrams(words)
-        chances = self.continuation.take(self.word_keys.get_indexer(word), axis=0)
-        chances *= self.backoff.take(self.history_keys.get_indexer(history), axis=0)
-        chances += self.pair.take(self.pair_keys.get_indexer(_pair_key(history, word)), axis=0)
+        words = _words(texts)
+        history, word, stem = _keys(words)
+        chances = self.words.at(word) + self.stems.at(stem)
+        chances *= self.backoffs.at(history)
+        chances += self.pairs.at(_pair_key(history, word))
         owners = words.owners()
         sums = [np.bincount(owners, logs, len(texts)) for logs in np.log(chances).T]
-        return np.column_stack(sums) / np.maximum(words.counts, 1)[:, None]
+        return np.column_stack([*(sums / np.maximum(words.counts, 1)), words.counts])
 
 
 def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
     """Count ``(text, toxic)`` examples and build the models.
 
-    They list the ``max_entries`` most frequent pairs and as many words, among those seen twice.
-    The probability of all others goes to the backoff, so each model still sums to one.
+    Of the pairs, words and stems that were seen twice, they list the ``max_entries`` most frequent
+    each. The probability of all others goes to the backoff, so each model still sums to one.
     """
     pairs = materialize(_count_pairs(examples))
-    words = materialize(
-        pairs.groupBy("word").agg(
-            F.sum("seen").alias("seen"),
-            F.sum("seen_toxic").alias("seen_toxic"),
-            F.sum("word_docs").alias("docs"),
-            F.sum("word_docs_toxic").alias("docs_toxic"),
-            F.count("*").alias("histories"),
-        )
-    )
-    totals = words.select(F.count("*").alias("words"), *map(_total, words.columns[1:])).first()
-    overall = F.lit((totals.seen_toxic + 1) / (totals.seen + 2))
-    overall_docs = F.lit((totals.docs_toxic + 1) / (totals.docs + 2))
-    words = words.select(
-        "word",
-        _toxic_share(overall, overall_docs, totals.words).alias("word_share"),
-        ((F.col("docs_toxic") + overall_docs) / (F.col("docs") + 1)).alias("word_docs_share"),
-    )
-    share = _toxic_share(F.col("word_share"), F.col("word_docs_share"), totals.histories)
-    divided = lookup(pairs, words, "word").select("history", "word", "seen", share.alias("toxic"))
-    return _tabulate(materialize(divided).withColumn("ordinary", 1 - F.col("toxic")), max_entries)
+    sums = [_total(name) for name in pairs.drop("history", "word", "stem").columns]
+    words = materialize(pairs.groupBy("word").agg(F.min("stem").alias("stem"), *sums))
+    kinds = F.count("*").alias("words"), F.count_distinct("stem").alias("stems")
+    totals = words.select(*kinds, *sums).first()
+
+    shares = {
+        "share": F.lit((totals.seen_toxic + 1) / (totals.seen + 2)),
+        "docs_share": F.lit((totals.word_docs_toxic + 1) / (totals.word_docs + 2)),
+    }
+    # A document bears a stem out once for every form of it that it has.
+    stems = _divided(words.groupBy("stem").agg(*sums).withColumns(shares), "word", totals.stems)
+    words = _divided(lookup(words, stems.select("stem", *shares), "stem"), "word", totals.words)
+    pairs = _divided(lookup(pairs, words.select("word", *shares), "word"), "pair", totals.pairs)
+    divided = materialize(pairs.selectExpr("history", "word", "stem", "seen", "share AS toxic"))
+    return _tabulate(divided.withColumn("ordinary", 1 - F.col("toxic")), max_entries)
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
-    """How often, and in how many documents, each pair was seen in all and in toxic examples.
+    """How often each pair was seen, and was new to a document or brought it a new word.
 
     A word counts once per pair of words before it, and once per pair after it. Thus a passage
     weighs the same however often it was copied, even if each copy has edits of its own.
@@ -98,23 +113,25 @@ def _count_pairs(examples: DataFrame) -> DataFrame:
     seen = examples.select("text", "toxic").mapInArrow(_occurrences, _OCCURRENCES)
     for context in ("before", "after"):
         key = [context, "word", "toxic"]
-        first = F.min(F.struct(*seen.drop(*key).columns)).alias("first")
+        first = F.max(F.struct(*seen.drop(*key).columns)).alias("first")
         seen = seen.groupBy(*key).agg(first).select("word", "toxic", "first.*")
-    toxic = F.col("toxic")
-    counted = {"seen": F.lit(True), "docs": F.col("new_pair"), "word_docs": F.col("new_word")}
+    counted = {"seen": F.lit(True), "pair_docs": F.col("new_pair"), "word_docs": F.col("new_word")}
+    counted |= {f"{name}_toxic": counts & F.col("toxic") for name, counts in counted.items()}
     return seen.groupBy("history", "word").agg(
+        F.min("stem").alias("stem"),
+        F.lit(1).alias("pairs"),
         *(F.count_if(counts).alias(name) for name, counts in counted.items()),
-        *(F.count_if(counts & toxic).alias(f"{name}_toxic") for name, counts in counted.items()),
     )
 
 
-def _toxic_share(shared: Column, shared_docs: Column, expressions: int) -> Column:
-    """The part of an expression's count that goes to the toxic model.
+def _divided(expressions: DataFrame, level: str, tested: int) -> DataFrame:
+    """Replace the toxic ``share`` and ``docs_share`` of what each backs off to by its own.
 
-    It moves from ``shared`` to the observed part as a likelihood-ratio test on documents shows the
-    expression to be telling. The more expressions are tested, the more evidence that takes.
+    The share moves to the observed one as a likelihood-ratio test on documents shows the
+    expression to be telling. The more expressions are ``tested``, the more evidence that takes.
     """
-    docs, toxic_docs = F.col("docs"), F.col("docs_toxic")
+    docs, toxic_docs = F.col(f"{level}_docs"), F.col(f"{level}_docs_toxic")
+    share, docs_share = F.col("share"), F.col("docs_share")
 
     def deviance(count: Column, expected: Column) -> Column:
         return F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0.0)
@@ -124,45 +141,51 @@ def _toxic_share(shared: Column, shared_docs: Column, expressions: int) -> Colum
         beyond = deviance(count, expected) + deviance(docs - count, docs - expected)
         return F.when(count > expected, beyond).otherwise(0.0)
 
-    shown = evidence(toxic_docs, shared_docs) + evidence(docs - toxic_docs, 1 - shared_docs)
-    trust = 1 / (1 + F.exp(1.5 * math.log(expressions + 1) - shown))
-    observed = (F.col("seen_toxic") + shared) / (F.col("seen") + 1)
-    return shared + trust * (observed - shared)
+    shown = evidence(toxic_docs, docs_share) + evidence(docs - toxic_docs, 1 - docs_share)
+    trust = 1 / (1 + F.exp(math.log(tested + 1) - shown))
+    observed = (F.col("seen_toxic") + share) / (F.col("seen") + 1)
+    return expressions.withColumns(
+        {
+            "share": share + trust * (observed - share),
+            "docs_share": (toxic_docs + docs_share) / (docs + 1),
+        }
+    )
 
 
 def _tabulate(pairs: DataFrame, max_entries: int) -> ClassModels:
-    """Discount and normalise ``(history, word, seen, toxic, ordinary)``; the last two are shares."""
+    """Discount and normalise ``(history, word, stem, seen)``, which has each class's share."""
     seen = F.col("seen")
 
     def most_frequent(rows: DataFrame, *key: str) -> pd.DataFrame:
         listed = rows.where(seen > 1).orderBy(seen.desc(), *key).limit(max_entries)
         return listed.toArrow().to_pandas()
 
+    def lower_order(higher: DataFrame, key: str) -> pd.DataFrame:
+        """Count each key once for every different expression that backs off to it."""
+        everything = higher.select(*map(_total, _CLASSES)).first()
+        kept = 1 - _DISCOUNT / F.count("*")
+        chances = ((kept * F.sum(name) / everything[name]).alias(name) for name in _CLASSES)
+        return most_frequent(higher.groupBy(key).agg(F.count("*").alias("seen"), *chances), key)
+
     followers = pairs.groupBy("history").agg(
         *(F.sum(seen * F.col(name)).alias(f"all_{name}") for name in _CLASSES)
     )
-    discounted = {name: (seen - _DISCOUNT) * F.col(name) / F.col(f"all_{name}") for name in _CLASSES}
-    repeated = lookup(pairs.where(seen > 1), followers, "history").withColumns(discounted)
-    bigrams = most_frequent(repeated.select(pairs.columns), "history", "word")
-    backoff = 1 - bigrams.groupby("history")[_CLASSES].sum()
-
-    # The lower order counts a word once for every different history that it continues.
-    everything = pairs.select(*map(_total, _CLASSES)).first()
-    kept = 1 - _DISCOUNT / F.count("*")
-    continued = pairs.groupBy("word").agg(
-        F.count("*").alias("seen"),
-        *((kept * F.sum(name) / everything[name]).alias(name) for name in _CLASSES),
+    repeated = lookup(pairs.where(seen > 1), followers, "history").withColumns(
+        {name: (seen - _DISCOUNT) * F.col(name) / F.col(f"all_{name}") for name in _CLASSES}
     )
-    unigrams = most_frequent(continued, "word")
-    uniform = (1 - unigrams[_CLASSES].sum().to_numpy()) / _VOCABULARY
+    bigrams = most_frequent(repeated.select(pairs.columns), "history", "word")
+    backoffs = 1 - bigrams.groupby("history")[_CLASSES].sum()
 
+    shares = (F.avg(name).alias(name) for name in _CLASSES)
+    words = lower_order(pairs, "word")
+    stems = lower_order(pairs.groupBy("word", "stem").agg(*shares), "stem")
+    # What an order leaves over is spread evenly: over all stems, and over the words of each.
+    per_word, per_stem = ((1 - rows[_CLASSES].sum()) / VOCABULARY for rows in (words, stems))
     return ClassModels(
-        pd.Index(_pair_key(bigrams["history"].to_numpy(), bigrams["word"].to_numpy())),
-        np.vstack([bigrams[_CLASSES], [0.0, 0.0]]),
-        backoff.index,
-        np.vstack([backoff, [1.0, 1.0]]),
-        pd.Index(unigrams["word"]),
-        np.vstack([unigrams[_CLASSES], [0.0, 0.0]]) + uniform,
+        Table.of(_pair_key(bigrams["history"].to_numpy(), bigrams["word"].to_numpy()), bigrams, 0),
+        Table.of(backoffs.index, backoffs, 1),
+        Table.of(words["word"], words, 0),
+        Table.of(stems["stem"], (stems[_CLASSES] + per_stem) * per_word, per_stem * per_word),
     )
 
 
@@ -171,29 +194,34 @@ def _total(name: str) -> Column:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch["text"]):
-            words = Words(batch["text"][piece], ALPHANUMERICS)
-            (history, word), owners = _bigrams(words), words.owners()
-            before = words.ngrams(3).astype(np.int32)
-            has_two_more = words.places + 2 < words.counts[owners]
-            yield pa.record_batch(
-                {
-                    "before": before,
-                    "after": np.where(has_two_more, np.roll(before, -2), before),
-                    "history": history,
-                    "word": word,
-                    "toxic": batch["toxic"][piece].take(owners),
-                    "new_word": ~pd.Index(words.hashes + mix(owners)).duplicated(),
-                    "new_pair": ~pd.Index(words.ngrams(2) + mix(owners)).duplicated(),
-                }
-            )
-
-
-def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    for part in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+        words = _words(part["text"])
+        (history, word, stem), owners = _keys(words), words.owners()
+        before = words.ngrams(3).astype(np.int32)
+        has_two_more = words.places + 2 < words.counts[owners]
+        columns = {
+            "new_word": ~pd.Index(words.hashes + mix(owners)).duplicated(),
+            "new_pair": ~pd.Index(words.ngrams(2) + mix(owners)).duplicated(),
+            "before": before,
+            "after": np.where(has_two_more, np.roll(before, -2), before),
+            "history": history,
+            "word": word,
+            "stem": stem,
+            "toxic": part["toxic"].take(owners),
+        }
+        yield pa.record_batch(columns)
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words(pc.utf8_lower(texts), ALPHANUMERICS)
+
+
+def _keys(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The history, the word and the stem at every place."""
     word = words.hashes.astype(np.int32)
-    return np.where(words.places > 0, np.roll(word, 1), _START_OF_TEXT), word
+    history = np.where(words.places > 0, np.roll(word, 1), _START_OF_TEXT)
+    return history, word, words.beginnings(_STEM_BYTES).astype(np.int32)
 
 
-def _pair_key(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (history.astype(np.int64) << 32) + word
+def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.int64) << 32) + second

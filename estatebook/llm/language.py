@@ -68,20 +68,22 @@ class LanguageFilters(NamedTuple):
 
 
 def fit_language_filters(
-    examples: DataFrame, slot_bits: int = 20, min_share: float = 1e-6, max_languages: int = 256
+    examples: DataFrame, slot_bits: int = 20, min_share: float = 1e-6, max_bytes: int = 1 << 27
 ) -> LanguageFilters:
     """Build the filters from all rows of ``(text, lang)``; a null in either teaches nothing.
 
     A language contains the n-grams that make up ``min_share`` of its text, unless it only borrows
-    them from another. The filters have ``2 ** slot_bits`` bits for each of the ``max_languages``
-    languages with the most text, however large the corpus is.
+    them from another. The filters have ``2 ** slot_bits`` bits per language, however large the
+    corpus is. More languages than fit into ``max_bytes``, by default 1024, are an error.
     """
     labelled = examples.select(whole_text().alias("text"), F.col("lang").cast("string")).dropna()
     counted = labelled.mapInArrow(_count_ngrams, "lang string, gram long, uses long")
     counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
-    totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
-    totals = totals.orderBy(F.desc("total"), "lang").limit(max_languages).toArrow()
+    totals, fitting = counts.groupBy("lang").agg(F.sum("uses").alias("total")), 8 * max_bytes
+    totals = totals.orderBy(F.desc("total"), "lang").limit((fitting >> slot_bits) + 1).toArrow()
     languages = totals["lang"].to_pylist()
+    if len(languages) << slot_bits > fitting:
+        raise ValueError("So many languages need fewer slot_bits or more max_bytes.")
     numbered = totals.append_column("number", pa.array(range(len(languages)), pa.int32()))
 
     shares = counts.join(F.broadcast(examples.sparkSession.createDataFrame(numbered)), "lang")

@@ -131,8 +131,8 @@ def word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict
 
 
 def _words() -> Column:
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
 def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[str, list[dict]]:

@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), mixture.path().alias("path"), "doc_id")
     draw, last = _draw(mixture.seed), F.col("last_draw")
     in_last_epoch = (draw < last) | ((draw == last) & F.col("takes_last"))
-    epochs = F.col("full_epochs") + in_last_epoch.cast("int")
+    epochs = F.col("full_epochs") + F.when(in_last_epoch, 1).otherwise(0)
     numbers = F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))
     return lookup(keyed, stops, "path").select("row.*", F.explode(numbers).alias("epoch"))
 
@@ -131,7 +131,7 @@ def _divide(children: DataFrame) -> DataFrame:
 
 
 def _stops(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """Per leaf: its full epochs, the draw within which the next one ends, and whether that is taken.
+    """Per leaf: its full epochs, the draw in which any further one ends, and if that is taken.
 
     Tokens are summed per slice of the seeded order. Only the slice in which the quota falls has to
     be sorted, so even the largest leaf never meets in one task.
@@ -141,18 +141,19 @@ def _stops(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     )
     drawn = lookup(sizes, plans, "path", "inner").withColumn("draw", _draw(seed))
     drawn = drawn.withColumn("slice", hash_slice("draw", slice_count(sizes)))
-    last_slices = _where_quota_falls(drawn, "slice").select("path", "slice", "wanted")
+    last_slices = _where_quota_falls(drawn, "slice").drop("tokens")
     nearby = lookup(drawn.drop("wanted"), materialize(last_slices), ["path", "slice"], "inner")
-    return _where_quota_falls(nearby, "draw").selectExpr(
-        "path", "full_epochs", "draw AS last_draw", "2 * wanted > tokens AS takes_last"
+    last_draws = _where_quota_falls(nearby, "draw").selectExpr(
+        "path", "draw AS last_draw", "2 * wanted > tokens AS takes_last"
     )
+    return plans.drop("wanted").join(last_draws, "path", "left")
 
 
 def _where_quota_falls(drawn: DataFrame, unit: str) -> DataFrame:
-    """Each leaf's one unit that holds the first token too many, and what is ``wanted`` of it."""
-    units = drawn.groupBy("path", "full_epochs", "wanted", unit).agg(F.sum("tokens").alias("tokens"))
+    """The unit that holds each leaf's last wanted token, and how many are ``wanted`` of it."""
+    units = drawn.groupBy("path", "wanted", unit).agg(F.sum("tokens").alias("tokens"))
     left = F.col("wanted") - total_before("tokens", ["path"], [unit])
-    return units.withColumn("wanted", left).where("0 <= wanted AND wanted < tokens")
+    return units.withColumn("wanted", left).where("0 < wanted AND wanted <= tokens")
 
 
 def _draw(seed: int) -> Column:

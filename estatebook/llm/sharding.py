@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatebook.llm.columns import shuffle_partitions
 from estatebook.llm.ordering import content_order, hash_slice, slice_count, total_before
+from estatebook.sources.output import committing_writer
 from estatebook.sources.scratch import materialize
 
 _PHASES = 1 << 16
@@ -26,41 +28,52 @@ def interleave_shards(
     """Add each row's ``shard``, from 0, and its ``slot`` in that shard, from 0 without gaps.
 
     The shards' row counts are at most one apart. Each holds about its share of every combination
-    of the ``strata`` columns, and so does every run of slots. The result depends only on the rows
-    and the seed, not on their order or partitioning. ``docs`` is read twice, the first time only
-    for ``doc_id`` and the strata.
+    of the ``strata`` columns, and so does every run of slots. The result comes in the order of
+    shards and slots. It depends only on the rows and the seed, not on their order or partitioning.
+    ``docs`` is read twice, the first time only for ``doc_id`` and the strata.
 
-    A null in the strata is a value like any other. Rows with the same ``doc_id``, or none, are
-    shuffled by their other columns as well; exact repeats get a slot each. Texts are only carried
+    A null in the strata is a value like any other. Rows of one source with the same ``doc_id``, or
+    none, get a slot each, in different shards as far as there are any. Texts are only carried
     along. With fewer rows than shards some shards stay empty, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    slices = slice_count(docs)
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    tasks, draw = shuffle_partitions(docs), F.xxhash64(F.lit(seed), "doc_id")
     rows = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         F.to_json(F.array(*(F.col(name).cast("string") for name in strata))).alias("stratum"),
         draw.alias("draw"),
-        hash_slice(draw, slices).alias("slice"),
+        hash_slice(draw, slice_count(docs)).alias("slice"),
     )
 
     starts = _slice_starts(rows, ["stratum"])
     ranked = _ranked(rows, starts, ["stratum"], ["draw", content_order(rows, "row")])
-    interleaved = _with_fraction(ranked, seed, slices).select("row", "stratum", "fraction", "slice")
+    spread = _with_fraction(ranked.withColumn("rank", _dealt(shards)), seed, tasks)
+    spread = spread.select("row", "stratum", "fraction", "slice").repartitionById(tasks, "slice")
 
-    # The counts alone tell which fractional ranks there are.
-    ranks = starts.selectExpr("*", "explode(sequence(start, start + count - 1)) AS rank")
-    overall_starts = _slice_starts(_with_fraction(ranks, seed, slices), [])
-    placed = _ranked(interleaved, overall_starts, [], ["fraction", "stratum"])
+    # The counts alone tell which fractional ranks there are. This gives one row per task.
+    every_rank = F.expr("explode(sequence(start, start + count - 1))")
+    ranks = starts.repartition(tasks, "stratum", "slice").withColumn("rank", every_rank)
+    overall_starts = _slice_starts(_with_fraction(ranks, seed, tasks), [])
+    placed = _ranked(spread, F.broadcast(overall_starts), [], ["fraction", "stratum"])
 
     shard = f"rank * {shards} DIV total"
     first_of_shard = f"(({shard}) * total + {shards - 1}) DIV {shards}"
     return placed.selectExpr("row.*", f"int({shard}) AS shard", f"rank - {first_of_shard} AS slot")
 
 
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the result of `interleave_shards` as ``<folder>/shard=<number>``, and return it.
+
+    Nothing is shuffled again. A shard's Parquet files, read by name, hold its rows slot by slot.
+    """
+    in_order = placed.sortWithinPartitions("shard", "slot")
+    committing_writer(in_order).parquet(folder, partitionBy="shard")
+    return placed.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
 def _slice_starts(rows: DataFrame, group: list[str]) -> DataFrame:
-    """For each slice of each group: its ``count`` of rows, their ``start`` and the group's ``total``."""
+    """Per slice of each group: its ``count`` of rows, their ``start`` and the group's ``total``."""
     start = total_before("count", group, ["slice"]).alias("start")
     total = F.sum("count").over(Window.partitionBy(*group)).alias("total")
     return materialize(rows.groupBy(*group, "slice").count().select("*", start, total))
@@ -75,7 +88,14 @@ def _ranked(
     return rows.join(starts, key, "left").withColumn("rank", F.col("start") + F.col("within") - 1)
 
 
+def _dealt(piles: int) -> Column:
+    """The rank after dealing the rows into piles like cards, which parts a document's repeats."""
+    pile = f"rank % {piles}"
+    earlier_piles = f"{pile} * (total DIV {piles}) + least({pile}, total % {piles})"
+    return F.expr(f"{earlier_piles} + rank DIV {piles}")
+
+
 def _with_fraction(ranked: DataFrame, seed: int, slices: int) -> DataFrame:
     phase = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_PHASES)) / _PHASES
     fraction = (F.col("rank") + phase) / F.col("total")
-    return ranked.withColumns({"fraction": fraction, "slice": F.floor(fraction * slices)})
+    return ranked.withColumns({"fraction": fraction, "slice": (fraction * slices).cast("int")})

@@ -126,6 +126,6 @@ def _documents(reader: PlaneReader, file_start: int) -> Iterator[pa.RecordBatch]
     starts = offsets(lengths)
     for run in runs_of(lengths, _IDS_PER_BATCH):
         ids = reader.read(int(starts[run.start]), int(lengths[run].sum()))
-        each = [part.tobytes() for part in np.split(ids, np.cumsum(lengths[run])[:-1])]
-        columns = [doc_ids[run], file_start + starts[run], lengths[run], pa.array(each, pa.binary())]
+        each = pa.array([part.tobytes() for part in np.split(ids, np.cumsum(lengths[run])[:-1])])
+        columns = [doc_ids[run], file_start + starts[run], lengths[run], each]
         yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])

@@ -1,4 +1,4 @@
-"""Scoring toxicity by how much better a toxic language model explains a text than an ordinary one."""
+"""Toxicity as how much better a toxic language model explains a text than an ordinary one."""
 
 from typing import NamedTuple
 
@@ -6,15 +6,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from estatebook.llm.columns import with_fields
-from estatebook.llm.kneser_ney import ClassModels, fit_class_models
+from estatebook.llm.columns import whole_text, with_fields
+from estatebook.llm.kneser_ney import ClassModels, Table, fit_class_models
 from estatebook.sources.scratch import materialize
 
-_LIKELIHOODS = ["toxic_log_likelihood", "ordinary_log_likelihood"]
-_MARGIN = "toxic_log_likelihood - ordinary_log_likelihood"
+_LIKELIHOODS = "toxic_log_likelihood double, ordinary_log_likelihood double, n_words long"
+# Every text is taken to have twenty neutral words more, so that one odd word decides no short one.
+_MARGIN = "(toxic_log_likelihood - ordinary_log_likelihood) * n_words / (n_words + 20)"
 # The log-odds against toxicity that a typical ordinary text is given.
 _ORDINARY_LOG_ODDS = 4.0
+# The threshold lies at least this part of the way from a typical ordinary text to a toxic one.
+_LEAST_DISTANCE = 1 / 8
 
 
 class ToxicityModel(NamedTuple):
@@ -36,8 +40,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels``, as ``(doc_id, toxic)``, marks with 0 or 1.
 
     A seeded sample of at most ``examples_per_class`` ids of each class is used, with their whole
-    texts. ``max_entries`` bounds the word pairs and the words that the model lists, and with that
-    its size, at about 60 bytes each. Null labels, labels without a text and documents that are
+    texts. ``max_entries`` bounds the pairs, words and stems that the model lists, and with that
+    its size, at about 80 bytes each. Null labels, labels without a text and documents that are
     labelled both ways are ignored, and repeated labels count once. Unless both classes have
     examples, the model calls everything ordinary.
     """
@@ -54,7 +58,8 @@ def fit_toxicity(
         for condition in ("toxic", "NOT toxic")
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    examples = materialize(sample.where("text != ''").select("text", "toxic").distinct())
+    sample = sample.where("text != ''").select(whole_text().alias("text"), "toxic")
+    examples = materialize(sample.distinct())
 
     models = fit_class_models(examples, max_entries)
     scored = _with_likelihoods(examples, models).selectExpr("toxic", _MARGIN).toArrow()
@@ -66,7 +71,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add both log-likelihoods per word, and a ``score`` from 0 to 1; from 0.5 on a text is toxic.
+    """Add ``n_words``, both log-likelihoods per word, and a ``score``: toxic from 0.5 to 1.
 
     Only the text is read, all of it, and nothing is shuffled, so equal texts get equal scores. A
     text that is null or has no words scores 0. No rows give no rows.
@@ -78,21 +83,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _with_likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
-    tables = docs.sparkSession.sparkContext.broadcast(tuple(models))
+    tables = docs.sparkSession.sparkContext.broadcast([tuple(table) for table in models])
+    fields = StructType.fromDDL(_LIKELIHOODS)
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in _LIKELIHOODS))
+    @F.arrow_udf(fields)
     def log_likelihoods(texts: pa.Array) -> pa.Array:
-        both = ClassModels(*tables.value).log_likelihoods(texts)
-        return pa.StructArray.from_arrays(list(both.T), _LIKELIHOODS)
+        *means, n_words = ClassModels(*map(Table._make, tables.value)).log_likelihoods(texts).T
+        return pa.StructArray.from_arrays([*means, n_words.astype(np.int64)], fields.names)
 
-    return with_fields(docs, log_likelihoods("text"))
+    return with_fields(docs, log_likelihoods(whole_text()))
 
 
 def _calibrate(margins: np.ndarray, is_toxic: np.ndarray, prevalence: float) -> tuple[float, float]:
-    """The threshold with the fewest errors at the classes' true prevalence, and the scale."""
+    """The threshold with the fewest errors at the classes' true prevalence, and the scale.
+
+    Ordinary examples look better to the models than unseen texts will, so it keeps clear of them.
+    """
     gains = np.where(is_toxic, -prevalence / is_toxic.sum(), (1 - prevalence) / (~is_toxic).sum())
     levels, level = np.unique(margins, return_inverse=True)
     last_ordinary = np.bincount(level, gains).cumsum().argmax()
     threshold = np.append(levels, levels[-1] + 1)[last_ordinary : last_ordinary + 2].mean()
+    ordinary, toxic = np.median(margins[~is_toxic]), np.median(margins[is_toxic])
+    threshold = max(threshold, ordinary + _LEAST_DISTANCE * (toxic - ordinary))
     distance = np.median(np.abs(threshold - margins[~is_toxic]))
     return float(threshold), max(float(distance) / _ORDINARY_LOG_ODDS, 1e-12)

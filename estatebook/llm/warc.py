@@ -30,7 +30,9 @@ from estatebook.sources.output import committing_writer
 from estatebook.sources.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _GZIP_LEVEL = 3
 _BATCH_BYTES = 8 << 20
@@ -100,7 +102,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest`` (SHA-1
     in hex), ``payload_bytes`` and, unless ``payloads`` is off, ``payload``. The last two are null
-    for revisits. Archives are streamed, one per task at a time. One that is cut short fails the job.
+    for revisits. Archives are streamed, one per task at a time. A cut one fails the job.
     """
     schema = _RECORDS if payloads else _RECORDS.remove(_RECORDS.get_field_index("payload"))
     archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
@@ -122,8 +124,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .groupBy("payload_digest")
         .agg(F.max(F.struct("page_id", *content)).alias("original"))
     )
+    filled = {name: F.col("original")[name] for name in content}
     revisits = lookup(records.where(is_revisit), originals, "payload_digest").withColumns(
-        {name: F.col("original")[name] for name in content} | {"refers_to": F.col("original.page_id")}
+        filled | {"refers_to": F.col("original.page_id")}
     )
     return records.where(~is_revisit).unionByName(revisits.drop("original"), True)
 
@@ -155,7 +158,8 @@ def _revisits(headers: DataFrame) -> DataFrame:
 def _write_archive(
     folder: str, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for one in batches for part in pieces(one["payload"]) for row in one[part].to_pylist())
+    parts = (batch[piece] for batch in batches for piece in pieces(batch["payload"]))
+    rows = chain.from_iterable(part.to_pylist() for part in parts)
     if (first := next(rows, None)) is None:
         return
     name, entries = f"part-{TaskContext.get().partitionId():06d}.warc.gz", []
@@ -204,7 +208,9 @@ def _uri(url: str) -> str:
     return quote(url, safe=_URI_PUNCTUATION)
 
 
-def _read_archives(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_archives(
+    schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         for fields, block in _parse(location):

@@ -95,12 +95,16 @@ class Words:
         starts, ends = edges[0::2].copy(), edges[1::2]
         self.counts = np.diff(np.searchsorted(starts, offsets([len(one) + 1 for one in encoded])))
         self.places = places(self.counts)
-        self.hashes = _hash_words(text, starts, ends - starts)
+        self._heads, self.hashes = _hash_words(text, starts, ends - starts)
 
     def owners(self) -> np.ndarray:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """A hash of the first ``length`` bytes, eight at most, of each word."""
+        return mix(self._heads & _LOW_BYTES[length])
+
     def ngrams(self, width: int) -> np.ndarray:
         """A hash of the ``width`` words that end at each word; of fewer at the start of a text."""
         grams, factors = self.hashes.copy(), mix(np.arange(width)) | np.uint64(1)
@@ -111,18 +115,18 @@ class Words:
         return mix(grams)
 
 
-def _hash_words(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sum up the scrambled eight-byte chunks of each word, each keyed by its place in the word."""
+def _hash_words(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's first eight-byte chunk, and the sum of all, scrambled by their places in it."""
     eights = sliding(text, 8)
 
     def chunks(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         # Spaces become zeros, so the padding of a short chunk equals no byte of any word.
         return (eights[positions] ^ _EIGHT_SPACES) & _LOW_BYTES[np.minimum(remaining, 8)]
 
-    hashes = mix(chunks(starts, lengths))
-    long = np.flatnonzero(lengths > 8)
+    heads = chunks(starts, lengths)
+    hashes, long = mix(heads), np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * places(further) + 8
     tails = mix(chunks(starts[word] + skipped, lengths[word] - skipped) ^ mix(skipped))
     hashes[long] += np.add.reduceat(tails, offsets(further)[:-1])
-    return hashes
+    return heads, hashes
