@@ -3,26 +3,34 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus' tables,
 and works on all that the stage before it kept. All but the last return the columns of ``docs``,
 whatever these are called. No rows give no rows.
+
+    python corpus_pipeline.py <folder of tables> <output folder>
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook import Output, build_session
 from estatebook.llm import recipe
 from estatebook.llm.corpus import read_table
 from estatebook.llm.decontamination import find_benchmark_passages
 from estatebook.llm.jaccard import drop_near_copies
 from estatebook.llm.mixing import mix_sources, word_count
-from estatebook.llm.sharding import interleave_shards
+from estatebook.llm.sharding import interleave_shards, write_shards
 from estatebook.llm.toxicity import score_toxicity
 from estatebook.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay; repeats fare alike."""
-    model = recipe.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    """Drop the documents that a model of the corpus' labelled ones scores as toxic.
+
+    Null and empty texts stay; repeats fare alike.
+    """
+    labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = recipe.toxicity_model(*labelled)
     return score_toxicity(_packed(docs, "text"), model).where("score < 0.5").select("row.*")
 
 
@@ -53,7 +61,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row, repeats included; a null source is one of its own."""
+    """Add ``shard`` and ``slot`` to every row, and put the rows in that order.
+
+    Repeats go to different shards, and a null source is one of its own.
+    """
     return interleave_shards(docs, recipe.SHARDS)
 
 
@@ -74,6 +85,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages, and write the shards as the table ``shards`` below the output folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder to write to")
+    options, spark = parser.parse_args(arguments), build_session()
+    write_shards(run(spark, options.source), Output(spark, options.output).next_version("shards"))
+
+
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs beside the whole ``row``, where none of its results can replace a column."""
+    """An operator's inputs beside the whole ``row``, in which no result can replace a column."""
     return docs.select(*inputs, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
