@@ -2,19 +2,28 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatebook.api import pages as paging
+from estatebook.api.ledger import PageLedger
 from estatebook.functions import json
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import last_per_key, with_previous
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
+from estatebook.sources.tables import BatchTable
 
 PAGED_DATASETS = ("items", "pools", "legacy_dataflows")
 
 _ITEM = ("workspace_id", "item_id")
 _LISTED_VALUES = ("item_type", "display_name", "description", "folder_id")
 _LISTING_ORDER = ("listed_at", "request_id")
+_MENTION_ORDER = (*_LISTING_ORDER, "list_pos")
+_MENTION = """
+    workspace_id string, item_id string, item_type string, display_name string, description string,
+    folder_id string, listed_at timestamp_ntz, request_id string, list_pos bigint
+"""
 _EDITS = {"renamed": "display_name", "moved": "folder_id", "described": "description"}
 
 
@@ -30,29 +39,33 @@ def item_fields(entry: Column) -> list[Column]:
     )
 
 
-def merge_listings(catalog: DataFrame, pages: DataFrame) -> DataFrame:
-    """The catalog after applying the listings in order of time, without replaying them one by one.
+def mentions(pages: DataFrame) -> DataFrame:
+    """What read pages say: a row per listed item, and one without an item per complete listing."""
+    listed = paging.entries(pages).where("item_id IS NOT NULL")
+    return listed.unionByName(paging.complete_requests(pages), allowMissingColumns=True)
+
+
+def current_items(latest: DataFrame) -> DataFrame:
+    """The catalog that follows from the latest of the `mentions` of each item and workspace.
 
     An item's last mention gives its values. It is gone if a complete listing of its workspace is
-    later than that mention. Rows remember the ``listed_at`` and ``request_id`` of their mention,
-    null for the initial catalog, so merging a listing a second time changes nothing.
+    later than that. Only the latest mentions count, so it makes no difference in which order, or
+    how often, the listings were applied.
     """
-    mentions = paging.entries(pages).where("item_id IS NOT NULL")
-    latest = last_per_key(
-        mentions.unionByName(catalog, allowMissingColumns=True),
-        _ITEM,
-        [*_LISTING_ORDER, "list_pos"],
-    )
     listing = F.struct(*_LISTING_ORDER)
-    complete = paging.complete_requests(pages)
-    last_complete = complete.groupBy("workspace_id").agg(F.max(listing).alias("last_complete"))
+    complete = latest.where("item_id IS NULL").select("workspace_id", listing.alias("complete"))
     return (
-        lookup(latest, last_complete, "workspace_id")
-        .where(F.isnull("last_complete") | (listing >= F.col("last_complete")))
-        .select(*_ITEM, *_LISTED_VALUES, *_LISTING_ORDER)
+        lookup(latest.where("item_id IS NOT NULL"), complete, "workspace_id")
+        .where(F.isnull("complete") | (listing >= F.col("complete")))
+        .select(*_ITEM, *_LISTED_VALUES)
     )
 
 
+def stored_catalog(out: Output) -> DataFrame:
+    """The catalog that `catalog_merge` maintains in this output."""
+    return current_items(BatchTable.open(out, "catalog").read())
+
+
 def listing_changes(pages: DataFrame) -> DataFrame:
     """What differs between each complete listing of a workspace and the complete one before it."""
     comparisons = with_previous(
@@ -62,10 +75,10 @@ def listing_changes(pages: DataFrame) -> DataFrame:
         F.struct("request_id", "workspace_id", "listed_at").alias("later"),
         F.posexplode(F.array("previous.request_id", "request_id")).alias("side", "request_id"),
     )
-    mentions = paging.entries(lookup(pages, sides, "request_id", "inner"), "later", "side")
+    entries = paging.entries(lookup(pages, sides, "request_id", "inner"), "later", "side")
     mention = F.struct("list_pos", *_EDITS.values())
     compared = (
-        mentions.where("item_id IS NOT NULL")
+        entries.where("item_id IS NOT NULL")
         .groupBy("item_id", "later")
         .agg(
             F.max(F.when(F.col("side") == 0, mention)).alias("old"),
@@ -91,13 +104,17 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     )
 
 
+def _item_pages(responses: DataFrame) -> DataFrame:
+    return paging.parse_pages(responses, ["items"], item_fields)
+
+
 def item_listing_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn landed pages of item listings into a flat table of entries in list order.
 
     Publishes ``item_entries``, with every bad page quarantined under its ``call_no`` and reason.
     """
-    responses = Estate(spark, source).api_responses
-    pages = paging.chain_pages(paging.parse_pages(responses, ["items"], item_fields))
+    parsed = _item_pages(Estate(spark, source).api_responses)
+    pages = paging.chain_blocks(materialize(paging.chain_within_blocks(parsed)))
     rows = pages.select(
         "*", F.posexplode_outer(F.when(F.col("is_read"), F.col("entries"))).alias("place", "entry")
     )
@@ -128,14 +145,23 @@ def listing_completeness(spark: SparkSession, source: str) -> DataFrame:
 def catalog_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the catalog current by merging later listings into it; only complete ones delete.
 
-    Maintains the table ``catalog``, which starts from ``catalog_items``. The result tells for
-    each remaining item whether it is ``inserted``, ``updated`` or ``unchanged`` since that start.
+    Upserts into ``catalog``, which starts from ``catalog_items``; `stored_catalog` reads it. The
+    source may hold the whole log or just one delivery. Only pages that are new are parsed, and only
+    what they say is written, deletions in the same commit as the items. The result tells for each
+    remaining item whether it is ``inserted``, ``updated`` or ``unchanged`` since the start.
     """
     estate, out = Estate(spark, source), Output(spark, output)
     initial = estate.catalog_items.select(*_ITEM, *_LISTED_VALUES)
-    stored = out.read("catalog")
-    pages = paging.read_pages(estate.api_responses, "items", item_fields)
-    merged = out.publish("catalog", merge_listings(initial if stored is None else stored, pages))
+    responses = estate.api_responses.where("dataset = 'items'")
+    ledger = PageLedger(out, "catalog", _item_pages(responses).schema)
+    catalog = BatchTable(out, "catalog", StructType.fromDDL(_MENTION), _ITEM, _MENTION_ORDER)
+
+    def merge(pages: DataFrame) -> None:
+        said = mentions(pages)
+        said = said.unionByName(initial, allowMissingColumns=True) if catalog.is_new() else said
+        catalog.add(last_per_key(said, _ITEM, _MENTION_ORDER))
+
+    ledger.deliver(_item_pages(ledger.unseen(responses)), merge)
 
     values = F.struct(*_LISTED_VALUES)
     result = (
@@ -144,9 +170,8 @@ def catalog_merge(spark: SparkSession, source: str, output: str | None = None) -
         .otherwise("updated")
     )
     before = initial.distinct().select(*_ITEM, values.alias("initial"))
-    return merged.join(before, list(_ITEM), "left").select(
-        *_ITEM, *_LISTED_VALUES, result.alias("merge_result")
-    )
+    compared = current_items(catalog.read()).join(before, list(_ITEM), "left")
+    return compared.select(*_ITEM, *_LISTED_VALUES, result.alias("merge_result"))
 
 
 def catalog_change_log(spark: SparkSession, source: str) -> DataFrame:

@@ -68,21 +68,24 @@ def chain_pages(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> Dat
 
     Pages that are read get the ``workspace_id`` and ``listed_at`` of page 0. Pages are chained
     within blocks of consecutive call numbers, so a request that never ends is still spread over
-    many tasks; its blocks are then chained in turn through their last pages.
+    many tasks; its blocks are then chained in turn through their last pages. The call numbers are
+    read an extra time. Where that is costly, store the pages between those two steps.
     """
-    chained = _chain_within_blocks(pages, pages_per_block)
+    chained = chain_within_blocks(pages, pages_per_block)
     if any_row(pages, f"call_no >= {pages_per_block}"):
-        return _chain_blocks(chained, pages_per_block)
+        return _carry_over_blocks(chained, pages_per_block)
     return chained
 
 
+def chain_blocks(stored: DataFrame) -> DataFrame:
+    """Finish `chain_pages`, given the stored result of `chain_within_blocks`."""
+    return _carry_over_blocks(stored, PAGES_PER_BLOCK) if any_row(stored, "block > 0") else stored
+
+
 def read_pages(responses: DataFrame, dataset: str, fields: EntryFields) -> DataFrame:
     """The dataset's pages that are read, stored so that they can be used more than once."""
-    pages = _chain_within_blocks(parse_pages(responses, [dataset], fields), PAGES_PER_BLOCK)
-    pages = materialize(pages.where("is_read"))
-    if any_row(pages, "block > 0"):
-        return _chain_blocks(pages, PAGES_PER_BLOCK).where("is_read")
-    return pages
+    pages = chain_within_blocks(parse_pages(responses, [dataset], fields))
+    return chain_blocks(materialize(pages.where("is_read"))).where("is_read")
 
 
 def entries(pages: DataFrame, *page_columns: str) -> DataFrame:
@@ -117,7 +120,7 @@ def complete_requests(pages: DataFrame) -> DataFrame:
     return last_pages.select("request_id", "workspace_id", "listed_at")
 
 
-def _chain_within_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
+def chain_within_blocks(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Chain the pages of each ``block`` as if the request began with it."""
     block = Window.partitionBy(*REQUEST, "block").orderBy("call_no")
     earlier = block.rowsBetween(Window.unboundedPreceding, -1)
@@ -136,7 +139,7 @@ def _chain_within_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     )
 
 
-def _chain_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
+def _carry_over_blocks(pages: DataFrame, pages_per_block: int) -> DataFrame:
     """Pass on to each block what the unbroken run of full blocks before it adds up to."""
     request = Window.partitionBy(*REQUEST).orderBy("block")
     closes_block = F.col("call_no") % pages_per_block == pages_per_block - 1

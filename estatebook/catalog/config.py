@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from estatebook import item_types
 from estatebook.catalog.items import ITEM_NAME, LIST_ORDER, authored_models, without_staging
 from estatebook.operators.joins import lookup
-from estatebook.operators.nesting import nest
+from estatebook.operators.nesting import document_pieces
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
 
 # The types that are configured as they are listed. Of semantic models, only authored ones are.
 CONFIGURED_TYPES = ("DataPipeline", "Dataflow", "Environment", "Notebook", "Report")
@@ -54,27 +55,26 @@ def role_holders(assignments: DataFrame) -> DataFrame:
 
 
 def _publish_config(out: Output, table: str, entries: DataFrame) -> DataFrame:
-    """Publish one JSON document per workspace and type, and return the entries they hold."""
-    key = ["workspace_id", "item_type"]
-    documents = nest(entries, key, F.struct(*entries.drop(*key).columns), "items")
-    return out.publish_json(table, documents).select(*key, F.inline("items"))
+    """Publish one JSON line per entry, sorted by workspace, type and name, and return them."""
+    return out.publish_json(table, materialize(entries).sort(*ITEM_NAME))
 
 
 def item_config(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build each workspace's name-keyed configuration of the items that have a definition.
 
-    Publishes ``item_config`` as one JSON document per workspace and type.
+    Publishes ``item_config`` as one JSON line per entry, sorted by workspace, type and name.
     """
     items = Estate(spark, source).catalog_items
     listed = items.where(F.col("item_type").isin(*CONFIGURED_TYPES))
-    named = listed.unionByName(authored_models(items)).where("display_name IS NOT NULL")
+    configured = listed.unionByName(authored_models(items), allowMissingColumns=True)
+    named = configured.where("display_name IS NOT NULL")
     return _publish_config(Output(spark, output), "item_config", config_entries(named))
 
 
 def storage_config(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build each workspace's configuration of lakehouses and warehouses, with how to connect.
 
-    Publishes ``storage_config`` as one JSON document per workspace and type.
+    Publishes ``storage_config`` as one JSON line per entry, sorted by workspace, type and name.
     """
 
     def only_for(item_type: str, field: str) -> Column:
@@ -106,15 +106,13 @@ def workspace_config(spark: SparkSession, source: str, output: str | None = None
         _or_empty("capacity_id").alias("capacity_id"),
         _or_empty("capacity_region").alias("capacity_region"),
     ).distinct()
-    holders = role_holders(estate.role_assignments)
+    holders = materialize(role_holders(estate.role_assignments))
     stray = lookup(holders, workspaces, "workspace_id", "left_anti")
     out.publish("roles_of_unknown_workspaces", stray)
 
-    roles = nest(holders, ["workspace_id"], F.struct(*holders.columns[1:]), "roles")
-    documents = (
-        workspaces.join(roles, "workspace_id", "left")
-        .fillna({"part": 0, "parts": 1})
-        .withColumn("roles", F.coalesce("roles", F.array()))
-    )
-    stored = out.publish_json("workspace_config", documents)
-    return stored.select(*workspaces.columns, F.inline_outer("roles"))
+    unused = lookup(workspaces, holders.select("workspace_id").distinct(), "workspace_id", "anti")
+    rows = lookup(holders, workspaces, "workspace_id", "inner").unionByName(unused, True)
+    document = F.struct(*workspaces.columns, F.array().alias("roles"))
+    role = F.when(F.isnotnull("user_uuid"), F.struct(*holders.columns[1:]))
+    out.publish_documents("workspace_config", document_pieces(rows, "workspace_id", document, role))
+    return rows.select(*workspaces.columns, *holders.columns[1:])

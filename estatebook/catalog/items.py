@@ -10,6 +10,7 @@ from estatebook.operators.joins import lookup, without_words
 from estatebook.operators.ranking import first_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
 
 # What scripts know an item by, and the order that decides between items named alike.
 ITEM_NAME = ["workspace_id", "item_type", "display_name"]
@@ -40,6 +41,8 @@ def authored_models(items: DataFrame) -> DataFrame:
     The service adds a default model to every store and names it after the store. So a model is
     left out if its name contains that of a store in its workspace, or the staging word.
     """
+    involved = items.where(F.col("item_type").isin("SemanticModel", *item_types.STORES))
+    items = materialize(involved.drop("item_properties", "shortcuts"))
     models = without_staging(items.where("item_type = 'SemanticModel'"))
     stores = items.where(F.col("item_type").isin(*item_types.STORES))
     kept = without_words(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from estatebook.functions.evaluation import let
 
 _END_MARK = "end of document"
+_LONGEST_STRING = 20_000_000
+_TOO_LARGE = "JSON too large for Spark: over 128 MB, or a string of over 20 million characters"
 
 _DOUBLE_QUOTED = r'"(?>[^"\\]+|\\.)*+"'
 _SINGLE_QUOTED = r"'(?>[^'\\]+|\\.)*+'"
@@ -22,14 +24,19 @@ def parse(text: Column) -> Column:
 
     Spark stops reading after the first value and ignores what follows it. The text is therefore
     parsed as the first element of an array, and the second must turn out to be the end mark.
+
+    A well-formed document that is too large for a variant stops the job. To pass it off as
+    malformed would lose its content without anyone noticing.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        framed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, value_at(pair, "$[0]")
-        ),
-    )
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    # Counting elements only skips over them, so it works at any size.
+    too_large = (F.octet_length(text) > _LONGEST_STRING) & (F.json_array_length(framed) == 2)
+
+    def unframed(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, value_at(pair, "$[0]")).when(too_large, F.raise_error(_TOO_LARGE))
+
+    return let(F.try_parse_json(framed), unframed)
 
 
 def parse_object(text: Column) -> Column:
@@ -57,6 +64,11 @@ def elements_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
+def members(value: Column) -> Column:
+    """An object as a map from its keys to variants; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
 def strings_at(document: Column | str, **paths: str) -> list[Column]:
     """One `string_at` column per keyword, named after it."""
     return [string_at(document, path).alias(name) for name, path in paths.items()]

@@ -1,19 +1,16 @@
 """From nested columns to flat ones, and from rows to nested documents."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize
+from estatebook.functions import json
 
 logger = logging.getLogger(__name__)
 
-ENTRIES_PER_DOCUMENT = 50_000
-
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """Give every leaf of every struct a column named by its path; arrays and maps stay one cell.
@@ -31,26 +28,25 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     return rows.select([F.col(field).alias(name) for name, field in chosen.items()])
 
 
-def nest(
-    rows: DataFrame,
-    key: Sequence[str],
-    entry: Column,
-    name: str,
-    entries_per_document: int = ENTRIES_PER_DOCUMENT,
-) -> DataFrame:
-    """Gather the non-null ``entry`` of each key's rows into one sorted array, the column ``name``.
+def document_pieces(rows: DataFrame, key: str, document: Column, entry: Column) -> DataFrame:
+    """One line of JSON per key, as a column of text pieces that only have to be written in order.
 
-    A key with more entries than one document should hold is continued in further rows. ``part``
-    numbers them from 0 and ``parts`` says how many there may be; usually that is 1.
+    ``document`` is a struct, the same for all rows of a key, whose very last value is an empty
+    array. That array gets the rows' entries in ascending order; a key's only entry may be null.
+    No array is ever built. Rows are sorted, on disk if need be, and stream into the file, so a
+    document has one form at every size.
     """
-    parts = F.ceil(F.count("*") / entries_per_document).cast("int").alias("parts")
-    entries = materialize(rows.select(*key, entry.alias("_entry")))
-    part = F.pmod(F.hash("_entry"), F.col("parts")).alias("part")
-    return (
-        lookup(entries, entries.groupBy(*key).agg(parts), key, "inner")
-        .groupBy(*key, part, "parts")
-        .agg(F.sort_array(F.collect_list("_entry")).alias(name))
+    ordered = Window.partitionBy(key).orderBy("entry")
+    is_first, is_last = (step(F.lit(True)).over(ordered).isNull() for step in (F.lag, F.lead))
+    text = json.dump(F.col("document"))
+    closing = F.substring_index(text, "[", -1)
+    piece = F.concat_ws(
+        "",
+        F.when(is_first, F.left(text, F.length(text) - F.length(closing))).otherwise(","),
+        json.dump(F.col("entry")),
+        F.when(is_last, F.concat(closing, F.lit("\n"))),
     )
+    return rows.select(key, document.alias("document"), entry.alias("entry")).select(piece)
 
 
 def _leaves(struct: StructType, above: tuple[str, ...]) -> Iterator[tuple[str, ...]]:

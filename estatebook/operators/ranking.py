@@ -45,14 +45,9 @@ def numbered(
     """Number all rows of every group; ``order`` must be total and the group columns not null.
 
     The rows are sorted into slices of similar size, so a large group spans many of them. A row's
-    number is its place among the group's rows in its slice, plus the group's rows in earlier
-    slices. Slice borders come from a sample, so the slices are stored before they are used twice.
+    number is its place among the group's rows in its slice, plus those in earlier slices.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    sliced = _sliced(rows, group, order)
     so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
     shifts = (
         sliced.groupBy("_slice", *group)
@@ -64,6 +59,30 @@ def numbered(
     return shifted.select(*rows.columns, number.alias(name))
 
 
+def as_of(
+    probes: DataFrame, events: DataFrame, group: Sequence[str], order: Order, column: str
+) -> DataFrame:
+    """Give each probe the ``column`` of the last event of its group that precedes it, or null.
+
+    Both are sorted together into slices of similar size, by an ``order`` that must tell events from
+    probes. A probe looks back within its slice, and else takes the last event of an earlier one.
+    """
+    rows = probes.withColumn("_is_probe", F.lit(True)).unionByName(events, allowMissingColumns=True)
+    sliced = _sliced(rows, group, order)
+    latest = F.max_by(column, F.when(F.isnull("_is_probe"), F.col("_place")))
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy("_slice", *group).agg(latest.alias("_carried"))
+    carried = carried.withColumn("_carried", F.last("_carried", True).over(earlier))
+    nearby = F.last(column, True).over(Window.partitionBy("_slice", *group).orderBy("_place"))
+    return (
+        sliced.withColumn(column, nearby)
+        .where("_is_probe")
+        .join(carried, ["_slice", *group], "left")
+        .select(*probes.columns, F.coalesce(column, "_carried").alias(column))
+    )
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]
 ) -> DataFrame:
@@ -73,3 +92,12 @@ def with_previous(
         *group, (F.col("_number") + 1).alias("_number"), F.struct(*columns).alias("previous")
     )
     return ranked.join(earlier, [*group, "_number"]).drop("_number")
+
+
+def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Slice borders come from a sample, so the slices are stored before they are used twice."""
+    return materialize(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )

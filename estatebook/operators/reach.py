@@ -1,15 +1,15 @@
 """How much can be reached from every node of a directed graph, exactly.
 
-Listing all pairs of a node and what it reaches is quadratic around a hub: a store that a million
-jobs write and a million reports read makes 10^12 pairs. So the walk from an ordinary node stops
-at hubs. Nodes that meet the same hubs at the same distances have the same *profile*, and what lies
+Every node starts a walk of one step. In each pass, a walk takes in the walks of the nodes at its
+open ends, which doubles its radius. What that would cost is known beforehand: the walkers waiting
+at a node times the size of that node's walk. Where both are large, the node is a *hub*, such as a
+store that a million jobs feed, however indirectly, and a million reports read. Walkers stop there.
+
+Nodes that stopped at the same hubs at the same distances have the same *profile*, and what lies
 behind those hubs is listed and summed up once per profile. Each node then corrects its profile's
 totals for the few nodes that it visited itself.
 """
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,71 +17,62 @@ from estatebook.operators.graph import number_nodes
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import any_row, materialize
 
-# A node is a hub if walks would pass it this many times, going by its edges alone.
-HUB_TRAFFIC = 100_000
-
-# A node's edges say little about what lies behind them, so at least this much is assumed.
-_ASSUMED_REACH = 1000
+# A node is a hub if more walkers than this wait at it, and its own walk has more visits than this.
+CROWD = 16
 
-_HOPS_PER_PASS = 5
+# The state of a visit: the walk also has the node's successors, stops at it, or has yet to go on.
+_PASSED, _STOPPED, _OPEN = range(3)
+_VISIT = ("origin", "node", "hops", "state")
 
 
-def reach_summary(edges: DataFrame, labels: DataFrame, hub_traffic: int = HUB_TRAFFIC) -> DataFrame:
+def reach_summary(edges: DataFrame, labels: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Sum up, for every ``source`` of the ``(source, target)`` edges, the other nodes it leads to.
 
     ``labels`` has at most one row ``(node, marked, group)`` per node. The result has the columns
     ``origin``, ``nodes``, ``marked_nodes``, ``groups`` (distinct and not null) and ``max_hops``
-    (the largest of the shortest distances). ``hub_traffic`` affects only the cost.
+    (the largest of the shortest distances). ``crowd`` affects only the cost.
     """
     nodes, edges = number_nodes(edges)
-    is_hub = f"double(inward) * greatest(outward, {_ASSUMED_REACH}) >= {hub_traffic} AS is_hub"
-    sources = nodes.where("outward > 0").selectExpr("node AS source", is_hub)
-    edges = materialize(lookup(edges.distinct(), sources, "source"))
     labels = nodes.join(labels.withColumnRenamed("node", "name"), "name").select(*labels.columns)
-
-    visits = _walk(edges, sources)
-    whole_walks, summaries = visits.where("hops > 0"), []
-    if any_row(sources, "is_hub"):
-        labels = materialize(labels)
-        own, shared = _split_at_hubs(visits, sources.where("is_hub"), labels)
-        whole_walks = lookup(whole_walks, own.where("hops = 0"), "origin", "left_anti")
-        summaries.append(_counts(own, shared).join(_farthest(own, shared), "origin"))
-    summaries.append(_plain_summary(lookup(whole_walks, labels, "node")))
-    summary = reduce(DataFrame.unionByName, summaries)
+    steps = lookup(edges, nodes.selectExpr("node AS target", "outward"), "target").selectExpr(
+        "source", "target", "1", f"IF(outward > 0, {_OPEN}, {_PASSED})"
+    )
+    starts = nodes.where("outward > 0").selectExpr("node", "node AS itself", "0", str(_PASSED))
+    visits = _walk(steps.union(starts).toDF(*_VISIT), crowd)
+
+    stops = visits.where(F.col("state") == _STOPPED)
+    whole_walks = lookup(visits, stops.select("origin").distinct(), "origin", "left_anti")
+    summary = _plain_summary(lookup(whole_walks.where("hops > 0"), labels, "node"))
+    if not stops.isEmpty():
+        own, shared = _split_at_hubs(visits, stops, labels)
+        summary = summary.unionByName(_counts(own, shared).join(_farthest(own, shared), "origin"))
     named = lookup(summary, nodes.selectExpr("node AS origin", "name"), "origin")
     return named.selectExpr("name AS origin", "nodes", "marked_nodes", "groups", "max_hops")
 
 
-def _walk(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all sources at once; only a hub's own walk goes on past hubs.
+def _walk(visits: DataFrame, crowd: int | None) -> DataFrame:
+    """Extend the walks until none has an open end. Without ``crowd``, they stop at no hub."""
+    best = F.min(F.col("hops") * 4 + F.col("state"))
+    shortest = F.shiftright(best, 2).alias("hops"), (best % 4).alias("state")
+    while True:
+        visits = materialize(visits.groupBy("origin", "node").agg(*shortest))
+        if not any_row(visits, f"state = {_OPEN}"):
+            return visits
+        ends, kept = visits.where(f"state = {_OPEN}"), visits.where(f"state != {_OPEN}")
+        if crowd is not None:
+            ends = lookup(ends, _hubs(visits, crowd), "node")
+            stopped = ends.where("is_hub").withColumn("state", F.lit(_STOPPED))
+            ends, kept = ends.where("is_hub IS NULL"), kept.union(stopped.select(*_VISIT))
+        onward = visits.toDF("node", "reached", "further", "state")
+        extended = lookup(ends.drop("state"), onward, "node", "inner")
+        visits = kept.union(extended.selectExpr("origin", "reached", "hops + further", "state"))
 
-    Who may take an edge is part of the join key. As a mere condition, it would be tested on the
-    very pairs that are to be avoided.
-    """
-    steps = edges.selectExpr(
-        "source AS node", "target", "explode(IF(is_hub, array(true), array(true, false))) AS walker"
-    )
-    visit = ("origin", "node", "from_hub", "hops")
-    frontier = edges.selectExpr("source", "target", "is_hub", "1").toDF(*visit)
-    frontier = frontier.where("origin != node")
-    visited = frontier.union(sources.selectExpr("source", "source", "is_hub", "0"))
-    stay_and_go = F.expr("stack(2, node, hops, target, hops + 1) AS (node, hops)")
-    shortest = F.expr("min(hops) AS hops")
-    for first in count(1, _HOPS_PER_PASS):
-        last = first + _HOPS_PER_PASS
-        for hops in range(first, last):
-            walkers = frontier.selectExpr("*", f"IF(hops = {hops}, from_hub, NULL) AS walker")
-            frontier = (
-                lookup(walkers, steps, ["node", "walker"])
-                .select("origin", "from_hub", stay_and_go)
-                .where("node IS NOT NULL")
-                .groupBy("origin", "node", "from_hub")
-                .agg(shortest)
-            )
-        fresh = materialize(lookup(frontier, visited, ["origin", "node"], "left_anti"))
-        visited, frontier = visited.union(fresh), fresh.where(f"hops = {last}")
-        if frontier.isEmpty():
-            return visited
+
+def _hubs(visits: DataFrame, crowd: int) -> DataFrame:
+    sides = f"stack(2, node, int(state = {_OPEN}), 0, origin, 0, 1) AS (node, waiting, own)"
+    counted = visits.selectExpr(sides).where("waiting + own > 0").groupBy("node")
+    is_hub = F.least(F.sum("waiting"), F.sum("own")) > crowd
+    return counted.agg(is_hub.alias("is_hub")).where("is_hub")
 
 
 def _plain_summary(reached: DataFrame) -> DataFrame:
@@ -95,24 +86,25 @@ def _plain_summary(reached: DataFrame) -> DataFrame:
 
 
 def _split_at_hubs(
-    visits: DataFrame, hubs: DataFrame, labels: DataFrame
+    visits: DataFrame, stops: DataFrame, labels: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """For the walks that stopped at a hub: the nodes they visited, and those of their profiles."""
-    hubs = hubs.selectExpr("source AS node")
-    gates = lookup(visits.where("NOT from_hub"), hubs, "node", "left_semi")
-    signature = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("node", "hops")))), 256)
-    profiles = gates.groupBy("origin").agg(signature.alias("profile"))
-    entrances = gates.join(profiles, "origin").selectExpr(
+    of_hubs = lookup(visits, stops.selectExpr("node AS origin").distinct(), "origin", "left_semi")
+    behind_hubs = _walk(of_hubs.replace(_STOPPED, _OPEN, "state"), crowd=None)
+
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "node", "hops")) for seed in range(3)))
+    profiles = stops.groupBy("origin").agg(digest.cast("string").alias("profile"))
+    entrances = lookup(stops, profiles, "origin").selectExpr(
         "profile", "node AS origin", "hops AS lead"
     )
     shared = (
-        lookup(visits.where("from_hub"), entrances.distinct(), "origin", "inner")
+        lookup(behind_hubs, entrances.distinct(), "origin", "inner")
         .groupBy("profile", "node")
         .agg(F.expr("min(lead + hops) AS shared_hops"))
     )
     shared = materialize(lookup(shared, labels, "node"))
 
-    own = lookup(visits.drop("from_hub"), profiles, "origin", "inner")
+    own = lookup(visits.drop("state"), profiles, "origin", "inner")
     own = lookup(own, shared.select("profile", "node", "shared_hops"), ["profile", "node"])
     return materialize(lookup(own, labels, "node")), shared
 

@@ -26,10 +26,15 @@ def finished(refreshes: DataFrame) -> DataFrame:
     return ended.withColumn("failed", F.col("refresh_status") == "Failed")
 
 
-def completed_seconds() -> Column:
-    """How long a completed refresh took; null for others, and if its times make no sense."""
+def elapsed_seconds() -> Column:
+    """From ``start_time`` to ``end_time``, with fractions; null if these make no sense."""
     seconds = (F.col("end_time") - F.col("start_time")).cast("decimal(19, 6)").cast("double")
-    return F.when(F.expr("refresh_status = 'Completed' AND end_time >= start_time"), seconds)
+    return F.when(F.expr("end_time >= start_time"), seconds)
+
+
+def completed_seconds() -> Column:
+    """The `elapsed_seconds` of a completed refresh; null for others."""
+    return F.when(F.col("refresh_status") == "Completed", elapsed_seconds())
 
 
 def most_recent(refreshes: DataFrame, top: int | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from estatebook.lineage.links import stated_links
 from estatebook.operators.joins import lookup
-from estatebook.operators.nesting import nest
+from estatebook.operators.nesting import document_pieces
 from estatebook.operators.ranking import numbered
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
 
 MAX_AGE_HOURS = 7 * 24
 
@@ -87,18 +88,15 @@ def stale_refresh_requests(
 ) -> DataFrame:
     """Prepare for every model with stale tables the request that refreshes just those tables.
 
-    Publishes ``refresh_requests``. A model with a vast number of them gets several, by ``part``.
+    Publishes ``refresh_requests`` as one JSON line per model, with the ``body`` to send.
     """
     stale = stale_tables(Estate(spark, source).model_metadata, max_age_hours)
-    names = stale.selectExpr("model_id", "table_name AS table").dropna().distinct()
+    names = materialize(stale.selectExpr("model_id", "table_name AS table").dropna().distinct())
     options = [F.lit(value).alias(name) for name, value in REFRESH_OPTIONS.items()]
-    requests = nest(names, ["model_id"], F.struct("table"), "objects").select(
-        "model_id",
-        "part",
-        F.size("objects").alias("table_count"),
-        F.to_json(F.struct(*options, "objects")).alias("request_body"),
-    )
-    return Output(spark, output).publish("refresh_requests", requests)
+    request = F.struct("model_id", F.struct(*options, F.array().alias("objects")).alias("body"))
+    pieces = document_pieces(names, "model_id", request, F.struct("table"))
+    Output(spark, output).publish_documents("refresh_requests", pieces)
+    return names.groupBy("model_id").agg(F.count("*").alias("table_count"))
 
 
 def stale_model_tables(

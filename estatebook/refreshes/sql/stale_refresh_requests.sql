@@ -1,6 +1,4 @@
--- Holds as long as no model has more stale tables than fit into one request.
-SELECT model_id, 0 AS part, count(*)::INT AS table_count,
-       to_json({type: 'Full', commitMode: 'Transactional', retryCount: 3,
-                objects: list({'table': table_name} ORDER BY table_name)})::VARCHAR AS request_body
-FROM (SELECT DISTINCT model_id, table_name FROM stale_model_tables WHERE table_name IS NOT NULL)
+SELECT model_id, count(DISTINCT table_name) AS table_count
+FROM stale_model_tables
+WHERE table_name IS NOT NULL
 GROUP BY model_id

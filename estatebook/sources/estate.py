@@ -1,5 +1,6 @@
 """Reading what was landed from the service."""
 
+from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ class Estate:
     """The landed tables of one tenant.
 
     Each table is a file or folder below ``root``, named ``<table>.parquet`` or, for JSON lines,
-    ``<table>.json``. Rows are returned as they landed, repeats included.
+    ``<table>.json``. A table that people keep by hand, such as the settings, can also be
+    ``<table>.json5``: see `read_json_documents`. Rows come as they landed, repeats included.
     """
 
     workspaces = _Table()
@@ -40,6 +42,8 @@ class Estate:
     api_responses = _Table()
     model_metadata = _Table()
     refreshes = _Table()
+    support_files = _Table()
+    release_operations = _Table()
 
     def __init__(self, spark: SparkSession, root: str | PathLike):
         require_settings(spark)
@@ -48,6 +52,8 @@ class Estate:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
+        if filesystem.exists(self.spark, hand_kept := f"{self.root}/{table}.json5"):
+            return read_json_documents(self.spark, hand_kept, SCHEMAS[table])
         file_format, location = self._locate(table)
         return self.spark.read.load(location, file_format, SCHEMAS[table], mode="FAILFAST")
 
@@ -68,6 +74,11 @@ class Estate:
         raise FileNotFoundError(f"{self.root} holds neither {table}.parquet nor {table}.json")
 
 
+def within(rows: DataFrame, workspaces: Sequence[str] | None) -> DataFrame:
+    """The rows of the workspaces with these ids; of the whole tenant without a list."""
+    return rows if workspaces is None else rows.where(F.col("workspace_id").isin(list(workspaces)))
+
+
 def read_json_documents(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read files that each hold one JSON object or an array of them, hand-edited or not.
 

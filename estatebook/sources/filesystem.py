@@ -1,5 +1,9 @@
 """The few questions about folders that the DataFrame API cannot ask, put to Hadoop."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +25,38 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def child_names(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def child_names(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a shell pattern; none if it does not exist."""
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(path, matching))
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files in a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Set the content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below the parent, which is removed again at the end of the block."""
+    location = f"{parent}/{uuid.uuid4().hex}"
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+    try:
+        yield location
+    finally:
+        filesystem.delete(path, True)
 
 
 def make_temporary_folder(spark: SparkSession, location: str) -> None:

@@ -23,7 +23,10 @@ from estatebook.sources.scratch import shared_folder
 
 logger = logging.getLogger(__name__)
 
+COMPLETE_MARK = "_SUCCESS"
+
 _VERSION = re.compile(r"v(\d+)")
+_POINTER = "_CURRENT"
 
 
 def committing_writer(rows: DataFrame) -> DataFrameWriter:
@@ -33,7 +36,20 @@ def committing_writer(rows: DataFrame) -> DataFrameWriter:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a `committing_writer` finished writing this folder."""
-    return filesystem.exists(spark, f"{folder}/_SUCCESS")
+    return filesystem.exists(spark, f"{folder}/{COMPLETE_MARK}")
+
+
+def current_version(spark: SparkSession, parent: str) -> str | None:
+    """The latest complete one of the numbered folders below the parent."""
+    folders = (_folder(parent, number) for number in reversed(_versions(spark, parent)))
+    return next((folder for folder in folders if is_committed(spark, folder)), None)
+
+
+def next_version(spark: SparkSession, parent: str) -> str:
+    """The numbered folder, not there yet, that is to be written next below the parent."""
+    folder = _folder(parent, max(_versions(spark, parent), default=0) + 1)
+    logger.info("Writing %s", folder)
+    return folder
 
 
 class Output:
@@ -65,16 +81,28 @@ class Output:
         return stored.where(~F.col("flagged")).drop("flagged", "problem")
 
     def publish_json(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write the table as UTF-8 JSON lines with null fields kept, and return it as stored."""
+        """Write the table as UTF-8 JSON lines with null fields kept, and return it as stored.
+
+        For readers outside Spark, the file ``<table>/_CURRENT`` names the version's folder.
+        """
         version = self.next_version(table)
         committing_writer(rows).json(version, ignoreNullFields=False, encoding="UTF-8")
+        self._point_at(version)
         return self.spark.read.json(version, rows.schema, mode="FAILFAST")
 
+    def publish_documents(self, table: str, pieces: DataFrame) -> None:
+        """Like `publish_json`, for lines that `nesting.document_pieces` gives piece by piece."""
+        version = self.next_version(table)
+        committing_writer(pieces).text(version, lineSep=" ")
+        self._point_at(version)
+
     def read(self, table: str) -> DataFrame | None:
-        """The current version of a Parquet table, flagged rows included; None before the first."""
+        """The current version of a table, flagged rows included; None before the first."""
         version = self.current_version(table)
         if version is None:
             return None
+        if filesystem.exists(self.spark, f"{self.location}/{table}/{_POINTER}"):
+            return self.spark.read.json(version, mode="FAILFAST")
         stored = self.spark.read.parquet(version)
         if "flagged" in stored.columns:
             return stored.withColumn("flagged", F.col("flagged").cast("boolean"))
@@ -82,14 +110,15 @@ class Output:
 
     def current_version(self, table: str) -> str | None:
         """The folder of the table's latest complete version."""
-        folders = (self._folder(table, number) for number in reversed(self._versions(table)))
-        return next((folder for folder in folders if is_committed(self.spark, folder)), None)
+        return current_version(self.spark, f"{self.location}/{table}")
 
     def next_version(self, table: str) -> str:
         """The folder, not there yet, in which the table's next version is to be written."""
-        folder = self._folder(table, max(self._versions(table), default=0) + 1)
-        logger.info("Writing %s", folder)
-        return folder
+        return next_version(self.spark, f"{self.location}/{table}")
+
+    def _point_at(self, version: str) -> None:
+        table, _, name = version.rpartition("/")
+        filesystem.write_text(self.spark, f"{table}/{_POINTER}", name)
 
     def _publish_flagged(self, table: str, rows: DataFrame, flag: Column) -> DataFrame:
         version, rows = self.next_version(table), rows.withColumn("flagged", flag.eqNullSafe(True))
@@ -101,9 +130,11 @@ class Output:
             rows.drop("flagged").limit(0).write.parquet(f"{version}/flagged=false")
         return self.spark.read.schema(rows.schema).parquet(version)
 
-    def _versions(self, table: str) -> list[int]:
-        names = filesystem.child_names(self.spark, f"{self.location}/{table}")
-        return sorted(int(match[1]) for match in map(_VERSION.fullmatch, names) if match)
 
-    def _folder(self, table: str, number: int) -> str:
-        return f"{self.location}/{table}/v{number:06d}"
+def _versions(spark: SparkSession, parent: str) -> list[int]:
+    names = filesystem.child_names(spark, parent, "v[0-9]*")
+    return sorted(int(match[1]) for match in map(_VERSION.fullmatch, names) if match)
+
+
+def _folder(parent: str, number: int) -> str:
+    return f"{parent}/v{number:06d}"

@@ -59,4 +59,14 @@ SCHEMAS = {
         start_time timestamp_ntz, end_time timestamp_ntz, refresh_status string,
         error_code string, seen_at timestamp_ntz
     """,
+    "support_files": "workspace_id string, file_path string, file_bytes binary",
+    "release_operations": """
+        operation_id bigint, chain_id string, source_stage_id string, target_stage_id string,
+        performed_by string, note string, start_time timestamp_ntz, end_time timestamp_ntz,
+        operation_status string,
+        steps array<struct<
+            item_type string, display_name string, source_item_id string, target_item_id string,
+            diff_state string, step_status string, error_code string>>,
+        seen_at timestamp_ntz
+    """,
 }

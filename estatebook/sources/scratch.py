@@ -2,6 +2,8 @@
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, but readers still get column pruning, filter
     pushdown and the table's true size for choosing a join strategy.
     """
+    return _stored(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for a block, so that an endless stream leaves nothing behind."""
     spark = rows.sparkSession
-    location = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    with filesystem.short_lived_folder(spark, _scratch_folder(spark)) as folder:
+        yield _stored(rows, folder)
 
 
 def any_row(stored: DataFrame, condition: str) -> bool:
@@ -43,6 +50,12 @@ def any_row(stored: DataFrame, condition: str) -> bool:
     return not stored.where(condition).isEmpty()
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    location = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_folders:

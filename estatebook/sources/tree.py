@@ -2,14 +2,16 @@
 
 Spark's file sources skip names that start with ``.`` or ``_``, which would lose every
 ``.platform`` file, and its sinks choose their own file names. Listing, reading and writing are
-therefore done by tasks through Arrow's file systems. ``root`` is a URI or the path of a folder
-that all executors share.
+therefore done by tasks through Arrow's file systems. A root without a scheme is on the cluster's
+default file system, like any other path that Spark is given.
 """
 
+import logging
 import os
 import posixpath
 import sys
 from collections.abc import Iterator
+from errno import EILSEQ, EINVAL, ENAMETOOLONG
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -19,99 +21,120 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.functions import paths
+from estatebook.sources import filesystem
+from estatebook.sources.files import locate
+from estatebook.sources.output import COMPLETE_MARK, Output, current_version, next_version
 from estatebook.sources.scratch import any_row, materialize
 
+logger = logging.getLogger(__name__)
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 32 << 20
-_MAX_NAME_BYTES = 255
+_EXAMPLES_IN_WARNING = 10
+
+# The errors by which a file system refuses a name. Any other fails the task, which is then retried.
+_BAD_NAME = (ENAMETOOLONG, EILSEQ, EINVAL)
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """All files below the root as ``(workspace_id, file_path, file_bytes)``, except ``.git``.
 
+    Of a root that `publish_tree` wrote to, the current version is read. Symbolic links, which can
+    lead anywhere, and files outside any workspace are left out with a warning in the log.
+
     The tree is listed level by level, each level's directories spread over the cluster, so one
-    huge checkout is no more of a bottleneck than many small ones.
+    huge checkout is no more of a bottleneck than many small ones. Every file is opened once.
     """
-    root, tasks = _absolute(root), spark.sparkContext.defaultParallelism
-    directories, levels, deeper = spark.range(1).select(F.lit("").alias("path")), [], True
-    while deeper:
+    root = filesystem.qualified(spark, current_version(spark, str(root)) or root)
+    tasks = spark.sparkContext.defaultParallelism
+    directories, levels = spark.range(1).select(F.lit("").alias("path")), []
+    while not levels or any_row(levels[-1], "kind = 'directory'"):
         entries = directories.repartition(tasks, "path").mapInArrow(
-            partial(_list_directories, root), "path string, is_directory boolean"
+            partial(_list_directories, root), "path string, kind string"
         )
-        entries = materialize(entries)
-        deeper = any_row(entries, "is_directory")
-        directories = entries.where("is_directory").select("path")
-        levels.append(entries.where("NOT is_directory").select("path"))
-
-    listed = reduce(DataFrame.union, levels).where(F.col("path").contains("/"))
-    files = listed.repartition(tasks, "path").mapInArrow(
-        partial(_read_files, root), "path string, file_bytes binary"
-    )
+        levels.append(materialize(entries))
+        directories = levels[-1].where("kind = 'directory'").select("path")
+
+    listed = reduce(DataFrame.union, levels).where("kind != 'directory'")
+    listed = listed.where(F.col("path") != COMPLETE_MARK)
+    is_wanted = F.expr("kind = 'file' AND contains(path, '/')")
+    if examples := [row.path for row in listed.where(~is_wanted).take(_EXAMPLES_IN_WARNING)]:
+        count = listed.where(~is_wanted).count()
+        logger.warning("Left out %d links or stray files of %s, such as %s", count, root, examples)
+
+    spread = listed.where(is_wanted).repartition(tasks, "path")
+    files = spread.mapInArrow(partial(_read_files, root), "path string, file_bytes binary")
     workspace = F.substring_index("path", "/", 1)
-    return files.select(
-        workspace.alias("workspace_id"),
-        paths.below("path", workspace).alias("file_path"),
-        "file_bytes",
-    )
+    located = workspace.alias("workspace_id"), paths.below("path", workspace).alias("file_path")
+    return materialize(files.select(*located, "file_bytes"))
+
+
+def publish_tree(out: Output, name: str, files: DataFrame, root: str) -> None:
+    """Write the files as a new numbered version below the root, and mark that complete.
+
+    A version thus never holds a file of an earlier run. The files that it cannot hold are published
+    as the table ``<name>_not_in_tree``.
+    """
+    version = next_version(out.spark, str(root))
+    out.publish(f"{name}_not_in_tree", write_tree(files, version), F.isnotnull("problem"))
+    filesystem.write_text(out.spark, f"{version}/{COMPLETE_MARK}", "")
 
 
 def write_tree(files: DataFrame, root: str) -> DataFrame:
     """Write ``(workspace_id, file_path, file_bytes)`` as files when the result is computed.
 
-    The result lists the files that no tree can hold, with their ``problem``: ``unsafe_path`` if
-    the path would leave the root or cannot be a file name, ``is_directory`` if other files lie
-    below it. Writing a file again gives the same bytes, so tasks can be retried.
+    The result lists the files that were not written, with their ``problem``: ``unsafe_path`` if the
+    path would leave the root, ``is_directory`` if other files lie below it, or else the file
+    system's reason for refusing the name. A file's bytes are fixed, so tasks can be retried.
     """
     path = F.concat("workspace_id", F.lit("/"), "file_path")
-    too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
-    unsafe = ~paths.is_safe(path) | path.rlike(r"\x00|(\A|/)\.(/|\z)") | too_long
+    unsafe = ~paths.is_safe(path) | path.rlike(r"\x00|(\A|/)\.(/|\z)")
     directories = (
         files.where(~unsafe)
         .select(F.explode(paths.ancestors(path)).alias("path"), F.lit(True).alias("taken"))
         .distinct()
     )
+    # Found from the paths alone, the clashes are few, and the bytes need not be shuffled to them.
+    clashes = materialize(directories.join(files.select(path.alias("path")), "path", "left_semi"))
     problem = F.when(unsafe, "unsafe_path").when(F.col("taken"), "is_directory")
     return (
         files.withColumn("path", path)
-        .join(directories, "path", "left")
+        .join(clashes, "path", "left")
         .select("workspace_id", "file_path", problem.alias("problem"), "path", "file_bytes")
         .mapInArrow(
-            partial(_write_files, _absolute(root)),
+            partial(_write_files, filesystem.qualified(files.sparkSession, root)),
             "workspace_id string, file_path string, problem string",
         )
     )
 
 
-def _absolute(root: str) -> str:
-    root = str(root)
-    return root.rstrip("/") if ":/" in root else os.path.abspath(root)
+def _list_directories(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = locate(root)
 
+    def kind(entry: fs.FileInfo) -> str:
+        if isinstance(store, fs.LocalFileSystem) and os.path.islink(entry.path):
+            return "link"
+        return "directory" if entry.type == fs.FileType.Directory else "file"
 
-def _list_directories(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = fs.FileSystem.from_uri(root)
-    is_local = isinstance(filesystem, fs.LocalFileSystem)
-    schema = pa.schema({"path": pa.string(), "is_directory": pa.bool_()})
     for batch in batches:
-        # Symbolic links are left out: they can lead out of the checkout, or in circles.
         entries = [
-            entry
+            {"path": posixpath.relpath(entry.path, base), "kind": kind(entry)}
             for directory in batch["path"].to_pylist()
-            for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(base, directory)))
-            if entry.base_name != ".git" and not (is_local and os.path.islink(entry.path))
+            for entry in store.get_file_info(fs.FileSelector(posixpath.join(base, directory)))
+            if entry.base_name != ".git"
         ]
-        found = [posixpath.relpath(entry.path, base) for entry in entries]
-        kinds = [entry.type == fs.FileType.Directory for entry in entries]
-        yield pa.record_batch([found, kinds], schema=schema)
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = fs.FileSystem.from_uri(root)
+    store, base = locate(root)
     files, size = [], 0
     for batch in batches:
         for path in batch["path"].to_pylist():
-            with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+            with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
                 content = stream.read()
             files.append({"path": path, "file_bytes": content})
             size += len(path) + len(content)
@@ -123,12 +146,21 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = fs.FileSystem.from_uri(root)
-    for batch in batches:
-        for file in batch.filter(batch["problem"].is_null()).to_pylist():
-            target = f"{base}/{file['path']}"
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(target, compression=None) as stream:
+    store, base = locate(root)
+
+    def write(file: dict) -> str | None:
+        target = f"{base}/{file['path']}"
+        try:
+            store.create_dir(posixpath.dirname(target))
+            with store.open_output_stream(target, compression=None) as stream:
                 stream.write(file["file_bytes"])
-        refused = batch.filter(batch["problem"].is_valid())
-        yield refused.select(["workspace_id", "file_path", "problem"])
+        except OSError as error:
+            if error.errno not in _BAD_NAME:
+                raise
+            return os.strerror(error.errno)
+        return None
+
+    for batch in batches:
+        problems = pa.array([one["problem"] or write(one) for one in batch.to_pylist()], "string")
+        described = batch.select(["workspace_id", "file_path"]).append_column("problem", problems)
+        yield described.filter(problems.is_valid())

@@ -13,11 +13,10 @@ THROTTLED_STATUS = 429
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
 
-def hourly_error_rates(responses: DataFrame, forget_after: str | None = None) -> DataFrame:
+def hourly_error_rates(responses: DataFrame) -> DataFrame:
     """Distinct calls per dataset and hour, and how many failed, were throttled or came late.
 
-    A stream remembers every call for good. Given ``forget_after``, such as "7 days", it closes
-    the hours that lie so far behind the newest: their state is freed and later rows are ignored.
+    A stream remembers the key of every call, so a row counts once however late it comes.
     """
     calls = responses.select(
         "request_id",
@@ -28,12 +27,9 @@ def hourly_error_rates(responses: DataFrame, forget_after: str | None = None) ->
         (F.col("status_code") == THROTTLED_STATUS).alias("throttled"),
         F.expr(f"landed_at - requested_at > {LATE_AFTER}").alias("late"),
     )
-    calls = calls.withColumn("event_time", F.col("hour_start").cast("timestamp"))
-    if forget_after is not None:
-        calls = calls.withWatermark("event_time", forget_after)
     return (
-        calls.dropDuplicates(["request_id", "call_no", "event_time"])
-        .groupBy("dataset", "hour_start", "event_time")
+        calls.dropDuplicates(["request_id", "call_no"])
+        .groupBy("dataset", "hour_start")
         .agg(
             F.count("*").alias("calls"),
             F.count_if("failed").alias("failed_calls"),
@@ -41,7 +37,6 @@ def hourly_error_rates(responses: DataFrame, forget_after: str | None = None) ->
             F.count_if("late").alias("late_calls"),
         )
         .withColumn("failure_rate", F.col("failed_calls") / F.col("calls"))
-        .drop("event_time")
     )
 
 
@@ -69,14 +64,13 @@ def stream_api_error_rates(
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Monitor failed, throttled and late API calls per endpoint and hour.
 
     Upserts into ``api_error_rates``. A late call still counts in the hour in which it was made.
     """
     responses = Estate(spark, source).stream("api_responses", files_per_batch)
-    rates, out = hourly_error_rates(responses, forget_after), Output(spark, output)
+    rates, out = hourly_error_rates(responses), Output(spark, output)
     return maintain(out, "api_error_rates", rates, interval, key=["dataset", "hour_start"])
 
 

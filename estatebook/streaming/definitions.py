@@ -7,8 +7,8 @@ from estatebook.definitions import unpack
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.tables import BatchTable
 from estatebook.streaming.running import FILES_PER_BATCH, cached, run
-from estatebook.streaming.tables import BatchTable
 
 
 def _keep_all(path: Column, content: Column) -> list[Column]:
@@ -37,7 +37,7 @@ def stream_definition_store(
     out = Output(spark, output)
     arriving = Estate(spark, source).stream("item_definitions", files_per_batch)
     fetches = unpack.judged_fetches(arriving, _keep_all)
-    store = BatchTable(out, "definition_store", fetches.schema, ["item_id"], newest="fetched_at")
+    store = BatchTable(out, "definition_store", fetches.schema, ["item_id"], ["fetched_at"])
     quarantine = BatchTable(
         out, "refused_files", _refused_files(fetches).schema, ["item_id", "fetched_at", "file_no"]
     )

@@ -1,50 +1,22 @@
-"""Assembling paged listings while their pages arrive, twice, late and out of order.
-
-Pages wait in a table, not in the stream's state: each batch chains them with the very code that
-batch jobs use, and a request with any number of waiting pages never has to fit one state value.
-"""
-
-from functools import partial
+"""Assembling paged listings while their pages arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estatebook.api import pages as paging
+from estatebook.api.ledger import PageLedger
 from estatebook.api.listings import item_fields
-from estatebook.operators.joins import lookup
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.tables import BatchTable
 from estatebook.streaming.running import FILES_PER_BATCH, cached, run
-from estatebook.streaming.tables import BatchTable
 
-_PAGE = ["request_id", "call_no"]
 _ENTRY_SCHEMA = """
     request_id string, list_pos bigint, workspace_id string, item_id string, item_type string,
     display_name string
 """
 
 
-def release_pages(
-    arrived: DataFrame, batch_id: int, pages: BatchTable, entries: BatchTable
-) -> None:
-    """Append the entries of all pages that this batch makes readable, and note the pages.
-
-    A page that was released stays in ``pages`` without its entries, so it is never released again.
-    The entries are written first: after a stop between the two writes, the replayed batch finds
-    the pages as they were and only has the second write left to do.
-    """
-    with cached(arrived):
-        known = pages.read(matching=arrived.select("request_id").distinct())
-        new = lookup(arrived, known, _PAGE, "left_anti").withColumn("is_new", F.lit(True))
-        chained = paging.chain_pages(new.unionByName(known, allowMissingColumns=True))
-        with cached(chained):
-            entries.add(paging.entries(chained), batch_id)
-            changed = chained.where("is_new OR (is_read AND entries IS NOT NULL)")
-            waiting = F.when(~F.col("is_read"), F.col("entries"))
-            pages.add(changed.withColumn("entries", waiting), batch_id)
-
-
 def stream_item_listings(
     spark: SparkSession,
     source: str,
@@ -54,13 +26,20 @@ def stream_item_listings(
 ) -> DataFrame:
     """Assemble item listings continuously, releasing a page once all pages before it are there.
 
-    Appends to ``listed_items``, and keeps the waiting pages in ``listing_pages``.
+    Appends to ``listed_items``, and keeps ``listing_requests`` and ``listing_waiting_pages``.
     """
     out = Output(spark, output)
     responses = Estate(spark, source).stream("api_responses", files_per_batch)
     arriving = paging.parse_pages(responses, ["items"], lambda entry: item_fields(entry)[:3])
-    pages = BatchTable(out, "listing_pages", arriving.schema, _PAGE)
+    ledger = PageLedger(out, "listing", arriving.schema)
     entries = BatchTable(out, "listed_items", StructType.fromDDL(_ENTRY_SCHEMA))
-    writer = arriving.writeStream.foreachBatch(partial(release_pages, pages=pages, entries=entries))
-    run(writer, out, "listed_items", interval)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        def release(pages: DataFrame) -> None:
+            entries.add(paging.entries(pages), batch_id)
+
+        with cached(batch):
+            ledger.deliver(batch, release, batch_id)
+
+    run(arriving.writeStream.foreachBatch(store_batch), out, "listed_items", interval)
     return entries.read()

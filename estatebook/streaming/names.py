@@ -6,8 +6,8 @@ from estatebook.catalog.names import resolve_in_tenant, tenant_dictionary
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
+from estatebook.sources.tables import BatchTable
 from estatebook.streaming.running import FILES_PER_BATCH, cached, run
-from estatebook.streaming.tables import BatchTable
 
 
 def stream_name_resolution(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from estatebook.sources.output import Output
-from estatebook.streaming.tables import BatchTable
+from estatebook.sources.tables import BatchTable
 
 FILES_PER_BATCH = 1000
 
