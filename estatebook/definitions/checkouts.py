@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estatebook import item_types
 from estatebook.functions import paths
 from estatebook.functions.encoding import to_base64
+from estatebook.sources import filesystem
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.tree import read_tree
@@ -23,9 +24,17 @@ EDITOR_FILES = ("*/.pbi/localSettings.json", "*/.pbi/cache.abf")
 ITEM_FOLDER = ["workspace_id", "item_path"]
 
 
-def checkout_files(estate: Estate, checkout: str | None = None) -> DataFrame:
+def checkout_files(
+    estate: Estate, checkout: str | None = None, start_path: str = START_PATH
+) -> DataFrame:
     """The files of the directory tree at ``checkout``, or else the table ``repo_files``."""
-    return estate.repo_files if checkout is None else read_tree(estate.spark, checkout)
+    if checkout is None:
+        return estate.repo_files
+    if filesystem.exists(estate.spark, f"{checkout}/{start_path}"):
+        raise ValueError(
+            f"{checkout} is a single checkout. Name the folder that holds it as <workspace_id>/."
+        )
+    return read_tree(estate.spark, checkout)
 
 
 def item_files(
@@ -104,7 +113,7 @@ def pack_item_definitions(
 
     Publishes ``packed_definitions``. Exclusions are relative to the item folder.
     """
-    files = item_files(checkout_files(Estate(spark, source), checkout), start_path)
+    files = item_files(checkout_files(Estate(spark, source), checkout, start_path), start_path)
     packed = F.col("packed")
     definitions = (
         files.withColumn("packed", is_packed(exclude_paths, exclude_patterns))

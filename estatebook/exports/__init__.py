@@ -1,5 +1,6 @@
 """Exports of workspaces as source trees."""
 
+from estatebook.exports.checkouts import export_templated_checkouts
 from estatebook.exports.folders import export_folder_tree
 from estatebook.exports.items import (
     export_all_items,
@@ -18,5 +19,6 @@ __all__ = [
     "export_legacy_dataflows",
     "export_requested_items",
     "export_semantic_models",
+    "export_templated_checkouts",
     "export_warehouses",
 ]

@@ -17,7 +17,7 @@ from estatebook.functions import paths
 from estatebook.functions.encoding import fingerprint
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import last_per_key
-from estatebook.sources.estate import Estate
+from estatebook.sources.estate import Estate, within
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 
@@ -34,28 +34,46 @@ def fetch_for_export(placed: DataFrame, definitions: DataFrame, keep: unpack.Kee
     return unpack.with_current_files(items, definitions, keep).withColumn("problem", problem)
 
 
-def lay_out(fetched: DataFrame) -> DataFrame:
+def contested_items(placed: DataFrame) -> DataFrame:
+    """The ``item_id`` of the items whose folder is another item's too, or lies in or around one."""
+    folders, key = paths.ancestors(F.concat("item_path", F.lit("/"))), ["workspace_id", "folder"]
+    claims = placed.withColumn("folder", F.explode(folders)).where("contains(folder, '.')")
+    is_shared = F.expr("min(item_id) != max(item_id) AND bool_or(folder = item_path) AS is_shared")
+    shared = claims.groupBy(*key).agg(is_shared).where("is_shared")
+    return lookup(claims, shared, key, "left_semi").select("item_id").distinct()
+
+
+def lay_out(fetched: DataFrame, contested: DataFrame | None = None) -> DataFrame:
     """One row per exported file, refused file and item with a problem.
 
-    Where the files of several items meet at one path, the item listed last wins that file.
+    Where the files of several items meet at one path, the item listed last wins that file. Given
+    the `contested_items`, only their files are shuffled to settle that.
     """
-    verdict = F.col("verdict")
-    files = (
-        fetched.select("*", rows_or_problem(F.col("files")))
-        .where(~verdict.eqNullSafe("overwritten"))
-        .withColumns(
-            {
-                "file_path": paths.join("item_path", "file_path"),
-                "problem": F.coalesce("problem", F.when(verdict != "written", verdict)),
-            }
-        )
-        .drop("files", "fetched_at", "verdict")
-        # A row with a problem competes with no other, so it is made a group of its own.
-        .withColumn("apart", F.when(F.isnotnull("problem"), F.struct("item_id", "file_no")))
-    )
+    if contested is not None:
+        alone = _file_rows(fetched.join(contested, "item_id", "left_anti")).drop("list_pos")
+        return alone.unionByName(lay_out(fetched.join(contested, "item_id", "left_semi")))
+    # A row with a problem competes with no other, so it is made a group of its own.
+    apart = F.when(F.isnotnull("problem"), F.struct("item_id", "file_no"))
+    files = _file_rows(fetched).withColumn("apart", apart)
     return last_per_key(files, [*FILE, "apart"], LIST_ORDER).drop("apart", "list_pos")
 
 
+def exported_files(
+    estate: Estate, types: Sequence[str] | None = None, workspaces: Sequence[str] | None = None
+) -> DataFrame:
+    """The result of `lay_out`, with bytes, for all items or for these types and workspaces."""
+    item_type = F.col("item_type")
+    wanted = item_type != item_types.ENDPOINT if types is None else item_type.isin(list(types))
+    items, folders = within(estate.catalog_items, workspaces), within(estate.folders, workspaces)
+    placed = place_items(items.where(wanted), folder_tree(folders))
+    placed = materialize(placed.select(*ITEM_FOLDER, "item_type", *LIST_ORDER))
+    if workspaces is None:
+        fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_bytes)
+    else:
+        fetched = _fetch_some(placed, estate.item_definitions)
+    return lay_out(fetched, contested_items(placed))
+
+
 def folder_totals(placed: DataFrame, files: DataFrame) -> DataFrame:
     """Per item folder with a safe path, how many items share it and what was written into it."""
     folders = placed.where(paths.is_safe(F.col("item_path"))).select(*ITEM_FOLDER)
@@ -120,6 +138,21 @@ def audit(fetched: DataFrame) -> DataFrame:
     )
 
 
+def _file_rows(fetched: DataFrame) -> DataFrame:
+    verdict = F.col("verdict")
+    return (
+        fetched.select("*", rows_or_problem(F.col("files")))
+        .where(~verdict.eqNullSafe("overwritten"))
+        .withColumns(
+            {
+                "file_path": paths.join("item_path", "file_path"),
+                "problem": F.coalesce("problem", F.when(verdict != "written", verdict)),
+            }
+        )
+        .drop("files", "fetched_at", "verdict")
+    )
+
+
 def _count_files(*verdicts: str) -> Column:
     """How many files of an exportable item have one of these verdicts; 0 for other items."""
     matching = F.filter("files.verdict", lambda verdict: verdict.isin(*verdicts))
@@ -132,8 +165,8 @@ def _fetch_some(placed: DataFrame, definitions: DataFrame) -> DataFrame:
     return fetch_for_export(placed, wanted, unpack.keep_bytes)
 
 
-def _publish(out: Output, table: str, fetched: DataFrame, tree: str | None) -> DataFrame:
-    files = lay_out(fetched).select("*", *fingerprint(F.col("file_bytes")))
+def _publish(out: Output, table: str, laid_out: DataFrame, tree: str | None) -> DataFrame:
+    files = laid_out.select("*", *fingerprint(F.col("file_bytes")))
     return publish_files(out, table, files, tree).where("problem IS NULL")
 
 
@@ -143,17 +176,16 @@ def export_all_items(
     output: str | None = None,
     tree: str | None = None,
     types: Sequence[str] | None = None,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Back up every workspace: each item's current files, in a tree that mirrors its folders.
 
     Publishes ``exported_items``, with refused files and items that cannot be exported flagged.
-    ``tree`` names a folder in which to write real files as well; ``types`` limits the export.
+    ``tree`` names a folder in which to write real files as well. ``types`` and the ids in
+    ``workspaces`` limit the export.
     """
-    estate, item_type = Estate(spark, source), F.col("item_type")
-    wanted = item_type != item_types.ENDPOINT if types is None else item_type.isin(list(types))
-    placed = place_items(estate.catalog_items.where(wanted), folder_tree(estate.folders))
-    fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_bytes)
-    files = _publish(Output(spark, output), "exported_items", fetched, tree)
+    laid_out = exported_files(Estate(spark, source), types, workspaces)
+    files = _publish(Output(spark, output), "exported_items", laid_out, tree)
     return files.select(*FILE, "item_id", "size_bytes", "sha256")
 
 
@@ -167,8 +199,8 @@ def export_semantic_models(
     estate = Estate(spark, source)
     models = authored_models(estate.catalog_items)
     placed = materialize(place_items(models, folder_tree(estate.folders)))
-    fetched = _fetch_some(placed, estate.item_definitions)
-    files = _publish(Output(spark, output), "exported_models", fetched, tree)
+    laid_out = lay_out(_fetch_some(placed, estate.item_definitions), contested_items(placed))
+    files = _publish(Output(spark, output), "exported_models", laid_out, tree)
     return folder_totals(placed, files).withColumnRenamed("item_count", "model_count")
 
 
@@ -188,7 +220,8 @@ def export_requested_items(
 
     wanted = requests.where("item IS NOT NULL").select("item.*").distinct()
     fetched = materialize(_fetch_some(wanted, estate.item_definitions))
-    _publish(Output(spark, output), "requested_items", fetched, tree)
+    laid_out = lay_out(fetched, contested_items(fetched))
+    _publish(Output(spark, output), "requested_items", laid_out, tree)
     return request_outcomes(requests, fetched)
 
 

@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.sources.output import Output
-from estatebook.sources.tree import write_tree
+from estatebook.sources.tree import publish_tree
 
 
 def publish_files(out: Output, table: str, files: DataFrame, tree: str | None) -> DataFrame:
     """Publish rows with ``workspace_id``, ``file_path``, ``file_bytes`` and ``problem``.
 
     The table holds each file's path and bytes, because billions of small files are a burden for
-    any storage; rows with a problem are flagged. With ``tree``, the files are also written as a
-    directory tree at that location, and those that do not fit into one are published as
-    ``<table>_not_in_tree``. Returns all rows as stored.
+    any storage; rows with a problem are flagged. With ``tree``, `publish_tree` also writes them
+    there as real files. Returns all rows as stored.
     """
     stored = out.publish(table, files, F.isnotnull("problem"))
     if tree is not None:
-        refused = write_tree(stored.where("problem IS NULL"), tree)
-        out.publish(f"{table}_not_in_tree", refused, F.isnotnull("problem"))
+        publish_tree(out, table, stored.where("problem IS NULL"), tree)
     return stored

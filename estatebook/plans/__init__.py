@@ -1,28 +1,45 @@
 """From checkouts to workspaces: deployment plans, releases and promotions."""
 
 from estatebook.plans.deploy import deploy_all_items, deploy_plan
-from estatebook.plans.domains import domain_assignment_plan, subdomain_role_sync
+from estatebook.plans.domains import (
+    domain_assignment_by_capacity,
+    domain_assignment_plan,
+    subdomain_role_sync,
+)
 from estatebook.plans.drift import definition_drift
 from estatebook.plans.environments import environment_libraries, environment_library_update
 from estatebook.plans.folders import deploy_folders
+from estatebook.plans.history import release_operation_history, release_refresh_check
 from estatebook.plans.legacy_dataflows import deploy_legacy_dataflows
 from estatebook.plans.promotion import stage_promotion
+from estatebook.plans.provisioning import workspace_provisioning
+from estatebook.plans.references import promotion_references
 from estatebook.plans.release import release_build
-from estatebook.plans.roles import workspace_role_sync
+from estatebook.plans.roles import connection_role_sync, workspace_role_sync
+from estatebook.plans.shortcuts import shortcut_promotion
+from estatebook.plans.stage_settings import promotion_settings
 from estatebook.plans.stages import stage_comparison
 
 __all__ = [
+    "connection_role_sync",
     "definition_drift",
     "deploy_all_items",
     "deploy_folders",
     "deploy_legacy_dataflows",
     "deploy_plan",
+    "domain_assignment_by_capacity",
     "domain_assignment_plan",
     "environment_libraries",
     "environment_library_update",
+    "promotion_references",
+    "promotion_settings",
     "release_build",
+    "release_operation_history",
+    "release_refresh_check",
+    "shortcut_promotion",
     "stage_comparison",
     "stage_promotion",
     "subdomain_role_sync",
+    "workspace_provisioning",
     "workspace_role_sync",
 ]

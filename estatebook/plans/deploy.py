@@ -22,7 +22,7 @@ from estatebook.functions.evaluation import let, once
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import numbered
 from estatebook.plans.store import DeployedItems, new_item_id
-from estatebook.sources.estate import Estate
+from estatebook.sources.estate import Estate, within
 from estatebook.sources.output import Output
 
 
@@ -90,13 +90,15 @@ def deploy_plan(
     output: str | None = None,
     checkout: str | None = None,
     start_path: str = START_PATH,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Plan every workspace's deployment: what to create, update or skip, in which order and where.
 
-    Publishes ``deploy_plan``, with the skipped folders flagged.
+    Publishes ``deploy_plan``, with the skipped folders flagged. The ids in ``workspaces`` limit it.
     """
     estate = Estate(spark, source)
-    plan = plan_deployment(checkout_files(estate, checkout), estate.catalog_items, start_path)
+    files = within(checkout_files(estate, checkout, start_path), workspaces)
+    plan = plan_deployment(files, within(estate.catalog_items, workspaces), start_path)
     return Output(spark, output).publish("deploy_plan", plan, F.col("action") == "skip")
 
 
@@ -107,17 +109,19 @@ def deploy_all_items(
     checkout: str | None = None,
     start_path: str = START_PATH,
     types: Sequence[str] = item_types.DEPLOYABLE,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Deploy all checkouts: upsert every local item into the store, leaving the others alone.
 
     Maintains ``deployed_items`` below ``output``, and publishes ``deployed_folders`` with the
     skipped ones quarantined. Of several folders for one item, the first says where it is created
-    and the last gives its definition. ``types`` limits the deployment.
+    and the last gives its definition. ``types`` and the ids in ``workspaces`` limit the deployment.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    store, files = DeployedItems(estate, out), checkout_files(estate, checkout)
+    store = DeployedItems(estate, out)
+    files = within(checkout_files(estate, checkout, start_path), workspaces)
     local = local_items(files, start_path).where(F.col("item_type").isin(list(types)))
-    local = with_deployed_ids(local, store.items)
+    local = with_deployed_ids(local, within(store.items, workspaces))
     problem = F.when(F.isnull("display_name"), "no_name_in_platform_file")
     named = out.publish_valid("deployed_folders", local.withColumn("problem", problem))
 
@@ -130,11 +134,6 @@ def deploy_all_items(
     packed = item_files(files, start_path).groupBy(*ITEM_FOLDER)
     packed = packed.agg(packed_files(is_packed()).alias("definition_files"))
     packed = packed.withColumnRenamed("item_path", "source_path")
-    return store.upsert(changes, packed, on=["workspace_id", "source_path"]).select(
-        *ITEM_NAME,
-        "existing_id",
-        "item_id",
-        "outcome",
-        "source_path",
-        F.zeroifnull(F.array_size("definition_files")).alias("file_count"),
-    )
+    stored = store.upsert(changes, lambda rows: rows.join(packed, ["workspace_id", "source_path"]))
+    described = "existing_id", "item_id", "outcome", "source_path", "file_count"
+    return stored.select(*ITEM_NAME, *described)

@@ -1,10 +1,13 @@
 """Keeping domains in order: the roles on subdomains, and the workspaces that belong in them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key
+from estatebook.plans.copies import stored_workspaces
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 
@@ -68,6 +71,49 @@ def domains_by_admin(
     )
 
 
+def prevailing_domains(workspaces: DataFrame, objects: DataFrame) -> DataFrame:
+    """``(capacity_id, domain_id)``: the domain that most of a capacity's distinct workspaces have.
+
+    Ties go to the domain listed first.
+    """
+    votes = workspaces.groupBy("capacity_id", "domain_id").count()
+    order = [F.desc("count"), "list_pos", "domain_id"]
+    known = lookup(votes, _domains(objects), "domain_id", "inner")
+    return first_per_key(known, ["capacity_id"], order).select("capacity_id", "domain_id")
+
+
+def named_domains(mapping: Mapping[str, Sequence[str]], objects: DataFrame) -> DataFrame:
+    """``(capacity_id, domain_id)`` from domains, by name or id, with their capacities' ids.
+
+    A capacity that is listed twice goes to the later domain. An unknown domain is an error.
+    """
+    listed = objects.where("kind = 'domain'").selectExpr(
+        "explode(array(object_id, display_name)) AS asked", "object_id", "list_pos"
+    )
+    meant = listed.where(F.col("asked").isin(list(mapping)))
+    order = [F.col("asked") != F.col("object_id"), "list_pos", "object_id"]
+    ids = dict(first_per_key(meant, ["asked"], order).select("asked", "object_id").collect())
+    if unknown := sorted(mapping.keys() - ids.keys()):
+        raise ValueError(f"There are no such domains: {unknown}")
+    pairs = {capacity: ids[domain] for domain in mapping for capacity in mapping[domain]}.items()
+    return objects.sparkSession.createDataFrame(pairs, "capacity_id string, domain_id string")
+
+
+def domains_by_capacity(workspaces: DataFrame, objects: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Each workspace with the ``new_domain_id`` of its capacity, and the ``action``."""
+    capacities = objects.where("kind = 'capacity'").selectExpr("object_id AS capacity_id")
+    known = lookup(mapped.toDF("capacity_id", "mapped_id"), capacities, "capacity_id", "left_semi")
+    action = (
+        F.when(F.isnull("mapped_id"), "untouched")
+        .when(F.isnull("domain_id"), "assign")
+        .when(F.col("domain_id") == F.col("mapped_id"), "keep")
+        .otherwise("override")
+    )
+    return lookup(workspaces, known, "capacity_id").withColumns(
+        {"new_domain_id": F.coalesce("mapped_id", "domain_id"), "action": action}
+    )
+
+
 def subdomain_role_sync(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Work out which roles to add or raise so that subdomains have those of their parent.
 
@@ -88,3 +134,29 @@ def domain_assignment_plan(
     estate = Estate(spark, source)
     plan = domains_by_admin(estate.workspaces, estate.tenant_objects, estate.role_assignments)
     return Output(spark, output).publish("domain_assignments", plan, F.isnull("domain_id"))
+
+
+def domain_assignment_by_capacity(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    mapping: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Assign workspaces to domains by the capacity they run on, showing what that overrides.
+
+    ``mapping`` gives domains, by name or id, with the ids of their capacities. Without it, each
+    capacity goes to the domain that most of its workspaces have. Publishes ``capacity_domains``,
+    and maintains a copy of ``workspaces``. A later run starts from that copy.
+    """
+    estate, out = Estate(spark, source), Output(spark, output)
+    workspaces, objects = stored_workspaces(estate, out), estate.tenant_objects
+    if mapping is None:
+        mapped = prevailing_domains(workspaces, objects)
+    else:
+        mapped = named_domains(mapping, objects)
+    plan = out.publish("capacity_domains", domains_by_capacity(workspaces, objects, mapped))
+    assigned = plan.withColumn("domain_id", F.col("new_domain_id"))
+    out.publish("workspaces", assigned.select(*workspaces.columns))
+    return plan.selectExpr(
+        "workspace_id", "capacity_id", "domain_id AS old_domain_id", "new_domain_id", "action"
+    )

@@ -65,7 +65,8 @@ def deploy_folders(
     Publishes ``folder_plan`` and ``folders_to_create``.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    items = item_files(checkout_files(estate, checkout), start_path, FOLDERED_TYPES).withColumn(
+    files = checkout_files(estate, checkout, start_path)
+    items = item_files(files, start_path, FOLDERED_TYPES).withColumn(
         "item_path", paths.below("item_path", F.lit(start_path))
     )
     plan = out.publish("folder_plan", plan_folders(items, folder_tree(estate.folders)))

@@ -1,252 +1,159 @@
-"""Promoting every release stage into the next.
+"""Promoting release stages into the next.
 
-All stages move one step at once, each from the state that was landed before the run. Content thus
-needs one run, and one more landing, per stage on its way to production.
+All chosen stages move one step at once, each from the state that was landed before the run. Content
+thus needs one run, and one more landing, per stage on its way to production.
 
-Each environment-specific value in an item's main file becomes the first of these that exists:
-
-1. the target workspace's setting of that name;
-2. for the id or address of something in the source stage, that of its counterpart in the target;
-3. the value that the deployed item in the target has under that name, so that production does not
-   inherit a development server just because nobody wrote a setting for it;
-4. the value as it is, such as the id of a shared store.
+An item first gets the values that `stage_settings` decides on. Then every id, name and address of
+another stage that is left, anywhere in its files, becomes that of the counterpart in the target.
+An item of which even one has no counterpart is held back, so nothing that is promoted points into
+another stage. A new store has no address until it exists; what needs that follows in the next run.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook import item_types
 from estatebook.catalog.folders import folder_tree
-from estatebook.catalog.items import ITEM_NAME, first_of_each_name, place_items, workspace_names
+from estatebook.catalog.items import ITEM_NAME, first_of_each_name, place_items
 from estatebook.catalog.names import release_stages
-from estatebook.definitions import unpack
-from estatebook.definitions.checkouts import packed_file
-from estatebook.definitions.main_files import choose, main_file_path
-from estatebook.functions import json, paths
-from estatebook.functions.encoding import utf8_text
-from estatebook.functions.evaluation import let
-from estatebook.functions.identifiers import derived_uuid, is_uuid
+from estatebook.functions.identifiers import derived_uuid
+from estatebook.operators.graph import layers
 from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import first_per_key, last_per_key
+from estatebook.plans import promoted_files
 from estatebook.plans.folders import FOLDER_PATH, plan_folders, publish_new_folders
-from estatebook.plans.stages import counterparts, stage_pairs
+from estatebook.plans.references import StageReferences, mentions
+from estatebook.plans.shortcuts import promote_shortcuts
+from estatebook.plans.stage_settings import decide_values
+from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
 from estatebook.plans.store import DeployedItems, new_item_id
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 from estatebook.templates import reports
-from estatebook.templates.settings import FAMILIES, TEMPLATED_TYPES
-from estatebook.templates.substitution import setting
 
-_TARGET = "target_workspace_id"
-_MOVE = ["chain_id", "stage_no", "source_item_id"]
-_COUNTS = ["settings_applied", "links_moved", "values_kept", "links_left_behind"]
+_STAGE = ["chain_id", "stage_no"]
+_COUNTS = ["settings_applied", "values_kept", "links_moved"]
 
 
-def promotion_pairs(objects: DataFrame) -> DataFrame:
-    """The `stage_pairs` of two workspaces. Of several into one, only the first ``feeds_target``."""
-    pairs = stage_pairs(objects).where(F.col("source_workspace_id") != F.col(_TARGET))
-    stage = F.struct("chain_id", "stage_no")
-    feeders = pairs.groupBy(_TARGET).agg(F.min(stage).alias("feeder"))
-    marked = lookup(pairs, feeders, _TARGET).withColumn("feeds_target", stage == F.col("feeder"))
-    return marked.drop("feeder")
+def chosen_chains(objects: DataFrame, chain: str | None) -> DataFrame:
+    """All release chains, or the first listed one that has this id or name."""
+    chains = objects.where("kind = 'release_chain'")
+    if chain is None:
+        return chains
+    matching = chains.where(F.lit(chain).isin(F.col("object_id"), F.col("display_name")))
+    if (first := matching.sort("list_pos", "object_id").first()) is None:
+        raise ValueError(f"There is no release chain {chain!r}.")
+    return chains.where(F.col("object_id") == first.object_id)
 
 
-def export_stages(
-    objects: DataFrame, items: DataFrame, tree: DataFrame, definitions: DataFrame
-) -> DataFrame:
-    """Each named item of a stage with its ``files``, their ``values``, and any ``obstacle``."""
-    staged = release_stages(objects).selectExpr("stage_workspace_id AS workspace_id").distinct()
-    standing = first_of_each_name(lookup(items, staged, "workspace_id", "left_semi"))
-    address = F.coalesce(
-        "item_properties.connection_string", "item_properties.sql_endpoint.connection_string"
-    )
-    placed = place_items(standing, tree).select(
-        *ITEM_NAME, "item_id", "directory", "item_path", address.alias("address")
-    )
-    text = F.col("text")
-    values = {family.item_type: family.values(text) for family in FAMILIES}
-    values[reports.ITEM_TYPE] = let(json.parse_object(text), _bound_model)
-    return (
-        unpack.with_current_files(placed, definitions, unpack.keep_bytes)
-        .withColumn("lost_a_file", F.array_contains("files.verdict", "bad_payload"))
-        .withColumn("files", unpack.written("files"))
-        .withColumn("text", utf8_text(_main_file()["file_bytes"]))
-        .withColumn("values", choose(F.col("item_type"), values))
-        .withColumn("obstacle", _obstacle())
-        .drop("text", "lost_a_file", "fetched_at")
-    )
+def promotion_pairs(chains: DataFrame, stage: str | None = None) -> DataFrame:
+    """The `stage_pairs` of two workspaces, or those whose source stage has this id or name.
+
+    Of several pairs into one workspace, only the first ``feeds_target``.
+    """
+    pairs = stage_pairs(chains).where(F.col("source_workspace_id") != F.col(TARGET))
+    if stage is not None:
+        is_meant = F.lit(stage).isin(F.col("stage_id"), F.col("stage_name"))
+        pairs = pairs.join(release_stages(chains).where(is_meant), _STAGE, "left_semi")
+    feeders = pairs.groupBy(TARGET).agg(F.min(F.struct(*_STAGE)).alias("feeder"))
+    feeds_target = F.struct(*_STAGE) == F.col("feeder")
+    return lookup(pairs, feeders, TARGET).withColumn("feeds_target", feeds_target).drop("feeder")
 
 
-def stage_moves(pairs: DataFrame, exported: DataFrame) -> DataFrame:
-    """Each exported item of a source stage with its counterpart, but without its files.
+def wanted_moves(pairs: DataFrame, surveyed: DataFrame, items: Sequence[str] | None) -> DataFrame:
+    """The `stage_moves` of deployable items, with a ``hold_reason`` if one plainly cannot move.
 
-    ``hold_reason`` says why it cannot move. ``target_item_id`` is the id of the counterpart, or
-    the one with which that is going to be created.
+    ``item_id`` is the id of the counterpart, or the one with which that would be created.
     """
-    item = F.struct("item_id", "directory", "item_path", "address", "values", "obstacle")
-    hold_reason = F.expr("IF(feeds_target, source.obstacle, 'target_fed_by_other_stage')")
-    new_id = F.when(F.isnull("hold_reason"), new_item_id(_TARGET))
-    return (
-        counterparts(pairs, exported, item)
-        .where("source IS NOT NULL")
-        .withColumns({"source_item_id": F.col("source.item_id"), "hold_reason": hold_reason})
-        .withColumn("target_item_id", F.coalesce("target.item_id", new_id))
+    wanted = surveyed.where(F.col("item_type").isin(*item_types.DEPLOYABLE))
+    if items is not None:
+        wanted = wanted.where(F.concat_ws(".", "display_name", "item_type").isin(list(items)))
+    moves = stage_moves(pairs, wanted, "item_path", "directory", "description", "obstacle")
+    return moves.withColumns(
+        {
+            "hold_reason": F.expr("IF(feeds_target, source.obstacle, 'target_fed_by_other_stage')"),
+            "item_id": F.coalesce("target_item_id", new_item_id(TARGET)),
+        }
     )
 
 
-def translations(moves: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """Per target, what each id, address and model folder of its source stage (``key``) becomes.
-
-    ``translated`` is null where the source's item has no counterpart and does not get one.
-    """
-    pairs = f"""stack(4,
-        lower(source_workspace_id), {_TARGET},
-        lower(source_item_id), target_item_id,
-        source.address, target.address,
-        IF(item_type = 'SemanticModel', display_name || '.SemanticModel', NULL), target_item_id
-    ) AS (key, translated)"""
-    known = moves.where("feeds_target").selectExpr(_TARGET, pairs, "display_name AS owner_name")
-    order = [F.asc_nulls_last("translated"), "owner_name"]
-    known = first_per_key(known.where("key IS NOT NULL"), [_TARGET, "key"], order)
-    return lookup(known, workspace_names(workspaces).toDF(_TARGET, "workspace_name"), _TARGET)
+def drafts(moving: DataFrame, decided: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """Each moving item's main ``text`` with the values that were decided on, and its ``scans``."""
+    entries = F.collect_list(F.struct("parameter_name", "target_value"))
+    changes = (
+        decided.where("target_value != source_value")
+        .groupBy(*MOVE)
+        .agg(
+            F.map_from_entries(entries).alias("new_values"),
+            F.count_if(F.col("origin") == "setting").alias("settings_applied"),
+            F.count_if(F.col("origin") == "deployed").alias("values_kept"),
+        )
+    )
+    contents = surveyed.selectExpr("item_id AS source_item_id", "text", "values", "scans")
+    return (
+        lookup(moving.join(changes, MOVE, "left"), contents, "source_item_id")
+        .withColumn("text", promoted_files.with_new_values(F.col("new_values")))
+        .select(*MOVE, TARGET, "item_id", "text", "scans", *_COUNTS[:2])
+    )
 
 
-def value_changes(
-    moves: DataFrame, known: DataFrame, parameter_values: DataFrame, service_root: str
-) -> DataFrame:
-    """Per moving item, the ``changes`` to its values, and how many values of each fate it has."""
-    value, is_report = F.col("value"), F.col("item_type") == reports.ITEM_TYPE
-    values = _with_settings(_moving_values(moves), parameter_values)
-    values = values.withColumn("key", F.when(is_uuid(value), F.lower(value)).otherwise(value))
+def verdicts(found: DataFrame, planned: DataFrame) -> DataFrame:
+    """For each item with references: its ``links``, its ``wave``, and if it must stay, why.
 
-    connection = reports.connection_to(service_root, "workspace_name", "owner_name", "translated")
-    candidates = {
-        "settings_applied": F.when(~is_report, F.col("setting")),
-        "links_moved": F.when(is_report, connection).otherwise(F.col("translated")),
-        "values_kept": F.when(~is_report, F.col("deployed")),
-    }
-    fate = F.coalesce(*(F.when(found.isNotNull(), name) for name, found in candidates.items()))
-    decided = lookup(values, known, [_TARGET, "key"]).withColumns(
-        {"fate": fate, "new_value": F.coalesce(*candidates.values())}
+    An item comes in a later wave than the ``planned`` new items that it refers to. If one of these
+    is held back, or they need each other, it is held back too.
+    """
+    link = F.struct(-F.length("source_text"), "form", "source_text", "target_text")
+    untranslated = F.when(F.isnull("target_text"), F.col("source_text"))
+    items = found.groupBy(*MOVE, "item_id").agg(
+        F.sort_array(F.collect_list(link)).alias("links"),
+        F.count_if(F.col("source_text") != F.col("target_text")).alias("links_moved"),
+        F.min(untranslated).alias("untranslated"),
     )
-    changed, change = F.col("new_value") != value, F.struct("name", "value", "path", "new_value")
-    return decided.groupBy(*_MOVE).agg(
-        F.sort_array(F.collect_set(F.when(changed, change))).alias("changes"),
-        *(F.count_if(changed & (F.col("fate") == name)).alias(name) for name in candidates),
-        F.count_if(F.isnotnull("owner_name") & F.isnull("fate")).alias("links_left_behind"),
+    new_ids = planned.selectExpr("item_id AS target_text")
+    needs = lookup(found.where("target_text != item_id"), new_ids, "target_text", "left_semi")
+    # An item that needs itself gets no layer, and neither does anything behind it.
+    stuck = found.where("target_text IS NULL").selectExpr("item_id AS source", "item_id AS target")
+    waves = layers(stuck.union(needs.select("target_text", "item_id")))
+    reason = F.when(F.isnotnull("untranslated"), "reference_without_counterpart").when(
+        F.col("is_stuck"), "needed_item_not_created"
     )
+    ordered = waves.selectExpr("node AS item_id", "layer AS wave", "layer IS NULL AS is_stuck")
+    return lookup(items, ordered, "item_id").withColumn("reason", reason).drop("item_id")
 
 
-def promoted_items(moves: DataFrame, changes: DataFrame, exported: DataFrame) -> DataFrame:
-    """The ``action`` for each deployable item, and its ``definition_files`` for the target."""
-    item_type = F.col("item_type")
-    unbound = (item_type == reports.ITEM_TYPE) & (F.col("links_left_behind") > 0)
+def promotion_plan(moves: DataFrame, drafted: DataFrame, judged: DataFrame) -> DataFrame:
+    """The ``action`` for each wanted move. A store that exists is kept as it is."""
     action = (
         F.when(F.isnotnull("hold_reason"), "hold")
-        .when(F.isnull("target"), "create")
-        .when(item_type.isin(*item_types.STORES), "keep")
+        .when(F.isnull("target_item_id"), "create")
+        .when(F.col("item_type").isin(*item_types.STORES), "keep")
         .otherwise("update")
     )
-    deployable = moves.where(item_type.isin(*item_types.DEPLOYABLE))
-    deployable = deployable.join(changes, _MOVE, "left").fillna(0, _COUNTS)
-    files = exported.selectExpr("item_id AS source_item_id", "files")
     return (
-        _repacked(lookup(deployable, files, "source_item_id"))
-        .withColumn("hold_reason", F.coalesce("hold_reason", F.when(unbound, "report_not_rebound")))
+        moves.join(drafted.select(*MOVE, *_COUNTS[:2]), MOVE, "left")
+        .join(judged, MOVE, "left")
+        .fillna(0, [*_COUNTS, "wave"])
+        .withColumn("hold_reason", F.coalesce("hold_reason", "reason"))
         .withColumn("action", action)
         .selectExpr(
-            *_MOVE,
+            *MOVE,
             "source_workspace_id",
-            _TARGET,
+            TARGET,
             "item_type",
             "display_name",
+            "source.description",
             "source.item_path AS source_path",
             "action",
             "hold_reason",
-            "IF(action = 'hold', target.item_id, target_item_id) AS target_item_id",
+            "untranslated",
+            "IF(action = 'hold', target_item_id, item_id) AS target_item_id",
             "IF(action = 'create', source.directory, NULL) AS target_folder",
-            *_COUNTS,
-            "IF(action = 'hold', NULL, definition_files) AS definition_files",
-        )
-    )
-
-
-def _moving_values(moves: DataFrame) -> DataFrame:
-    """One row per value of a moving item; ``deployed`` is the target's, if it has exactly one."""
-
-    def with_deployed(entry: Column) -> Column:
-        alike = F.filter(
-            "target.values",
-            lambda other: (other["name"] == entry["name"]) & (other["type"] == entry["type"]),
+            *(f"IF(action = 'hold', NULL, {name}) AS {name}" for name in ["wave", *_COUNTS]),
         )
-        found = F.array_distinct(alike["value"])
-        return entry.withField("deployed", F.when(F.array_size(found) == 1, found[0]))
-
-    values = F.inline(F.transform("source.values", with_deployed))
-    moving = moves.where("hold_reason IS NULL")
-    return moving.select(*_MOVE, _TARGET, "item_type", "display_name", values)
-
-
-def _with_settings(values: DataFrame, parameter_values: DataFrame) -> DataFrame:
-    """Add the target's ``setting``. It is found by the item folder's name, wherever that lies."""
-    key = [_TARGET, "folder_name", "name", "type"]
-    settings = parameter_values.where("parameter_value IS NOT NULL").select(
-        F.col("workspace_id").alias(_TARGET),
-        paths.last_segment("item_path").alias("folder_name"),
-        F.col("parameter_name").alias("name"),
-        F.expr("IF(item_path LIKE '%.Notebook', parameter_type, 'string') AS type"),
-        F.col("parameter_value").alias("setting"),
-        "item_path",
-        "list_pos",
-    )
-    settings = last_per_key(settings, key, ["item_path", "list_pos"]).select(*key, "setting")
-    folder_name = F.concat(F.translate("display_name", "/", "_"), F.lit("."), "item_type")
-    return lookup(values.withColumn("folder_name", folder_name), settings, key)
-
-
-def _main_file() -> Column:
-    return F.get(F.filter("files", lambda file: file["file_path"] == main_file_path()), 0)
-
-
-def _bound_model(binding: Column) -> Column:
-    """A report's one value: its model's id, or else the name of its model's folder."""
-    folder = F.concat(reports.bound_model_name(binding), F.lit(".SemanticModel"))
-    model = F.coalesce(reports.connected_model_id(binding), folder)
-    return F.when(binding.isNotNull(), F.array(setting(F.lit("model"), model)))
-
-
-def _obstacle() -> Column:
-    """What keeps an exported item from being deployed anywhere, or null."""
-    item_type = F.col("item_type")
-    has_values = item_type.isin(*TEMPLATED_TYPES, reports.ITEM_TYPE) & _main_file().isNotNull()
-    return (
-        F.when(~item_type.isin(*item_types.DEPLOYABLE), "not_deployable")
-        .when(~paths.is_safe(F.col("item_path")), "unsafe_name")
-        .when(item_type.isin(*item_types.STORES), F.lit(None))
-        .when(F.isnull("files"), "no_definition")
-        .when(F.col("lost_a_file") | (F.size("files") == 0), "incomplete_definition")
-        .when(has_values & F.isnull("values"), "unparsable")
-    )
-
-
-def _repacked(moves: DataFrame) -> DataFrame:
-    """Add ``definition_files``: the item's files, with its ``changes`` made in the main file."""
-    item_type, changes = F.col("item_type"), F.col("changes")
-    swapped = {reports.ITEM_TYPE: reports.connected_binding(F.get(changes, 0)["new_value"])}
-    for family in FAMILIES:
-        own_text = F.when(item_type == family.item_type, F.col("text"))
-        swapped[family.item_type] = family.swap(own_text, changes)
-
-    def packed(file: Column) -> Column:
-        new_bytes = F.when(file["file_path"] == main_file_path(), F.col("new_text").cast("binary"))
-        return packed_file(file["file_path"], F.coalesce(new_bytes, file["file_bytes"]))
-
-    text = F.when(F.size(changes) > 0, _main_file()["file_bytes"].cast("string"))
-    return (
-        moves.withColumn("text", text)
-        .withColumn("new_text", choose(item_type, swapped))
-        .withColumn("definition_files", F.transform("files", packed))
     )
 
 
@@ -264,32 +171,53 @@ def stage_promotion(
     spark: SparkSession,
     source: str,
     output: str | None = None,
+    chain: str | None = None,
+    stage: str | None = None,
+    items: Sequence[str] | None = None,
     service_root: str = reports.SERVICE_ROOT,
 ) -> DataFrame:
     """Promote each release stage into the next, with the target's own values, ids and models.
 
-    Publishes ``promotions`` and ``folders_to_create``, and maintains ``deployed_items``. Flagged
-    are the items that are held back, and those promoted with a link still into the source stage.
-    Stores are created where they are missing; their data is not moved.
+    ``chain`` and the source ``stage``, by name or id, and ``items``, as ``name.Type``, limit it.
+    Publishes ``promotions``, with the items that are held back flagged, ``folders_to_create`` and
+    ``shortcut_plan``, and maintains ``deployed_items`` and ``shortcuts``. Stores are created where
+    they are missing; their data is not moved.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    tree, objects = folder_tree(estate.folders), estate.tenant_objects
-    exported = materialize(
-        export_stages(objects, estate.catalog_items, tree, estate.item_definitions)
-    )
-    moves = materialize(stage_moves(promotion_pairs(objects), exported))
-    known = translations(moves, estate.workspaces)
-    changes = value_changes(moves, known, estate.parameter_values, service_root)
-    needs_attention = F.expr("action = 'hold' OR links_left_behind > 0")
-    promoted = out.publish("promotions", promoted_items(moves, changes, exported), needs_attention)
+    chains, tree = chosen_chains(estate.tenant_objects, chain), folder_tree(estate.folders)
+    references = StageReferences(chains, estate.workspaces, estate.catalog_items)
+    definitions = estate.item_definitions
+    if chain is not None:
+        definitions = lookup(definitions, references.items, "item_id", "left_semi")
+
+    placed = place_items(first_of_each_name(references.items), tree).drop("shortcuts")
+    surveyed = materialize(promoted_files.survey(placed, definitions, references))
+    bound = promoted_files.connect_reports(surveyed, estate.workspaces, service_root)
+    moves = materialize(wanted_moves(promotion_pairs(chains, stage), bound, items))
+    moving = moves.where("hold_reason IS NULL")
+
+    values = surveyed.select("item_id", F.inline("values"))
+    decided = decide_values(moving, values, estate.parameter_values, references)
+    drafted = materialize(drafts(moving, decided, bound))
 
-    applied = promoted.where("action IN ('create', 'update')").withColumnsRenamed(
-        {_TARGET: "workspace_id", "target_item_id": "item_id"}
+    new = moving.where("target_item_id IS NULL").withColumnRenamed(TARGET, "workspace_id")
+    planned = new.select(*ITEM_NAME, "item_id")
+    scans = F.array_append("scans", references.scan(F.col("text")))
+    found = references.resolve(mentions(drafted, [*MOVE, TARGET, "item_id"], scans), planned)
+    judged = materialize(verdicts(materialize(found), planned))
+    plan = promotion_plan(moves, drafted, judged)
+    plan = out.publish("promotions", plan, F.col("action") == "hold")
+
+    applied = plan.where("action IN ('create', 'update')").withColumnsRenamed(
+        {TARGET: "workspace_id", "target_item_id": "item_id"}
     )
+    changes = _with_folders(out, applied, tree).join(drafted.select(*MOVE, "text"), MOVE)
     DeployedItems(estate, out).upsert(
-        _with_folders(out, applied.drop("definition_files"), tree),
-        applied.select("item_id", "definition_files"),
-        on=["item_id"],
+        changes.join(judged.select(*MOVE, "links"), MOVE, "left"),
+        partial(promoted_files.with_definitions, definitions=definitions),
     )
-    file_count = F.zeroifnull(F.array_size("definition_files"))
-    return promoted.withColumn("file_count", file_count).drop("definition_files")
+
+    created = applied.where("action = 'create'").select(*ITEM_NAME, "item_id")
+    lakehouses = plan.where("item_type = 'Lakehouse' AND action != 'hold'")
+    promote_shortcuts(out, lakehouses, estate.catalog_items.unionByName(created, True), "keep")
+    return plan

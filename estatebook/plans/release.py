@@ -17,7 +17,7 @@ from estatebook.plans.deploy import plan_deployment
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.templates import reports
-from estatebook.templates.family import render
+from estatebook.templates.family import render, settings_table
 from estatebook.templates.settings import FAMILIES, TEMPLATED_TYPES
 from estatebook.templates.substitution import PLACEHOLDER
 
@@ -91,11 +91,12 @@ def release_build(
     """Build each workspace's release: fill in settings, rebind reports, pack, plan and hold back.
 
     Publishes ``release``: the ready items with their step and definition, and the held-back ones
-    flagged with a reason. ``settings`` names another folder to take ``parameter_values`` from.
+    flagged with a reason. ``settings`` names another source, or an output, with
+    ``parameter_values``.
     """
     estate = Estate(spark, source)
-    files, items = checkout_files(estate, checkout), estate.catalog_items
-    parameter_values = Estate(spark, settings or source).parameter_values
+    files, items = checkout_files(estate, checkout, start_path), estate.catalog_items
+    parameter_values = settings_table(estate, settings)
     release = assemble_release(
         plan_deployment(files, items, start_path),
         release_files(files, parameter_values, items, estate.workspaces, service_root),

@@ -1,5 +1,7 @@
 """Bringing role assignments in line with what is wanted. Roles are never taken away."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,21 +10,39 @@ from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import rows_or_problem
 from estatebook.functions import json
 from estatebook.functions.encoding import utf8_text
-from estatebook.operators.ranking import first_per_key
+from estatebook.lineage.connections import connection_uses
+from estatebook.operators.joins import lookup
+from estatebook.plans.copies import ASSIGNMENT, stored_assignments
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
+
+
+class RolesFile(NamedTuple):
+    """A file at the top of a checkout that lists wanted roles, and what its entries may hold."""
+
+    path: str
+    scope_kind: str
+    roles: tuple[str, ...]
+    default_role: str
+
 
-# The file at the top of a checkout that lists wanted roles, and what its entries may hold.
-ROLES_FILE = "workspaces_roles.json"
+ON_WORKSPACES = RolesFile("workspaces_roles.json", "workspace", WORKSPACE_ROLES, "Admin")
+ON_CONNECTIONS = RolesFile(
+    "connections_roles.json", "connection", ("Owner", "User", "UserWithReshare"), "User"
+)
 PRINCIPAL_TYPES = ("User", "Group", "ServicePrincipal", "ServicePrincipalProfile")
 DEFAULT_PRINCIPAL_TYPE = "User"
-DEFAULT_ROLE = "Admin"
 
-_ASSIGNMENT = ["scope_id", "principal_id"]
+_HOLDER = ["scope_id", "user_uuid"]
+_DECISION = ["user_type", "wanted_role", "held_role", "action", "problem"]
 
 
-def wanted_roles(files: DataFrame) -> DataFrame:
-    """The entries of each checkout's roles file, or else one row with its ``problem``."""
+def wanted_roles(files: DataFrame, listing: RolesFile) -> DataFrame:
+    """The entries of each checkout's roles file, or else one row with its ``problem``.
+
+    The ``flaw`` of an entry that does not count is ``invalid``, or ``superseded`` by a later one.
+    """
 
     def wanted(entry: Column, number: Column) -> Column:
         user_type, role = json.string_at(entry, "$.user_type"), json.string_at(entry, "$.role")
@@ -30,45 +50,62 @@ def wanted_roles(files: DataFrame) -> DataFrame:
             number.alias("entry_no"),
             json.string_at(entry, "$.user_uuid").alias("user_uuid"),
             F.coalesce(user_type, F.lit(DEFAULT_PRINCIPAL_TYPE)).alias("user_type"),
-            F.coalesce(role, F.lit(DEFAULT_ROLE)).alias("wanted_role"),
+            F.coalesce(role, F.lit(listing.default_role)).alias("wanted_role"),
         )
 
     readable = F.forall("entries", json.is_object).eqNullSafe(True)
+    valid = (
+        F.isnotnull("user_uuid")
+        & F.col("user_type").isin(*PRINCIPAL_TYPES)
+        & F.col("wanted_role").isin(*listing.roles)
+    )
+    # A workspace has one file, so this window is never larger than a single input row.
+    holder = Window.partitionBy("workspace_id", "user_uuid")
+    last_valid = F.max(F.when(valid, F.col("entry_no"))).over(holder)
+    flaw = F.when(~valid, "invalid").when(F.col("entry_no") < last_valid, "superseded")
     return (
-        files.where(F.col("file_path") == ROLES_FILE)
+        files.where(F.col("file_path") == listing.path)
         .withColumn("entries", json.elements_at(json.parse(utf8_text(F.col("file_bytes"))), "$"))
         .withColumn("problem", F.when(~readable, "malformed_file"))
         .select("workspace_id", rows_or_problem(F.transform("entries", wanted)), "problem")
+        .withColumn("flaw", flaw)
     )
 
 
+def on_connections(wanted: DataFrame, uses: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each wanted role once per connection that its workspace uses, which is its ``scope_id``.
+
+    That is empty if it uses none. Further flaws are ``no_connection`` if the tenant lists no such
+    connection, and ``conflict`` if checkouts want different roles on it for one principal.
+    """
+    used = uses.selectExpr("workspace_id", "connection_id AS scope_id").distinct()
+    listed = objects.where("kind = 'connection'").selectExpr("object_id AS scope_id", "kind")
+    spread = lookup(wanted, used, "workspace_id").fillna({"scope_id": ""})
+    unlisted = F.coalesce("flaw", F.when(F.isnull("kind"), "no_connection"))
+    spread = materialize(lookup(spread, listed.distinct(), "scope_id").withColumn("flaw", unlisted))
+
+    disputed = F.expr("min(wanted_role) != max(wanted_role) AS is_disputed")
+    opinions = spread.where("flaw IS NULL").groupBy(*_HOLDER).agg(disputed)
+    conflicting = F.coalesce("flaw", F.when(F.col("is_disputed"), "conflict"))
+    return lookup(spread, opinions, _HOLDER).withColumn("flaw", conflicting)
+
+
 def plan_roles(wanted: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Add to each wanted role the ``held_role`` and the ``action`` that it calls for."""
-    valid = (
-        F.isnotnull("user_uuid")
-        & F.col("user_type").isin(*PRINCIPAL_TYPES)
-        & F.col("wanted_role").isin(*WORKSPACE_ROLES)
-    )
-    holder = ["workspace_id", "user_uuid"]
-    # A workspace has one file, so this window is never larger than a single input row.
-    last_valid = F.max(F.when(valid, F.col("entry_no"))).over(Window.partitionBy(*holder))
+    """Add to each role that is wanted on a ``scope_id`` the ``held_role`` and the ``action``."""
     action = (
-        F.when(~valid, "invalid")
-        .when(F.col("entry_no") < last_valid, "superseded")
+        F.when(F.isnotnull("flaw"), F.col("flaw"))
         .when(F.isnull("held_role"), "add")
         .when(F.col("held_role") != F.col("wanted_role"), "update")
         .otherwise("keep")
     )
-    held = assignments.select(*_ASSIGNMENT, "role_name").distinct().toDF(*holder, "held_role")
-    return wanted.join(held, holder, "left").select(
-        *wanted.columns, "held_role", action.alias("action")
-    )
+    held = assignments.select(*ASSIGNMENT, "role_name").toDF(*_HOLDER, "held_role")
+    return lookup(wanted, held, _HOLDER).withColumn("action", action)
 
 
-def apply_roles(assignments: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each assignment once, after the additions and updates of the plan."""
-    changes = plan.where("action IN ('add', 'update')").selectExpr(
-        "workspace_id AS scope_id", "user_uuid AS principal_id", "user_type", "wanted_role"
+def apply_roles(assignments: DataFrame, grants: DataFrame, listing: RolesFile) -> DataFrame:
+    """The distinct assignments, with each of the wanted roles granted on its ``scope_id``."""
+    changes = grants.groupBy("scope_id", F.col("user_uuid").alias("principal_id")).agg(
+        F.min("user_type").alias("user_type"), F.min("wanted_role").alias("wanted_role")
     )
     new_principal = F.struct(
         *(
@@ -76,14 +113,25 @@ def apply_roles(assignments: DataFrame, plan: DataFrame) -> DataFrame:
             for field in assignments.schema["principal"].dataType
         )
     )
-    merged = first_per_key(assignments, _ASSIGNMENT, _ASSIGNMENT).join(changes, _ASSIGNMENT, "full")
-    return merged.withColumns(
+    merged = assignments.join(changes, ASSIGNMENT, "full").withColumns(
         {
-            "scope_kind": F.coalesce("scope_kind", F.lit("workspace")),
+            "scope_kind": F.coalesce("scope_kind", F.lit(listing.scope_kind)),
             "role_name": F.coalesce("wanted_role", "role_name"),
             "principal": F.coalesce("principal", new_principal),
         }
-    ).select(*assignments.columns)
+    )
+    return merged.select(*assignments.columns)
+
+
+def _sync(
+    estate: Estate, out: Output, table: str, wanted: DataFrame, listing: RolesFile
+) -> DataFrame:
+    assignments = stored_assignments(estate, out)
+    plan = plan_roles(wanted, assignments).select("workspace_id", "entry_no", *_HOLDER, *_DECISION)
+    plan = out.publish(table, plan, F.col("action").isin("invalid", "conflict"))
+    grants = plan.where("action IN ('add', 'update')")
+    out.publish("role_assignments", apply_roles(assignments, grants, listing))
+    return plan.where("problem IS NULL").drop("problem")
 
 
 def workspace_role_sync(
@@ -95,9 +143,22 @@ def workspace_role_sync(
     copy of ``role_assignments``. A later run starts from that copy.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    stored = out.read("role_assignments")
-    assignments = estate.role_assignments if stored is None else stored
-    plan = plan_roles(wanted_roles(checkout_files(estate, checkout)), assignments)
-    plan = out.publish("role_plan", plan, F.col("action") == "invalid")
-    out.publish("role_assignments", apply_roles(assignments, plan))
-    return plan.where("problem IS NULL").drop("problem")
+    wanted = wanted_roles(checkout_files(estate, checkout), ON_WORKSPACES)
+    scoped = wanted.withColumn("scope_id", F.col("workspace_id"))
+    return _sync(estate, out, "role_plan", scoped, ON_WORKSPACES).drop("scope_id")
+
+
+def connection_role_sync(
+    spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
+) -> DataFrame:
+    """Validate each checkout's wanted roles on the connections it uses, and add or change them.
+
+    Publishes ``connection_role_plan``, with malformed files, invalid entries and conflicts between
+    checkouts flagged, and maintains a copy of ``role_assignments``. A later run starts from that.
+    """
+    estate, out = Estate(spark, source), Output(spark, output)
+    files = estate.support_files if checkout is None else checkout_files(estate, checkout)
+    uses = connection_uses(estate.catalog_items, estate.item_definitions)
+    scoped = on_connections(wanted_roles(files, ON_CONNECTIONS), uses, estate.tenant_objects)
+    plan = _sync(estate, out, "connection_role_plan", scoped, ON_CONNECTIONS)
+    return plan.withColumnRenamed("scope_id", "connection_id")

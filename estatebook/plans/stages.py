@@ -11,6 +11,10 @@ from estatebook.definitions.comparison import differing_files
 from estatebook.operators.joins import lookup
 from estatebook.sources.estate import Estate
 
+TARGET = "target_workspace_id"
+# What tells one item's step from a stage into the next from all others.
+MOVE = ["chain_id", "stage_no", "source_item_id"]
+
 
 def stage_pairs(objects: DataFrame) -> DataFrame:
     """Every stage that has a workspace and is directly followed by another that has one."""
@@ -41,6 +45,18 @@ def counterparts(pairs: DataFrame, items: DataFrame, item: Column) -> DataFrame:
     )
 
 
+def stage_moves(pairs: DataFrame, items: DataFrame, *details: str) -> DataFrame:
+    """The `counterparts` of the items that stand for a name in a source stage, with their ids.
+
+    ``source`` and ``target`` hold the ``details``, which are columns of ``items``.
+    """
+    standing = first_of_each_name(items.where(F.col("item_type") != item_types.ENDPOINT))
+    matched = counterparts(pairs, standing, F.struct("item_id", *details))
+    return matched.where("source IS NOT NULL").selectExpr(
+        "*", "source.item_id AS source_item_id", "target.item_id AS target_item_id"
+    )
+
+
 def compare_stages(objects: DataFrame, items: DataFrame, definitions: DataFrame) -> DataFrame:
     """How each item differs between neighbouring stages, not counting its ``.platform`` file."""
     standing = first_of_each_name(items.where(F.col("item_type") != item_types.ENDPOINT))

@@ -1,15 +1,26 @@
 """The store of deployed items, which deployments and promotions are merged into."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatebook.catalog.items import ITEM_NAME, distinct_items
+from estatebook.functions.evaluation import once
 from estatebook.functions.identifiers import derived_uuid
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.tables import BatchTable
 
-_TABLE = "deployed_items"
+_SCHEMA = """
+    workspace_id string, item_type string, display_name string, existing_id string, item_id string,
+    outcome string, source_path string, list_pos bigint, folder_id string, target_folder string,
+    digest string, file_count int,
+    definition_files array<struct<file_path string, payload string, payload_type string>>
+"""
+_FOLDER = ("folder_id", "target_folder")
 
 
 def new_item_id(workspace: str = "workspace_id") -> Column:
@@ -18,45 +29,52 @@ def new_item_id(workspace: str = "workspace_id") -> Column:
 
 
 class DeployedItems:
-    """The table ``deployed_items``. It starts as the catalog with each item's latest definition.
+    """The `BatchTable` ``deployed_items``. It starts as the catalog with its latest definitions.
+
+    After that start, a run writes only the items whose definition it really changes.
 
     Attributes:
         items: The items in the store, without their definitions.
     """
 
     def __init__(self, estate: Estate, out: Output):
-        self._out = out
-        self._rows = out.read(_TABLE)
-        if self._rows is not None:
-            self.items = self._rows.drop("definition_files")
+        self._estate = estate
+        self._table = BatchTable(out, "deployed_items", StructType.fromDDL(_SCHEMA), ["item_id"])
+        if not self._table.is_new():
+            self.items = self._table.read().drop("definition_files")
             return
-        self.items = distinct_items(estate.catalog_items).selectExpr(
-            *ITEM_NAME,
-            "item_id AS existing_id",
-            "item_id",
-            "'untouched' AS outcome",
-            "string(NULL) AS source_path",
-            "list_pos",
-            "folder_id",
-            "string(NULL) AS target_folder",
+        unset = dict.fromkeys(("source_path", "target_folder", "digest"), F.expr("string(NULL)"))
+        listed = distinct_items(estate.catalog_items).selectExpr(
+            *ITEM_NAME, "item_id", "list_pos", "folder_id", "item_id AS existing_id"
         )
-        latest = last_per_key(estate.item_definitions, ["item_id"], ["fetched_at"])
-        latest = latest.select("item_id", "definition_files")
-        self._rows = self.items.join(latest, "item_id", "left")
+        self.items = listed.withColumns(unset | {"outcome": F.lit("untouched")})
 
-    def upsert(self, changes: DataFrame, definitions: DataFrame, on: list[str]) -> DataFrame:
-        """Publish the store with one change per ``item_id`` applied, and return it.
+    def upsert(self, changes: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply one change per ``item_id``, and return the store.
 
         A change names its item and has a ``source_path``, ``folder_id`` and ``target_folder``.
-        Its ``definition_files`` are joined from ``definitions`` last, so that payloads are moved
-        only once. Nothing is deleted, and an item that is already there stays in its folder.
+        ``attach`` adds the ``definition_files``. It is called last, so that payloads are moved only
+        once. Nothing is deleted, and an item that is already there stays in its folder.
         """
-        folder = ("folder_id", "target_folder")
         known = self.items.select(
-            "item_id", "existing_id", "list_pos", F.struct(*folder).alias("known")
+            "item_id", "existing_id", "list_pos", "digest", F.struct(*_FOLDER).alias("known")
         )
-        settled = {name: F.coalesce("known", F.struct(*folder))[name] for name in folder}
+        settled = {name: F.coalesce("known", F.struct(*_FOLDER))[name] for name in _FOLDER}
         settled["outcome"] = F.when(F.isnull("existing_id"), "created").otherwise("updated")
-        changed = changes.join(known, "item_id", "left").withColumns(settled).join(definitions, on)
-        kept = self._rows.join(changes, "item_id", "left_anti")
-        return self._out.publish(_TABLE, kept.unionByName(changed.select(*kept.columns)))
+        digest = F.sha2(F.to_json(F.struct("source_path", "definition_files")), 256)
+        rows = (
+            attach(changes.join(known, "item_id", "left").withColumns(settled))
+            .withColumnRenamed("digest", "stored_digest")
+            .withColumn("digest", once(digest))
+            .where("digest IS DISTINCT FROM stored_digest")
+        )
+        if self._table.is_new():
+            rows = rows.unionByName(self._untouched(changes), allowMissingColumns=True)
+        file_count = F.zeroifnull(F.array_size("definition_files"))
+        self._table.add(rows.withColumn("file_count", file_count))
+        return self._table.read()
+
+    def _untouched(self, changes: DataFrame) -> DataFrame:
+        latest = last_per_key(self._estate.item_definitions, ["item_id"], ["fetched_at"])
+        others = self.items.join(changes, "item_id", "left_anti")
+        return others.join(latest.select("item_id", "definition_files"), "item_id", "left")

@@ -3,13 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import FILE, checkout_documents, rows_or_problem
 from estatebook.functions import json
 from estatebook.functions.evaluation import let
 from estatebook.functions.json_edit import edit, with_edits
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.templates.family import Family, render, rewritten_files
+from estatebook.templates.family import (
+    Family,
+    hide_values,
+    publish_rewrites,
+    render,
+    rewritten_files,
+    settings_table,
+)
 from estatebook.templates.substitution import last_values, placeholder, replace_literals, setting
 
 ITEM_TYPE = "DataPipeline"
@@ -87,6 +95,12 @@ def values(text: Column) -> Column:
     return located_values(json.parse(text))
 
 
+def hide(text: Column, item_name: Column, settings: Column) -> Column:
+    """The rewrite that puts each setting's placeholder in the place where it was found."""
+    edits = F.transform(settings, lambda entry: _edit(entry, placeholder(entry["name"])))
+    return F.struct(with_edits(text, edits).alias("text"), settings["name"].alias("applied"))
+
+
 def fill(text: Column, item_name: Column, settings: Column) -> Column:
     """The rewrite that fills placeholders as plain text; a repeated name has its last value."""
     suffix = rf"_(?:{'|'.join(TEMPLATED_FIELDS)})\z"
@@ -107,17 +121,17 @@ def _edit(entry: Column, value: Column) -> Column:
     return edit(F.split(entry["path"], r"\."), F.to_json(value.cast("variant")))
 
 
-FAMILY = Family("copy_activity", ITEM_TYPE, values, fill, swap)
+FAMILY = Family("copy_activity", ITEM_TYPE, values, hide, fill, swap)
 
 
 def copy_activity_variables(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
 ) -> DataFrame:
     """Extract the source and sink of every nested activity in every data-movement definition.
 
     Publishes ``copy_activity_variables``; malformed files are quarantined.
     """
-    documents = checkout_documents(Estate(spark, source).repo_files, ITEM_TYPE)
+    documents = checkout_documents(checkout_files(Estate(spark, source), checkout), ITEM_TYPE)
     found = nested_activities(F.col("document"), *FIELD_PATHS)
     is_complete = F.concat("activity_name", "subactivity_name", *FIELD_PATHS).isNotNull()
     rows = documents.select(*FILE, rows_or_problem(found), "problem")
@@ -126,36 +140,39 @@ def copy_activity_variables(
 
 
 def copy_activity_to_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
 ) -> DataFrame:
     """Turn every data-movement definition into a template, keeping its layout.
 
-    Publishes ``copy_activity_templates``; malformed files are quarantined, and the checkouts
-    themselves are not touched.
+    Publishes ``copy_activity_templates``; malformed files are quarantined. The checkouts are not
+    touched; ``tree`` gets new ones.
     """
-    documents = checkout_documents(Estate(spark, source).repo_files, ITEM_TYPE)
-    hidden = F.transform(
-        located_values(F.col("document")),
-        lambda entry: entry.withField("value", placeholder(entry["name"])),
-    )
-    edits = F.transform("hidden", lambda entry: _edit(entry, entry["value"]))
-    rows = documents.withColumn("hidden", hidden).select(
-        *FILE,
-        F.array_size("hidden").alias("replaced"),
-        F.array_join("hidden.value", "\n").alias("placeholders"),
-        with_edits(F.col("text"), edits).alias("new_text"),
-        "problem",
+    files = checkout_files(Estate(spark, source), checkout)
+    tokens = F.transform("rewrite.applied", lambda name: placeholder(name))
+    hidden = hide_values(files, FAMILY).withColumn("placeholders", F.array_join(tokens, "\n"))
+    hidden = rewritten_files(hidden, "placeholders").select(
+        *FILE, "replaced", "placeholders", "new_text", "problem"
     )
-    return Output(spark, output).publish_valid("copy_activity_templates", rows)
+    return publish_rewrites(Output(spark, output), "copy_activity_templates", files, hidden, tree)
 
 
 def copy_activity_from_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
     """Fill every data-movement template with its workspace's databases, connections and sinks.
 
-    Publishes ``rendered_copy_activities``; the checkouts themselves are not touched.
+    Publishes ``rendered_copy_activities``. The checkouts are not touched; ``tree`` gets new ones.
     """
     estate = Estate(spark, source)
-    texts = render(estate.repo_files, estate.parameter_values, FAMILY)
-    return Output(spark, output).publish_valid("rendered_copy_activities", rewritten_files(texts))
+    files = checkout_files(estate, checkout)
+    filled = rewritten_files(render(files, settings_table(estate, settings), FAMILY))
+    return publish_rewrites(Output(spark, output), "rendered_copy_activities", files, filled, tree)

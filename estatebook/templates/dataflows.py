@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import FILE, checkout_texts, rows_or_problem
 from estatebook.functions.text import WORD, captures, first_capture, literal_pattern
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.templates.family import Family, render, rewritten_files
+from estatebook.templates.family import (
+    Family,
+    hide_values,
+    publish_rewrites,
+    render,
+    rewritten_files,
+    settings_table,
+)
 from estatebook.templates.substitution import (
     placeholder,
     replace_between,
@@ -104,15 +112,17 @@ def _stated(entry: Column, value: Column) -> Column:
     return F.concat(_key(entry), F.lit(' = "'), value, F.lit('"'))
 
 
-FAMILY = Family("dataflow", ITEM_TYPE, values, fill, swap)
+FAMILY = Family("dataflow", ITEM_TYPE, values, hide, fill, swap)
 
 
-def dataflow_destinations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dataflow_destinations(
+    spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
+) -> DataFrame:
     """Extract where every dataflow query writes: its workspace and its store or model.
 
     Publishes ``dataflow_destinations``; files that are not UTF-8 are quarantined.
     """
-    texts = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE)
+    texts = checkout_texts(checkout_files(Estate(spark, source), checkout), ITEM_TYPE)
     destination_type = (
         F.when(F.isnotnull("semantic_model_id"), "SemanticModel")
         .when(F.isnotnull("warehouse_id"), "Warehouse")
@@ -131,24 +141,34 @@ def dataflow_destinations(spark: SparkSession, source: str, output: str | None =
 
 
 def dataflow_to_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
 ) -> DataFrame:
     """Turn every dataflow into a template by replacing its destination ids with placeholders.
 
-    Publishes ``dataflow_templates``; the checkouts themselves are not touched.
+    Publishes ``dataflow_templates``. The checkouts are not touched; ``tree`` gets new ones.
     """
-    texts, text = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE), F.col("text")
-    hidden = texts.withColumn("rewrite", hide(text, F.col("item_name"), values(text)))
-    return Output(spark, output).publish_valid("dataflow_templates", rewritten_files(hidden))
+    files = checkout_files(Estate(spark, source), checkout)
+    hidden = rewritten_files(hide_values(files, FAMILY))
+    return publish_rewrites(Output(spark, output), "dataflow_templates", files, hidden, tree)
 
 
 def dataflow_from_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
     """Fill every dataflow template with its target workspace's destination ids.
 
-    Publishes ``rendered_dataflows``; the checkouts themselves are not touched.
+    Publishes ``rendered_dataflows``. The checkouts are not touched; ``tree`` gets new ones.
     """
     estate = Estate(spark, source)
-    texts = render(estate.repo_files, estate.parameter_values, FAMILY)
-    return Output(spark, output).publish_valid("rendered_dataflows", rewritten_files(texts))
+    files = checkout_files(estate, checkout)
+    filled = rewritten_files(render(files, settings_table(estate, settings), FAMILY))
+    return publish_rewrites(Output(spark, output), "rendered_dataflows", files, filled, tree)

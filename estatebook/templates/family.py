@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from estatebook.definitions.checkouts import ITEM_FOLDER
 from estatebook.definitions.main_files import FILE, Extractor, checkout_texts, choose
 from estatebook.functions import paths
+from estatebook.sources.estate import Estate
+from estatebook.sources.output import Output
+from estatebook.sources.tree import publish_tree
 
 
 @dataclass(frozen=True)
@@ -19,6 +22,8 @@ class Family:
         name: The family's name in reports.
         item_type: The type of the items that have such a file.
         values: From the text to the settings that it holds, in order.
+        hide: From the text, the item's name and its own settings to the rewrite that puts
+            placeholders in their place.
         fill: From the text, the item's name and its settings to the rewrite that fills them in.
         swap: From the text and settings that also have a ``new_value`` to the text that holds the
             new values instead, with nothing else changed.
@@ -27,10 +32,19 @@ class Family:
     name: str
     item_type: str
     values: Extractor
+    hide: Callable[[Column, Column, Column], Column]
     fill: Callable[[Column, Column, Column], Column]
     swap: Callable[[Column, Column], Column]
 
 
+def settings_table(estate: Estate, settings: str | None = None) -> DataFrame:
+    """``parameter_values`` of the estate, or of the source or output that ``settings`` names."""
+    if settings is None:
+        return estate.parameter_values
+    published = Output(estate.spark, settings).read("parameter_values")
+    return Estate(estate.spark, settings).parameter_values if published is None else published
+
+
 def folder_settings(parameter_values: DataFrame, *types: str) -> DataFrame:
     """The ``settings`` that have a value, in list order, of each item folder of these types.
 
@@ -48,6 +62,25 @@ def folder_settings(parameter_values: DataFrame, *types: str) -> DataFrame:
     )
 
 
+def hide_values(files: DataFrame, *families: Family) -> DataFrame:
+    """The families' `checkout_texts`, their ``values``, and the ``rewrite`` that hides these."""
+    item_type, text = F.col("item_type"), F.col("text")
+    values = {family.item_type: family.values(text) for family in families}
+    hidden = {
+        family.item_type: family.hide(
+            F.when(item_type == family.item_type, text), F.col("item_name"), F.col("values")
+        )
+        for family in families
+    }
+    texts = checkout_texts(files, *values).withColumn("values", choose(item_type, values))
+    return texts.withColumns(
+        {
+            "rewrite": choose(item_type, hidden),
+            "problem": F.coalesce("problem", F.when(F.isnull("values"), "malformed_json")),
+        }
+    )
+
+
 def render(files: DataFrame, parameter_values: DataFrame, *families: Family) -> DataFrame:
     """The `checkout_texts` of the families, with the ``rewrite`` that fills in their settings."""
     types = [family.item_type for family in families]
@@ -76,3 +109,20 @@ def overlay(files: DataFrame, rewritten: DataFrame) -> DataFrame:
     changed = rewritten.select(*FILE, F.col("new_text").cast("binary").alias("new_bytes"))
     content = F.coalesce("new_bytes", "file_bytes").alias("file_bytes")
     return files.join(changed, FILE, "left").select(*FILE, content)
+
+
+def write_checkouts(
+    out: Output, table: str, files: DataFrame, rewritten: DataFrame, tree: str | None
+) -> None:
+    """Write the `overlay` below ``tree``, if there is one, as `publish_tree` does."""
+    if tree is not None:
+        publish_tree(out, table, overlay(files, rewritten), tree)
+
+
+def publish_rewrites(
+    out: Output, table: str, files: DataFrame, rewritten: DataFrame, tree: str | None
+) -> DataFrame:
+    """Publish the rewritten files, quarantining those with a problem, and `write_checkouts`."""
+    stored = out.publish_valid(table, rewritten)
+    write_checkouts(out, table, files, stored, tree)
+    return stored

@@ -5,12 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import FILE, MAIN_FILES, checkout_texts, rows_or_problem
 from estatebook.functions import paths
 from estatebook.functions.text import WORD, captures, literal_pattern
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.templates.family import Family, render, rewritten_files
+from estatebook.templates.family import (
+    Family,
+    hide_values,
+    publish_rewrites,
+    render,
+    rewritten_files,
+    settings_table,
+)
 from estatebook.templates.substitution import last_values, placeholder, replace_between, setting
 
 ITEM_TYPE = "SemanticModel"
@@ -90,10 +98,12 @@ def _exchange(
     return replace_between(text, settings, patterns, new)
 
 
-FAMILY = Family("model", ITEM_TYPE, values, fill, swap)
+FAMILY = Family("model", ITEM_TYPE, values, hide, fill, swap)
 
 
-def model_parameters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def model_parameters(
+    spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
+) -> DataFrame:
     """Extract the parameters and source connections of every semantic model in every checkout.
 
     Publishes ``model_parameters``; files that are not UTF-8 are quarantined.
@@ -106,33 +116,45 @@ def model_parameters(spark: SparkSession, source: str, output: str | None = None
             number.alias("parameter_no"),
         ),
     )
-    texts = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE)
+    texts = checkout_texts(checkout_files(Estate(spark, source), checkout), ITEM_TYPE)
     rows = texts.select(*FILE, rows_or_problem(found), "problem")
     return Output(spark, output).publish_valid("model_parameters", rows)
 
 
-def model_to_placeholders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def model_to_placeholders(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
+) -> DataFrame:
     """Turn every semantic model into a template by replacing its values with placeholders.
 
-    Publishes ``model_templates``; the checkouts themselves are not touched.
+    Publishes ``model_templates``. The checkouts are not touched; ``tree`` gets new ones.
     """
-    texts, text = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE), F.col("text")
-    hidden = texts.withColumn("rewrite", hide(text, F.col("item_name"), values(text)))
-    return Output(spark, output).publish_valid("model_templates", rewritten_files(hidden))
+    files = checkout_files(Estate(spark, source), checkout)
+    hidden = rewritten_files(hide_values(files, FAMILY))
+    return publish_rewrites(Output(spark, output), "model_templates", files, hidden, tree)
 
 
 def model_from_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
     """Fill every semantic model template with its target workspace's parameter values.
 
     Publishes ``rendered_models``, and ``unmatched_settings`` with those that changed no file.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    texts = render(estate.repo_files, estate.parameter_values, FAMILY)
-    rendered = out.publish_valid("rendered_models", rewritten_files(texts, "rewrite.applied"))
+    files, parameter_values = checkout_files(estate, checkout), settings_table(estate, settings)
+    filled = rewritten_files(render(files, parameter_values, FAMILY), "rewrite.applied")
+    rendered = publish_rewrites(out, "rendered_models", files, filled, tree)
 
-    offered = estate.parameter_values.where(
+    offered = parameter_values.where(
         F.isnotnull("parameter_value") & (paths.extension("item_path") == ITEM_TYPE)
     ).withColumn("file_path", paths.join("item_path", F.lit(MAIN_FILES[ITEM_TYPE])))
     applied = rendered.select(*FILE, F.explode("applied").alias("parameter_name"))

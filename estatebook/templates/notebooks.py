@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import FILE, checkout_texts, rows_or_problem
 from estatebook.functions.evaluation import let
 from estatebook.functions.text import WORD, captures, literal_pattern
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.templates.family import Family, render, rewritten_files
+from estatebook.templates.family import (
+    Family,
+    hide_values,
+    publish_rewrites,
+    render,
+    rewritten_files,
+    settings_table,
+)
 from estatebook.templates.substitution import (
     placeholder,
     replace_between,
@@ -102,10 +110,12 @@ def _templated(entry: Column, item_name: Column) -> Column:
     return _assignment(entry, placeholder(item_name, entry["name"]), *QUOTES[0])
 
 
-FAMILY = Family("notebook", ITEM_TYPE, values, fill, swap)
+FAMILY = Family("notebook", ITEM_TYPE, values, hide, fill, swap)
 
 
-def notebook_parameters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def notebook_parameters(
+    spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
+) -> DataFrame:
     """Extract the string, number and boolean parameters from every notebook's parameters cell.
 
     Publishes ``notebook_parameters``; files that are not UTF-8 are quarantined.
@@ -119,30 +129,40 @@ def notebook_parameters(spark: SparkSession, source: str, output: str | None = N
             entry["type"].alias("parameter_type"),
         ),
     )
-    texts = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE)
+    texts = checkout_texts(checkout_files(Estate(spark, source), checkout), ITEM_TYPE)
     rows = texts.select(*FILE, rows_or_problem(found), "problem")
     return Output(spark, output).publish_valid("notebook_parameters", rows)
 
 
 def notebook_to_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
 ) -> DataFrame:
     """Turn every notebook into a template by replacing its parameter values with placeholders.
 
-    Publishes ``notebook_templates``; the checkouts themselves are not touched.
+    Publishes ``notebook_templates``. The checkouts are not touched; ``tree`` gets new ones.
     """
-    texts, text = checkout_texts(Estate(spark, source).repo_files, ITEM_TYPE), F.col("text")
-    hidden = texts.withColumn("rewrite", hide(text, F.col("item_name"), values(text)))
-    return Output(spark, output).publish_valid("notebook_templates", rewritten_files(hidden))
+    files = checkout_files(Estate(spark, source), checkout)
+    hidden = rewritten_files(hide_values(files, FAMILY))
+    return publish_rewrites(Output(spark, output), "notebook_templates", files, hidden, tree)
 
 
 def notebook_from_placeholders(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
     """Fill every notebook template with its target workspace's values, each in its type's form.
 
-    Publishes ``rendered_notebooks``; the checkouts themselves are not touched.
+    Publishes ``rendered_notebooks``. The checkouts are not touched; ``tree`` gets new ones.
     """
     estate = Estate(spark, source)
-    texts = render(estate.repo_files, estate.parameter_values, FAMILY)
-    return Output(spark, output).publish_valid("rendered_notebooks", rewritten_files(texts))
+    files = checkout_files(estate, checkout)
+    filled = rewritten_files(render(files, settings_table(estate, settings), FAMILY))
+    return publish_rewrites(Output(spark, output), "rendered_notebooks", files, filled, tree)

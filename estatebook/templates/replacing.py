@@ -12,6 +12,7 @@ from estatebook.definitions.main_files import FILE
 from estatebook.functions.encoding import lenient_utf8_text
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.tree import publish_tree
 
 
 class Rule(NamedTuple):
@@ -86,13 +87,18 @@ def find_and_replace(
     output: str | None = None,
     checkout: str | None = None,
     rules: Sequence[Rule] = TO_PRODUCTION,
+    tree: str | None = None,
 ) -> DataFrame:
     """Rewrite files across all checkouts with an ordered list of path-filtered replacements.
 
     Publishes the whole ``rewritten_checkout`` and returns the files that had a replacement.
+    ``tree`` gets the rewritten checkouts as real files.
     """
     rewritten = apply_rules(checkout_files(Estate(spark, source), checkout), rules)
-    stored = Output(spark, output).publish("rewritten_checkout", rewritten)
+    out = Output(spark, output)
+    stored = out.publish("rewritten_checkout", rewritten)
+    if tree is not None:
+        publish_tree(out, "rewritten_checkout", stored, tree)
     counts = [name for name in stored.columns if name.startswith("count_")]
     new_text = F.col("file_bytes").cast("string").alias("new_text")
     return stored.where("changed").select(*FILE, *counts, new_text)

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.catalog.items import first_of_each_name, workspace_names
+from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import FILE, checkout_documents
 from estatebook.functions import json, paths
-from estatebook.functions.json_edit import edit, with_edits
 from estatebook.functions.text import first_capture
 from estatebook.operators.joins import lookup
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.templates.family import write_checkouts
 
 ITEM_TYPE = "Report"
 
@@ -94,11 +95,12 @@ def bind_to_paths(files: DataFrame) -> DataFrame:
         .when(F.isnull("model_directory"), "model_not_found")
         .otherwise("rebound")
     )
-    reference = F.to_json(F.struct(F.struct(F.col("relative_path").alias("path")).alias("byPath")))
-    new_text = with_edits(
-        F.when(F.isnotnull("relative_path"), F.col("text")),
-        F.array(edit(F.lit(["datasetReference"]), reference)),
+    by_path = F.expr("to_variant_object(struct(struct(relative_path AS path) AS byPath))")
+    rebound = F.transform_values(
+        json.members(F.col("document")),
+        lambda key, value: F.when(key == "datasetReference", by_path).otherwise(value),
     )
+    new_text = F.when(F.isnotnull("relative_path"), json.dump(rebound, pretty=True))
     return (
         lookup(reports, models, ["workspace_id", "model_folder"])
         .withColumn("relative_path", paths.relative(F.col("item_path"), F.col("model_directory")))
@@ -134,7 +136,7 @@ def _reports(files: DataFrame) -> DataFrame:
     return checkout_documents(files, ITEM_TYPE, json.parse_object)
 
 
-def report_bindings(spark: SparkSession, source: str) -> DataFrame:
+def report_bindings(spark: SparkSession, source: str, checkout: str | None = None) -> DataFrame:
     """Extract the workspace and semantic model that every report is connected to."""
     connection = F.col("connection")
     binding = (
@@ -143,7 +145,7 @@ def report_bindings(spark: SparkSession, source: str) -> DataFrame:
         .when(model_path("document").isNotNull(), "path")
         .otherwise("none")
     )
-    reports = _reports(Estate(spark, source).repo_files)
+    reports = _reports(checkout_files(Estate(spark, source), checkout))
     return reports.withColumn("connection", connection_string("document")).select(
         *FILE,
         binding.alias("binding"),
@@ -154,30 +156,42 @@ def report_bindings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rebind_reports_by_path(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
 ) -> DataFrame:
     """Point connected reports at the model folder in their own checkout, by relative path.
 
     Publishes ``reports_by_path``, with the reports that cannot be rebound flagged. The checkouts
-    themselves are not touched.
+    are not touched; ``tree`` gets new ones.
     """
-    reports = bind_to_paths(Estate(spark, source).repo_files).select(
-        *FILE, "outcome", "model_name", "relative_path", "new_text"
-    )
+    files, out = checkout_files(Estate(spark, source), checkout), Output(spark, output)
+    columns = *FILE, "outcome", "model_name", "relative_path", "new_text"
     stuck = ~F.col("outcome").isin("rebound", "already_by_path")
-    return Output(spark, output).publish("reports_by_path", reports, stuck)
+    reports = out.publish("reports_by_path", bind_to_paths(files).select(*columns), stuck)
+    write_checkouts(out, "reports_by_path", files, reports, tree)
+    return reports
 
 
 def rebind_reports_by_connection(
-    spark: SparkSession, source: str, output: str | None = None, service_root: str = SERVICE_ROOT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    tree: str | None = None,
+    service_root: str = SERVICE_ROOT,
 ) -> DataFrame:
     """Point every report at the deployed model of the same name in its target workspace.
 
     Publishes ``reports_by_connection``, with the reports that cannot be rebound flagged. The
-    checkouts themselves are not touched.
+    checkouts are not touched; ``tree`` gets new ones.
     """
-    estate = Estate(spark, source)
-    reports = bind_to_connections(
-        estate.repo_files, estate.catalog_items, estate.workspaces, service_root
-    ).select(*FILE, "outcome", "model_name", "model_id", "connection_string", "new_text")
-    return Output(spark, output).publish("reports_by_connection", reports, F.isnull("new_text"))
+    estate, out = Estate(spark, source), Output(spark, output)
+    files = checkout_files(estate, checkout)
+    bound = bind_to_connections(files, estate.catalog_items, estate.workspaces, service_root)
+    columns = *FILE, "outcome", "model_name", "model_id", "connection_string", "new_text"
+    reports = out.publish("reports_by_connection", bound.select(*columns), F.isnull("new_text"))
+    write_checkouts(out, "reports_by_connection", files, reports, tree)
+    return reports

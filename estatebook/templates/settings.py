@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import (
     FILE,
-    checkout_texts,
     choose,
     deployed_extracts,
     is_main_file,
@@ -15,14 +15,15 @@ from estatebook.functions.encoding import utf8_text
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.templates import copy_activities, dataflows, models, notebooks
-from estatebook.templates.family import render
+from estatebook.templates.family import hide_values, render, settings_table
 from estatebook.templates.substitution import PLACEHOLDER
 
 FAMILIES = (models.FAMILY, notebooks.FAMILY, copy_activities.FAMILY, dataflows.FAMILY)
 TEMPLATED_TYPES = tuple(family.item_type for family in FAMILIES)
 
 
-def _family_name() -> Column:
+def family_name() -> Column:
+    """The name of the family that a row's ``item_type`` belongs to."""
     names = {family.item_type: family.name for family in FAMILIES}
     return choose(F.col("item_type"), names).alias("family")
 
@@ -30,7 +31,7 @@ def _family_name() -> Column:
 def open_placeholders(files: DataFrame, parameter_values: DataFrame) -> DataFrame:
     """The placeholders that are left in any text file once the templates are filled."""
     rendered = render(files, parameter_values, *FAMILIES).select(
-        *FILE, _family_name(), "rewrite.text"
+        *FILE, family_name(), "rewrite.text"
     )
     others = files.where(~is_main_file(*TEMPLATED_TYPES)).select(
         *FILE, F.lit("other"), utf8_text(F.col("file_bytes"))
@@ -49,18 +50,12 @@ def round_trips(files: DataFrame) -> DataFrame:
 
     Data-movement definitions are left out: they are edited by position, not by searching text.
     """
-    modules = {module.ITEM_TYPE: module for module in (models, notebooks, dataflows)}
-    item_type, name, own = F.col("item_type"), F.col("item_name"), F.col("own")
-    text, template, restored = F.col("text"), F.col("template"), F.col("restored")
-    steps = {
-        "own": {t: module.values(text) for t, module in modules.items()},
-        "template": {t: module.hide(text, name, own)["text"] for t, module in modules.items()},
-        "restored": {t: module.fill(template, name, own)["text"] for t, module in modules.items()},
-    }
-    texts = checkout_texts(files, *modules).where("problem IS NULL")
-    for column, cases in steps.items():
-        texts = texts.withColumn(column, choose(item_type, cases))
-
+    families = models.FAMILY, notebooks.FAMILY, dataflows.FAMILY
+    text, template, restored = F.col("text"), F.col("rewrite.text"), F.col("restored")
+    own = template, F.col("item_name"), F.col("values")
+    filled = {family.item_type: family.fill(*own)["text"] for family in families}
+    texts = hide_values(files, *families).where("text IS NOT NULL")
+    texts = texts.withColumn("restored", choose(F.col("item_type"), filled))
     outcome = (
         F.when(template == text, "untouched")
         .when(restored == text, "restored")
@@ -68,21 +63,25 @@ def round_trips(files: DataFrame) -> DataFrame:
     )
     return texts.select(
         *FILE,
-        _family_name(),
+        family_name(),
         outcome.alias("outcome"),
         F.when(outcome == "altered", restored).alias("restored_text"),
     )
 
 
-def unresolved_placeholders(spark: SparkSession, source: str) -> DataFrame:
+def unresolved_placeholders(
+    spark: SparkSession, source: str, checkout: str | None = None, settings: str | None = None
+) -> DataFrame:
     """Before a release, find the placeholders that each workspace's settings leave unfilled."""
     estate = Estate(spark, source)
-    return open_placeholders(estate.repo_files, estate.parameter_values)
+    return open_placeholders(checkout_files(estate, checkout), settings_table(estate, settings))
 
 
-def placeholder_round_trip(spark: SparkSession, source: str) -> DataFrame:
+def placeholder_round_trip(
+    spark: SparkSession, source: str, checkout: str | None = None
+) -> DataFrame:
     """Find the files that templating would damage."""
-    return round_trips(Estate(spark, source).repo_files)
+    return round_trips(checkout_files(Estate(spark, source), checkout))
 
 
 def capture_release_settings(
