@@ -4,7 +4,7 @@ All of it is made up for the tests: the tokens are not real, and the text is bro
 The choices are random but seeded, so every run with the same seed sees the same rows.
 """
 
-from tests.awkward import calls, catalog, checkouts, refreshes
+from tests.awkward import calls, catalog, checkouts, refreshes, releases
 from tests.awkward.dice import Dice
 
 # The columns that may be null although they seldom are.
@@ -19,8 +19,9 @@ _NULLABLE = {
     "api_responses": "item_id headers body",
     "model_metadata": "table_id object_name refreshed_time modified_time",
     "refreshes": "refresh_type start_time end_time refresh_status error_code",
+    "release_operations": "source_stage_id start_time end_time operation_status steps",
 }
-_NEVER_REPEATED = ("repo_files", "parameter_values", "name_references")
+_NEVER_REPEATED = ("repo_files", "parameter_values", "name_references", "support_files")
 
 
 def mixed_into(tables, seed):
@@ -40,6 +41,8 @@ def mixed_into(tables, seed):
         "api_responses": calls.api_responses(dice),
         "model_metadata": refreshes.model_metadata(dice),
         "refreshes": refreshes.sightings(dice),
+        "support_files": releases.support_files(dice, tables),
+        "release_operations": releases.operations(dice, tables),
     }
     return {name: _roughened(dice, name, [*rows, *awkward[name]]) for name, rows in tables.items()}
 

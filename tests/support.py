@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from estatebook import Output
 from estatebook.sources.schemas import SCHEMAS
+from estatebook.sources.tables import BatchTable
 
 
 class Landing:
@@ -57,6 +58,15 @@ def workspace(workspace_id, name, **more):
     return {"workspace_id": workspace_id, "list_pos": 0, "display_name": name} | more
 
 
+def tenant_object(object_id, kind, name=None, **more):
+    return {"object_id": object_id, "kind": kind, "list_pos": 0, "display_name": name} | more
+
+
+def role(scope_id, principal_id, role_name, scope_kind="workspace"):
+    held = {"scope_id": scope_id, "principal_id": principal_id, "role_name": role_name}
+    return held | {"scope_kind": scope_kind, "principal": {"kind": "User"}}
+
+
 def folder(folder_id, name, parent=None, **more):
     row = {"folder_id": folder_id, "workspace_id": "w", "list_pos": 0, "display_name": name}
     return row | {"parent_folder_id": parent} | more
@@ -154,6 +164,27 @@ def flagged(spark, output, table):
     return Output(spark, output).read(table).where("flagged")
 
 
+def batch_table(spark, output, table):
+    return BatchTable.open(Output(spark, output), table).read()
+
+
+def bytes_below(folder):
+    return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
+def files_below(root):
+    found = (path for path in Path(root).rglob("*") if path.is_file())
+    files = {str(path.relative_to(root)): path.read_bytes() for path in found}
+    return {path: content for path, content in files.items() if "_SUCCESS" not in path}
+
+
+def json_lines(output, table):
+    """The lines of the version that the table's pointer names, read without Spark."""
+    version = Path(output, table, Path(output, table, "_CURRENT").read_text())
+    text = "".join(file.read_text(encoding="utf-8") for file in sorted(version.glob("part-*")))
+    return [json.loads(line) for line in text.split("\n") if line.strip()]
+
+
 def unpacked(definition):
     """The files of a packed definition, given as JSON text or as a list of rows."""
     if isinstance(definition, str):

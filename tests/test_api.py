@@ -2,11 +2,13 @@
 
 import json
 
+import pytest
+
 from estatebook import Estate, Output, api
 from estatebook.api import pages
-from estatebook.api.listings import item_fields
+from estatebook.api.listings import item_fields, stored_catalog
 from estatebook.specification import sql_for
-from tests.support import assert_same_rows, at, call, flagged, item, rows_of
+from tests.support import Landing, assert_same_rows, at, call, flagged, item, rows_of
 
 
 def page(request_id, call_no, ids, token=None, **more):
@@ -64,6 +66,48 @@ def test_merging_again_changes_nothing_and_later_listings_apply(spark, landing,
     assert merged() == [("b", "updated")]
 
 
+@pytest.fixture
+def deliver(spark, tmp_path, output):
+    """Merge some pages, as a source of their own, into the one stored catalog."""
+
+    def merged(*responses):
+        delivery = Landing(tmp_path / f"delivery {len(list(tmp_path.iterdir()))}")
+        delivery.add("catalog_items", [item("initial", "Report", None)])
+        delivery.add("api_responses", responses)
+        api.catalog_merge(spark, delivery.root, output)
+        return [item_id for (item_id,) in rows_of(stored_catalog(Output(spark, output)), "item_id")]
+
+    return merged
+
+
+@pytest.mark.parametrize("order", ["ABA", "BA"])
+def test_a_deleted_item_stays_deleted_in_any_order_of_deliveries(order, deliver):
+    listings = {"A": page("A", 0, "xy"), "B": page("B", 0, "y", minute=1)}
+    assert [deliver(listings[name]) for name in order][-1] == ["y"]
+
+
+def test_a_late_page_completes_its_request_and_old_pages_are_not_parsed_again(deliver, monkeypatch):
+    first, last = page("r", 0, "a", "t"), page("r", 2, "c", minute=9)
+    second, between = page("r", 1, "b", "t", minute=9), page("other", 0, "d", "t", minute=5)
+    assert deliver(first, last, between) == ["a", "d", "initial"]
+
+    parsed, parse = [], pages.parse_pages
+    monkeypatch.setattr(
+        pages, "parse_pages", lambda rows, *more: parsed.append(rows) or parse(rows, *more)
+    )
+    assert deliver(first, second, last) == ["a", "b", "c", "d"]
+    assert rows_of(parsed[-1], "call_no") == [(1,)]
+
+
+def test_an_oversized_body_is_malformed_only_if_it_really_is(spark, landing):
+    body = json.dumps({"value": [{"id": "x" * 21_000_000}]})
+    landing.add("api_responses", [call("items", "cut", 0, body[:-5])])
+    assert rows_of(api.listing_completeness(spark, landing.root), "outcome") == [("failed",)]
+    landing.add("api_responses", [call("items", "whole", 0, body)])
+    with pytest.raises(Exception, match="too large for Spark"):
+        api.listing_completeness(spark, landing.root).collect()
+
+
 def test_cells_keep_their_spelling_and_clashes_are_reported(spark, landing, output):
     half_a_pair = json.dumps(chr(0xD800))
     record = (

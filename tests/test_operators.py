@@ -1,18 +1,28 @@
 """The general operators against brute force, and that they split hot keys."""
 
 import itertools
+import json
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from estatebook.operators import graph, reach
 from estatebook.operators.chains import follow_chains
 from estatebook.operators.graph import components, layers
 from estatebook.operators.joins import lookup, sharing_a_group, without_words
-from estatebook.operators.nesting import flatten, nest
-from estatebook.operators.ranking import first_per_key, numbered, top_per_group, with_previous
+from estatebook.operators.nesting import document_pieces, flatten
+from estatebook.operators.ranking import (
+    as_of,
+    first_per_key,
+    numbered,
+    top_per_group,
+    with_previous,
+)
 from estatebook.operators.reach import reach_summary
+from estatebook.operators.search import count_pieces, piece_finder
+from estatebook.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 
@@ -130,11 +140,48 @@ def test_flatten_keeps_the_later_of_two_clashing_fields_in_the_first_place(spark
     assert "clash on a_b" in caplog.text
 
 
-def test_nesting_continues_only_oversized_keys_in_further_documents(skewed):
-    documents = nest(skewed, ["key"], F.col("id"), "ids", entries_per_document=1000).collect()
-    assert set(Counter(row.key for row in documents).values()) == {1, 11}
-    assert max(len(row.ids) for row in documents) < 1100
-    assert sorted(id for row in documents for id in row.ids) == list(range(30_000))
+def test_a_document_is_streamed_whole_whatever_its_size(spark, skewed):
+    rows = skewed.select("key", "id").union(spark.sql("SELECT -1, NULL"))
+    document = F.expr("struct(key, '[' AS note, struct(array() AS ids) AS body)")
+    entry = F.when(F.isnotnull("id"), F.struct("id"))
+    pieces = [piece for (piece,) in document_pieces(rows, "key", document, entry).collect()]
+    assert max(map(len, pieces)) < 100
+
+    expected = {-1: []}
+    for key, number in sorted(skewed.select("key", "id").collect()):
+        expected.setdefault(key, []).append({"id": number})
+    documents = [json.loads(line) for line in "".join(pieces).splitlines()]
+    assert sorted((one["key"], one["body"]["ids"]) for one in documents) == sorted(expected.items())
+
+
+def test_the_last_event_before_a_probe_is_found_across_slices(skewed, as_if_large):
+    is_event = F.expr("id % 7 = 0 AND id NOT BETWEEN 3000 AND 27000")
+    events = skewed.where(is_event)
+    expected, last = [], {}
+    for key, number, text, counts in sorted(skewed.select("*", is_event).collect()):
+        if counts:
+            last[key] = text
+        else:
+            expected.append((key, number, last.get(key)))
+    result = as_of(skewed.where(~is_event).drop("text"), events, ["key"], ["id"], "text")
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("shortest", [1, 7])
+def test_needles_are_counted_as_by_searching_for_each(shortest, spark):
+    dice, letters = random.Random(shortest), "aaaaaab]\\\n📈"
+
+    def text(length):
+        return "".join(dice.choices(letters, k=length))
+
+    needles = {text(dice.randint(shortest, shortest + 3)) for _ in range(60)} | {"a" * shortest}
+    texts = [text(dice.randrange(300)) + "c" * dice.randrange(2) for _ in range(60)]
+    listed = spark.createDataFrame([(needle,) for needle in needles], "needle string")
+    rows = spark.createDataFrame(enumerate([*texts, None]), "id int, text string")
+    counted = count_pieces(rows, ["id"], piece_finder(listed)(F.col("text")))
+    expected = [(n, one, text.count(one)) for n, text in enumerate(texts) for one in needles]
+    found = counted.where(F.col("piece").isin(needles)).collect()
+    assert_same_rows(found, [row for row in expected if row[2]])
 
 
 @pytest.mark.parametrize(
@@ -204,8 +251,8 @@ def test_components_are_named_by_their_smallest_node(edges, edge_list):
     assert_same_rows(components(edges).collect(), expected)
 
 
-@pytest.mark.parametrize("hub_traffic", [2_000, 10_000, 10**9], ids=["many hubs", "one", "none"])
-def test_reach_is_exact_whichever_nodes_are_hubs(hub_traffic, spark, edges, edge_list):
+@pytest.mark.parametrize("crowd", [1, 12, 10**9], ids=["many hubs", "few", "none"])
+def test_reach_is_exact_whichever_nodes_are_hubs(crowd, spark, edges, edge_list):
     labels = {f"n{n}": (n % 3 == 0, f"g{n % 40}") for n in range(300) if n % 11}
     expected = []
     for origin in {source for source, _ in edge_list}:
@@ -215,7 +262,7 @@ def test_reach_is_exact_whichever_nodes_are_hubs(hub_traffic, spark, edges, edge
         expected.append((origin, len(hops), marked, groups, max(hops.values())))
     rows = [(node, *label) for node, label in labels.items()]
     frame = spark.createDataFrame(rows, "node string, marked boolean, group string")
-    assert_same_rows(reach_summary(edges, frame, hub_traffic).collect(), expected)
+    assert_same_rows(reach_summary(edges, frame, crowd).collect(), expected)
 
 
 def test_reach_does_not_list_the_pairs_around_a_hub(spark):
@@ -227,3 +274,42 @@ def test_reach_does_not_list_the_pairs_around_a_hub(spark):
         (30_000, 30_000, 7, 1, 1),
         (30_001, 30_000, 7, 2, 30_000),
     ]
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The sizes of all intermediate tables of the graph operators."""
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    for module in (graph, reach):
+        monkeypatch.setattr(module, "materialize", counting)
+    return sizes
+
+
+def test_reach_stays_linear_when_fan_in_and_fan_out_take_two_levels(spark, stored_rows):
+    width = 60
+    edges = spark.range(width**2).selectExpr(
+        f"""stack(5, 'job' || id, 'store' || id % {width}, 'store' || id % {width}, 'centre',
+            'store' || id % {width}, 'endpoint' || id % {width}, 'centre', 'model' || id % {width},
+            'model' || id % {width}, 'report' || id) AS (source, target)"""
+    ).distinct()
+    labels = edges.selectExpr("target AS node", "target LIKE 'report%' AS marked", "'g' AS group")
+    summary = reach_summary(edges, labels.distinct()).where("origin LIKE 'job%'").drop("origin")
+    assert rows_of(summary.groupBy(*summary.columns).count()) == [
+        (width**2 + width + 3, width**2, 1, 4, width**2)
+    ]
+    assert max(stored_rows) < 4 * edges.count()
+
+
+@pytest.mark.parametrize("width", [1, 2], ids=["chain", "ladder"])
+def test_a_thousand_layers_take_few_passes(width, spark, stored_rows):
+    rungs = itertools.product(range(1000), range(width), range(width))
+    edges = [(f"{layer} {one}", f"{layer + 1} {other}") for layer, one, other in rungs]
+    found = layers(spark.createDataFrame(edges, "source string, target string")).collect()
+    assert len(found) == 1001 * width and all(int(node[:-2]) == layer for node, layer in found)
+    assert len(stored_rows) <= 2 * 12

@@ -6,13 +6,16 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
-from estatebook import api, catalog, definitions, plans, refreshes, templates
+from estatebook import Estate, api, catalog, definitions, exports, plans, refreshes, templates
 from estatebook.api import json_cells
+from estatebook.exports.items import contested_items, exported_files
 from estatebook.functions import json_edit
 from estatebook.operators import chains
 from estatebook.sources import tree
-from tests.support import executed_plan
+from estatebook.templates.reports import bind_to_paths
+from tests.support import executed_plan, fetch, item, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -24,7 +27,7 @@ def scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line]
 
 
-def test_filters_and_projections_reach_the_scan(spark, source):
+def test_filters_and_projections_reach_the_scan(spark, source, written_plans):
     (polls,) = scans(executed_plan(api.operation_outcomes(spark, source)))
     assert "EqualTo(dataset,operations)" in polls and "LessThanOrEqual(call_no,10)" in polls
     assert "headers" not in polls
@@ -32,8 +35,9 @@ def test_filters_and_projections_reach_the_scan(spark, source):
     (files,) = scans(executed_plan(templates.report_bindings(spark, source)))
     assert "StringEndsWith(file_path,.Report/definition.pbir)" in files
 
-    items = scans(executed_plan(catalog.valid_semantic_models(spark, source)))
-    assert not any("shortcuts" in scan or "item_properties" in scan for scan in items)
+    models = executed_plan(catalog.valid_semantic_models(spark, source))
+    (items,) = [scan for scan in scans(models + written_plans[0]) if "catalog_items" in scan]
+    assert "shortcuts" not in items and "item_properties" not in items
 
 
 @pytest.mark.parametrize(
@@ -53,6 +57,54 @@ def test_jobs_that_need_only_digests_shuffle_no_payload(job, spark, source, as_i
     assert not any(re.search("definition_files|file_bytes", columns) for columns in shuffled)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_an_export_shuffles_bytes_again_only_for_contested_items(spark, landing, as_if_large):
+    names = ["Alone", "Twin", "Twin", "Outer", "Outer.Report/Inner", "v1.2/A", "v1.2/B"]
+    landing.add("catalog_items", [item(str(n), "Report", name) for n, name in enumerate(names)])
+    landing.add("item_definitions", [fetch(str(n), {"file": "x"}) for n in range(len(names))])
+    estate = Estate(spark, landing.root)
+    contested = contested_items(catalog.item_paths(spark, landing.root))
+    assert rows_of(contested) == [("1",), ("2",), ("3",), ("4",)]
+    plan = executed_plan(exported_files(estate))
+    assert len([scan for scan in scans(plan) if "definition_files" in scan]) == 1
+
+
+@pytest.mark.parametrize("job", [exports.export_all_items, plans.deploy_plan])
+def test_the_choice_of_workspaces_reaches_the_scans(job, spark, source, tables, written_plans):
+    chosen = next(row["workspace_id"] for row in tables["repo_files"] if "src/" in row["file_path"])
+    result = job(spark, source, workspaces=[chosen])
+    assert rows_of(result.select("workspace_id").distinct()) == [(chosen,)]
+    tables = "catalog_items.parquet|folders.parquet|repo_files.parquet"
+    landed = [scan for scan in scans("\n".join(written_plans)) if re.search(tables, scan)]
+    assert landed and all(f"EqualTo(workspace_id,{chosen})" in scan for scan in landed)
+
+
+def test_landed_pages_and_checked_out_files_are_read_once(spark, source, tmp_path, written_plans):
+    (tmp_path / "w").mkdir()
+    (tmp_path / "w" / "file").touch()
+    api.item_listing_ingest(spark, source)
+    plans.release_build(spark, source, checkout=str(tmp_path))
+    everything = "\n".join(written_plans)
+    assert everything.count("api_responses.parquet") == 1
+    assert len(re.findall("MapInArrow.*file_bytes", everything)) == 1
+
+
+def test_reports_are_rebound_without_python(spark, source):
+    assert "Python" not in executed_plan(bind_to_paths(Estate(spark, source).repo_files))
+
+
 def test_a_scalar_is_not_joined_to_every_row(spark, source):
     plan = executed_plan(refreshes.stale_model_tables(spark, source))
     assert "Subquery" in plan

@@ -1,13 +1,13 @@
 """Deployments, releases and promotions: what they store, and that reruns are harmless."""
 
 import json
-
-import pytest
+import random
 
 from estatebook import Output, plans
-from estatebook.specification import sql_for
 from tests.support import (
-    assert_same_rows,
+    Landing,
+    batch_table,
+    bytes_below,
     fetch,
     flagged,
     folder,
@@ -16,7 +16,6 @@ from tests.support import (
     platform,
     repo_file,
     rows_of,
-    uid,
     unpacked,
     workspace,
 )
@@ -38,7 +37,7 @@ def test_a_second_deployment_creates_nothing_twice(spark, landing, output):
     first = rows_of(plans.deploy_all_items(spark, landing.root, output, start_path="apps"))
     assert rows_of(plans.deploy_all_items(spark, landing.root, output, start_path="apps")) == first
 
-    store = Output(spark, output).read("deployed_items").collect()
+    store = batch_table(spark, output, "deployed_items").collect()
     summary = {
         row.display_name: (row.outcome, row.target_folder, *unpacked(row.definition_files))
         for row in store
@@ -54,6 +53,24 @@ def test_a_second_deployment_creates_nothing_twice(spark, landing, output):
     ]
 
 
+def test_a_deployment_writes_only_the_changed_items_of_its_workspaces(spark, tmp_path, output):
+    def deploy(edited, **scope):
+        landing, files = Landing(tmp_path / str(len(edited))), []
+        for number in range(200):
+            content = random.Random(f"{number} {number in edited}").randbytes(30_000)
+            own = item_folder(f"src/{number}.Report", str(number), {"report.json": content})
+            files += [file | {"workspace_id": "ab"[number % 2]} for file in own]
+        for table in ("repo_files", "catalog_items", "item_definitions"):
+            landing.add(table, files if table == "repo_files" else [])
+        plans.deploy_all_items(spark, landing.root, output, **scope)
+        digests = rows_of(batch_table(spark, output, "deployed_items"), "display_name", "digest")
+        return set(digests), bytes_below(f"{output}/deployed_items")
+
+    (before, size), (after, new_size) = deploy([]), deploy([6, 7], workspaces=["a"])
+    assert [name for name, _ in after - before] == ["6"] and len(after) == 200
+    assert new_size - size < 2 * size / 200
+
+
 def test_missing_folders_are_matched_by_path_and_written_parents_first(spark, landing, output):
     landing.add("folders", [folder("1", "a"), folder("2", "x", "1")])
     for path in ("a/x/A.Report", "b/x/y/B.Notebook", "c/C.Report", "d/E.Environment"):
@@ -129,125 +146,3 @@ def test_synced_roles_are_stored_and_need_no_second_sync(spark, landing, output)
     ]
     quarantined = rows_of(flagged(spark, output, "role_plan"), "workspace_id", "problem")
     assert quarantined == [("broken", "malformed_file"), ("w", None)]
-
-
-DEV, PRD, SHARED = uid("dev"), uid("prd"), uid("shared store")
-
-
-def notebook_text(tries, server):
-    cell = f"max_tries = 30\ntries = {tries}\nserver = '{server}'"
-    return f"# PARAMETERS CELL ***\n{cell}\n# CELL\ntries = 3"
-
-
-def model_text(host, database):
-    return f'expression Source = Sql.Database("{host}", "{database}")'
-
-
-def dataflow_text(*stores):
-    section = 'shared Q{}_DataDestination = let\n  a = [warehouseId = "{}"]\nin\n  a;\n'
-    return "".join(section.format(number, store) for number, store in enumerate(stores))
-
-
-def copy_text(home, store):
-    ids = {"properties": {"typeProperties": {"workspaceId": home, "artifactId": store}}}
-    step = {"name": "S", "typeProperties": {"sink": {"datasetSettings": {"linkedService": ids}}}}
-    activity = {"name": "A", "typeProperties": {"activities": [step]}}
-    return json.dumps({"properties": {"activities": [activity]}}, indent=1)
-
-
-def report_text(model_id):
-    connection = f"Data Source=bi://x/Shop-DEV;initial catalog=M;semanticmodelid={model_id}"
-    return json.dumps({"datasetReference": {"byConnection": {"connectionString": connection}}})
-
-
-@pytest.fixture
-def two_stages(landing):
-    """A development stage with one item of each kind, and a production stage with two of them."""
-    stages = [{"workspace_id": DEV}, {"workspace_id": PRD}]
-    landing.add("tenant_objects", [{"object_id": "c", "kind": "release_chain", "stages": stages}])
-    landing.add("workspaces", [workspace(DEV, "Shop-DEV"), workspace(PRD, "Shop-PRD")])
-    landing.add("folders", [folder("gold", "Gold", workspace_id=DEV)])
-    landing.add("folders", [folder("deep", "Deep", "gold", workspace_id=DEV)])
-    landing.add("folders", [folder("prd gold", "Gold", workspace_id=PRD)])
-    landing.add(
-        "parameter_values", [parameter("src/any/N.Notebook", 0, "tries", "9", "numeric", PRD)]
-    )
-    for home, host in ((DEV, "dev.example"), (PRD, "prd.example")):
-        store = item(uid(host), "Warehouse", "W", item_properties={"connection_string": host})
-        landing.add("catalog_items", [store | {"workspace_id": home}])
-    landing.add("catalog_items", [item("prd notebook", "Notebook", "N", workspace_id=PRD)])
-    deployed = {"notebook-content.py": notebook_text(1, "prd") + " # to be replaced"}
-    landing.add("item_definitions", [fetch("prd notebook", deployed)])
-
-    store = uid("dev.example")
-    contents = {
-        "N.Notebook": {"notebook-content.py": notebook_text(3, "dev")},
-        "M.SemanticModel": {
-            "definition/expressions.tmdl": model_text("dev.example", store.upper())
-        },
-        "F.Dataflow": {"mashup.pq": dataflow_text(SHARED, store)},
-        "P.DataPipeline": {"pipeline-content.json": copy_text(DEV, store)},
-        "R.Report": {"definition.pbir": report_text(uid("M")), "report.json": "{}"},
-        "Outside.Report": {"definition.pbir": report_text(SHARED)},
-        "Stuck.Report": {"definition.pbir": report_text(uid("Unfetched"))},
-        "Unfetched.SemanticModel": None,
-    }
-    for folder_name, files in contents.items():
-        name, item_type = folder_name.split(".")
-        landing.add(
-            "catalog_items", [item(uid(name), item_type, name, workspace_id=DEV, folder_id="deep")]
-        )
-        landing.add("item_definitions", [fetch(uid(name), files)])
-    return landing.root
-
-
-def test_promotion_moves_items_with_the_values_and_ids_of_the_target(spark, two_stages, output):
-    first = rows_of(plans.stage_promotion(spark, two_stages, output))
-    result, out = plans.stage_promotion(spark, two_stages, output), Output(spark, output)
-    assert rows_of(result) == first
-    counts = "settings_applied", "links_moved", "values_kept"
-    assert rows_of(result, "display_name", "action", "hold_reason", *counts) == [
-        ("F", "create", None, 0, 1, 0),
-        ("M", "create", None, 0, 2, 0),
-        ("N", "update", None, 1, 0, 1),
-        ("Outside", "create", None, 0, 0, 0),
-        ("P", "create", None, 0, 2, 0),
-        ("R", "create", None, 0, 1, 0),
-        ("Stuck", "hold", "report_not_rebound", 0, 0, 0),
-        ("Unfetched", "hold", "no_definition", 0, 0, 0),
-        ("W", "keep", None, 0, 0, 0),
-    ]
-
-    stored = out.read("deployed_items").where(f"workspace_id = '{PRD}'").collect()
-    assert sorted(row.display_name for row in stored) == ["F", "M", "N", "Outside", "P", "R", "W"]
-    items = {row.display_name: row for row in stored}
-    texts = {
-        name: list(unpacked(row.definition_files or []).values()) for name, row in items.items()
-    }
-    store = uid("prd.example")
-    assert texts["N"] == [notebook_text(9, "prd")]
-    assert texts["M"] == [model_text("prd.example", store)]
-    assert texts["F"] == [dataflow_text(SHARED, store)]
-    assert texts["P"] == [copy_text(PRD, store)]
-    assert texts["Outside"] == [report_text(SHARED)]
-    assert "/Shop-PRD;" in texts["R"][0] and items["M"].item_id in texts["R"][0]
-
-    (new_folder,) = out.read("folders_to_create").collect()
-    assert (new_folder.workspace_id, new_folder.folder_path) == (PRD, "Gold/Deep")
-    assert (items["R"].folder_id, items["N"].folder_id) == (new_folder.folder_id, None)
-
-
-def test_promotion_accounts_for_every_item_and_loses_none(spark, source, tables, duck, output):
-    result = plans.stage_promotion(spark, source, output).collect()
-    expected = f"""
-        SELECT c.chain_id, c.stage_no, source_item_id, target_item_id
-        FROM ({sql_for("stage_comparison")}) c
-        WHERE source_item_id IS NOT NULL AND source_item_id IS DISTINCT FROM target_item_id
-          AND item_type <> 'Dashboard'"""
-    found = [(*row[:3], None if row.action == "create" else row.target_item_id) for row in result]
-    assert_same_rows(found, duck.sql(expected).fetchall())
-
-    created = [row.target_item_id for row in result if row.action == "create"]
-    listed = {row["item_id"] for row in tables["catalog_items"]}
-    stored = Output(spark, output).read("deployed_items").select("item_id").collect()
-    assert created and sorted(row.item_id for row in stored) == sorted([*listed, *created])

@@ -11,9 +11,11 @@ from tests.support import (
     flagged,
     folder,
     item,
+    json_lines,
     parameter,
     part,
     repo_file,
+    role,
     rows_of,
     workspace,
 )
@@ -110,6 +112,15 @@ def test_every_workspace_gets_one_document_and_stray_roles_are_listed(spark, lan
     assert rows_of(out.read("roles_of_unknown_workspaces"), "user_uuid") == [("r",)]
 
 
+def test_sixty_thousand_roles_are_one_document(spark, landing, output):
+    landing.add("workspaces", [workspace("w", "Shop")])
+    landing.add("role_assignments", [role("w", f"{n:05}", "Viewer") for n in range(60_000)])
+    assert catalog.workspace_config(spark, landing.root, output).count() == 60_000
+    (document,) = json_lines(output, "workspace_config")
+    assert [int(held["user_uuid"]) for held in document.pop("roles")] == list(range(60_000))
+    assert list(document.values()) == ["w", "Shop", "", "", ""]
+
+
 def test_unreadable_templates_and_unused_settings_are_listed(spark, landing, output):
     broken = repo_file("src/B.SemanticModel/definition/expressions.tmdl", b"\xff")
     landing.add("repo_files", [repo_file(EXPRESSIONS, "S = '#{S}#'"), broken])

@@ -10,16 +10,11 @@ from estatebook import Estate, Output, catalog, definitions, exports
 from estatebook.sources.estate import read_json_documents
 from estatebook.sources.scratch import materialize
 from estatebook.sources.tree import read_tree, write_tree
-from tests.support import fetch, folder, item, rows_of
+from tests.support import fetch, files_below, folder, item, json_lines, rows_of
 
 FILES = "workspace_id string, file_path string, file_bytes binary"
 
 
-def files_below(root):
-    found = (path for path in Path(root).rglob("*") if path.is_file())
-    return {str(path.relative_to(root)): path.read_bytes() for path in found}
-
-
 def test_a_missing_table_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="folders.parquet"):
         Estate(spark, tmp_path).read("folders")
@@ -33,6 +28,9 @@ def test_hand_edited_documents_are_read_with_a_schema(spark, tmp_path):
     assert rows_of(found) == [(1, "é"), (2, None), (3, None)]
     assert read_json_documents(spark, str(tmp_path / "missing"), schema).isEmpty()
 
+    (tmp_path / "workspaces.json5").write_text("[{workspace_id: 'w', /* kept by hand */},]")
+    assert rows_of(Estate(spark, tmp_path).workspaces, "workspace_id") == [("w",)]
+
 
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
@@ -74,9 +72,11 @@ def test_catalog_records_keep_nulls_and_are_replaced_by_a_rerun(spark, landing,
     line = "".join(file.read_text(encoding="utf-8") for file in version.glob("*.json"))
     assert "é📈" in line
     assert json.loads(line)["shortcuts"] is None
+    assert json_lines(output, "catalog_records") == [json.loads(line)]
+    assert rows_of(Output(spark, output).read("catalog_records"), "item_id") == [("a",)]
 
 
-def test_a_tree_reads_back_as_it_was_written(spark, tmp_path):
+def test_a_tree_reads_back_as_it_was_written(spark, tmp_path, caplog):
     files = [
         ("w", ".platform", b"{}"),
         ("w", "a b/_é [1]%20/.hidden", bytes(range(256))),
@@ -87,16 +87,23 @@ def test_a_tree_reads_back_as_it_was_written(spark, tmp_path):
     (tmp_path / "w" / ".git").mkdir()
     (tmp_path / "w" / ".git" / "HEAD").write_text("not part of the checkout")
     (tmp_path / "w" / "circle").symlink_to(tmp_path)
+    (tmp_path / "stray").write_text("in no workspace")
     assert rows_of(read_tree(spark, tmp_path)) == sorted(files, key=repr)
+    assert "Left out 2 links or stray files" in caplog.text and "w/circle" in caplog.text
+
+
+def test_a_single_checkout_is_not_taken_for_a_folder_of_them(spark, landing, tmp_path):
+    (tmp_path / "checkout" / "src").mkdir(parents=True)
+    with pytest.raises(ValueError, match="single checkout"):
+        definitions.pack_item_definitions(spark, landing.root, checkout=tmp_path / "checkout")
 
 
 def test_nothing_is_written_outside_the_tree(spark, tmp_path):
-    unsafe = (
-        [("..", "a"), ("w", "../../b"), ("w", "/c"), ("w", "d" * 300), ("w", "./e"), ("w", None)]
-    )
-    files = [(*file, b"x") for file in [*unsafe, ("w", "f"), ("w", "f/g")]]
+    unsafe = [("..", "a"), ("w", "../../b"), ("w", "/c"), ("w", "./e"), ("w", None)]
+    files = [(*file, b"x") for file in [*unsafe, ("w", "d" * 300), ("w", "f"), ("w", "f/g")]]
     refused = write_tree(spark.createDataFrame(files, FILES), tmp_path / "inner" / "root")
     expected = [(*file, "unsafe_path") for file in unsafe] + [("w", "f", "is_directory")]
+    expected.append(("w", "d" * 300, "File name too long"))
     assert rows_of(refused) == sorted(expected, key=repr)
     assert list(files_below(tmp_path)) == ["inner/root/w/f/g"]
 
@@ -106,12 +113,13 @@ def test_an_exported_tree_packs_into_the_definitions_it_came_from(spark, landing
     fetched = fetch("a", files)
     landing.add("folders", [folder("top", "src"), folder("sub", "Gold", "top")])
     landing.add("catalog_items", [item("a", "Report", "Sales", folder_id="sub")])
-    landing.add("item_definitions", [fetched])
 
     tree = str(tmp_path / "tree")
-    for _ in range(2):
+    for version, content in enumerate([files | {"lost later": b""}, files], start=1):
+        landing.add("item_definitions", [fetch("a", content, version)])
         exports.export_all_items(spark, landing.root, tree=tree)
-        assert files_below(tree) == {f"w/src/Gold/Sales.Report/{p}": c for p, c in files.items()}
+        expected = {f"w/src/Gold/Sales.Report/{path}": file for path, file in content.items()}
+        assert files_below(f"{tree}/v{version:06}") == expected
 
     packed = definitions.pack_item_definitions(
         spark, landing.root, checkout=tree, exclude_paths=["skip.me"], exclude_patterns=["*.log"]

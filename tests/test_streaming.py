@@ -9,9 +9,20 @@ from pathlib import Path
 import pytest
 
 from estatebook import Output, streaming
+from estatebook.sources import tables as batch_tables
+from estatebook.sources.tables import BatchTable
 from estatebook.specification import sql_for
-from estatebook.streaming.tables import BatchTable
-from tests.support import assert_same_rows, at, call, fetch, part, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    batch_table,
+    bytes_below,
+    call,
+    fetch,
+    part,
+    rows_of,
+    workspace,
+)
 
 # The table that each stream reads.
 STREAMS = {
@@ -54,20 +65,39 @@ def test_a_stream_stopped_within_a_batch_resumes_exactly(
 
 def test_upserts_survive_merging_replays_and_unfinished_writes(spark, output, monkeypatch):
     def batch(*rows):
-        return spark.createDataFrame(rows, "key string, value int")
+        return spark.createDataFrame(rows, "key string, value int").coalesce(1)
 
-    monkeypatch.setattr(streaming.tables, "BATCHES_PER_PERIOD", 2)
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_PERIOD", 2)
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 3)
     out = Output(spark, output)
     table = BatchTable(out, "t", batch().schema, ["key"])
     assert table.read().isEmpty()
     for batch_id in range(4):
         table.add(batch(("shared", batch_id), (f"own {batch_id}", 0)), batch_id)
         table.add(batch(("replayed", 0)), batch_id)
-    Path(output, "t", "00000002", "4-unfinished").mkdir(parents=True)
+    Path(output, "t", "00000002", "0-4-unfinished").mkdir(parents=True)
 
     stored = BatchTable.open(out, "t").read()
     assert rows_of(stored) == [*((f"own {n}", 0) for n in range(4)), ("shared", 3)]
     assert len({Path(file).parent for file in stored.inputFiles()}) == 2
+    assert rows_of(table.read(matching=batch(("shared", 0)).select("key"))) == [("shared", 3)]
+
+
+def test_small_changes_never_rewrite_a_large_backup(spark, landing, output, monkeypatch):
+    def back_up(items, minute):
+        dice = random.Random(minute)
+        fetches = [fetch(str(n), {"file": dice.randbytes(20_000)}, minute) for n in range(items)]
+        landing.add("item_definitions", fetches)
+
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 3)
+    back_up(300, 0)
+    streaming.stream_definition_store(spark, landing.root, output)
+    first = bytes_below(f"{output}/definition_store")
+    for minute in range(1, 6):
+        back_up(1, minute)
+    stored = streaming.stream_definition_store(spark, landing.root, output, files_per_batch=1)
+    assert rows_of(stored.groupBy("fetched_at").count()) == [(at(0), 299), (at(5), 1)]
+    assert bytes_below(f"{output}/definition_store") - first < first / 10
 
 
 def test_refused_files_are_quarantined_once(spark, landing, output):
@@ -79,14 +109,37 @@ def test_refused_files_are_quarantined_once(spark, landing, output):
     assert rows_of(refused, "file_path", "verdict") == [("../out", "unsafe_path")]
 
 
-def test_error_rates_can_close_old_hours(spark, landing, output):
-    for number, minute in enumerate([0, 600, 1, 590]):
-        landing.add("api_responses", [call("any", "r", number, "", minute)])
-        if number % 2:
-            rates = streaming.stream_api_error_rates(
-                spark, landing.root, output, forget_after="3 hours"
-            )
-    assert set(rows_of(rates, "hour_start", "calls")) == {(at(0), 1), (at(540), 1), (at(600), 1)}
+def test_a_call_counts_once_however_late_it_comes(spark, landing, output):
+    for delivery in ([(0, 0), (1, 600_000)], [(2, 1), (0, 0)]):
+        landing.add("api_responses", [call("any", "r", n, "", minute) for n, minute in delivery])
+        rates = streaming.stream_api_error_rates(spark, landing.root, output)
+    assert set(rows_of(rates, "hour_start", "calls")) == {(at(0), 2), (at(600_000), 1)}
+
+
+def test_only_early_pages_wait_and_a_request_keeps_one_row(spark, landing, output):
+    def page(request_id, number, token):
+        return call("items", request_id, number, {"value": [{}], "continuationToken": token})
+
+    landing.add("api_responses", [page("whole", 0, "t"), page("whole", 1, ""), page("gap", 1, "")])
+    landing.add("api_responses", [page("gap", 0, "t"), page("whole", 1, ""), page("whole", 2, "")])
+    entries = streaming.stream_item_listings(spark, landing.root, output, files_per_batch=1)
+    expected = [("gap", 0), ("gap", 1), ("whole", 0), ("whole", 1)]
+    assert rows_of(entries, "request_id", "list_pos") == expected
+    requests = batch_table(spark, output, "listing_requests")
+    assert rows_of(requests, "pages_read", "is_open") == [(2, False)] * 2
+    waiting = batch_table(spark, output, "listing_waiting_pages")
+    assert rows_of(waiting, "request_id", "call_no") == [("gap", 1)]
+
+
+def test_unresolved_references_go_to_a_table_of_their_own(spark, landing, output):
+    asked = {"asked_at": at(0), "kind": "workspace"}
+    texts = [dict(reference_id=n, reference_text=t) for n, t in enumerate(["Shop", "shop"])]
+    landing.add("workspaces", [workspace("w", "Shop")])
+    landing.add("name_references", [asked | text for text in texts])
+    resolved = streaming.stream_name_resolution(spark, landing.root, output)
+    assert rows_of(resolved, "reference_id", "resolved_id") == [(0, "w"), (1, None)]
+    misses = batch_table(spark, output, "unresolved_references")
+    assert rows_of(misses, "reference_text") == [("shop",)]
 
 
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, landing, output):
