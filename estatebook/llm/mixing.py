@@ -13,10 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatebook.llm.ordering import hash_slice, slice_count, total_before
+from estatebook.llm.ordering import hash_slice, total_before
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize
 
+_BITS_PER_CUT = 6
+
 
 class Level(NamedTuple):
     """A level of the tree: the column that names its nodes, and their weights among siblings.
@@ -97,10 +99,11 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
 def leaf_quotas(supply: DataFrame, mixture: Mixture) -> DataFrame:
     """Add its ``quota`` of tokens to every leaf ``(path, supply)`` that has tokens and weight."""
     supply, depths = materialize(supply), range(1, len(mixture.levels) + 1)
-    budget = mixture.share * F.sum("supply") if mixture.tokens is None else F.lit(mixture.tokens)
-    nodes = supply.agg(F.array().cast("array<string>"), budget.cast("double"))
+    budget = mixture.tokens
+    if budget is None:
+        budget = mixture.share * (supply.agg(F.sum("supply")).first()[0] or 0)
 
-    leaves = supply.where("supply > 0")
+    leaves, nodes = supply.where("supply > 0"), None
     for depth in depths:
         leaves = leaves.where(mixture.weight(depth) > 0)
     for depth in depths:
@@ -109,7 +112,10 @@ def leaf_quotas(supply: DataFrame, mixture: Mixture) -> DataFrame:
             .agg((F.sum("supply") * float(mixture.max_epochs)).alias("capacity"))
             .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": mixture.weight(depth)})
         )
-        nodes = _divide(children.join(nodes.toDF("parent", "budget"), "parent"))
+        if nodes is None:
+            nodes = _divide(children.withColumn("budget", F.lit(float(budget))))
+        else:
+            nodes = _divide(children.join(nodes.toDF("parent", "budget"), "parent"))
     quota = F.round("budget").cast("long").alias("quota")
     return leaves.join(nodes, "path").select("path", "supply", quota)
 
@@ -133,17 +139,20 @@ def _divide(children: DataFrame) -> DataFrame:
 def _stops(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     """Per leaf: its full epochs, the draw in which any further one ends, and if that is taken.
 
-    Tokens are summed per slice of the seeded order. Only the slice in which the quota falls has to
-    be sorted, so even the largest leaf never meets in one task.
+    This is a selection by radix, not a sort. Tokens are summed for a few slices of the seeded
+    order, and only the slice in which the quota falls is cut further. No task ever sees more than
+    a few rows of a leaf, however large that is.
     """
     plans = quotas.selectExpr(
         "path", "int(quota DIV supply) AS full_epochs", "quota % supply AS wanted"
     )
     drawn = lookup(sizes, plans, "path", "inner").withColumn("draw", _draw(seed))
-    drawn = drawn.withColumn("slice", hash_slice("draw", slice_count(sizes)))
-    last_slices = _where_quota_falls(drawn, "slice").drop("tokens")
-    nearby = lookup(drawn.drop("wanted"), materialize(last_slices), ["path", "slice"], "inner")
-    last_draws = _where_quota_falls(nearby, "draw").selectExpr(
+    largest = sizes.groupBy("path").count().agg(F.max("count")).first()[0] or 0
+    for bits in range(_BITS_PER_CUT, largest.bit_length(), _BITS_PER_CUT):
+        drawn = drawn.withColumn("slice", hash_slice("draw", 1 << bits))
+        last_slices = materialize(_where_quota_falls(drawn, "slice").drop("tokens"))
+        drawn = materialize(lookup(drawn.drop("wanted"), last_slices, ["path", "slice"], "inner"))
+    last_draws = _where_quota_falls(drawn, "draw").selectExpr(
         "path", "draw AS last_draw", "2 * wanted > tokens AS takes_last"
     )
     return plans.drop("wanted").join(last_draws, "path", "left")
