@@ -12,6 +12,7 @@ documents. Its ``tag``, the first of these, keeps bundles apart whose hashes hap
 Hot shingles are spread over the tasks by document, and each is a bundle of its own.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatebook.llm.columns import shuffle_partitions
 from estatebook.llm.jaccard import parcels
 from estatebook.llm.jaccard.bounds import Threshold
 from estatebook.llm.jaccard.shingles import hot_shingles, shingle_sets
@@ -49,19 +51,22 @@ def ordered_sets(
     set. ``typicality`` is higher the more frequent a document's shingles are on average.
     """
     total, lowest, highest = described.selectExpr("sum(size)", "min(doc_id)", "max(doc_id)").first()
+    tasks, needed = shuffle_partitions(texts), max(_MIN_GROUPS, (total or 0) / _SHINGLES_PER_GROUP)
     count = _Count(
         width,
         threshold,
-        groups=max(_MIN_GROUPS, (total or 0) // _SHINGLES_PER_GROUP),
+        groups=tasks * math.ceil(needed / tasks),
         lowest_id=lowest or 0,
         id_bytes=(((highest or 0) - (lowest or 0)).bit_length() + 7) // 8,
         hot=hot_shingles(described),
     )
     postings = texts.dropna(subset="doc_id").mapInArrow(count.send, parcels.SCHEMA)
-    bundles = postings.groupBy("group").applyInArrow(
+    # Groups are equally large, so dealing them out in turn gives every task the same work.
+    bundles = postings.repartitionById(tasks, "group").groupBy("group").applyInArrow(
         lambda key, rows: count.bundle(key[0].as_py(), rows), parcels.SCHEMA
     )
-    sizes = wanted.select(count.group_of_document(F.col("doc_id")).alias("home"), "doc_id", "size")
+    home = count.group_of_document(F.col("doc_id")).cast("int")
+    sizes = wanted.select(home.alias("home"), "doc_id", "size")
     together = bundles.groupBy("group").cogroup(sizes.groupBy("home"))
     return together.applyInArrow(lambda rows, sizes: count.assemble(rows, sizes), _ORDERED_SETS)
 

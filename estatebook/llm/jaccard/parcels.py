@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from estatebook.llm.words import offsets, run_starts
 
-SCHEMA = "group long, records binary"
+SCHEMA = "group int, records binary"
 
 
 def pack(groups: np.ndarray, fields: Sequence[np.ndarray], widths: Sequence[int]) -> pa.RecordBatch:
@@ -21,7 +21,7 @@ def pack(groups: np.ndarray, fields: Sequence[np.ndarray], widths: Sequence[int]
     records = np.empty((len(order), sum(widths)), np.uint8)
     for field, (start, end) in zip(fields, pairwise(offsets(widths))):
         records[:, start:end] = field[order].view(np.uint8).reshape(-1, 8)[:, : end - start]
-    groups = groups[order].astype(np.int64)
+    groups = groups[order].astype(np.int32)
     starts = run_starts(groups)
     borders = np.append(starts, len(order)) * sum(widths)
     buffers = [None, pa.py_buffer(borders), pa.py_buffer(records.ravel())]
