@@ -29,7 +29,7 @@ from estatebook.llm.jaccard.shingles import hot_shingles, shingle_sets
 from estatebook.llm.words import mix, offsets, pieces, run_starts
 
 _SHINGLES_PER_GROUP = 1 << 18
-_SHINGLES_PER_SENDING = 1 << 21
+_SHINGLES_PER_SENDING = 1 << 20
 # A shingle is known by its group and six more bytes, which with so many groups makes 56 bits.
 _MIN_GROUPS = 256
 _KEY_BYTES = 6
