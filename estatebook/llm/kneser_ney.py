@@ -66,18 +66,22 @@ class ClassModels(NamedTuple):
     stems: Table
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean log-probability of its words in each class, and their number."""
+        """Per text: the mean log-probability of its words in each class, and their number.
+
+        As in training, a passage counts once, however often the text repeats it.
+        """
         return np.concatenate([self._score(texts[piece]) for piece in pieces(texts)])
 
     def _score(self, texts: pa.Array) -> np.ndarray:
         words = _words(texts)
-        history, word, stem = _keys(words)
+        is_new = _first_in_text(words.ngrams(3), words.owners())
+        history, word, stem, owners = (keys[is_new] for keys in (*_keys(words), words.owners()))
         chances = self.words.at(word) + self.stems.at(stem)
         chances *= self.backoffs.at(history)
         chances += self.pairs.at(_pair_key(history, word))
-        owners = words.owners()
+        counts = np.bincount(owners, minlength=len(texts))
         sums = [np.bincount(owners, logs, len(texts)) for logs in np.log(chances).T]
-        return np.column_stack([*(sums / np.maximum(words.counts, 1)), words.counts])
+        return np.column_stack([*(sums / np.maximum(counts, 1)), counts])
 
 
 def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
@@ -200,8 +204,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = words.ngrams(3).astype(np.int32)
         has_two_more = words.places + 2 < words.counts[owners]
         columns = {
-            "new_word": ~pd.Index(words.hashes + mix(owners)).duplicated(),
-            "new_pair": ~pd.Index(words.ngrams(2) + mix(owners)).duplicated(),
+            "new_word": _first_in_text(words.hashes, owners),
+            "new_pair": _first_in_text(words.ngrams(2), owners),
             "before": before,
             "after": np.where(has_two_more, np.roll(before, -2), before),
             "history": history,
@@ -216,6 +220,10 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERICS)
 
 
+def _first_in_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return ~pd.Index(hashes + mix(owners)).duplicated()
+
+
 def _keys(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The history, the word and the stem at every place."""
     word = words.hashes.astype(np.int32)

@@ -12,9 +12,9 @@ from estatebook.llm.columns import whole_text, with_fields
 from estatebook.llm.kneser_ney import ClassModels, Table, fit_class_models
 from estatebook.sources.scratch import materialize
 
-_LIKELIHOODS = "toxic_log_likelihood double, ordinary_log_likelihood double, n_words long"
-# Every text is taken to have twenty neutral words more, so that one odd word decides no short one.
-_MARGIN = "(toxic_log_likelihood - ordinary_log_likelihood) * n_words / (n_words + 20)"
+_LIKELIHOODS = "toxic_log_likelihood double, ordinary_log_likelihood double, n_scored long"
+# Every text is taken to have 100 neutral words more, so that one odd word decides no short one.
+_MARGIN = "(toxic_log_likelihood - ordinary_log_likelihood) * n_scored / (n_scored + 100)"
 # The log-odds against toxicity that a typical ordinary text is given.
 _ORDINARY_LOG_ODDS = 4.0
 # The threshold lies at least this part of the way from a typical ordinary text to a toxic one.
@@ -71,7 +71,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``n_words``, both log-likelihoods per word, and a ``score``: toxic from 0.5 to 1.
+    """Add both log-likelihoods per word of the ``n_scored``, and a ``score``: toxic from 0.5 on.
 
     Only the text is read, all of it, and nothing is shuffled, so equal texts get equal scores. A
     text that is null or has no words scores 0. No rows give no rows.
@@ -88,8 +88,8 @@ def _with_likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
 
     @F.arrow_udf(fields)
     def log_likelihoods(texts: pa.Array) -> pa.Array:
-        *means, n_words = ClassModels(*map(Table._make, tables.value)).log_likelihoods(texts).T
-        return pa.StructArray.from_arrays([*means, n_words.astype(np.int64)], fields.names)
+        *means, n_scored = ClassModels(*map(Table._make, tables.value)).log_likelihoods(texts).T
+        return pa.StructArray.from_arrays([*means, n_scored.astype(np.int64)], fields.names)
 
     return with_fields(docs, log_likelihoods(whole_text()))
 

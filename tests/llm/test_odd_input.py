@@ -41,7 +41,7 @@ def tokens(docs, folder):
 # The operators that keep all rows and columns, and the columns that they add or replace.
 ADDING = {
     "licenses": (lambda docs, _: scan_licenses(docs), "n_words notices"),
-    "toxicity": (toxicity, "toxic_log_likelihood ordinary_log_likelihood n_words score"),
+    "toxicity": (toxicity, "toxic_log_likelihood ordinary_log_likelihood n_scored score"),
     "fingerprints": (
         lambda docs, _: docs.withColumn("tree", fingerprints.merkle_tree("text")),
         "tree",
