@@ -35,8 +35,8 @@ def piece_finder(needles: DataFrame) -> Callable[[Column], Column]:
     if not lengths:
         return lambda text: F.array().cast(PLACES)
 
-    ending, longest = "".join(map(_any_of, endings[: min(lengths)])), max(lengths)
-    shape = f"{ending}{_any_of(alphabet)}{{0,{longest}}}"
+    ending, longest = [_any_of(last) for last in endings[: min(lengths)]], max(lengths)
+    shape = f"{''.join(ending)}{_any_of(alphabet)}{{0,{longest}}}"
     pattern = rf"(?s)\G(.*?(?=({shape})).)"
 
     def place(match: Column, number: Column) -> Column:
@@ -49,7 +49,11 @@ def piece_finder(needles: DataFrame) -> Callable[[Column], Column]:
     def places(backwards: Column) -> Column:
         return F.transform(captures(backwards, pattern, "passed", "ahead"), place)
 
-    return lambda text: let(F.reverse(text), places)
+    def find(text: Column) -> Column:
+        # Most texts have no such ending anywhere, which one plain search shows.
+        return let(F.when(text.rlike("".join(ending[::-1])), F.reverse(text)).otherwise(""), places)
+
+    return find
 
 
 def count_pieces(rows: DataFrame, key: Sequence[str], places: Column) -> DataFrame:

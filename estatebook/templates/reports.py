@@ -96,10 +96,13 @@ def bind_to_paths(files: DataFrame) -> DataFrame:
         .otherwise("rebound")
     )
     by_path = F.expr("to_variant_object(struct(struct(relative_path AS path) AS byPath))")
-    rebound = F.transform_values(
-        json.members(F.col("document")),
-        lambda key, value: F.when(key == "datasetReference", by_path).otherwise(value),
-    )
+    # A variant has its keys sorted, so their order is taken from the text.
+    keys, members = F.array_distinct(F.json_object_keys("text")), json.members(F.col("document"))
+
+    def value(key: Column) -> Column:
+        return F.when(key == "datasetReference", by_path).otherwise(members[key])
+
+    rebound = F.map_from_arrays(keys, F.transform(keys, value))
     new_text = F.when(F.isnotnull("relative_path"), json.dump(rebound, pretty=True))
     return (
         lookup(reports, models, ["workspace_id", "model_folder"])
