@@ -1,4 +1,4 @@
-"""The files of a promoted item: surveyed without their bytes, drafted, and at last rewritten."""
+"""The files of a promoted item: examined without their bytes, drafted, and at last rewritten."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from estatebook.templates.settings import FAMILIES, TEMPLATED_TYPES
 _MARKS = "".join(map(chr, range(0xFDD0, 0xFDDC)))
 
 
-def survey(placed: DataFrame, definitions: DataFrame, references: StageReferences) -> DataFrame:
+def examine(placed: DataFrame, definitions: DataFrame, references: StageReferences) -> DataFrame:
     """Add what a promotion must know of each item's files, which is far less than their bytes.
 
     That is the ``text`` of the main file and its ``values``, the ``scans`` of all other files, and
@@ -60,12 +60,12 @@ def survey(placed: DataFrame, definitions: DataFrame, references: StageReference
     )
 
 
-def connect_reports(surveyed: DataFrame, workspaces: DataFrame, service_root: str) -> DataFrame:
+def connect_reports(examined: DataFrame, workspaces: DataFrame, service_root: str) -> DataFrame:
     """Connect each report that is bound by path to that model of its own workspace.
 
     The connection is then translated like any other. Without such a model the report cannot move.
     """
-    models = surveyed.where("item_type = 'SemanticModel'").selectExpr(
+    models = examined.where("item_type = 'SemanticModel'").selectExpr(
         "workspace_id", "display_name AS model_name", "item_id AS model_id"
     )
     model_name = let(
@@ -75,7 +75,7 @@ def connect_reports(surveyed: DataFrame, workspaces: DataFrame, service_root: st
     connection = reports.connection_to(service_root, "workspace_name", "model_name", "model_id")
     unbound = F.when(F.isnotnull("model_name") & connection.isNull(), "report_not_rebound")
     models = lookup(models, workspace_names(workspaces), "workspace_id")
-    named = surveyed.withColumn("model_name", model_name)
+    named = examined.withColumn("model_name", model_name)
     return lookup(named, models, ["workspace_id", "model_name"]).withColumns(
         {
             "text": F.coalesce(reports.connected_binding(connection), "text"),
@@ -85,7 +85,7 @@ def connect_reports(surveyed: DataFrame, workspaces: DataFrame, service_root: st
 
 
 def with_new_values(new_values: Column) -> Column:
-    """The ``text`` of a surveyed item, given a map from names to the new values that they get."""
+    """The ``text`` of an examined item, given a map from names to the new values that they get."""
 
     def changed(entry: Column) -> Column:
         return entry.withField("new_value", F.try_element_at(new_values, entry["name"]))

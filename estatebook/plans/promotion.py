@@ -63,12 +63,12 @@ def promotion_pairs(chains: DataFrame, stage: str | None = None) -> DataFrame:
     return lookup(pairs, feeders, TARGET).withColumn("feeds_target", feeds_target).drop("feeder")
 
 
-def wanted_moves(pairs: DataFrame, surveyed: DataFrame, items: Sequence[str] | None) -> DataFrame:
+def wanted_moves(pairs: DataFrame, examined: DataFrame, items: Sequence[str] | None) -> DataFrame:
     """The `stage_moves` of deployable items, with a ``hold_reason`` if one plainly cannot move.
 
     ``item_id`` is the id of the counterpart, or the one with which that would be created.
     """
-    wanted = surveyed.where(F.col("item_type").isin(*item_types.DEPLOYABLE))
+    wanted = examined.where(F.col("item_type").isin(*item_types.DEPLOYABLE))
     if items is not None:
         wanted = wanted.where(F.concat_ws(".", "display_name", "item_type").isin(list(items)))
     moves = stage_moves(pairs, wanted, "item_path", "directory", "description", "obstacle")
@@ -80,7 +80,7 @@ def wanted_moves(pairs: DataFrame, surveyed: DataFrame, items: Sequence[str] | N
     )
 
 
-def drafts(moving: DataFrame, decided: DataFrame, surveyed: DataFrame) -> DataFrame:
+def drafts(moving: DataFrame, decided: DataFrame, examined: DataFrame) -> DataFrame:
     """Each moving item's main ``text`` with the values that were decided on, and its ``scans``."""
     entries = F.collect_list(F.struct("parameter_name", "target_value"))
     changes = (
@@ -92,7 +92,7 @@ def drafts(moving: DataFrame, decided: DataFrame, surveyed: DataFrame) -> DataFr
             F.count_if(F.col("origin") == "deployed").alias("values_kept"),
         )
     )
-    contents = surveyed.selectExpr("item_id AS source_item_id", "text", "values", "scans")
+    contents = examined.selectExpr("item_id AS source_item_id", "text", "values", "scans")
     return (
         lookup(moving.join(changes, MOVE, "left"), contents, "source_item_id")
         .withColumn("text", promoted_files.with_new_values(F.col("new_values")))
@@ -191,12 +191,12 @@ def stage_promotion(
         definitions = lookup(definitions, references.items, "item_id", "left_semi")
 
     placed = place_items(first_of_each_name(references.items), tree).drop("shortcuts")
-    surveyed = materialize(promoted_files.survey(placed, definitions, references))
-    bound = promoted_files.connect_reports(surveyed, estate.workspaces, service_root)
+    examined = materialize(promoted_files.examine(placed, definitions, references))
+    bound = promoted_files.connect_reports(examined, estate.workspaces, service_root)
     moves = materialize(wanted_moves(promotion_pairs(chains, stage), bound, items))
     moving = moves.where("hold_reason IS NULL")
 
-    values = surveyed.select("item_id", F.inline("values"))
+    values = examined.select("item_id", F.inline("values"))
     decided = decide_values(moving, values, estate.parameter_values, references)
     drafted = materialize(drafts(moving, decided, bound))
 
