@@ -5,12 +5,13 @@ open ends, which doubles its radius. What that would cost is known beforehand: t
 at a node times the size of that node's walk. Where both are large, the node is a *hub*, such as a
 store that a million jobs feed, however indirectly, and a million reports read. Walkers stop there.
 
-Nodes that stopped at the same hubs at the same distances have the same *profile*, and what lies
-behind those hubs is listed and summed up once per profile. Each node then corrects its profile's
-totals for the few nodes that it visited itself.
+A node's *approach* is its distance to the nearest hub at which it stopped. Nodes that stopped at
+the same hubs, equally far beyond their approach, have the same *profile*, and what lies behind
+those hubs is listed and summed up once per profile. Each node then corrects its profile's totals
+for the few nodes that it visited itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatebook.operators.graph import number_nodes
@@ -92,10 +93,12 @@ def _split_at_hubs(
     of_hubs = lookup(visits, stops.selectExpr("node AS origin").distinct(), "origin", "left_semi")
     behind_hubs = _walk(of_hubs.replace(_STOPPED, _OPEN, "state"), crowd=None)
 
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "node", "hops")) for seed in range(3)))
-    profiles = stops.groupBy("origin").agg(digest.cast("string").alias("profile"))
-    entrances = lookup(stops, profiles, "origin").selectExpr(
-        "profile", "node AS origin", "hops AS lead"
+    approaches = stops.groupBy("origin").agg(F.min("hops").alias("approach"))
+    stops = lookup(stops, approaches, "origin").withColumn("lead", F.expr("hops - approach"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "node", "lead")) for seed in range(3)))
+    profiles = stops.groupBy("origin", "approach").agg(digest.cast("string").alias("profile"))
+    entrances = lookup(stops.drop("approach"), profiles, "origin").selectExpr(
+        "profile", "node AS origin", "lead"
     )
     shared = (
         lookup(behind_hubs, entrances.distinct(), "origin", "inner")
@@ -143,16 +146,26 @@ def _counts(own: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _farthest(own: DataFrame, shared: DataFrame) -> DataFrame:
-    """The farthest visited node, or the farthest ring of the profile not wholly visited."""
-    rings = shared.groupBy("profile", "shared_hops").agg(F.count("*").alias("ring_nodes"))
-    visited = own.groupBy("origin", "profile", "shared_hops").agg(
-        F.count("*").alias("visited_nodes"), F.max(F.least("hops", "shared_hops")).alias("hops")
+    """The farthest visited node, or the farthest ring of the profile not wholly visited.
+
+    That ring is the outermost, or the next inside a wholly visited one. So a node looks at no more
+    rings than it has visits, however deep the graph is behind its hubs.
+    """
+    ring, distance = ["profile", "shared_hops"], F.col("approach") + F.col("shared_hops")
+    next_inside = F.lag("shared_hops").over(Window.partitionBy("profile").orderBy("shared_hops"))
+    rings = shared.groupBy(*ring).agg(F.count("*").alias("ring_nodes"))
+    visited = own.groupBy("origin", "approach", *ring).agg(
+        F.count("*").alias("visited_nodes"), F.max(F.least("hops", distance)).alias("hops")
     )
-    origins = own.where("hops = 0").select("origin", "profile")
+    covered = lookup(visited, rings.withColumn("inner_hops", next_inside), ring, "inner")
+    covered = covered.where("visited_nodes = ring_nodes")
+
+    depths = rings.groupBy("profile").agg(F.max("shared_hops").alias("shared_hops"))
+    outermost = lookup(own.where("hops = 0").drop("shared_hops"), depths, "profile", "inner")
     unvisited = (
-        lookup(origins, rings, "profile", "inner")
-        .join(visited, ["origin", "profile", "shared_hops"], "left")
-        .where(F.col("ring_nodes") > F.zeroifnull("visited_nodes"))
+        outermost.select("origin", distance)
+        .union(covered.selectExpr("origin", "approach + inner_hops"))
+        .subtract(covered.select("origin", distance))
     )
-    distances = visited.select("origin", "hops").union(unvisited.select("origin", "shared_hops"))
+    distances = visited.select("origin", "hops").union(unvisited)
     return distances.groupBy("origin").agg(F.max("hops").alias("max_hops"))

@@ -306,6 +306,31 @@ def test_reach_stays_linear_when_fan_in_and_fan_out_take_two_levels(spark, store
     assert max(stored_rows) < 4 * edges.count()
 
 
+def test_what_lies_behind_a_hub_is_listed_once_for_feeders_at_any_distance(spark, stored_rows):
+    lines, length, reports = 20, 12, 3000
+    edges = [("hub", f"report {number}") for number in range(reports)]
+    for line in range(lines):
+        edges += itertools.pairwise([*(f"step {line} {step}" for step in range(length)), "hub"])
+    frame = spark.createDataFrame(edges, "source string, target string")
+    labels = frame.selectExpr("target AS node", "false AS marked", "'g' AS group").distinct()
+    summary = reach_summary(frame, labels).where("origin LIKE 'step%'")
+    expected = [(reports + hops, hops + 1) for hops in range(1, length + 1)] * lines
+    assert_same_rows(summary.select("nodes", "max_hops").collect(), expected)
+    assert max(stored_rows) < 2 * len(edges)
+
+
+def test_short_cuts_around_a_hub_bring_its_farthest_nodes_nearer(spark):
+    edges = list(itertools.pairwise(["far", "plain", "hub", "a", "b", "c", "d"]))
+    edges += [("one", "hub"), ("one", "d"), ("two", "hub"), ("two", "c"), ("two", "d")]
+    edges += [("hub", f"leaf {number}") for number in range(3)]
+    frame = spark.createDataFrame(edges, "source string, target string")
+    labels = spark.createDataFrame([], "node string, marked boolean, group string")
+    expected = {source: max(distances(edges, source).values()) for source, _ in edges}
+    found = reach_summary(frame, labels, crowd=2).select("origin", "max_hops")
+    assert [expected[origin] for origin in ("far", "plain", "one", "two")] == [6, 5, 4, 3]
+    assert_same_rows(found.collect(), expected.items())
+
+
 @pytest.mark.parametrize("width", [1, 2], ids=["chain", "ladder"])
 def test_a_thousand_layers_take_few_passes(width, spark, stored_rows):
     rungs = itertools.product(range(1000), range(width), range(width))
