@@ -53,6 +53,22 @@ class JaccardJoin:
         postings = candidates.prefix_postings(self._sets, self._threshold)
         return self._verify(candidates.all_candidates(postings, self._threshold)).where(_LINKED)
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id`` and ``n_links``, the number of other documents it is linked with.
+
+        This costs as much as `links`. Documents with the same set are counted, never paired.
+        """
+        copies = self.members().groupBy("representative").agg(F.count("*").alias("documents"))
+        ends = self.links().selectExpr("stack(2, doc_id, other_id, other_id, doc_id)")
+        near = lookup(ends.toDF("own", "representative"), copies, "representative")
+        partners = near.selectExpr("own AS representative", "documents").union(
+            copies.selectExpr("representative", "documents - 1")
+        )
+        totals = partners.groupBy("representative").agg(F.sum("documents").alias("n_links"))
+        counted = lookup(self.members(), totals, "representative")
+        rows = lookup(self._described.select("doc_id"), counted, "doc_id")
+        return rows.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
     def groups(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in reach."""
         groups = lookup(self._described, self.duplicates(), "doc_id")

@@ -57,6 +57,17 @@ def test_groups_and_links_equal_those_of_all_pairs(seed, percent, width, spark):
     assert_same_rows(join.links().collect(), links)
 
 
+def test_link_counts_equal_those_of_all_pairs_with_copies_included(spark):
+    texts = families(4)
+    sets = {doc_id: shingle_set(text, 5) for doc_id, text in texts.items()}
+    expected = [
+        (doc_id, sum(100 * len(a & b) >= 80 * len(a | b) for b in sets.values()) - 1 if a else 0)
+        for doc_id, a in sets.items()
+    ]
+    assert len({n_links for _, n_links in expected}) > 5
+    assert_same_rows(JaccardJoin(documents(spark, texts)).link_counts().collect(), expected)
+
+
 def test_spreading_frequent_shingles_over_tasks_changes_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_SAMPLING", 2)
     monkeypatch.setattr(shingles, "_HOT_SAMPLES", 3)
@@ -110,6 +121,9 @@ def test_rows_without_an_id_or_with_an_ambiguous_one_are_linked_with_nothing(spa
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     kept = [(1, same), (None, same), (3, same), (3, other), (4, ""), (5, "")]
     assert_same_rows(drop_near_copies(docs).collect(), kept)
+    counts = [(doc_id, int(doc_id in (1, 2))) for doc_id, _ in rows]
+    assert_same_rows(JaccardJoin(docs).link_counts().collect(), counts)
+    assert JaccardJoin(docs.limit(0)).link_counts().isEmpty()
 
 
 def test_a_similarity_outside_its_range_is_refused(spark):
