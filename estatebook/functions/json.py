@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from estatebook.functions.evaluation import let
 
 _END_MARK = "end of document"
-_LONGEST_STRING = 20_000_000
-_TOO_LARGE = "JSON too large for Spark: over 128 MB, or a string of over 20 million characters"
+_LONGEST_NUMBER = 1000
+_TOO_LARGE = (
+    "JSON too large for Spark: over 128 MB, or with a string of over 20 million characters, "
+    "a key of over 50,000 or a number of over 1,000"
+)
 
+_VALID_STRING = r'"(?>[^"\\\x00-\x1F]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _DOUBLE_QUOTED = r'"(?>[^"\\]+|\\.)*+"'
 _SINGLE_QUOTED = r"'(?>[^'\\]+|\\.)*+'"
 _QUOTED = f"{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}"
@@ -29,8 +33,7 @@ def parse(text: Column) -> Column:
     malformed would lose its content without anyone noticing.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    # Counting elements only skips over them, so it works at any size.
-    too_large = (F.octet_length(text) > _LONGEST_STRING) & (F.json_array_length(framed) == 2)
+    too_large = (F.octet_length(text) > _LONGEST_NUMBER) & let(_outline(text), _is_well_formed)
 
     def unframed(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
@@ -109,6 +112,24 @@ def standardize(text: Column) -> Column:
     return F.array_join(F.transform(tokens, _standard_token), "")
 
 
+def _outline(text: Column) -> Column:
+    """The text with empty strings and short numbers, which is well-formed just if the text is."""
+    blanked = F.regexp_replace(text, rf'\G([^"]*+){_VALID_STRING}', '$1""')
+    return F.regexp_replace(blanked, r"(\d{4})\d++", "$1")
+
+
+def _is_well_formed(outline: Column) -> Column:
+    """Counting elements only skips over them, so it works at any size.
+
+    It is lenient about strings, and stops at the first bracket that closes the array. So no string
+    may be left, and one more element at the end must be counted too.
+    """
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), outline, F.lit(end))) for end in ("]", ",0]")
+    )
+    return outline.rlike(r"""\A(?>[^"']+|"")*+\z""") & (alone == 1) & (followed == 2)
+
+
 def _standard_token(token: Column) -> Column:
     inside = F.regexp_replace(token, r"""\A'|'\z|\\(['"])|(\\.)""", "$1$2")
     requoted = F.format_string('"%s"', F.replace(inside, F.lit('"'), F.lit(r"\"")))

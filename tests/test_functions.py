@@ -111,6 +111,24 @@ def test_only_whole_well_formed_documents_are_parsed(check):
     check(lambda value: json.string_at(json.parse_object(value), "$.a"), cases)
 
 
+@pytest.mark.parametrize(
+    "member",
+    [f'"n":{"9" * 1200}', f'"n":-{"1" * 600}.{"2" * 600}e3', f'"{"k" * 60_000}":1'],
+    ids=["integer", "fraction", "key"],
+)
+def test_huge_numbers_and_keys_are_not_taken_for_malformed(member, evaluate):
+    def read(value):
+        return json.string_at(json.parse(value), "$.a")
+
+    whole = rf'{{"a":"b\"é\n",{member}}}'
+    faults = [(r"\n", r"\q"), (r"\n", "\t"), (",", ""), ("}", ",}"), ("}", "}]"), ("}", "} x")]
+    faults += [('"a":', f'"z":{value},"a":') for value in ("000001", "NaN", "'z'", "+1", "1.")]
+    broken = [whole[:-1], whole + ",0]", *(whole.replace(*fault) for fault in faults)]
+    assert evaluate(read, broken) == [None] * len(broken)
+    with pytest.raises(Exception, match="too large for Spark"):
+        evaluate(read, [whole])
+
+
 def test_values_of_another_type_are_null(check):
     others = dict.fromkeys(["null", "true", "[1]", "{}", "1.5"])
     check(lambda v: json.string_at(json.parse(v), "$"), others | {'"5"': "5", "5": None})
