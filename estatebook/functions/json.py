@@ -11,9 +11,10 @@ from estatebook.functions.evaluation import let
 
 _END_MARK = "end of document"
 _LONGEST_NUMBER = 1000
+_DEEPEST_NESTING = 999
 _TOO_LARGE = (
     "JSON too large for Spark: over 128 MB, or with a string of over 20 million characters, "
-    "a key of over 50,000 or a number of over 1,000"
+    "a key of over 50,000, a number of over 1,000, or 1,000 levels of nesting"
 )
 
 _VALID_STRING = r'"(?>[^"\\\x00-\x1F]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
@@ -30,10 +31,12 @@ def parse(text: Column) -> Column:
     parsed as the first element of an array, and the second must turn out to be the end mark.
 
     A well-formed document that is too large for a variant stops the job. To pass it off as
-    malformed would lose its content without anyone noticing.
+    malformed would lose its content without anyone noticing. One that is nested too deeply cannot
+    be checked, so it stops the job whenever it closes as many brackets as it opens.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    too_large = (F.octet_length(text) > _LONGEST_NUMBER) & let(_outline(text), _is_well_formed)
+    is_sound = let(_outline(text), lambda outline: _is_well_formed(outline) | _is_deep(outline))
+    too_large = (F.octet_length(text) > _LONGEST_NUMBER) & is_sound
 
     def unframed(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
@@ -130,6 +133,19 @@ def _is_well_formed(outline: Column) -> Column:
     return outline.rlike(r"""\A(?>[^"']+|"")*+\z""") & (alone == 1) & (followed == 2)
 
 
+def _is_deep(outline: Column) -> Column:
+    """Whether the brackets are balanced, and nested beyond what the parser reads."""
+
+    def step(depths: Column, bracket: Column) -> Column:
+        now = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(now, F.greatest(now, depths[1]))
+
+    brackets = F.regexp_extract_all(outline, F.lit(r"[\[\]{}]"), 0)
+    return F.aggregate(
+        brackets, F.lit([0, 0]), step, lambda last: (last[0] == 0) & (last[1] > _DEEPEST_NESTING)
+    )
+
+
 def _standard_token(token: Column) -> Column:
     inside = F.regexp_replace(token, r"""\A'|'\z|\\(['"])|(\\.)""", "$1$2")
     requoted = F.format_string('"%s"', F.replace(inside, F.lit('"'), F.lit(r"\"")))

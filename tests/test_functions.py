@@ -129,6 +129,21 @@ def test_huge_numbers_and_keys_are_not_taken_for_malformed(member, evaluate):
         evaluate(read, [whole])
 
 
+def test_deep_nesting_is_not_taken_for_malformed(evaluate):
+    def read(value):
+        return json.string_at(json.parse(value), "$.a")
+
+    def nested(levels):
+        return '{"a":"b","n":' + "[" * (levels - 1) + "]" * (levels - 1) + "}"
+
+    brackets_in_a_string = '{"a":"' + "[" * 2000 + "]" * 2000 + '",}'
+    texts = [nested(999), nested(3000)[:-1], brackets_in_a_string]
+    assert evaluate(read, texts) == ["b", None, None]
+    for levels in (1000, 3000):
+        with pytest.raises(Exception, match="levels of nesting"):
+            evaluate(read, [nested(levels)])
+
+
 def test_values_of_another_type_are_null(check):
     others = dict.fromkeys(["null", "true", "[1]", "{}", "1.5"])
     check(lambda v: json.string_at(json.parse(v), "$"), others | {'"5"': "5", "5": None})
