@@ -9,29 +9,39 @@ A node's *approach* is its distance to the nearest hub at which it stopped. Node
 the same hubs, equally far beyond their approach, have the same *profile*, and what lies behind
 those hubs is listed and summed up once per profile. Each node then corrects its profile's totals
 for the few nodes that it visited itself.
+
+In a deep graph, the nodes of a long path would each list all the others. There the walks leap over
+`runs`, and the totals of a run's nodes are derived from those of its tail.
 """
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatebook.operators.graph import number_nodes
 from estatebook.operators.joins import lookup
+from estatebook.operators.runs import extend_along_runs, find_runs
 from estatebook.sources.scratch import any_row, materialize
 
 # A node is a hub if more walkers than this wait at it, and its own walk has more visits than this.
 CROWD = 16
+# A graph is deep if some walk has not ended after this many steps.
+DEPTH = 32
 
 # The state of a visit: the walk also has the node's successors, stops at it, or has yet to go on.
 _PASSED, _STOPPED, _OPEN = range(3)
 _VISIT = ("origin", "node", "hops", "state")
 
 
-def reach_summary(edges: DataFrame, labels: DataFrame, crowd: int = CROWD) -> DataFrame:
+def reach_summary(
+    edges: DataFrame, labels: DataFrame, crowd: int = CROWD, depth: int = DEPTH
+) -> DataFrame:
     """Sum up, for every ``source`` of the ``(source, target)`` edges, the other nodes it leads to.
 
     ``labels`` has at most one row ``(node, marked, group)`` per node. The result has the columns
     ``origin``, ``nodes``, ``marked_nodes``, ``groups`` (distinct and not null) and ``max_hops``
-    (the largest of the shortest distances). ``crowd`` affects only the cost.
+    (the largest of the shortest distances). ``crowd`` and ``depth`` affect only the cost.
     """
     nodes, edges = number_nodes(edges)
     labels = nodes.join(labels.withColumnRenamed("node", "name"), "name").select(*labels.columns)
@@ -39,26 +49,38 @@ def reach_summary(edges: DataFrame, labels: DataFrame, crowd: int = CROWD) -> Da
         "source", "target", "1", f"IF(outward > 0, {_OPEN}, {_PASSED})"
     )
     starts = nodes.where("outward > 0").selectExpr("node", "node AS itself", "0", str(_PASSED))
-    visits = _walk(steps.union(starts).toDF(*_VISIT), crowd)
+    first_steps, runs = steps.union(starts).toDF(*_VISIT), None
+    if (visits := _walk(first_steps, crowd, depth)) is None:
+        runs = find_runs(nodes, edges)
+        visits = _walk(_leaping(first_steps, runs), crowd)
 
     stops = visits.where(F.col("state") == _STOPPED)
     whole_walks = lookup(visits, stops.select("origin").distinct(), "origin", "left_anti")
-    summary = _plain_summary(lookup(whole_walks.where("hops > 0"), labels, "node"))
-    if not stops.isEmpty():
+    whole_walks = lookup(whole_walks.where("origin != node"), labels, "node")
+    summary = _plain_summary(whole_walks)
+    if runs is not None or not stops.isEmpty():
         own, shared = _split_at_hubs(visits, stops, labels)
         summary = summary.unionByName(_counts(own, shared).join(_farthest(own, shared), "origin"))
+        if runs is not None:
+            members = _seen_from_tails(runs, labels, own.unionByName(whole_walks, True), shared)
+            summary = extend_along_runs(summary, members)
     named = lookup(summary, nodes.selectExpr("node AS origin", "name"), "origin")
     return named.selectExpr("name AS origin", "nodes", "marked_nodes", "groups", "max_hops")
 
 
-def _walk(visits: DataFrame, crowd: int | None) -> DataFrame:
-    """Extend the walks until none has an open end. Without ``crowd``, they stop at no hub."""
+def _walk(visits: DataFrame, crowd: int | None, depth: int | None = None) -> DataFrame | None:
+    """Extend the walks until none has an open end; None if that takes over ``depth`` steps.
+
+    Without ``crowd``, they stop at no hub.
+    """
     best = F.min(F.col("hops") * 4 + F.col("state"))
     shortest = F.shiftright(best, 2).alias("hops"), (best % 4).alias("state")
-    while True:
+    for doublings in itertools.count():
         visits = materialize(visits.groupBy("origin", "node").agg(*shortest))
         if not any_row(visits, f"state = {_OPEN}"):
             return visits
+        if depth is not None and 2**doublings >= depth:
+            return None
         ends, kept = visits.where(f"state = {_OPEN}"), visits.where(f"state != {_OPEN}")
         if crowd is not None:
             ends = lookup(ends, _hubs(visits, crowd), "node")
@@ -69,6 +91,42 @@ def _walk(visits: DataFrame, crowd: int | None) -> DataFrame:
         visits = kept.union(extended.selectExpr("origin", "reached", "hops + further", "state"))
 
 
+def _leaping(first_steps: DataFrame, runs: DataFrame) -> DataFrame:
+    """Start no walk inside a run, and turn the step into each run into one to its tail.
+
+    The nodes leapt over are visited at no distance. The tail is farther than any of them.
+    """
+    outside = lookup(first_steps, runs.selectExpr("node AS origin"), "origin", "left_anti")
+    met = lookup(outside, runs, "node")
+    leaps = met.selectExpr("origin", "coalesce(tail, node)", "hops + zeroifnull(distance)", "state")
+    inside = lookup(runs, met.select("tail", "origin"), "tail", "inner")
+    return leaps.union(inside.selectExpr("origin", "node", "0", str(_PASSED))).toDF(*_VISIT)
+
+
+def _seen_from_tails(
+    runs: DataFrame, labels: DataFrame, own: DataFrame, shared: DataFrame
+) -> DataFrame:
+    """The members for `extend_along_runs`, from what their tails visited and their profiles."""
+    own = own.withColumn("tail", F.col("origin"))
+    tails = runs.where("distance = 1").selectExpr("tail AS node", "tail", "0")
+    profiles = own.where("tail = node").select("tail", "profile", "approach")
+    members = lookup(lookup(runs.union(tails), labels, "node"), profiles, "tail")
+    for table in (
+        own.select("tail", "node", "hops"),
+        shared.select("profile", "node", "shared_hops"),
+        own.groupBy("tail", "group").agg(F.sum(_correction()).alias("own_peers")),
+        shared.groupBy("profile", "group").agg(F.count("*").alias("shared_peers")),
+    ):
+        members = lookup(members, table, table.columns[:2])
+    return members.selectExpr(
+        *runs.columns,
+        "marked",
+        "group",
+        "IF(distance > 0, least(hops, approach + shared_hops), NULL) AS way_back",
+        "zeroifnull(own_peers) + zeroifnull(shared_peers) AS peers",
+    )
+
+
 def _hubs(visits: DataFrame, crowd: int) -> DataFrame:
     sides = f"stack(2, node, int(state = {_OPEN}), 0, origin, 0, 1) AS (node, waiting, own)"
     counted = visits.selectExpr(sides).where("waiting + own > 0").groupBy("node")
@@ -112,6 +170,11 @@ def _split_at_hubs(
     return materialize(lookup(own, labels, "node")), shared
 
 
+def _correction() -> Column:
+    """What a visit adds to the nodes of its profile: 1 for a new one, and -1 for the origin."""
+    return F.expr("bigint(origin != node) - bigint(shared_hops IS NOT NULL)")
+
+
 def _counts(own: DataFrame, shared: DataFrame) -> DataFrame:
     """A profile's totals, plus the visited nodes that it lacks, minus the origin if it has that."""
     shared_groups = shared.groupBy("profile", "group").agg(
@@ -123,8 +186,7 @@ def _counts(own: DataFrame, shared: DataFrame) -> DataFrame:
         F.count("group").alias("shared_groups"),
     )
 
-    weight = (F.col("hops") > 0).cast("long") - F.col("shared_hops").isNotNull().cast("long")
-    before = F.zeroifnull("shared_nodes")
+    weight, before = _correction(), F.zeroifnull("shared_nodes")
     gained = (before + F.col("nodes") > 0).cast("long") - (before > 0).cast("long")
     own_groups = own.groupBy("origin", "profile", "group").agg(
         F.sum(weight).alias("nodes"), F.sum(F.when(F.col("marked"), weight)).alias("marked_nodes")
@@ -161,7 +223,7 @@ def _farthest(own: DataFrame, shared: DataFrame) -> DataFrame:
     covered = covered.where("visited_nodes = ring_nodes")
 
     depths = rings.groupBy("profile").agg(F.max("shared_hops").alias("shared_hops"))
-    outermost = lookup(own.where("hops = 0").drop("shared_hops"), depths, "profile", "inner")
+    outermost = lookup(own.where("origin = node").drop("shared_hops"), depths, "profile", "inner")
     unvisited = (
         outermost.select("origin", distance)
         .union(covered.selectExpr("origin", "approach + inner_hops"))

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from estatebook.operators import graph, reach
+from estatebook.operators import graph, reach, runs
 from estatebook.operators.chains import follow_chains
 from estatebook.operators.graph import components, layers
 from estatebook.operators.joins import lookup, sharing_a_group, without_words
@@ -286,7 +286,7 @@ def stored_rows(monkeypatch):
         sizes.append(stored.count())
         return stored
 
-    for module in (graph, reach):
+    for module in (graph, reach, runs):
         monkeypatch.setattr(module, "materialize", counting)
     return sizes
 
@@ -319,6 +319,42 @@ def test_what_lies_behind_a_hub_is_listed_once_for_feeders_at_any_distance(spark
     assert max(stored_rows) < 2 * len(edges)
 
 
+@pytest.mark.parametrize("crowd", [1, 1000], ids=["hubs", "no hubs"])
+def test_reach_is_exact_along_runs_on_and_off_loops(crowd, spark):
+    dice, edges = random.Random(3), []
+    ends = [(f"n{dice.randrange(30)}", f"n{dice.randrange(40)}") for _ in range(60)]
+    ends += [("knot", "knot"), ("knot", "n1"), ("ring", "ring"), ("top", "bottom")]
+    for path, (start, end) in enumerate(ends):
+        length = dice.choice([0, 1, 2, 3, 6]) if start.startswith("n") and start != end else 5
+        edges += itertools.pairwise([start, *(f"p{path} {step}" for step in range(length)), end])
+    labels = {
+        node: (dice.choice([True, False, None]), dice.choice([None, node, node[:2], "a", "b"]))
+        for node in sorted({node for edge in edges for node in edge})
+        if dice.random() < 0.9
+    }
+    expected = []
+    for origin in {source for source, _ in edges}:
+        hops = {node: d for node, d in distances(edges, origin).items() if d}
+        known = [labels[node] for node in hops if node in labels]
+        marked, groups = sum(bool(one[0]) for one in known), {one[1] for one in known} - {None}
+        expected.append((origin, len(hops), marked, len(groups), max(hops.values())))
+    rows = [(node, *label) for node, label in labels.items()]
+    labelled = spark.createDataFrame(rows, "node string, marked boolean, group string")
+    frame = spark.createDataFrame(edges, "source string, target string")
+    assert_same_rows(reach_summary(frame, labelled, crowd, depth=1).collect(), expected)
+
+
+def test_reach_does_not_list_the_pairs_of_a_long_chain(spark, stored_rows):
+    links = 3000
+    edges = spark.range(links).selectExpr("string(id + 1) AS source", "string(id) AS target")
+    labels = spark.range(links).selectExpr(
+        "string(id) AS node", "id % 2 = 1 AS marked", "string(id % 2500) AS group"
+    )
+    expected = [(str(n), n, n // 2, min(n, 2500), n) for n in range(1, links + 1)]
+    assert_same_rows(reach_summary(edges, labels).collect(), expected)
+    assert max(stored_rows) <= (reach.DEPTH + 1) * links
+
+
 def test_short_cuts_around_a_hub_bring_its_farthest_nodes_nearer(spark):
     edges = list(itertools.pairwise(["far", "plain", "hub", "a", "b", "c", "d"]))
     edges += [("one", "hub"), ("one", "d"), ("two", "hub"), ("two", "c"), ("two", "d")]
