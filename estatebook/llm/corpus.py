@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The file or folder ``<source>/<table>.parquet``.
 
-    ``documents``  doc_id, text, lang, source
-    ``labels``     doc_id, toxic (0 or 1), for some of the documents
-    ``benchmark``  item_id, text: what a model will be tested on
-    ``pages``      page_id, url, html
+    ``documents``   doc_id, text, lang, source
+    ``labels``      doc_id, toxic (0 or 1), for some of the documents
+    ``benchmark``   item_id, text: what a model will be tested on
+    ``pages``       page_id, url, html
+    ``embeddings``  vec_id, embedding (an array of numbers), label
     """
     return spark.read.parquet(f"{str(source).rstrip('/')}/{table}.parquet")
 

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from estatebook.llm import recipe
 from estatebook.llm.corpus import read_table
 from estatebook.llm.decontamination import find_benchmark_passages
+from estatebook.llm.embeddings.near_copies import group_near_copies
+from estatebook.llm.embeddings.negatives import mine_hard_negatives
+from estatebook.llm.embeddings.vectors import quantised
+from estatebook.llm.embeddings.whitening import fit_whitening, whiten
 from estatebook.llm.fingerprints import merkle_tree
 from estatebook.llm.jaccard import JaccardJoin
 from estatebook.llm.language import fit_language_filters, identify_languages
@@ -183,6 +187,31 @@ def shard_export(
     return stored.groupBy("shard", "source").agg(F.count("*").alias("n_documents"))
 
 
+def whitened_embeddings(
+    spark: SparkSession, source: str, components: int | None = None
+) -> DataFrame:
+    """Give every vector its place on the first principal axes, or on all, each with variance 1."""
+    embeddings = read_table(spark, source, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, components)).drop("embedding")
+
+
+def hard_negatives(
+    spark: SparkSession, source: str, anchor_every: int = 50, steps: int = 256
+) -> DataFrame:
+    """Mine training triplets for the vectors whose id is a multiple of ``anchor_every``.
+
+    Entries are first rounded down to whole ``steps`` per unit, which makes the scores exact.
+    """
+    embeddings = read_table(spark, source, "embeddings").withColumn("embedding", quantised(steps))
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def near_copy_vectors(spark: SparkSession, source: str, cosine: float = 0.95) -> DataFrame:
+    """Group the vectors that point almost the same way, and keep the smallest id of each group."""
+    grouped = group_near_copies(read_table(spark, source, "embeddings"), cosine)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def _listed(values: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
@@ -201,5 +230,8 @@ JOBS = {
         token_export,
         shard_assignment,
         shard_export,
+        whitened_embeddings,
+        hard_negatives,
+        near_copy_vectors,
     )
 }

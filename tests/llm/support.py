@@ -71,3 +71,39 @@ def odd_documents(spark):
     clashing = {name: F.lit(name) for name in names.split()}
     unordered = {"attributes": F.create_map(F.lit("key"), F.lit(1))}
     return spark.createDataFrame(rows, DOCUMENTS).withColumns(clashing | unordered)
+
+
+def embeddings(spark, vectors, labels=None, entry="double"):
+    """``(vec_id, embedding, label)`` from a matrix or a list of vectors, numbered from 0."""
+    listed = vectors.tolist() if hasattr(vectors, "tolist") else vectors
+    labels = [0] * len(listed) if labels is None else map(int, labels)
+    rows = list(zip(range(len(listed)), listed, labels))
+    return spark.createDataFrame(rows, f"vec_id long, embedding array<{entry}>, label int")
+
+
+def odd_embeddings(spark):
+    """Unusable vectors, nulls and repeats, with columns named like the operators' own."""
+    rows = [
+        (0, [4.0, 0.0, 0.0], 1),
+        (1, [4.0, 1.0, 0.0], 1),
+        (1, [4.0, 1.0, 0.0], 1),
+        (2, [3.0, 0.0, 4.0], 2),
+        (2, [9.0, 0.0, 0.0], 2),
+        (3, [0.0, 0.0, 0.0], 2),
+        (4, [8.0, 0.0, 0.0], None),
+        (5, None, 1),
+        (6, [], 1),
+        (7, [4.0, None, 0.0], 1),
+        (8, [4.0, float("nan"), 0.0], 2),
+        (9, [float("-inf"), 0.0, 0.0], 2),
+        (10, [4.0, 0.0], 1),
+        (11, [1.0] * 50_000, 2),
+        (None, [4.0, 0.0, 0.0], 1),
+        (None, None, None),
+    ]
+    names = """
+        row pos col length pack other crowd ring size radius centre homes lane shelf band bands rank
+        score node factor n component whitened deviation n_links component_id kept _place a.b
+    """
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    return table.withColumns({name: F.lit(name) for name in names.split()})

@@ -16,6 +16,7 @@ STATEMENTS = {
     "near_copy_groups": "near_copy_groups",
     "benchmark_contamination": "benchmark_contamination",
     "web_archive": "web_archive",
+    "hard_negatives": "hard_negatives",
 }
 
 
@@ -23,7 +24,7 @@ STATEMENTS = {
 def test_a_job_run_from_the_command_line_matches_its_sql(name, request, spark, output):
     source = request.config.getoption("--tables") or sample_corpus("sf0.01")
     with duckdb.connect() as duck:
-        for table in ("documents", "benchmark", "pages"):
+        for table in ("documents", "benchmark", "pages", "embeddings"):
             duck.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
         expected = duck.sql(sql_for(STATEMENTS[name]))
         columns, rows = expected.columns, expected.fetchall()
