@@ -21,13 +21,13 @@ from estatebook.llm.jaccard import drop_near_copies
 from estatebook.llm.mixing import mix_sources, word_count
 from estatebook.llm.sharding import interleave_shards, write_shards
 from estatebook.llm.toxicity import score_toxicity
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import supersede
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus' labelled ones scores as toxic.
 
-    Null and empty texts stay; repeats fare alike.
+    Null and empty texts stay, every word of a very long one is scored, and repeats fare alike.
     """
     labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     model = recipe.toxicity_model(*labelled)
@@ -37,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of each repeated row.
 
-    Documents without words or without an id belong to no group, and stay.
+    Documents without words or without an id belong to no group, and stay. Very long ones are
+    compared in full.
     """
     return drop_near_copies(docs)
 
@@ -45,7 +46,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is from the benchmark.
 
-    Null and empty texts stay; repeats fare alike.
+    Null and empty texts stay, very long ones are scanned to their end, and repeats fare alike.
     """
     found = find_benchmark_passages(_packed(docs, "text"), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("row.*")
@@ -54,7 +55,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out abundant sources and repeat scarce ones, to the weights of the training mixture.
 
-    A null language or source is one of its own. Rows with the same id stay or go together.
+    A null language or source is one of its own. Rows with the same id stay or go together, and a
+    very long document stays or goes whole.
     """
     rows = _packed(docs, "doc_id", "text", "lang", "source")
     return mix_sources(rows, recipe.training_mixture(), word_count()).select("row.*")
@@ -63,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row, and put the rows in that order.
 
-    Repeats go to different shards, and a null source is one of its own.
+    Repeats go to different shards, a null source is one of its own, and length plays no part.
     """
     return interleave_shards(docs, recipe.SHARDS)
 
@@ -78,10 +80,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each one's result is stored as Parquet for the next."""
+    """Apply all stages to the documents. Each one's result is stored as Parquet for the next.
+
+    A stored result is removed as soon as the next one is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
 
 

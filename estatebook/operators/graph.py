@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import any_row, materialize
+from estatebook.sources.scratch import any_row, materialize, supersede
 
 _FEW_SOURCES = 3
 # Paths around a loop double their length with every pass, up to this.
@@ -42,9 +42,10 @@ def layers(edges: DataFrame) -> DataFrame:
     once. When a pass settles no node, all that is left is fed by a loop.
     """
     paths, settled = edges.selectExpr("stack(2, target, source, 1L, source, NULL, 0L)"), []
-    paths = paths.toDF("node", "source", "length")
+    stored = paths = paths.toDF("node", "source", "length")
     while True:
-        paths = materialize(paths.groupBy("node", "source").agg(F.max("length").alias("length")))
+        longest = paths.groupBy("node", "source").agg(F.max("length").alias("length"))
+        stored = paths = supersede(stored, longest)
         tally = F.count("source").alias("sources"), F.max("length").cast("int").alias("layer")
         nodes = materialize(paths.groupBy("node").agg(*tally))
         fewest, most = nodes.selectExpr("min(sources)", "max(sources)").first()
@@ -71,16 +72,17 @@ def components(edges: DataFrame) -> DataFrame:
     moving = True
     while moving:
         # Large star: attach each node's larger neighbours to its smallest one.
-        edges = lookup(edges, _smallest_neighbours(edges, "low"), "low").selectExpr(
+        stars = lookup(edges, _smallest_neighbours(edges, "low"), "low").selectExpr(
             "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
         )
         # Small star: attach each node's other smaller neighbours to its smallest one.
-        edges = lookup(edges, _smallest_neighbours(edges, "high"), "high").selectExpr(
+        stars = lookup(stars, _smallest_neighbours(stars, "high"), "high").selectExpr(
             "IF(low = smallest, high, low) AS high",
             "smallest AS low",
             "moved OR low != smallest AS moved",
         )
-        edges = materialize(edges.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")))
+        distinct = stars.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
+        edges = supersede(edges, distinct)
         moving = any_row(edges, "moved")
     return edges.selectExpr("high AS node", "low AS component")
 

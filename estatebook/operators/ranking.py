@@ -1,6 +1,6 @@
 """Order within groups, without ever bringing a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def last_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[s
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def folded(rows: DataFrame, key: Sequence[str], fold: Mapping[str, str]) -> DataFrame:
+    """One row per key, with a column for each of the named SQL aggregates."""
+    return rows.groupBy(*key).agg(*(F.expr(sql).alias(name) for name, sql in fold.items()))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, name: str, limit: int
 ) -> DataFrame:

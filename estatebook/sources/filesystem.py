@@ -1,8 +1,7 @@
 """The few questions about folders that the DataFrame API cannot ask, put to Hadoop."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -47,15 +46,22 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
-@contextmanager
-def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder below the parent, which is removed again at the end of the block."""
-    location = f"{parent}/{uuid.uuid4().hex}"
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     filesystem, path = _resolve(spark, location)
-    filesystem.mkdirs(path)
-    try:
-        yield location
-    finally:
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+class OwnFolder:
+    """A name below the parent that nothing else has, so that what is written there can go again."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self.location = spark, f"{parent}/{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete the folder, if anything was written to it."""
+        filesystem, path = _resolve(self._spark, self.location)
         filesystem.delete(path, True)
 
 

@@ -4,12 +4,14 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from estatebook.sources import filesystem
 
 _scratch_folders: dict[str, str] = {}
+_tables: WeakKeyDictionary[DataFrame, filesystem.OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,20 +31,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a table that lasts until the application ends.
+    """Compute the rows now and return them as a table, until its `release` or the application ends.
 
     This cuts the lineage like a checkpoint, but readers still get column pruning, filter
     pushdown and the table's true size for choosing a join strategy.
     """
-    return _stored(rows, _scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = filesystem.OwnFolder(spark, _scratch_folder(spark))
+    rows.write.parquet(folder.location)
+    stored = spark.read.schema(rows.schema).parquet(folder.location)
+    _tables[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if table in _tables:
+            _tables.pop(table).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize` the rows, and then `release` the table that they were made from."""
+    stored = materialize(rows)
+    release(table)
+    return stored
 
 
 @contextmanager
 def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for a block, so that an endless stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with filesystem.short_lived_folder(spark, _scratch_folder(spark)) as folder:
-        yield _stored(rows, folder)
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
 def any_row(stored: DataFrame, condition: str) -> bool:
@@ -50,12 +73,6 @@ def any_row(stored: DataFrame, condition: str) -> bool:
     return not stored.where(condition).isEmpty()
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    location = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 def _scratch_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_folders:

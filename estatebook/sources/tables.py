@@ -1,7 +1,7 @@
 """A table that takes batches of rows, each exactly once, as appends or as upserts."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import last_per_key
+from estatebook.operators.ranking import folded, last_per_key
 from estatebook.sources import filesystem
 from estatebook.sources.output import Output, committing_writer, is_committed
 
@@ -17,6 +17,7 @@ BATCHES_PER_PERIOD = 100
 FOLDERS_PER_MERGE = 10
 
 _BUCKETS = 4096
+_DELETED = "is_deleted"
 _BOOKKEEPING = [StructField("bucket", IntegerType()), StructField("batch_id", LongType())]
 
 
@@ -33,6 +34,10 @@ class BatchTable:
     lower in the columns ``newest``, by default those of earlier batches. A batch writes only its
     own rows, whatever the size of the table. A folder counts once Spark has marked it complete.
 
+    With a ``fold``, the rows of a key are combined instead: it gives each other column as a SQL
+    aggregate that can be applied to its own results. In a table with the column ``is_deleted``, a
+    row in which that is true hides its key.
+
     To keep reading cheap, the latest folders of a table with a key are merged from time to time.
     A folder takes part only once as many bytes were written after it as it holds, so small changes
     never rewrite a large table. Merged rows are sorted by a hash of the key's first column, which
@@ -46,12 +51,14 @@ class BatchTable:
         schema: StructType,
         key: Sequence[str] = (),
         newest: Sequence[str] = ("batch_id",),
+        fold: Mapping[str, str] | None = None,
     ):
         self._spark = out.spark
         self._location = f"{out.location}/{name}"
         self._schema = StructType([*schema, *_BOOKKEEPING])
         self._key = list(key)
         self._newest = list(newest)
+        self._fold = dict(fold or {})
 
     @classmethod
     def open(cls, out: Output, name: str) -> "BatchTable":
@@ -91,8 +98,17 @@ class BatchTable:
             nearby = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
             rows = lookup(nearby, matching, matching.columns, "left_semi")
         if self._key and len(folders) > 1:
-            rows = last_per_key(rows, self._key, self._newest)
-        return rows.drop("bucket", "batch_id")
+            rows = self._combined(rows)
+        return self._undeleted(rows).drop("bucket", "batch_id", _DELETED)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        key = ["bucket", *self._key]
+        if not self._fold:
+            return last_per_key(rows, key, self._newest)
+        return folded(rows, key, self._fold | {"batch_id": "max(batch_id)"})[self._schema.names]
+
+    def _undeleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{_DELETED} IS NOT TRUE") if _DELETED in rows.columns else rows
 
     def _merge_if_due(self) -> None:
         folders = self._folders()
@@ -103,8 +119,10 @@ class BatchTable:
         due = folders[: max(outgrown, default=0) + 1]
         if len(due) >= FOLDERS_PER_MERGE:
             key = ["bucket", *self._key]
-            merged = last_per_key(self._scan(due).repartitionByRange(*key), key, self._newest)
-            self._write(merged, due[-1].first_batch, due[0].last_batch)
+            merged = self._combined(self._scan(due).repartitionByRange(*key))
+            # Once no older folder is left, a deletion has nothing more to hide.
+            merged = self._undeleted(merged) if due == folders else merged
+            self._write(merged.sortWithinPartitions(*key), due[-1].first_batch, due[0].last_batch)
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self._key[0]), F.lit(_BUCKETS)) if self._key else F.lit(0)
@@ -114,7 +132,8 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
         rows = rows.select(*self._schema.names)
-        rows = rows.withMetadata("batch_id", {"key": self._key, "newest": self._newest})
+        rules = {"key": self._key, "newest": self._newest, "fold": self._fold}
+        rows = rows.withMetadata("batch_id", rules)
         name = f"{first_batch}-{last_batch}-{uuid.uuid4().hex[:8]}"
         committing_writer(rows).parquet(f"{self._location}/{self._period(last_batch)}/{name}")
 

@@ -74,10 +74,20 @@ def duck(source):
 @pytest.fixture
 def landing(spark, tmp_path):
     """Empty tables for a test to add its own rows to."""
-    empty = Landing(tmp_path / "landed")
-    for table in SCHEMAS:
-        Path(empty.root, f"{table}.parquet").mkdir(parents=True)
-    return empty
+    return Landing.empty(tmp_path / "landed")
+
+
+@pytest.fixture
+def land(spark, tmp_path_factory):
+    """Land the rows of some tables as a whole new source, and give its folder."""
+
+    def source_with(**rows):
+        landed = Landing.empty(tmp_path_factory.mktemp("landed"))
+        for table in rows:
+            landed.add(table, rows[table])
+        return landed.root
+
+    return source_with
 
 
 @pytest.fixture

@@ -25,6 +25,12 @@ class Landing:
     def __init__(self, root):
         self.root = str(root)
 
+    @classmethod
+    def empty(cls, root):
+        for table in SCHEMAS:
+            Path(root, f"{table}.parquet").mkdir(parents=True)
+        return cls(root)
+
     def add(self, table, rows):
         folder = Path(self.root, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
@@ -96,6 +102,11 @@ def platform(name):
     return {"metadata": {"displayName": name}}
 
 
+def item_folder(path, name, files=None):
+    files = {".platform": platform(name), **(files or {})}
+    return [repo_file(f"{path}/{inner}", content) for inner, content in files.items()]
+
+
 def parameter(item_path, list_pos, name, value, value_type="string", workspace_id="w"):
     return {
         "workspace_id": workspace_id,

@@ -12,6 +12,7 @@ from tests.support import (
     flagged,
     folder,
     item,
+    item_folder,
     parameter,
     platform,
     repo_file,
@@ -21,11 +22,6 @@ from tests.support import (
 )
 
 
-def item_folder(path, name, files=None):
-    files = {".platform": platform(name), **(files or {})}
-    return [repo_file(f"{path}/{inner}", content) for inner, content in files.items()]
-
-
 def test_a_second_deployment_creates_nothing_twice(spark, landing, output):
     landing.add("catalog_items", [item("7", "Report", "A"), item("8", "Report", "Remote only")])
     landing.add("item_definitions", [fetch("7", {"old": "x"}), fetch("8", {"kept": "y"})])
