@@ -1,7 +1,8 @@
 """Walking response bodies of unknown shape, inside tasks.
 
 Spark's JSON functions need a schema, and its variant type forgets the order of keys and the
-spelling of numbers. Both matter for flat cells, so the walk over one body runs in Python.
+spelling of numbers. Both matter for flat cells, so the walk over one body runs in Python. It keeps
+its own stacks and so works at any depth.
 """
 
 import json
@@ -11,6 +12,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from estatebook.functions.json_walk import decode
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,6 +32,7 @@ _CELLS_PER_BATCH = 50_000
 
 # The decoder gives objects as tuples of pairs and numbers as the bytes they were written with.
 _VALUE_TYPES = {str: "string", bytes: "number", bool: "boolean", list: "array", type(None): "null"}
+_CONSTANTS = {True: "true", False: "false", None: "null"}
 
 
 def explode_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +55,8 @@ def explode_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _body_cells(decoder: json.JSONDecoder, body: str) -> Iterator[tuple]:
     try:
-        document = decoder.decode(body)
-    except (ValueError, RecursionError):
+        document = decode(decoder, body)
+    except ValueError:
         return
     if type(document) is not tuple:
         return
@@ -62,22 +66,28 @@ def _body_cells(decoder: json.JSONDecoder, body: str) -> Iterator[tuple]:
             yield record_no, None, None, *_typed(record), "not_an_object"
             continue
         leaves, displaced = {}, []
-        _gather(record, "", leaves, displaced)
+        for name, value in _leaves(record):
+            if name in leaves:
+                displaced.append((name, leaves[name]))
+            leaves[name] = value
         for place, (name, value) in enumerate(leaves.items()):
             yield record_no, place, name, *_typed(value), None
         for name, value in displaced:
             yield record_no, None, name, *_typed(value), "name_clash"
 
 
-def _gather(pairs: tuple, prefix: str, leaves: dict, displaced: list) -> None:
-    for key, value in pairs:
-        name = prefix + key
-        if type(value) is tuple:
-            _gather(value, f"{name}_", leaves, displaced)
-            continue
-        if name in leaves:
-            displaced.append((name, leaves[name]))
-        leaves[name] = value
+def _leaves(record: tuple) -> Iterator[tuple[str, object]]:
+    """Every value below the record that is no object, in order, named by the keys above it."""
+    keys, stack = [], [iter(record)]
+    while stack:
+        for key, value in stack[-1]:
+            if type(value) is tuple:
+                keys.append(key)
+                stack.append(iter(value))
+                break
+            yield "_".join([*keys, key]) if keys else key, value
+        else:
+            del stack[-1], keys[-1:]
 
 
 def _typed(value: object) -> tuple[str, str | None]:
@@ -86,13 +96,21 @@ def _typed(value: object) -> tuple[str, str | None]:
 
 
 def _compact(value: object) -> str:
-    if type(value) is bytes:
-        return value.decode()
-    if type(value) is list:
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if type(value) is tuple:
-        return "{" + ",".join(f"{_compact(key)}:{_compact(inner)}" for key, inner in value) + "}"
-    return json.encoder.encode_basestring(value) if type(value) is str else json.dumps(value)
+    """The value as JSON without white space. Punctuation waits on the stack as bytes."""
+    written, stack = [], [value]
+    while stack:
+        value = stack.pop()
+        if type(value) is list:
+            inside = [part for element in value for part in (b",", element)]
+            stack += [b"]", *inside[:0:-1], b"["]
+        elif type(value) is tuple:
+            inside = [part for key, inner in value for part in (b",", key, b":", inner)]
+            stack += [b"}", *inside[:0:-1], b"{"]
+        elif type(value) is str:
+            written.append(json.encoder.encode_basestring(value))
+        else:
+            written.append(value.decode() if type(value) is bytes else _CONSTANTS[value])
+    return "".join(written)
 
 
 def _refuse(constant: str) -> None:

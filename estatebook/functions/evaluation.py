@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` mentions it.
 
-    Spark shares no subexpressions between the branches of a condition or inside lambdas.
+    Spark shares no subexpressions between the branches of a condition or inside lambdas. The body
+    can also be a lambda in SQL, such as ``x -> x + x``.
     """
+    if isinstance(body, str):
+        return F.call_function("transform", F.array(value), F.expr(body))[0]
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

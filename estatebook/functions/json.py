@@ -8,13 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from estatebook.functions.evaluation import let
+from estatebook.functions.json_levels import in_storeys
 
 _END_MARK = "end of document"
 _LONGEST_NUMBER = 1000
-_DEEPEST_NESTING = 999
+_DEEPEST_NESTING = 1000
 _TOO_LARGE = (
     "JSON too large for Spark: over 128 MB, or with a string of over 20 million characters, "
-    "a key of over 50,000, a number of over 1,000, or 1,000 levels of nesting"
+    "a key of over 50,000 or a number of over 1,000"
 )
 
 _VALID_STRING = r'"(?>[^"\\\x00-\x1F]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
@@ -23,26 +24,51 @@ _SINGLE_QUOTED = r"'(?>[^'\\]+|\\.)*+'"
 _QUOTED = f"{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}"
 _BARE_KEY = r"[\p{L}_$][\p{L}\p{M}\p{N}_$]*+"
 
+# Whether a framed text has brackets enough to be too deep for the parser, and cannot be skimmed.
+_MAY_BE_TOO_DEEP = f"""framed -> octet_length(framed) > {2 * _DEEPEST_NESTING}
+    AND octet_length(replace(replace(framed, '['), '{{'))
+        < octet_length(framed) - {_DEEPEST_NESTING}
+    AND json_array_length(framed || ']]') IS NULL"""
+
+# A text with empty strings and short numbers, which is well-formed just if the text is.
+_OUTLINE = rf"""framed -> regexp_replace(
+    regexp_replace(framed, r'\G([^"]*+){_VALID_STRING}', '$1""'), r'(\d{{4}})\d++', '$1')"""
+
+# Counting elements only skips over them, so it works at any size. It is lenient about strings, and
+# stops at the first bracket that closes the array. So no string may be left in the outline, and one
+# more element at its end must be counted too.
+_IS_WELL_FORMED = r"""outline -> outline RLIKE r'\A(?>[^"\x27]+|"")*+\z'
+    AND json_array_length(outline || ']]') = 2 AND json_array_length(outline || '],0]') = 3"""
+
 
 def parse(text: Column) -> Column:
     """The document as a variant, or null unless the whole text is one well-formed JSON value.
 
     Spark stops reading after the first value and ignores what follows it. The text is therefore
-    parsed as the first element of an array, and the second must turn out to be the end mark.
+    framed as the first element of an array, and the second must turn out to hold the end mark.
+
+    Depth is no obstacle. A text that is too deep for the parser is put `in_storeys` first, so all
+    of it is checked, and everything that a path can reach is in its place.
 
     A well-formed document that is too large for a variant stops the job. To pass it off as
-    malformed would lose its content without anyone noticing. One that is nested too deeply cannot
-    be checked, so it stops the job whenever it closes as many brackets as it opens.
+    malformed would lose its content without anyone noticing.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    is_sound = let(_outline(text), lambda outline: _is_well_formed(outline) | _is_deep(outline))
-    too_large = (F.octet_length(text) > _LONGEST_NUMBER) & is_sound
 
-    def unframed(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, value_at(pair, "$[0]")).when(too_large, F.raise_error(_TOO_LARGE))
+    def shallow(framed: Column) -> Column:
+        return F.when(let(framed, _MAY_BE_TOO_DEEP), in_storeys(framed)).otherwise(framed)
+
+    def parsed(framed: Column) -> Column:
+        is_long = F.octet_length(framed) > _LONGEST_NUMBER
+        too_large = is_long & let(let(framed, _OUTLINE), _IS_WELL_FORMED)
 
-    return let(F.try_parse_json(framed), unframed)
+        def unframed(pair: Column) -> Column:
+            is_whole = F.try_variant_get(pair, "$[1][0]", "string") == _END_MARK
+            document = F.when(is_whole, value_at(pair, "$[0]"))
+            return document.when(too_large, F.raise_error(_TOO_LARGE))
+
+        return let(F.try_parse_json(F.concat(framed, F.lit("]]"))), unframed)
+
+    return let(let(F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"')), shallow), parsed)
 
 
 def parse_object(text: Column) -> Column:
@@ -115,37 +141,6 @@ def standardize(text: Column) -> Column:
     return F.array_join(F.transform(tokens, _standard_token), "")
 
 
-def _outline(text: Column) -> Column:
-    """The text with empty strings and short numbers, which is well-formed just if the text is."""
-    blanked = F.regexp_replace(text, rf'\G([^"]*+){_VALID_STRING}', '$1""')
-    return F.regexp_replace(blanked, r"(\d{4})\d++", "$1")
-
-
-def _is_well_formed(outline: Column) -> Column:
-    """Counting elements only skips over them, so it works at any size.
-
-    It is lenient about strings, and stops at the first bracket that closes the array. So no string
-    may be left, and one more element at the end must be counted too.
-    """
-    alone, followed = (
-        F.json_array_length(F.concat(F.lit("["), outline, F.lit(end))) for end in ("]", ",0]")
-    )
-    return outline.rlike(r"""\A(?>[^"']+|"")*+\z""") & (alone == 1) & (followed == 2)
-
-
-def _is_deep(outline: Column) -> Column:
-    """Whether the brackets are balanced, and nested beyond what the parser reads."""
-
-    def step(depths: Column, bracket: Column) -> Column:
-        now = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(now, F.greatest(now, depths[1]))
-
-    brackets = F.regexp_extract_all(outline, F.lit(r"[\[\]{}]"), 0)
-    return F.aggregate(
-        brackets, F.lit([0, 0]), step, lambda last: (last[0] == 0) & (last[1] > _DEEPEST_NESTING)
-    )
-
-
 def _standard_token(token: Column) -> Column:
     inside = F.regexp_replace(token, r"""\A'|'\z|\\(['"])|(\\.)""", "$1$2")
     requoted = F.format_string('"%s"', F.replace(inside, F.lit('"'), F.lit(r"\"")))

@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from estatebook.functions.json_walk import decode_at
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -59,7 +61,7 @@ def _spans(
 ) -> Iterator[tuple[int, int, str]]:
     """Yield the places to replace within the value at ``start``, and return where it ends."""
     if not isinstance(wanted, dict) or text[start] not in "{[":
-        _, end = decoder.raw_decode(text, start)
+        _, end = decode_at(decoder, text, start)
         if isinstance(wanted, str):
             yield start, end, wanted
         return end

@@ -7,6 +7,7 @@ from estatebook.catalog.items import first_of_each_name, workspace_names
 from estatebook.definitions.checkouts import checkout_files
 from estatebook.definitions.main_files import FILE, checkout_documents
 from estatebook.functions import json, paths
+from estatebook.functions.json_levels import with_member
 from estatebook.functions.text import first_capture
 from estatebook.operators.joins import lookup
 from estatebook.sources.estate import Estate
@@ -71,7 +72,10 @@ def connected_binding(connection: Column) -> Column:
 
 
 def bind_to_paths(files: DataFrame) -> DataFrame:
-    """Each report's ``outcome`` and ``new_text`` when pointed at its checkout's model folder."""
+    """Each report's ``outcome`` and ``new_text`` when pointed at its checkout's model folder.
+
+    Only the value of ``datasetReference`` changes; every other character stays as it was.
+    """
     directories = files.where(F.col("file_path").contains(f"{_MODEL_SUFFIX}/")).select(
         "workspace_id", F.explode(paths.ancestors(F.col("file_path"))).alias("directory")
     )
@@ -95,15 +99,9 @@ def bind_to_paths(files: DataFrame) -> DataFrame:
         .when(F.isnull("model_directory"), "model_not_found")
         .otherwise("rebound")
     )
-    by_path = F.expr("to_variant_object(struct(struct(relative_path AS path) AS byPath))")
-    # A variant has its keys sorted, so their order is taken from the text.
-    keys, members = F.array_distinct(F.json_object_keys("text")), json.members(F.col("document"))
-
-    def value(key: Column) -> Column:
-        return F.when(key == "datasetReference", by_path).otherwise(members[key])
-
-    rebound = F.map_from_arrays(keys, F.transform(keys, value))
-    new_text = F.when(F.isnotnull("relative_path"), json.dump(rebound, pretty=True))
+    by_path = F.expr("to_json(struct(struct(relative_path AS path) AS byPath))")
+    rebound = with_member(F.col("text"), "datasetReference", by_path)
+    new_text = F.when(F.isnotnull("relative_path"), rebound)
     return (
         lookup(reports, models, ["workspace_id", "model_folder"])
         .withColumn("relative_path", paths.relative(F.col("item_path"), F.col("model_directory")))

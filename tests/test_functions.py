@@ -139,9 +139,7 @@ def test_deep_nesting_is_not_taken_for_malformed(evaluate):
     brackets_in_a_string = '{"a":"' + "[" * 2000 + "]" * 2000 + '",}'
     texts = [nested(999), nested(3000)[:-1], brackets_in_a_string]
     assert evaluate(read, texts) == ["b", None, None]
-    for levels in (1000, 3000):
-        with pytest.raises(Exception, match="levels of nesting"):
-            evaluate(read, [nested(levels)])
+    assert evaluate(read, [nested(levels) for levels in (1000, 1001, 3000)]) == ["b"] * 3
 
 
 def test_values_of_another_type_are_null(check):
