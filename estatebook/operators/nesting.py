@@ -5,12 +5,16 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from estatebook.functions import json
+from estatebook.operators.joins import lookup
 
 logger = logging.getLogger(__name__)
 
+# A document with more entries than this may be shared between tasks.
+SLICE_ENTRIES = 10_000
+
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """Give every leaf of every struct a column named by its path; arrays and maps stay one cell.
@@ -28,25 +32,60 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     return rows.select([F.col(field).alias(name) for name, field in chosen.items()])
 
 
-def document_pieces(rows: DataFrame, key: str, document: Column, entry: Column) -> DataFrame:
+def document_pieces(
+    rows: DataFrame, key: str, document: Column, entry: Column, slice_entries: int = SLICE_ENTRIES
+) -> DataFrame:
     """One line of JSON per key, as a column of text pieces that only have to be written in order.
 
     ``document`` is a struct, the same for all rows of a key, whose very last value is an empty
-    array. That array gets the rows' entries in ascending order; a key's only entry may be null.
-    No array is ever built. Rows are sorted, on disk if need be, and stream into the file, so a
-    document has one form at every size.
+    array. That array gets the rows' distinct entries in ascending order; a key's only entry may be
+    null. No array is ever built. Rows are sorted into ranges of similar size, and those of a large
+    document span as many of them as they fill: each task writes one slice of its line.
+
+    The column's metadata has the ``schema`` of the finished documents.
     """
-    ordered = Window.partitionBy(key).orderBy("entry")
-    is_first, is_last = (step(F.lit(True)).over(ordered).isNull() for step in (F.lag, F.lead))
+    entries = rows.select(key, document.alias("document"), entry.alias("entry"))
+    measures = "min(entry) AS first", "max(entry) AS last", "count(*) AS size"
+    measured = lookup(entries, entries.groupBy(key).agg(*map(F.expr, measures)), key)
+    ranges = measured.repartitionByRange(key, F.expr(f"IF(size > {slice_entries}, entry, NULL)"))
+
     text = json.dump(F.col("document"))
     closing = F.substring_index(text, "[", -1)
+    opening = F.left(text, F.length(text) - F.length(closing))
     piece = F.concat_ws(
         "",
-        F.when(is_first, F.left(text, F.length(text) - F.length(closing))).otherwise(","),
+        F.when(F.expr("entry <=> first"), opening).otherwise(","),
         json.dump(F.col("entry")),
-        F.when(is_last, F.concat(closing, F.lit("\n"))),
+        F.when(F.expr("entry <=> last"), F.concat(closing, F.lit("\n"))),
     )
-    return rows.select(key, document.alias("document"), entry.alias("entry")).select(piece)
+    finished = _with_last(entries.schema["document"].dataType, entries.schema["entry"].dataType)
+    described = piece.alias("piece", metadata={"schema": finished.json()})
+    return ranges.sortWithinPartitions(key, "entry").select(described)
+
+
+def whole_documents(lines: DataFrame) -> DataFrame:
+    """The ``value`` of each document, from the ``(part, value)`` lines of its pieces' files.
+
+    Pieces are written with a space after each. So a line that ends in one is continued in the next
+    part, and one that starts with a comma continues the part before. Only these are shuffled.
+    """
+    lines = lines.where("trim(value) != ''").withColumn("continues", F.expr("value LIKE ',%'"))
+    is_slice = F.col("continues") | F.col("value").endswith(" ")
+    slices, place = lines.where(is_slice), ["part", "continues"]
+    # A part has at most two slices, so this window has no more rows than twice the files.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("part", F.desc("continues"))
+    owners = slices.select(*place, F.count_if(~F.col("continues")).over(in_order).alias("owner"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", "value")))["value"], "")
+    rejoined = slices.join(owners, place).groupBy("owner").agg(joined.alias("value"))
+    return lines.where(~is_slice).select("value").union(rejoined.select("value"))
+
+
+def _with_last(outer: DataType, entry: DataType) -> DataType:
+    """The type of a document whose very last value is an array of such entries."""
+    if not isinstance(outer, StructType):
+        return ArrayType(entry)
+    *others, last = outer
+    return StructType([*others, StructField(last.name, _with_last(last.dataType, entry))])
 
 
 def _leaves(struct: StructType, above: tuple[str, ...]) -> Iterator[tuple[str, ...]]:

@@ -18,6 +18,7 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.operators.nesting import whole_documents
 from estatebook.sources import filesystem
 from estatebook.sources.scratch import shared_folder
 
@@ -27,6 +28,7 @@ COMPLETE_MARK = "_SUCCESS"
 
 _VERSION = re.compile(r"v(\d+)")
 _POINTER = "_CURRENT"
+_DOCUMENT_SCHEMA = "_SCHEMA"
 
 
 def committing_writer(rows: DataFrame) -> DataFrameWriter:
@@ -91,9 +93,15 @@ class Output:
         return self.spark.read.json(version, rows.schema, mode="FAILFAST")
 
     def publish_documents(self, table: str, pieces: DataFrame) -> None:
-        """Like `publish_json`, for lines that `nesting.document_pieces` gives piece by piece."""
+        """Like `publish_json`, for lines that `nesting.document_pieces` gives piece by piece.
+
+        The files, taken in the order of their numbers, are one text of JSON lines. A large document
+        runs on from one file into the next; `read` puts it together again.
+        """
         version = self.next_version(table)
-        committing_writer(pieces).text(version, lineSep=" ")
+        schema = pieces.schema["piece"].metadata["schema"]
+        filesystem.write_text(self.spark, f"{self.location}/{table}/{_DOCUMENT_SCHEMA}", schema)
+        committing_writer(pieces).option("maxRecordsPerFile", 0).text(version, lineSep=" ")
         self._point_at(version)
 
     def read(self, table: str) -> DataFrame | None:
@@ -101,6 +109,8 @@ class Output:
         version = self.current_version(table)
         if version is None:
             return None
+        if filesystem.exists(self.spark, schema := f"{self.location}/{table}/{_DOCUMENT_SCHEMA}"):
+            return self._read_documents(version, filesystem.read_text(self.spark, schema))
         if filesystem.exists(self.spark, f"{self.location}/{table}/{_POINTER}"):
             return self.spark.read.json(version, mode="FAILFAST")
         stored = self.spark.read.parquet(version)
@@ -116,6 +126,12 @@ class Output:
         """The folder, not there yet, in which the table's next version is to be written."""
         return next_version(self.spark, f"{self.location}/{table}")
 
+    def _read_documents(self, version: str, schema: str) -> DataFrame:
+        part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+        lines = self.spark.read.text(version, lineSep="\n").select(part.alias("part"), "value")
+        parsed = F.from_json("value", schema, {"mode": "FAILFAST"})
+        return whole_documents(lines).select(F.inline(F.array(parsed)))
+
     def _point_at(self, version: str) -> None:
         table, _, name = version.rpartition("/")
         filesystem.write_text(self.spark, f"{table}/{_POINTER}", name)

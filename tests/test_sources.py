@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from estatebook import Estate, Output, catalog, definitions, exports
 from estatebook.sources.estate import read_json_documents
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import materialize, release, supersede
 from estatebook.sources.tree import read_tree, write_tree
-from tests.support import fetch, files_below, folder, item, json_lines, rows_of
+from tests.support import fetch, files_below, folder, item, json_lines, role, rows_of, workspace
 
 FILES = "workspace_id string, file_path string, file_bytes binary"
 
@@ -38,6 +38,34 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path, configure):
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, output):
+    published = Output(spark, output).publish("numbers", spark.range(3))
+    first = supersede(published, published.selectExpr("id + 1 AS id"))
+    (folder_of_first,) = {Path(file.removeprefix("file://")).parent for file in first.inputFiles()}
+    release(first.select("id"))
+    second = supersede(first, first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(2,), (3,), (4,)] and published.count() == 3
+    assert folder_of_first.parent.exists() and not folder_of_first.exists()
+
+
+def test_large_workspaces_are_written_by_several_tasks_as_one_document_each(
+    spark, landing, output, as_if_large
+):
+    sizes = {"a": 2, "hot": 30_000, "hot too": 12_000, "none": 0, "z": 900}
+    landing.add("workspaces", [workspace(home, f'{home} "[\r\n') for home in sizes])
+    people = {home: [f"{number:05}" for number in range(size)] for home, size in sizes.items()}
+    landing.add("role_assignments", [role(w, p, "Viewer") for w in people for p in people[w]])
+    catalog.workspace_config(spark, landing.root, output)
+
+    out = Output(spark, output)
+    parts = Path(out.current_version("workspace_config")).glob("part-*")
+    assert max(part.read_text().count("user_uuid") for part in parts) < sizes["hot"] / 3
+    without_spark = json_lines(output, "workspace_config")
+    for documents in (without_spark, out.read("workspace_config").collect()):
+        found = [(one["workspace_id"], [r["user_uuid"] for r in one["roles"]]) for one in documents]
+        assert sorted(found) == sorted(people.items())
+
+
 def test_a_stopped_run_leaves_the_earlier_version_in_force(spark, output):
     out = Output(spark, output)
     assert out.read("numbers") is None
