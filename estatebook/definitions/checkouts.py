@@ -1,6 +1,7 @@
 """Source checkouts: finding their item folders and packing those as definitions."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +14,7 @@ from estatebook.functions.encoding import to_base64
 from estatebook.sources import filesystem
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
 from estatebook.sources.tree import read_tree
 
 # The directory of a checkout below which its items lie.
@@ -23,18 +25,49 @@ EDITOR_FILES = ("*/.pbi/localSettings.json", "*/.pbi/cache.abf")
 
 ITEM_FOLDER = ["workspace_id", "item_path"]
 
+_SINGLE_CHECKOUT = re.compile(r"(?P<workspace>[^/=]+)=(?P<folder>.+)")
+
 
 def checkout_files(
-    estate: Estate, checkout: str | None = None, start_path: str = START_PATH
+    estate: Estate,
+    checkout: str | None = None,
+    start_path: str = START_PATH,
+    workspaces: Sequence[str] | None = None,
+    file_path: str | None = None,
+    table: str = "repo_files",
+    reused: bool = False,
 ) -> DataFrame:
-    """The files of the directory tree at ``checkout``, or else the table ``repo_files``."""
+    """The files of the directory tree at ``checkout``, or else of the landed ``table``.
+
+    The tree has a folder per workspace id. A single checkout is given as ``<workspace>=<folder>``,
+    by the workspace's name or id. The ids in ``workspaces`` and a ``file_path`` limit what is read
+    and what of a tree is listed. A tree that is ``reused`` by several steps is read only once.
+    """
+    wanted = F.lit(True) if workspaces is None else F.col("workspace_id").isin(list(workspaces))
+    if file_path is not None:
+        wanted &= F.col("file_path") == file_path
     if checkout is None:
-        return estate.repo_files
-    if filesystem.exists(estate.spark, f"{checkout}/{start_path}"):
-        raise ValueError(
-            f"{checkout} is a single checkout. Name the folder that holds it as <workspace_id>/."
-        )
-    return read_tree(estate.spark, checkout)
+        return estate.read(table).where(wanted)
+
+    spark, single = estate.spark, _SINGLE_CHECKOUT.fullmatch(str(checkout))
+    if single:
+        owner = _workspace_id(estate, single["workspace"])
+        files = read_tree(spark, single["folder"], wanted, owner)
+    elif filesystem.exists(spark, f"{checkout}/{start_path}"):
+        raise ValueError(f"{checkout} is a single checkout. Give it as <workspace>={checkout}.")
+    else:
+        files = read_tree(spark, checkout, wanted)
+    return materialize(files) if reused else files
+
+
+def _workspace_id(estate: Estate, workspace: str) -> str:
+    """The id of the landed workspace that has this id or name; otherwise the text itself."""
+    if not estate.has("workspaces"):
+        return workspace
+    has_id = F.col("workspace_id") == workspace
+    matching = estate.workspaces.where(has_id | (F.col("display_name") == workspace))
+    first = matching.sort(~has_id, "list_pos", "workspace_id").first()
+    return first.workspace_id if first else workspace
 
 
 def item_files(

@@ -10,7 +10,7 @@ from estatebook.definitions.main_files import FILE, checkout_texts, is_main_file
 from estatebook.exports.items import exported_files
 from estatebook.functions import paths
 from estatebook.operators.joins import lookup
-from estatebook.sources.estate import Estate, within
+from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 from estatebook.sources.tree import publish_tree
@@ -95,7 +95,7 @@ def export_templated_checkouts(
         files = exported.where("problem IS NULL").select(*FILE, "item_id", "file_bytes")
         files = files.withColumn("file_path", paths.join(F.lit(START_PATH), "file_path"))
     else:
-        files = _as_checkouts(within(checkout_files(estate, checkout), workspaces))
+        files = _as_checkouts(checkout_files(estate, checkout, workspaces=workspaces, reused=True))
 
     stored = out.publish("templated_files", templated_files(files), F.isnotnull("warning"))
     out.publish("parameter_values", removed_values(stored))

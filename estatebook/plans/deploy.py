@@ -97,7 +97,7 @@ def deploy_plan(
     Publishes ``deploy_plan``, with the skipped folders flagged. The ids in ``workspaces`` limit it.
     """
     estate = Estate(spark, source)
-    files = within(checkout_files(estate, checkout, start_path), workspaces)
+    files = checkout_files(estate, checkout, start_path, workspaces)
     plan = plan_deployment(files, within(estate.catalog_items, workspaces), start_path)
     return Output(spark, output).publish("deploy_plan", plan, F.col("action") == "skip")
 
@@ -113,13 +113,13 @@ def deploy_all_items(
 ) -> DataFrame:
     """Deploy all checkouts: upsert every local item into the store, leaving the others alone.
 
-    Maintains ``deployed_items`` below ``output``, and publishes ``deployed_folders`` with the
-    skipped ones quarantined. Of several folders for one item, the first says where it is created
-    and the last gives its definition. ``types`` and the ids in ``workspaces`` limit the deployment.
+    Maintains ``deployed_items``, which follows each new landing, and publishes ``deployed_folders``
+    with the skipped ones quarantined. Of several folders for one item, the first says where it is
+    created and the last gives its definition. ``types`` and the ids in ``workspaces`` limit it.
     """
     estate, out = Estate(spark, source), Output(spark, output)
     store = DeployedItems(estate, out)
-    files = within(checkout_files(estate, checkout, start_path), workspaces)
+    files = checkout_files(estate, checkout, start_path, workspaces, reused=True)
     local = local_items(files, start_path).where(F.col("item_type").isin(list(types)))
     local = with_deployed_ids(local, within(store.items, workspaces))
     problem = F.when(F.isnull("display_name"), "no_name_in_platform_file")

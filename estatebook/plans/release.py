@@ -95,7 +95,7 @@ def release_build(
     ``parameter_values``.
     """
     estate = Estate(spark, source)
-    files, items = checkout_files(estate, checkout, start_path), estate.catalog_items
+    files, items = checkout_files(estate, checkout, start_path, reused=True), estate.catalog_items
     parameter_values = settings_table(estate, settings)
     release = assemble_release(
         plan_deployment(files, items, start_path),

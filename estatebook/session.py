@@ -4,8 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on these: JSON that repeats a key is well-formed, and the last value counts.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+REQUIRED_SETTINGS = {
+    # JSON that repeats a key is well-formed, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark refuses a Python data source that takes filters unless it may hand them over.
+    "spark.sql.python.filterPushdown.enabled": "true",
+}
 
 # Only speed depends on these.
 RECOMMENDED_SETTINGS = {
@@ -25,7 +29,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def require_settings(spark: SparkSession) -> None:
-    """Apply the settings that results depend on to a session made elsewhere."""
+    """Apply the settings that the jobs cannot do without to a session made elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
 

@@ -57,6 +57,11 @@ class Estate:
         file_format, location = self._locate(table)
         return self.spark.read.load(location, file_format, SCHEMAS[table], mode="FAILFAST")
 
+    def has(self, table: str) -> bool:
+        """Whether the table was landed in any form."""
+        forms = (f"{self.root}/{table}.{ending}" for ending in ("parquet", "json", "json5"))
+        return any(filesystem.exists(self.spark, form) for form in forms)
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         file_format, location = self._locate(table)

@@ -12,63 +12,72 @@ import posixpath
 import sys
 from collections.abc import Iterator
 from errno import EILSEQ, EINVAL, ENAMETOOLONG
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.functions import paths
+from estatebook.session import require_settings
 from estatebook.sources import filesystem
 from estatebook.sources.files import locate
+from estatebook.sources.listing import CheckoutListing
 from estatebook.sources.output import COMPLETE_MARK, Output, current_version, next_version
-from estatebook.sources.scratch import any_row, materialize
+from estatebook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCH_BYTES = 32 << 20
-_EXAMPLES_IN_WARNING = 10
+_BYTES_PER_TASK = 32 << 20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 4 << 10
+_EXAMPLES = 10
 
 # The errors by which a file system refuses a name. Any other fails the task, which is then retried.
 _BAD_NAME = (ENAMETOOLONG, EILSEQ, EINVAL)
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """All files below the root as ``(workspace_id, file_path, file_bytes)``, except ``.git``.
+def read_tree(
+    spark: SparkSession, root: str, wanted: Column | None = None, workspace_id: str | None = None
+) -> DataFrame:
+    """The files below the root as ``(workspace_id, file_path, file_bytes)``, except ``.git``.
 
-    Of a root that `publish_tree` wrote to, the current version is read. Symbolic links, which can
-    lead anywhere, and files outside any workspace are left out with a warning in the log.
+    With a ``workspace_id``, the root is that workspace's checkout itself. Of a root that
+    `publish_tree` wrote to, the current version is read. Symbolic links, which can lead anywhere,
+    and files outside any workspace are left out with a warning in the log.
 
-    The tree is listed level by level, each level's directories spread over the cluster, so one
-    huge checkout is no more of a bottleneck than many small ones. Every file is opened once.
+    The tree is listed now, and only as far as the condition ``wanted`` calls for; see `listing`. A
+    file is opened only when a query needs its bytes, after any filter on workspace and path. Files
+    are dealt to tasks by name, so one huge checkout is no bottleneck.
     """
-    root = filesystem.qualified(spark, current_version(spark, str(root)) or root)
-    tasks = spark.sparkContext.defaultParallelism
-    directories, levels = spark.range(1).select(F.lit("").alias("path")), []
-    while not levels or any_row(levels[-1], "kind = 'directory'"):
-        entries = directories.repartition(tasks, "path").mapInArrow(
-            partial(_list_directories, root), "path string, kind string"
-        )
-        levels.append(materialize(entries))
-        directories = levels[-1].where("kind = 'directory'").select("path")
-
-    listed = reduce(DataFrame.union, levels).where("kind != 'directory'")
-    listed = listed.where(F.col("path") != COMPLETE_MARK)
-    is_wanted = F.expr("kind = 'file' AND contains(path, '/')")
-    if examples := [row.path for row in listed.where(~is_wanted).take(_EXAMPLES_IN_WARNING)]:
-        count = listed.where(~is_wanted).count()
+    if workspace_id is None:
+        root = current_version(spark, str(root)) or root
+    root, tasks = filesystem.qualified(spark, root), spark.sparkContext.defaultParallelism
+    require_settings(spark)
+    spark.dataSource.register(CheckoutListing)
+    options = {"tasks": tasks} | ({} if workspace_id is None else {"workspace_id": workspace_id})
+    entries = spark.read.load(root, CheckoutListing.name(), **options)
+    listed = materialize(entries if wanted is None else entries.where(wanted))
+
+    path = F.concat_ws("/", "workspace_id", "file_path")
+    is_left_out = (F.col("kind") != "file") & (path != f"{COMPLETE_MARK}/")
+    work = F.zeroifnull(F.sum(F.col("size_bytes") + _OPENING_BYTES))
+    size, count = listed.select(work, F.count_if(is_left_out)).first()
+    if count:
+        examples = [name for (name,) in listed.where(is_left_out).select(path).take(_EXAMPLES)]
         logger.warning("Left out %d links or stray files of %s, such as %s", count, root, examples)
 
-    spread = listed.where(is_wanted).repartition(tasks, "path")
-    files = spread.mapInArrow(partial(_read_files, root), "path string, file_bytes binary")
-    workspace = F.substring_index("path", "/", 1)
-    located = workspace.alias("workspace_id"), paths.below("path", workspace).alias("file_path")
-    return materialize(files.select(*located, "file_bytes"))
+    @F.arrow_udf("binary")
+    def read_files(names: pa.Array) -> pa.Array:
+        return _read_files(root, names)
+
+    content = read_files(path if workspace_id is None else "file_path").alias("file_bytes")
+    spread = listed.where("kind = 'file'").repartition(max(tasks, size // _BYTES_PER_TASK), path)
+    return spread.select("workspace_id", "file_path", content)
 
 
 def publish_tree(out: Output, name: str, files: DataFrame, root: str) -> None:
@@ -110,39 +119,14 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _list_directories(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(root: str, names: pa.Array) -> pa.Array:
     store, base = locate(root)
 
-    def kind(entry: fs.FileInfo) -> str:
-        if isinstance(store, fs.LocalFileSystem) and os.path.islink(entry.path):
-            return "link"
-        return "directory" if entry.type == fs.FileType.Directory else "file"
-
-    for batch in batches:
-        entries = [
-            {"path": posixpath.relpath(entry.path, base), "kind": kind(entry)}
-            for directory in batch["path"].to_pylist()
-            for entry in store.get_file_info(fs.FileSelector(posixpath.join(base, directory)))
-            if entry.base_name != ".git"
-        ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
+    def read(name: str) -> bytes:
+        with store.open_input_stream(f"{base}/{name}", compression=None) as stream:
+            return stream.read()
 
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = locate(root)
-    files, size = [], 0
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                content = stream.read()
-            files.append({"path": path, "file_bytes": content})
-            size += len(path) + len(content)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files)
-                files, size = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
+    return pa.array(map(read, names.to_pylist()), pa.binary())
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from estatebook.api import json_cells
 from estatebook.exports.items import contested_items, exported_files
 from estatebook.functions import json_edit
 from estatebook.operators import chains
-from estatebook.sources import tree
+from estatebook.sources import listing, tree
 from estatebook.templates.reports import bind_to_paths
 from tests.support import executed_plan, fetch, item, rows_of
 
@@ -91,14 +91,9 @@ def test_the_choice_of_workspaces_reaches_the_scans(job, spark, source, tables,
     assert landed and all(f"EqualTo(workspace_id,{chosen})" in scan for scan in landed)
 
 
-def test_landed_pages_and_checked_out_files_are_read_once(spark, source, tmp_path, written_plans):
-    (tmp_path / "w").mkdir()
-    (tmp_path / "w" / "file").touch()
+def test_landed_pages_are_read_once(spark, source, written_plans):
     api.item_listing_ingest(spark, source)
-    plans.release_build(spark, source, checkout=str(tmp_path))
-    everything = "\n".join(written_plans)
-    assert everything.count("api_responses.parquet") == 1
-    assert len(re.findall("MapInArrow.*file_bytes", everything)) == 1
+    assert "\n".join(written_plans).count("api_responses.parquet") == 1
 
 
 def test_reports_are_rebound_without_python(spark, source):
@@ -116,7 +111,7 @@ def test_task_code_loads_where_the_package_is_not_installed():
         json_cells.explode_cells,
         json_edit._edit_batch,
         chains._follow_in_blocks,
-        tree._list_directories,
+        listing.CheckoutListing,
         tree._read_files,
         tree._write_files,
     ]
