@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estatebook.functions import paths
 from estatebook.functions.encoding import fingerprint, is_base64
-from estatebook.functions.evaluation import let
+from estatebook.functions.evaluation import let, once
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
@@ -71,11 +71,17 @@ def judged_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
         )
 
     files = let(F.transform("definition_files", _checked), all_judged)
-    return definitions.select("item_id", "workspace_id", "fetched_at", files.alias("files"))
+    return definitions.select("item_id", "workspace_id", "fetched_at", once(files).alias("files"))
 
 
 def current_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
-    """The latest of each item's `judged_fetches`."""
+    """The latest of each item's `judged_fetches`.
+
+    Whole files cross the shuffle either way, so they are decoded after it, when only the latest are
+    left. To spare other jobs the older fetches, give them the result of `fetches.latest_of`.
+    """
+    if keep is keep_bytes:
+        return judged_fetches(last_per_key(definitions, ["item_id"], ["fetched_at"]), keep)
     return last_per_key(judged_fetches(definitions, keep), ["item_id"], ["fetched_at"])
 
 

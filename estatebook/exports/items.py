@@ -11,6 +11,7 @@ from estatebook.catalog.items import LIST_ORDER, authored_models, distinct_items
 from estatebook.catalog.names import resolve_in_workspaces
 from estatebook.definitions import unpack
 from estatebook.definitions.checkouts import ITEM_FOLDER
+from estatebook.definitions.fetches import latest_of
 from estatebook.definitions.main_files import FILE, rows_or_problem
 from estatebook.exports.publishing import publish_files
 from estatebook.functions import paths
@@ -160,9 +161,8 @@ def _count_files(*verdicts: str) -> Column:
 
 
 def _fetch_some(placed: DataFrame, definitions: DataFrame) -> DataFrame:
-    """`fetch_for_export` without decoding the definitions of any other item."""
-    wanted = lookup(definitions, placed, "item_id", "left_semi")
-    return fetch_for_export(placed, wanted, unpack.keep_bytes)
+    """`fetch_for_export` for a part of the tenant, which reads as little else as it can."""
+    return fetch_for_export(placed, latest_of(definitions, placed), unpack.keep_bytes)
 
 
 def _publish(out: Output, table: str, laid_out: DataFrame, tree: str | None) -> DataFrame:

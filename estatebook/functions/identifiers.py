@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ZERO_UUID = "00000000-0000-0000-0000-000000000000"
 
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+
 
 def is_uuid(text: Column) -> Column:
     """Whether 32 hex digits remain without ``urn:``, ``uuid:``, outer braces and hyphens."""
@@ -12,6 +14,20 @@ def is_uuid(text: Column) -> Column:
     return text.isNotNull() & F.replace(bare, F.lit("-")).rlike(r"\A[0-9a-fA-F]{32}\z")
 
 
+def uuids_in(text: Column) -> Column:
+    """All UUIDs of the usual form within the text, as they are written."""
+    return F.regexp_extract_all(text, F.lit(_UUID), 0)
+
+
+def with_uuids_replaced(text: Column, new_ids: Column) -> Column:
+    """The text with each UUID that a map has in lower case replaced, all in one pass."""
+
+    def rejoined(before: Column, uuid: Column) -> Column:
+        return F.concat_ws("", before, F.coalesce(F.try_element_at(new_ids, F.lower(uuid)), uuid))
+
+    return F.array_join(F.zip_with(F.split(text, _UUID), uuids_in(text), rejoined), "")
+
+
 def derived_uuid(*parts: Column | str) -> Column:
     """A name-based UUID (version 8) that depends only on ``parts``.
 
@@ -19,3 +35,8 @@ def derived_uuid(*parts: Column | str) -> Column:
     """
     digest = F.sha2(F.to_json(F.array(*parts)), 256)
     return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
+
+
+def is_derived(uuid: Column) -> Column:
+    """Whether the id is a `derived_uuid`, which the service's random ones never look like."""
+    return uuid.like("________-____-8___-a___-____________")

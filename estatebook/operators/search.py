@@ -1,13 +1,15 @@
 """Finding any of very many literal texts, the needles, by equality instead of trying each.
 
 What the needles have in common is summed up in one regular expression: the characters that they
-start with, consist of and end with. Its size is bounded by the alphabet, however many needles
-there are. It picks the few pieces of a text that might be a needle, and a join decides.
+start with and consist of, and how they end. Its size is bounded, however many needles there are.
+It picks the few pieces of a text that might be a needle, and a join decides.
 
 Needles such as host names differ at the start and agree at the end, so texts are read backwards.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from estatebook.functions.text import captures
 PLACES = "array<struct<gap: int, pieces: array<string>>>"
 
 _ENDING = 6
+# Up to so many different endings are spelled out; of more, only the characters at each place are.
+_SPELLED_ENDINGS = 4096
 
 
 def piece_finder(needles: DataFrame) -> Callable[[Column], Column]:
@@ -35,8 +39,13 @@ def piece_finder(needles: DataFrame) -> Callable[[Column], Column]:
     if not lengths:
         return lambda text: F.array().cast(PLACES)
 
-    ending, longest = [_any_of(last) for last in endings[: min(lengths)]], max(lengths)
+    endings, longest = endings[: min(lengths)], max(lengths)
+    ending = [_any_of(last) for last in endings]
     shape = f"{''.join(ending)}{_any_of(alphabet)}{{0,{longest}}}"
+    if math.prod(map(len, endings)) > _SPELLED_ENDINGS:
+        spelled = needles.select(F.left(F.reverse("needle"), F.lit(len(ending)))).distinct()
+        if len(found := spelled.take(_SPELLED_ENDINGS + 1)) <= _SPELLED_ENDINGS:
+            shape = f"(?={_one_of(text for (text,) in found)}){shape}"
     pattern = rf"(?s)\G(.*?(?=({shape})).)"
 
     def place(match: Column, number: Column) -> Column:
@@ -51,7 +60,8 @@ def piece_finder(needles: DataFrame) -> Callable[[Column], Column]:
 
     def find(text: Column) -> Column:
         # Most texts have no such ending anywhere, which one plain search shows.
-        return let(F.when(text.rlike("".join(ending[::-1])), F.reverse(text)).otherwise(""), places)
+        backwards = F.when(text.rlike("".join(ending[::-1])), F.reverse(text)).otherwise("")
+        return let(backwards, places).cast(PLACES)
 
     return find
 
@@ -81,3 +91,12 @@ def count_pieces(rows: DataFrame, key: Sequence[str], places: Column) -> DataFra
 
 def _any_of(characters: Iterable[str]) -> str:
     return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(characters)) + "]"
+
+
+def _one_of(texts: Iterable[str]) -> str:
+    """A pattern for texts of one length, with common beginnings written, and so tried, once."""
+    branches = [
+        _any_of(first) + _one_of(text[1:] for text in alike)
+        for first, alike in groupby(sorted(filter(None, texts)), key=lambda text: text[0])
+    ]
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)

@@ -19,6 +19,7 @@ from estatebook import item_types
 from estatebook.catalog.folders import folder_tree
 from estatebook.catalog.items import ITEM_NAME, first_of_each_name, place_items
 from estatebook.catalog.names import release_stages
+from estatebook.definitions.fetches import latest_of
 from estatebook.functions.identifiers import derived_uuid
 from estatebook.operators.graph import layers
 from estatebook.operators.joins import lookup
@@ -186,9 +187,7 @@ def stage_promotion(
     estate, out = Estate(spark, source), Output(spark, output)
     chains, tree = chosen_chains(estate.tenant_objects, chain), folder_tree(estate.folders)
     references = StageReferences(chains, estate.workspaces, estate.catalog_items)
-    definitions = estate.item_definitions
-    if chain is not None:
-        definitions = lookup(definitions, references.items, "item_id", "left_semi")
+    definitions = latest_of(estate.item_definitions, references.items)
 
     placed = place_items(first_of_each_name(references.items), tree).drop("shortcuts")
     examined = materialize(promoted_files.examine(placed, definitions, references))

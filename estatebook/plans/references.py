@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from estatebook.catalog.items import ITEM_NAME, distinct_items, first_of_each_name, workspace_names
 from estatebook.catalog.names import release_stages
 from estatebook.definitions import unpack
+from estatebook.definitions.fetches import latest_of
 from estatebook.functions.encoding import utf8_text
 from estatebook.functions.evaluation import let
+from estatebook.functions.identifiers import uuids_in
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key
-from estatebook.operators.search import count_pieces, piece_finder
+from estatebook.operators.search import PLACES, count_pieces, piece_finder
 from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
 from estatebook.sources.estate import Estate
 from estatebook.sources.scratch import materialize
 
-_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
-
 # What a workspace or an item can be referred to by: the kind, how it is searched for, and the text.
 _HANDLES = (
     ("workspace", "id", "IF(item_id IS NULL, workspace_id, NULL)"),
@@ -94,9 +94,9 @@ def mentions(rows: DataFrame, key: Sequence[str], scans: Column) -> DataFrame:
 
 def _uuids(text: Column) -> Column:
     return F.transform(
-        F.regexp_extract_all(text, F.lit(_UUID), 0),
+        uuids_in(text),
         lambda uuid: F.struct(F.length(uuid).alias("gap"), F.array(F.lower(uuid)).alias("pieces")),
-    )
+    ).cast(PLACES)
 
 
 def _texts() -> Column:
@@ -115,15 +115,18 @@ def _handles(owners: DataFrame) -> DataFrame:
 def promotion_references(spark: SparkSession, source: str) -> DataFrame:
     """Find every id, name and address that points into another stage, and what it must become.
 
-    All text files of an item are searched. They are reduced to a few pieces while they are scanned.
+    All current text files of the items that would move are searched, and no others. They are
+    reduced to a few pieces while they are scanned.
     """
     estate = Estate(spark, source)
     references = StageReferences(estate.tenant_objects, estate.workspaces, estate.catalog_items)
+    moves = stage_moves(stage_pairs(estate.tenant_objects), references.items)
+    moves = materialize(moves.select(*MOVE, TARGET))
     fetches = unpack.current_fetches(
-        estate.item_definitions, lambda _, file: [references.scan(utf8_text(file)).alias("scan")]
+        latest_of(estate.item_definitions, moves.selectExpr("source_item_id AS item_id")),
+        lambda _, file: [references.scan(utf8_text(file)).alias("scan")],
     )
     found = mentions(fetches, ["item_id"], F.col("files.scan"))
-    moves = stage_moves(stage_pairs(estate.tenant_objects), references.items).select(*MOVE, TARGET)
     mentioned = lookup(moves, found.withColumnRenamed("item_id", MOVE[-1]), MOVE[-1], "inner")
     return references.resolve(mentioned).select(
         *MOVE, "kind", "source_text", "occurrences", "target_text"
