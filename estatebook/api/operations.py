@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from estatebook.api.responses import calls
 from estatebook.functions import json
+from estatebook.operators.ranking import folded
 from estatebook.sources.estate import Estate
 
 # A client checks once and then polls this many times before it gives up.
@@ -14,42 +15,48 @@ MAX_POLLS = 10
 FINAL_STATUSES = ("Succeeded", "Failed", "Undefined")
 WAITING_STATUSES = ("Running", "NotStarted")
 
-
-def fold_polls(responses: DataFrame) -> DataFrame:
-    """One row per operation, with its ``outcome`` and the call that decided it.
-
-    An unknown status is an ``error`` at the first check and ignored later. Otherwise the first
-    final status decides between ``ok`` and ``failed``. Without one, the outcome is
-    ``retries_exceeded`` once all polls are there, and ``pending`` until then. The aggregates are
-    indifferent to order and repeats, so ``responses`` may just as well be a stream.
+# How `poll_summaries` add up to that of their operation, in any order, any number of times and any
+# grouping. Only an operation that no poll decides can run out of retries.
+POLL_FOLD = {
+    "workspace_id": "max_by(workspace_id, rank)",
+    "outcome": f"""IF(max(rank) <= {MAX_POLLS} AND bit_count(bit_or(calls_seen)) > {MAX_POLLS},
+        'retries_exceeded', max_by(outcome, rank))""",
+    "last_status": "max_by(last_status, rank)",
+    "polls": "max_by(polls, rank)",
+    "decided_at": "max_by(decided_at, rank)",
+    "rank": "max(rank)",
+    "calls_seen": "bit_or(calls_seen)",
+}
+
+
+def poll_summaries(responses: DataFrame) -> DataFrame:
+    """What each poll, taken alone, says of its operation; ``responses`` may be a stream.
+
+    An unknown status is an ``error`` at the first check and ignored later. A final status decides
+    between ``ok`` and ``failed``, and any other leaves the operation ``pending``. The earliest call
+    that decides has the highest ``rank``; of the others, the latest has.
     """
-    call_no, status = F.col("call_no"), F.col("status")
+    call_no, status = F.col("call_no"), F.col("last_status")
     polls = calls(responses.where(call_no.between(0, MAX_POLLS)), "operations").withColumn(
-        "status", F.coalesce(json.string_at("document", "$.status"), F.lit("Unknown"))
+        "last_status", F.coalesce(json.string_at("document", "$.status"), F.lit("Unknown"))
     )
     verdict = (
         F.when(status == "Succeeded", "ok")
         .when(status.isin(*FINAL_STATUSES), "failed")
         .when((call_no == 0) & ~status.isin(*WAITING_STATUSES), "error")
     )
-    # The earliest call with a verdict outranks all others; of those, the latest ranks highest.
-    rank = F.when(verdict.isNull(), call_no).otherwise(2 * MAX_POLLS + 1 - call_no)
-    call = F.struct(verdict.alias("verdict"), "status", "call_no", "workspace_id", "requested_at")
-    operations = polls.groupBy("request_id").agg(
-        F.max_by(call, rank).alias("deciding"),
-        F.expr("bit_count(bit_or(shiftleft(1, call_no)))").alias("calls_seen"),
-    )
-    undecided = F.when(F.col("calls_seen") > MAX_POLLS, "retries_exceeded").otherwise("pending")
-    return operations.select(
-        "request_id",
-        "deciding.workspace_id",
-        F.coalesce("deciding.verdict", undecided).alias("outcome"),
-        F.col("deciding.status").alias("last_status"),
-        F.col("deciding.call_no").alias("polls"),
-        F.col("deciding.requested_at").alias("decided_at"),
-    )
+    return polls.withColumns(
+        {
+            "outcome": F.coalesce(verdict, F.lit("pending")),
+            "polls": call_no,
+            "decided_at": F.col("requested_at"),
+            "rank": F.when(verdict.isNull(), call_no).otherwise(2 * MAX_POLLS + 1 - call_no),
+            "calls_seen": F.expr("shiftleft(1, call_no)"),
+        }
+    ).select("request_id", *POLL_FOLD)
 
 
 def operation_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Fold the status polls of every long-running operation into its outcome."""
-    return fold_polls(Estate(spark, source).api_responses)
+    summaries = poll_summaries(Estate(spark, source).api_responses)
+    return folded(summaries, ["request_id"], POLL_FOLD).drop("rank", "calls_seen")

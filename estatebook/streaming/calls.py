@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatebook.api.operations import fold_polls
+from estatebook.api.operations import POLL_FOLD, poll_summaries
 from estatebook.api.redaction import redacted
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.streaming.running import FILES_PER_BATCH, maintain
+from estatebook.streaming.running import FILES_PER_BATCH, accumulate, maintain
 
 THROTTLED_STATUS = 429
 LATE_AFTER = "INTERVAL 10 MINUTES"
@@ -83,9 +83,9 @@ def stream_operation_outcomes(
 ) -> DataFrame:
     """Track the outcome of long-running operations as their status polls arrive, in any order.
 
-    Upserts into ``operation_outcomes``.
+    Upserts into ``operation_outcomes``, which is all that is remembered of earlier polls.
     """
     responses = Estate(spark, source).stream("api_responses", files_per_batch)
-    outcomes = fold_polls(responses).select("request_id", "outcome", "last_status", "polls")
-    out = Output(spark, output)
-    return maintain(out, "operation_outcomes", outcomes, interval, key=["request_id"])
+    polls, out = poll_summaries(responses), Output(spark, output)
+    outcomes = accumulate(out, "operation_outcomes", polls, interval, ["request_id"], POLL_FOLD)
+    return outcomes.select("request_id", "outcome", "last_status", "polls")

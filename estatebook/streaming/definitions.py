@@ -1,9 +1,10 @@
-"""An incremental backup of definitions."""
+"""Definitions as they arrive: an incremental backup, and a landing that can be read in parts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.definitions import unpack
+from estatebook.definitions.fetches import BUCKET, bucket_of
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
@@ -53,3 +54,31 @@ def stream_definition_store(
     return files.select(
         "item_id", "file_path", "workspace_id", "fetched_at", "size_bytes", "sha256"
     )
+
+
+def stream_definition_landing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    buckets: int = 64,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> DataFrame:
+    """Land arriving fetches partitioned by workspace, so that a job on a few reads only theirs.
+
+    Appends each fetch once to ``item_definitions.parquet``, which makes ``output`` a source for the
+    other jobs, and returns how many each workspace has. Choose ``buckets`` so that one is a small
+    read; the number may be raised later. A large workspace is written by many tasks.
+    """
+    out = Output(spark, output)
+    arriving = Estate(spark, source).stream("item_definitions", files_per_batch)
+    writer = (
+        arriving.withColumn(BUCKET, bucket_of("workspace_id", buckets))
+        .repartitionByRange(BUCKET, "workspace_id", "item_id")
+        .writeStream.format("parquet")
+        .partitionBy(BUCKET)
+        .option("path", f"{out.location}/item_definitions.parquet")
+    )
+    run(writer, out, "item_definitions", interval)
+    landed = Estate(spark, out.location).item_definitions
+    return landed.groupBy("workspace_id").agg(F.count("*").alias("fetches"))

@@ -1,25 +1,18 @@
 """The live state of refreshes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.streaming.running import FILES_PER_BATCH, maintain
+from estatebook.streaming.running import FILES_PER_BATCH, accumulate
 
+_STATE = ("model_id", "refresh_status", "start_time", "end_time", "error_code")
 
-def refresh_states(sightings: DataFrame) -> DataFrame:
-    """Each refresh as it was last seen, with when it was first and last seen."""
-    state = F.struct("model_id", "refresh_status", "start_time", "end_time", "error_code")
-    return (
-        sightings.groupBy("refresh_id")
-        .agg(
-            F.max_by(state, "seen_at").alias("state"),
-            F.min("seen_at").alias("first_seen_at"),
-            F.max("seen_at").alias("last_seen_at"),
-        )
-        .select("refresh_id", "state.*", "first_seen_at", "last_seen_at")
-    )
+# A refresh is as it was last seen, with when it was first and last seen.
+SIGHTING_FOLD = {name: f"max_by({name}, last_seen_at)" for name in _STATE} | {
+    "first_seen_at": "min(first_seen_at)",
+    "last_seen_at": "max(last_seen_at)",
+}
 
 
 def stream_refresh_states(
@@ -33,5 +26,7 @@ def stream_refresh_states(
 
     Upserts into ``refresh_states``.
     """
-    states = refresh_states(Estate(spark, source).stream("refreshes", files_per_batch))
-    return maintain(Output(spark, output), "refresh_states", states, interval, key=["refresh_id"])
+    sightings = Estate(spark, source).stream("refreshes", files_per_batch)
+    seen = "seen_at AS first_seen_at", "seen_at AS last_seen_at"
+    states, out = sightings.selectExpr("refresh_id", *_STATE, *seen), Output(spark, output)
+    return accumulate(out, "refresh_states", states, interval, ["refresh_id"], SIGHTING_FOLD)

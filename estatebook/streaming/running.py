@@ -1,17 +1,18 @@
 """Running a stream so that it can be stopped and resumed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from estatebook.operators.ranking import folded
 from estatebook.sources.output import Output
 from estatebook.sources.tables import BatchTable
 
 FILES_PER_BATCH = 1000
 
-# Nothing may be dropped for being late, so state is never evicted and has to live off the heap.
+# Nothing may be dropped for being late, so what state a stream has must live off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,6 +58,29 @@ def maintain(
     return table.read()
 
 
+def accumulate(
+    out: Output,
+    name: str,
+    summaries: DataFrame,
+    interval: str | None,
+    key: Sequence[str],
+    fold: Mapping[str, str],
+) -> DataFrame:
+    """`run` a stream of partial summaries into a table that folds them by ``key``, and return it.
+
+    A key's state lasts for one batch and then passes into the table, which folds it with what is
+    there when it is read or compacted. So a row counts however late it comes, the stream's own
+    progress holds no state, and a batch costs the same whatever the length of the history.
+    """
+    table = BatchTable(out, name, summaries.schema, key, fold=fold)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(folded(batch, key, fold), batch_id)
+
+    run(summaries.writeStream.foreachBatch(store_batch), out, name, interval)
+    return table.read()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand while they go to several tables; lost blocks are recomputed."""
