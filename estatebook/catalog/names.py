@@ -4,7 +4,7 @@ Each listing is reduced to a dictionary with the first listed object of every na
 references are joined to it. Names compare exactly: case, white space and Unicode form matter.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,27 @@ def workspace_dictionary(workspaces: DataFrame) -> DataFrame:
     return _dictionary(listed)
 
 
+def object_ids(objects: DataFrame, kind: str, references: Iterable[str]) -> dict[str, str]:
+    """The id that each name or id among a job's options stands for. An unknown one is an error."""
+    if not (wanted := set(references)):
+        return {}
+    listed = _of_kind(objects, kind).selectExpr(
+        "explode(array(object_id, display_name)) AS asked", "object_id", "list_pos"
+    )
+    order = [F.col("asked") != F.col("object_id"), "list_pos", "object_id"]
+    meant = first_per_key(listed.where(F.col("asked").isin(wanted)), ["asked"], order)
+    ids = dict(meant.select("asked", "object_id").collect())
+    if unknown := sorted(wanted - ids.keys()):
+        raise ValueError(f"There is no such {kind}: {', '.join(unknown)}")
+    return ids
+
+
+def workspace_ids(workspaces: DataFrame, references: Iterable[str]) -> dict[str, str]:
+    """`object_ids` of workspaces."""
+    listed = workspaces.selectExpr("workspace_id AS object_id", "'workspace' AS kind", "*")
+    return object_ids(listed, "workspace", references)
+
+
 def tenant_dictionary(workspaces: DataFrame, objects: DataFrame) -> DataFrame:
     """``(kind, name, id)`` of the first listed tenant-wide object of every kind and name."""
     listed = _of_kind(objects.where("kind != 'workspace'"), *TENANT_KINDS).selectExpr(

@@ -1,27 +1,81 @@
-"""The stored copies of landed tables into which jobs write what they have decided."""
+"""The stored copies of landed tables into which jobs write what they have decided.
+
+What a job decides reaches the service later, and comes back in some landing after that. Until then
+the job has to remember it, or it would decide the same again. It must not remember anything else,
+or it would miss what happened in the service meanwhile. So only the changes are carried from run to
+run, and `operators.merging` lays them over each new landing.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.operators.ranking import last_per_key
+from estatebook.operators import merging
+from estatebook.operators.ranking import first_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import materialize
 
 ASSIGNMENT = ["scope_id", "principal_id"]
 
+Revision = Callable[[DataFrame], DataFrame]
+
+
+class WorkingCopy:
+    """The table ``<name>`` of an output, and beside it the ``<name>_changes`` that it is made with.
+
+    ``alias`` names the columns by which a created row is recognised under another key. ``revise``
+    may adjust the pending changes of earlier runs before they are merged.
+
+    Attributes:
+        landed: Each landed row once.
+        rows: The same with the changes of earlier runs that are still pending.
+    """
+
+    def __init__(
+        self,
+        out: Output,
+        name: str,
+        landed: DataFrame,
+        key: Sequence[str],
+        alias: Sequence[str] = (),
+        revise: Revision | None = None,
+    ):
+        self._out, self._name, self._key = out, name, list(key)
+        self.rows = self.landed = first_per_key(landed, key, key)
+        self._earlier = out.read(f"{name}_changes")
+        if self._earlier is not None:
+            pending = self._earlier.where(merging.PENDING)
+            pending = revise(pending) if revise else pending
+            self._earlier = materialize(merging.reconcile(pending, self.landed, key, alias))
+            self.rows = merging.overlay(self.landed, self._earlier, key)
+
+    def save(self, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
+        """Publish the copy with these whole rows put in and these keys taken out, each key once.
+
+        Changes that have landed are listed one last time, and those that were overruled are
+        flagged. The changes are written first: the copy can always be made again from them.
+        """
+        changes = merging.as_changes(self.landed, self._key, upserts, deletions)
+        if self._earlier is not None:
+            changes = changes.union(self._earlier.join(changes, self._key, "left_anti"))
+        is_overruled = F.col("state") == "overruled"
+        changes = self._out.publish(f"{self._name}_changes", changes, is_overruled)
+        self._out.publish(self._name, merging.overlay(self.landed, changes, self._key))
+
 
-def stored_workspaces(estate: Estate, out: Output) -> DataFrame:
-    """Each workspace once: as the last run left it, or as it was landed if it is new since."""
-    return _stored_or_landed(estate, out, "workspaces", ["workspace_id"])
+def stored_workspaces(estate: Estate, out: Output) -> WorkingCopy:
+    """The workspaces. One that was created here has landed as soon as its name has."""
+    return WorkingCopy(out, "workspaces", estate.workspaces, ["workspace_id"], ["display_name"])
 
 
-def stored_assignments(estate: Estate, out: Output) -> DataFrame:
-    """Each role assignment once: as the last run left it, or as it was landed if it is new."""
-    return _stored_or_landed(estate, out, "role_assignments", ASSIGNMENT)
+def stored_objects(estate: Estate, out: Output) -> WorkingCopy:
+    """The tenant's objects. One that was created here has landed as soon as its name has."""
+    alias = ["kind", "display_name"]
+    return WorkingCopy(out, "tenant_objects", estate.tenant_objects, ["object_id"], alias)
 
 
-def _stored_or_landed(estate: Estate, out: Output, table: str, key: list[str]) -> DataFrame:
-    rows, stored = estate.read(table).withColumn("is_stored", F.lit(False)), out.read(table)
-    if stored is not None:
-        rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
-    return last_per_key(rows, key, ["is_stored", key[0]]).drop("is_stored")
+def stored_assignments(estate: Estate, out: Output, revise: Revision | None = None) -> WorkingCopy:
+    """The role assignments."""
+    return WorkingCopy(out, "role_assignments", estate.role_assignments, ASSIGNMENT, revise=revise)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.catalog.names import object_ids
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key
 from estatebook.plans.copies import stored_workspaces
@@ -87,14 +88,7 @@ def named_domains(mapping: Mapping[str, Sequence[str]], objects: DataFrame) -> D
 
     A capacity that is listed twice goes to the later domain. An unknown domain is an error.
     """
-    listed = objects.where("kind = 'domain'").selectExpr(
-        "explode(array(object_id, display_name)) AS asked", "object_id", "list_pos"
-    )
-    meant = listed.where(F.col("asked").isin(list(mapping)))
-    order = [F.col("asked") != F.col("object_id"), "list_pos", "object_id"]
-    ids = dict(first_per_key(meant, ["asked"], order).select("asked", "object_id").collect())
-    if unknown := sorted(mapping.keys() - ids.keys()):
-        raise ValueError(f"There are no such domains: {unknown}")
+    ids = object_ids(objects, "domain", mapping)
     pairs = {capacity: ids[domain] for domain in mapping for capacity in mapping[domain]}.items()
     return objects.sparkSession.createDataFrame(pairs, "capacity_id string, domain_id string")
 
@@ -146,17 +140,18 @@ def domain_assignment_by_capacity(
 
     ``mapping`` gives domains, by name or id, with the ids of their capacities. Without it, each
     capacity goes to the domain that most of its workspaces have. Publishes ``capacity_domains``,
-    and maintains a copy of ``workspaces``. A later run starts from that copy.
+    and maintains a copy of ``workspaces``, which keeps the new domains until they have landed.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    workspaces, objects = stored_workspaces(estate, out), estate.tenant_objects
+    stored = stored_workspaces(estate, out)
+    workspaces, objects = stored.rows, estate.tenant_objects
     if mapping is None:
         mapped = prevailing_domains(workspaces, objects)
     else:
         mapped = named_domains(mapping, objects)
     plan = out.publish("capacity_domains", domains_by_capacity(workspaces, objects, mapped))
-    assigned = plan.withColumn("domain_id", F.col("new_domain_id"))
-    out.publish("workspaces", assigned.select(*workspaces.columns))
+    moved = plan.where("action IN ('assign', 'override')")
+    stored.save(moved.withColumn("domain_id", F.col("new_domain_id")))
     return plan.selectExpr(
         "workspace_id", "capacity_id", "domain_id AS old_domain_id", "new_domain_id", "action"
     )

@@ -1,5 +1,7 @@
 """Setting up the stage workspaces that each project's branch mapping calls for."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from estatebook.functions.encoding import utf8_text
 from estatebook.functions.evaluation import once
 from estatebook.functions.identifiers import derived_uuid
 from estatebook.operators.joins import lookup
+from estatebook.operators.ranking import first_per_key
 from estatebook.plans import roles
-from estatebook.plans.copies import stored_assignments, stored_workspaces
+from estatebook.plans.copies import ASSIGNMENT, stored_assignments, stored_workspaces
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 
@@ -18,6 +21,11 @@ from estatebook.sources.output import Output
 BRANCHES_FILE = "branches.json"
 
 
+def new_workspace_id(name: str) -> Column:
+    """The id that a workspace with the name in this column has here until it has landed."""
+    return derived_uuid(F.lit("workspace"), name)
+
+
 def branch_mappings(files: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each checkout's ``project`` and the ``entries`` of its mapping, or else a ``problem``.
 
@@ -75,16 +83,26 @@ def plan_workspaces(mappings: DataFrame, workspaces: DataFrame, granted: DataFra
     )
 
 
+def _on_landed_workspaces(workspaces: DataFrame, pending: DataFrame) -> DataFrame:
+    """Move the pending roles of a provisioned workspace to the id under which it has landed."""
+    landed = workspace_dictionary(workspaces).select(new_workspace_id("name"), "id")
+    moved = lookup(pending, landed.toDF("scope_id", "id"), "scope_id")
+    moved = moved.withColumn("scope_id", F.coalesce("id", "scope_id"))
+    return first_per_key(moved, ASSIGNMENT, [F.asc_nulls_first("id")]).drop("id")
+
+
 def workspace_provisioning(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Set up the stage workspaces that each project's own branch mapping calls for.
 
     Publishes ``workspace_plan``, and ``branch_mappings`` with those that give nothing quarantined.
-    Maintains copies of ``workspaces`` and ``role_assignments``. A later run starts from these.
+    Maintains copies of ``workspaces`` and ``role_assignments``, which keep a created workspace
+    until one of its name has landed.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    workspaces = stored_workspaces(estate, out)
+    stored = stored_workspaces(estate, out)
+    workspaces = stored.rows
     mappings = branch_mappings(estate.support_files, workspaces)
     mappings = out.publish_valid("branch_mappings", mappings)
     granted = roles.wanted_roles(estate.repo_files, roles.ON_WORKSPACES).where("flaw IS NULL")
@@ -93,14 +111,14 @@ def workspace_provisioning(
     created = plan.where("action = 'create'").select(
         F.col("source_workspace_id").alias("workspace_id"),
         "workspace_name",
-        derived_uuid(F.lit("workspace"), "workspace_name").alias("scope_id"),
+        new_workspace_id("workspace_name").alias("scope_id"),
     )
     # Roles come first: a run that stops between the two still finds the workspace missing.
     grants = lookup(granted, created, "workspace_id", "inner")
-    assignments = roles.apply_roles(stored_assignments(estate, out), grants, roles.ON_WORKSPACES)
-    out.publish("role_assignments", assignments)
+    held = stored_assignments(estate, out, partial(_on_landed_workspaces, stored.landed))
+    held.save(roles.granted_roles(held.rows, grants, roles.ON_WORKSPACES))
     new = lookup(created, workspaces, "workspace_id").withColumns(
         {"workspace_id": F.col("scope_id"), "display_name": F.col("workspace_name")}
     )
-    out.publish("workspaces", workspaces.union(new.select(*workspaces.columns)))
+    stored.save(new)
     return plan

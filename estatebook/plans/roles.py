@@ -1,4 +1,4 @@
-"""Bringing role assignments in line with what is wanted. Roles are never taken away."""
+"""Granting the roles that checkouts ask for. Taking roles away is left to `revocation`."""
 
 from typing import NamedTuple
 
@@ -102,8 +102,8 @@ def plan_roles(wanted: DataFrame, assignments: DataFrame) -> DataFrame:
     return lookup(wanted, held, _HOLDER).withColumn("action", action)
 
 
-def apply_roles(assignments: DataFrame, grants: DataFrame, listing: RolesFile) -> DataFrame:
-    """The distinct assignments, with each of the wanted roles granted on its ``scope_id``."""
+def granted_roles(assignments: DataFrame, grants: DataFrame, listing: RolesFile) -> DataFrame:
+    """The new and changed assignments that give each of the wanted roles on its ``scope_id``."""
     changes = grants.groupBy("scope_id", F.col("user_uuid").alias("principal_id")).agg(
         F.min("user_type").alias("user_type"), F.min("wanted_role").alias("wanted_role")
     )
@@ -113,7 +113,7 @@ def apply_roles(assignments: DataFrame, grants: DataFrame, listing: RolesFile) -
             for field in assignments.schema["principal"].dataType
         )
     )
-    merged = assignments.join(changes, ASSIGNMENT, "full").withColumns(
+    merged = changes.join(assignments, ASSIGNMENT, "left").withColumns(
         {
             "scope_kind": F.coalesce("scope_kind", F.lit(listing.scope_kind)),
             "role_name": F.coalesce("wanted_role", "role_name"),
@@ -126,11 +126,10 @@ def apply_roles(assignments: DataFrame, grants: DataFrame, listing: RolesFile) -
 def _sync(
     estate: Estate, out: Output, table: str, wanted: DataFrame, listing: RolesFile
 ) -> DataFrame:
-    assignments = stored_assignments(estate, out)
-    plan = plan_roles(wanted, assignments).select("workspace_id", "entry_no", *_HOLDER, *_DECISION)
+    held = stored_assignments(estate, out)
+    plan = plan_roles(wanted, held.rows).select("workspace_id", "entry_no", *_HOLDER, *_DECISION)
     plan = out.publish(table, plan, F.col("action").isin("invalid", "conflict"))
-    grants = plan.where("action IN ('add', 'update')")
-    out.publish("role_assignments", apply_roles(assignments, grants, listing))
+    held.save(granted_roles(held.rows, plan.where("action IN ('add', 'update')"), listing))
     return plan.where("problem IS NULL").drop("problem")
 
 
@@ -140,10 +139,11 @@ def workspace_role_sync(
     """Validate each checkout's wanted workspace roles, and add or change those that differ.
 
     Publishes ``role_plan``, with malformed files and invalid entries flagged, and maintains a
-    copy of ``role_assignments``. A later run starts from that copy.
+    copy of ``role_assignments``, which keeps what was granted until it has landed.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    wanted = wanted_roles(checkout_files(estate, checkout), ON_WORKSPACES)
+    files = checkout_files(estate, checkout, file_path=ON_WORKSPACES.path)
+    wanted = wanted_roles(files, ON_WORKSPACES)
     scoped = wanted.withColumn("scope_id", F.col("workspace_id"))
     return _sync(estate, out, "role_plan", scoped, ON_WORKSPACES).drop("scope_id")
 
@@ -154,10 +154,10 @@ def connection_role_sync(
     """Validate each checkout's wanted roles on the connections it uses, and add or change them.
 
     Publishes ``connection_role_plan``, with malformed files, invalid entries and conflicts between
-    checkouts flagged, and maintains a copy of ``role_assignments``. A later run starts from that.
+    checkouts flagged, and maintains the copy of ``role_assignments``.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    files = estate.support_files if checkout is None else checkout_files(estate, checkout)
+    files = checkout_files(estate, checkout, file_path=ON_CONNECTIONS.path, table="support_files")
     uses = connection_uses(estate.catalog_items, estate.item_definitions)
     scoped = on_connections(wanted_roles(files, ON_CONNECTIONS), uses, estate.tenant_objects)
     plan = _sync(estate, out, "connection_role_plan", scoped, ON_CONNECTIONS)

@@ -1,12 +1,16 @@
 """Recreating a lakehouse's shortcuts in the next release stage."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatebook.catalog.items import ITEM_NAME, first_of_each_name
 from estatebook.catalog.shortcuts import is_internal, lakehouse_shortcuts
+from estatebook.functions.identifiers import is_derived
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key
+from estatebook.plans.copies import WorkingCopy
 from estatebook.plans.stages import TARGET, stage_moves, stage_pairs
 from estatebook.plans.store import new_item_id
 from estatebook.sources.estate import Estate
@@ -65,8 +69,8 @@ def plan_shortcuts(moves: DataFrame, shortcuts: DataFrame, items: DataFrame) ->
     )
 
 
-def apply_shortcuts(present: DataFrame, plan: DataFrame, on_conflict: str) -> DataFrame:
-    """One shortcut per lakehouse and path: those that are present, and those of the plan.
+def new_shortcuts(present: DataFrame, plan: DataFrame, on_conflict: str) -> DataFrame:
+    """The shortcuts, one per lakehouse and path, that the plan adds to those present or replaces.
 
     A renamed shortcut gets a suffix that follows from its content, so it is added only once.
     """
@@ -77,24 +81,32 @@ def apply_shortcuts(present: DataFrame, plan: DataFrame, on_conflict: str) -> Da
     if on_conflict == "rename":
         suffix = F.when(conflicts, F.left(F.sha1(F.to_json(F.struct(*_CONTENT))), F.lit(8)))
         added = added.withColumn("shortcut_path", F.concat_ws("_", "shortcut_path", suffix))
-    wins = conflicts & F.lit(on_conflict == "overwrite")
-    order = [~wins.eqNullSafe(True), F.asc_nulls_first("chain_id"), "stage_no", "shortcut_no"]
-    merged = first_per_key(present.unionByName(added, allowMissingColumns=True), _PLACE, order)
-    return merged.select("workspace_id", *_PLACE, *_CONTENT)
+        added = added.join(present, _PLACE, "left_anti")
+    return first_per_key(added, _PLACE, ["chain_id", "stage_no", "shortcut_no"])
 
 
 def promote_shortcuts(
     out: Output, moves: DataFrame, items: DataFrame, on_conflict: str
 ) -> DataFrame:
     """Publish ``shortcut_plan`` for the moving lakehouses, apply it to ``shortcuts``, return it."""
-    shortcuts, stored = materialize(listed_shortcuts(items)), out.read("shortcuts")
+    shortcuts = materialize(listed_shortcuts(items))
     needs_attention = F.col("action").isin("invalid", "unresolved", "conflict")
     plan = out.publish("shortcut_plan", plan_shortcuts(moves, shortcuts, items), needs_attention)
-    present = shortcuts if stored is None else stored.unionByName(shortcuts, True)
-    out.publish("shortcuts", apply_shortcuts(present, plan, on_conflict))
+    present = first_per_key(shortcuts, _PLACE, ["shortcut_no"])["workspace_id", *_PLACE, *_CONTENT]
+    stored = WorkingCopy(out, "shortcuts", present, _PLACE, revise=partial(_still_housed, items))
+    stored.save(new_shortcuts(present, plan, on_conflict))
     return plan.drop("workspace_id", "lakehouse_id")
 
 
+def _still_housed(items: DataFrame, pending: DataFrame) -> DataFrame:
+    """Forget the shortcuts of a lakehouse that was deleted, or has landed under another id."""
+    ids = F.explode(F.array("item_id", new_item_id())).alias("lakehouse_id")
+    known = items.where("item_type = 'Lakehouse'").select(ids, "item_id").groupBy("lakehouse_id")
+    listed = known.agg(F.expr("bool_or(lakehouse_id = item_id) AS is_listed"))
+    is_housed = F.coalesce("is_listed", is_derived(F.col("lakehouse_id")))
+    return lookup(pending, listed, "lakehouse_id").where(is_housed).drop("is_listed")
+
+
 def _relinked(shortcuts: DataFrame, items: DataFrame) -> DataFrame:
     name = [TARGET, "link_type", "link_name"]
     names = items.select("workspace_id", "item_id", *ITEM_NAME[1:]).distinct()
@@ -113,8 +125,8 @@ def shortcut_promotion(
     """Recreate every lakehouse's shortcuts in the next stage, linked to that stage's own items.
 
     Publishes ``shortcut_plan``, with invalid, unresolved and conflicting shortcuts flagged, and
-    maintains ``shortcuts``. ``on_conflict`` says whether to ``keep`` or ``overwrite`` a different
-    shortcut that the target has at the same path, or to ``rename`` the new one.
+    maintains a copy of the ``shortcuts``. ``on_conflict`` says whether to ``keep`` or ``overwrite``
+    a different shortcut that the target has at the same path, or to ``rename`` the new one.
     """
     estate = Estate(spark, source)
     items = estate.catalog_items

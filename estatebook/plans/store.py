@@ -1,4 +1,9 @@
-"""The store of deployed items, which deployments and promotions are merged into."""
+"""The store of deployed items, which deployments, promotions and restorations are merged into.
+
+Like the `copies` of narrow tables, it follows each new landing and keeps its own changes only while
+what they replaced is unchanged. Since it holds payloads, the three sides are compared on narrow
+columns, and a run writes just the items that it changes or that the landing has changed.
+"""
 
 from collections.abc import Callable
 
@@ -7,20 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estatebook.catalog.items import ITEM_NAME, distinct_items
+from estatebook.definitions import fetches
 from estatebook.functions.evaluation import once
 from estatebook.functions.identifiers import derived_uuid
+from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import any_row, materialize
 from estatebook.sources.tables import BatchTable
 
+# ``digest`` is set where the definition is the store's own. ``fetched_at`` names the landed fetch
+# that the definition is, or replaces. ``replaces_id`` is the deleted item that this one stands for.
 _SCHEMA = """
     workspace_id string, item_type string, display_name string, existing_id string, item_id string,
-    outcome string, source_path string, list_pos bigint, folder_id string, target_folder string,
-    digest string, file_count int,
+    outcome string, source_path string, folder_id string, target_folder string, replaces_id string,
+    fetched_at timestamp_ntz, digest string, is_deleted boolean, file_count int,
     definition_files array<struct<file_path string, payload string, payload_type string>>
 """
-_FOLDER = ("folder_id", "target_folder")
+_LISTED = (*ITEM_NAME, "existing_id", "folder_id")
+_ORIGIN = ("folder_id", "target_folder", "replaces_id")
+_OWN = ("source_path", "target_folder", "replaces_id", "digest")
 
 
 def new_item_id(workspace: str = "workspace_id") -> Column:
@@ -29,52 +41,119 @@ def new_item_id(workspace: str = "workspace_id") -> Column:
 
 
 class DeployedItems:
-    """The `BatchTable` ``deployed_items``. It starts as the catalog with its latest definitions.
-
-    After that start, a run writes only the items whose definition it really changes.
+    """The `BatchTable` ``deployed_items``: the landed ``catalog`` with its latest definitions, and
+    on top of it the definitions and new items that were deployed here and have not landed yet.
 
     Attributes:
-        items: The items in the store, without their definitions.
+        items: The items in the store as of this landing, without their definitions.
     """
 
-    def __init__(self, estate: Estate, out: Output):
-        self._estate = estate
+    def __init__(self, estate: Estate, out: Output, catalog: DataFrame | None = None):
+        self._definitions = estate.item_definitions
         self._table = BatchTable(out, "deployed_items", StructType.fromDDL(_SCHEMA), ["item_id"])
-        if not self._table.is_new():
-            self.items = self._table.read().drop("definition_files")
-            return
-        unset = dict.fromkeys(("source_path", "target_folder", "digest"), F.expr("string(NULL)"))
-        listed = distinct_items(estate.catalog_items).selectExpr(
+        self._is_new = self._table.is_new()
+        listed = distinct_items(estate.catalog_items if catalog is None else catalog).selectExpr(
             *ITEM_NAME, "item_id", "list_pos", "folder_id", "item_id AS existing_id"
         )
-        self.items = listed.withColumns(unset | {"outcome": F.lit("untouched")})
+        latest = self._definitions.groupBy("item_id").agg(F.max("fetched_at").alias("fetched_at"))
+        landed = listed.join(latest, "item_id", "left")
+        if self._is_new:
+            unset = (f"string(NULL) AS {name}" for name in _OWN)
+            self._merged = landed.selectExpr("*", *unset, "false is_deleted", "true is_stale")
+        else:
+            stored = self._table.read().drop("definition_files")
+            self._merged = materialize(follow_landing(stored, landed, self._definitions))
+        self.items = self._merged.where("NOT is_deleted")
 
     def upsert(self, changes: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply one change per ``item_id``, and return the store.
+        """Apply one change per ``item_id`` and catch up with the landing, in one commit.
 
-        A change names its item and has a ``source_path``, ``folder_id`` and ``target_folder``.
-        ``attach`` adds the ``definition_files``. It is called last, so that payloads are moved only
-        once. Nothing is deleted, and an item that is already there stays in its folder.
+        A change names its item and has a ``source_path``, ``folder_id`` and ``target_folder``, and
+        may have a ``replaces_id``. ``attach`` adds the ``definition_files``. It is called last, so
+        that payloads are moved only once. An item that is already there stays in its folder.
+        Returns the store.
         """
+        if "replaces_id" not in changes.columns:
+            changes = changes.withColumn("replaces_id", F.lit(None).cast("string"))
+        origin = F.struct(*_ORIGIN)
         known = self.items.select(
-            "item_id", "existing_id", "list_pos", "digest", F.struct(*_FOLDER).alias("known")
+            "item_id", "existing_id", "fetched_at", "is_stale", "digest", origin.alias("known")
         )
-        settled = {name: F.coalesce("known", F.struct(*_FOLDER))[name] for name in _FOLDER}
-        settled["outcome"] = F.when(F.isnull("existing_id"), "created").otherwise("updated")
+        settled = {name: F.coalesce("known", origin)[name] for name in _ORIGIN}
         digest = F.sha2(F.to_json(F.struct("source_path", "definition_files")), 256)
         rows = (
             attach(changes.join(known, "item_id", "left").withColumns(settled))
             .withColumnRenamed("digest", "stored_digest")
             .withColumn("digest", once(digest))
-            .where("digest IS DISTINCT FROM stored_digest")
+            .where("is_stale OR digest IS DISTINCT FROM stored_digest")
+            .withColumn("is_deleted", F.lit(False))
         )
-        if self._table.is_new():
-            rows = rows.unionByName(self._untouched(changes), allowMissingColumns=True)
+        if self._is_new or any_row(self._merged, "is_stale"):
+            rows = rows.unionByName(self._caught_up(changes), allowMissingColumns=True)
+        outcome = F.expr("nvl2(digest, nvl2(existing_id, 'updated', 'created'), 'untouched')")
         file_count = F.zeroifnull(F.array_size("definition_files"))
-        self._table.add(rows.withColumn("file_count", file_count))
+        self._table.add(rows.withColumns({"outcome": outcome, "file_count": file_count}))
         return self._table.read()
 
-    def _untouched(self, changes: DataFrame) -> DataFrame:
-        latest = last_per_key(self._estate.item_definitions, ["item_id"], ["fetched_at"])
-        others = self.items.join(changes, "item_id", "left_anti")
-        return others.join(latest.select("item_id", "definition_files"), "item_id", "left")
+    def definitions_of(self, wanted: DataFrame) -> DataFrame:
+        """``(item_id, definition_files)`` of those of the rows' items that have a definition."""
+        items = self.items.join(wanted, "item_id", "left_semi")
+        landed = fetches.latest_of(self._definitions, items.where("digest IS NULL"))
+        own = self._table.read(matching=items.where("digest IS NOT NULL").select("item_id"))
+        return _files_of_latest(landed).union(own.select("item_id", "definition_files"))
+
+    def _caught_up(self, changes: DataFrame) -> DataFrame:
+        """The other items that the landing has changed, with the definitions that they now have."""
+        stale = self._merged.where("is_stale").join(changes, "item_id", "left_anti")
+        files = _files_of_latest(self._definitions) if self._is_new else self.definitions_of(stale)
+        return stale.join(files, "item_id", "left")
+
+
+def follow_landing(stored: DataFrame, landed: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Every stored or landed item as the store is to have it, and if its stored row ``is_stale``.
+
+    Names and folders are always the landing's. An own definition gives way once the item is
+    renamed or its landed files change, be it to that very definition. An item ``is_deleted`` if the
+    catalog has lost it, or if it was created here and a new item of its name has landed.
+    """
+    replaced = stored.selectExpr("replaces_id AS item_id").dropna()
+    sides = {"stored": stored, "landed": landed.join(replaced, "item_id", "left_anti")}
+    stored, landed = (sides[side].select("item_id", F.struct("*").alias(side)) for side in sides)
+    both = materialize(stored.join(landed, "item_id", "full"))
+
+    def agree(*names: str) -> Column:
+        return F.expr(" AND ".join(f"stored.{name} <=> landed.{name}" for name in names))
+
+    is_unlisted = F.isnull("landed")
+    holds = is_unlisted | agree(*ITEM_NAME) & (agree("fetched_at") | F.isnotnull("is_refetched"))
+    is_deleted = is_unlisted & (F.isnotnull("existing_id") | F.isnotnull("has_twin"))
+    fetched_at = F.when(holds, F.col("stored.fetched_at")).otherwise(F.col("landed.fetched_at"))
+    newcomers = both.where("stored IS NULL").select("landed.*")
+    twins = newcomers.select(*ITEM_NAME, F.lit(True).alias("has_twin")).distinct()
+    listed = (f"nvl2(landed, landed.{name}, stored.{name}) AS {name}" for name in _LISTED)
+    compared = both.selectExpr("*", *listed).join(_refetched(both, definitions), "item_id", "left")
+    return lookup(compared, twins, ITEM_NAME).select(
+        "item_id",
+        *_LISTED,
+        "landed.list_pos",
+        *(F.when(holds, F.col("stored")[name]).alias(name) for name in _OWN),
+        fetched_at.alias("fetched_at"),
+        is_deleted.alias("is_deleted"),
+        F.when(is_unlisted, is_deleted).otherwise(~(holds & agree(*_LISTED))).alias("is_stale"),
+    )
+
+
+def _refetched(both: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The items whose newer fetch has just the files of the one that the store knows."""
+    times = both.where("stored.fetched_at != landed.fetched_at").selectExpr(
+        "item_id", "explode(array(stored.fetched_at, landed.fetched_at)) AS fetched_at"
+    )
+    keys = definitions.drop("definition_files").join(times, fetches.FETCH, "left_semi")
+    digest = F.sha2(F.to_json(F.struct("definition_files")), 256).alias("digest")
+    is_alike = "min(fetched_at) < max(fetched_at) AND min(digest) = max(digest) AS is_refetched"
+    digests = fetches.with_keys(definitions, keys).select(*fetches.FETCH, digest)
+    return digests.groupBy("item_id").agg(F.expr(is_alike)).where("is_refetched")
+
+
+def _files_of_latest(definitions: DataFrame) -> DataFrame:
+    return last_per_key(definitions, ["item_id"], ["fetched_at"])["item_id", "definition_files"]

@@ -223,7 +223,7 @@ def test_a_capacity_takes_its_workspaces_to_one_domain(spark, landing, output):
 
     assert assign() == (["keep", "keep", "override", "assign", "untouched"], "dddde")
     assert assign(mapping={"E": ["c"], "d": ["x"]}) == (["override"] * 4 + ["untouched"], "eeeee")
-    with pytest.raises(ValueError, match="no such domains"):
+    with pytest.raises(ValueError, match="no such domain: F"):
         assign(mapping={"F": ["c"]})
 
 
