@@ -15,6 +15,7 @@ In a deep graph, the nodes of a long path would each list all the others. There
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from estatebook.operators.graph import number_nodes
 from estatebook.operators.joins import lookup
 from estatebook.operators.runs import extend_along_runs, find_runs
-from estatebook.sources.scratch import any_row, materialize
+from estatebook.sources.scratch import any_row, materialize, supersede
 
 # A node is a hub if more walkers than this wait at it, and its own walk has more visits than this.
 CROWD = 16
@@ -50,8 +51,9 @@ def reach_summary(
     )
     starts = nodes.where("outward > 0").selectExpr("node", "node AS itself", "0", str(_PASSED))
     first_steps, runs = steps.union(starts).toDF(*_VISIT), None
-    if (visits := _walk(first_steps, crowd, depth)) is None:
-        runs = find_runs(nodes, edges)
+    visits = _walk(first_steps, crowd, depth)
+    if any_row(visits, f"state = {_OPEN}"):
+        runs = find_runs(nodes, materialize(edges), _twigs(nodes, visits))
         visits = _walk(_leaping(first_steps, runs), crowd)
 
     stops = visits.where(F.col("state") == _STOPPED)
@@ -68,19 +70,18 @@ def reach_summary(
     return named.selectExpr("name AS origin", "nodes", "marked_nodes", "groups", "max_hops")
 
 
-def _walk(visits: DataFrame, crowd: int | None, depth: int | None = None) -> DataFrame | None:
-    """Extend the walks until none has an open end; None if that takes over ``depth`` steps.
+def _walk(visits: DataFrame, crowd: int | None, depth: float = math.inf) -> DataFrame:
+    """Extend the walks until none has an open end, or they have gone ``depth`` steps.
 
     Without ``crowd``, they stop at no hub.
     """
     best = F.min(F.col("hops") * 4 + F.col("state"))
     shortest = F.shiftright(best, 2).alias("hops"), (best % 4).alias("state")
+    stored = visits
     for doublings in itertools.count():
-        visits = materialize(visits.groupBy("origin", "node").agg(*shortest))
-        if not any_row(visits, f"state = {_OPEN}"):
+        stored = visits = supersede(stored, visits.groupBy("origin", "node").agg(*shortest))
+        if 2**doublings >= depth or not any_row(visits, f"state = {_OPEN}"):
             return visits
-        if depth is not None and 2**doublings >= depth:
-            return None
         ends, kept = visits.where(f"state = {_OPEN}"), visits.where(f"state != {_OPEN}")
         if crowd is not None:
             ends = lookup(ends, _hubs(visits, crowd), "node")
@@ -91,16 +92,30 @@ def _walk(visits: DataFrame, crowd: int | None, depth: int | None = None) -> Dat
         visits = kept.union(extended.selectExpr("origin", "reached", "hops + further", "state"))
 
 
+def _twigs(nodes: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(root, node, hops)`` of the leaves and ended walks whose nodes have one edge in each."""
+    met = lookup(visits, nodes.select("node", "inward"), "node")
+    is_tree = F.expr(f"bool_and(state = {_PASSED} AND inward = 1) AS is_tree")
+    trees = lookup(visits, met.groupBy("origin").agg(is_tree).where("is_tree"), "origin", "semi")
+    leaves = nodes.where("inward = 1 AND outward = 0").selectExpr("node AS root", "node", "0 hops")
+    return materialize(leaves.union(trees.drop("state")))
+
+
 def _leaping(first_steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Start no walk inside a run, and turn the step into each run into one to its tail.
 
-    The nodes leapt over are visited at no distance. The tail is farther than any of them.
+    The nodes leapt over are visited at no distance, since the tail is farther than any of them.
+    Their twigs may reach beyond it, and are visited at their true distance.
     """
-    outside = lookup(first_steps, runs.selectExpr("node AS origin"), "origin", "left_anti")
-    met = lookup(outside, runs, "node")
+    on_runs = runs.where("depth = 0")
+    outside = lookup(first_steps, on_runs.selectExpr("node AS origin"), "origin", "left_anti")
+    met = lookup(outside, on_runs, "node")
     leaps = met.selectExpr("origin", "coalesce(tail, node)", "hops + zeroifnull(distance)", "state")
-    inside = lookup(runs, met.select("tail", "origin"), "tail", "inner")
-    return leaps.union(inside.selectExpr("origin", "node", "0", str(_PASSED))).toDF(*_VISIT)
+    entries = met.selectExpr("tail", "origin", "hops + distance AS leap")
+    inside = lookup(runs, entries, "tail", "inner").selectExpr(
+        "origin", "node", "IF(depth = 0, 0, leap - distance + depth)", str(_PASSED)
+    )
+    return leaps.union(inside).toDF(*_VISIT)
 
 
 def _seen_from_tails(
@@ -108,7 +123,7 @@ def _seen_from_tails(
 ) -> DataFrame:
     """The members for `extend_along_runs`, from what their tails visited and their profiles."""
     own = own.withColumn("tail", F.col("origin"))
-    tails = runs.where("distance = 1").selectExpr("tail AS node", "tail", "0")
+    tails = runs.where("distance = 1 AND depth = 0").selectExpr("tail AS node", "tail", "0", "0")
     profiles = own.where("tail = node").select("tail", "profile", "approach")
     members = lookup(lookup(runs.union(tails), labels, "node"), profiles, "tail")
     for table in (

@@ -1,86 +1,122 @@
-"""Runs of a graph: paths on which every node has one edge in and one edge out.
+"""Runs of a graph: paths on which every node has one edge in, and one edge out besides twigs.
 
-Whatever a node of a run reaches lies on the run or behind its last node, the *tail*. Its totals
-therefore follow from those of the tail, and the pairs of a run are never listed.
+A *twig* is a small tree that only its parent leads into. Whatever a node of a run reaches lies on
+the run, on its twigs, or behind its last node, the *tail*. Its totals therefore follow from those
+of the tail, and the pairs of a run are never listed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatebook.operators.graph import components, layers
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import materialize, supersede
 
-# The most nodes of one run that ever meet in one window.
-_NODES_PER_BLOCK = 1024
+# The most places of one run that ever meet in one window.
+_PLACES_PER_BLOCK = 1024
 
 
-def find_runs(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, tail, distance)`` for all nodes of runs but the tails, given `number_nodes`.
+def find_runs(nodes: DataFrame, edges: DataFrame, twigs: DataFrame) -> DataFrame:
+    """``(node, tail, distance, depth)`` for all nodes of runs but the tails, given `number_nodes`.
 
-    Every pass doubles the distance that a node looks ahead. A ring that touches nothing else has
-    no tail, and is left out.
+    ``twigs`` has each twig's nodes as ``(root, node, hops)``. They get the distance of the node
+    that they hang on, and their ``depth`` below it; on the run itself that is 0. On a loop or
+    behind one, a node with twigs ends a run.
     """
-    plain = nodes.where("inward = 1 AND outward = 1").select("node")
-    for end in ("source", "target"):
-        edges = lookup(edges, plain.toDF(end), end, "left_semi")
-    places, moving = edges.selectExpr("source AS node", "target AS tail", "1 AS distance"), None
-    while True:
-        onward = places.selectExpr("node AS tail", "tail AS further", "distance AS extra")
-        places = materialize(
-            lookup(places, onward, "tail").selectExpr(
-                "node",
-                "coalesce(further, tail) AS tail",
-                "distance + zeroifnull(extra) AS distance",
-                "further IS NOT NULL AS moved",
-            )
-        )
-        before, moving = moving, places.where("moved").count()
-        if moving in (0, before):
-            return places.where("NOT moved").drop("moved")
+    roots = twigs.where("hops = 0").selectExpr("root AS target")
+    stems, hanging = (lookup(edges, roots, "target", how) for how in ("left_anti", "left_semi"))
+    onward = stems.groupBy(F.col("source").alias("node")).count().where("count = 1")
+    plain = materialize(nodes.where("inward = 1").join(onward, "node").select("node", "outward"))
+    if not plain.where("outward > 1").isEmpty():
+        plain = plain.join(layers(stems), "node").where("outward = 1 OR layer IS NOT NULL")
+
+    runs = _paths(plain.select("node"), stems)
+    below = lookup(twigs, hanging.selectExpr("target AS root", "source"), "root", "inner")
+    below = lookup(below, runs.withColumnRenamed("node", "source"), "source", "inner")
+    on_twigs = below.selectExpr("node", "tail", "distance", "hops + 1")
+    return materialize(runs.withColumn("depth", F.lit(0)).union(on_twigs))
 
 
 def extend_along_runs(summary: DataFrame, members: DataFrame) -> DataFrame:
     """Complete a summary of reach that has, of each run, only the tail.
 
-    ``members`` has every ``node`` of a run, tails included, with its ``tail``, ``distance``,
-    ``marked`` and ``group``. ``peers`` counts the nodes of that group which the tail reaches. If
-    the run is on a loop, ``way_back`` is the distance from the tail to the node that feeds the run.
-    Its members then all reach the same nodes, each but itself.
+    ``members`` has the rows of `find_runs` and the tails, with ``marked`` and ``group``. ``peers``
+    counts the nodes of that group which the tail reaches. If the run is on a loop, ``way_back`` is
+    the distance from the tail to the node that feeds the run. Its members then all reach the same
+    nodes, each but itself.
     """
-    summary, members = materialize(summary), materialize(members)
+    # Twigs come between the node that they hang on and the next one towards the tail.
+    members = materialize(members.withColumn("place", F.expr("2 * distance - int(depth > 0)")))
+    summary = materialize(summary)
     runs = members.groupBy("tail").agg(
         F.expr("max(way_back) + max(distance) AS around"),
         F.expr("min_by(struct(marked, group), distance) AS at_tail"),
     )
-    nearest = members.groupBy("tail", "group").agg(F.min("distance").alias("nearest"))
-    gains = lookup(members, nearest, ["tail", "group"]).selectExpr(
-        "*",
-        "int(marked IS TRUE) AS marks",
-        "int(distance <=> nearest AND peers = 0) AS new_groups",
+    nearest = members.groupBy("tail", "group").agg(F.min("place").alias("nearest"))
+    gains = lookup(members, nearest, ["tail", "group"]).groupBy("tail", "place")
+    gains = gains.agg(
+        F.count("*").alias("nodes"),
+        F.count_if("marked").alias("marks"),
+        F.expr("count(DISTINCT group) FILTER (WHERE place = nearest AND peers = 0) AS groups"),
+        F.expr("max(depth - distance) AS beyond_tail"),
     )
     tails = runs.join(summary.withColumnRenamed("origin", "tail"), "tail")
+    on_runs = members.where("depth = 0").join(_totals_ahead(gains), ["tail", "place"])
     is_alone_in_group = "group IS NOT NULL AND peers + int(group <=> at_tail.group) = 1"
-    derived = lookup(_with_sums_ahead(gains, "marks", "new_groups"), tails, "tail").selectExpr(
+    marks_around = "int(at_tail.marked IS TRUE) - int(marked IS TRUE)"
+    derived = lookup(on_runs, tails, "tail").selectExpr(
         "node",
-        "nodes + IF(around IS NULL, distance, 0)",
-        "marked_nodes + IF(around IS NULL, marks_ahead, int(at_tail.marked IS TRUE) - marks)",
-        f"groups + new_groups_ahead - int(way_back IS NOT NULL AND {is_alone_in_group})",
-        "greatest(max_hops + distance, around)",
+        "nodes + IF(around IS NULL, ahead.nodes, 0)",
+        f"marked_nodes + IF(around IS NULL, ahead.marks, {marks_around})",
+        f"groups + ahead.groups - int(way_back IS NOT NULL AND {is_alone_in_group})",
+        "greatest(max_hops + distance, ahead.beyond_tail + distance, around)",
     )
     return lookup(summary, runs.selectExpr("tail AS origin"), "origin", "left_anti").union(derived)
 
 
-def _with_sums_ahead(members: DataFrame, *names: str) -> DataFrame:
-    """Add ``<name>_ahead``, the sum over the nodes nearer to the tail, block by block."""
+def _paths(plain: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, tail, distance)`` along the edges between plain nodes.
 
-    def ahead(name: str, group: list[str], order: str) -> Column:
+    Every pass doubles the distance that a node looks ahead. A ring of plain nodes has no tail until
+    it is cut open, at its smallest node.
+    """
+    for end in ("source", "target"):
+        edges = lookup(edges, plain.toDF(end), end, "left_semi")
+    places, moving = edges.selectExpr("source AS node", "target AS tail", "1 AS distance"), None
+    while True:
+        onward = places.selectExpr("node AS tail", "tail AS further", "distance AS extra")
+        doubled = lookup(places, onward, "tail").selectExpr(
+            "node",
+            "coalesce(further, tail) AS tail",
+            "distance + zeroifnull(extra) AS distance",
+            "further IS NOT NULL AS moved",
+        )
+        places = supersede(places, doubled)
+        before, moving = moving, places.where("moved").count()
+        if moving in (0, before):
+            break
+    ended = places.where("NOT moved").drop("moved")
+    if not moving:
+        return ended
+    rings = lookup(edges, places.where("moved").selectExpr("node AS source"), "source", "left_semi")
+    rings = materialize(rings)
+    return ended.union(_paths(components(rings).select("node"), rings))
+
+
+def _totals_ahead(gains: DataFrame) -> DataFrame:
+    """For each place, what lies ``ahead`` of it, nearer to the tail; added up block by block."""
+    counts, block = ("nodes", "marks", "groups"), ["tail", "block"]
+    totals = {name: F.sum(name) for name in counts} | {"beyond_tail": F.max("beyond_tail")}
+
+    def ahead(group: list[str], order: str) -> Column:
         nearer = Window.partitionBy(*group).orderBy(order)
-        return F.sum(name).over(nearer) - F.col(name)
-
-    block = ["tail", "block"]
-    members = members.selectExpr("*", f"distance DIV {_NODES_PER_BLOCK} AS block")
-    totals = members.groupBy(*block).agg(*(F.sum(name).alias(name) for name in names))
-    carried = F.struct(*(ahead(name, ["tail"], "block").alias(name) for name in names))
-    return members.join(totals.select(*block, carried.alias("carried")), block).withColumns(
-        {f"{name}_ahead": ahead(name, block, "distance") + F.col("carried")[name] for name in names}
-    )
+        nearer = nearer.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(total.over(nearer).alias(name) for name, total in totals.items()))
+
+    gains = gains.selectExpr("*", f"place DIV {_PLACES_PER_BLOCK} AS block")
+    blocks = gains.groupBy(*block).agg(*(total.alias(name) for name, total in totals.items()))
+    carried = blocks.select(*block, ahead(["tail"], "block").alias("far"))
+    both = gains.withColumn("near", ahead(block, "place")).join(carried, block)
+    added = [f"zeroifnull(near.{name}) + zeroifnull(far.{name}) AS {name}" for name in counts]
+    added.append("greatest(near.beyond_tail, far.beyond_tail) AS beyond_tail")
+    return both.selectExpr("tail", "place", f"struct({', '.join(added)}) AS ahead")

@@ -22,6 +22,7 @@ from estatebook.operators.ranking import (
 )
 from estatebook.operators.reach import reach_summary
 from estatebook.operators.search import count_pieces, piece_finder
+from estatebook.sources import scratch
 from estatebook.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -184,6 +185,15 @@ def test_needles_are_counted_as_by_searching_for_each(shortest, spark):
     assert_same_rows(found, [row for row in expected if row[2]])
 
 
+def test_needles_that_end_in_many_ways_leave_other_text_alone(spark):
+    dice, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+    needles = ["".join(dice.choices(letters, k=12)) for _ in range(1000)]
+    text = "".join(dice.choices(letters, k=100_000)) + needles[7]
+    find = piece_finder(spark.createDataFrame([(one,) for one in needles], "needle string"))
+    pieces = count_pieces(spark.range(1), ["id"], find(F.lit(text))).select("piece").collect()
+    assert (needles[7],) in pieces and len(pieces) < 5
+
+
 @pytest.mark.parametrize(
     ("longest", "home", "rows_per_batch"),
     [
@@ -286,7 +296,7 @@ def stored_rows(monkeypatch):
         sizes.append(stored.count())
         return stored
 
-    for module in (graph, reach, runs):
+    for module in (graph, reach, runs, scratch):
         monkeypatch.setattr(module, "materialize", counting)
     return sizes
 
@@ -355,6 +365,42 @@ def test_reach_does_not_list_the_pairs_of_a_long_chain(spark, stored_rows):
     assert max(stored_rows) <= (reach.DEPTH + 1) * links
 
 
+@pytest.mark.parametrize("crowd", [2, 1000], ids=["hubs", "no hubs"])
+def test_reach_is_exact_along_runs_with_twigs(crowd, spark):
+    dice, edges = random.Random(5), []
+    ends = ["ab", "ac", "bd", "cd", "de", "df", "xy", "yx", "yz", "rr"]
+    for path, (start, end) in enumerate(ends):
+        run = [f"p{path} {step}" for step in range(dice.randint(5, 12))]
+        edges += itertools.pairwise([start, *run, end])
+        for twig, node in enumerate(dice.choices(run, k=8)):
+            edges += itertools.pairwise([node, *(f"t{path} {twig} {n}" for n in range(twig % 5))])
+    labels = {node: (dice.random() < 0.5, f"g{dice.randrange(60)}") for _, node in edges}
+    expected = []
+    for origin in {source for source, _ in edges}:
+        hops = {node: d for node, d in distances(edges, origin).items() if d}
+        marks, groups = zip(*map(labels.get, hops))
+        expected.append((origin, len(hops), sum(marks), len(set(groups)), max(hops.values())))
+    rows = [(node, *label) for node, label in labels.items()]
+    labelled = spark.createDataFrame(rows, "node string, marked boolean, group string")
+    frame = spark.createDataFrame(edges, "source string, target string")
+    assert_same_rows(reach_summary(frame, labelled, crowd, depth=4).collect(), expected)
+
+
+def test_reach_stays_linear_on_a_branching_chain_and_on_a_ring(spark, stored_rows):
+    links = 1500
+    edges = spark.range(links).selectExpr(
+        f"""stack(4, 'step ' || (id + 1), 'step ' || id, 'step ' || (id + 1), 'model ' || id,
+            'model ' || id, 'report ' || id, 'ring ' || id, 'ring ' || (id + 1) % {links}
+        ) AS (source, target)"""
+    )
+    labels = edges.selectExpr("target AS node", "target LIKE 'report%' AS marked", "'g' AS group")
+    expected = [(f"step {n}", 3 * n, n, 1, n + 1) for n in range(1, links + 1)]
+    expected += [(f"model {n}", 1, 1, 1, 1) for n in range(links)]
+    expected += [(f"ring {n}", links - 1, 0, 1, links - 1) for n in range(links)]
+    assert_same_rows(reach_summary(edges, labels, depth=4).collect(), expected)
+    assert max(stored_rows) <= 6 * edges.count()
+
+
 def test_short_cuts_around_a_hub_bring_its_farthest_nodes_nearer(spark):
     edges = list(itertools.pairwise(["far", "plain", "hub", "a", "b", "c", "d"]))
     edges += [("one", "hub"), ("one", "d"), ("two", "hub"), ("two", "c"), ("two", "d")]
