@@ -61,6 +61,13 @@ def current_items(latest: DataFrame) -> DataFrame:
     )
 
 
+def merged_catalog(items: DataFrame, responses: DataFrame) -> DataFrame:
+    """The `current_items` after all listings of the log, for a job that maintains no catalog."""
+    said = mentions(paging.read_pages(responses, "items", item_fields))
+    said = said.unionByName(items.select(*_ITEM, *_LISTED_VALUES), allowMissingColumns=True)
+    return current_items(last_per_key(said, _ITEM, _MENTION_ORDER))
+
+
 def stored_catalog(out: Output) -> DataFrame:
     """The catalog that `catalog_merge` maintains in this output."""
     return current_items(BatchTable.open(out, "catalog").read())

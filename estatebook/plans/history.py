@@ -13,6 +13,8 @@ from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 
+FAILED_STATUSES = ("Failed", "Undefined")
+
 
 def current_operations(sightings: DataFrame) -> DataFrame:
     """Each deployment as it was last seen, with the ``steps`` of the last sighting that had any."""
@@ -49,7 +51,7 @@ def summaries(operations: DataFrame, objects: DataFrame) -> DataFrame:
     status = F.col("operation_status")
     outcome = (
         F.when(status == "Succeeded", "ok")
-        .when(status.isin("Failed", "Undefined"), "failed")
+        .when(status.isin(*FAILED_STATUSES), "failed")
         .when(status.isin("Running", "NotStarted"), "pending")
         .otherwise("unknown")
     )
