@@ -66,29 +66,27 @@ class ClassModels(NamedTuple):
     stems: Table
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean log-probability of its words in each class, and their number.
-
-        As in training, a passage counts once, however often the text repeats it.
-        """
+        """Per text: the mean log-probability of all its words in each class, their number, and
+        the number of different runs of three words that they end."""
         return np.concatenate([self._score(texts[piece]) for piece in pieces(texts)])
 
     def _score(self, texts: pa.Array) -> np.ndarray:
         words = _words(texts)
-        is_new = _first_in_text(words.ngrams(3), words.owners())
-        history, word, stem, owners = (keys[is_new] for keys in (*_keys(words), words.owners()))
+        (history, word, stem), owners = _keys(words), words.owners()
         chances = self.words.at(word) + self.stems.at(stem)
         chances *= self.backoffs.at(history)
         chances += self.pairs.at(_pair_key(history, word))
-        counts = np.bincount(owners, minlength=len(texts))
         sums = [np.bincount(owners, logs, len(texts)) for logs in np.log(chances).T]
-        return np.column_stack([*(sums / np.maximum(counts, 1)), counts])
+        distinct = np.bincount(owners, _first_in_text(words.ngrams(3), owners), len(texts))
+        return np.column_stack([*(sums / np.maximum(words.counts, 1)), words.counts, distinct])
 
 
 def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
     """Count ``(text, toxic)`` examples and build the models.
 
-    Of the pairs, words and stems that were seen twice, they list the ``max_entries`` most frequent
-    each. The probability of all others goes to the backoff, so each model still sums to one.
+    They list all pairs, words and stems that were seen twice. The probability of the others goes
+    to the backoff, so each model still sums to one. Nothing else is pruned: to need more than
+    ``max_entries`` of one kind is an error.
     """
     pairs = materialize(_count_pairs(examples))
     sums = [_total(name) for name in pairs.drop("history", "word", "stem").columns]
@@ -160,16 +158,18 @@ def _tabulate(pairs: DataFrame, max_entries: int) -> ClassModels:
     """Discount and normalise ``(history, word, stem, seen)``, which has each class's share."""
     seen = F.col("seen")
 
-    def most_frequent(rows: DataFrame, *key: str) -> pd.DataFrame:
-        listed = rows.where(seen > 1).orderBy(seen.desc(), *key).limit(max_entries)
-        return listed.toArrow().to_pandas()
+    def listed(rows: DataFrame) -> pd.DataFrame:
+        entries = rows.where(seen > 1).limit(max_entries + 1).toArrow()
+        if len(entries) > max_entries:
+            raise ValueError("The model outgrows max_entries. Raise that, or use fewer examples.")
+        return entries.to_pandas()
 
     def lower_order(higher: DataFrame, key: str) -> pd.DataFrame:
         """Count each key once for every different expression that backs off to it."""
         everything = higher.select(*map(_total, _CLASSES)).first()
         kept = 1 - _DISCOUNT / F.count("*")
         chances = ((kept * F.sum(name) / everything[name]).alias(name) for name in _CLASSES)
-        return most_frequent(higher.groupBy(key).agg(F.count("*").alias("seen"), *chances), key)
+        return listed(higher.groupBy(key).agg(F.count("*").alias("seen"), *chances))
 
     followers = pairs.groupBy("history").agg(
         *(F.sum(seen * F.col(name)).alias(f"all_{name}") for name in _CLASSES)
@@ -177,7 +177,7 @@ def _tabulate(pairs: DataFrame, max_entries: int) -> ClassModels:
     repeated = lookup(pairs.where(seen > 1), followers, "history").withColumns(
         {name: (seen - _DISCOUNT) * F.col(name) / F.col(f"all_{name}") for name in _CLASSES}
     )
-    bigrams = most_frequent(repeated.select(pairs.columns), "history", "word")
+    bigrams = listed(repeated.select(pairs.columns))
     backoffs = 1 - bigrams.groupby("history")[_CLASSES].sum()
 
     shares = (F.avg(name).alias(name) for name in _CLASSES)

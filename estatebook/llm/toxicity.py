@@ -12,9 +12,13 @@ from estatebook.llm.columns import whole_text, with_fields
 from estatebook.llm.kneser_ney import ClassModels, Table, fit_class_models
 from estatebook.sources.scratch import materialize
 
-_LIKELIHOODS = "toxic_log_likelihood double, ordinary_log_likelihood double, n_scored long"
-# Every text is taken to have 100 neutral words more, so that one odd word decides no short one.
-_MARGIN = "(toxic_log_likelihood - ordinary_log_likelihood) * n_scored / (n_scored + 100)"
+_LIKELIHOODS = """
+    toxic_log_likelihood double, ordinary_log_likelihood double, n_scored long, n_distinct long
+"""
+_RATIO = "toxic_log_likelihood - ordinary_log_likelihood"
+# How far a text's ratio is believed, rather than that of a typical ordinary one. One odd word
+# should not decide a text that says little, whether it says so once or many times.
+_CONFIDENCE = "n_distinct / (n_distinct + 100)"
 # The log-odds against toxicity that a typical ordinary text is given.
 _ORDINARY_LOG_ODDS = 4.0
 # The threshold lies at least this part of the way from a typical ordinary text to a toxic one.
@@ -22,10 +26,14 @@ _LEAST_DISTANCE = 1 / 8
 
 
 class ToxicityModel(NamedTuple):
-    """The two language models, the margin between them at which the score is one half, and the
-    step in that margin by which the log-odds of the score rise by one."""
+    """The two language models, and their log-likelihood ratio on a typical ``ordinary`` text.
+
+    A text's margin is how far it is believed to lie above that. At the ``threshold`` the score is
+    one half, and with every ``scale`` its log-odds rise by one.
+    """
 
     models: ClassModels
+    ordinary: float
     threshold: float
     scale: float
 
@@ -34,16 +42,16 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 3000,
-    max_entries: int = 1_000_000,
+    max_entries: int = 5_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels``, as ``(doc_id, toxic)``, marks with 0 or 1.
 
     A seeded sample of at most ``examples_per_class`` ids of each class is used, with their whole
-    texts. ``max_entries`` bounds the pairs, words and stems that the model lists, and with that
-    its size, at about 80 bytes each. Null labels, labels without a text and documents that are
-    labelled both ways are ignored, and repeated labels count once. Unless both classes have
-    examples, the model calls everything ordinary.
+    texts. The model is sent to every worker, at about 80 bytes an entry, so one with more than
+    ``max_entries`` pairs of words is refused, never cut. Null labels, labels without a text and
+    documents that are labelled both ways are ignored, and repeated labels count once. Unless both
+    classes have examples, the model calls everything ordinary.
     """
     labelled = materialize(
         labels.groupBy("doc_id")
@@ -62,21 +70,26 @@ def fit_toxicity(
     examples = materialize(sample.distinct())
 
     models = fit_class_models(examples, max_entries)
-    scored = _with_likelihoods(examples, models).selectExpr("toxic", _MARGIN).toArrow()
-    is_toxic, margins = (column.to_numpy() for column in scored.columns)
+    scored = _with_likelihoods(examples, models).selectExpr("toxic", _RATIO, _CONFIDENCE).toArrow()
+    is_toxic, ratios, confidences = (column.to_numpy() for column in scored.columns)
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(models, np.inf, 1.0)
+        return ToxicityModel(models, 0.0, np.inf, 1.0)
     prevalence = labelled.select(F.avg(F.col("toxic").cast("int"))).first()[0]
-    return ToxicityModel(models, *_calibrate(margins, is_toxic, prevalence))
+    usual = float(np.median(ratios[~is_toxic]))
+    margins = (ratios - usual) * confidences
+    return ToxicityModel(models, usual, *_calibrate(margins, is_toxic, prevalence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add both log-likelihoods per word of the ``n_scored``, and a ``score``: toxic from 0.5 on.
 
-    Only the text is read, all of it, and nothing is shuffled, so equal texts get equal scores. A
-    text that is null or has no words scores 0. No rows give no rows.
+    Only the text is read. Every word counts, however long the text is and however often it repeats
+    itself; ``n_distinct``, its different runs of three, says how far the result can be trusted.
+    Nothing is shuffled, and equal texts get equal scores. A text that is null or has no words
+    scores 0. No rows give no rows.
     """
-    log_odds = (F.expr(_MARGIN) - model.threshold) / model.scale
+    margin = (F.expr(_RATIO) - model.ordinary) * F.expr(_CONFIDENCE)
+    log_odds = (margin - model.threshold) / model.scale
     has_words = F.col("ordinary_log_likelihood") < 0
     score = F.when(has_words, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
     return _with_likelihoods(docs, model.models).withColumn("score", score)
@@ -88,8 +101,8 @@ def _with_likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
 
     @F.arrow_udf(fields)
     def log_likelihoods(texts: pa.Array) -> pa.Array:
-        *means, n_scored = ClassModels(*map(Table._make, tables.value)).log_likelihoods(texts).T
-        return pa.StructArray.from_arrays([*means, n_scored.astype(np.int64)], fields.names)
+        found = ClassModels(*map(Table._make, tables.value)).log_likelihoods(texts).T
+        return pa.StructArray.from_arrays([*found[:2], *found[2:].astype(np.int64)], fields.names)
 
     return with_fields(docs, log_likelihoods(whole_text()))
 

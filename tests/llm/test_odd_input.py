@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from estatebook.llm import decontamination, fingerprints, kneser_ney, language, token_files, warc
+from estatebook.llm.embeddings import lattice, packs, pruning, whitening
 from estatebook.llm.jaccard import JaccardJoin, frequencies, verification
 from estatebook.llm.licenses import scan_licenses
 from estatebook.llm.mixing import Level, Mixture, mix_sources, word_count
@@ -41,7 +42,10 @@ def tokens(docs, folder):
 # The operators that keep all rows and columns, and the columns that they add or replace.
 ADDING = {
     "licenses": (lambda docs, _: scan_licenses(docs), "n_words notices"),
-    "toxicity": (toxicity, "toxic_log_likelihood ordinary_log_likelihood n_scored score"),
+    "toxicity": (
+        toxicity,
+        "toxic_log_likelihood ordinary_log_likelihood n_scored n_distinct score",
+    ),
     "fingerprints": (
         lambda docs, _: docs.withColumn("tree", fingerprints.merkle_tree("text")),
         "tree",
@@ -99,9 +103,13 @@ def test_task_code_loads_where_the_package_is_not_installed():
         frequencies._Count,
         kneser_ney.ClassModels,
         language.LanguageFilters,
+        lattice.LatticeHash,
+        packs._compare_tiles,
+        pruning.BandSearch,
         token_files._write_file,
         verification._decide,
         warc._write_archive,
+        whitening._reduce_rows,
     ]
     load = "import pickle, sys; sys.modules['estatebook'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task_code), check=True)

@@ -1,6 +1,8 @@
 """Toxicity on held-out documents. The "insults" in the small corpora are made-up words."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -94,10 +96,90 @@ def test_null_repeated_conflicting_and_stray_labels_teach_nothing(spark, example
     assert again.threshold == pytest.approx(model.threshold)
 
 
-def test_the_sample_and_the_model_keep_to_their_bounds(spark, examples):
-    docs, toxic = examples
-    small = fit_toxicity(docs, labels_of(spark, toxic.items()), examples_per_class=1, max_entries=3)
-    assert len(small.models.words.keys) == 3 >= len(small.models.pairs.keys)
+def test_the_sample_keeps_to_its_bound_and_a_model_beyond_its_own_is_refused(spark, examples):
+    docs, labels = examples[0], labels_of(spark, examples[1].items())
+    assert 0 < len(fit_toxicity(docs, labels, examples_per_class=1).models.words.keys) <= 60
+    with pytest.raises(ValueError, match="outgrows max_entries"):
+        fit_toxicity(docs, labels, examples_per_class=1, max_entries=3)
+
+
+def test_every_word_of_a_text_that_repeats_itself_counts(spark, model):
+    texts = [text("start", False, 899) + " zorg" * times for times in (3, 30, 5000)]
+    few, more, flood = sorted(score_toxicity(documents(spark, texts), model).collect())
+    assert (few.n_scored, more.n_scored, flood.n_scored) == (902, 929, 5899)
+    assert few.score < 0.5 < flood.score and few.score < more.score
+
+
+def toxic_shares(classes):
+    """The toxic share of each pair, by dictionaries, for texts in which no three words recur."""
+    seen, docs = defaultdict(Counter), defaultdict(Counter)
+    for words, toxic in classes.items():
+        pairs = list(zip(("", *words), words))
+        for counts, own_words, own_pairs in ((seen, words, pairs), (docs, set(words), set(pairs))):
+            stems = [word.encode()[:5] for word in own_words]
+            for expression in [*own_pairs, *own_words, *stems, *[None] * len(stems)]:
+                counts[expression][toxic] += 1
+    tested = Counter(map(type, seen))
+
+    def divide(expression, share, docs_share):
+        total, shown = docs[expression].total(), 0
+        for toxic, usual in ((1, docs_share), (0, 1 - docs_share)):
+            count, telling = docs[expression][toxic], 3 * usual / (1 + 2 * usual)
+            sides = [(count, telling), (total - count, 1 - telling)] * (count > total * telling)
+            shown += sum(2 * n * math.log(n / total / chance) for n, chance in sides if n)
+        trust = 1 / (1 + (tested[type(expression)] + 1) * math.exp(-shown))
+        observed = (seen[expression][1] + share) / (seen[expression].total() + 1)
+        return share + trust * (observed - share), (docs[expression][1] + docs_share) / (total + 1)
+
+    overall = [(counts[None][1] + 1) / (counts[None].total() + 2) for counts in (seen, docs)]
+    for pair in [expression for expression in seen if isinstance(expression, tuple)]:
+        share, _ = divide(pair, *divide(pair[1], *divide(pair[1].encode()[:5], *overall)))
+        yield pair, seen[pair].total(), share
+
+
+def kneser_ney(pairs):
+    """P(word | history) of one class, from each pair's count and the class's share of it."""
+    followers, histories, forms = defaultdict(dict), defaultdict(list), defaultdict(list)
+    for (history, word), count, share in pairs:
+        followers[history][word] = count, share
+        histories[word].append(share)
+    for word, shares in histories.items():
+        forms[word.encode()[:5]].append(np.mean(shares))
+
+    def discounted(entries):
+        total = sum(count * share for count, share in entries.values())
+        kept = {key: (n - 0.75) * share / total for key, (n, share) in entries.items() if n > 1}
+        return lambda key, lower: kept.get(key, 0) + (1 - sum(kept.values())) * lower
+
+    of_word, of_stem = (
+        discounted({key: (len(shares), np.mean(shares)) for key, shares in order.items()})
+        for order in (histories, forms)
+    )
+
+    def chance(history, word):
+        by_stem = of_stem(word.encode()[:5], 1 / VOCABULARY) / VOCABULARY
+        return discounted(followers[history])(word, of_word(word, by_stem))
+
+    return chance
+
+
+def test_log_likelihoods_equal_those_of_a_model_made_of_dictionaries(spark):
+    classes, triples = {}, set()
+    for number in range(150):
+        words = (f"n{number}", *text(number, number % 3 == 0).split(), f"e{number}", "end")
+        own = set(zip(words, words[1:], words[2:]))
+        if len(own) == len(words) - 2 and own.isdisjoint(triples):
+            classes[words], triples = int(number % 3 == 0), triples | own
+    docs = documents(spark, [" ".join(words) for words in classes])
+    models = fit_toxicity(docs, labels_of(spark, enumerate(classes.values()))).models
+
+    toxic = list(toxic_shares(classes))
+    plain = kneser_ney(toxic), kneser_ney((pair, count, 1 - share) for pair, count, share in toxic)
+    for probe in (text(3, True), text("new", False), "quunkest unheard " + "zorg " * 40):
+        pairs = list(zip(["", *probe.split()], probe.split()))
+        expected = [np.mean([math.log(chance(*pair)) for pair in pairs]) for chance in plain]
+        (found,) = models.log_likelihoods(pa.array([probe]))
+        assert found[:3].tolist() == pytest.approx([*expected, len(pairs)], rel=1e-9)
 
 
 def test_without_toxic_examples_everything_is_ordinary(spark, examples):
