@@ -1,27 +1,25 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
-Texts are normalised to their words, with A-Z in lower case and single spaces around them. Every
-window of consecutive words of every question and answer is a pattern of one automaton, so a
-document is scanned once, whatever the number of items. Matches are mapped back to offsets in the
-original text.
+Texts are normalised to their words, with A-Z in lower case. Every window of consecutive words of
+every question and answer is a pattern of one `automaton`, so a document is scanned once, whatever
+the number of items. Matches are mapped back to offsets in the original text.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from estatebook.llm.automaton import Automaton
 from estatebook.llm.columns import with_fields
-from estatebook.llm.words import ALPHANUMERICS, SPACE, offsets, pieces, utf8
+from estatebook.llm.words import ALPHANUMERICS, SPACE, Words, offsets, pieces, utf8
 from estatebook.sources.scratch import materialize
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SCANNED_BYTES = 2 << 20
 _SPAN = pa.struct({name: pa.int64() for name in ("first_word", "n_words", "start", "end")})
 _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
@@ -34,7 +32,7 @@ def find_benchmark_passages(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    max_pattern_bytes: int = 8 << 20,
+    max_automaton_bytes: int = 2 << 30,
 ) -> DataFrame:
     """Add what each document holds of the benchmark ``items``, which have an ``item_id``.
 
@@ -47,87 +45,59 @@ def find_benchmark_passages(
                             ``end`` as code points of the original text, from 0
     ``contaminated``        whether any word is hit, and at least ``min_percent`` of them
 
-    An automaton takes up to 80 bytes per byte of its patterns, in every Python worker. The
-    benchmark is measured first. One with more than ``max_pattern_bytes`` is dealt over several
-    automata, which scan the documents in turn, with the same result.
+    Every Python worker holds the automaton, at up to 170 bytes per word of the benchmark. That is
+    measured first, and more than ``max_automaton_bytes`` is an error.
 
-    Texts that are null or without words hold nothing, and as items match nothing. An item without
-    an id hits words but is not listed. Repeated items count once, and repeated documents get the
-    same result. Nothing is shuffled; no rows give no rows.
+    Texts that are null or without words hold nothing, and as items match nothing. Long ones are
+    read in full. An item without an id hits words but is not listed. Repeated items count once, and
+    repeated documents get the same result. Nothing is shuffled; no rows give no rows.
     """
     texts = F.explode(F.array(*fields)).alias("text")
     passages = items.select(F.col("item_id").cast("string"), texts).dropna(subset="text")
-    passages = materialize(passages.withColumn("text", F.col("text").cast("binary")).distinct())
-    # A word is in at most `window` patterns.
-    pattern_bytes = window * (passages.select(F.sum(F.length("text") + 2)).first()[0] or 1)
-    parts = math.ceil(pattern_bytes / max_pattern_bytes)
-
-    earlier = F.lit(None).cast(from_arrow_type(_FINDINGS))
-    for part in range(parts):
-        dealt = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        automaton = docs.sparkSession.sparkContext.broadcast(_build(dealt.collect(), window))
-        docs = with_fields(materialize(docs) if part else docs, _findings(automaton, earlier))
-        earlier = F.struct(*_FINDINGS.names)
+    passages = materialize(passages.distinct())
+    words = passages.select(F.sum(F.regexp_count("text", F.lit(_WORD)) + 1)).first()[0] or 0
+    if (needed := words * Automaton.bytes_per_word(window)) > max_automaton_bytes:
+        raise ValueError(f"The benchmark needs max_automaton_bytes of {needed}, in every worker.")
+    item_ids, texts = (column.combine_chunks() for column in passages.toArrow().columns)
+    shared = docs.sparkSession.sparkContext.broadcast((item_ids, *Automaton.of(texts, window)))
 
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan(batch: pa.Array) -> pa.Array:
+        owners, *arrays = shared.value
+        parts = (batch[piece] for piece in pieces(batch, _SCANNED_BYTES))
+        return pa.concat_arrays([_scan(Automaton(*arrays), owners, part) for part in parts])
+
+    docs = with_fields(docs, scan("text"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return docs.withColumn("n_hit", hit).withColumn("contaminated", contaminated)
 
 
-def _normalised(words: list[bytes]) -> str:
-    """The words between single spaces, with one character for each of their bytes."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def _build(passages: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
-    """An automaton that gives for every window its number of words and the items that have it."""
-    holders = defaultdict(set)
-    for item_id, text in passages:
-        words = bytes(text).translate(ALPHANUMERICS).split()
-        for start in range(max(len(words) - window + 1, 1) if words else 0):
-            holders[_normalised(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _findings(automaton: Broadcast, earlier: Column) -> Column:
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
-        encoded = (text for piece in pieces(texts) for text in utf8(texts[piece]))
-        found = [_scan(automaton.value, *pair) for pair in zip(encoded, known.to_pylist())]
-        return pa.array(found, _FINDINGS)
-
-    return scan("text", earlier)
-
-
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    """What the automaton finds in one text, together with what earlier ones found."""
-    blanked = text.translate(ALPHANUMERICS)
-    words = blanked.split()
-    findings = earlier or {"n_words": len(words), "item_ids": [], "spans": []}
-    matches = list(automaton.iter(_normalised(words))) if len(automaton) else []
-    if not matches:
-        return findings
-
-    starts, ends = _runs(np.frombuffer(blanked, np.uint8) != SPACE)
-    closing_spaces = np.cumsum(ends - starts + 1)
-    last_words = np.searchsorted(closing_spaces, [position for position, _ in matches])
-    hit = np.zeros(len(words), bool)
-    for last, (_, (length, _)) in zip(last_words.tolist(), matches):
-        hit[last - length + 1 : last + 1] = True
-    for span in findings["spans"]:
-        hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-
+def _scan(automaton: Automaton, item_ids: pa.Array, texts: pa.Array) -> pa.Array:
+    """The findings of each text, given the id of the item that each passage is from."""
+    words = Words(texts, ALPHANUMERICS)
+    findings = [{"n_words": count, "item_ids": [], "spans": []} for count in words.counts.tolist()]
+    last_words, states = automaton.scan(words)
+    borders = last_words.searchsorted(offsets(words.counts))
+    for text in np.flatnonzero(np.diff(borders)):
+        own, size = slice(*borders[text : text + 2]), words.counts[text] + 1
+        beyond = words.places[last_words[own]] + 1
+        opened = np.bincount(beyond - automaton.lengths(states[own]), minlength=size)
+        hit = (opened - np.bincount(beyond, minlength=size)).cumsum() > 0
+        holders = item_ids.take(automaton.passages(states[own])).drop_null().unique()
+        findings[text]["item_ids"] = sorted(holders.to_pylist())
+        findings[text]["spans"] = _spans(*utf8(texts[text : text + 1]), hit)
+    return pa.array(findings, _FINDINGS)
+
+
+def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
+    """Each run of hit words, with its place in the original text."""
+    starts, ends = _runs(np.frombuffer(text.translate(ALPHANUMERICS), np.uint8) != SPACE)
     # Every byte but those of the form 10xxxxxx begins a code point.
     code_points = offsets(np.frombuffer(text, np.uint8) >> 6 != 0b10)
     first, beyond = _runs(hit)
     spans = zip(first, beyond - first, code_points[starts[first]], code_points[ends[beyond - 1]])
-    item_ids = set(findings["item_ids"]).union(*{holders for _, (_, holders) in matches})
-    spans = [dict(zip(_SPAN.names, span)) for span in spans]
-    return findings | {"item_ids": sorted(item_ids), "spans": spans}
+    return [dict(zip(_SPAN.names, span)) for span in spans]
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,10 @@
 """The automaton against a comparison of every window at every place."""
 
 import random
+from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from estatebook.llm.decontamination import find_benchmark_passages
@@ -26,8 +29,8 @@ def brute_force(text, items, window):
     return len(words), hit, sorted(item_ids)
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 700], ids=["one automaton", "several"])
-def test_hits_items_and_offsets_equal_brute_force(max_pattern_bytes, spark):
+@pytest.mark.parametrize("window", [1, 4, 7])
+def test_hits_items_and_offsets_equal_brute_force(window, spark):
     dice = random.Random(0)
 
     def text(words):
@@ -38,9 +41,9 @@ def test_hits_items_and_offsets_equal_brute_force(max_pattern_bytes, spark):
     items += [items[0], (100, items[1][1]), (None, text(2)), (101, None), (102, "?!")]
     texts = [text(dice.randrange(60)) for _ in range(200)] + [None, "..."]
     tables = documents(spark, texts), benchmark(spark, items)
-    found = find_benchmark_passages(*tables, window=4, max_pattern_bytes=max_pattern_bytes)
+    found = find_benchmark_passages(*tables, window=window)
     for row in found.collect():
-        n_words, hit, item_ids = brute_force(row.text, items, 4)
+        n_words, hit, item_ids = brute_force(row.text, items, window)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)
         words = alphanumeric_words(row.text)
         for first, count, start, end in row.spans:
@@ -85,3 +88,36 @@ def test_questions_and_answers_are_found_apart_and_cut_from_the_original(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     row = find_benchmark_passages(documents(spark, ["two words"]), benchmark(spark, [])).first()
     assert (row.n_words, row.n_hit, row.spans, row.contaminated) == (2, 0, [], False)
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_no_copy(spark, tmp_path):
+    dice, vocabulary = random.Random(0), made_up_words(30_000, "large")
+    items = [dice.choices(vocabulary, k=dice.randint(3, 100)) for _ in range(48_000)]
+    listed = {"item_id": range(len(items)), "text": [" ".join(words) for words in items]}
+    assert len("".join(listed["text"]).encode()) > 20_000_000
+    pq.write_table(pa.table(listed), tmp_path / "benchmark")
+    texts = [
+        [word for item in dice.sample(items, 3) for word in item[dice.randrange(2) :][:20]]
+        for _ in range(300)
+    ]
+    documents(spark, [" ".join(words) for words in texts]).write.parquet(f"{tmp_path}/corpus")
+    docs, tests = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("corpus", "benchmark"))
+
+    runs, expected = {}, [(set(), set()) for _ in texts]
+    for number, words in enumerate(texts):
+        for start, end in combinations(range(len(words) + 1), 2):
+            if end - start <= 13:
+                runs.setdefault(tuple(words[start:end]), []).append((number, range(start, end)))
+    for item_id, words in enumerate(items):
+        for start in range(max(len(words) - 12, 1)):
+            for number, covered in runs.get(tuple(words[start : start + 13]), ()):
+                expected[number][0].update(covered)
+                expected[number][1].add(str(item_id))
+
+    result = find_benchmark_passages(docs, tests)
+    found = [(row.n_hit, row.item_ids) for _, row in sorted(by_id(result).items())]
+    assert found == [(len(hit), sorted(item_ids)) for hit, item_ids in expected]
+    assert set(result.inputFiles()) == set(docs.inputFiles())
+    assert executed_plan(result).count("ArrowEvalPython") == 1
+    with pytest.raises(ValueError, match="needs max_automaton_bytes"):
+        find_benchmark_passages(docs, tests, max_automaton_bytes=1 << 20)
