@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.llm.jaccard.bounds import Threshold
+from estatebook.llm.jaccard.frequencies import PARITY_WORDS
 from estatebook.operators.joins import lookup
 
 _BUNDLE = ["rank", "tag"]
@@ -42,14 +43,24 @@ def pairs_per_posting(postings: DataFrame) -> float:
     return bundles.selectExpr("sum(pairs) / sum(postings)").first()[0] or 0.0
 
 
-def all_candidates(postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each pair of different components, once, that passes the length and positional filters."""
-    index = postings.where("indexed").select(*_BUNDLE, F.col("component").alias("cell"), _other())
+def all_candidates(postings: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each pair of different components, once, that passes the length and positional filters.
+
+    Texts made from one template share even their rarest shingles. Their sets' parities, compared
+    within the join, part them before any pair is shuffled.
+    """
+    contested = postings.groupBy(*_BUNDLE).agg(F.expr("min(component) < max(component) AS mixed"))
+    postings = lookup(postings, contested.where("mixed"), _BUNDLE, "left_semi")
+    summaries = sets.select("doc_id", F.struct("shared", "parities").alias("summary"))
+    postings = lookup(postings, summaries, "doc_id", "inner")
+    index = postings.where("indexed").select(
+        *_BUNDLE, F.col("component").alias("cell"), _other(), F.col("summary").alias("theirs")
+    )
     cells = index.select(*_BUNDLE, "cell").distinct()
     foreign = lookup(postings, cells, _BUNDLE, "inner").where("cell != component")
     met = lookup(foreign, index, [*_BUNDLE, "cell"], "inner")
     is_smaller = "other.size < size OR other.size = size AND other.doc_id < doc_id"
-    return _pairs(met.where(is_smaller).where(_may_be_similar(threshold)))
+    return _pairs(met.where(is_smaller).where(_may_be_similar(threshold) & _look_alike(threshold)))
 
 
 def hub_candidates(postings: DataFrame, threshold: Threshold, tried: DataFrame) -> DataFrame:
@@ -81,6 +92,14 @@ def _may_be_similar(threshold: Threshold) -> Column:
     return fits & threshold.is_met(overlap, *sizes)
 
 
+def _look_alike(threshold: Threshold) -> Column:
+    """Whether the overlap can suffice, given how many shingles the parities prove to differ."""
+    words = (f"summary.parities[{word}] ^ theirs.parities[{word}]" for word in range(PARITY_WORDS))
+    differing = sum(F.bit_count(F.expr(word)) for word in words)
+    twice_common = F.expr("summary.shared + theirs.shared") - differing
+    return threshold.is_met(twice_common, 2 * F.col("size"), 2 * F.col("other.size"))
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     ends = "doc_id", "other.doc_id"
     return met.select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR).distinct()

@@ -26,7 +26,10 @@ from estatebook.llm.columns import shuffle_partitions
 from estatebook.llm.jaccard import parcels
 from estatebook.llm.jaccard.bounds import Threshold
 from estatebook.llm.jaccard.shingles import hot_shingles, shingle_sets
-from estatebook.llm.words import mix, offsets, pieces, run_starts
+from estatebook.llm.words import mix, offsets, pieces, places, run_starts
+
+# The size of the summary of a set, in words of 64 bits.
+PARITY_WORDS = 8
 
 _SHINGLES_PER_GROUP = 1 << 18
 _SHINGLES_PER_SENDING = 1 << 20
@@ -37,7 +40,7 @@ _HASH_BITS = 48
 _PRIME = 2**31 - 1
 
 _ORDERED_SETS = """
-    doc_id long, size long, typicality double,
+    doc_id long, size long, typicality double, shared long, parities array<long>,
     bundles array<struct<rank: long, tag: long, start: long, weight: long>>
 """
 
@@ -48,7 +51,9 @@ def ordered_sets(
     """The shared shingles of those ``wanted`` documents ``(doc_id, size)`` that can have a partner.
 
     ``bundles`` is in rare-first order, and ``start`` is a bundle's position in the whole ordered
-    set. ``typicality`` is higher the more frequent a document's shingles are on average.
+    set. ``typicality`` is higher the more frequent a document's shingles are on average. ``shared``
+    is the number of shingles in all its bundles. Each of these flips one bit of ``parities``, so
+    two sets differ in at least as many shingles as their parities differ in bits.
     """
     total, lowest, highest = described.selectExpr("sum(size)", "min(doc_id)", "max(doc_id)").first()
     tasks, needed = shuffle_partitions(texts), max(_MIN_GROUPS, (total or 0) / _SHINGLES_PER_GROUP)
@@ -134,14 +139,18 @@ class _Count:
         passed = offsets(weights)
         starts = passed[:-1] + np.repeat(sizes - passed[borders[1:]], np.diff(borders))
         bundles = pa.record_batch({"rank": ranks, "tag": tags, "start": starts, "weight": weights})
+        shared = np.diff(passed[borders])
+        is_kept = (row >= 0) & self.threshold.is_within_reach(shared, sizes)
+        kept_weights = weights * np.repeat(is_kept, np.diff(borders))
         sets = {
             "doc_id": doc_ids,
             "size": sizes,
             "typicality": np.add.reduceat(weights * (ranks >> _HASH_BITS), firsts) / sizes,
+            "shared": shared,
+            "parities": _parities(ranks, kept_weights, shared * is_kept),
             "bundles": pa.ListArray.from_arrays(borders, bundles.to_struct_array()),
         }
-        shares_enough = self.threshold.is_within_reach(np.diff(passed[borders]), sizes)
-        return pa.table(sets).filter((row >= 0) & shares_enough)
+        return pa.table(sets).filter(is_kept)
 
     def _postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         held, count = [], 0
@@ -156,6 +165,16 @@ class _Count:
             yield tuple(map(np.concatenate, zip(*held)))
 
 
+def _parities(ranks: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For sets of these sizes, made of these bundles in turn, the bits that are hit unevenly."""
+    width, numbers = PARITY_WORDS, np.arange(len(sizes) + 1)
+    shingles = mix(mix(ranks).view(np.int64).repeat(weights) + places(weights))
+    word, bit = np.divmod(shingles.view(np.int64) % (64 * width), 64)
+    words = np.zeros(len(sizes) * width, np.int64)
+    np.bitwise_xor.at(words, width * numbers[:-1].repeat(sizes) + word, 1 << bit)
+    return pa.ListArray.from_arrays(width * numbers, words)
+
+
 def _rank_shared(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
     """The document, rank and tag of each posting whose shingle is in another document too."""
     repeated = pd.Index(keys).duplicated(keep=False)

@@ -51,7 +51,8 @@ class JaccardJoin:
         There are as many as the square of a group of near copies. `groups` avoids that.
         """
         postings = candidates.prefix_postings(self._sets, self._threshold)
-        return self._verify(candidates.all_candidates(postings, self._threshold)).where(_LINKED)
+        pairs = candidates.all_candidates(postings, self._sets, self._threshold)
+        return self._verify(pairs).where(_LINKED)
 
     def link_counts(self) -> DataFrame:
         """Per row: ``doc_id`` and ``n_links``, the number of other documents it is linked with.
@@ -110,7 +111,7 @@ class JaccardJoin:
                 break
             postings = materialize(_merged(postings, merges[-1]))
         if crowding:
-            remaining = candidates.all_candidates(postings, self._threshold)
+            remaining = candidates.all_candidates(postings, self._sets, self._threshold)
             connect(lookup(remaining, tried, PAIR, "left_anti"))
         return merges
 

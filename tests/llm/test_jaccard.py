@@ -101,6 +101,27 @@ def test_a_large_group_is_connected_with_few_pairs_per_member(spark, monkeypatch
     assert sum(verified) < 3 * members
 
 
+def test_form_letters_are_parted_before_they_are_verified(spark, monkeypatch):
+    dice, template = random.Random(0), made_up_words(200, "form")
+    verified, verify = [], JaccardJoin._verify
+
+    def letter():
+        slots = {at: f"slot{at}value{dice.randrange(4)}" for at in range(5, 200, 10)}
+        return " ".join(slots.get(at, word) for at, word in enumerate(template))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    for count in (400, 800):
+        letters = [letter() for _ in range(count)]
+        texts = dict(enumerate(letters + [f"{text} postscript" for text in letters[::10]]))
+        links = JaccardJoin(documents(spark, texts)).links()
+        assert_same_rows(links.collect(), brute_force(texts)[1])
+    assert verified[1] <= 2.5 * verified[0] < 400
+
+
 def test_the_suffix_filter_never_underestimates_and_rejects_lopsided_pairs():
     dice = np.random.default_rng(0)
     weights = dice.integers(1, 9, 300)
