@@ -7,8 +7,8 @@ hold every character, white space included.
 A section starts at a Markdown heading. It also ends after one paragraph in eight, chosen by their
 digests, so that plain prose has sections too, and an insertion does not shift the later ones.
 
-All functions work row by row on whole texts and return a column, so they need no shuffle, treat
-repeated rows alike and leave other columns alone. A null text has the tree of the empty text.
+All functions work row by row on whole texts of any length, so they need no shuffle and treat
+repeated rows alike. A null text has the tree of the empty text.
 """
 
 import re
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -79,6 +79,31 @@ def likeness(tree: Column | str, other: Column | str) -> Column:
     return compare_trees(tree, other)
 
 
+def revision_report(versions: DataFrame) -> DataFrame:
+    """Hold each ``text`` against its ``edited`` version and, for contrast, the ``next_text``.
+
+    Gives ``doc_id``, the text's ``n_chars``, the ``edited_sha256``, both versions' fingerprints,
+    and the `likeness` to the two as ``near_edited`` and ``near_next``. Other columns are ignored.
+    """
+    trees = versions.select(
+        "doc_id",
+        F.length(whole_text()).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        merkle_tree("text").alias("tree"),
+        merkle_tree("edited").alias("edited_tree"),
+        merkle_tree("next_text").alias("next_tree"),
+    )
+    return trees.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.col("tree.root").alias("fingerprint"),
+        F.col("edited_tree.root").alias("edited_fingerprint"),
+        likeness("tree", "edited_tree").alias("near_edited"),
+        likeness("tree", "next_tree").alias("near_next"),
+    )
+
+
 def _tree(text: str) -> dict:
     sections: list[list[_Subtree]] = [[]]
     for line in _PARAGRAPH.findall(text):

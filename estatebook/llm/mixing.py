@@ -80,7 +80,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
 
     A null in a level is a node like any other. Documents of null or no size cost nothing and come
     along in their turn, unless their whole leaf is empty. Rows with the same ``doc_id``, or none,
-    all count, and within a leaf are taken or left together. No rows give no rows.
+    all count, and within a leaf are taken or left together. A very long document is never cut: it
+    is taken whole if more than half of it fits the quota. No rows give no rows.
     """
     size = F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens")
     sizes = materialize(docs.select(mixture.path().alias("path"), "doc_id", size))

@@ -41,7 +41,8 @@ def write_token_files(
     only exist where the application starts. For ``by_word`` see `tokenizing.Encoder`.
 
     A null or empty text is just the end id. Rows without an id come first, and rows with the same
-    id are all written, ordered by text. Other columns are ignored, and no rows give no files.
+    id are all written, ordered by text. A very long text is encoded whole and spans many chunks of
+    one file. Other columns are ignored, and no rows give no files.
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)

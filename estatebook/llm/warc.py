@@ -71,7 +71,8 @@ def write_archives(
 
     A null payload is empty, and a null id counts as the smallest. A missing URL is replaced by the
     record's id, and characters that no URL may hold are escaped. Rows that are equal in all three
-    columns are written once, other columns are ignored, and no rows give no archives.
+    columns are written once, other columns are ignored, and no rows give no archives. A payload
+    of any length is one record, neither truncated nor split into segments.
     """
     spark = pages.sparkSession
     folder = filesystem.qualified(spark, folder)

@@ -1,11 +1,13 @@
 """Merkle trees: roots against equality of texts, and branches against known edits."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from estatebook.llm.fingerprints import edited_spans, likeness, merkle_tree
+from estatebook.llm.fingerprints import edited_spans, likeness, merkle_tree, revision_report
+from estatebook.llm.ordering import with_next_text
 from tests.llm.support import documents, made_up_words
 
 
@@ -87,3 +89,20 @@ def test_stored_trees_are_compared_without_their_texts(spark, tmp_path):
     now = merkle_tree(F.lit("Kept. Newer."))
     row = stored.select(edited_spans(now, "tree"), likeness("tree", missing)).first()
     assert tuple(row) == ([(6, 12)], None)
+
+
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_each_text_is_held_against_its_revision_and_the_next_text(count, spark):
+    dice = random.Random(count)
+    made_up = [None, "", "x", *("".join(dice.choices("ab. \né📈", k=size)) for size in range(20))]
+    texts = {doc_id: dice.choice(made_up) for doc_id in dice.sample(range(-999, 999), count)}
+    versions = with_next_text(documents(spark, texts)).withColumn("edited", F.reverse("text"))
+    found = sorted(revision_report(versions).collect())
+
+    ordered, roots = [texts[doc_id] or "" for doc_id in sorted(texts)], set()
+    for row, text, following in zip(found, ordered, ordered[1:] + ordered[:1], strict=True):
+        assert row.n_chars == len(text)
+        assert row.edited_sha256 == hashlib.sha256(text[::-1].encode()).hexdigest()
+        assert (text == text[::-1]) <= row.near_edited <= 1 >= row.near_next >= (text == following)
+        roots |= {(text, row.fingerprint), (text[::-1], row.edited_fingerprint)}
+    assert len(roots) == len(dict(roots)) == len(set(dict(roots).values()))

@@ -1,6 +1,7 @@
 """Language identification on made-up languages and on held-out documents."""
 
 import random
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -48,6 +49,34 @@ def test_texts_without_letters_are_undetermined_and_unknown_ones_get_the_commone
     assert [found[number][-2:] for number in range(4)] == [("und", 0)] * 3 + [("l3", 0)]
 
 
+def test_votes_equal_looking_each_ngram_up_in_exact_sets(examples, filters):
+    def ngrams(words):
+        padded = f"   {words}   ".encode()
+        return [padded[at : at + 4] for at in range(len(padded) - 3)]
+
+    counts, shares = defaultdict(Counter), defaultdict(dict)
+    for words, language in examples.dropna().collect():
+        counts[language].update(ngrams(words))
+    for language, uses in counts.items():
+        total = uses.total()
+        for gram in uses:
+            shares[gram][language] = uses[gram] / total
+
+    for language in VOCABULARIES:
+        probe, votes = f"{text(language, 30, 'probe')} {text('l1', 9, 'probe')} xyz", Counter()
+        for own in map(shares.__getitem__, ngrams(probe)):
+            votes.update(name for name in own if 4 * own[name] > max(own.values()))
+        expected = [votes[name] for name in filters.languages]
+        assert filters.votes(pa.array([probe]))[0].tolist() == pytest.approx(expected, abs=0.01)
+
+
+def test_equal_votes_go_to_the_language_with_more_text_and_then_by_name(spark):
+    rows = [("same words", language) for language in "accbb"]
+    tied = fit_language_filters(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify_languages(documents(spark, ["same"]), tied).first()
+    assert found[-2:] == ("b", pytest.approx(1 / 3))
+
+
 def test_the_whole_of_a_long_text_decides(spark, filters):
     docs = documents(spark, [text("l1", 100_000, 0) + " " + text("l2", 150_000, 0)])
     assert identify_languages(docs, filters).first().lang_pred == "l2"

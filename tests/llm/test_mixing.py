@@ -1,7 +1,7 @@
 """Mixing against budgets worked out by hand, and against reading each leaf in plain Python."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +40,26 @@ def test_shortages_go_to_siblings_before_ancestors(scarce, expected, spark):
     assert quotas(spark, supply, Mixture(LEVELS, tokens=1200)) == dict(zip(leaves, expected))
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_quotas_equal_handing_down_one_token_at_a_time(seed, spark):
+    dice = random.Random(seed)
+    weights = {name: dice.randint(1, 5) for name in "abcdefghi"}
+    paths = {"".join(map(dice.choice, ("abc", "def", "ghi"))) for _ in range(25)}
+    supply = {path: dice.choice([50, 400, 9000]) for path in sorted(paths)}
+
+    given = Counter()
+    for _ in range(15_000):
+        node, unspent = "", [path for path in supply if given[path] < 2 * supply[path]]
+        for depth in range(3):
+            children = sorted({path[: depth + 1] for path in unspent if path.startswith(node)})
+            node = min(children, key=lambda child: (given[child] + 0.5) / weights[child[-1]])
+            given[node] += 1
+
+    mixture = Mixture([Level(level.column, weights) for level in LEVELS], 15_000, max_epochs=2)
+    found = quotas(spark, {"/".join(path): tokens for path, tokens in supply.items()}, mixture)
+    assert found == pytest.approx({"/".join(path): given[path] for path in supply}, abs=2)
+
+
 def test_a_corpus_that_runs_out_gives_all_its_epochs(spark):
     mixture = Mixture(LEVELS, tokens=10**6, max_epochs=2.5)
     assert quotas(spark, {"web/en/a": 100, "books/en/c": 10}, mixture) == {

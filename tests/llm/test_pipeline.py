@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from estatebook import Output
 from estatebook.llm.corpus import read_table
+from estatebook.sources.scratch import materialize
 from tests.llm.support import made_up_words, odd_documents, sample_corpus
 from tests.support import assert_same_rows
 
@@ -47,7 +48,12 @@ def inputs(spark, corpus, tmp_path_factory):
     seen, output = {}, str(tmp_path_factory.mktemp("output"))
 
     def watched(name, stage):
-        return name, lambda spark, docs, sf_dir: stage(spark, seen.setdefault(name, docs), sf_dir)
+        def copying(spark, docs, sf_dir):
+            assert docs.inputFiles()
+            seen[name] = materialize(docs)
+            return stage(spark, docs, sf_dir)
+
+        return name, copying
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "STAGES", [watched(*one) for one in corpus_pipeline.STAGES])
@@ -68,10 +74,10 @@ def test_each_filter_drops_its_own_cases_and_few_others(inputs):
     assert all(len(lost) < 0.2 * len(steps[0]) for lost in dropped)
 
 
-def test_every_stage_gets_the_columns_of_the_documents_from_parquet(spark, corpus, inputs):
+def test_every_stage_gets_the_columns_of_the_documents(spark, corpus, inputs):
     columns = read_table(spark, corpus, "documents").dtypes
     for name, _ in corpus_pipeline.STAGES:
-        assert inputs[name].dtypes == columns and inputs[name].inputFiles()
+        assert inputs[name].dtypes == columns
 
 
 def test_the_shards_hold_exactly_the_mixture(inputs):

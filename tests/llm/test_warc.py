@@ -3,6 +3,9 @@
 import base64
 import gzip
 import hashlib
+import http.client
+import io
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -42,6 +45,37 @@ def test_every_payload_comes_back_and_large_repeats_are_stored_once(spark, tmp_p
     assert_same_rows(rows_of(resolve_revisits(records), *columns), expected)
 
 
+def parsed_without_the_library(folder):
+    """Each record's headers and payload, by the HTTP parser of the standard library."""
+    for file in Path(folder).glob("*.warc.gz"):
+        with gzip.open(file) as stream:
+            while version := stream.readline():
+                headers = http.client.parse_headers(stream)
+                block = io.BytesIO(stream.read(int(headers["Content-Length"])))
+                assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+                if headers["WARC-Type"] != "warcinfo":
+                    block.readline()
+                    http.client.parse_headers(block)
+                    yield headers, block.read()
+
+
+def test_another_parser_finds_the_records_that_comparing_all_payloads_calls_for(spark, tmp_path):
+    dice = random.Random(0)
+    bodies = [dice.randbytes(size) for size in (0, 1, 999, 1000, 1001, 70_000) * 4]
+    payloads = {page_id: dice.choice(bodies) for page_id in dice.sample(range(-99, 999), 150)}
+    write_archives(pages_of(spark, payloads), f"{tmp_path}/archives")
+
+    expected = []
+    for page_id, body in payloads.items():
+        last = max(other for other in payloads if payloads[other] == body)
+        is_revisit = len(body) >= 1000 and last != page_id
+        stored = ("revisit", address(last), b"") if is_revisit else ("response", None, body)
+        expected.append((address(page_id), *stored))
+    names = "WARC-Target-URI", "WARC-Type", "WARC-Refers-To-Target-URI"
+    records = parsed_without_the_library(tmp_path / "archives")
+    assert_same_rows([(*map(headers.get, names), body) for headers, body in records], expected)
+
+
 def test_the_index_leads_to_single_records_with_standard_headers(spark, tmp_path):
     folder, date = tmp_path / "archives", datetime(2025, 3, 1, tzinfo=UTC)
     index = write_archives(pages_of(spark, {1: LARGE, 2: LARGE}), str(folder), date=date)
