@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from estatebook import Output, streaming
+from estatebook import Output, api, streaming
 from estatebook.sources import tables as batch_tables
 from estatebook.sources.tables import BatchTable
 from estatebook.specification import sql_for
@@ -21,10 +21,11 @@ from tests.support import (
     fetch,
     part,
     rows_of,
+    uid,
     workspace,
 )
 
-# The table that each stream reads.
+# The table that each stream reads, for those that write through a `BatchTable`.
 STREAMS = {
     "stream_api_error_rates": "api_responses",
     "stream_definition_store": "item_definitions",
@@ -36,7 +37,7 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", streaming.__all__)
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_within_a_batch_resumes_exactly(
     name, spark, tables, duck, landing, output, monkeypatch
 ):
@@ -116,6 +117,28 @@ def test_a_call_counts_once_however_late_it_comes(spark, landing, output):
     assert set(rows_of(rates, "hour_start", "calls")) == {(at(0), 2), (at(600_000), 1)}
 
 
+def test_late_polls_count_although_the_stream_keeps_no_state(spark, landing, output, monkeypatch):
+    def poll(request_id, number, status):
+        return call("operations", request_id, number, {"status": status}, minute=-number * 9999)
+
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 3)
+    history = [poll(uid(number), 5, "Succeeded") for number in range(20_000)]
+    landing.add("api_responses", history + [poll("slow", n, "Running") for n in range(4, 11)])
+    streaming.stream_operation_outcomes(spark, landing.root, output)
+    size = bytes_below(output)
+    for number in reversed(range(4)):
+        late = [poll("slow", number, "Running"), poll(uid(number), number, "Failed")]
+        landing.add("api_responses", [*late, poll(uid(9), 9 - number, "Failed")])
+    outcomes = streaming.stream_operation_outcomes(spark, landing.root, output, files_per_batch=1)
+
+    expected = api.operation_outcomes(spark, landing.root).select(outcomes.columns).collect()
+    assert_same_rows(outcomes.collect(), expected)
+    stored = batch_table(spark, output, "operation_outcomes").groupBy("outcome").count()
+    assert rows_of(stored) == [("failed", 4), ("ok", 19_996), ("retries_exceeded", 1)]
+    assert not Path(output, "operation_outcomes.progress", "state").exists()
+    assert bytes_below(output) - size < size / 10
+
+
 def test_only_early_pages_wait_and_a_request_keeps_one_row(spark, landing, output):
     def page(request_id, number, token):
         return call("items", request_id, number, {"value": [{}], "continuationToken": token})
