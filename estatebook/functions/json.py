@@ -47,16 +47,13 @@ def parse(text: Column) -> Column:
     Spark stops reading after the first value and ignores what follows it. The text is therefore
     framed as the first element of an array, and the second must turn out to hold the end mark.
 
-    Depth is no obstacle. A text that is too deep for the parser is put `in_storeys` first, so all
-    of it is checked, and everything that a path can reach is in its place.
+    Depth is no obstacle. A text that proves too deep for the parser is tried again `in_storeys`, so
+    all of it is checked, and everything that a path can reach is in its place.
 
     A well-formed document that is too large for a variant stops the job. To pass it off as
     malformed would lose its content without anyone noticing.
     """
 
-    def shallow(framed: Column) -> Column:
-        return F.when(let(framed, _MAY_BE_TOO_DEEP), in_storeys(framed)).otherwise(framed)
-
     def parsed(framed: Column) -> Column:
         is_long = F.octet_length(framed) > _LONGEST_NUMBER
         too_large = is_long & let(let(framed, _OUTLINE), _IS_WELL_FORMED)
@@ -68,7 +65,14 @@ def parse(text: Column) -> Column:
 
         return let(F.try_parse_json(F.concat(framed, F.lit("]]"))), unframed)
 
-    return let(let(F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"')), shallow), parsed)
+    def first_success(framed: Column) -> Column:
+        def attempt(document: Column, is_first: Column) -> Column:
+            form = F.when(is_first, framed).when(let(framed, _MAY_BE_TOO_DEEP), in_storeys(framed))
+            return F.coalesce(document, let(form, parsed))
+
+        return F.aggregate(F.expr("array(true, false)"), F.expr("NULL::variant"), attempt)
+
+    return let(F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"')), first_success)
 
 
 def parse_object(text: Column) -> Column:
