@@ -5,11 +5,13 @@ first lets the scan of the payloads skip the folders and row groups that hold no
 keeps every other fetch from being decoded.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import last_per_key
+from estatebook.operators.ranking import first_per_key, last_per_key
 from estatebook.sources.scratch import materialize
 
 FETCH = ["item_id", "fetched_at"]
@@ -38,7 +40,43 @@ def with_keys(definitions: DataFrame, keys: DataFrame) -> DataFrame:
     Where they lie is taken from the keys themselves, not from the catalog, so an item that was
     fetched in another workspace is still found, and the number of buckets may change over time.
     """
-    keys = materialize(keys)
+    return _with_stored_keys(definitions, materialize(keys))
+
+
+def latest_of(definitions: DataFrame, items: DataFrame) -> DataFrame:
+    """The latest fetch, repeats included, of each of the rows' ``item_id``."""
+    return with_keys(definitions, latest(fetch_keys(definitions, items)))
+
+
+def latest(fetches: DataFrame) -> DataFrame:
+    """Each item's latest row, once."""
+    return last_per_key(fetches, ["item_id"], ["fetched_at"])
+
+
+def join_payloads(rows: DataFrame, payloads: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join that never broadcasts the payloads, which are ten times their size on disk."""
+    return rows.join(payloads.hint("merge"), list(on), "left")
+
+
+class CurrentPayloads:
+    """The latest fetches of the rows' ``item_id``, chosen once for several steps of a job."""
+
+    def __init__(self, definitions: DataFrame, items: DataFrame):
+        self._keys = materialize(latest(fetch_keys(definitions, items)))
+        self._fetches = first_per_key(_with_stored_keys(definitions, self._keys), FETCH, FETCH)
+
+    def attach(self, rows: DataFrame, item_id: str) -> DataFrame:
+        """Add the ``definition_files`` of the item in the column ``item_id``; null without any.
+
+        Choosing the fetches, dropping their repeats and this join share one shuffle of payloads.
+        """
+        key = [item_id, "_fetched_at"]
+        dated = lookup(rows, self._keys[FETCH].toDF(*key), item_id)
+        payloads = self._fetches.select(*FETCH, "definition_files").toDF(*key, "definition_files")
+        return join_payloads(dated, payloads, key).drop("_fetched_at")
+
+
+def _with_stored_keys(definitions: DataFrame, keys: DataFrame) -> DataFrame:
     if BUCKET in keys.columns:
         buckets = keys.select(F.collect_set(BUCKET)).first()[0]
         definitions = definitions.where(F.col(BUCKET).isin(buckets))
@@ -46,9 +84,3 @@ def with_keys(definitions: DataFrame, keys: DataFrame) -> DataFrame:
     if len(homes) <= _LISTED_WORKSPACES:
         definitions = definitions.where(F.col("workspace_id").isin([home for (home,) in homes]))
     return definitions.join(keys.select(*FETCH), FETCH, "left_semi")
-
-
-def latest_of(definitions: DataFrame, items: DataFrame) -> DataFrame:
-    """The latest fetch, repeats included, of each of the rows' ``item_id``."""
-    latest = last_per_key(fetch_keys(definitions, items), ["item_id"], ["fetched_at"])
-    return with_keys(definitions, latest)

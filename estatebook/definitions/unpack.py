@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.definitions.fetches import FETCH, join_payloads, latest
 from estatebook.functions import paths
 from estatebook.functions.encoding import fingerprint, is_base64
 from estatebook.functions.evaluation import let, once
-from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 
@@ -50,7 +50,13 @@ def only_files(definitions: DataFrame, file_paths: Iterable[str]) -> DataFrame:
 
 
 def judged_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
-    """Every fetch with ``files``: each file's ``file_no``, ``file_path``, ``verdict`` and ``keep``.
+    """Every fetch `with_judged_files`."""
+    judged = with_judged_files(definitions, keep)
+    return judged.select("item_id", "workspace_id", "fetched_at", "files")
+
+
+def with_judged_files(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Turn ``definition_files`` into ``files``: ``file_no``, ``file_path``, ``verdict``, ``keep``.
 
     The verdict is ``unsafe_path`` if the path could leave the item's folder, ``bad_payload`` if
     the payload is not base64, ``overwritten`` if a later acceptable file has the same path, and
@@ -71,7 +77,7 @@ def judged_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
         )
 
     files = let(F.transform("definition_files", _checked), all_judged)
-    return definitions.select("item_id", "workspace_id", "fetched_at", once(files).alias("files"))
+    return rows.withColumn("files", once(files)).drop("definition_files")
 
 
 def current_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
@@ -81,12 +87,18 @@ def current_fetches(definitions: DataFrame, keep: Keep) -> DataFrame:
     left. To spare other jobs the older fetches, give them the result of `fetches.latest_of`.
     """
     if keep is keep_bytes:
-        return judged_fetches(last_per_key(definitions, ["item_id"], ["fetched_at"]), keep)
-    return last_per_key(judged_fetches(definitions, keep), ["item_id"], ["fetched_at"])
+        return judged_fetches(latest(definitions), keep)
+    return latest(judged_fetches(definitions, keep))
 
 
 def with_current_files(items: DataFrame, definitions: DataFrame, keep: Keep) -> DataFrame:
-    """Add ``fetched_at`` and ``files`` to distinct items; both are null without a fetch."""
+    """Add ``fetched_at`` and ``files`` to distinct items; both are null without a fetch.
+
+    Whole files are decoded after the join, so only those of these items are.
+    """
+    if keep is keep_bytes:
+        payloads = latest(definitions).select(*FETCH, "definition_files")
+        return with_judged_files(join_payloads(items, payloads, ["item_id"]), keep)
     return items.join(current_fetches(definitions, keep).drop("workspace_id"), "item_id", "left")
 
 

@@ -1,6 +1,7 @@
 """Exporting fetched definitions into a tree that mirrors each workspace's folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,21 +45,24 @@ def contested_items(placed: DataFrame) -> DataFrame:
     return lookup(claims, shared, key, "left_semi").select("item_id").distinct()
 
 
-def lay_out(fetched: DataFrame, contested: DataFrame | None = None) -> DataFrame:
+def lay_out(fetched: DataFrame) -> DataFrame:
     """One row per exported file, refused file and item with a problem.
 
-    Where the files of several items meet at one path, the item listed last wins that file. Given
-    the `contested_items`, only their files are shuffled to settle that.
+    Where the files of several items meet at one path, the item listed last wins that file.
     """
-    if contested is not None:
-        alone = _file_rows(fetched.join(contested, "item_id", "left_anti")).drop("list_pos")
-        return alone.unionByName(lay_out(fetched.join(contested, "item_id", "left_semi")))
     # A row with a problem competes with no other, so it is made a group of its own.
     apart = F.when(F.isnotnull("problem"), F.struct("item_id", "file_no"))
     files = _file_rows(fetched).withColumn("apart", apart)
     return last_per_key(files, [*FILE, "apart"], LIST_ORDER).drop("apart", "list_pos")
 
 
+def lay_out_sparingly(placed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`lay_out` what ``fetch`` makes of the items; only `contested_items` are shuffled for that."""
+    contested = contested_items(placed)
+    alone, rivals = (placed.join(contested, "item_id", how) for how in ("left_anti", "left_semi"))
+    return _file_rows(fetch(alone)).drop("list_pos").unionByName(lay_out(fetch(rivals)))
+
+
 def exported_files(
     estate: Estate, types: Sequence[str] | None = None, workspaces: Sequence[str] | None = None
 ) -> DataFrame:
@@ -68,11 +72,9 @@ def exported_files(
     items, folders = within(estate.catalog_items, workspaces), within(estate.folders, workspaces)
     placed = place_items(items.where(wanted), folder_tree(folders))
     placed = materialize(placed.select(*ITEM_FOLDER, "item_type", *LIST_ORDER))
-    if workspaces is None:
-        fetched = fetch_for_export(placed, estate.item_definitions, unpack.keep_bytes)
-    else:
-        fetched = _fetch_some(placed, estate.item_definitions)
-    return lay_out(fetched, contested_items(placed))
+    definitions = estate.item_definitions
+    chosen = definitions if workspaces is None else latest_of(definitions, placed)
+    return lay_out_sparingly(placed, _with_bytes_from(chosen))
 
 
 def folder_totals(placed: DataFrame, files: DataFrame) -> DataFrame:
@@ -160,9 +162,8 @@ def _count_files(*verdicts: str) -> Column:
     return F.when(F.isnull("problem"), F.size(matching)).otherwise(0).cast("long")
 
 
-def _fetch_some(placed: DataFrame, definitions: DataFrame) -> DataFrame:
-    """`fetch_for_export` for a part of the tenant, which reads as little else as it can."""
-    return fetch_for_export(placed, latest_of(definitions, placed), unpack.keep_bytes)
+def _with_bytes_from(definitions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return partial(fetch_for_export, definitions=definitions, keep=unpack.keep_bytes)
 
 
 def _publish(out: Output, table: str, laid_out: DataFrame, tree: str | None) -> DataFrame:
@@ -199,7 +200,8 @@ def export_semantic_models(
     estate = Estate(spark, source)
     models = authored_models(estate.catalog_items)
     placed = materialize(place_items(models, folder_tree(estate.folders)))
-    laid_out = lay_out(_fetch_some(placed, estate.item_definitions), contested_items(placed))
+    fetch = _with_bytes_from(latest_of(estate.item_definitions, placed))
+    laid_out = lay_out_sparingly(placed, fetch)
     files = _publish(Output(spark, output), "exported_models", laid_out, tree)
     return folder_totals(placed, files).withColumnRenamed("item_count", "model_count")
 
@@ -219,8 +221,9 @@ def export_requested_items(
     requests = materialize(locate_requests(resolved, placed))
 
     wanted = requests.where("item IS NOT NULL").select("item.*").distinct()
-    fetched = materialize(_fetch_some(wanted, estate.item_definitions))
-    laid_out = lay_out(fetched, contested_items(fetched))
+    chosen = latest_of(estate.item_definitions, wanted)
+    fetched = materialize(fetch_for_export(wanted, chosen, unpack.keep_bytes))
+    laid_out = lay_out_sparingly(fetched, lambda with_files: with_files)
     _publish(Output(spark, output), "requested_items", laid_out, tree)
     return request_outcomes(requests, fetched)
 

@@ -16,7 +16,6 @@ from estatebook.definitions import fetches
 from estatebook.functions.evaluation import once
 from estatebook.functions.identifiers import derived_uuid
 from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import last_per_key
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import any_row, materialize
@@ -106,7 +105,7 @@ class DeployedItems:
         """The other items that the landing has changed, with the definitions that they now have."""
         stale = self._merged.where("is_stale").join(changes, "item_id", "left_anti")
         files = _files_of_latest(self._definitions) if self._is_new else self.definitions_of(stale)
-        return stale.join(files, "item_id", "left")
+        return fetches.join_payloads(stale, files, ["item_id"])
 
 
 def follow_landing(stored: DataFrame, landed: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -156,4 +155,4 @@ def _refetched(both: DataFrame, definitions: DataFrame) -> DataFrame:
 
 
 def _files_of_latest(definitions: DataFrame) -> DataFrame:
-    return last_per_key(definitions, ["item_id"], ["fetched_at"])["item_id", "definition_files"]
+    return fetches.latest(definitions).select("item_id", "definition_files")
