@@ -108,11 +108,13 @@ def is_packed(
 
 def packed_file(path: Column, content: Column) -> Column:
     """One element of ``definition_files``."""
-    return F.struct(
-        path.alias("file_path"),
-        to_base64(content).alias("payload"),
-        F.lit("InlineBase64").alias("payload_type"),
-    )
+    return encoded_file(path, to_base64(content))
+
+
+def encoded_file(path: Column, payload: Column) -> Column:
+    """A `packed_file` whose content is base64 already."""
+    payload_type = F.lit("InlineBase64").alias("payload_type")
+    return F.struct(path.alias("file_path"), payload.alias("payload"), payload_type)
 
 
 def packed_files(packed: Column) -> Column:

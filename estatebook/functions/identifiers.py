@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from estatebook.functions.text import with_matches_replaced
+
 ZERO_UUID = "00000000-0000-0000-0000-000000000000"
 
-_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 
 def is_uuid(text: Column) -> Column:
@@ -16,16 +18,16 @@ def is_uuid(text: Column) -> Column:
 
 def uuids_in(text: Column) -> Column:
     """All UUIDs of the usual form within the text, as they are written."""
-    return F.regexp_extract_all(text, F.lit(_UUID), 0)
+    return F.regexp_extract_all(text, F.lit(UUID), 0)
 
 
 def with_uuids_replaced(text: Column, new_ids: Column) -> Column:
     """The text with each UUID that a map has in lower case replaced, all in one pass."""
 
-    def rejoined(before: Column, uuid: Column) -> Column:
-        return F.concat_ws("", before, F.coalesce(F.try_element_at(new_ids, F.lower(uuid)), uuid))
+    def new_id(uuid: Column) -> Column:
+        return F.try_element_at(new_ids, F.lower(uuid))
 
-    return F.array_join(F.zip_with(F.split(text, _UUID), uuids_in(text), rejoined), "")
+    return with_matches_replaced(text, F.lit(UUID), new_id)
 
 
 def derived_uuid(*parts: Column | str) -> Column:

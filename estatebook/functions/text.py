@@ -1,5 +1,7 @@
 """Helpers for regular expressions whose subject, or whose pattern, is a column."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ def captures(text: Column, pattern: str, *names: str) -> Column:
     return F.arrays_zip(*groups)
 
 
+def with_matches_replaced(
+    text: Column, pattern: Column, replacement: Callable[[Column], Column]
+) -> Column:
+    """The text with every match replaced in one go; one whose replacement is null stays.
+
+    The pattern must not be able to match nothing.
+    """
+
+    def rejoined(before: Column, match: Column) -> Column:
+        return F.concat_ws("", before, F.coalesce(replacement(match), match))
+
+    matches = F.regexp_extract_all(text, pattern, 0)
+    return F.array_join(F.zip_with(F.split(text, pattern), matches, rejoined), "")
+
+
 def literal_pattern(text: Column) -> Column:
     """A pattern that matches exactly this text."""
     return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))

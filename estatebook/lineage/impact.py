@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.lineage.links import all_links, with_workspaces
-from estatebook.operators.graph import components, layers
+from estatebook.operators.graph import components
 from estatebook.operators.joins import lookup
+from estatebook.operators.layering import layers
 from estatebook.operators.reach import reach_summary
 from estatebook.sources.estate import Estate
 from estatebook.sources.scratch import materialize
@@ -39,8 +40,10 @@ def waves(links: DataFrame, items: DataFrame) -> DataFrame:
     feeders = links.groupBy(F.col("downstream_id").alias("item_id")).agg(
         F.count_distinct("upstream_id").alias("feeders")
     )
+    homes = items.selectExpr("item_id AS target", "workspace_id").distinct()
+    edges = lookup(_edges(links), homes, "target")
     return (
-        layers(_edges(links))
+        layers(edges.withColumn("home", F.coalesce("workspace_id", "target")), "home")
         .toDF("item_id", "wave")
         .join(feeders, "item_id", "left")
         .join(_item_types(items), "item_id", "left")

@@ -1,6 +1,4 @@
-"""Layers and components of a graph given as ``(source, target)`` edges."""
-
-from functools import reduce
+"""The nodes and components of a graph given as ``(source, target)`` edges."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +6,6 @@ from pyspark.sql import functions as F
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import any_row, materialize, supersede
 
-_FEW_SOURCES = 3
-# Paths around a loop double their length with every pass, up to this.
-_ENDLESS = 2**31 - 1
-
 
 def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes as ``(node, name, inward, outward)``, and the edges between their numbers.
@@ -31,34 +25,6 @@ def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def layers(edges: DataFrame) -> DataFrame:
-    """``(node, layer)``: the number of edges on the longest path that ends at each node.
-
-    The layer is null for nodes on a loop or behind one.
-
-    Edges stand for paths of some length, and one without a source for the longest path known to
-    start at the top. A node with no other edges into it is settled, and leaves. Every pass also
-    routes edges around the nodes that have few sources, which halves all chains and ladders at
-    once. When a pass settles no node, all that is left is fed by a loop.
-    """
-    paths, settled = edges.selectExpr("stack(2, target, source, 1L, source, NULL, 0L)"), []
-    stored = paths = paths.toDF("node", "source", "length")
-    while True:
-        longest = paths.groupBy("node", "source").agg(F.max("length").alias("length"))
-        stored = paths = supersede(stored, longest)
-        tally = F.count("source").alias("sources"), F.max("length").cast("int").alias("layer")
-        nodes = materialize(paths.groupBy("node").agg(*tally))
-        fewest, most = nodes.selectExpr("min(sources)", "max(sources)").first()
-        if fewest or not most:
-            last = nodes.selectExpr("node", "IF(sources = 0, layer, NULL) AS layer")
-            return reduce(DataFrame.union, settled, last)
-        settled.append(nodes.where("sources = 0").drop("sources"))
-
-        paths = lookup(paths, nodes.where("sources > 0").drop("layer"), "node", "inner")
-        paths = _rerouted(paths, settled[-1].selectExpr("node", "NULL", "layer"))
-        paths = _rerouted(paths, paths.where(F.col("sources") <= _FEW_SOURCES).drop("sources"))
-
-
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that is connected, in any direction, to a smaller one.
 
@@ -87,16 +53,5 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS component")
 
 
-def _rerouted(paths: DataFrame, leads: DataFrame) -> DataFrame:
-    """Replace each path from a node of ``leads`` by one from every start that leads to it."""
-    joined = lookup(paths, leads.toDF("source", "earlier", "lead"), "source")
-    return joined.selectExpr(
-        "node",
-        "IF(lead IS NULL, source, earlier) AS source",
-        f"least(length + coalesce(lead, 0), {_ENDLESS}) AS length",
-        "sources",
-    )
-
-
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(name, "smallest")

@@ -8,8 +8,9 @@ of the tail, and the pairs of a run are never listed.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatebook.operators.graph import components, layers
+from estatebook.operators.graph import components
 from estatebook.operators.joins import lookup
+from estatebook.operators.layering import layers
 from estatebook.sources.scratch import materialize, supersede
 
 # The most places of one run that ever meet in one window.

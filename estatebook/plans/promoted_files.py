@@ -6,37 +6,33 @@ from pyspark.sql import functions as F
 from estatebook import item_types
 from estatebook.catalog.items import workspace_names
 from estatebook.definitions import unpack
-from estatebook.definitions.checkouts import packed_file
-from estatebook.definitions.main_files import MAIN_FILES, choose, main_file_path
+from estatebook.definitions.checkouts import encoded_file, packed_file
+from estatebook.definitions.fetches import CurrentPayloads
+from estatebook.definitions.main_files import choose, main_file_path
 from estatebook.exports.stores import platform_text
 from estatebook.functions import json, paths
-from estatebook.functions.encoding import utf8_text
+from estatebook.functions.encoding import to_base64, utf8_text
 from estatebook.functions.evaluation import let
-from estatebook.functions.text import literal_pattern
+from estatebook.functions.identifiers import UUID
+from estatebook.functions.text import literal_pattern, with_matches_replaced
 from estatebook.operators.joins import lookup
 from estatebook.plans.references import StageReferences
 from estatebook.templates import reports
 from estatebook.templates.settings import FAMILIES, TEMPLATED_TYPES
 
-# Unicode reserves these for a program's own use. They mark a reference while others are replaced.
-_MARKS = "".join(map(chr, range(0xFDD0, 0xFDDC)))
 
-
-def examine(placed: DataFrame, definitions: DataFrame, references: StageReferences) -> DataFrame:
+def examine(placed: DataFrame, payloads: CurrentPayloads, references: StageReferences) -> DataFrame:
     """Add what a promotion must know of each item's files, which is far less than their bytes.
 
-    That is the ``text`` of the main file and its ``values``, the ``scans`` of all other files, and
-    any ``obstacle`` to deploying the item anywhere.
+    That is the ``text`` of the main file and its ``values``, any ``obstacle`` to deploying the item
+    anywhere, and the ``files`` that count, each with its ``file_no`` and, unless it is the main
+    one, its ``mentions``.
     """
 
     def keep(path: Column, content: Column) -> list[Column]:
-        is_main = path.isin(*MAIN_FILES.values())
-        scan = references.scan(F.when(~is_main, utf8_text(content)))
-        return [F.when(is_main, utf8_text(content)).alias("text"), scan.alias("scan")]
-
-    def other_scan(file: Column) -> Column:
-        foreign_text = F.when(~file["file_path"].eqNullSafe(main_file_path()), file["text"])
-        return F.coalesce(file["scan"], references.scan(foreign_text))
+        is_main = path.eqNullSafe(main_file_path())
+        mentions = references.mentions(F.when(~is_main, utf8_text(content)))
+        return [F.when(is_main, utf8_text(content)).alias("text"), mentions.alias("mentions")]
 
     item_type, files = F.col("item_type"), unpack.written("files")
     main = F.get(F.filter(files, lambda file: file["file_path"] == main_file_path()), 0)
@@ -51,21 +47,25 @@ def examine(placed: DataFrame, definitions: DataFrame, references: StageReferenc
         .when(lost_a_file | (F.size(files) == 0), "incomplete_definition")
         .when(has_values & F.isnull("values"), "unparsable")
     )
+    outlines = F.transform(files, lambda file: file.dropFields("file_path", "verdict", "text"))
     return (
-        unpack.with_current_files(placed, definitions, keep)
-        .withColumns({"main": main, "scans": F.transform(files, other_scan)})
+        unpack.with_judged_files(payloads.attach(placed, "item_id"), keep)
+        .withColumn("main", main)
         .withColumns({"text": F.col("main.text"), "values": choose(item_type, values)})
-        .withColumn("obstacle", obstacle)
-        .drop("files", "main")
+        .withColumns({"obstacle": obstacle, "files": outlines})
+        .drop("main")
     )
 
 
-def connect_reports(examined: DataFrame, workspaces: DataFrame, service_root: str) -> DataFrame:
+def connect_reports(
+    examined: DataFrame, items: DataFrame, workspaces: DataFrame, service_root: str
+) -> DataFrame:
     """Connect each report that is bound by path to that model of its own workspace.
 
-    The connection is then translated like any other. Without such a model the report cannot move.
+    The connection is then translated like any other. Without such a model among ``items``, which
+    has one for each name, the report cannot move.
     """
-    models = examined.where("item_type = 'SemanticModel'").selectExpr(
+    models = items.where("item_type = 'SemanticModel'").selectExpr(
         "workspace_id", "display_name AS model_name", "item_id AS model_id"
     )
     model_name = let(
@@ -98,39 +98,49 @@ def with_new_values(new_values: Column) -> Column:
     return F.coalesce(choose(item_type, swapped), "text")
 
 
-def with_definitions(applied: DataFrame, definitions: DataFrame) -> DataFrame:
+def with_definitions(applied: DataFrame, payloads: CurrentPayloads) -> DataFrame:
     """Add ``definition_files``: the source's, with the main ``text`` and all ``links`` replaced.
 
+    Only a file that mentions a link is decoded again; the other payloads are passed on as they are.
     A store has no definition to fetch, and gets the file that names it.
     """
+    links = F.col("links")
 
-    def packed(file: Column) -> Column:
-        drafted = F.when(file["file_path"] == main_file_path(), F.col("text"))
-        text = _translated(F.coalesce(drafted, utf8_text(file["file_bytes"])), F.col("links"))
-        return packed_file(file["file_path"], F.coalesce(text.cast("binary"), file["file_bytes"]))
+    def promoted(file: Column) -> Column:
+        fetched = F.get("definition_files", file["file_no"])
+        is_linked = F.arrays_overlap(file["mentions"]["source_text"], links["source_text"])
+        text = F.when(fetched["file_path"] == main_file_path(), F.col("text")).when(
+            is_linked, utf8_text(F.unbase64(fetched["payload"]))
+        )
+        rewritten = to_base64(let(text, lambda bound: translated(bound, links)).cast("binary"))
+        return encoded_file(fetched["file_path"], F.coalesce(rewritten, fetched["payload"]))
 
-    fetches = unpack.current_fetches(definitions, unpack.keep_bytes)
     generated = F.array(packed_file(F.lit(".platform"), platform_text().cast("binary")))
     is_store = F.col("item_type").isin(*item_types.STORES)
-    files = F.when(is_store, generated).otherwise(F.transform(unpack.written("files"), packed))
-    sources = fetches.selectExpr("item_id AS source_item_id", "files")
-    return applied.join(sources, "source_item_id", "left").withColumn("definition_files", files)
-
+    files = F.when(is_store, generated).otherwise(F.transform("files", promoted))
+    return payloads.attach(applied, "source_item_id").withColumn("definition_files", files)
 
-def _translated(text: Column, links: Column) -> Column:
-    """The text with the links replaced in their order, but no replacement replaced again."""
 
-    def marked(link: Column, number: Column) -> Column:
-        spelled = F.format_string("<%d>", number)
-        return link.withField("mark", F.translate(spelled, "<>0123456789", _MARKS))
+def translated(text: Column, links: Column) -> Column:
+    """The text with all ``(form, source_text, target_text)`` replaced in one go; ids in any case.
 
-    def mark(current: Column, link: Column) -> Column:
-        flags = F.when(link["form"] == "id", "(?i)").otherwise("")
-        pattern = F.concat(flags, literal_pattern(link["source_text"]))
-        return F.regexp_replace(current, pattern, link["mark"])
-
-    def unmark(current: Column, link: Column) -> Column:
-        return F.replace(current, link["mark"], link["target_text"])
+    No replacement is replaced again. Of links that start at the same place, the first listed wins.
+    """
 
-    marks = F.coalesce(F.transform(links, marked), F.array())
-    return let(marks, lambda all_of: F.aggregate(all_of, F.aggregate(all_of, text, mark), unmark))
+    def pattern(link: Column) -> Column:
+        group = F.when(link["form"] == "id", "(?i:").otherwise("(?:")
+        return F.concat(group, literal_pattern(link["source_text"]), F.lit(")"))
+
+    def target(match: Column) -> Column:
+        place = F.array_position(links["source_text"], match).cast("int")
+        return F.get(links["target_text"], place - 1)
+
+    # Ids can be very many, so they are tried only where a UUID or one of the few other links starts.
+    others = F.transform(F.filter(links, lambda link: link["form"] != "id"), pattern)
+    choices = F.concat_ws("|", F.lit(UUID), others), F.array_join(F.transform(links, pattern), "|")
+    replaced = with_matches_replaced(
+        text,
+        F.format_string("(?=%s)(?:%s)", *choices),
+        lambda match: F.coalesce(target(match), target(F.lower(match))),
+    )
+    return F.when(F.array_size(links) > 0, replaced).otherwise(text)

@@ -19,20 +19,21 @@ from estatebook import item_types
 from estatebook.catalog.folders import folder_tree
 from estatebook.catalog.items import ITEM_NAME, first_of_each_name, place_items
 from estatebook.catalog.names import release_stages
-from estatebook.definitions.fetches import latest_of
+from estatebook.definitions.fetches import CurrentPayloads
 from estatebook.functions.identifiers import derived_uuid
-from estatebook.operators.graph import layers
 from estatebook.operators.joins import lookup
+from estatebook.operators.layering import layers
 from estatebook.plans import promoted_files
 from estatebook.plans.folders import FOLDER_PATH, plan_folders, publish_new_folders
-from estatebook.plans.references import StageReferences, mentions
+from estatebook.plans.references import StageReferences
 from estatebook.plans.shortcuts import promote_shortcuts
 from estatebook.plans.stage_settings import decide_values
 from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
 from estatebook.plans.store import DeployedItems, new_item_id
+from estatebook.session import side_by_side
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import materialize, release, supersede
 from estatebook.templates import reports
 
 _STAGE = ["chain_id", "stage_no"]
@@ -81,8 +82,10 @@ def wanted_moves(pairs: DataFrame, examined: DataFrame, items: Sequence[str] | N
     )
 
 
-def drafts(moving: DataFrame, decided: DataFrame, examined: DataFrame) -> DataFrame:
-    """Each moving item's main ``text`` with the values that were decided on, and its ``scans``."""
+def drafts(
+    moving: DataFrame, decided: DataFrame, examined: DataFrame, references: StageReferences
+) -> DataFrame:
+    """Each moving item's main ``text`` with the values decided on, and all that it ``mentions``."""
     entries = F.collect_list(F.struct("parameter_name", "target_value"))
     changes = (
         decided.where("target_value != source_value")
@@ -93,32 +96,40 @@ def drafts(moving: DataFrame, decided: DataFrame, examined: DataFrame) -> DataFr
             F.count_if(F.col("origin") == "deployed").alias("values_kept"),
         )
     )
-    contents = examined.selectExpr("item_id AS source_item_id", "text", "values", "scans")
+    contents = examined.selectExpr("item_id AS source_item_id", "text", "values", "files")
+    elsewhere = F.coalesce(F.flatten("files.mentions"), F.array())
     return (
         lookup(moving.join(changes, MOVE, "left"), contents, "source_item_id")
         .withColumn("text", promoted_files.with_new_values(F.col("new_values")))
-        .select(*MOVE, TARGET, "item_id", "text", "scans", *_COUNTS[:2])
+        .select(*MOVE, TARGET, "item_id", "text", "files", *_COUNTS[:2])
+        .withColumn("mentions", F.array_union(references.mentions(F.col("text")), elsewhere))
     )
 
 
+def links(found: DataFrame) -> DataFrame:
+    """Each item's references as ``links``, the longest first."""
+    link = F.struct(-F.length("source_text"), "form", "source_text", "target_text")
+    return found.groupBy(*MOVE).agg(F.sort_array(F.collect_list(link)).alias("links"))
+
+
 def verdicts(found: DataFrame, planned: DataFrame) -> DataFrame:
-    """For each item with references: its ``links``, its ``wave``, and if it must stay, why.
+    """For each item with references: its ``wave``, and if it must stay, why.
 
     An item comes in a later wave than the ``planned`` new items that it refers to. If one of these
     is held back, or they need each other, it is held back too.
     """
-    link = F.struct(-F.length("source_text"), "form", "source_text", "target_text")
     untranslated = F.when(F.isnull("target_text"), F.col("source_text"))
     items = found.groupBy(*MOVE, "item_id").agg(
-        F.sort_array(F.collect_list(link)).alias("links"),
         F.count_if(F.col("source_text") != F.col("target_text")).alias("links_moved"),
         F.min(untranslated).alias("untranslated"),
     )
     new_ids = planned.selectExpr("item_id AS target_text")
     needs = lookup(found.where("target_text != item_id"), new_ids, "target_text", "left_semi")
     # An item that needs itself gets no layer, and neither does anything behind it.
-    stuck = found.where("target_text IS NULL").selectExpr("item_id AS source", "item_id AS target")
-    waves = layers(stuck.union(needs.select("target_text", "item_id")))
+    edges = needs.union(found.where("target_text IS NULL")).selectExpr(
+        "coalesce(target_text, item_id) AS source", "item_id AS target", TARGET
+    )
+    waves = layers(edges, home=TARGET)
     reason = F.when(F.isnotnull("untranslated"), "reference_without_counterpart").when(
         F.col("is_stuck"), "needed_item_not_created"
     )
@@ -185,38 +196,47 @@ def stage_promotion(
     they are missing; their data is not moved.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    chains, tree = chosen_chains(estate.tenant_objects, chain), folder_tree(estate.folders)
-    references = StageReferences(chains, estate.workspaces, estate.catalog_items)
-    definitions = latest_of(estate.item_definitions, references.items)
-
-    placed = place_items(first_of_each_name(references.items), tree).drop("shortcuts")
-    examined = materialize(promoted_files.examine(placed, definitions, references))
-    bound = promoted_files.connect_reports(examined, estate.workspaces, service_root)
-    moves = materialize(wanted_moves(promotion_pairs(chains, stage), bound, items))
+    chains = chosen_chains(estate.tenant_objects, chain)
+    tree, references = side_by_side(
+        spark,
+        partial(folder_tree, estate.folders),
+        partial(StageReferences, chains, estate.workspaces, estate.catalog_items),
+    )
+    payloads = CurrentPayloads(estate.item_definitions, references.items)
+
+    standing = first_of_each_name(references.items.drop("item_properties", "shortcuts"))
+    examined = promoted_files.examine(place_items(standing, tree), payloads, references)
+    examined = promoted_files.connect_reports(examined, standing, estate.workspaces, service_root)
+    examined = materialize(examined)
+    moves = materialize(wanted_moves(promotion_pairs(chains, stage), examined, items))
     moving = moves.where("hold_reason IS NULL")
 
     values = examined.select("item_id", F.inline("values"))
     decided = decide_values(moving, values, estate.parameter_values, references)
-    drafted = materialize(drafts(moving, decided, bound))
+    drafted = supersede(examined, drafts(moving, decided, examined, references))
 
     new = moving.where("target_item_id IS NULL").withColumnRenamed(TARGET, "workspace_id")
     planned = new.select(*ITEM_NAME, "item_id")
-    scans = F.array_append("scans", references.scan(F.col("text")))
-    found = references.resolve(mentions(drafted, [*MOVE, TARGET, "item_id"], scans), planned)
-    judged = materialize(verdicts(materialize(found), planned))
-    plan = promotion_plan(moves, drafted, judged)
+    mentioned = drafted.select(*MOVE, TARGET, "item_id", F.inline("mentions"))
+    found = materialize(references.resolve(mentioned, planned))
+    plan = promotion_plan(moves, drafted, verdicts(found, planned))
     plan = out.publish("promotions", plan, F.col("action") == "hold")
 
     applied = plan.where("action IN ('create', 'update')").withColumnsRenamed(
         {TARGET: "workspace_id", "target_item_id": "item_id"}
     )
-    changes = _with_folders(out, applied, tree).join(drafted.select(*MOVE, "text"), MOVE)
-    DeployedItems(estate, out).upsert(
-        changes.join(judged.select(*MOVE, "links"), MOVE, "left"),
-        partial(promoted_files.with_definitions, definitions=definitions),
-    )
 
-    created = applied.where("action = 'create'").select(*ITEM_NAME, "item_id")
-    lakehouses = plan.where("item_type = 'Lakehouse' AND action != 'hold'")
-    promote_shortcuts(out, lakehouses, estate.catalog_items.unionByName(created, True), "keep")
+    def store_items() -> None:
+        contents = drafted.select(*MOVE, "text", "files").join(links(found), MOVE, "left")
+        changes = _with_folders(out, applied, tree).join(contents, MOVE)
+        attach = partial(promoted_files.with_definitions, payloads=payloads)
+        DeployedItems(estate, out).upsert(changes, attach)
+
+    def store_shortcuts() -> None:
+        created = applied.where("action = 'create'").select(*ITEM_NAME, "item_id")
+        lakehouses = plan.where("item_type = 'Lakehouse' AND action != 'hold'")
+        promote_shortcuts(out, lakehouses, estate.catalog_items.unionByName(created, True), "keep")
+
+    side_by_side(spark, store_items, store_shortcuts)
+    release(moves, drafted, found)
     return plan

@@ -1,7 +1,5 @@
 """The ids, names and addresses by which an item points into another stage of its release chain."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +61,15 @@ class StageReferences:
 
         return let(text, places)
 
+    def mentions(self, text: Column) -> Column:
+        """The distinct ``(form, source_text)`` of the text's `scan`, without their places."""
+        by_form = (
+            f"""transform(array_distinct(flatten(scan.{form}.pieces)),
+                piece -> named_struct('form', '{form}', 'source_text', piece))"""
+            for form in _FORMS
+        )
+        return let(self.scan(text), f"scan -> coalesce(concat({', '.join(by_form)}), array())")
+
     def resolve(self, mentioned: DataFrame, planned: DataFrame | None = None) -> DataFrame:
         """Those `mentions` that belong to a workspace of their chain other than their target.
 
@@ -82,13 +89,11 @@ class StageReferences:
         return lookup(mentioned, first_per_key(offers, _MENTION, preferred), _MENTION, "inner")
 
 
-def mentions(rows: DataFrame, key: Sequence[str], scans: Column) -> DataFrame:
-    """Each ``source_text`` in a row's array of scans, with its ``form`` and ``occurrences``."""
-    by_form = ", ".join(f"'{form}', flatten(array_compact(scans.{form}))" for form in _FORMS)
-    places = rows.select(*key, scans.alias("scans")).selectExpr(
-        *key, f"stack({len(_FORMS)}, {by_form}) AS (form, places)"
-    )
-    counted = count_pieces(places, [*key, "form"], F.col("places"))
+def _counted_mentions(fetches: DataFrame) -> DataFrame:
+    """Each ``source_text`` in an item's scanned files, with its ``form`` and ``occurrences``."""
+    by_form = ", ".join(f"'{form}', flatten(array_compact(files.scan.{form}))" for form in _FORMS)
+    places = fetches.selectExpr("item_id", f"stack({len(_FORMS)}, {by_form}) AS (form, places)")
+    counted = count_pieces(places, ["item_id", "form"], F.col("places"))
     return materialize(counted.withColumnRenamed("piece", "source_text"))
 
 
@@ -126,8 +131,7 @@ def promotion_references(spark: SparkSession, source: str) -> DataFrame:
         latest_of(estate.item_definitions, moves.selectExpr("source_item_id AS item_id")),
         lambda _, file: [references.scan(utf8_text(file)).alias("scan")],
     )
-    found = mentions(fetches, ["item_id"], F.col("files.scan"))
-    mentioned = lookup(moves, found.withColumnRenamed("item_id", MOVE[-1]), MOVE[-1], "inner")
-    return references.resolve(mentioned).select(
+    found = _counted_mentions(fetches).withColumnRenamed("item_id", MOVE[-1])
+    return references.resolve(lookup(moves, found, MOVE[-1], "inner")).select(
         *MOVE, "kind", "source_text", "occurrences", "target_text"
     )

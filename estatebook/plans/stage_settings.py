@@ -10,7 +10,7 @@ from estatebook.definitions.main_files import deployed_extracts
 from estatebook.functions import paths
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key
-from estatebook.plans.references import StageReferences, mentions
+from estatebook.plans.references import StageReferences
 from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
@@ -21,6 +21,7 @@ from estatebook.templates.settings import FAMILIES
 LAST_SETTING_WINS = ("SemanticModel", "DataPipeline")
 
 _PARAMETER = [*MOVE, TARGET, "parameter_name"]
+_OFFERS = ["setting", "deployed", "source"]
 
 
 def decide_values(
@@ -39,9 +40,10 @@ def decide_values(
 
     A name with several values in the source is not decided, and only has a ``problem``.
     """
-    offers = materialize(_offers(moves, values, parameter_values))
-    offered = offers.unpivot(_PARAMETER, ["setting", "deployed", "source"], "offer", "text")
-    mentioned = mentions(offered, [*_PARAMETER, "offer"], F.array(references.scan(F.col("text"))))
+    mentions = F.map_from_arrays(F.lit(_OFFERS), F.transform(F.array(_OFFERS), references.mentions))
+    offers = materialize(_offers(moves, values, parameter_values).withColumn("mentions", mentions))
+    offered = offers.select(*_PARAMETER, F.explode("mentions").alias("offer", "mentions"))
+    mentioned = offered.select(*_PARAMETER, "offer", F.inline("mentions"))
     pointing = references.resolve(mentioned).groupBy(*_PARAMETER)
     judged = offers.join(pointing.agg(F.collect_set("offer").alias("pointing")), _PARAMETER, "left")
 

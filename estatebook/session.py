@@ -1,7 +1,10 @@
 """Spark settings that the jobs need, and a session that suits them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import java_import
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -25,8 +28,19 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, whether anyone listens or not.
+    "spark.sql.ui.explainMode": "simple",
+    # Loading ICU's tables stalls every new JVM for seconds. Java's case rules are Unicode's too.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# PySpark asks for these by their short names for most columns that it builds. Unless they are
+# imported one by one, each request searches every JAR for each of a dozen packages.
+_OFTEN_NEEDED_CLASSES = (
+    "org.apache.spark.api.python.PythonUtils",
+    "org.apache.spark.sql.api.python.PythonSQLUtils",
+)
+
 
 def require_settings(spark: SparkSession) -> None:
     """Apply the settings that the jobs cannot do without to a session made elsewhere."""
@@ -42,4 +56,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     chosen = {"spark.ui.enabled": "false", **RECOMMENDED_SETTINGS, **(settings or {})}
-    return builder.config(map=chosen | REQUIRED_SETTINGS).getOrCreate()
+    spark = builder.config(map=chosen | REQUIRED_SETTINGS).getOrCreate()
+    for name in _OFTEN_NEEDED_CLASSES:
+        java_import(spark._jvm, name)
+    return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each uses the executors that the others leave idle.
+
+    All steps end before their results are returned, or the error of the first that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

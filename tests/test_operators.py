@@ -8,10 +8,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from estatebook.operators import graph, reach, runs
+from estatebook.operators import graph, layering, reach, runs
 from estatebook.operators.chains import follow_chains
-from estatebook.operators.graph import components, layers
+from estatebook.operators.graph import components
 from estatebook.operators.joins import lookup, sharing_a_group, without_words
+from estatebook.operators.layering import layers
 from estatebook.operators.nesting import document_pieces, flatten
 from estatebook.operators.ranking import (
     as_of,
@@ -244,7 +245,19 @@ def distances(edge_list, origin):
         found |= dict.fromkeys(frontier, hops)
 
 
-def test_layers_are_longest_paths_and_loops_have_none(edges, edge_list):
+@pytest.fixture(params=["one block", "many blocks"])
+def blocks(request, configure):
+    """Small graphs meet in one block. Split into many, they behave like large ones."""
+    if request.param == "many blocks":
+        configure(
+            {
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+            }
+        )
+
+
+def test_layers_are_longest_paths_and_loops_have_none(edges, edge_list, blocks):
     expected = dict.fromkeys(node for edge in edge_list for node in edge)
     for _, node in itertools.product(range(40), expected):
         below = [expected[source] for source, target in edge_list if target == node]
@@ -296,7 +309,7 @@ def stored_rows(monkeypatch):
         sizes.append(stored.count())
         return stored
 
-    for module in (graph, reach, runs, scratch):
+    for module in (graph, layering, reach, runs, scratch):
         monkeypatch.setattr(module, "materialize", counting)
     return sizes
 
@@ -413,6 +426,48 @@ def test_short_cuts_around_a_hub_bring_its_farthest_nodes_nearer(spark):
     assert_same_rows(found.collect(), expected.items())
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of paths that each pass of `layers` works on."""
+    sizes, judge = [], layering._judged_in_blocks
+
+    def counting(paths):
+        sizes.append(paths.count())
+        return judge(paths)
+
+    monkeypatch.setattr(layering, "_judged_in_blocks", counting)
+    return sizes
+
+
+def test_dense_layers_within_a_home_take_one_pass(spark, passes, as_if_large):
+    links = itertools.product("abcde", range(200), range(6), range(6))
+    edges = [(f"{home}{a} {n}", f"{home}{b} {n + 1}", home) for home, n, a, b in links]
+    frame = spark.createDataFrame(edges, "source string, target string, workspace string")
+    found = layers(frame, home="workspace").collect()
+    assert len(found) == 5 * 201 * 6 and all(int(node[3:]) == layer for node, layer in found)
+    assert len(passes) == 1
+
+
+def test_a_ladder_between_blocks_is_halved_by_every_pass(spark, passes, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rungs = itertools.product(range(300), range(2), range(2))
+    edges = [(f"{layer} {one}", f"{layer + 1} {other}") for layer, one, other in rungs]
+    found = layers(spark.createDataFrame(edges, "source string, target string")).collect()
+    assert len(found) == 602 and all(int(node[:-2]) == layer for node, layer in found)
+    assert 1 < len(passes) <= 10 and max(passes) <= 2 * len(edges)
+
+
+@pytest.mark.parametrize("is_looped", [False, True])
+def test_a_node_whose_edges_fill_several_blocks_gets_one_layer(is_looped, spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    edges = [(feeder, 500, "w") for feeder in range(160)] + [(0, 159, "w"), (500, 501, "w")]
+    edges += [(500, 500, "w")] * is_looped
+    frame = spark.createDataFrame(edges, "source int, target int, workspace string")
+    expected = dict.fromkeys(range(159), 0) | {159: 1, 500: 2, 501: 3}
+    expected |= dict.fromkeys([500, 501] * is_looped)
+    assert_same_rows(layers(frame, home="workspace").collect(), expected.items())
+
+
 @pytest.mark.parametrize("width", [1, 2], ids=["chain", "ladder"])
 def test_a_thousand_layers_take_few_passes(width, spark, stored_rows):
     rungs = itertools.product(range(1000), range(width), range(width))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatebook import Output, plans
+from estatebook.plans.promoted_files import translated
 from estatebook.specification import sql_for
 from tests.support import (
     Landing,
@@ -19,6 +20,7 @@ from tests.support import (
     folder,
     item,
     parameter,
+    part,
     rows_of,
     tenant_object,
     uid,
@@ -181,6 +183,37 @@ def test_references_are_moved_wherever_and_however_they_are_written(produced):
     assert "/Shop-PRD;" in binding and produced["M"].item_id in binding
 
 
+def test_all_links_are_replaced_in_one_go(spark):
+    links = [
+        ("id", DEV, PRD),
+        ("id", PRD, DEV),
+        ("address", "dev.example.org", "$1\\"),
+        ("address", "dev.example", "dev.example.org"),
+        ("name", "/A (1)|\\E;", "/B;"),
+    ]
+    text = f"{DEV.upper()}{PRD} {SHARED} dev.example.org dev.example devXexample é/A (1)|\\E;"
+    expected = f"{PRD}{DEV} {SHARED} $1\\ dev.example.org devXexample é/B;"
+    cases = [(text, links, expected), (text, None, text), ("", links, ""), (None, links, None)]
+    link = "struct<form string, source_text string, target_text string>"
+    rows = spark.createDataFrame(cases, f"text string, links array<{link}>, expected string")
+    for found, wanted in rows_of(rows, translated(F.col("text"), F.col("links")), "expected"):
+        assert found == wanted
+
+
+def test_files_without_a_link_are_passed_on_undecoded(spark, landing, output):
+    # No encoder would write this payload's last digit, so it shows any decoding and encoding.
+    plain = {"file_path": "plain", "payload": "QR=="}
+    stages = [{"workspace_id": DEV}, {"workspace_id": PRD}]
+    landing.add("tenant_objects", [tenant_object("c", "release_chain", stages=stages)])
+    landing.add("catalog_items", [item("a", "CopyJob", "A", workspace_id=DEV)])
+    files = [part("linked", "overwritten"), plain, part("linked", DEV), part("raw", b"\xff")]
+    landing.add("item_definitions", [fetch("a", files)] * 2)
+    plans.stage_promotion(spark, landing.root, output)
+    created = batch_table(spark, output, "deployed_items").where("outcome = 'created'").first()
+    stored = [{"file_path": path, "payload": text} for path, text, _ in created.definition_files]
+    assert stored == [plain, part("linked", PRD), part("raw", b"\xff")]
+
+
 def test_what_cannot_be_translated_is_held_with_all_that_needs_it(spark, promoted, produced):
     columns = "display_name", "hold_reason", "untranslated"
     held = rows_of(flagged(spark, promoted, "promotions"), *columns)
