@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estatebook.catalog.items import ITEM_NAME, distinct_items
+from estatebook.catalog.items import ITEM_NAME, distinct_items, first_of_each_name
 from estatebook.definitions import fetches
 from estatebook.functions.evaluation import once
 from estatebook.functions.identifiers import derived_uuid
@@ -43,12 +43,15 @@ class DeployedItems:
     """The `BatchTable` ``deployed_items``: the landed ``catalog`` with its latest definitions, and
     on top of it the definitions and new items that were deployed here and have not landed yet.
 
+    Every later run publishes ``settled_deployments``: those that have given way to its landing, as
+    ``landed`` or, flagged, as ``overruled`` by another definition, a new name or a deletion.
+
     Attributes:
         items: The items in the store as of this landing, without their definitions.
     """
 
     def __init__(self, estate: Estate, out: Output, catalog: DataFrame | None = None):
-        self._definitions = estate.item_definitions
+        self._definitions, self._out = estate.item_definitions, out
         self._table = BatchTable(out, "deployed_items", StructType.fromDDL(_SCHEMA), ["item_id"])
         self._is_new = self._table.is_new()
         listed = distinct_items(estate.catalog_items if catalog is None else catalog).selectExpr(
@@ -91,6 +94,8 @@ class DeployedItems:
             rows = rows.unionByName(self._caught_up(changes), allowMissingColumns=True)
         outcome = F.expr("nvl2(digest, nvl2(existing_id, 'updated', 'created'), 'untouched')")
         file_count = F.zeroifnull(F.array_size("definition_files"))
+        if not self._is_new:
+            self._out.publish("settled_deployments", self._settled(), F.col("state") == "overruled")
         self._table.add(rows.withColumns({"outcome": outcome, "file_count": file_count}))
         return self._table.read()
 
@@ -101,6 +106,24 @@ class DeployedItems:
         own = self._table.read(matching=items.where("digest IS NOT NULL").select("item_id"))
         return _files_of_latest(landed).union(own.select("item_id", "definition_files"))
 
+    def _settled(self) -> DataFrame:
+        """The ``state`` of each own definition that has given way, and the item's ``landed_id``.
+
+        A created item has landed as soon as it is listed, unless it was fetched with other files.
+        """
+        settled = self._merged.where("has_given_way")
+        named = settled.select(*ITEM_NAME, "item_id", "landed_id")
+        if named.isEmpty():
+            return named.withColumn("state", F.lit("landed"))
+        files = F.arrays_zip("definition_files.file_path", "definition_files.payload")
+        content = F.sha2(F.to_json(F.sort_array(files)), 256)
+        own = self._table.read(matching=named.select("item_id")).select("item_id", content)
+        landed = fetches.latest_of(self._definitions, named.selectExpr("landed_id AS item_id"))
+        landed = landed.select("item_id", content).distinct().toDF("landed_id", "theirs")
+        is_landed = "own = theirs OR landed_id != item_id AND theirs IS NULL"
+        compared = lookup(named.join(own.toDF("item_id", "own"), "item_id"), landed, "landed_id")
+        return compared.selectExpr(*named.columns, f"IF({is_landed}, 'landed', 'overruled') state")
+
     def _caught_up(self, changes: DataFrame) -> DataFrame:
         """The other items that the landing has changed, with the definitions that they now have."""
         stale = self._merged.where("is_stale").join(changes, "item_id", "left_anti")
@@ -125,10 +148,10 @@ def follow_landing(stored: DataFrame, landed: DataFrame, definitions: DataFrame)
 
     is_unlisted = F.isnull("landed")
     holds = is_unlisted | agree(*ITEM_NAME) & (agree("fetched_at") | F.isnotnull("is_refetched"))
-    is_deleted = is_unlisted & (F.isnotnull("existing_id") | F.isnotnull("has_twin"))
+    is_deleted = is_unlisted & (F.isnotnull("existing_id") | F.isnotnull("twin_id"))
     fetched_at = F.when(holds, F.col("stored.fetched_at")).otherwise(F.col("landed.fetched_at"))
     newcomers = both.where("stored IS NULL").select("landed.*")
-    twins = newcomers.select(*ITEM_NAME, F.lit(True).alias("has_twin")).distinct()
+    twins = first_of_each_name(newcomers).selectExpr(*ITEM_NAME, "item_id AS twin_id")
     listed = (f"nvl2(landed, landed.{name}, stored.{name}) AS {name}" for name in _LISTED)
     compared = both.selectExpr("*", *listed).join(_refetched(both, definitions), "item_id", "left")
     return lookup(compared, twins, ITEM_NAME).select(
@@ -139,6 +162,8 @@ def follow_landing(stored: DataFrame, landed: DataFrame, definitions: DataFrame)
         fetched_at.alias("fetched_at"),
         is_deleted.alias("is_deleted"),
         F.when(is_unlisted, is_deleted).otherwise(~(holds & agree(*_LISTED))).alias("is_stale"),
+        (F.isnotnull("stored.digest") & (is_deleted | ~holds)).alias("has_given_way"),
+        F.expr("coalesce(landed.item_id, IF(existing_id IS NULL, twin_id, NULL)) AS landed_id"),
     )
 
 

@@ -17,6 +17,7 @@ from tests.support import (
     flagged,
     item,
     item_folder,
+    platform,
     repo_file,
     role,
     rows_of,
@@ -208,10 +209,32 @@ def test_the_store_merges_its_own_definitions_with_a_new_landing(spark, land, ou
         "remote": ("remote", "untouched", None, "new"),
         "remote new": ("remote new", "untouched", None, "new"),
     }
+    settled = Output(spark, output).read("settled_deployments")
+    assert rows_of(settled, "display_name", "landed_id", "state", "flagged") == [
+        ("deleted", None, "overruled", True),
+        ("edited", "edited", "overruled", True),
+        ("landed", "real", "landed", False),
+        ("other", "renamed", "overruled", True),
+    ]
     assert rows_of(deploy(["landed", "pending"], listed, history)) == result
+    assert Output(spark, output).read("settled_deployments").isEmpty()
     assert spark.read.parquet(f"{output}/deployed_items/*/2-2-*").isEmpty()
 
 
+def test_a_deployment_has_landed_if_its_files_come_back_in_any_order(spark, land, output):
+    own = {"f": "own", ".platform": platform("R")}
+    files = item_folder("src/R.Report", "R", own) + item_folder("src/New.Report", "New")
+    listed, history = [item("r", "Report", "R")], [fetch("r", {"f": "old"})]
+    source = land(repo_files=files, catalog_items=listed, item_definitions=history)
+    plans.deploy_all_items(spark, source, output)
+
+    listed.append(item("theirs", "Report", "New"))
+    history += [fetch("r", own, 1), fetch("theirs", {"f": "made by someone else"})]
+    plans.deploy_all_items(spark, land(catalog_items=listed, item_definitions=history), output)
+    settled = Output(spark, output).read("settled_deployments")
+    assert rows_of(settled, "landed_id", "state") == [("r", "landed"), ("theirs", "overruled")]
+
+
 def test_catching_up_with_a_landing_writes_only_what_it_changed(spark, land, output):
     def fetched(number, minute):
         content = random.Random(f"{number} {number == minute}").randbytes(30_000)
