@@ -13,17 +13,22 @@ from estatebook.operators.ranking import last_per_key
 BACKUP = ["backup_at", "file_count", "total_bytes"]
 
 
+def is_sound() -> Column:
+    """Whether a fetch has at least one of its judged ``files``, and none that is refused."""
+    verdicts = F.coalesce("files.verdict", F.array())
+    return (F.size(verdicts) > 0) & ~F.arrays_overlap(verdicts, F.lit(list(unpack.REFUSED)))
+
+
 def sound_backups(definitions: DataFrame, keys: DataFrame) -> DataFrame:
-    """Of the fetches with these `fetches.fetch_keys`, each item's latest that can be deployed.
+    """Of the fetches with these `fetches.fetch_keys`, each item's latest that `is_sound`.
 
-    That is one with at least one file and none that is refused. It comes with the `BACKUP` columns,
-    its ``definition_files`` packed anew, and the ``ids`` that they mention.
+    It comes with the `BACKUP` columns, its ``definition_files`` packed anew, and the ``ids`` that
+    they mention.
     """
-    verdicts, files = F.col("files.verdict"), unpack.written("files")
-    is_sound = (F.size(verdicts) > 0) & ~F.arrays_overlap(verdicts, F.lit(list(unpack.REFUSED)))
+    files = unpack.written("files")
     judged = unpack.judged_fetches(fetches.with_keys(definitions, keys), unpack.keep_bytes)
     packed = F.transform(files, lambda file: packed_file(file["file_path"], file["file_bytes"]))
-    return last_per_key(judged.where(is_sound), ["item_id"], ["fetched_at"]).select(
+    return last_per_key(judged.where(is_sound()), ["item_id"], ["fetched_at"]).select(
         "item_id",
         F.col("fetched_at").alias("backup_at"),
         F.size(files).alias("file_count"),

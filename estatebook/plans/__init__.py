@@ -2,6 +2,7 @@
 
 from estatebook.plans.capacities import capacity_assignment
 from estatebook.plans.chains import release_chain_setup
+from estatebook.plans.checkout_merges import checkout_merge
 from estatebook.plans.deploy import deploy_all_items, deploy_plan
 from estatebook.plans.domains import (
     domain_assignment_by_capacity,
@@ -29,6 +30,7 @@ from estatebook.plans.stages import stage_comparison
 __all__ = [
     "access_revocation",
     "capacity_assignment",
+    "checkout_merge",
     "connection_role_sync",
     "definition_drift",
     "deploy_all_items",
