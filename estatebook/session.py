@@ -34,6 +34,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# A local session is one JVM doing batch work, where throughput counts for more than short pauses.
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 # PySpark asks for these by their short names for most columns that it builds. Unless they are
 # imported one by one, each request searches every JAR for each of a dozen packages.
 _OFTEN_NEEDED_CLASSES = (
@@ -55,6 +60,8 @@ def build_session(
     builder = SparkSession.builder.appName("estatebook")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=_LOCAL_SETTINGS)
     chosen = {"spark.ui.enabled": "false", **RECOMMENDED_SETTINGS, **(settings or {})}
     spark = builder.config(map=chosen | REQUIRED_SETTINGS).getOrCreate()
     for name in _OFTEN_NEEDED_CLASSES:
