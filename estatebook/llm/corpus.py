@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatebook.sources import filesystem
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The file or folder ``<source>/<table>.parquet``.
@@ -13,9 +15,18 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     ``pages``       page_id, url, html
     ``embeddings``  vec_id, embedding (an array of numbers), label
     """
-    return spark.read.parquet(f"{str(source).rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(_location(source, table))
+
+
+def table_bytes(spark: SparkSession, source: str, table: str) -> int:
+    """How large the table is as stored."""
+    return filesystem.total_bytes(spark, _location(source, table))
 
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _location(source: str, table: str) -> str:
+    return f"{str(source).rstrip('/')}/{table}.parquet"

@@ -4,13 +4,15 @@
 them below ``output``, or without it into a new folder in the cluster's shared one.
 """
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.llm import recipe
-from estatebook.llm.corpus import read_table
+from estatebook.llm.columns import shuffle_partitions
+from estatebook.llm.corpus import read_table, table_bytes
 from estatebook.llm.decontamination import find_benchmark_passages
 from estatebook.llm.embeddings.near_copies import group_near_copies
 from estatebook.llm.embeddings.negatives import mine_hard_negatives
@@ -19,7 +21,7 @@ from estatebook.llm.embeddings.whitening import fit_whitening, whiten
 from estatebook.llm.fingerprints import merkle_tree
 from estatebook.llm.jaccard import JaccardJoin
 from estatebook.llm.language import fit_language_filters, identify_languages
-from estatebook.llm.licenses import FAMILIES, NOTICES, scan_licenses
+from estatebook.llm.licenses import FAMILIES, NOTICES, scan_licenses, word_idf
 from estatebook.llm.mixing import mix_sources, word_count
 from estatebook.llm.sharding import interleave_shards, write_shards
 from estatebook.llm.token_files import read_token_files, write_token_files
@@ -29,17 +31,26 @@ from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
 
 
-def license_scan(spark: SparkSession, source: str) -> DataFrame:
+def license_word_weights(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh each word of the licence templates by how rare it is, for later scans to use."""
+    weights = word_idf(read_table(spark, source, "documents"))
+    return spark.createDataFrame(weights.items(), "word string, idf double")
+
+
+def license_scan(spark: SparkSession, source: str, weights: str | None = None) -> DataFrame:
     """Find the licences that each document names, and where.
 
     ``n_base`` counts the places that name a family of licences, from ``first_word`` to
     ``last_word``, and ``base_labels`` lists those families. ``labels`` adds versions and other
     notices. ``score`` says how closely the best notice follows its usual wording.
+
+    ``weights`` names the output of `license_word_weights`, which saves one of the two passes.
     """
+    idf = None if weights is None else dict(_earlier_result(spark, weights).collect())
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     families = F.filter("notices", lambda notice: notice["template"] < len(FAMILIES))
     return (
-        scan_licenses(docs, FAMILIES + NOTICES)
+        scan_licenses(docs, FAMILIES + NOTICES, idf)
         .withColumn("families", families)
         .select(
             "doc_id",
@@ -131,15 +142,19 @@ def token_export(
     tokenizer: str = "word_bpe_49k.json",
     end_id: int = 2,
     by_word: bool = True,
+    file_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Write all documents as token ids, and list from the files where each lies, with a checksum.
 
-    Writes ``tokens``. A relative ``tokenizer`` is looked for in the folder ``TOKENIZER_DIR``. Turn
-    ``by_word`` off for a tokenizer that keeps white space.
+    Writes ``tokens``: a file for every ``file_bytes`` of the stored documents, and at least one per
+    task. A relative ``tokenizer`` is looked for in the folder ``TOKENIZER_DIR``. Turn ``by_word``
+    off for a tokenizer that keeps white space.
     """
     folder = Output(spark, output).next_version("tokens")
     tokenizer = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer)
-    write_token_files(read_table(spark, source, "documents"), folder, tokenizer, end_id, by_word)
+    docs, size = read_table(spark, source, "documents"), table_bytes(spark, source, "documents")
+    file_count = max(shuffle_partitions(docs), math.ceil(size / file_bytes))
+    write_token_files(docs, folder, tokenizer, end_id, by_word, file_count)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -212,6 +227,13 @@ def near_copy_vectors(spark: SparkSession, source: str, cosine: float = 0.95) ->
     return grouped.select("vec_id", "n_links", "component_id", "kept")
 
 
+def _earlier_result(spark: SparkSession, output: str) -> DataFrame:
+    """What the command line stored of a job that it ran with this output folder."""
+    if (result := Output(spark, output).read("result")) is None:
+        raise FileNotFoundError(f"{output} holds no result")
+    return result
+
+
 def _listed(values: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
@@ -219,6 +241,7 @@ def _listed(values: str) -> Column:
 JOBS = {
     job.__name__: job
     for job in (
+        license_word_weights,
         license_scan,
         toxicity_scores,
         document_fingerprints,

@@ -5,10 +5,11 @@ import random
 
 import pytest
 
+from estatebook import Output
 from estatebook.llm import jobs
 from estatebook.llm.licenses import TEMPLATES, Template, scan_licenses, word_idf
-from tests.llm.support import alphanumeric_words, by_id, documents, runs_python
-from tests.support import executed_plan
+from tests.llm.support import alphanumeric_words, by_id, documents, runs_python, sample_corpus
+from tests.support import executed_plan, rows_of
 
 
 def notices_by_brute_force(text):
@@ -75,3 +76,11 @@ def test_key_phrases_must_keep_their_distance_and_other_words_only_raise_the_sco
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         Template("own", "nothing is mandatory").words()
+
+
+def test_stored_weights_give_the_same_scan_without_counting_again(spark, output, monkeypatch):
+    source = sample_corpus("sf0.001")
+    Output(spark, output).publish("result", jobs.license_word_weights(spark, source))
+    expected = rows_of(jobs.license_scan(spark, source))
+    monkeypatch.delattr("estatebook.llm.licenses.word_idf")
+    assert rows_of(jobs.license_scan(spark, source, weights=output)) == expected

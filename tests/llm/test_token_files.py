@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from estatebook.llm import jobs, tokenizing
+from estatebook.llm.corpus import table_bytes
 from estatebook.llm.planes import PlaneReader, PlaneWriter
 from estatebook.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import made_up_words, sample_corpus, tokenizer_file
@@ -101,3 +102,10 @@ def test_the_sample_corpus_takes_less_than_two_bytes_per_id(spark, tmp_path):
     assert sorted(map(tuple, jobs.token_export(spark, source, tmp_path).collect())) == expected
     size = sum(file.stat().st_size for file in tmp_path.rglob("*.tokens"))
     assert size < 2 * sum(n_tokens for _, _, n_tokens, _ in expected)
+
+
+def test_a_large_corpus_gets_more_files_than_there_are_tasks(spark, tmp_path):
+    source = sample_corpus("sf0.001")
+    file_bytes = table_bytes(spark, source, "documents") // 12 + 1
+    jobs.token_export(spark, source, tmp_path, file_bytes=file_bytes)
+    assert len(list(tmp_path.rglob("*.tokens"))) == 12
