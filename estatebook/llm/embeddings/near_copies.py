@@ -42,9 +42,9 @@ def group_near_copies(
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be in (0, 1], and the recall in (0, 1).")
-    dimensions, vec_id = vectors.usual_length(embeddings), F.col("vec_id").cast("long")
-    has_direction = vectors.is_usable(dimensions) & F.exists("embedding", lambda entry: entry != 0)
-    usable = embeddings.select(vec_id.alias("vec_id"), "embedding").where(has_direction)
+    vec_id = F.col("vec_id").cast("long")
+    usable, dimensions = vectors.usable_rows(embeddings, vec_id)
+    usable = usable.where("array_min(embedding) < 0 OR array_max(embedding) > 0")
     drawn = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size).toArrow()
     sample = vectors.directions(vectors.to_matrix(drawn["embedding"], dimensions))
     hashing = LatticeHash.plan(sample, usable.count(), cosine, recall, seed)

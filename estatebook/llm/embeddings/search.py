@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from estatebook.llm.columns import shuffle_partitions
 from estatebook.llm.embeddings.pruning import BandSearch, Block
-from estatebook.llm.embeddings.vectors import is_usable, one_per_id, to_matrix, usual_length
+from estatebook.llm.embeddings.vectors import one_per_id, to_matrix, usable_rows
 from estatebook.llm.words import places
 from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import top_per_group
@@ -45,9 +45,8 @@ class ProductIndex:
     """
 
     def __init__(self, embeddings: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._dimensions = usual_length(embeddings)
-        usable = embeddings.where(is_usable(self._dimensions) & F.isnotnull("label"))
-        distinct = one_per_id(usable.select(F.col("vec_id").cast("long"), "label", "embedding"))
+        usable, self._dimensions = usable_rows(embeddings, F.col("vec_id").cast("long"), "label")
+        distinct = one_per_id(usable.where("label IS NOT NULL"))
         squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
         measured = {"label": F.xxhash64("label"), "length": F.sqrt(squares)}
         self.rows = materialize(distinct.withColumns(measured))

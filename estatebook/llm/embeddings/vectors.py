@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatebook.functions.evaluation import once
 from estatebook.operators.ranking import first_per_key
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,16 @@ def is_usable(dimensions: int) -> Column:
     return F.array_size(vector).eqNullSafe(dimensions) & _is_finite(vector)
 
 
+def usable_rows(embeddings: DataFrame, *columns: Column | str) -> tuple[DataFrame, int]:
+    """These columns and the ``embedding`` of the rows where that is usable, and its length.
+
+    An embedding that is itself an expression is computed once per row, not again for every test.
+    """
+    rows = embeddings.select(*columns, once(F.col("embedding")).alias("embedding"))
+    dimensions = usual_length(rows)
+    return rows.where(is_usable(dimensions)), dimensions
+
+
 def one_per_id(rows: DataFrame) -> DataFrame:
     """The rows that have a ``vec_id``; of those that share one, the lowest by their columns."""
     return first_per_key(rows.dropna(subset="vec_id"), ["vec_id"], rows.columns)
@@ -69,6 +80,6 @@ def directions(matrix: np.ndarray) -> np.ndarray:
 
 
 def _is_finite(vector: Column) -> Column:
-    # Spark ranks NaN above infinity.
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return finite.eqNullSafe(True)
+    # Unlike a test of each entry by a lambda, this is compiled. A null entry makes it null.
+    others = F.expr("array(double('nan'), double('inf'), double('-inf'))")
+    return F.arrays_overlap(vector.cast("array<double>"), others).eqNullSafe(False)

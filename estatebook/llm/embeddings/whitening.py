@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from estatebook.llm.embeddings.bidiagonal import principal_axes
-from estatebook.llm.embeddings.vectors import is_usable, to_lists, to_matrix, usual_length
+from estatebook.llm.embeddings.vectors import is_usable, to_lists, to_matrix, usable_rows
 from estatebook.sources.scratch import materialize
 
 # One task, or at the root the driver, merges factors of at most this size together.
@@ -52,14 +52,7 @@ def fit_whitening(
     components, so equal vectors, or no rows, give none. Axes of equal variance are any orthonormal
     ones of their space. Only sums and triangular factors are shuffled.
     """
-    dimensions = usual_length(embeddings)
-    vectors = embeddings.select("embedding").where(is_usable(dimensions))
-    count, sums = _totals(vectors)
-    if not count:
-        return Whitening(0, [0] * dimensions, np.zeros(dimensions), np.zeros((dimensions, 0)))
-    factor = _centred_factor(vectors, _mean(sums, count), merge_bytes)
-    values, axes = principal_axes(factor, dimensions if components is None else components)
-    return Whitening(count, sums, values**2 / count, axes)
+    return _fit(*usable_rows(embeddings), components, merge_bytes)
 
 
 def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
@@ -101,9 +94,8 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
     ``explained``       the component's share of the total variance
     ``identity_error``  see `identity_error`; it is measured on the very values returned
     """
-    model = fit_whitening(embeddings, components)
-    dimensions, found = model.axes.shape
-    usable = embeddings.select("vec_id", "embedding").where(is_usable(dimensions))
+    usable, dimensions = usable_rows(embeddings, "vec_id")
+    model = _fit(usable.drop("vec_id"), dimensions, components, _MERGE_BYTES)
     deviation = _deviation(model).alias("wide_deviation")
     stored = materialize(whiten(usable, model).select("vec_id", deviation, "whitened"))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
@@ -114,11 +106,22 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
         F.col("wide_deviation").try_cast("long").alias("deviation"),
         F.col("col").alias("whitened"),
         F.get(explained, "pos").alias("explained"),
-        F.lit(identity_error(stored, found)).alias("identity_error"),
+        F.lit(identity_error(stored, len(model.explained))).alias("identity_error"),
         "wide_deviation",
     )
 
 
+def _fit(
+    vectors: DataFrame, dimensions: int, components: int | None, merge_bytes: int
+) -> Whitening:
+    count, sums = _totals(vectors)
+    if not count:
+        return Whitening(0, [0] * dimensions, np.zeros(dimensions), np.zeros((dimensions, 0)))
+    factor = _centred_factor(vectors, _mean(sums, count), merge_bytes)
+    values, axes = principal_axes(factor, dimensions if components is None else components)
+    return Whitening(count, sums, values**2 / count, axes)
+
+
 def _totals(vectors: DataFrame) -> tuple[int, list]:
     is_whole = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
     total = F.sum(F.col("col").cast(_WIDE if is_whole else "double"))
