@@ -37,6 +37,8 @@ _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _GZIP_LEVEL = 3
 _BATCH_BYTES = 8 << 20
 _BATCH_RECORDS = 4096
+# So many repeated payloads are made known to all tasks, at about 150 bytes each.
+_COSTLY_REPEATS = 100_000
 
 _INDEX = pa.schema(
     dict.fromkeys(("file", "record_id"), pa.string())
@@ -78,18 +80,19 @@ def write_archives(
     folder = filesystem.qualified(spark, folder)
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    records = _identified(pages)
-    headers = materialize(records.withColumn("payload_bytes", F.length("payload")).drop("payload"))
+    records = _identified(pages).withColumn("payload_bytes", F.length("payload"))
+    headers = materialize(records.drop("payload"))
     total = headers.select(F.sum("payload_bytes")).first()[0] or 0
     archives = max(shuffle_partitions(pages), total // archive_bytes + 1)
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    revisits = materialize(_revisits(headers.where(F.col("payload_bytes") >= min_bytes)))
+    repeated = materialize(_repeated_payloads(headers.where(F.col("payload_bytes") >= min_bytes)))
+    revisits = materialize(_revisits(headers, repeated))
     # A task's records and their order are fixed, so a second attempt writes the very same file.
     index = (
-        records.repartition(archives, "record_id")
+        _without_costly_repeats(records, repeated)
+        .repartition(archives, "record_id")
         .join(revisits, "record_id", "left")
-        .withColumn("payload_bytes", F.length("payload"))
         .withColumn("payload", F.when(F.col("original_id").isNull(), F.col("payload")))
         .sortWithinPartitions("record_id")
         .mapInArrow(partial(_write_archive, folder, stamp), from_arrow_schema(_INDEX))
@@ -145,15 +148,28 @@ def _name_based_uuid(name: Column) -> Column:
     return F.regexp_replace(F.md5(name), groups, "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
-def _revisits(headers: DataFrame) -> DataFrame:
-    """``(record_id, original_id, original_url)`` of the records that another one stands in for."""
+def _repeated_payloads(headers: DataFrame) -> DataFrame:
+    """Each digest of several records, with the original among them and their ``total_bytes``."""
     newest = F.max(F.struct("page_id", "record_id", "url")).alias("original")
-    originals = headers.groupBy("payload_digest").agg(newest, F.count("*").alias("copies"))
-    repeated = originals.where("copies > 1").selectExpr(
-        "payload_digest", "original.record_id AS original_id", "original.url AS original_url"
-    )
-    copies = lookup(headers.select("record_id", "payload_digest"), repeated, "payload_digest")
-    return copies.where("record_id != original_id").drop("payload_digest").distinct()
+    totals = F.count("*").alias("copies"), F.sum("payload_bytes").alias("total_bytes")
+    original = "original.record_id AS original_id", "original.url AS original_url"
+    originals = headers.groupBy("payload_digest").agg(newest, *totals)
+    return originals.where("copies > 1").selectExpr("payload_digest", *original, "total_bytes")
+
+
+def _revisits(headers: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``(record_id, original_id, original_url)`` of the records that another one stands in for."""
+    copies = lookup(headers, repeated, "payload_digest").where("record_id != original_id")
+    return copies.select("record_id", "original_id", "original_url").distinct()
+
+
+def _without_costly_repeats(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Drop the copies of the payloads that waste most where they are read, before any shuffle."""
+    costly = repeated.orderBy(F.desc("total_bytes"), "payload_digest").limit(_COSTLY_REPEATS)
+    keepers = F.broadcast(costly.selectExpr("payload_digest", "original_id AS keeper"))
+    payload = F.expr("IF(keeper != record_id, NULL, payload)")
+    known = records.join(keepers, "payload_digest", "left")
+    return known.withColumn("payload", payload).drop("keeper")
 
 
 def _write_archive(
