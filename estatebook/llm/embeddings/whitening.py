@@ -5,6 +5,7 @@ the factors are merged in a tree. The last one has the singular values and right
 whole centred table, yet is only as large as the square of a vector. `bidiagonal` decomposes it.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from functools import partial
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,6 +24,8 @@ from estatebook.sources.scratch import materialize
 # One task, or at the root the driver, merges factors of at most this size together.
 _MERGE_BYTES = 32 << 20
 _WIDE = "decimal(38, 0)"
+# A sum is text, since no type of number holds both wide integers and doubles exactly.
+_TABLE = "dimension int, vectors long, sum string, variance double, axes array<double>"
 
 
 class Whitening(NamedTuple):
@@ -42,6 +45,18 @@ class Whitening(NamedTuple):
         """Each component's share of the total variance."""
         return self.variances[: self.axes.shape[1]] / self.variances.sum()
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row per ``dimension``, which holds the variance of that rank too."""
+        columns = map(repr, self.sums), self.variances.tolist(), self.axes.tolist()
+        rows = [(place, self.count, *values) for place, values in enumerate(zip(*columns))]
+        return spark.createDataFrame(rows, _TABLE)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitening":
+        """The very model that gave these rows of `to_table`."""
+        _, counts, sums, variances, axes = zip(*sorted(table.collect()))
+        return cls(counts[0], list(map(json.loads, sums)), np.array(variances), np.array(axes))
+
 
 def fit_whitening(
     embeddings: DataFrame, components: int | None = None, merge_bytes: int = _MERGE_BYTES

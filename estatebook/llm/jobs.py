@@ -17,7 +17,7 @@ from estatebook.llm.decontamination import find_benchmark_passages
 from estatebook.llm.embeddings.near_copies import group_near_copies
 from estatebook.llm.embeddings.negatives import mine_hard_negatives
 from estatebook.llm.embeddings.vectors import quantised
-from estatebook.llm.embeddings.whitening import fit_whitening, whiten
+from estatebook.llm.embeddings.whitening import Whitening, fit_whitening, whiten
 from estatebook.llm.fingerprints import merkle_tree
 from estatebook.llm.jaccard import JaccardJoin
 from estatebook.llm.language import fit_language_filters, identify_languages
@@ -202,12 +202,25 @@ def shard_export(
     return stored.groupBy("shard", "source").agg(F.count("*").alias("n_documents"))
 
 
+def whitening_model(spark: SparkSession, source: str, components: int | None = None) -> DataFrame:
+    """Find the first principal axes of the vectors, or all, for whitening other tables alike."""
+    return fit_whitening(read_table(spark, source, "embeddings"), components).to_table(spark)
+
+
 def whitened_embeddings(
-    spark: SparkSession, source: str, components: int | None = None
+    spark: SparkSession, source: str, components: int | None = None, model: str | None = None
 ) -> DataFrame:
-    """Give every vector its place on the first principal axes, or on all, each with variance 1."""
+    """Give every vector its place on the first principal axes, or on all, each with variance 1.
+
+    ``model`` names the output of `whitening_model`. Its axes are then used in place of the table's
+    own, so that queries or later vectors can be compared with those that it was fitted on.
+    """
     embeddings = read_table(spark, source, "embeddings")
-    return whiten(embeddings, fit_whitening(embeddings, components)).drop("embedding")
+    if model is None:
+        fitted = fit_whitening(embeddings, components)
+    else:
+        fitted = Whitening.from_table(_earlier_result(spark, model))
+    return whiten(embeddings, fitted._replace(axes=fitted.axes[:, :components])).drop("embedding")
 
 
 def hard_negatives(
@@ -253,6 +266,7 @@ JOBS = {
         token_export,
         shard_assignment,
         shard_export,
+        whitening_model,
         whitened_embeddings,
         hard_negatives,
         near_copy_vectors,

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from estatebook import Output
 from estatebook.llm import jobs
 from estatebook.llm.embeddings import bidiagonal
 from estatebook.llm.embeddings.vectors import quantised
@@ -121,3 +122,14 @@ def test_the_job_whitens_the_sample_table(spark):
     rows = jobs.whitened_embeddings(spark, sample_corpus("sf0.01")).collect()
     found = np.array([row.whitened for row in rows])
     assert found.T @ found / len(found) == pytest.approx(np.eye(64), abs=1e-12)
+
+
+def test_a_stored_model_whitens_later_vectors_like_its_own(spark, tmp_path, output):
+    source = sample_corpus("sf0.01")
+    Output(spark, output).publish("result", jobs.whitening_model(spark, source, components=5))
+    later = spark.read.parquet(f"{source}/embeddings.parquet").where("vec_id < 3")
+    later.write.parquet(f"{tmp_path}/embeddings.parquet")
+    own = jobs.whitened_embeddings(spark, source, components=4).where("vec_id < 3")
+    alike = jobs.whitened_embeddings(spark, tmp_path, components=4, model=output)
+    found, expected = ([row.whitened for row in sorted(rows.collect())] for rows in (alike, own))
+    assert np.shape(found) == (3, 4) and np.array(found) == pytest.approx(np.array(expected))
