@@ -135,7 +135,7 @@ def translated(text: Column, links: Column) -> Column:
         place = F.array_position(links["source_text"], match).cast("int")
         return F.get(links["target_text"], place - 1)
 
-    # Ids can be very many, so they are tried only where a UUID or one of the few other links starts.
+    # Ids can be very many, so they are tried only where a UUID or another link starts.
     others = F.transform(F.filter(links, lambda link: link["form"] != "id"), pattern)
     choices = F.concat_ws("|", F.lit(UUID), others), F.array_join(F.transform(links, pattern), "|")
     replaced = with_matches_replaced(

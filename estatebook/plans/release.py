@@ -1,5 +1,7 @@
 """Building a release from templated checkouts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from estatebook.definitions.checkouts import (
 )
 from estatebook.definitions.main_files import FILE, MAIN_FILES, is_main_file
 from estatebook.plans.deploy import plan_deployment
+from estatebook.session import side_by_side
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.templates import reports
@@ -97,10 +100,11 @@ def release_build(
     estate = Estate(spark, source)
     files, items = checkout_files(estate, checkout, start_path, reused=True), estate.catalog_items
     parameter_values = settings_table(estate, settings)
-    release = assemble_release(
-        plan_deployment(files, items, start_path),
-        release_files(files, parameter_values, items, estate.workspaces, service_root),
-        start_path,
+    plan, rewritten = side_by_side(
+        spark,
+        partial(plan_deployment, files, items, start_path),
+        partial(release_files, files, parameter_values, items, estate.workspaces, service_root),
     )
+    release = assemble_release(plan, rewritten, start_path)
     stored = Output(spark, output).publish("release", release, ~F.col("ready"))
     return stored.drop("hold_reason", "definition")

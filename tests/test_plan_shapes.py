@@ -12,7 +12,7 @@ from estatebook import Estate, api, catalog, definitions, exports, plans, refres
 from estatebook.api import json_cells
 from estatebook.exports.items import contested_items, exported_files
 from estatebook.functions import json_edit
-from estatebook.operators import chains
+from estatebook.operators import chains, layering
 from estatebook.sources import listing, tree
 from estatebook.templates.reports import bind_to_paths
 from tests.support import executed_plan, fetch, item, rows_of
@@ -111,6 +111,7 @@ def test_task_code_loads_where_the_package_is_not_installed():
         json_cells.explode_cells,
         json_edit._edit_batch,
         chains._follow_in_blocks,
+        layering._judge_blocks,
         listing.CheckoutListing,
         tree._read_files,
         tree._write_files,
