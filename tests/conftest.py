@@ -31,7 +31,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.defaultJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # Clocks change in this zone while the logs run, and no result may notice.
             "spark.sql.session.timeZone": "America/New_York",

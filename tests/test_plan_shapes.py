@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from estatebook import Estate, api, catalog, definitions, exports, plans, refreshes, templates
 from estatebook.api import json_cells
+from estatebook.definitions.fetches import CurrentPayloads
 from estatebook.exports.items import contested_items, exported_files
 from estatebook.functions import json_edit
 from estatebook.operators import chains, layering
@@ -57,6 +58,14 @@ def test_jobs_that_need_only_digests_shuffle_no_payload(job, spark, source, as_i
     assert not any(re.search("definition_files|file_bytes", columns) for columns in shuffled)
 
 
+def test_current_payloads_reach_their_items_in_one_shuffle(spark, source, as_if_large, capsys):
+    estate = Estate(spark, source)
+    payloads = CurrentPayloads(estate.item_definitions, estate.catalog_items)
+    payloads.attach(estate.catalog_items, "item_id").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("definition_files" in columns for columns in shuffled) == 1
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plans of all Parquet tables that are written during the test."""
