@@ -143,15 +143,18 @@ def pack_item_definitions(
     start_path: str = START_PATH,
     exclude_paths: Sequence[str] = (),
     exclude_patterns: Sequence[str] = EDITOR_FILES,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Pack every item folder of every checkout into the document that the service accepts.
 
-    Publishes ``packed_definitions``. Exclusions are relative to the item folder.
+    Publishes ``packed_definitions``. Exclusions are relative to the item folder. The ids in
+    ``workspaces`` limit it.
     """
-    files = item_files(checkout_files(Estate(spark, source), checkout, start_path), start_path)
+    files = checkout_files(Estate(spark, source), checkout, start_path, workspaces)
     packed = F.col("packed")
     definitions = (
-        files.withColumn("packed", is_packed(exclude_paths, exclude_patterns))
+        item_files(files, start_path)
+        .withColumn("packed", is_packed(exclude_paths, exclude_patterns))
         .groupBy(*ITEM_FOLDER, "item_type")
         .agg(
             F.count_if(packed).cast("int").alias("file_count"),

@@ -1,5 +1,7 @@
 """The workspace folders that items need before they can be created."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from estatebook.catalog.folders import folder_tree
 from estatebook.definitions.checkouts import START_PATH, checkout_files, item_files
 from estatebook.functions import paths
 from estatebook.operators.ranking import first_per_key
-from estatebook.sources.estate import Estate
+from estatebook.sources.estate import Estate, within
 from estatebook.sources.output import Output
 
 # The item types for whose sake a deployment creates folders.
@@ -59,16 +61,18 @@ def deploy_folders(
     output: str | None = None,
     checkout: str | None = None,
     start_path: str = START_PATH,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Work out the folders each checkout needs, and which of them its workspace still lacks.
 
-    Publishes ``folder_plan`` and ``folders_to_create``.
+    Publishes ``folder_plan`` and ``folders_to_create``. The ids in ``workspaces`` limit it.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    files = checkout_files(estate, checkout, start_path)
+    files = checkout_files(estate, checkout, start_path, workspaces)
     items = item_files(files, start_path, FOLDERED_TYPES).withColumn(
         "item_path", paths.below("item_path", F.lit(start_path))
     )
-    plan = out.publish("folder_plan", plan_folders(items, folder_tree(estate.folders)))
+    tree = folder_tree(within(estate.folders, workspaces))
+    plan = out.publish("folder_plan", plan_folders(items, tree))
     publish_new_folders(out, plan)
     return plan

@@ -1,5 +1,6 @@
 """Building a release from templated checkouts."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from estatebook.definitions.checkouts import (
 from estatebook.definitions.main_files import FILE, MAIN_FILES, is_main_file
 from estatebook.plans.deploy import plan_deployment
 from estatebook.session import side_by_side
-from estatebook.sources.estate import Estate
+from estatebook.sources.estate import Estate, within
 from estatebook.sources.output import Output
 from estatebook.templates import reports
 from estatebook.templates.family import render, settings_table
@@ -90,16 +91,18 @@ def release_build(
     settings: str | None = None,
     start_path: str = START_PATH,
     service_root: str = reports.SERVICE_ROOT,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build each workspace's release: fill in settings, rebind reports, pack, plan and hold back.
 
     Publishes ``release``: the ready items with their step and definition, and the held-back ones
     flagged with a reason. ``settings`` names another source, or an output, with
-    ``parameter_values``.
+    ``parameter_values``. The ids in ``workspaces`` limit it.
     """
     estate = Estate(spark, source)
-    files, items = checkout_files(estate, checkout, start_path, reused=True), estate.catalog_items
-    parameter_values = settings_table(estate, settings)
+    files = checkout_files(estate, checkout, start_path, workspaces, reused=True)
+    items = within(estate.catalog_items, workspaces)
+    parameter_values = within(settings_table(estate, settings), workspaces)
     plan, rewritten = side_by_side(
         spark,
         partial(plan_deployment, files, items, start_path),

@@ -1,5 +1,6 @@
 """Granting the roles that checkouts ask for. Taking roles away is left to `revocation`."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -134,15 +135,20 @@ def _sync(
 
 
 def workspace_role_sync(
-    spark: SparkSession, source: str, output: str | None = None, checkout: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    checkout: str | None = None,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Validate each checkout's wanted workspace roles, and add or change those that differ.
 
     Publishes ``role_plan``, with malformed files and invalid entries flagged, and maintains a
-    copy of ``role_assignments``, which keeps what was granted until it has landed.
+    copy of ``role_assignments``, which keeps what was granted until it has landed. The ids in
+    ``workspaces`` limit it.
     """
     estate, out = Estate(spark, source), Output(spark, output)
-    files = checkout_files(estate, checkout, file_path=ON_WORKSPACES.path)
+    files = checkout_files(estate, checkout, workspaces=workspaces, file_path=ON_WORKSPACES.path)
     wanted = wanted_roles(files, ON_WORKSPACES)
     scoped = wanted.withColumn("scope_id", F.col("workspace_id"))
     return _sync(estate, out, "role_plan", scoped, ON_WORKSPACES).drop("scope_id")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 
-from estatebook import Estate, definitions, exports, plans, streaming, templates
+from estatebook import Estate, definitions, definitions, exports, plans, streaming, templates
 from estatebook.definitions import fetches, unpack
 from estatebook.sources import listing, tree
 from tests.support import (
@@ -84,6 +84,21 @@ def test_a_deployment_enters_only_its_workspaces(spark, landing, checkouts, touc
     assert touched("opened") == sorted(f"b/{file['file_path']}" for file in CHECKOUT)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        definitions.pack_item_definitions,
+        plans.deploy_folders,
+        plans.release_build,
+        plans.workspace_role_sync,
+    ],
+)
+def test_a_job_on_some_workspaces_lists_no_others(job, spark, landing, checkouts, touched):
+    result = job(spark, landing.root, checkout=checkouts, workspaces=["c"])
+    assert set(rows_of(result, "workspace_id")) == {("c",)}
+    assert {name[:2] for name in touched("listed")} == {"", "/c"}
+
+
 def test_any_filter_on_the_path_comes_before_opening(spark, landing, checkouts, touched):
     assert templates.notebook_parameters(spark, landing.root, checkout=checkouts).count() == 3
     assert plans.deploy_folders(spark, landing.root, checkout=checkouts).count() == 3
