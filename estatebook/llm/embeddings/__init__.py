@@ -2,7 +2,8 @@
 
 ``whitening``    decorrelates the vectors; `bidiagonal` decomposes its one small matrix
 ``negatives``    mines hard negatives; `search` lays out its blocks and `pruning` searches one
-``near_copies``  links vectors of almost one direction; `lattice` hashes, `packs` tames crowds
+``near_copies``  links vectors of almost one direction; `lattice` hashes them, `sketches` parts
+                 strangers and `packs` tames crowds
 
 A vector is *usable* unless it is null or empty, holds a null or non-finite entry, or differs in
 length from most others, which means that another model made it.

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.llm.columns import shuffle_partitions
-from estatebook.llm.embeddings import vectors
+from estatebook.llm.embeddings import sketches, vectors
 from estatebook.llm.embeddings.lattice import LatticeHash
 from estatebook.llm.embeddings.packs import Packs
 from estatebook.operators.graph import components
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import materialize, release
 
+_HASHES = ("homes", "probes", "sketch")
 _RESULTS = ("n_links", "component_id", "kept")
 
 
@@ -33,8 +34,8 @@ def group_near_copies(
     ``kept``          whether that is its own
 
     No pair below the cosine is ever linked. A pair just at it is found with the chance ``recall``,
-    and a closer one almost surely. The size of the cells is fitted on ``sample_size`` vectors; all
-    are indexed, and no cell or number of partners is capped.
+    less the millionth that `sketches` lose, and a closer one almost surely. The size of the cells
+    is fitted on ``sample_size`` vectors; all are indexed, and no cell or list of partners is cut.
 
     A vector that is not usable, is all zeros or has no id is linked with nothing and kept. Rows
     that share an id are one vector, the lowest of theirs, and all get its result. Other columns
@@ -52,7 +53,8 @@ def group_near_copies(
     spread = usable.repartition(shuffle_partitions(usable), "vec_id")
     index = materialize(hash_vectors(vectors.one_per_id(spread), hashing))
     packs = Packs(index, dimensions, cosine)
-    findings = packs.findings(_meeting_packs(index, packs.members))
+    findings = packs.findings(_meeting_packs(index, packs.members, cosine))
+    release(index)
 
     counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(findings.selectExpr("vec_id AS source", "reaches AS target"))
@@ -67,32 +69,40 @@ def group_near_copies(
 
 
 def hash_vectors(usable: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """Add to ``(vec_id, embedding)`` the keys of its ``homes`` and of the cells it ``probes``."""
+    """Add to ``(vec_id, embedding)`` its ``homes``, the cells it ``probes`` and its ``sketch``."""
     keys = F.lit(None).cast("array<long>")
-    schema = usable.withColumns({"homes": keys, "probes": keys}).schema
+    schema = usable.withColumns(dict.fromkeys(_HASHES, keys)).schema
     shared = usable.sparkSession.sparkContext.broadcast(tuple(hashing))
     return usable.mapInArrow(partial(_hash_batches, shared), schema)
 
 
-def _meeting_packs(index: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair of packs, once, of which one is at home in a cell that the other looks into."""
+def _meeting_packs(index: DataFrame, members: DataFrame, cosine: float) -> DataFrame:
+    """Each pair of packs, once, of which one is at home in a cell that the other looks into.
+
+    Two single vectors whose sketches rule out the ``cosine`` are left out.
+    """
     located = index.join(members, "vec_id", "left")
+    singles = located.where("pack IS NULL")
 
     def postings(cells: str, name: str) -> DataFrame:
-        alone = located.where("pack IS NULL").selectExpr(f"explode({cells})", "vec_id")
+        alone = singles.selectExpr(f"explode({cells})", "vec_id")
         crowded = located.where("pack IS NOT NULL").selectExpr(f"explode({cells})", "pack")
         return alone.union(crowded.distinct()).toDF("cell", name)
 
     met = lookup(postings("homes || probes", "pack"), postings("homes", "other"), "cell", "inner")
     ends = "least(pack, other) AS pack", "greatest(pack, other) AS other"
-    return met.where("pack != other").selectExpr(*ends).distinct()
+    pairs = met.where("pack != other").selectExpr(*ends).distinct()
+    for end in ("pack", "other"):
+        pairs = lookup(pairs, singles.select("vec_id", "sketch").toDF(end, f"{end}_sketch"), end)
+    are_strangers = sketches.are_strangers("pack_sketch", "other_sketch", cosine)
+    return pairs.where(~are_strangers).select("pack", "other")
 
 
 def _hash_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashing = LatticeHash(*shared.value)
     for batch in filter(len, batches):
-        matrix = vectors.to_matrix(batch["embedding"], len(hashing.projections))
-        cells = hashing.cells(vectors.directions(matrix))
-        for name, keys in (("homes", cells[:, :, :1]), ("probes", cells[:, :, 1:])):
-            batch = batch.append_column(name, vectors.to_lists(keys.reshape(len(matrix), -1)))
+        units = vectors.directions(vectors.to_matrix(batch["embedding"], len(hashing.projections)))
+        cells = hashing.cells(units)
+        for name, keys in zip(_HASHES, (cells[:, :, :1], cells[:, :, 1:], sketches.sketch(units))):
+            batch = batch.append_column(name, vectors.to_lists(keys.reshape(len(units), -1)))
         yield batch

@@ -72,7 +72,7 @@ class Packs:
         connect the same vectors as the links do, but there is only one per vector and tile.
         """
         own = self._packs.where("size > 1").select("pack", "pack")
-        judged = materialize(self._judged(pairs.union(own)))
+        judged = self._judged(materialize(pairs.union(own)))
         findings = self._wholly_linked(judged.where("is_certain"))
         if any_row(judged, "NOT is_certain"):
             findings = findings.union(self._compared(judged.where("NOT is_certain")))
@@ -102,11 +102,12 @@ class Packs:
         return angle.asNondeterministic()(one, other)
 
     def _judged(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of packs that may have links, and whether all members surely are linked."""
-        others = self._packs.toDF("other", "other_size", "other_radius", "other_centre")
-        both = lookup(lookup(pairs, self._packs, "pack", "inner"), others, "other", "inner")
+        """The stored pairs that may have links, and whether all their members surely are linked."""
+        packs = materialize(lookup(self._packs, _ends(pairs), "pack", "left_semi"))
+        others = packs.toDF("other", "other_size", "other_radius", "other_centre")
+        both = lookup(lookup(pairs, packs, "pack", "inner"), others, "other", "inner")
         beyond = self._angle("centre", "other_centre") - self._limit
-        return (
+        return materialize(
             both.withColumns({"beyond": beyond, "play": F.expr("radius + other_radius") + _DOUBT})
             .where("beyond <= play")
             .selectExpr("pack", "size", "other", "other_size", "beyond <= -play AS is_certain")
@@ -126,9 +127,8 @@ class Packs:
         def last_tile(size: str) -> str:
             return f"({size} - 1) DIV {_TILE_VECTORS}"
 
-        doubted = pairs.select(F.explode(F.array("pack", "other")).alias("pack")).distinct()
         tiles = materialize(
-            lookup(self._vectors, doubted, "pack", "left_semi")
+            lookup(self._vectors, _ends(pairs), "pack", "left_semi")
             .groupBy("pack", F.expr(f"pmod(xxhash64(vec_id), {last_tile('size')} + 1) AS tile"))
             .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows"))
         )
@@ -144,6 +144,10 @@ class Packs:
         return both.select("rows", "other_rows").mapInArrow(compare, _FINDINGS)
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("pack", "other")).alias("pack")).distinct()
+
+
 def _crowds(index: DataFrame) -> DataFrame:
     """``(vec_id, crowd)``: the most crowded home cell of each vector that has one."""
     homes = index.select("vec_id", F.explode("homes").alias("crowd"))

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from estatebook.llm import jobs
-from estatebook.llm.embeddings import lattice, near_copies, packs
+from estatebook.llm.embeddings import lattice, near_copies, packs, sketches
 from estatebook.llm.embeddings.near_copies import group_near_copies
 from estatebook.llm.embeddings.vectors import directions
+from estatebook.sources.scratch import materialize
 from tests.llm.support import embeddings, odd_embeddings, sample_corpus
 from tests.support import rows_of
 
@@ -79,6 +80,30 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert expected.sum() == 1000 and np.all(found <= expected) and found.sum() >= 970
 
 
+@pytest.mark.parametrize("cosine", [0.8, 0.95, 1.0])
+def test_sketches_keep_pairs_at_the_threshold_and_part_strangers(cosine):
+    dice = np.random.default_rng(0)
+    units = random_units(dice, 20_000)
+    own, near, far = map(sketches.sketch, (units, turned(dice, units, cosine), units[::-1]))
+    close, apart = (np.unpackbits((own ^ other).view(np.uint8), axis=1) for other in (near, far))
+    assert (close.sum(axis=1) <= sketches.most_differing_bits(cosine)).all()
+    assert (apart.sum(axis=1) > sketches.most_differing_bits(cosine)).mean() > 0.98
+
+
+def test_vectors_that_only_share_a_cell_are_never_brought_together(spark, monkeypatch):
+    met, findings = [], packs.Packs.findings
+
+    def counting(self, pairs):
+        met.append(pairs.count())
+        return findings(self, pairs)
+
+    monkeypatch.setattr(packs.Packs, "findings", counting)
+    dice = np.random.default_rng(0)
+    units = random_units(dice, 3000, dimensions=64)
+    table = embeddings(spark, np.vstack([units, turned(dice, units[:10], 0.99)]))
+    assert group_near_copies(table).where("NOT kept").count() == 10 and met == [10]
+
+
 def test_copies_clouds_and_chains_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(packs, "_TILE_VECTORS", 16)
     dice = np.random.default_rng(0)
@@ -94,7 +119,7 @@ def test_a_hot_group_of_near_copies_is_counted_without_pairing_its_members(spark
     dice, pairs, meeting_packs = np.random.default_rng(0), [], near_copies._meeting_packs
 
     def recorded(*tables):
-        pairs.append(meeting_packs(*tables))
+        pairs.append(materialize(meeting_packs(*tables)))
         return pairs[0]
 
     monkeypatch.setattr(near_copies, "_meeting_packs", recorded)
