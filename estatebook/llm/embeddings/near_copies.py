@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.llm.columns import shuffle_partitions
-from estatebook.llm.embeddings import sketches, vectors
 from estatebook.llm.embeddings.lattice import LatticeHash
 from estatebook.llm.embeddings.packs import Packs
+from estatebook.llm.embeddings.sketches import are_strangers, sketch
+from estatebook.llm.embeddings.vectors import (
+    directions,
+    one_per_id,
+    to_lists,
+    to_matrix,
+    usable_rows,
+)
 from estatebook.operators.graph import components
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize, release
@@ -44,14 +51,14 @@ def group_near_copies(
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be in (0, 1], and the recall in (0, 1).")
     vec_id = F.col("vec_id").cast("long")
-    usable, dimensions = vectors.usable_rows(embeddings, vec_id)
+    usable, dimensions = usable_rows(embeddings, vec_id)
     usable = usable.where("array_min(embedding) < 0 OR array_max(embedding) > 0")
     drawn = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size).toArrow()
-    sample = vectors.directions(vectors.to_matrix(drawn["embedding"], dimensions))
+    sample = directions(to_matrix(drawn["embedding"], dimensions))
     hashing = LatticeHash.plan(sample, usable.count(), cosine, recall, seed)
 
     spread = usable.repartition(shuffle_partitions(usable), "vec_id")
-    index = materialize(hash_vectors(vectors.one_per_id(spread), hashing))
+    index = materialize(hash_vectors(one_per_id(spread), hashing))
     packs = Packs(index, dimensions, cosine)
     findings = packs.findings(_meeting_packs(index, packs.members, cosine))
     release(index)
@@ -94,15 +101,14 @@ def _meeting_packs(index: DataFrame, members: DataFrame, cosine: float) -> DataF
     pairs = met.where("pack != other").selectExpr(*ends).distinct()
     for end in ("pack", "other"):
         pairs = lookup(pairs, singles.select("vec_id", "sketch").toDF(end, f"{end}_sketch"), end)
-    are_strangers = sketches.are_strangers("pack_sketch", "other_sketch", cosine)
-    return pairs.where(~are_strangers).select("pack", "other")
+    return pairs.where(~are_strangers("pack_sketch", "other_sketch", cosine))["pack", "other"]
 
 
 def _hash_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashing = LatticeHash(*shared.value)
     for batch in filter(len, batches):
-        units = vectors.directions(vectors.to_matrix(batch["embedding"], len(hashing.projections)))
+        units = directions(to_matrix(batch["embedding"], len(hashing.projections)))
         cells = hashing.cells(units)
-        for name, keys in zip(_HASHES, (cells[:, :, :1], cells[:, :, 1:], sketches.sketch(units))):
-            batch = batch.append_column(name, vectors.to_lists(keys.reshape(len(units), -1)))
+        for name, keys in zip(_HASHES, (cells[:, :, :1], cells[:, :, 1:], sketch(units))):
+            batch = batch.append_column(name, to_lists(keys.reshape(len(units), -1)))
         yield batch

@@ -1,7 +1,11 @@
 """Lattice hashing and its links against the cosine of every pair."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from estatebook.llm import jobs
 from estatebook.llm.embeddings import lattice, near_copies, packs, sketches
@@ -150,3 +154,9 @@ def test_no_rows_give_no_rows(spark):
 def test_the_job_keeps_all_of_the_sample_table(spark):
     result = jobs.near_copy_vectors(spark, sample_corpus("sf0.01"))
     assert sorted(rows_of(result)) == [(row, 0, row, True) for row in range(500)]
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    task_code = cloudpickle.dumps([near_copies._hash_batches, packs._compare_tiles])
+    load = "import pickle, sys; sys.modules['estatebook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task_code, check=True)
