@@ -1,42 +1,43 @@
 """Streams over the call log: redaction, error rates and the outcomes of operations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.api.operations import POLL_FOLD, poll_summaries
 from estatebook.api.redaction import redacted
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.streaming.running import FILES_PER_BATCH, accumulate, maintain
+from estatebook.streaming.running import FILES_PER_BATCH, accumulate, accumulate_once, append
 
 THROTTLED_STATUS = 429
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
+_HOUR = ["dataset", "hour_start"]
+_RATES_FOLD = {
+    "calls": "sum(calls)",
+    "failed_calls": "sum(failed_calls)",
+    "throttled_calls": "sum(throttled_calls)",
+    "late_calls": "sum(late_calls)",
+    "failure_rate": "sum(failed_calls) / sum(calls)",
+}
 
-def hourly_error_rates(responses: DataFrame) -> DataFrame:
-    """Distinct calls per dataset and hour, and how many failed, were throttled or came late.
 
-    A stream remembers the key of every call, so a row counts once however late it comes.
-    """
-    calls = responses.select(
-        "request_id",
-        "call_no",
+def call_summaries(responses: DataFrame) -> DataFrame:
+    """Each ``call`` with the figures that its dataset and hour would have if it were alone."""
+
+    def tally(condition: Column) -> Column:
+        return condition.eqNullSafe(True).cast("long")
+
+    failed = tally(~F.col("ok"))
+    return responses.select(
+        F.struct("request_id", "call_no").alias("call"),
         "dataset",
         F.window("requested_at", "1 hour")["start"].alias("hour_start"),
-        (~F.col("ok")).alias("failed"),
-        (F.col("status_code") == THROTTLED_STATUS).alias("throttled"),
-        F.expr(f"landed_at - requested_at > {LATE_AFTER}").alias("late"),
-    )
-    return (
-        calls.dropDuplicates(["request_id", "call_no"])
-        .groupBy("dataset", "hour_start")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if("failed").alias("failed_calls"),
-            F.count_if("throttled").alias("throttled_calls"),
-            F.count_if("late").alias("late_calls"),
-        )
-        .withColumn("failure_rate", F.col("failed_calls") / F.col("calls"))
+        tally(F.lit(True)).alias("calls"),
+        failed.alias("failed_calls"),
+        tally(F.col("status_code") == THROTTLED_STATUS).alias("throttled_calls"),
+        tally(F.expr(f"landed_at - requested_at > {LATE_AFTER}")).alias("late_calls"),
+        failed.cast("double").alias("failure_rate"),
     )
 
 
@@ -55,7 +56,7 @@ def stream_request_redaction(
     headers = responses.select(
         "request_id", "call_no", F.posexplode(redacted("headers")).alias("header_no", "header")
     ).select("request_id", "call_no", "header_no", "header.*")
-    return maintain(Output(spark, output), "request_headers", headers, interval)
+    return append(Output(spark, output), "request_headers", headers, interval)
 
 
 def stream_api_error_rates(
@@ -68,10 +69,11 @@ def stream_api_error_rates(
     """Monitor failed, throttled and late API calls per endpoint and hour.
 
     Upserts into ``api_error_rates``. A late call still counts in the hour in which it was made.
+    One that is delivered again is found in ``api_error_rates_counted``, under that same hour.
     """
     responses = Estate(spark, source).stream("api_responses", files_per_batch)
-    rates, out = hourly_error_rates(responses), Output(spark, output)
-    return maintain(out, "api_error_rates", rates, interval, key=["dataset", "hour_start"])
+    calls, out, identity = call_summaries(responses), Output(spark, output), ["hour_start", "call"]
+    return accumulate_once(out, "api_error_rates", calls, interval, _HOUR, _RATES_FOLD, identity)
 
 
 def stream_operation_outcomes(

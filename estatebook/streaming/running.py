@@ -6,55 +6,33 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from estatebook.operators.ranking import folded
+from estatebook.operators.ranking import first_per_key, folded
 from estatebook.sources.output import Output
+from estatebook.sources.scratch import temporarily_stored
 from estatebook.sources.tables import BatchTable
 
 FILES_PER_BATCH = 1000
 
-# Nothing may be dropped for being late, so what state a stream has must live off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def run(writer: DataStreamWriter, out: Output, name: str, interval: str | None) -> None:
     """Work off the files that have arrived, or keep looking at an interval like "1 minute".
 
-    Progress and state are kept in the output folder, so a run with the same output resumes where
-    the last one stopped.
+    Progress is kept in the output folder, so a run with the same output resumes where the last one
+    stopped.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = writer.trigger(**trigger).option(
-        "checkpointLocation", f"{out.location}/{name}.progress"
-    )
-    conf = out.spark.conf
-    unset = [setting for setting in _STATE_SETTINGS if conf.get(setting, None) is None]
-    try:
-        # A stream copies the session's settings as it starts.
-        for setting in unset:
-            conf.set(setting, _STATE_SETTINGS[setting])
-        query = writer.start()
-    finally:
-        for setting in unset:
-            conf.unset(setting)
+    progress = f"{out.location}/{name}.progress"
+    query = writer.trigger(**trigger).option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def maintain(
-    out: Output, name: str, stream: DataFrame, interval: str | None, key: Sequence[str] = ()
-) -> DataFrame:
-    """`run` the stream into one table, upserting by ``key`` or else appending, and return it."""
-    table = BatchTable(out, name, stream.schema, key)
-    writer = stream.writeStream.outputMode("update" if key else "append").foreachBatch(table.add)
-    run(writer, out, name, interval)
+def append(out: Output, name: str, stream: DataFrame, interval: str | None) -> DataFrame:
+    """`run` the stream into a table that keeps every row, and return it."""
+    table = BatchTable(out, name, stream.schema)
+    run(stream.writeStream.foreachBatch(table.add), out, name, interval)
     return table.read()
 
 
@@ -81,6 +59,36 @@ def accumulate(
     return table.read()
 
 
+def accumulate_once(
+    out: Output,
+    name: str,
+    summaries: DataFrame,
+    interval: str | None,
+    key: Sequence[str],
+    fold: Mapping[str, str],
+    identity: Sequence[str],
+) -> DataFrame:
+    """Like `accumulate`, but of rows with the same ``identity`` only the first to arrive counts.
+
+    What was counted is remembered in the table ``<name>_counted``, not in the stream's state. The
+    first column of the ``identity`` should be a period of time, and none may be null. A batch then
+    reads only the periods that it has rows of, so a copy is recognised however late it comes.
+    """
+    table = BatchTable(out, name, summaries.select(*key, *fold).schema, key, fold=fold)
+    counted = BatchTable(out, f"{name}_counted", summaries.select(*identity).schema, identity)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporarily_stored(first_per_key(batch, identity, batch.columns)) as arrived:
+            known = counted.read(matching=arrived.select(*identity))
+            with cached(arrived.join(known, list(identity), "left_anti")) as fresh:
+                # In the other order, a batch stopped in between would take its own rows for copies.
+                table.add(folded(fresh, key, fold), batch_id)
+                counted.add(fresh, batch_id)
+
+    run(summaries.writeStream.foreachBatch(store_batch), out, name, interval)
+    return table.read()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand while they go to several tables; lost blocks are recomputed."""

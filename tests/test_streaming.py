@@ -117,6 +117,53 @@ def test_a_call_counts_once_however_late_it_comes(spark, landing, output):
     assert set(rows_of(rates, "hour_start", "calls")) == {(at(0), 2), (at(600_000), 1)}
 
 
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_stop_between_counting_and_remembering_calls_changes_no_figure(
+    writes, spark, landing, output, monkeypatch
+):
+    def deliver(*numbers):
+        landing.add("api_responses", [call("any", "r", number, "") for number in numbers])
+        return streaming.stream_api_error_rates(spark, landing.root, output)
+
+    add, written = BatchTable.add, []
+
+    def add_and_stop(self, batch, batch_id):
+        written.append(add(self, batch, batch_id))
+        if len(written) == writes:
+            raise RuntimeError("stopped after a write")
+
+    deliver(0, 1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after a write"):
+        patch.setattr(BatchTable, "add", add_and_stop)
+        deliver(1, 2, 2, 3)
+    assert rows_of(deliver(0, 3, 4), "calls") == [(5,)]
+
+
+def test_a_batch_reads_only_the_counted_calls_of_its_own_hours(spark, landing, output, configure):
+    def deliver(calls):
+        landing.add("api_responses", calls)
+        return streaming.stream_api_error_rates(spark, landing.root, output)
+
+    def bytes_read():
+        filesystems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in filesystems)
+
+    def cost_of(late):
+        before = bytes_read()
+        deliver([late])
+        return bytes_read() - before
+
+    dice = random.Random(0)
+    history = [call("any", dice.randbytes(64).hex(), 0, "") for _ in range(20_000)]
+    deliver(history)
+    # Hadoop does not count the bytes of vectored reads.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+    assert cost_of(call("any", "new", 0, "", 120)) < cost_of(history[0]) / 10
+    stored = batch_table(spark, output, "api_error_rates")
+    assert set(rows_of(stored, "hour_start", "calls")) == {(at(0), 20_000), (at(120), 1)}
+    assert not Path(output, "api_error_rates.progress", "state").exists()
+
+
 def test_late_polls_count_although_the_stream_keeps_no_state(spark, landing, output, monkeypatch):
     def poll(request_id, number, status):
         return call("operations", request_id, number, {"status": status}, minute=-number * 9999)
