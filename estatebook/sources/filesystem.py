@@ -1,10 +1,14 @@
 """The few questions about folders that the DataFrame API cannot ask, put to Hadoop."""
 
+import io
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 1 << 20
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -39,11 +43,18 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Set the content of a small file."""
+@contextmanager
+def created(spark: SparkSession, location: str) -> Iterator[io.RawIOBase]:
+    """A binary file to write to, of any size."""
     filesystem, path = _resolve(spark, location)
     with closing(filesystem.create(path)) as stream:
-        stream.write(text.encode())
+        yield _Sink(stream)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Set the content of a small file."""
+    with created(spark, location) as file:
+        file.write(text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -74,6 +85,20 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
     filesystem.deleteOnExit(path)
 
 
+class _Sink(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data) -> int:
+        view = memoryview(data)
+        for start in range(0, len(view), _BYTES_PER_CALL):
+            self._stream.write(bytes(view[start : start + _BYTES_PER_CALL]))
+        return view.nbytes
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

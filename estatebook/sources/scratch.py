@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     pushdown and the table's true size for choosing a join strategy.
     """
     spark = rows.sparkSession
-    folder = filesystem.OwnFolder(spark, _scratch_folder(spark))
+    folder = filesystem.OwnFolder(spark, scratch_folder(spark))
     rows.write.parquet(folder.location)
     stored = spark.read.schema(rows.schema).parquet(folder.location)
     _tables[stored] = folder
@@ -73,7 +73,8 @@ def any_row(stored: DataFrame, condition: str) -> bool:
     return not stored.where(condition).isEmpty()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
+    """The application's own folder within the shared one, which is removed when it ends."""
     shared = shared_folder(spark)
     if shared not in _scratch_folders:
         folder = f"{shared}/estatebook-scratch-{uuid.uuid4().hex}"
