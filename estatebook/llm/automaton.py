@@ -9,18 +9,19 @@ No state looks back further than one window. A text can therefore be cut into ma
 a short run-up, which all take their steps together as array operations.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from estatebook.llm.mapped import ABSENT, find, hash_slots
 from estatebook.llm.words import ALPHANUMERICS, Words, mix, offsets, pieces, places
 
 _ROOT = 0
 # Stands between texts, and for every word that no passage has.
-_NO_WORD = -1
+_NO_WORD = ABSENT
 _LANE_WORDS = 48
 
 
@@ -28,9 +29,11 @@ class Automaton(NamedTuple):
     """A state is ``start * (window + 1) + depth``. Words are known by 64-bit hashes."""
 
     window: int
-    vocabulary: pd.Index
+    vocabulary: np.ndarray
+    vocabulary_slots: np.ndarray
     words: np.ndarray
-    forks: pd.Index
+    forks: np.ndarray
+    fork_slots: np.ndarray
     fork_targets: np.ndarray
     # By state: that of its longest proper suffix, and whether a window ends in it or a suffix.
     fallbacks: np.ndarray
@@ -62,9 +65,11 @@ class Automaton(NamedTuple):
         order, states = end_states.argsort(), len(words) * (window + 1)
         automaton = cls(
             window,
-            pd.Index(vocabulary),
+            vocabulary,
+            hash_slots(vocabulary),
             words,
-            pd.Index(edges),
+            edges,
+            hash_slots(edges),
             np.append(targets, _ROOT).astype(np.int32),
             np.zeros(states, np.int32),
             np.zeros(states, bool),
@@ -79,9 +84,20 @@ class Automaton(NamedTuple):
             automaton.reports[level.states] |= automaton.reports[suffixes]
         return automaton
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """All fields as arrays of numbers. Flags are bytes, since Arrow would pack them as bits."""
+        flat = self._replace(window=np.array([self.window]), reports=self.reports.view(np.uint8))
+        return flat._asdict()
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, pa.Array]) -> "Automaton":
+        """The automaton that gave `to_arrays`, on the very memory of these."""
+        flat = cls(*(arrays[name].to_numpy() for name in cls._fields))
+        return flat._replace(window=flat.window.item(), reports=flat.reports.view(bool))
+
     def scan(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of a window: its last word's place among all words, and its state."""
-        numbers = self.vocabulary.get_indexer(texts.hashes).astype(np.int32)
+        numbers = find(texts.hashes, self.vocabulary, self.vocabulary_slots)
         stream, run_up = _separated(numbers, texts.counts), self.window - 1
         lanes = -(-len(stream) // _LANE_WORDS)
         padded = np.pad(stream, (run_up, _LANE_WORDS), constant_values=_NO_WORD)
@@ -118,7 +134,7 @@ class Automaton(NamedTuple):
         while len(lanes):
             start, depth = np.divmod(states, self.window + 1)
             reads_on = (self.words[start + depth] == words) & (depth < self.window)
-            forked = self.fork_targets[self.forks.get_indexer(_edge(states, words))]
+            forked = self.fork_targets[find(_edge(states, words), self.forks, self.fork_slots)]
             following[lanes] = targets = np.where(reads_on, states + 1, forked)
             stuck = np.flatnonzero((targets == _ROOT) & (states != _ROOT))
             lanes, states, words = lanes[stuck], self.fallbacks[states[stuck]], words[stuck]

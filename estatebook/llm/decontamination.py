@@ -5,7 +5,7 @@ every question and answer is a pattern of one `automaton`, so a document is scan
 the number of items. Matches are mapped back to offsets in the original text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from estatebook.llm.automaton import Automaton
 from estatebook.llm.columns import with_fields
+from estatebook.llm.mapped import open_shared, share
 from estatebook.llm.words import ALPHANUMERICS, SPACE, Words, offsets, pieces, utf8
-from estatebook.sources.scratch import materialize
+from estatebook.sources.scratch import temporarily_stored
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SCANNED_BYTES = 2 << 20
@@ -45,8 +46,8 @@ def find_benchmark_passages(
                             ``end`` as code points of the original text, from 0
     ``contaminated``        whether any word is hit, and at least ``min_percent`` of them
 
-    Every Python worker holds the automaton, at up to 170 bytes per word of the benchmark. That is
-    measured first, and more than ``max_automaton_bytes`` is an error.
+    A machine's Python workers share the automaton, of up to 170 bytes per word of the benchmark.
+    That is measured first, and more than ``max_automaton_bytes`` is an error.
 
     Texts that are null or without words hold nothing, and as items match nothing. Long ones are
     read in full. An item without an id hits words but is not listed. Repeated items count once, and
@@ -54,18 +55,16 @@ def find_benchmark_passages(
     """
     texts = F.explode(F.array(*fields)).alias("text")
     passages = items.select(F.col("item_id").cast("string"), texts).dropna(subset="text")
-    passages = materialize(passages.distinct())
-    words = passages.select(F.sum(F.regexp_count("text", F.lit(_WORD)) + 1)).first()[0] or 0
-    if (needed := words * Automaton.bytes_per_word(window)) > max_automaton_bytes:
-        raise ValueError(f"The benchmark needs max_automaton_bytes of {needed}, in every worker.")
-    item_ids, texts = (column.combine_chunks() for column in passages.toArrow().columns)
-    shared = docs.sparkSession.sparkContext.broadcast((item_ids, *Automaton.of(texts, window)))
+    with temporarily_stored(passages.distinct()) as distinct:
+        address = _shared_automaton(distinct, window, max_automaton_bytes)
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan(batch: pa.Array) -> pa.Array:
-        owners, *arrays = shared.value
-        parts = (batch[piece] for piece in pieces(batch, _SCANNED_BYTES))
-        return pa.concat_arrays([_scan(Automaton(*arrays), owners, part) for part in parts])
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        arrays = open_shared(address)
+        automaton, owners = Automaton.from_arrays(arrays), arrays["item_ids"]
+        for batch in batches:
+            parts = (batch[piece] for piece in pieces(batch, _SCANNED_BYTES))
+            yield pa.concat_arrays([_scan(automaton, owners, part) for part in parts])
 
     docs = with_fields(docs, scan("text"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
@@ -73,6 +72,16 @@ def find_benchmark_passages(
     return docs.withColumn("n_hit", hit).withColumn("contaminated", contaminated)
 
 
+def _shared_automaton(passages: DataFrame, window: int, max_bytes: int) -> str:
+    """Build the automaton of stored ``(item_id, text)``, and `share` it along with those ids."""
+    words = passages.select(F.sum(F.regexp_count("text", F.lit(_WORD)) + 1)).first()[0] or 0
+    if (needed := words * Automaton.bytes_per_word(window)) > max_bytes:
+        raise ValueError(f"The benchmark needs max_automaton_bytes of {needed}, on every machine.")
+    item_ids, texts = (column.combine_chunks() for column in passages.toArrow().columns)
+    arrays = Automaton.of(texts, window).to_arrays() | {"item_ids": item_ids}
+    return share(passages.sparkSession, arrays)
+
+
 def _scan(automaton: Automaton, item_ids: pa.Array, texts: pa.Array) -> pa.Array:
     """The findings of each text, given the id of the item that each passage is from."""
     words = Words(texts, ALPHANUMERICS)
