@@ -22,6 +22,9 @@ PROBES = 4
 _STRANGERS_PER_CELL = 0.05
 # The variance, along any axis, of a point that lies anywhere in a cell.
 _CELL_VARIANCE = 929 / 12960
+# Keys have this many bits beyond what numbering all homes takes. Equal ones only add a candidate.
+_SPARE_KEY_BITS = 11
+_MAX_KEY_BITS = 62
 _MAX_BLOCKS = 6
 _MAX_TABLES = 128
 _TRIALS = 8192
@@ -40,10 +43,11 @@ NEIGHBOURS = _shortest_vectors()
 
 
 class LatticeHash(NamedTuple):
-    """Random projections, and the offsets of the lattice by table, block and axis."""
+    """Random projections, the lattice's offsets by table, block and axis, and a key's bits."""
 
     projections: np.ndarray
     offsets: np.ndarray
+    key_mask: int
 
     @classmethod
     def plan(
@@ -70,7 +74,8 @@ class LatticeHash(NamedTuple):
 
         _, tables, blocks, scale = min(map(layout, range(1, _MAX_BLOCKS + 1)))
         projections = scale * dice.standard_normal((sample.shape[1], tables * blocks * 8))
-        return cls(projections, dice.uniform(0, 2, (tables, blocks, 8)))
+        key_bits = min((count * tables).bit_length() + _SPARE_KEY_BITS, _MAX_KEY_BITS)
+        return cls(projections, dice.uniform(0, 2, (tables, blocks, 8)), (1 << key_bits) - 1)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Keys by vector and table: first of the home, then of the `PROBES` nearest cells."""
@@ -81,7 +86,7 @@ class LatticeHash(NamedTuple):
             points = units[start : start + step] @ self.projections + self.offsets.ravel()
             found = nearest_cells(points.reshape(-1, blocks, 8), PROBES)
             keys[start : start + step] = found.reshape(-1, tables, 1 + PROBES)
-        return keys + np.arange(tables)[:, None]
+        return (keys + np.arange(tables)[:, None]) & self.key_mask
 
 
 def decode(points: np.ndarray) -> np.ndarray:

@@ -8,8 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.llm.columns import shuffle_partitions
-from estatebook.llm.embeddings.lattice import LatticeHash
+from estatebook.llm.embeddings.lattice import PROBES, LatticeHash
 from estatebook.llm.embeddings.packs import Packs
 from estatebook.llm.embeddings.sketches import are_strangers, sketch
 from estatebook.llm.embeddings.vectors import (
@@ -23,7 +22,7 @@ from estatebook.operators.graph import components
 from estatebook.operators.joins import lookup
 from estatebook.sources.scratch import materialize, release
 
-_HASHES = ("homes", "probes", "sketch")
+_HASHES = ("homes", "steps", "sketch")
 _RESULTS = ("n_links", "component_id", "kept")
 
 
@@ -57,11 +56,10 @@ def group_near_copies(
     sample = directions(to_matrix(drawn["embedding"], dimensions))
     hashing = LatticeHash.plan(sample, usable.count(), cosine, recall, seed)
 
-    spread = usable.repartition(shuffle_partitions(usable), "vec_id")
-    index = materialize(hash_vectors(one_per_id(spread), hashing))
+    index = materialize(hash_vectors(one_per_id(usable), hashing))
     packs = Packs(index, dimensions, cosine)
-    findings = packs.findings(_meeting_packs(index, packs.members, cosine))
-    release(index)
+    findings = packs.findings(_meeting_packs(index, packs.members, hashing.key_mask, cosine))
+    release(index, *packs.tables)
 
     counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(findings.selectExpr("vec_id AS source", "reaches AS target"))
@@ -76,14 +74,18 @@ def group_near_copies(
 
 
 def hash_vectors(usable: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """Add to ``(vec_id, embedding)`` its ``homes``, the cells it ``probes`` and its ``sketch``."""
+    """Add to ``(vec_id, embedding)`` its ``homes``, its ``sketch``, and the ``steps`` to its cells.
+
+    A step is what a home's key lacks to that of a cell that the vector looks into. There are only
+    as many different ones as a cell has walls, so they are stored in a fraction of a key's space.
+    """
     keys = F.lit(None).cast("array<long>")
     schema = usable.withColumns(dict.fromkeys(_HASHES, keys)).schema
     shared = usable.sparkSession.sparkContext.broadcast(tuple(hashing))
     return usable.mapInArrow(partial(_hash_batches, shared), schema)
 
 
-def _meeting_packs(index: DataFrame, members: DataFrame, cosine: float) -> DataFrame:
+def _meeting_packs(index: DataFrame, members: DataFrame, key_mask: int, cosine: float) -> DataFrame:
     """Each pair of packs, once, of which one is at home in a cell that the other looks into.
 
     Two single vectors whose sketches rule out the ``cosine`` are left out.
@@ -91,12 +93,13 @@ def _meeting_packs(index: DataFrame, members: DataFrame, cosine: float) -> DataF
     located = index.join(members, "vec_id", "left")
     singles = located.where("pack IS NULL")
 
-    def postings(cells: str, name: str) -> DataFrame:
-        alone = singles.selectExpr(f"explode({cells})", "vec_id")
-        crowded = located.where("pack IS NOT NULL").selectExpr(f"explode({cells})", "pack")
-        return alone.union(crowded.distinct()).toDF("cell", name)
+    def postings(listed: str, cell: str, name: str) -> DataFrame:
+        rows = located.select("*", F.posexplode(listed)).withColumn("cell", F.expr(cell))
+        crowded = rows.where("pack IS NOT NULL").select("cell", "pack").distinct()
+        return rows.where("pack IS NULL").select("cell", "vec_id").union(crowded).toDF("cell", name)
 
-    met = lookup(postings("homes || probes", "pack"), postings("homes", "other"), "cell", "inner")
+    looking = postings("steps", f"(homes[int(pos DIV {1 + PROBES})] + col) & {key_mask}", "pack")
+    met = lookup(looking, postings("homes", "col", "other"), "cell", "inner")
     ends = "least(pack, other) AS pack", "greatest(pack, other) AS other"
     pairs = met.where("pack != other").selectExpr(*ends).distinct()
     for end in ("pack", "other"):
@@ -109,6 +112,7 @@ def _hash_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in filter(len, batches):
         units = directions(to_matrix(batch["embedding"], len(hashing.projections)))
         cells = hashing.cells(units)
-        for name, keys in zip(_HASHES, (cells[:, :, :1], cells[:, :, 1:], sketch(units))):
+        homes = cells[:, :, :1]
+        for name, keys in zip(_HASHES, (homes, (cells - homes) & hashing.key_mask, sketch(units))):
             batch = batch.append_column(name, to_lists(keys.reshape(len(units), -1)))
         yield batch

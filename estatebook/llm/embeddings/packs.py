@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from estatebook.llm.embeddings.vectors import directions, rescaled, to_lists, to_matrix
 from estatebook.operators.joins import lookup
-from estatebook.sources.scratch import any_row, materialize
+from estatebook.sources.scratch import any_row, materialize, release, supersede
 
 # A home cell with more vectors than this is a crowd.
 CROWD = 8
@@ -28,6 +28,7 @@ _RINGS_PER_THRESHOLD = 8
 _TILE_VECTORS = 512
 # Angles this close to the threshold could be on either side of it after rounding.
 _DOUBT = 1e-6
+_ALONE = "vec_id AS pack", "1L AS size", "0D AS radius"
 _FINDINGS = "vec_id long, n_links long, reaches long"
 
 
@@ -36,34 +37,20 @@ class Packs:
 
     Attributes:
         members: ``(vec_id, pack)`` of the vectors in crowds; a pack is named by its smallest id.
+        tables: What was stored on the way, to be released once the `findings` are there.
     """
 
     def __init__(self, index: DataFrame, dimensions: int, cosine: float):
         self._dimensions, self._cosine, self._limit = dimensions, cosine, math.acos(cosine)
-        vectors = index.select("vec_id", "embedding")
-        alone = "vec_id AS pack", "1L AS size", "0D AS radius"
+        self._vectors = vectors = index.select("vec_id", "embedding")
         crowds = _crowds(index)
+        self.tables = [crowds]
         if crowds.isEmpty():
-            self.members = crowds.toDF("vec_id", "pack").limit(0)
-            self._vectors = vectors.selectExpr("*", *alone)
-            self._packs = vectors.selectExpr(*alone, "embedding AS centre")
-            return
-
-        crowded = vectors.join(crowds, "vec_id")
-        centres = materialize(self._centres(crowded))
-        angle = self._angle("embedding", "centre").alias("angle")
-        ring = F.floor(F.col("angle") * _RINGS_PER_THRESHOLD / max(self._limit, _DOUBT))
-        placed = lookup(crowded, centres, "crowd").select(*crowded.columns, angle)
-        placed = materialize(placed.withColumn("ring", ring))
-        measures = "min(vec_id) AS pack", "count(*) AS size", "max(angle) AS radius"
-        rings = materialize(placed.groupBy("crowd", "ring").agg(*map(F.expr, measures)))
-        packed = lookup(placed, rings, ["crowd", "ring"])
-        others = vectors.join(crowds, "vec_id", "left_anti")
-        self.members = packed.select("vec_id", "pack")
-        self._vectors = others.selectExpr("*", *alone).union(packed.drop("crowd", "ring", "angle"))
-        self._packs = others.selectExpr(*alone, "embedding AS centre").union(
-            lookup(rings, centres, "crowd").drop("crowd", "ring")
-        )
+            self._packed = vectors.selectExpr("*", *_ALONE).limit(0)
+            self._rings = vectors.selectExpr(*_ALONE, "embedding AS centre").limit(0)
+        else:
+            self._packed, self._rings = self._in_rings(materialize(vectors.join(crowds, "vec_id")))
+        self.members = self._packed.select("vec_id", "pack")
 
     def findings(self, pairs: DataFrame) -> DataFrame:
         """The links within every pack and between the distinct ``(pack, other)``, summed up.
@@ -71,13 +58,36 @@ class Packs:
         The ``n_links`` of a ``vec_id`` add up to all that it has. Edges to what each ``reaches``
         connect the same vectors as the links do, but there is only one per vector and tile.
         """
-        own = self._packs.where("size > 1").select("pack", "pack")
-        judged = self._judged(materialize(pairs.union(own)))
-        findings = self._wholly_linked(judged.where("is_certain"))
+        pairs = self._store(pairs.union(self._rings.where("size > 1").select("pack", "pack")))
+        # Which single vectors have a partner is settled on ids, so that only those are fetched.
+        wanted = self._store(_ends(pairs).join(self._rings, "pack", "left_anti").toDF("vec_id"))
+        singles = self._store(self._vectors.join(wanted, "vec_id", "left_semi"))
+        vectors = singles.selectExpr("*", *_ALONE).union(self._packed)
+        packs = singles.selectExpr(*_ALONE, "embedding AS centre").union(self._rings)
+
+        judged = self._judged(pairs, packs)
+        findings = _wholly_linked(judged.where("is_certain"), vectors)
         if any_row(judged, "NOT is_certain"):
-            findings = findings.union(self._compared(judged.where("NOT is_certain")))
+            findings = findings.union(self._compared(judged.where("NOT is_certain"), vectors))
         return materialize(findings)
 
+    def _in_rings(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored vectors of crowds with the measures of their packs, and those packs."""
+        centres = self._store(self._centres(crowded))
+        angle = self._angle("embedding", "centre").alias("angle")
+        ring = F.floor(F.col("angle") * _RINGS_PER_THRESHOLD / max(self._limit, _DOUBT))
+        placed = lookup(crowded, centres, "crowd").select(*crowded.columns, angle)
+        placed = self._store(placed.withColumn("ring", ring))
+        release(crowded)
+        measures = "min(vec_id) AS pack", "count(*) AS size", "max(angle) AS radius"
+        rings = self._store(placed.groupBy("crowd", "ring").agg(*map(F.expr, measures)))
+        packed = lookup(placed, rings, ["crowd", "ring"]).drop("crowd", "ring", "angle")
+        return packed, lookup(rings, centres, "crowd").drop("crowd", "ring")
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        self.tables.append(materialize(rows))
+        return self.tables[-1]
+
     def _centres(self, crowded: DataFrame) -> DataFrame:
         width = self._dimensions
 
@@ -101,34 +111,23 @@ class Packs:
         # The mark keeps the optimizer from copying the call into the filters on its result.
         return angle.asNondeterministic()(one, other)
 
-    def _judged(self, pairs: DataFrame) -> DataFrame:
+    def _judged(self, pairs: DataFrame, packs: DataFrame) -> DataFrame:
         """The stored pairs that may have links, and whether all their members surely are linked."""
-        packs = materialize(lookup(self._packs, _ends(pairs), "pack", "left_semi"))
         others = packs.toDF("other", "other_size", "other_radius", "other_centre")
         both = lookup(lookup(pairs, packs, "pack", "inner"), others, "other", "inner")
         beyond = self._angle("centre", "other_centre") - self._limit
-        return materialize(
+        return self._store(
             both.withColumns({"beyond": beyond, "play": F.expr("radius + other_radius") + _DOUBT})
             .where("beyond <= play")
             .selectExpr("pack", "size", "other", "other_size", "beyond <= -play AS is_certain")
         )
 
-    def _wholly_linked(self, pairs: DataFrame) -> DataFrame:
-        """Every member gains the whole of the other pack, or all others of its own."""
-        gains = pairs.selectExpr("pack", "other", "other_size - int(pack = other) AS gain").union(
-            pairs.where("pack != other").select("other", "pack", "size")
-        )
-        totals = gains.groupBy("pack").agg(F.sum("gain").alias("n_links"))
-        members = lookup(self._vectors, totals, "pack", "inner")
-        bridges = pairs.selectExpr("other", "0L", "pack")
-        return members.selectExpr("vec_id", "n_links", "pack AS reaches").union(bridges)
-
-    def _compared(self, pairs: DataFrame) -> DataFrame:
+    def _compared(self, pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         def last_tile(size: str) -> str:
             return f"({size} - 1) DIV {_TILE_VECTORS}"
 
-        tiles = materialize(
-            lookup(self._vectors, _ends(pairs), "pack", "left_semi")
+        tiles = self._store(
+            lookup(vectors, _ends(pairs), "pack", "left_semi")
             .groupBy("pack", F.expr(f"pmod(xxhash64(vec_id), {last_tile('size')} + 1) AS tile"))
             .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows"))
         )
@@ -144,6 +143,17 @@ class Packs:
         return both.select("rows", "other_rows").mapInArrow(compare, _FINDINGS)
 
 
+def _wholly_linked(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Every member gains the whole of the other pack, or all others of its own."""
+    gains = pairs.selectExpr("pack", "other", "other_size - int(pack = other) AS gain").union(
+        pairs.where("pack != other").select("other", "pack", "size")
+    )
+    totals = gains.groupBy("pack").agg(F.sum("gain").alias("n_links"))
+    members = lookup(vectors, totals, "pack", "inner")
+    bridges = pairs.selectExpr("other", "0L", "pack")
+    return members.selectExpr("vec_id", "n_links", "pack AS reaches").union(bridges)
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("pack", "other")).alias("pack")).distinct()
 
@@ -153,7 +163,8 @@ def _crowds(index: DataFrame) -> DataFrame:
     homes = index.select("vec_id", F.explode("homes").alias("crowd"))
     crowded = materialize(homes.groupBy("crowd").count().where(F.col("count") > CROWD))
     fullest = F.max(F.struct("count", "crowd"))["crowd"].alias("crowd")
-    return materialize(lookup(homes, crowded, "crowd", "inner").groupBy("vec_id").agg(fullest))
+    chosen = lookup(homes, crowded, "crowd", "inner").groupBy("vec_id").agg(fullest)
+    return supersede(crowded, chosen)
 
 
 def _compare_tiles(

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.functions.evaluation import once
+from estatebook.operators.joins import lookup
 from estatebook.operators.ranking import first_per_key
+from estatebook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +42,16 @@ def usable_rows(embeddings: DataFrame, *columns: Column | str) -> tuple[DataFram
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:
-    """The rows that have a ``vec_id``; of those that share one, the lowest by their columns."""
-    return first_per_key(rows.dropna(subset="vec_id"), ["vec_id"], rows.columns)
+    """The rows that have a ``vec_id``; of those that share one, the lowest by their columns.
+
+    Repeats are looked for among the ids alone, so no vector is shuffled where there are none.
+    """
+    rows = rows.dropna(subset="vec_id")
+    repeated = materialize(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    if repeated.isEmpty():
+        return rows
+    chosen = first_per_key(lookup(rows, repeated, "vec_id", "left_semi"), ["vec_id"], rows.columns)
+    return lookup(rows, repeated, "vec_id", "left_anti").union(chosen)
 
 
 def quantised(steps: int) -> Column:

@@ -10,10 +10,11 @@ from pyspark import cloudpickle
 from estatebook.llm import jobs
 from estatebook.llm.embeddings import lattice, near_copies, packs, sketches
 from estatebook.llm.embeddings.near_copies import group_near_copies
-from estatebook.llm.embeddings.vectors import directions
-from estatebook.sources.scratch import materialize
+from estatebook.llm.embeddings.vectors import directions, one_per_id
+from estatebook.sources.filesystem import child_names
+from estatebook.sources.scratch import materialize, scratch_folder
 from tests.llm.support import embeddings, odd_embeddings, sample_corpus
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 RESULT = "vec_id", "n_links", "component_id", "kept"
 
@@ -116,7 +117,22 @@ def test_copies_clouds_and_chains_equal_brute_force(spark, monkeypatch):
         chain.append(turned(dice, chain[-1], 0.97))
     clouds = [cloud(dice, 150, cosine) for cosine in (1, 0.999, 0.985, 0.975, 0.96)]
     vectors = dice.permutation(np.vstack([*chain, *clouds, random_units(dice, 200)]))
+    tables_before = len(child_names(spark, scratch_folder(spark)))
     assert grouped(spark, vectors, recall=1 - 1e-9) == brute_force(vectors)
+    assert len(child_names(spark, scratch_folder(spark))) - tables_before <= 5
+
+
+def test_cells_with_equal_keys_lose_no_link_and_add_none(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "_MAX_KEY_BITS", 9)
+    dice = np.random.default_rng(0)
+    units = random_units(dice, 150)
+    vectors = np.vstack([units, turned(dice, units[:50], 0.99), turned(dice, units[50:], 0.94)])
+    assert grouped(spark, vectors) == brute_force(vectors)
+
+
+def test_vectors_with_ids_of_their_own_are_not_shuffled_to_find_repeats(spark):
+    table = embeddings(spark, random_units(np.random.default_rng(0), 10))
+    assert "Exchange" not in executed_plan(one_per_id(materialize(table)))
 
 
 def test_a_hot_group_of_near_copies_is_counted_without_pairing_its_members(spark, monkeypatch):
