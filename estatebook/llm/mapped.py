@@ -19,6 +19,8 @@ from estatebook.sources.scratch import scratch_folder
 ABSENT = -1
 
 _MOUNTED = "file:"
+# A small table is left almost empty, so that most searches end at the first slot.
+_MIN_SLOTS = 1 << 18
 
 
 def share(spark: SparkSession, arrays: Mapping[str, np.ndarray | pa.Array]) -> str:
@@ -48,7 +50,7 @@ def open_shared(address: str) -> dict[str, pa.Array]:
 
 def hash_slots(keys: np.ndarray) -> np.ndarray:
     """An open-addressed table, less than half full, of the places of distinct 64-bit hashes."""
-    slots = np.full(1 << (2 * len(keys)).bit_length(), ABSENT, np.int32)
+    slots = np.full(max(_MIN_SLOTS, 1 << (2 * len(keys)).bit_length()), ABSENT, np.int32)
     waiting, tried = np.arange(len(keys), dtype=np.int32), keys.view(np.int64) & (len(slots) - 1)
     while len(waiting):
         is_free = slots[tried] == ABSENT

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from estatebook.llm.automaton import Automaton
 from estatebook.llm.words import mix
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 1023, 1024])
-@pytest.mark.parametrize("low_bits", [0, 0xFFFF])
+@pytest.mark.parametrize(
+    ("count", "low_bits"), [*product([0, 1, 2, 1023, 1024], [0, 0xFFFFF]), (2**18 - 1, 0)]
+)
 def test_hash_tables_equal_a_dictionary_even_if_all_keys_want_the_last_slot(count, low_bits):
     wanted = mix(np.arange(2 * count + 3)) | np.uint64(low_bits)
     keys = wanted[: 2 * count : 2].copy()
