@@ -5,13 +5,13 @@ first lets the scan of the payloads skip the folders and row groups that hold no
 keeps every other fetch from being decoded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import first_per_key, last_per_key
+from estatebook.operators.joins import lookup, sieved
+from estatebook.operators.ranking import last_per_key
 from estatebook.sources.scratch import materialize
 
 FETCH = ["item_id", "fetched_at"]
@@ -40,7 +40,8 @@ def with_keys(definitions: DataFrame, keys: DataFrame) -> DataFrame:
     Where they lie is taken from the keys themselves, not from the catalog, so an item that was
     fetched in another workspace is still found, and the number of buckets may change over time.
     """
-    return _with_stored_keys(definitions, materialize(keys))
+    keys = materialize(keys)
+    return _near_stored_keys(definitions, keys).join(keys.select(*FETCH), FETCH, "left_semi")
 
 
 def latest_of(definitions: DataFrame, items: DataFrame) -> DataFrame:
@@ -59,28 +60,36 @@ def join_payloads(rows: DataFrame, payloads: DataFrame, on: Sequence[str]) -> Da
 
 
 class CurrentPayloads:
-    """The latest fetches of the rows' ``item_id``, chosen once for several steps of a job."""
+    """The latest fetches of the rows' ``item_id``, chosen once for several steps of a job.
 
-    def __init__(self, definitions: DataFrame, items: DataFrame):
-        self._keys = materialize(latest(fetch_keys(definitions, items)))
-        self._fetches = first_per_key(_with_stored_keys(definitions, self._keys), FETCH, FETCH)
+    Without ``items``, those of all items are chosen.
+    """
+
+    def __init__(self, definitions: DataFrame, items: DataFrame | None = None):
+        self._candidates = definitions
+        if items is not None:
+            keys = materialize(latest(fetch_keys(definitions, items)))
+            dated = _near_stored_keys(definitions, keys).where("fetched_at IS NOT NULL")
+            self._candidates = sieved(dated, keys, FETCH)
 
-    def attach(self, rows: DataFrame, item_id: str) -> DataFrame:
-        """Add the ``definition_files`` of the item in the column ``item_id``; null without any.
+    def attach(
+        self, rows: DataFrame, item_id: str, digest: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add the ``definition_files`` of the chosen item in the column ``item_id``, or null.
 
-        Choosing the fetches, dropping their repeats and this join share one shuffle of payloads.
+        Choosing the fetches, dropping their repeats and this join share one shuffle. If ``digest``
+        turns the files into other columns, it does so in the scan, and only those are shuffled.
         """
-        key = [item_id, "_fetched_at"]
-        dated = lookup(rows, self._keys[FETCH].toDF(*key), item_id)
-        payloads = self._fetches.select(*FETCH, "definition_files").toDF(*key, "definition_files")
-        return join_payloads(dated, payloads, key).drop("_fetched_at")
+        fetches = self._candidates.select(*FETCH, "definition_files")
+        current = latest(digest(fetches) if digest else fetches).drop("fetched_at")
+        return join_payloads(rows, current.withColumnRenamed("item_id", item_id), [item_id])
 
 
-def _with_stored_keys(definitions: DataFrame, keys: DataFrame) -> DataFrame:
+def _near_stored_keys(definitions: DataFrame, keys: DataFrame) -> DataFrame:
     if BUCKET in keys.columns:
         buckets = keys.select(F.collect_set(BUCKET)).first()[0]
         definitions = definitions.where(F.col(BUCKET).isin(buckets))
     homes = keys.select("workspace_id").distinct().take(_LISTED_WORKSPACES + 1)
     if len(homes) <= _LISTED_WORKSPACES:
         definitions = definitions.where(F.col("workspace_id").isin([home for (home,) in homes]))
-    return definitions.join(keys.select(*FETCH), FETCH, "left_semi")
+    return definitions

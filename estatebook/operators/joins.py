@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HEAD_LENGTH = 4
+# The 64-bit words of a sieve. With five million keys, it lets about one in fifteen others through.
+_SIEVE_WORDS = 1 << 19
 
 
 def lookup(
@@ -29,6 +31,20 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """All rows whose key is among the ``wanted``, and a few others, found without shuffling them.
+
+    This goes before an exact join that would drop many rows only after moving them. The wanted
+    keys are broadcast as a Bloom filter, whose size is bounded however many they are.
+    """
+    hashed = f"xxhash64({on if isinstance(on, str) else ', '.join(on)})"
+    word = f"pmod(shiftright({hashed}, 18), {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (0, 6, 12))
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def without_words(rows: DataFrame, words: DataFrame, group: str, text: str) -> DataFrame:
     """Keep the rows whose ``text`` contains no ``word`` listed for their group.
 

@@ -1,5 +1,7 @@
 """The files of a promoted item: examined without their bytes, drafted, and at last rewritten."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from estatebook.catalog.items import workspace_names
 from estatebook.definitions import unpack
 from estatebook.definitions.checkouts import encoded_file, packed_file
 from estatebook.definitions.fetches import CurrentPayloads
-from estatebook.definitions.main_files import choose, main_file_path
+from estatebook.definitions.main_files import MAIN_FILES, choose, main_file_path
 from estatebook.exports.stores import platform_text
 from estatebook.functions import json, paths
 from estatebook.functions.encoding import to_base64, utf8_text
@@ -26,13 +28,19 @@ def examine(placed: DataFrame, payloads: CurrentPayloads, references: StageRefer
 
     That is the ``text`` of the main file and its ``values``, any ``obstacle`` to deploying the item
     anywhere, and the ``files`` that count, each with its ``file_no`` and, unless it is the main
-    one, its ``mentions``.
+    one, its ``mentions``. A report that is bound by path also gets that ``model_name``.
     """
 
+    # The scan does not know the item's type, so it keeps the text of any type's main file.
     def keep(path: Column, content: Column) -> list[Column]:
-        is_main = path.eqNullSafe(main_file_path())
-        mentions = references.mentions(F.when(~is_main, utf8_text(content)))
-        return [F.when(is_main, utf8_text(content)).alias("text"), mentions.alias("mentions")]
+        may_be_main = path.isin(*MAIN_FILES.values())
+        mentions = F.when(~may_be_main, references.mentions(utf8_text(content)))
+        return [F.when(may_be_main, utf8_text(content)).alias("text"), mentions.alias("mentions")]
+
+    def outline(file: Column) -> Column:
+        other_text = F.when(~file["file_path"].eqNullSafe(main_file_path()), file["text"])
+        mentions = F.coalesce(file["mentions"], references.mentions(other_text))
+        return F.struct(file["file_no"].alias("file_no"), mentions.alias("mentions"))
 
     item_type, files = F.col("item_type"), unpack.written("files")
     main = F.get(F.filter(files, lambda file: file["file_path"] == main_file_path()), 0)
@@ -47,12 +55,16 @@ def examine(placed: DataFrame, payloads: CurrentPayloads, references: StageRefer
         .when(lost_a_file | (F.size(files) == 0), "incomplete_definition")
         .when(has_values & F.isnull("values"), "unparsable")
     )
-    outlines = F.transform(files, lambda file: file.dropFields("file_path", "verdict", "text"))
+    model_name = let(
+        json.parse_object(F.when(item_type == reports.ITEM_TYPE, F.col("text"))),
+        lambda file: F.when(reports.model_path(file).isNotNull(), reports.bound_model_name(file)),
+    )
+    outlines = F.transform(files, outline)
     return (
-        unpack.with_judged_files(payloads.attach(placed, "item_id"), keep)
+        payloads.attach(placed, "item_id", partial(unpack.with_judged_files, keep=keep))
         .withColumn("main", main)
         .withColumns({"text": F.col("main.text"), "values": choose(item_type, values)})
-        .withColumns({"obstacle": obstacle, "files": outlines})
+        .withColumns({"obstacle": obstacle, "files": outlines, "model_name": model_name})
         .drop("main")
     )
 
@@ -68,20 +80,16 @@ def connect_reports(
     models = items.where("item_type = 'SemanticModel'").selectExpr(
         "workspace_id", "display_name AS model_name", "item_id AS model_id"
     )
-    model_name = let(
-        json.parse_object(F.when(F.col("item_type") == reports.ITEM_TYPE, F.col("text"))),
-        lambda file: F.when(reports.model_path(file).isNotNull(), reports.bound_model_name(file)),
-    )
     connection = reports.connection_to(service_root, "workspace_name", "model_name", "model_id")
     unbound = F.when(F.isnotnull("model_name") & connection.isNull(), "report_not_rebound")
     models = lookup(models, workspace_names(workspaces), "workspace_id")
-    named = examined.withColumn("model_name", model_name)
-    return lookup(named, models, ["workspace_id", "model_name"]).withColumns(
+    connected = lookup(examined, models, ["workspace_id", "model_name"]).withColumns(
         {
             "text": F.coalesce(reports.connected_binding(connection), "text"),
             "obstacle": F.coalesce("obstacle", unbound),
         }
     )
+    return connected.select(*examined.columns)
 
 
 def with_new_values(new_values: Column) -> Column:

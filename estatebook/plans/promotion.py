@@ -10,7 +10,7 @@ another stage. A new store has no address until it exists; what needs that follo
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +21,24 @@ from estatebook.catalog.items import ITEM_NAME, first_of_each_name, place_items
 from estatebook.catalog.names import release_stages
 from estatebook.definitions.fetches import CurrentPayloads
 from estatebook.functions.identifiers import derived_uuid
-from estatebook.operators.joins import lookup
+from estatebook.operators.joins import lookup, sieved
 from estatebook.operators.layering import layers
 from estatebook.plans import promoted_files
 from estatebook.plans.folders import FOLDER_PATH, plan_folders, publish_new_folders
 from estatebook.plans.references import StageReferences
 from estatebook.plans.shortcuts import promote_shortcuts
 from estatebook.plans.stage_settings import decide_values
-from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
+from estatebook.plans.stages import MOVE, TARGET, stage_pairs, standing_moves
 from estatebook.plans.store import DeployedItems, new_item_id
 from estatebook.session import side_by_side
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
-from estatebook.sources.scratch import materialize, release, supersede
+from estatebook.sources.scratch import materialize, release
 from estatebook.templates import reports
 
 _STAGE = ["chain_id", "stage_no"]
 _COUNTS = ["settings_applied", "values_kept", "links_moved"]
+_CHANGE = [*ITEM_NAME, "item_id", "description", "source_path", "target_folder"]
 
 
 def chosen_chains(objects: DataFrame, chain: str | None) -> DataFrame:
@@ -66,18 +67,19 @@ def promotion_pairs(chains: DataFrame, stage: str | None = None) -> DataFrame:
 
 
 def wanted_moves(pairs: DataFrame, examined: DataFrame, items: Sequence[str] | None) -> DataFrame:
-    """The `stage_moves` of deployable items, with a ``hold_reason`` if one plainly cannot move.
+    """The `standing_moves` of deployable items, with a ``hold_reason`` if one plainly cannot move.
 
     ``item_id`` is the id of the counterpart, or the one with which that would be created.
     """
     wanted = examined.where(F.col("item_type").isin(*item_types.DEPLOYABLE))
     if items is not None:
         wanted = wanted.where(F.concat_ws(".", "display_name", "item_type").isin(list(items)))
-    moves = stage_moves(pairs, wanted, "item_path", "directory", "description", "obstacle")
+    moves = standing_moves(pairs, wanted, "item_path", "directory", "description", "obstacle")
     return moves.withColumns(
         {
             "hold_reason": F.expr("IF(feeds_target, source.obstacle, 'target_fed_by_other_stage')"),
             "item_id": F.coalesce("target_item_id", new_item_id(TARGET)),
+            "target": F.struct("target.item_path"),
         }
     )
 
@@ -97,6 +99,7 @@ def drafts(
         )
     )
     contents = examined.selectExpr("item_id AS source_item_id", "text", "values", "files")
+    contents = sieved(contents, moving, "source_item_id")
     elsewhere = F.coalesce(F.flatten("files.mentions"), F.array())
     return (
         lookup(moving.join(changes, MOVE, "left"), contents, "source_item_id")
@@ -106,10 +109,26 @@ def drafts(
     )
 
 
-def links(found: DataFrame) -> DataFrame:
-    """Each item's references as ``links``, the longest first."""
+def with_drafts(changes: DataFrame, drafted: DataFrame, found: DataFrame) -> DataFrame:
+    """Add each move's ``text`` and ``files``, and its references as ``links``, the longest first.
+
+    They meet in a shuffle by source item, so that joining the source's payloads needs no other.
+    """
     link = F.struct(-F.length("source_text"), "form", "source_text", "target_text")
-    return found.groupBy(*MOVE).agg(F.sort_array(F.collect_list(link)).alias("links"))
+    parts = (
+        changes.select(*MOVE, F.struct(*changes.drop(*MOVE).columns).alias("change")),
+        drafted.select(*MOVE, F.struct("text", "files").alias("draft")),
+        found.select(*MOVE, link.alias("link")),
+    )
+    links = F.sort_array(F.collect_list("link")).alias("links")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .repartition("source_item_id")
+        .groupBy(*MOVE)
+        .agg(links, *(F.any_value(part, True).alias(part) for part in ("change", "draft")))
+        .where("change IS NOT NULL")
+        .select(*MOVE, "change.*", "draft.*", "links")
+    )
 
 
 def verdicts(found: DataFrame, planned: DataFrame) -> DataFrame:
@@ -176,7 +195,9 @@ def _with_folders(out: Output, applied: DataFrame, tree: DataFrame) -> DataFrame
     folders = materialize(plan_folders(needed, tree).withColumn("folder_id", folder_id))
     publish_new_folders(out, folders)
     folder_ids = folders.selectExpr("workspace_id", "folder_path AS target_folder", "folder_id")
-    return lookup(applied, folder_ids, ["workspace_id", "target_folder"])
+    has_folder = F.isnotnull("target_folder")
+    housed = lookup(applied.where(has_folder), folder_ids, ["workspace_id", "target_folder"])
+    return housed.unionByName(applied.where(~has_folder), allowMissingColumns=True)
 
 
 def stage_promotion(
@@ -202,18 +223,23 @@ def stage_promotion(
         partial(folder_tree, estate.folders),
         partial(StageReferences, chains, estate.workspaces, estate.catalog_items),
     )
-    payloads = CurrentPayloads(estate.item_definitions, references.items)
-
-    standing = first_of_each_name(references.items.drop("item_properties", "shortcuts"))
-    examined = promoted_files.examine(place_items(standing, tree), payloads, references)
-    examined = promoted_files.connect_reports(examined, standing, estate.workspaces, service_root)
-    examined = materialize(examined)
+    deployable = references.items.where(F.col("item_type").isin(*item_types.DEPLOYABLE))
+    payloads = CurrentPayloads(estate.item_definitions, deployable)
+
+    placed = place_items(first_of_each_name(deployable), tree)
+    placed = placed.select(*ITEM_NAME, "item_id", "item_path", "directory", "description")
+    scanned = materialize(promoted_files.examine(placed, payloads, references))
+    by_path = scanned.where("model_name IS NOT NULL")
+    connected = promoted_files.connect_reports(by_path, scanned, estate.workspaces, service_root)
+    connected = materialize(connected)
+    examined = scanned.where("model_name IS NULL").union(connected)
     moves = materialize(wanted_moves(promotion_pairs(chains, stage), examined, items))
     moving = moves.where("hold_reason IS NULL")
 
-    values = examined.select("item_id", F.inline("values"))
+    values = examined.select("item_id", "values")
     decided = decide_values(moving, values, estate.parameter_values, references)
-    drafted = supersede(examined, drafts(moving, decided, examined, references))
+    drafted = materialize(drafts(moving, decided, examined, references))
+    release(scanned, connected)
 
     new = moving.where("target_item_id IS NULL").withColumnRenamed(TARGET, "workspace_id")
     planned = new.select(*ITEM_NAME, "item_id")
@@ -227,10 +253,14 @@ def stage_promotion(
     )
 
     def store_items() -> None:
-        contents = drafted.select(*MOVE, "text", "files").join(links(found), MOVE, "left")
-        changes = _with_folders(out, applied, tree).join(contents, MOVE)
-        attach = partial(promoted_files.with_definitions, payloads=payloads)
-        DeployedItems(estate, out).upsert(changes, attach)
+        store = DeployedItems(estate, out)
+        # A new store shuffles the payloads of all items anyway, and Spark reuses that shuffle.
+        sources = CurrentPayloads(estate.item_definitions) if store.is_new else payloads
+
+        def attach(changes: DataFrame) -> DataFrame:
+            return promoted_files.with_definitions(with_drafts(changes, drafted, found), sources)
+
+        store.upsert(_with_folders(out, applied.select(*MOVE, *_CHANGE), tree), attach)
 
     def store_shortcuts() -> None:
         created = applied.where("action = 'create'").select(*ITEM_NAME, "item_id")

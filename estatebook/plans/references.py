@@ -10,7 +10,7 @@ from estatebook.definitions.fetches import latest_of
 from estatebook.functions.encoding import utf8_text
 from estatebook.functions.evaluation import let
 from estatebook.functions.identifiers import uuids_in
-from estatebook.operators.joins import lookup
+from estatebook.operators.joins import lookup, sieved
 from estatebook.operators.ranking import first_per_key
 from estatebook.operators.search import PLACES, count_pieces, piece_finder
 from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
@@ -70,24 +70,33 @@ class StageReferences:
         )
         return let(self.scan(text), f"scan -> coalesce(concat({', '.join(by_form)}), array())")
 
+    def foreign(self, mentioned: DataFrame) -> DataFrame:
+        """Those `mentions` that belong to a workspace of their chain other than their target."""
+        return lookup(mentioned, self._owned(mentioned).select(*_MENTION), _MENTION, "left_semi")
+
     def resolve(self, mentioned: DataFrame, planned: DataFrame | None = None) -> DataFrame:
-        """Those `mentions` that belong to a workspace of their chain other than their target.
+        """The `foreign` mentions, with what they must become.
 
         They get their ``kind``, and as ``target_text`` that of the target workspace or of the
         counterpart there, which may be one of the ``planned`` items. It is null without one.
         """
-        asked = lookup(mentioned.select(*_MENTION).distinct(), self._members, "chain_id", "inner")
-        foreign = asked.where(F.col("workspace_id") != F.col(TARGET))
-        owned = lookup(_handles(self._owners), foreign, ["workspace_id", *_MENTION[2:]], "inner")
-
+        mentioned = sieved(mentioned, _handles(self._owners), "source_text")
         present = self._owners if planned is None else self._owners.unionByName(planned, True)
         standing = first_of_each_name(present).select(*ITEM_NAME, _texts())
         name = [TARGET, "item_type", "display_name"]
-        matched = lookup(owned, standing.toDF(*name, "texts"), name)
+        # Each mention is asked about once, so no name is hot and the join needs no `lookup`.
+        matched = self._owned(mentioned).join(standing.toDF(*name, "texts"), name, "left")
         offers = matched.select(*_MENTION, "kind", F.get("texts", "handle").alias("target_text"))
         preferred = [F.col("kind") != "workspace", F.asc_nulls_last("target_text")]
         return lookup(mentioned, first_per_key(offers, _MENTION, preferred), _MENTION, "inner")
 
+    def _owned(self, mentioned: DataFrame) -> DataFrame:
+        """Each distinct foreign mention with every workspace or item that it is a handle of."""
+        asked = lookup(mentioned.select(*_MENTION).distinct(), self._members, "chain_id", "inner")
+        foreign = asked.where(F.col("workspace_id") != F.col(TARGET))
+        handles = sieved(_handles(self._owners), mentioned, "source_text")
+        return lookup(handles, foreign, ["workspace_id", *_MENTION[2:]], "inner")
+
 
 def _counted_mentions(fetches: DataFrame) -> DataFrame:
     """Each ``source_text`` in an item's scanned files, with its ``form`` and ``occurrences``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estatebook.catalog.items import ITEM_NAME, first_of_each_name
 from estatebook.catalog.shortcuts import is_internal, lakehouse_shortcuts
 from estatebook.functions.identifiers import is_derived
-from estatebook.operators.joins import lookup
+from estatebook.operators.joins import lookup, sieved
 from estatebook.operators.ranking import first_per_key
 from estatebook.plans.copies import WorkingCopy
 from estatebook.plans.stages import TARGET, stage_moves, stage_pairs
@@ -42,20 +42,20 @@ def plan_shortcuts(moves: DataFrame, shortcuts: DataFrame, items: DataFrame) ->
     first_valid = F.min(F.when(valid, F.col("shortcut_no"))).over(Window.partitionBy(*_PLACE))
     flaw = F.when(~valid, "invalid").when(F.col("shortcut_no") > first_valid, "duplicate")
     offered = shortcuts.withColumn("flaw", flaw).withColumnRenamed("lakehouse_id", "source_item_id")
-    moved = _relinked(lookup(moves, offered, "source_item_id", "inner"), items)
+    linked = sieved(items, shortcuts.selectExpr("link_item_id AS item_id"), "item_id")
+    namesakes = sieved(items, linked, ITEM_NAME[1:])
+    moved = _relinked(lookup(moves, offered, "source_item_id", "inner"), linked, namesakes)
 
-    linkable = items.select("workspace_id", "item_id", F.lit(True)).distinct()
     present = first_per_key(shortcuts, _PLACE, ["shortcut_no"]).select(*_PLACE, F.struct(*_CONTENT))
     place = ["target_item_id", "shortcut_path"]
     action = (
         F.when(F.isnotnull("flaw"), F.col("flaw"))
-        .when(is_internal() & F.isnull("is_linkable"), "unresolved")
+        .when(is_internal() & ~F.col("is_linkable"), "unresolved")
         .when(F.isnull("present"), "create")
         .when(F.col("present") == F.struct(*_CONTENT), "keep")
         .otherwise("conflict")
     )
-    checked = lookup(moved, linkable.toDF(*_LINK, "is_linkable"), _LINK)
-    return lookup(checked, present.toDF(*place, "present"), place).select(
+    return lookup(moved, present.toDF(*place, "present"), place).select(
         "chain_id",
         "stage_no",
         F.col("source_item_id").alias("source_lakehouse_id"),
@@ -107,14 +107,16 @@ def _still_housed(items: DataFrame, pending: DataFrame) -> DataFrame:
     return lookup(pending, listed, "lakehouse_id").where(is_housed).drop("is_listed")
 
 
-def _relinked(shortcuts: DataFrame, items: DataFrame) -> DataFrame:
+def _relinked(shortcuts: DataFrame, linked: DataFrame, namesakes: DataFrame) -> DataFrame:
     name = [TARGET, "link_type", "link_name"]
-    names = items.select("workspace_id", "item_id", *ITEM_NAME[1:]).distinct()
-    standing = first_of_each_name(items).select(*ITEM_NAME, "item_id").toDF(*name, "counterpart_id")
-    matched = lookup(lookup(shortcuts, names.toDF(*_LINK, *name[1:]), _LINK), standing, name)
+    names = linked.select("workspace_id", "item_id", *ITEM_NAME[1:], F.lit(True)).distinct()
+    standing = first_of_each_name(namesakes).select(*ITEM_NAME, "item_id")
+    named = lookup(shortcuts, names.toDF(*_LINK, *name[1:], "is_listed"), _LINK)
+    matched = lookup(named, standing.toDF(*name, "counterpart_id"), name)
     stays_home = is_internal() & (F.col("link_workspace_id") == F.col("source_workspace_id"))
     moved = zip(_LINK, [TARGET, "counterpart_id"])
-    return matched.withColumns(
+    exists = F.when(stays_home, F.isnotnull("counterpart_id")).otherwise(F.isnotnull("is_listed"))
+    return matched.withColumn("is_linkable", exists).withColumns(
         {link: F.when(stays_home, F.col(new)).otherwise(F.col(link)) for link, new in moved}
     )
 

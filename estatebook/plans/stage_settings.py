@@ -1,6 +1,6 @@
 """Which value each parameter of a promoted item gets in the next stage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.catalog.folders import folder_tree
@@ -9,7 +9,6 @@ from estatebook.definitions.checkouts import START_PATH
 from estatebook.definitions.main_files import deployed_extracts
 from estatebook.functions import paths
 from estatebook.operators.joins import lookup
-from estatebook.operators.ranking import first_per_key
 from estatebook.plans.references import StageReferences
 from estatebook.plans.stages import MOVE, TARGET, stage_moves, stage_pairs
 from estatebook.sources.estate import Estate
@@ -29,8 +28,8 @@ def decide_values(
 ) -> DataFrame:
     """The ``target_value`` of each parameter of the moving items, and its ``origin``.
 
-    ``moves`` are `stage_moves` of placed items, and ``values`` has ``(item_id, name, value)``. The
-    first of these counts, unless it points into another stage:
+    ``moves`` are `stage_moves` of placed items, and ``values`` has one array of ``values`` for each
+    ``item_id``. The first of these counts, unless it points into another stage:
 
     ``setting``   the target workspace's hand-kept setting;
     ``deployed``  the value that the target item has now, so that production does not inherit a
@@ -44,8 +43,14 @@ def decide_values(
     offers = materialize(_offers(moves, values, parameter_values).withColumn("mentions", mentions))
     offered = offers.select(*_PARAMETER, F.explode("mentions").alias("offer", "mentions"))
     mentioned = offered.select(*_PARAMETER, "offer", F.inline("mentions"))
-    pointing = references.resolve(mentioned).groupBy(*_PARAMETER)
-    judged = offers.join(pointing.agg(F.collect_set("offer").alias("pointing")), _PARAMETER, "left")
+    pointing = references.foreign(mentioned).select(*_PARAMETER, "offer")
+    # An item's parameters are shuffled together, so that the ids which they share compress away.
+    judged = (
+        offers.unionByName(pointing, allowMissingColumns=True)
+        .repartition(*MOVE)
+        .groupBy(*_PARAMETER)
+        .agg(F.collect_set("offer").alias("pointing"), *(F.max(one).alias(one) for one in _OFFERS))
+    )
 
     def stands(offer: str) -> str:
         return f"{offer} IS NOT NULL AND array_contains(pointing, '{offer}') IS NOT TRUE"
@@ -70,23 +75,41 @@ def decide_values(
 
 
 def _offers(moves: DataFrame, values: DataFrame, parameter_values: DataFrame) -> DataFrame:
-    only = F.expr("IF(min(value) = max(value), min(value), NULL)")
-    single = values.groupBy("item_id", "name").agg(only)
-
-    key = [TARGET, "item_path", "parameter_name"]
-    settings = parameter_values.withColumnsRenamed(
-        {"workspace_id": TARGET, "parameter_value": "setting"}
-    ).where("setting IS NOT NULL")
-    last_wins = paths.extension("item_path").isin(*LAST_SETTING_WINS)
-    precedence = [F.when(last_wins, F.col("list_pos")).desc(), "list_pos"]
-    settings = first_per_key(settings, key, precedence)
+    """The three offers for each parameter. They are joined by item, and only then taken apart."""
+    held = values.where("size(values) > 0").selectExpr(
+        "item_id", "transform(values, one -> struct(one.name, one.value, 0L AS list_pos))"
+    )
+    folder = [TARGET, "item_path"]
+    entry = F.expr("struct(parameter_name AS name, parameter_value AS value, list_pos)")
+    settings = (
+        parameter_values.where("parameter_name IS NOT NULL AND parameter_value IS NOT NULL")
+        .groupBy(F.col("workspace_id").alias(TARGET), "item_path")
+        .agg(F.collect_list(entry).alias("setting"))
+    )
 
     item_path = paths.join(F.lit(START_PATH), F.coalesce("target.item_path", "source.item_path"))
     offers = moves.select(*MOVE, TARGET, "target_item_id", item_path.alias("item_path"))
-    offers = lookup(offers, single.toDF(MOVE[-1], "parameter_name", "source"), MOVE[-1], "inner")
-    deployed = ["target_item_id", "parameter_name"]
-    offers = lookup(offers, single.toDF(*deployed, "deployed"), deployed)
-    return lookup(offers, settings.select(*key, "setting"), key)
+    offers = lookup(offers, held.toDF(MOVE[-1], "source"), MOVE[-1], "inner")
+    offers = lookup(offers, held.toDF("target_item_id", "deployed"), "target_item_id")
+    by_offer = F.map_from_arrays(F.lit(_OFFERS), F.array(_OFFERS))
+
+    def only(offer: str) -> Column:
+        value = F.when(F.col("offer") == offer, F.col("value"))
+        return F.when(F.min(value) == F.max(value), F.min(value)).alias(offer)
+
+    last_wins = paths.extension("item_path").isin(*LAST_SETTING_WINS)
+    place = F.when(last_wins, F.bitwise_not("list_pos")).otherwise(F.col("list_pos"))
+    ranked = F.when(F.col("offer") == "setting", F.struct(place.isNull(), place, "value"))
+    in_source = F.bool_or(F.col("offer") == "source").alias("in_source")
+    return (
+        offers.join(settings, folder, "left")
+        .select(*MOVE, *folder, F.explode(by_offer).alias("offer", "entries"))
+        .select(*MOVE, *folder, "offer", F.inline("entries"))
+        .groupBy(*MOVE, *folder, F.col("name").alias("parameter_name"))
+        .agg(only("source"), only("deployed"), F.min(ranked)["value"].alias("setting"), in_source)
+        .where("in_source")
+        .select(*_PARAMETER, *_OFFERS)
+    )
 
 
 def promotion_settings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -101,7 +124,7 @@ def promotion_settings(spark: SparkSession, source: str, output: str | None = No
     moves = stage_moves(stage_pairs(estate.tenant_objects), placed, "item_path")
     extractors = {family.item_type: family.values for family in FAMILIES}
     found = deployed_extracts(references.items, estate.item_definitions, extractors)
-    values = found.select("item_id", F.inline("found"))
+    values = found.selectExpr("item_id", "found AS values")
     decided = decide_values(moves, values, estate.parameter_values, references)
     stored = Output(spark, output).publish("promotion_settings", decided, F.isnotnull("problem"))
     return stored.where("origin IS NOT NULL").drop("problem")

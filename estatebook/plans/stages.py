@@ -51,6 +51,11 @@ def stage_moves(pairs: DataFrame, items: DataFrame, *details: str) -> DataFrame:
     ``source`` and ``target`` hold the ``details``, which are columns of ``items``.
     """
     standing = first_of_each_name(items.where(F.col("item_type") != item_types.ENDPOINT))
+    return standing_moves(pairs, standing, *details)
+
+
+def standing_moves(pairs: DataFrame, standing: DataFrame, *details: str) -> DataFrame:
+    """`stage_moves` of items that are one per workspace, type and name already."""
     matched = counterparts(pairs, standing, F.struct("item_id", *details))
     return matched.where("source IS NOT NULL").selectExpr(
         "*", "source.item_id AS source_item_id", "target.item_id AS target_item_id"

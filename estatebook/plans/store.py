@@ -48,18 +48,19 @@ class DeployedItems:
 
     Attributes:
         items: The items in the store as of this landing, without their definitions.
+        is_new: Whether nothing was stored yet, so that `upsert` takes in every current definition.
     """
 
     def __init__(self, estate: Estate, out: Output, catalog: DataFrame | None = None):
         self._definitions, self._out = estate.item_definitions, out
         self._table = BatchTable(out, "deployed_items", StructType.fromDDL(_SCHEMA), ["item_id"])
-        self._is_new = self._table.is_new()
+        self.is_new = self._table.is_new()
         listed = distinct_items(estate.catalog_items if catalog is None else catalog).selectExpr(
             *ITEM_NAME, "item_id", "list_pos", "folder_id", "item_id AS existing_id"
         )
         latest = self._definitions.groupBy("item_id").agg(F.max("fetched_at").alias("fetched_at"))
         landed = listed.join(latest, "item_id", "left")
-        if self._is_new:
+        if self.is_new:
             unset = (f"string(NULL) AS {name}" for name in _OWN)
             self._merged = landed.selectExpr("*", *unset, "false is_deleted", "true is_stale")
         else:
@@ -90,11 +91,11 @@ class DeployedItems:
             .where("is_stale OR digest IS DISTINCT FROM stored_digest")
             .withColumn("is_deleted", F.lit(False))
         )
-        if self._is_new or any_row(self._merged, "is_stale"):
+        if self.is_new or any_row(self._merged, "is_stale"):
             rows = rows.unionByName(self._caught_up(changes), allowMissingColumns=True)
         outcome = F.expr("nvl2(digest, nvl2(existing_id, 'updated', 'created'), 'untouched')")
         file_count = F.zeroifnull(F.array_size("definition_files"))
-        if not self._is_new:
+        if not self.is_new:
             self._out.publish("settled_deployments", self._settled(), F.col("state") == "overruled")
         self._table.add(rows.withColumns({"outcome": outcome, "file_count": file_count}))
         return self._table.read()
@@ -127,7 +128,7 @@ class DeployedItems:
     def _caught_up(self, changes: DataFrame) -> DataFrame:
         """The other items that the landing has changed, with the definitions that they now have."""
         stale = self._merged.where("is_stale").join(changes, "item_id", "left_anti")
-        files = _files_of_latest(self._definitions) if self._is_new else self.definitions_of(stale)
+        files = _files_of_latest(self._definitions) if self.is_new else self.definitions_of(stale)
         return fetches.join_payloads(stale, files, ["item_id"])
 
 

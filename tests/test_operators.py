@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from estatebook.operators import graph, layering, reach, runs
 from estatebook.operators.chains import follow_chains
 from estatebook.operators.graph import components
-from estatebook.operators.joins import lookup, sharing_a_group, without_words
+from estatebook.operators.joins import lookup, sharing_a_group, sieved, without_words
 from estatebook.operators.layering import layers
 from estatebook.operators.nesting import document_pieces, flatten
 from estatebook.operators.ranking import (
@@ -36,6 +36,16 @@ def skewed(spark):
     )
 
 
+def test_a_sieve_keeps_all_wanted_rows_and_hardly_any_other(spark, skewed, as_if_large):
+    wanted = skewed.where("id % 7 = 0")
+    passed = sieved(skewed, wanted.union(wanted), ["key", "text"])
+    ids = [number for (number,) in rows_of(passed, "id")]
+    assert sorted(number for number in ids if number % 7 == 0) == list(range(0, 30_000, 7))
+    assert len(ids) < 30_000 / 7 + 10
+    assert executed_plan(passed).count("Exchange hashpartitioning") == 1
+    assert sieved(skewed, wanted.limit(0), "text").isEmpty()
+
+
 def sorted_groups(frame):
     groups = defaultdict(list)
     for key, text in sorted(frame.select("key", "text").collect(), reverse=True):

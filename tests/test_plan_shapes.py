@@ -16,7 +16,7 @@ from estatebook.functions import json_edit
 from estatebook.operators import chains, layering
 from estatebook.sources import listing, tree
 from estatebook.templates.reports import bind_to_paths
-from tests.support import executed_plan, fetch, item, rows_of
+from tests.support import executed_plan, fetch, item, rows_of, tenant_object
 
 
 @pytest.fixture(autouse=True)
@@ -79,6 +79,35 @@ def written_plans(monkeypatch):
     return plans
 
 
+def test_a_promotion_shuffles_payloads_once(spark, landing, as_if_large, configure, exchanges):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stages = [{"workspace_id": home} for home in "wp"]
+    landing.add("tenant_objects", [tenant_object("c", "release_chain", stages=stages)])
+    landing.add("catalog_items", [item("a", "CopyJob", "A")])
+    landing.add("item_definitions", [fetch("a", {"file": "x"})])
+    assert rows_of(plans.stage_promotion(spark, landing.root), "action") == [("create",)]
+    assert sum("definition_files" in columns for columns in exchanges) == 1
+
+
+@pytest.fixture
+def exchanges(monkeypatch):
+    """The columns of each shuffle behind a Parquet table that is written with a static plan."""
+    found, write = [], DataFrameWriter.parquet
+
+    def visit(step):
+        if step.nodeName() == "Exchange":
+            found.append(step.schema().catalogString())
+        for number in range(step.children().size()):
+            visit(step.children().apply(number))
+
+    def recording(writer, *arguments, **options):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
 def test_an_export_shuffles_bytes_again_only_for_contested_items(spark, landing, as_if_large):
     names = ["Alone", "Twin", "Twin", "Outer", "Outer.Report/Inner", "v1.2/A", "v1.2/B"]
     landing.add("catalog_items", [item(str(n), "Report", name) for n, name in enumerate(names)])

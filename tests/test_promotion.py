@@ -281,6 +281,17 @@ def test_a_setting_beats_the_deployed_value_unless_it_points_back(spark, two_sta
     assert passed_over == [("ServerEndpoint", "setting_points_into_other_stage")]
 
 
+def test_a_file_named_like_the_main_file_of_another_type_is_translated(spark, landing, output):
+    stages = [{"workspace_id": DEV}, {"workspace_id": PRD}]
+    landing.add("tenant_objects", [tenant_object("c", "release_chain", stages=stages)])
+    landing.add("catalog_items", [item("n", "Notebook", "N", workspace_id=DEV)])
+    names = ["notebook-content.py", "mashup.pq", "notes.txt"]
+    landing.add("item_definitions", [fetch("n", dict.fromkeys(names, DEV))])
+    plans.stage_promotion(spark, landing.root, output)
+    created = batch_table(spark, output, "deployed_items").where("outcome = 'created'").first()
+    assert unpacked(created.definition_files) == dict.fromkeys(names, PRD)
+
+
 @pytest.mark.parametrize(
     ("on_conflict", "links"),
     [("overwrite", [PRD_STORE]), ("rename", ["prd lake", PRD_STORE])],
