@@ -1,6 +1,7 @@
 """Exporting workspaces as checkouts that hold no value of their own environment."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from estatebook.definitions.main_files import FILE, checkout_texts, is_main_file
 from estatebook.exports.items import exported_files
 from estatebook.functions import paths
 from estatebook.operators.joins import lookup
+from estatebook.session import side_by_side
 from estatebook.sources.estate import Estate
 from estatebook.sources.output import Output
 from estatebook.sources.scratch import materialize
@@ -98,8 +100,11 @@ def export_templated_checkouts(
         files = _as_checkouts(checkout_files(estate, checkout, workspaces=workspaces, reused=True))
 
     stored = out.publish("templated_files", templated_files(files), F.isnotnull("warning"))
-    out.publish("parameter_values", removed_values(stored))
-    publish_tree(out, "templated_files", stored, f"{out.location}/checkouts")
+    side_by_side(
+        spark,
+        partial(out.publish, "parameter_values", removed_values(stored)),
+        partial(publish_tree, out, "templated_files", stored, f"{out.location}/checkouts"),
+    )
 
     has_fixed_layout = ~F.col("treatment").isin(copy_activities.FAMILY.name, "report")
     sha256 = F.when(has_fixed_layout, F.sha2("file_bytes", 256)).alias("sha256")

@@ -7,7 +7,7 @@ Files under version control need the smallest possible change, so this one step
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,12 +35,16 @@ def with_edits(text: Column, edits: Column) -> Column:
 
 def _edit_batch(texts: pa.Array, edits: pa.Array) -> pa.Array:
     decoder = json.JSONDecoder(parse_int=str, parse_float=str)
-    rows = zip(texts.to_pylist(), edits.to_pylist())
-    edited = [_edited(decoder, text, todo) if text and todo else text for text, todo in rows]
+    # Nested lists reach Python several times faster by way of NumPy.
+    rows = zip(texts.to_pylist(), edits.to_numpy(zero_copy_only=False))
+    edited = [
+        _edited(decoder, text, todo) if text and todo is not None and len(todo) else text
+        for text, todo in rows
+    ]
     return pa.array(edited, pa.string())
 
 
-def _edited(decoder: json.JSONDecoder, text: str, edits: list[dict]) -> str:
+def _edited(decoder: json.JSONDecoder, text: str, edits: Iterable[dict]) -> str:
     tree: dict = {}
     for change in edits:
         *parents, leaf = change["path"]

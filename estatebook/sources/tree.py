@@ -8,7 +8,6 @@ default file system, like any other path that Spark is given.
 
 import logging
 import os
-import posixpath
 import sys
 from collections.abc import Iterator
 from errno import EILSEQ, EINVAL, ENAMETOOLONG
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatebook.functions import paths
+from estatebook.operators.joins import sieved
 from estatebook.session import require_settings
 from estatebook.sources import filesystem
 from estatebook.sources.files import locate
@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_PER_TASK = 32 << 20
+_NEW_FILES_PER_TASK = 25_000
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 4 << 10
 _EXAMPLES = 10
@@ -97,21 +98,23 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     The result lists the files that were not written, with their ``problem``: ``unsafe_path`` if the
     path would leave the root, ``is_directory`` if other files lie below it, or else the file
     system's reason for refusing the name. A file's bytes are fixed, so tasks can be retried.
+
+    Creating a file costs more than filling it. So each task gets about equally many, as one range
+    of the sorted paths: it makes each directory once, and seldom waits for another task's lock.
     """
     path = F.concat("workspace_id", F.lit("/"), "file_path")
     unsafe = ~paths.is_safe(path) | path.rlike(r"\x00|(\A|/)\.(/|\z)")
-    directories = (
-        files.where(~unsafe)
-        .select(F.explode(paths.ancestors(path)).alias("path"), F.lit(True).alias("taken"))
-        .distinct()
-    )
+    files = files.withColumn("path", path)
     # Found from the paths alone, the clashes are few, and the bytes need not be shuffled to them.
-    clashes = materialize(directories.join(files.select(path.alias("path")), "path", "left_semi"))
+    clashes = materialize(_clashes(files.select("path"), files.where(~unsafe).select("path")))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + files.count() // (cores * _NEW_FILES_PER_TASK))
     problem = F.when(unsafe, "unsafe_path").when(F.col("taken"), "is_directory")
     return (
-        files.withColumn("path", path)
-        .join(clashes, "path", "left")
-        .select("workspace_id", "file_path", problem.alias("problem"), "path", "file_bytes")
+        files.join(clashes, "path", "left")
+        .select("workspace_id", "file_path", problem.alias("problem"), "file_bytes")
+        .repartitionByRange(tasks, "workspace_id", "file_path")
+        .sortWithinPartitions("workspace_id", "file_path")
         .mapInArrow(
             partial(_write_files, filesystem.qualified(files.sparkSession, root)),
             "workspace_id string, file_path string, problem string",
@@ -119,6 +122,18 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _clashes(files: DataFrame, written: DataFrame) -> DataFrame:
+    """Each ``path`` of the files that is ``taken`` by a directory above one of the ``written``."""
+    names = files.select(paths.last_segment("path").alias("name"))
+    steps = written.select(
+        "path", F.posexplode(F.split(paths.parent("path"), "/")).alias("depth", "name")
+    )
+    directories = sieved(steps, names, "name").selectExpr(
+        "substring_index(path, '/', depth + 1) AS path", "true AS taken"
+    )
+    return directories.distinct().join(files, "path", "left_semi")
+
+
 def _read_files(root: str, names: pa.Array) -> pa.Array:
     store, base = locate(root)
 
@@ -131,13 +146,18 @@ def _read_files(root: str, names: pa.Array) -> pa.Array:
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = locate(root)
+    last_made = ""
 
-    def write(file: dict) -> str | None:
-        target = f"{base}/{file['path']}"
+    def write(workspace_id: str, file_path: str, content: bytes) -> str | None:
+        nonlocal last_made
+        target = f"{base}/{workspace_id}/{file_path}"
+        directory = target.rpartition("/")[0]
         try:
-            store.create_dir(posixpath.dirname(target))
+            if not last_made.startswith(f"{directory}/"):
+                store.create_dir(directory)
+                last_made = f"{directory}/"
             with store.open_output_stream(target, compression=None) as stream:
-                stream.write(file["file_bytes"])
+                stream.write(content)
         except OSError as error:
             if error.errno not in _BAD_NAME:
                 raise
@@ -145,6 +165,8 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         return None
 
     for batch in batches:
-        problems = pa.array([one["problem"] or write(one) for one in batch.to_pylist()], "string")
+        columns = batch.select(["problem", "workspace_id", "file_path", "file_bytes"]).to_pydict()
+        rows = zip(*columns.values())
+        problems = pa.array([problem or write(*file) for problem, *file in rows], "string")
         described = batch.select(["workspace_id", "file_path"]).append_column("problem", problems)
         yield described.filter(problems.is_valid())

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,13 @@ def hide_values(files: DataFrame, *families: Family) -> DataFrame:
     """The families' `checkout_texts`, their ``values``, and the ``rewrite`` that hides these."""
     item_type, text = F.col("item_type"), F.col("text")
     values = {family.item_type: family.values(text) for family in families}
-    hidden = {
-        family.item_type: family.hide(
-            F.when(item_type == family.item_type, text), F.col("item_name"), F.col("values")
-        )
-        for family in families
-    }
+
+    # The arguments of a Python function are computed for every row, whichever case is chosen.
+    def hide(family: Family) -> Column:
+        own = partial(F.when, item_type == family.item_type)
+        return family.hide(own(text), F.col("item_name"), own(F.col("values")))
+
+    hidden = {family.item_type: hide(family) for family in families}
     texts = checkout_texts(files, *values).withColumn("values", choose(item_type, values))
     return texts.withColumns(
         {

@@ -2,11 +2,15 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from estatebook import Estate, Output, catalog, definitions, exports
+from estatebook.sources import tree as trees
 from estatebook.sources.estate import read_json_documents
 from estatebook.sources.scratch import materialize, release, supersede
 from estatebook.sources.tree import read_tree, write_tree
@@ -120,6 +124,32 @@ def test_a_tree_reads_back_as_it_was_written(spark, tmp_path, caplog):
     assert "Left out 2 links or stray files" in caplog.text and "w/circle" in caplog.text
 
 
+def test_tasks_write_equal_ranges_even_of_one_checkout(spark, tmp_path, monkeypatch):
+    def report_share(root, batches):
+        share = [path for batch in batches for path in batch["file_path"].to_pylist()]
+        report = {"workspace_id": "w", "file_path": " ".join(share), "problem": ""}
+        yield pa.RecordBatch.from_pylist([report])
+
+    monkeypatch.setattr(trees, "_write_files", report_share)
+    files = spark.range(4000, numPartitions=1).selectExpr(
+        "'w' AS workspace_id", "md5(string(id)) || '/f' AS file_path", "X'' AS file_bytes"
+    )
+    shares = sorted(row.file_path.split() for row in write_tree(files, tmp_path).collect())
+    assert [(path,) for share in shares for path in share] == rows_of(files, "file_path")
+    assert max(map(len, shares)) <= 1.5 * 4000 / spark.sparkContext.defaultParallelism
+
+
+def test_a_task_makes_each_directory_once(tmp_path, monkeypatch):
+    store = Mock(wraps=fs.LocalFileSystem())
+    monkeypatch.setattr(trees, "locate", lambda root: (store, root))
+    names = ["a/1", "a/2", "a/b c/1", "a/b/1", "a/b/2", "a/z", "ab/1"]
+    file = {"workspace_id": "w", "problem": None, "file_bytes": b"x"}
+    batches = [pa.RecordBatch.from_pylist([file | {"file_path": name}]) for name in names]
+    assert not any(refused.num_rows for refused in trees._write_files(str(tmp_path), batches))
+    assert files_below(tmp_path) == {f"w/{name}": b"x" for name in names}
+    assert store.create_dir.call_count == 4
+
+
 def test_a_single_checkout_is_not_taken_for_a_folder_of_them(spark, landing, tmp_path):
     (tmp_path / "checkout" / "src").mkdir(parents=True)
     with pytest.raises(ValueError, match="single checkout"):
